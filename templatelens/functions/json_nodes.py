@@ -48,18 +48,22 @@ def trim_document(text: str) -> str:
     return f"btrim({text}, {literal(_PADDING)})"
 
 
-def parse_document(text: str) -> str:
-    """The root node of ``text``, or null unless it is exactly one strict JSON object or array.
+def compact_document(text: str) -> str:
+    """``text`` as compact JSON, or null unless it is exactly one strict JSON object or array.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first of two array elements; the second is its own hash, which the text cannot contain.
     """
     fence = f"CAST(xxhash64({text}) AS STRING)"
     wrapped = f"IF({is_container(text)}, concat('[', {text}, ',', {fence}, ']'), NULL)"
-    mark = literal('"' + _MARK)
-    marked = f"regexp_replace(_pair[0], {literal(_AMBIGUOUS_STRING)}, {mark})"
     whole = f"size(_pair) = 2 AND get(_pair, 1) = {fence}"
-    return let("_pair", _from_json(wrapped, _NODE_LIST), f"IF({whole}, {marked}, NULL)")
+    return let("_pair", _from_json(wrapped, _NODE_LIST), f"IF({whole}, _pair[0], NULL)")
+
+
+def parse_document(text: str) -> str:
+    """The root node of ``text``, or null where :func:`compact_document` is."""
+    mark = literal('"' + _MARK)
+    return f"regexp_replace({compact_document(text)}, {literal(_AMBIGUOUS_STRING)}, {mark})"
 
 
 def is_object(node: str) -> str:
@@ -123,6 +127,22 @@ def members(node: str) -> str:
     return let("_map", _parse_object(node, _NODE_MAP), _as_members("_map"))
 
 
+def replace_strings(node: str, prefix: str, replacement: Callable[[str], str]) -> str:
+    """Swap the string values that start with ``prefix``, anywhere within an object or array.
+
+    ``replacement`` maps such a string to a node, or to null to leave it. ``prefix`` starts with a
+    square bracket, and strings with quotes or escapes in them are left alone.
+    """
+    opening = f'"{_MARK}'
+    candidate = rf'(?<!\\)({opening}\Q{prefix}\E[^"\\]*+")'
+    delimiters = literal("\x01$1\x01")
+    parts = f"split(regexp_replace({node}, {literal(candidate)}, {delimiters}), chr(1))"
+    text = f"substr(_piece, {len(opening) + 1}, length(_piece) - {len(opening) + 1})"
+    spelled = f"IF({is_string('_new')}, btrim(to_json(array(_new)), '[]'), _new)"
+    swapped = let("_new", replacement(text), f"coalesce({spelled}, _piece)")
+    return f"array_join(transform({parts}, (_piece, _i) -> IF(_i % 2 = 0, _piece, {swapped})), '')"
+
+
 def leaves(node: str) -> str:
     """Flatten an object to ``(path, node)`` pairs, with the keys of each path joined by dots.
 

@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from templatelens.sources.tables import escape_glob
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
@@ -63,7 +65,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def stage_and_measure(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
+    """:func:`stage` the rows, and evaluate a counting aggregate over them in the same pass."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.expr(measure).alias("measure")))
+    return staged, observation.get["measure"] or 0
 
 
 @contextmanager
@@ -75,10 +84,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run an action for each item at the same time, so that their Spark jobs fill the cluster."""
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, so that their Spark jobs fill the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [run.result() for run in runs]

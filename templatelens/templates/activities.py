@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import first_of_runs, flat_map
-from templatelens.functions.sql import literal, named, struct, unpack
+from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, reference_key
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.connections import DATASET_SERVICE
@@ -12,17 +12,13 @@ from templatelens.templates.documents import DATASETS, WORKFLOWS, index_of, reso
 
 WORKFLOW_KEY = ("template_id", "workflow")
 
-
-def per_workflow(templates: DataFrame, **columns: str) -> DataFrame:
-    """One row per workflow with ``columns``, which are expressions over its node ``resource``."""
-    return resources(templates, WORKFLOWS).selectExpr(
-        "template_id", "resource_name AS workflow", unpack(struct(**columns))
-    )
+_WORKFLOW = ("template_id", "resource_name AS workflow")
 
 
 def activity_trees(templates: DataFrame) -> DataFrame:
     """One row per workflow with its three-level ``tree`` of activities."""
-    return per_workflow(templates, tree=lists.tree("resource"))
+    tree = unpack(struct(tree=lists.tree("resource")))
+    return resources(templates, WORKFLOWS).selectExpr(*_WORKFLOW, tree)
 
 
 def activity_tree(templates: DataFrame) -> DataFrame:
@@ -171,39 +167,37 @@ def foreach_loops(templates: DataFrame) -> DataFrame:
         items_type=json.scalar_at("typeProperties.items.type"),
         batch_count=json.int_at("typeProperties.batchCount"),
     )
-    return top_level_activities(templates, "ForEach").selectExpr(
-        *WORKFLOW_KEY, f"inline(transform(activities, a -> {loop}))"
+    loops = lists.of_type(lists.top_level("resource"), "ForEach")
+    return resources(templates, WORKFLOWS).selectExpr(
+        *_WORKFLOW, f"inline(transform({loops}, a -> {loop}))"
     )
 
 
 def copy_attributes(templates: DataFrame) -> DataFrame:
-    """Every setting of the top-level copy activities, as a dotted path and a value.
+    """Every setting of the top-level copy activities, as a dotted path and a value."""
+    return resources(templates, WORKFLOWS).selectExpr(
+        *_WORKFLOW, f"inline({copy_attributes_of('resource')})"
+    )
+
 
-    Arrays are kept whole, and an empty one counts as null. Where a workflow has several values
-    for the same activity name and path, the greatest is kept.
+def copy_attributes_of(workflow: str) -> str:
+    """An array expression for one workflow's ``(activity, attribute, attribute_value)`` rows.
+
+    Arrays are kept whole, and an empty one counts as null. Of several values for the same
+    activity name and path, the greatest is kept.
     """
     attribute = struct(
-        activity="a.activity", attribute="leaf.path", attribute_value=json.value("leaf.node")
+        activity="a.activity",
+        attribute="leaf.path",
+        attribute_value=let("found", json.value("leaf.node"), "nullif(found, '[]')"),
     )
     attributes = flat_map(
-        "activities", "a", f"transform({json.leaves('a.node')}, leaf -> {attribute})"
+        lists.of_type(lists.top_level(workflow), "Copy"),
+        "a",
+        f"transform({json.leaves('a.node')}, leaf -> {attribute})",
     )
-    cleaned = struct(
-        key="struct(a.activity, a.attribute)", attribute_value="nullif(a.attribute_value, '[]')"
-    )
-    greatest_first = f"sort_array(transform({attributes}, a -> {cleaned}), false)"
-    merged = first_of_runs(greatest_first, lambda a: f"{a}.key")
-    return (
-        top_level_activities(templates, "Copy")
-        .selectExpr(*WORKFLOW_KEY, f"inline({merged})")
-        .select(*WORKFLOW_KEY, "key.*", "attribute_value")
-    )
-
-
-def top_level_activities(templates: DataFrame, activity_type: str) -> DataFrame:
-    """One row per workflow with its level-1 ``activities`` of one type."""
-    return per_workflow(
-        templates, activities=lists.of_type(lists.top_level("resource"), activity_type)
+    return first_of_runs(
+        f"sort_array({attributes}, false)", lambda a: f"array({a}.attribute, {a}.activity)"
     )
 
 

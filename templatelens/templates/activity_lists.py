@@ -108,17 +108,23 @@ def as_ancestor(activity: str) -> str:
 
 
 def at_any_nesting(workflow: str) -> str:
-    """Every activity, as ``(activity, activity_type, node)``; a missing name stays null."""
+    """Every activity, as ``(activity, activity_type, node, loop_items)``.
+
+    A missing name stays null. ``loop_items`` is the node that the innermost loop around the
+    activity iterates over.
+    """
     root = struct(
         activity=_NO_TEXT,
         activity_type=_NO_TEXT,
         node=_NO_TEXT,
+        loop_items=_NO_TEXT,
         children=_top_level_nodes(workflow),
     )
     own = json.read(
         "child",
         name=json.scalar_at("name"),
         type=TYPE,
+        items=json.node_at("typeProperties.items"),
         cases=json.elements_at("typeProperties.cases"),
         **{key: json.elements_at(f"typeProperties.{key}") for key in _CONTAINER_KEYS},
     )
@@ -127,6 +133,7 @@ def at_any_nesting(workflow: str) -> str:
         activity="own.name",
         activity_type="own.type",
         node="child",
+        loop_items="coalesce(own.items, parent.loop_items)",
         children=f"concat({', '.join(f'own.{key}' for key in _CONTAINER_KEYS)}, {in_cases})",
     )
     expanded = f"transform(parent.children, child -> {let('own', own, activity)})"

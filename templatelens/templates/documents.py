@@ -4,8 +4,13 @@ Everything else in this package starts from the *parsed templates* made here: on
 template, holding its root ``parameters`` as a JSON node and its ``resources`` as an array of
 ``(resource_pos, resource_kind, resource_name, resource)``. The kind is folded, the name is as
 spelled, and ``resource`` is the JSON node.
+
+Shredding only carries ``template_id`` along, so any value that identifies the row may stand in
+for it; see :func:`identified_by`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +90,14 @@ def current_templates(templates: DataFrame) -> DataFrame:
     )
 
 
+def identified_by(
+    column: str, build: Callable[[DataFrame], DataFrame], templates: DataFrame
+) -> DataFrame:
+    """Build a shredded table whose rows name their template by ``column`` instead of its id."""
+    shredded = build(templates.withColumn("template_id", F.col(column)))
+    return shredded.withColumnRenamed("template_id", column)
+
+
 def only_kinds(templates: DataFrame, *kinds: str) -> DataFrame:
     """Drop the resources of all other kinds, to lighten a shuffle or a staged copy."""
     return templates.withColumn("resources", F.expr(of_kind(*kinds)))

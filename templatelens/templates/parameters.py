@@ -1,13 +1,12 @@
-"""Root parameters of templates, what refers to them, and the values they take per stage."""
+"""The root parameters of templates, and what refers to them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import distinct_by
-from templatelens.functions.sql import let, literal, named, struct, unpack
-from templatelens.functions.text import fold, folded, reference_key
-from templatelens.templates.documents import GLOBAL_PARAMETERS, current_templates, read_resources
+from templatelens.functions.sql import literal, named, struct, unpack
+from templatelens.functions.text import fold, reference_key
+from templatelens.templates.documents import GLOBAL_PARAMETERS, read_resources
 
 # Root parameters that only carry the value of a global parameter; "_" stands for any character.
 _GLOBAL_VALUE_NAMES = "default_properties_%_value"
@@ -54,38 +53,6 @@ def global_parameters(templates: DataFrame) -> DataFrame:
     )
 
 
-def effective_parameters(templates: DataFrame, parameter_files: DataFrame) -> DataFrame:
-    """The value that each parameter of a factory's current template takes in each stage.
-
-    A stage's newest valid parameter file overrides the template's defaults. ``origin`` tells
-    where the value comes from: ``file``, ``default``, ``unset``, or ``undeclared`` for a
-    parameter that only the file knows.
-    """
-    declared = current_templates(templates.select("factory_id", "template_id", "parameters"))
-    sides = f"""map_zip_with(
-        {_supplied_values("parameters", "defaultValue")},
-        {_supplied_values("file_parameters", "value")},
-        (name, declared, given) -> struct(declared, given))"""
-    origin = """CASE
-        WHEN side.declared IS NULL THEN 'undeclared'
-        WHEN side.given.value IS NOT NULL THEN 'file'
-        WHEN side.declared.value IS NOT NULL THEN 'default'
-        ELSE 'unset' END"""
-    return (
-        _newest_files(parameter_files)
-        .join(declared, "factory_id")
-        .selectExpr("*", f"explode({sides}) AS (parameter_name, side)")
-        .selectExpr(
-            "factory_id",
-            "stage_name",
-            "parameter_name",
-            "template_id",
-            "file_id",
-            *named(origin=origin, parameter_value="coalesce(side.given.value, side.declared.value)"),
-        )
-    )
-
-
 def with_root_parameters(templates: DataFrame) -> DataFrame:
     """Add the column that :func:`referred_parameter` looks parameters up in."""
     return templates.selectExpr("*", *named(root_parameters=by_folded_key("parameters")))
@@ -106,25 +73,3 @@ def by_folded_key(node: str) -> str:
     entry = struct(key=fold("member.key"), value="member.value")
     entries = f"transform({json.members(node)}, member -> {entry})"
     return f"map_from_entries({distinct_by(entries, lambda member: f'{member}.key')})"
-
-
-def _supplied_values(node: str, key: str) -> str:
-    supplied = json.read("node", value=json.node_at(key).then(json.value))
-    return f"transform_values({by_folded_key(node)}, (name, node) -> {supplied})"
-
-
-def _newest_files(parameter_files: DataFrame) -> DataFrame:
-    contents = json.read(
-        "root", is_valid="root IS NOT NULL", file_parameters=json.node_at("parameters")
-    )
-    newest = F.max_by(F.struct("file_id", "file_parameters"), "file_id").alias("newest")
-    return (
-        parameter_files.selectExpr(
-            "factory_id", "file_id", *folded("stage_name"), *named(body=json.trim_document("body"))
-        )
-        .selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
-        .where("is_valid")
-        .groupBy("factory_id", "stage_name")
-        .agg(newest)
-        .select("factory_id", "stage_name", "newest.*")
-    )

@@ -18,10 +18,15 @@ from templatelens.templates import (
 
 @dataclass(frozen=True)
 class ShreddedTable:
-    """A table built from sound parsed templates, and its key within one template."""
+    """A table built from sound parsed templates, and its key within one template.
+
+    A table is ``per_resource`` if each row depends on one resource alone and no two rows can
+    match in key. A resource whose text is unchanged then causes no difference in that table.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
+    per_resource: bool
 
     @property
     def name(self) -> str:
@@ -29,38 +34,44 @@ class ShreddedTable:
         return self.build.__name__
 
 
-def _table(build: Callable[[DataFrame], DataFrame], key: str) -> ShreddedTable:
-    return ShreddedTable(build, tuple(key.split()))
+_PER_RESOURCE = {
+    activities.activity_tree: "workflow activity_path",
+    activities.activities_wide: "workflow l1_no l2_no l3_no",
+    activities.all_activities: "workflow activity_no",
+    activities.activity_policies: "workflow activity",
+    activities.foreach_loops: "workflow activity_no",
+    embedded_code.lookup_queries: "workflow activity query_no",
+    embedded_code.variable_assignments: "workflow activity assignment_no",
+    embedded_code.sql_queries: "workflow activity query_no",
+    embedded_code.procedure_parameters: "workflow activity is_lookup call_no parameter_no",
+    embedded_code.procedure_calls: "workflow procedure_name call_no",
+    connections.runtimes: "runtime dependency_kind dependency_name",
+    connections.linked_services: "linked_service",
+    connections.datasets: "dataset",
+    dataflows.dataflow_dependencies: "dataflow dependency_kind dependency_name",
+    dataflows.dataflows: "dataflow",
+    workflows.workflows: "workflow",
+    workflows.workflow_dependencies: "workflow dependency_kind dependency_name",
+    workflows.dependency_lists: "workflow dependency_kind",
+    triggers.triggers: "trigger_name",
+    triggers.trigger_details: "trigger_name workflow_pos",
+    triggers.trigger_times: "trigger_name time_no",
+    triggers.trigger_workflows: "trigger_name workflow",
+}
 
+_PER_TEMPLATE = {
+    # These look up datasets or root parameters.
+    activities.activity_references: "workflow activity direction reference_no",
+    dataflows.dataflow_steps: "dataflow step_type step_order",
+    parameters.global_parameters: "resource_name parameter_name",
+    triggers.trigger_parameters: "trigger_name parameter_name parameter_type default_value",
+    # These keep names apart that differ only in case.
+    activities.copy_attributes: "workflow activity attribute",
+    parameters.template_parameters: "parameter_name",
+    workflows.workflow_parameters: "workflow parameter_name",
+}
 
-TABLES = (
-    _table(activities.activity_tree, "workflow activity_path"),
-    _table(activities.activities_wide, "workflow l1_no l2_no l3_no"),
-    _table(activities.all_activities, "workflow activity_no"),
-    _table(activities.activity_references, "workflow activity direction reference_no"),
-    _table(activities.activity_policies, "workflow activity"),
-    _table(activities.foreach_loops, "workflow activity_no"),
-    _table(activities.copy_attributes, "workflow activity attribute"),
-    _table(embedded_code.lookup_queries, "workflow activity query_no"),
-    _table(embedded_code.variable_assignments, "workflow activity assignment_no"),
-    _table(embedded_code.sql_queries, "workflow activity query_no"),
-    _table(embedded_code.procedure_parameters, "workflow activity is_lookup call_no parameter_no"),
-    _table(embedded_code.procedure_calls, "workflow procedure_name call_no"),
-    _table(parameters.template_parameters, "parameter_name"),
-    _table(parameters.global_parameters, "resource_name parameter_name"),
-    _table(connections.runtimes, "runtime dependency_kind dependency_name"),
-    _table(connections.linked_services, "linked_service"),
-    _table(connections.datasets, "dataset"),
-    _table(dataflows.dataflow_steps, "dataflow step_type step_order"),
-    _table(dataflows.dataflow_dependencies, "dataflow dependency_kind dependency_name"),
-    _table(dataflows.dataflows, "dataflow"),
-    _table(workflows.workflows, "workflow"),
-    _table(workflows.workflow_parameters, "workflow parameter_name"),
-    _table(workflows.workflow_dependencies, "workflow dependency_kind dependency_name"),
-    _table(workflows.dependency_lists, "workflow dependency_kind"),
-    _table(triggers.triggers, "trigger_name"),
-    _table(triggers.trigger_details, "trigger_name workflow_pos"),
-    _table(triggers.trigger_times, "trigger_name time_no"),
-    _table(triggers.trigger_parameters, "trigger_name parameter_name parameter_type default_value"),
-    _table(triggers.trigger_workflows, "trigger_name workflow"),
+TABLES = tuple(
+    ShreddedTable(build, tuple(key.split()), build in _PER_RESOURCE)
+    for build, key in (_PER_TEMPLATE | _PER_RESOURCE).items()
 )

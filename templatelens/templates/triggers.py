@@ -1,17 +1,20 @@
 """Shredded tables about triggers: what they start, when, and with which parameters."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import distinct_by, flat_map
 from templatelens.functions.sql import let, named
-from templatelens.functions.text import fold, join_names
+from templatelens.functions.text import fold, folded, join_names, matches
 from templatelens.functions.times import parse_iso_time, round_to_millis
 from templatelens.templates.documents import TRIGGERS, read_resources
 from templatelens.templates.parameters import referred_parameter, with_root_parameters
 
 TRIGGER_KEY = ("template_id", "trigger_name")
 
+STARTED = "Started"
+
 SETTINGS = "properties.typeProperties"
 STATE = json.scalar_at("properties.runtimeState")
 TYPE = json.scalar_at("properties.type")
@@ -169,6 +172,27 @@ def schedule_faults(trigger_schedules: DataFrame) -> DataFrame:
     )
 
 
+def schedule_load(current: DataFrame) -> DataFrame:
+    """How many started triggers, factories and workflows share each time of day in each zone."""
+    totals = named(
+        trigger_count="count(*)",
+        factory_count="count(DISTINCT template_id)",
+        workflow_starts="sum(workflow_count)",
+    )
+    return (
+        schedules(current)
+        .where(matches("runtime_state", STARTED))
+        .selectExpr(
+            "template_id",
+            "workflow_count",
+            *folded("time_zone"),
+            f"explode(array_distinct({clock_times()})) AS schedule_time",
+        )
+        .groupBy("time_zone", "schedule_time")
+        .agg(*map(F.expr, totals))
+    )
+
+
 def clock_times() -> str:
     """An expression over a row of :func:`schedules`: every hour with every minute, as HH:mm."""
     at_hour = f"transform({usable('minutes')}, m -> format_string('%02d:%02d', h, m))"
