@@ -31,7 +31,7 @@ def load_trends(rows: DataFrame) -> DataFrame:
     span = named(
         first_day=f"min(day) {_PER_TABLE}",
         last_day=f"max(day) {_PER_TABLE}",
-        mean=f"avg(y) {_PER_TABLE}",
+        total=f"sum(y) {_PER_TABLE}",
         idle=f"double(coalesce(datediff(lead(day) {_BY_DAY}, day) - 1, 0))",
     )
     idle_squares = f"""idle * pow({_line("x + (idle + 1) / 2")}, 2)
@@ -44,7 +44,7 @@ def load_trends(rows: DataFrame) -> DataFrame:
         .selectExpr("*", "datediff(day, first_day) AS x", "datediff(last_day, first_day) + 1L AS n")
         .where(f"n >= {MIN_DAYS}")
         .selectExpr("*", f"sum((x - (n - 1) / 2) * y) {_PER_TABLE} / {_spread('n')} AS slope")
-        .selectExpr("*", "mean - slope * (n - 1) / 2 AS intercept")
+        .selectExpr("*", "total / n - slope * (n - 1) / 2 AS intercept")
         .selectExpr("*", f"sqrt(sum({squares}) {_PER_TABLE} / n) AS rmse")
         .selectExpr("*", f"sum(bigint({unusual})) {_PER_TABLE} AS unusual_days")
         .where("x = 0")

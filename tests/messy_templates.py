@@ -176,13 +176,18 @@ class _Author(random.Random):
         return self.choice(["", " \f\n"]) + json.dumps(document, **style)
 
 
-def messy_templates(seed, factories=6):
+def messy_templates(seed, factories=8):
     """Rows for ``factory_templates`` and ``parameter_files``."""
     author = _Author(seed)
     bodies = []
     for factory in range(1, factories + 1):
         document = {"parameters": author.by_name(author.declaration)}
-        document["resources"] = [author.corrupt(r, 0.04) for r in author.resources()]
+        # In most factories the names are spared, since two lost ones make a template unsound.
+        spared = ["name"] if factory > 1 else []
+        document["resources"] = [
+            {key: value if key in spared else author.corrupt(value, 0.03) for key, value in r.items()}
+            for r in author.resources()
+        ] + author.some(author.anything)
         bodies += [(factory, author.spell(document))] * 2
         for rate in (0, 0.003, 0.003):
             changed = {key: author.corrupt(value, rate) for key, value in document.items()}
