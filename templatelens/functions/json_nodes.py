@@ -119,12 +119,12 @@ def value(node: str) -> str:
 
 def elements(node: str) -> str:
     """The nodes in an array; empty for anything that is not an array."""
-    return _as_elements(_from_json(f"IF({is_array(node)}, {node}, NULL)", _NODE_LIST))
+    return _as_elements(_parse(node, _NODE_LIST))
 
 
 def members(node: str) -> str:
     """The ``(key, value)`` pairs of an object in document order; empty for anything else."""
-    return let("_map", _parse_object(node, _NODE_MAP), _as_members("_map"))
+    return let("_map", _parse(node, _NODE_MAP), _as_members("_map"))
 
 
 def replace_strings(node: str, prefix: str, replacement: Callable[[str], str]) -> str:
@@ -263,10 +263,18 @@ def read_one(node: str, field: Field) -> str:
 def _with_fields(
     node: str, fields: list[Field], body: Callable[[Callable[[Field], str]], str]
 ) -> str:
-    types = {path: field.parsed_as for field in fields for path in field.paths}
+    wanted = [(path, field.parsed_as) for field in fields for path in field.paths]
+
+    def is_contested(path: str, parsed_as: str) -> bool:
+        return any(p.startswith(f"{path}.") or p == path and t != parsed_as for p, t in wanted)
+
+    def found(field: Field) -> str:
+        return field.convert(*(_reparse(nodes[p], types[p], field.parsed_as) for p in field.paths))
+
+    types = {path: _NODE if is_contested(path, kind) else kind for path, kind in wanted}
     parses: dict[str, str] = {}
     nodes = _locate(node, types, parses)
-    expression = body(lambda field: field.convert(*(nodes[path] for path in field.paths)))
+    expression = body(found)
     for name, parse in reversed(parses.items()):
         expression = let(name, parse, expression)
     return expression
@@ -279,7 +287,7 @@ def _locate(node: str, types: dict[str, str], parses: dict[str, str]) -> dict[st
     """
     outermost = [path for path in types if not any(path.startswith(f"{p}.") for p in types)]
     name = f"_parsed{len(parses)}"
-    parses[name] = _parse_object(node, _struct_type({path: types[path] for path in outermost}))
+    parses[name] = _parse(node, _struct_type({path: types[path] for path in outermost}))
     nodes = {}
     for path in outermost:
         nodes[path] = ".".join([name, *map(identifier, path.split("."))])
@@ -304,8 +312,13 @@ def _from_json(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {_PARSER_OPTIONS})"
 
 
-def _parse_object(node: str, schema: str) -> str:
-    return _from_json(f"IF({is_object(node)}, {node}, NULL)", schema)
+def _parse(node: str, schema: str) -> str:
+    fits = is_array(node) if schema == _NODE_LIST else is_object(node)
+    return _from_json(f"IF({fits}, {node}, NULL)", schema)
+
+
+def _reparse(parsed: str, parsed_as: str, wanted_as: str) -> str:
+    return parsed if parsed_as == wanted_as else _parse(parsed, wanted_as)
 
 
 def _as_elements(parsed: str) -> str:

@@ -57,16 +57,21 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its ``batch_id``, so that a replayed batch is skipped."""
-        if (number := self._number_for(batch_id)) is not None:
+        if (number := self._number_for(rows, batch_id)) is not None:
             self._write(rows, number, "delta")
 
     def _next_number(self) -> int:
         return max((write.number for write in self._live_writes()), default=-1) + 1
 
-    def _number_for(self, batch_id: int | None) -> int | None:
+    def _number_for(self, rows: DataFrame, batch_id: int | None) -> int | None:
+        """The number to write ``rows`` under, or None for a batch that is already stored."""
         if batch_id is None:
             return self._next_number()
-        return batch_id if batch_id >= self._next_number() else None
+        if batch_id >= self._next_number():
+            return batch_id
+        # The stream's state advances only when the batch is computed, so it is run all the same.
+        rows.write.format("noop").mode("append").save()
+        return None
 
     def _write(
         self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()
@@ -121,7 +126,7 @@ class KeyedTable(Table):
 
         ``deleted`` names a boolean column that is true for the keys to remove instead.
         """
-        if (number := self._number_for(batch_id)) is None:
+        if (number := self._number_for(rows, batch_id)) is None:
             return
         stamped = rows.selectExpr(
             *(identifier(column) for column in rows.columns if column != deleted),

@@ -57,13 +57,13 @@ class SnapshotArchive:
         return rows.join(self.snapshots(), _SNAPSHOT, "left_semi").drop("load_id")
 
     def snapshot(self, template_id: int) -> dict[str, DataFrame]:
-        """The shredded tables of one template, by name."""
+        """The shredded tables of one template, by name and without its id."""
         this_one = F.col("template_id") == template_id
         entry = self.snapshots().where(this_one).first()
         if entry is None:
             raise LookupError(f"template {template_id} has no snapshot")
         wanted = this_one & (F.col("load_id") == entry.load_id)
-        return {t.name: self._stored(t.name).read().where(wanted).drop("load_id") for t in TABLES}
+        return {t.name: self._stored(t.name).read().where(wanted).drop(*_SNAPSHOT) for t in TABLES}
 
     def row_counts(self) -> DataFrame:
         """How many rows each snapshot has in each history table."""

@@ -58,7 +58,7 @@ def expression(text):
     return {"value": text, "type": "Expression"}
 
 
-def pointer(name, **parameters):
+def pointer(name, /, **parameters):
     """A reference to another resource."""
     return {"referenceName": name, "parameters": parameters}
 

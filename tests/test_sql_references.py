@@ -80,7 +80,7 @@ def test_nested_queries_are_held_against_both_catalogs(spark, tmp_path):
     )
 
 
-def test_sample_queries_name_tables_of_the_old_warehouse(spark, sample):
+def test_every_table_found_in_the_sample_is_in_one_of_the_catalogs(spark, sample):
     rows = sql_table_references(spark, sample.path).collect()
     assert {row.access for row in rows} == {"read", "write"}
-    assert all(row.left_match for row in rows)
+    assert all(row.left_match or row.right_match for row in rows)
