@@ -45,7 +45,8 @@ _PADDING = " \t\n\f\r"
 
 def trim_document(text: str) -> str:
     """Strip the white space around a JSON document."""
-    return f"btrim({text}, {literal(_PADDING)})"
+    is_bare = f"startswith({text}, '{{') AND endswith({text}, '}}')"
+    return f"IF({is_bare}, {text}, btrim({text}, {literal(_PADDING)}))"
 
 
 def compact_document(text: str) -> str:
@@ -54,10 +55,14 @@ def compact_document(text: str) -> str:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first of two array elements; the second is its own hash, which the text cannot contain.
     """
-    fence = f"CAST(xxhash64({text}) AS STRING)"
-    wrapped = f"IF({is_container(text)}, concat('[', {text}, ',', {fence}, ']'), NULL)"
-    whole = f"size(_pair) = 2 AND get(_pair, 1) = {fence}"
-    return let("_pair", _from_json(wrapped, _NODE_LIST), f"IF({whole}, _pair[0], NULL)")
+    # Trimming the end of a text reads all of it, and the parser skips any padding but form feeds.
+    form_feed = literal("\f")
+    start_trimmed = f"trim(LEADING {literal(_PADDING)} FROM {text})"
+    unpadded = f"IF(contains({text}, {form_feed}), {trim_document(text)}, {start_trimmed})"
+    fence = "CAST(xxhash64(_json) AS STRING)"
+    wrapped = f"IF({is_container('_json')}, concat('[', _json, ',', {fence}, ']'), NULL)"
+    only_value = f"IF(size(_pair) = 2 AND get(_pair, 1) = {fence}, _pair[0], NULL)"
+    return let("_json", unpadded, let("_pair", _from_json(wrapped, _NODE_LIST), only_value))
 
 
 def parse_document(text: str) -> str:

@@ -31,8 +31,12 @@ def struct(**fields: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and make it known to ``body`` as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate ``value`` once and make it known to ``body`` as ``name``.
+
+    This is a fold over nothing, whose finishing step receives its starting value. Unlike
+    ``transform``, that does not copy the result.
+    """
+    return f"aggregate(array(), {value}, (_kept, _none) -> _kept, {name} -> {body})"
 
 
 def unpack(record: str) -> str:

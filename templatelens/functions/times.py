@@ -22,8 +22,8 @@ def round_to_millis(time: str) -> str:
 
 def format_millis(time: str) -> str:
     """Write an already rounded time as ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    text = f"CAST({time} AS STRING)"
-    return f"concat(split_part({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 3, '0'))"
+    # The cast drops trailing zeros. One more microsecond keeps them, and is then cut off again.
+    return f"substr(CAST({time} + INTERVAL 1 MICROSECOND AS STRING), 1, 23)"
 
 
 def to_micros(time: str) -> str:

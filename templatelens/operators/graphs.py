@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.session import stage, stage_and_measure
+from templatelens.session import stage
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -36,14 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        def ranked(node: str) -> str:
-            return f"struct(xxhash64({node}, {step}) AS rank, {node} AS node)"
-
-        chosen = f"min(least({ranked('node')}, {ranked('neighbour')})).node AS component"
+        ends = (f"struct(xxhash64({end}, {step}), {end} AS node)" for end in ("node", "neighbour"))
+        chosen = f"min(least({', '.join(ends)})).node AS component"
         merges.append(stage(both_directions(edges).groupBy("node").agg(F.expr(chosen))))
         contracted = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
-        edges, remaining = stage_and_measure(undirected(contracted))
-        if not remaining:
+        edges = stage(undirected(contracted))
+        if edges.isEmpty():
             break
     labels = merges.pop()
     while merges:
@@ -63,14 +61,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         arrivals = edges.join(frontier, "source").selectExpr(
             "target AS node", f"{hops} AS hops", "origin"
         )
-        nearest = (
+        reached = stage(
             reached.unionByName(arrivals)
             .groupBy("node")
             .agg(F.expr("min(struct(hops, origin)) AS nearest"))
             .select("node", "nearest.*")
         )
-        reached, found = stage_and_measure(nearest, f"count_if(hops = {hops})")
-        if not found:
+        if reached.where(f"hops = {hops}").isEmpty():
             return reached
 
 

@@ -5,30 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.session import stage_and_measure
+from templatelens.session import stage
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 16
 
 # A generous estimate of the memory that rows take in a broadcast hash table.
-_SIZE_IN_BYTES = "sum(octet_length(CAST(struct(*) AS STRING)) + 96)"
+_SIZE_IN_BYTES = "coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + 96), 0)"
 
 
-def lookup(
-    facts: DataFrame, entries: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``facts``, which may be badly skewed, to ``entries``, which have few rows per key.
+class Lookup:
+    """Entries with few rows per key, staged and measured to be joined to badly skewed facts.
 
-    The entries are staged and measured. If they fit :data:`BROADCAST_LIMIT_BYTES` they are
-    broadcast and the facts do not move. Otherwise each key is split :data:`SALTS` ways by
-    ``spread_by``, a column of the facts that varies within a key. Both sides then reach the join
-    straight from a shuffle, which is what adaptive execution needs to split it further.
-
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If the entries fit :data:`BROADCAST_LIMIT_BYTES` they are broadcast and the facts do not move.
+    Otherwise each key is split :data:`SALTS` ways. Both sides then reach the join straight from a
+    shuffle, which is what adaptive execution needs to split a hot key further.
     """
-    entries, size = stage_and_measure(entries, _SIZE_IN_BYTES)
-    if size <= BROADCAST_LIMIT_BYTES:
-        return facts.join(F.broadcast(entries), list(on), how)
-    salted = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
-    repeated = entries.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, entries: DataFrame, on: Sequence[str]):
+        self.entries = stage(entries)
+        (size,) = self.entries.selectExpr(_SIZE_IN_BYTES).first()
+        self.is_broadcast = size <= BROADCAST_LIMIT_BYTES
+        self._on = list(on)
+
+    def join(self, facts: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
+        """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with ``facts`` on the left.
+
+        ``spread_by`` is an expression over the facts that varies within a key. Hashing it gives
+        the salt, so a task that is run again sends its rows to the same places.
+        """
+        if self.is_broadcast:
+            return facts.join(F.broadcast(self.entries), self._on, how)
+        salted = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
+        repeated = self.entries.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
+        return salted.join(repeated, [*self._on, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from templatelens.plans._inputs import catalog, tables, warehouse
 from templatelens.session import new_folder
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
-from templatelens.warehouses import catalogs, date_columns, drift, imports, matching
+from templatelens.warehouses import catalogs, date_columns, drift, imports, matching, statistics
 
 
 def import_catalog_exports(
@@ -29,7 +29,13 @@ def import_catalog_files(
 
 def object_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every object of the old warehouse with the row count from its statistics."""
-    return catalogs.object_row_counts(*tables(spark, data_dir, "left_objects", "left_partitions"))
+    return statistics.object_row_counts(*tables(spark, data_dir, "left_objects", "left_partitions"))
+
+
+def stale_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables of both warehouses whose statistics disagree with an exact count."""
+    others = tables(spark, data_dir, "left_rows", "right_tables", "right_rows")
+    return statistics.stale_row_counts(object_row_counts(spark, data_dir), *others)
 
 
 def clean_table_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,6 +73,12 @@ def compare_catalogs_by_name(
     return Store(spark, output_dir).publish("tables_by_name", compared, catalogs.PAIR_KEY)
 
 
+def unmigrated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the old tables and views that have no namesake in the new warehouse."""
+    right_tables = read_table(spark, data_dir, "right_tables")
+    return catalogs.unmigrated_tables(warehouse(spark, data_dir, "left"), right_tables)
+
+
 def common_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the date columns that both warehouses have, and mark each table's best."""
     return date_columns.common_date_columns(*_columns(spark, data_dir))

@@ -42,6 +42,11 @@ def copy_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return traced
 
 
+def copy_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each factory's copies for reading, those into the new warehouse first."""
+    return lineage.copy_report(lineage.copy_lineage(current(spark, data_dir)))
+
+
 def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of which table feeds which, over all factories."""
     return lineage.table_edges(current(spark, data_dir, WORKFLOWS, DATAFLOWS, DATASETS))

@@ -23,13 +23,18 @@ def reconcile_warehouses(
     return reconciliation.reconcile(*_warehouses(spark, data_dir), Store(spark, output_dir))
 
 
+def reconcile_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare both sides to the millisecond, which also shows times that were shifted or cut."""
+    return reconciliation.compare_best_columns(*_warehouses(spark, data_dir), profiles.BY_TIMESTAMP)
+
+
 def profile_date_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the row counts per value of every common date column, one table per side."""
     left, right = _warehouses(spark, data_dir)
     profile = profiles.profile_rows(both_sides(left.rows, right.rows), profile_targets(left, right))
-    return reconciliation.publish_sides(profile, Store(spark, output_dir))
+    return reconciliation.publish_sides(profile, Store(spark, output_dir), check_keys=False)
 
 
 def profile_typed_tables(

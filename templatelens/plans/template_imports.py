@@ -70,6 +70,11 @@ def template_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.fingerprints(submissions(spark, data_dir))
 
 
+def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch each factory's newest valid document, whether or not it could be imported."""
+    return inventory.latest_documents(submissions(spark, data_dir))
+
+
 def resource_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every resource's top-level properties, including those that no table knows."""
     return inventory.resource_properties(sound(spark, data_dir))

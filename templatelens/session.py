@@ -8,8 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.sources.tables import escape_glob
 
@@ -26,6 +25,10 @@ SETTINGS = {
     # A row can hold a document of several megabytes, so batches of thousands are too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "512",
+    # The streams have no watermark, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -68,13 +71,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def stage_and_measure(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-    """:func:`stage` the rows, and evaluate a counting aggregate over them in the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(measure).alias("measure")))
-    return staged, observation.get["measure"] or 0
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the duration of a ``with`` block."""

@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     problem = """CASE
         WHEN side IS NULL OR side NOT IN ('left', 'right') THEN 'unknown side'
-        WHEN array_join(fields, ',') <> record THEN 'broken quoting'
+        WHEN contains(record, '"') AND array_join(fields, ',') <> record THEN 'broken quoting'
         WHEN size(fields) <> IF(side = 'left', 5, 6) THEN 'wrong number of fields'
         WHEN '' IN (table_catalog, table_schema, table_name, column_name) THEN 'empty name'
         WHEN has_value AND exact_value IS NULL THEN 'bad value'

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from templatelens.functions.sql import identifier, named
@@ -172,9 +172,7 @@ class Store:
 
     def report(self, name: str, findings: DataFrame) -> int:
         """Replace a table of findings, warn if there are any, and return their number."""
-        observation = Observation()
         table = self.table(name)
-        table.replace(findings.observe(observation, F.expr("count(*) AS findings")))
-        if count := observation.get["findings"]:
+        if count := table.replace(findings).count():
             _log.warning("%d findings in %s", count, table.path)
         return count

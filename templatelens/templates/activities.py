@@ -16,9 +16,12 @@ _WORKFLOW = ("template_id", "resource_name AS workflow")
 
 
 def activity_trees(templates: DataFrame) -> DataFrame:
-    """One row per workflow with its three-level ``tree`` of activities."""
+    """One row per workflow with its ``resource`` and its three-level ``tree`` of activities.
+
+    Nine tables start from this. While it is cached, Spark builds them all from the cached copy.
+    """
     tree = unpack(struct(tree=lists.tree("resource")))
-    return resources(templates, WORKFLOWS).selectExpr(*_WORKFLOW, tree)
+    return resources(templates, WORKFLOWS).selectExpr(*_WORKFLOW, "resource", tree)
 
 
 def activity_tree(templates: DataFrame) -> DataFrame:

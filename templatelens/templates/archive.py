@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import literal, literals
 from templatelens.operators.diff import key_texts
 from templatelens.operators.keys import repeated_keys
-from templatelens.session import run_concurrently
+from templatelens.operators.schemas import column_catalog
+from templatelens.session import cached, run_concurrently
 from templatelens.sources.store import Store, Table
+from templatelens.templates.activities import activity_trees
 from templatelens.templates.shredded import TABLES, ShreddedTable
 
 _SNAPSHOT = ["template_id", "load_id"]
@@ -41,9 +43,12 @@ class SnapshotArchive:
         stamp = f"{literal(load_id)} AS load_id"
 
         def append(table: ShreddedTable) -> None:
-            self._stored(table.name).append(table.build(templates).selectExpr("*", stamp))
+            # Most tables are tiny beside the documents, and would get a tiny file per input split.
+            rows = table.build(templates).hint("rebalance")
+            self._stored(table.name).append(rows.selectExpr("*", stamp))
 
-        run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
+        with cached(activity_trees(templates)):
+            run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
         self._snapshots.upsert(templates.selectExpr("template_id", "factory_id", stamp))
         return load_id
 
@@ -65,6 +70,13 @@ class SnapshotArchive:
         wanted = this_one & (F.col("load_id") == entry.load_id)
         return {t.name: self._stored(t.name).read().where(wanted).drop(*_SNAPSHOT) for t in TABLES}
 
+    def columns(self) -> DataFrame:
+        """The columns of all history tables, with their types and their places in the key."""
+        return column_catalog(
+            {table.name: self._stored(table.name).read().drop("load_id") for table in TABLES},
+            {table.name: ("template_id", *table.key) for table in TABLES},
+        )
+
     def row_counts(self) -> DataFrame:
         """How many rows each snapshot has in each history table."""
         stored = self._across_tables(lambda table, rows: [])

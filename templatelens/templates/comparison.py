@@ -108,9 +108,9 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
     sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE, changed=indexes)))
     changed = stage(
-        templates.join(sides.where("size(changed) > 0"), "template_id").selectExpr(
-            "side AS template_id", "transform(changed, i -> resources[i]) AS resources"
-        )
+        templates.join(sides.where("size(changed) > 0"), "template_id")
+        .selectExpr("side AS template_id", "transform(changed, i -> resources[i]) AS resources")
+        .hint("rebalance")
     )
     built = run_concurrently(
         templates.sparkSession,

@@ -45,7 +45,6 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
     ``is_valid``, whether that is strict JSON; ``is_sound``, whether it is valid and no two
     resources match in kind and name; and ``problem``, the reason why it is not sound.
     """
-    kept = [column for column in submissions.columns if column != "body"]
     contents = json.read(
         "root",
         is_valid="root IS NOT NULL",
@@ -58,9 +57,9 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
         WHEN size(array_distinct({keys})) < size(resources) THEN {literal(_REPEATED_RESOURCE)}
         END"""
     return (
-        submissions.selectExpr(*kept, *named(document=json.trim_document("body")))
-        .selectExpr("*", unpack(let("root", json.parse_document("document"), contents)))
-        .selectExpr("*", *named(problem=problem, is_sound=f"({problem}) IS NULL"))
+        submissions.selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
+        .selectExpr("* EXCEPT (body)", *named(document=json.trim_document("body"), problem=problem))
+        .selectExpr("*", "problem IS NULL AS is_sound")
     )
 
 

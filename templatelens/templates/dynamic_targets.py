@@ -6,6 +6,8 @@ workflow with one set of argument values. Runs are joined to their calls until n
 and then to the datasets they use.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from templatelens.functions.arrays import distinct_by, flat_map
 from templatelens.functions.settings import bind, evaluate, is_dynamic, item_scopes, setting_text
 from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, matches, reference_key
-from templatelens.session import run_concurrently, stage, stage_and_measure
+from templatelens.session import run_concurrently, stage
 from templatelens.templates import activity_lists as lists
 from templatelens.templates import triggers
 from templatelens.templates.dependencies import CALLED_WORKFLOW
@@ -92,9 +94,7 @@ def resolve_targets(deployments: DataFrame) -> DataFrame:
 def _all_runs(starts: DataFrame, workflows: DataFrame) -> DataFrame:
     """Follow calls breadth first. No workflow is entered twice on one path, so cycles end."""
     runs = starts.selectExpr(*_RUN, "array(workflow_key) AS path")
-    depth, found = 0, True
-    while found:
-        depth += 1
+    for depth in count(1):
         called = (
             _within(runs.where(f"size(path) = {depth}"), workflows, "calls")
             .where("NOT array_contains(path, target_key)")
@@ -109,9 +109,9 @@ def _all_runs(starts: DataFrame, workflows: DataFrame) -> DataFrame:
             )
         )
         shortest = F.expr("min(struct(size(path), path)).path AS path")
-        merged = runs.unionByName(called).groupBy(*_RUN).agg(shortest)
-        runs, found = stage_and_measure(merged, f"count_if(size(path) > {depth})")
-    return runs
+        runs = stage(runs.unionByName(called).groupBy(*_RUN).agg(shortest))
+        if runs.where(f"size(path) > {depth}").isEmpty():
+            return runs
 
 
 def _within(runs: DataFrame, workflows: DataFrame, references: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.arrays import flat_map
-from templatelens.functions.sql import named, struct
+from templatelens.functions.sql import named, struct, unpack
 from templatelens.functions.text import fold
 from templatelens.operators.sequences import in_sequence
 from templatelens.session import stage
@@ -47,7 +47,7 @@ def with_changes(pairs: DataFrame, digests: DataFrame) -> DataFrame:
     both = """map_zip_with(
         coalesce(left_map, map()), coalesce(right_map, map()), (key, old, new) -> struct(old, new))"""
     changes = f"filter(map_values({both}), c -> NOT (c.old.hash <=> c.new.hash))"
-    return pairs.selectExpr("* EXCEPT (left_map, right_map)", *named(changes=changes))
+    return pairs.selectExpr("* EXCEPT (left_map, right_map)", unpack(struct(changes=changes)))
 
 
 def resource_history(templates: DataFrame) -> DataFrame:

@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.sql import named, struct, unpack
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.session import stage
-from templatelens.templates.documents import dependencies, resources
+from templatelens.templates.documents import current_templates, dependencies, resources
 
 
 def fingerprints(submissions: DataFrame) -> DataFrame:
     """The sizes and hash of every valid template, and its factory's first with the same text."""
-    is_valid = f"{json.compact_document('document')} IS NOT NULL"
     measured = stage(
-        submissions.selectExpr("*", *named(document=json.trim_document("body")))
-        .selectExpr("*", unpack(struct(is_valid=is_valid)))
-        .where("is_valid")
-        .select(
+        _valid_documents(submissions).select(
             "template_id",
             "factory_id",
             F.expr("bigint(length(document)) AS json_length"),
@@ -29,9 +25,13 @@ def fingerprints(submissions: DataFrame) -> DataFrame:
     )
     copies = ["factory_id", "fingerprint"]
     firsts = measured.groupBy(*copies).agg(F.min("template_id").alias("first_identical_id"))
-    return lookup(measured, firsts, copies, spread_by="template_id").select(
-        *measured.columns, "first_identical_id"
-    )
+    joined = Lookup(firsts, copies).join(measured, spread_by="template_id")
+    return joined.select(*measured.columns, "first_identical_id")
+
+
+def latest_documents(submissions: DataFrame) -> DataFrame:
+    """Each factory's valid submission with the greatest id, with its trimmed ``document``."""
+    return current_templates(_valid_documents(submissions))
 
 
 def resource_properties(templates: DataFrame) -> DataFrame:
@@ -73,6 +73,15 @@ def resource_list(templates: DataFrame) -> DataFrame:
     )
 
 
+def _valid_documents(submissions: DataFrame) -> DataFrame:
+    is_valid = f"{json.compact_document('body')} IS NOT NULL"
+    return (
+        submissions.selectExpr("*", unpack(struct(is_valid=is_valid)))
+        .where("is_valid")
+        .selectExpr("* EXCEPT (body, is_valid)", *named(document=json.trim_document("body")))
+    )
+
+
 def _compressed_length(column: str) -> Column:
     """The size of a text after Zstandard compression, for which Spark SQL has no function."""
 

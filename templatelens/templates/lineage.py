@@ -11,7 +11,7 @@ from templatelens.functions.arrays import flat_map
 from templatelens.functions.sql import literal, named, unpack
 from templatelens.functions.text import fold, reference_key
 from templatelens.operators import graphs
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.session import stage
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.activities import activity_tree
@@ -193,9 +193,8 @@ def migration_groups(edges: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
-    return lookup(members, groups, ["component"], spread_by="node").selectExpr(
-        "node AS table_name", "group_name", "group_size", "neighbour_count"
-    )
+    grouped = Lookup(groups, ["component"]).join(members, spread_by="node")
+    return grouped.selectExpr("node AS table_name", "group_name", "group_size", "neighbour_count")
 
 
 def _attach(rows: DataFrame, column: str, details: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from templatelens.functions import json_nodes as json
 from templatelens.functions.sql import let, literal, named, struct
 from templatelens.functions.sql_text import table_references
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.documents import WORKFLOWS, resources
 
@@ -44,7 +44,7 @@ def sql_table_references(current: DataFrame, known_tables: DataFrame) -> DataFra
     for grain, on in (("exact", ["table_schema", "table_name"]), ("named", ["table_name"])):
         flags = named(**{f"{side}_{grain}": f"bool_or(side = '{side}')" for side in sides})
         entries = known_tables.groupBy(*on).agg(*map(F.expr, flags))
-        matched = lookup(matched, entries, on, spread_by="factory_id", how="left")
+        matched = Lookup(entries, on).join(matched, "left", spread_by="factory_id")
     verdicts = {
         f"{side}_match": f"CASE WHEN {side}_exact THEN 'schema and name'"
         f" WHEN {side}_named THEN 'name' END"

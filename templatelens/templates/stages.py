@@ -79,9 +79,7 @@ def _newest_files(parameter_files: DataFrame) -> DataFrame:
     )
     newest = F.max_by(F.struct("file_id", "file_parameters"), "file_id").alias("newest")
     return (
-        parameter_files.selectExpr(
-            "factory_id", "file_id", *folded("stage_name"), *named(body=json.trim_document("body"))
-        )
+        parameter_files.selectExpr("factory_id", "file_id", *folded("stage_name"), "body")
         .selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
         .where("is_valid")
         .groupBy("factory_id", "stage_name")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import distinct_by, flat_map
-from templatelens.functions.sql import let, named
+from templatelens.functions.sql import let, named, struct, unpack
 from templatelens.functions.text import fold, folded, join_names, matches
 from templatelens.functions.times import parse_iso_time, round_to_millis
 from templatelens.templates.documents import TRIGGERS, read_resources
@@ -142,7 +142,7 @@ def schedules(templates: DataFrame) -> DataFrame:
 def times_of_day(trigger_schedules: DataFrame) -> DataFrame:
     """Expand :func:`schedules` into one row per time; :func:`schedule_faults` are left out."""
     return (
-        trigger_schedules.selectExpr("*", *named(times=f"sort_array({clock_times()})"))
+        trigger_schedules.selectExpr("*", unpack(struct(times=f"sort_array({clock_times()})")))
         .selectExpr("*", "bigint(size(times)) AS time_count")
         .selectExpr("* EXCEPT (times)", "posexplode(times) AS (position, schedule_time)")
         .selectExpr(

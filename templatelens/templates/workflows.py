@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.sql import named
+from templatelens.functions.sql import named, unpack
 from templatelens.functions.text import folded, name_list
-from templatelens.templates import activity_lists as lists
-from templatelens.templates.activities import WORKFLOW_KEY
+from templatelens.templates.activities import WORKFLOW_KEY, activity_trees
 from templatelens.templates.documents import WORKFLOWS, dependencies, read_resources
 
 _PARAMETER_COUNTS = named(
@@ -18,18 +17,16 @@ _PARAMETER_COUNTS = named(
 
 def workflows(templates: DataFrame) -> DataFrame:
     """Every workflow with its numbers of activities, parameters and dependencies."""
-    return read_resources(
-        templates,
-        WORKFLOWS,
-        "workflow",
-        activity_count=f"bigint(size({lists.tree('resource')}))",
-        parameters=_parameters(),
-        dependencies=dependencies(),
-    ).selectExpr(
-        *WORKFLOW_KEY,
-        "activity_count",
-        *_PARAMETER_COUNTS,
-        "bigint(size(dependencies)) AS dependency_count",
+    lists = json.read("resource", parameters=_parameters(), dependencies=dependencies())
+    return (
+        activity_trees(templates)
+        .selectExpr(*WORKFLOW_KEY, "bigint(size(tree)) AS activity_count", unpack(lists))
+        .selectExpr(
+            *WORKFLOW_KEY,
+            "activity_count",
+            *_PARAMETER_COUNTS,
+            "bigint(size(dependencies)) AS dependency_count",
+        )
     )
 
 

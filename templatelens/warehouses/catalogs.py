@@ -62,29 +62,6 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *named(**keys))
 
 
-def object_row_counts(objects: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Every left object with the row count of its storage statistics, null if it has none.
-
-    Only the heap or clustered index counts, since other indexes hold the same rows again.
-    """
-    counts = (
-        partitions.where("index_id <= 1")
-        .groupBy("object_id")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
-    return objects.join(counts, "object_id", "left").select(
-        "object_id",
-        "schema_name",
-        "object_name",
-        "parent_object_id",
-        "object_type",
-        "type_desc",
-        "row_count",
-        "create_date",
-        "modify_date",
-    )
-
-
 def tables_and_views(objects: DataFrame) -> DataFrame:
     """The :func:`keyed` left tables and views; ``is_counted`` marks those to be reconciled."""
     is_exempt = matches("schema_name", UNCOUNTED_SCHEMA)
@@ -178,6 +155,15 @@ def compare_by_name(left: Warehouse, right: Catalog) -> DataFrame:
     )
 
 
+def unmigrated_tables(left: Warehouse, right_tables: DataFrame) -> DataFrame:
+    """The left tables and views that :func:`compare_by_name` omits for want of a namesake."""
+    migrated = right_user_tables(right_tables).select("table_key").distinct()
+    left_behind = left_user_tables(left.tables).join(migrated, "table_key", "left_anti")
+    return _with_row_counts(left_behind, left.rows).select(
+        "object_id", "schema_name", "object_name", "type_desc", "row_count", "modify_date"
+    )
+
+
 def left_user_tables(objects: DataFrame) -> DataFrame:
     """:func:`tables_and_views` outside the system schemas."""
     return tables_and_views(objects).where(f"NOT {matches('schema_name', *LEFT_SYSTEM_SCHEMAS)}")

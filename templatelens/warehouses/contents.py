@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import let, named, struct
+from templatelens.functions.sql import let, named, struct, unpack
 from templatelens.functions.text import fold, join_names
 from templatelens.functions.times import format_millis, round_to_millis
 from templatelens.operators import diff
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.warehouses.rows import both_sides
 
 
@@ -34,9 +34,10 @@ def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """The cells that differ between the newest rows of each key, in columns both sides have."""
     rows = both_sides(left_rows, right_rows)
     cells = _compared_keys(rows).selectExpr("table_name", "row_key", "diff_type", "inline(cells)")
-    return lookup(
-        cells, _shared_columns(rows), ["table_name", "column_name"], "row_key", "left_semi"
-    ).select("table_name", "row_key", "column_name", "diff_type", "left_value", "right_value")
+    shared = Lookup(_shared_columns(rows), ["table_name", "column_name"])
+    return shared.join(cells, "left_semi", spread_by="row_key").select(
+        "table_name", "row_key", "column_name", "diff_type", "left_value", "right_value"
+    )
 
 
 def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
@@ -74,10 +75,19 @@ def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame
 
 
 def _shared_columns(rows: DataFrame) -> DataFrame:
-    """The columns that a table has on both sides. This reads the cells' names only."""
-    names = "flatten(array_compact(array(date_cells.column_name, text_cells.column_name)))"
+    """The columns that a table has on both sides.
+
+    Only the cells' names are read, and rows are reduced to their few distinct layouts first.
+    """
     return (
-        rows.selectExpr("table_name", "side = 'left' AS is_left", f"explode({names}) AS name")
+        rows.selectExpr(
+            "table_name",
+            "side = 'left' AS is_left",
+            "date_cells.column_name AS dates",
+            "text_cells.column_name AS texts",
+        )
+        .distinct()
+        .selectExpr("*", "explode(flatten(array_compact(array(dates, texts)))) AS name")
         .where("name IS NOT NULL")
         .groupBy("table_name", F.expr(fold("name")).alias("column_name"))
         .agg(F.expr("min(is_left) <> max(is_left) AS is_shared"))
@@ -89,40 +99,45 @@ def _shared_columns(rows: DataFrame) -> DataFrame:
 def _compared_keys(rows: DataFrame) -> DataFrame:
     """One row per table and key, with its ``diff_type`` and the array of its differing ``cells``.
 
-    One aggregate picks the newest row of both sides at once. That takes a single shuffle where a
-    join would take three, and tasks thin out a repeated or null key before it.
+    One aggregate picks the newest row of both sides at once. That takes a single shuffle, and
+    tasks thin out a repeated or null key before it. Most rows are equal, and of the others only
+    the unequal cells are written as text.
     """
 
     def newest(side: str) -> str:
         return f"max_by(struct(date_cells, text_cells), IF(side = '{side}', row_id, NULL))"
 
-    cell = struct(
-        column_name="name",
-        left_value="get(old.value, int(array_position(old.name, name)) - 1)",
-        right_value="get(new.value, int(array_position(new.name, name)) - 1)",
-    )
-    cells = f"transform(array_union(old.name, new.name), name -> {cell})"
+    def first_value(cells: str) -> str:
+        return f"get({cells}, int(array_position({cells}.name, name)) - 1).value"
+
+    def as_text(value: str) -> str:
+        return f"coalesce({value}.text, {format_millis(f'{value}.time')})"
+
+    pair = struct(name="name", old=first_value("old"), new=first_value("new"))
+    pairs = f"transform(array_union(old.name, new.name), name -> {pair})"
+    cell = struct(column_name="p.name", left_value=as_text("p.old"), right_value=as_text("p.new"))
+    cells = f"transform(filter({pairs}, p -> NOT (p.old <=> p.new)), p -> {cell})"
     differing = f"filter({cells}, c -> {diff.differ('c.left_value', 'c.right_value')})"
+    compared = let("new", _cells("right_row"), f"IF(old = new, array(), {differing})")
     return (
         rows.groupBy("table_name", "row_key")
         .agg(*map(F.expr, named(left_row=newest("left"), right_row=newest("right"))))
         .selectExpr(
             "table_name",
             "row_key",
-            *named(
-                diff_type=diff.diff_type("left_row", "right_row"),
-                cells=let("old", _cells("left_row"), let("new", _cells("right_row"), differing)),
-            ),
+            *named(diff_type=diff.diff_type("left_row", "right_row")),
+            unpack(struct(cells=let("old", _cells("left_row"), compared))),
         )
     )
 
 
 def _cells(row: str) -> str:
-    """A row's cells as ``(name, value)``: folded names and values as text, dates first."""
+    """A row's cells, dates first, as a folded ``name`` and a ``value`` that is a time or a text."""
 
-    def as_text(column: str, value: str) -> str:
-        cell = struct(name=fold("c.column_name"), value=value)
+    def convert(column: str, time: str, text: str) -> str:
+        cell = struct(name=fold("c.column_name"), value=struct(time=time, text=text))
         return f"coalesce(transform({row}.{column}, c -> {cell}), array())"
 
-    times = as_text("date_cells", format_millis(round_to_millis("c.cell_value")))
-    return f"concat({times}, {as_text('text_cells', 'c.cell_value')})"
+    times = convert("date_cells", round_to_millis("c.cell_value"), "CAST(NULL AS STRING)")
+    texts = convert("text_cells", "CAST(NULL AS TIMESTAMP_NTZ)", "c.cell_value")
+    return f"concat({times}, {texts})"

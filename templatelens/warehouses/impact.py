@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions.text import fold, matches, name_list
 from templatelens.operators.graphs import nearest_origins
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.session import run_concurrently, stage
 from templatelens.templates.lineage import as_graph
 from templatelens.templates.triggers import STARTED
@@ -26,11 +26,14 @@ def mismatch_loaders(mismatches: DataFrame, copy_lineage: DataFrame) -> DataFram
         .agg(F.expr(name_list(started, distinct=True)).alias("started_triggers"))
     )
     loaders, tables = run_concurrently(
-        mismatches.sparkSession, lambda: stage(all_loaders), lambda: stage(mismatches)
+        mismatches.sparkSession,
+        lambda: stage(all_loaders),
+        lambda: Lookup(mismatches, ["table_name"]),
     )
-    unloaded = tables.join(loaders.select("table_name").distinct(), "table_name", "left_anti")
+    loaded = loaders.select("table_name").distinct()
+    unloaded = tables.entries.join(loaded, "table_name", "left_anti")
     return (
-        lookup(loaders, tables, ["table_name"], spread_by="factory_id")
+        tables.join(loaders, spread_by="factory_id")
         .unionByName(unloaded, allowMissingColumns=True)
         .select(*loader, "mismatch_days", "started_triggers")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions.sql import let, literal, named
 from templatelens.functions.text import fold, folded
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.operators.similarity import similar_sets
 from templatelens.session import stage
 from templatelens.sources.store import Store
@@ -130,7 +130,7 @@ def _with_features(pairs: DataFrame, left_columns: DataFrame, right_columns: Dat
     pairs = pairs.selectExpr(*(c for c in pairs.columns if c not in names), *folded(*names))
     for side, table, columns in (("left", _LEFT, left_columns), ("right", _RIGHT, right_columns)):
         column_sets = _column_sets(columns, table, f"{side}_columns")
-        pairs = lookup(pairs, column_sets, list(table), spread_by, "left")
+        pairs = Lookup(column_sets, list(table)).join(pairs, "left", spread_by=spread_by)
     features = {name: f"coalesce(double({value}), 0)" for name, value in _features().items()}
     return pairs.selectExpr(
         "*", *named(left_trigrams=_trigrams("left_name"), right_trigrams=_trigrams("right_name"))

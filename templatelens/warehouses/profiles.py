@@ -1,7 +1,7 @@
 """Date profiles, the row counts per value of a date column, and their comparison.
 
-Counting comes before every join. Tasks add up their own rows first and the shuffle is keyed by
-value as well as by table, so neither a huge table nor a frequent value burdens a single task.
+Only counts are ever shuffled. Tasks add up their own rows first and the shuffle is keyed by value
+as well as by table, so neither a huge table nor a frequent value burdens a single task.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import identifier, literal, named, struct
-from templatelens.functions.times import from_micros, round_to_millis
-from templatelens.operators.joins import lookup
+from templatelens.functions.sql import literal, named
+from templatelens.functions.times import round_to_millis
+from templatelens.operators.joins import Lookup
 from templatelens.sources.profile_exports import COLUMN_KEY
 from templatelens.warehouses.catalogs import MISSING_LEFT, MISSING_RIGHT
 from templatelens.warehouses.rows import date_cells
+from templatelens.warehouses.typed_tables import date_cells_of, date_columns_of
 
 # The columns that hold a profile's value at each grain.
 BY_TIMESTAMP = "column_value"
@@ -28,23 +29,28 @@ _RIGHT_PLACE = {"right_catalog": "table_catalog", "right_schema": "table_schema"
 def profile_rows(rows: DataFrame, targets: DataFrame, grain: str = BY_TIMESTAMP) -> DataFrame:
     """Profile the ``targets`` in rows labelled with their side, all in a single scan.
 
-    Values are rounded to milliseconds, and null is a value of its own.
+    Values are rounded to milliseconds, and null is a value of its own. Targets that can be
+    broadcast filter the cells before they are counted; otherwise only the counts meet them.
     """
-    value = round_to_millis("cell_value")
-    counts = (
-        date_cells(rows)
-        .selectExpr(*COLUMN_KEY, f"{f'date({value})' if grain == BY_DAY else value} AS {grain}")
-        .groupBy(*COLUMN_KEY, grain)
-        .agg(F.count("*").alias("row_count"))
-    )
     # The left side has no catalog, and null would match nothing.
     catalog = "coalesce(table_catalog, '') AS catalog_key"
-    return lookup(
-        counts.selectExpr("*", catalog),
+    wanted = Lookup(
         targets.selectExpr("* EXCEPT (table_catalog)", catalog),
         on=["side", "catalog_key", "table_schema", "table_name", "column_name"],
-        spread_by=grain,
-    ).select(*COLUMN_KEY, grain, "is_best", "row_count")
+    )
+    rounded = round_to_millis("cell_value")
+    value = f"date({rounded})" if grain == BY_DAY else rounded
+    cells = date_cells(rows).selectExpr(*COLUMN_KEY, catalog, "cell_value")
+
+    def count(found: DataFrame) -> DataFrame:
+        groups = found.groupBy(*found.drop("cell_value").columns, F.expr(value).alias(grain))
+        return groups.agg(F.count("*").alias("row_count"))
+
+    if wanted.is_broadcast:
+        counts = count(wanted.join(cells, spread_by="cell_value"))
+    else:
+        counts = wanted.join(count(cells), spread_by=grain)
+    return counts.select(*COLUMN_KEY, grain, "is_best", "row_count")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,20 +59,14 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     A table's values are read once however many such columns it has. ``table_rows`` is its row
     count, which columnar files answer from their footers. Instants are reported in UTC.
     """
-    profiles = []
-    for name, table in tables.items():
-        cells = [
-            struct(column_name=literal(column), value=wall_clock)
-            for column, kind in table.dtypes
-            if (wall_clock := _as_wall_clock(identifier(column), kind))
-        ]
-        if cells:
-            profiles.append(
-                table.selectExpr(f"inline(array({', '.join(cells)}))")
-                .groupBy("column_name", F.expr(round_to_millis("value")).alias("column_value"))
-                .agg(F.count("*").alias("row_count"))
-                .selectExpr(f"{literal(name)} AS table_name", "*", f"{table.count()}L AS table_rows")
-            )
+    profiles = [
+        table.selectExpr(f"inline({date_cells_of(table)})")
+        .groupBy("column_name", F.expr(round_to_millis("cell_value")).alias(BY_TIMESTAMP))
+        .agg(F.count("*").alias("row_count"))
+        .selectExpr(f"{literal(name)} AS table_name", "*", f"{table.count()}L AS table_rows")
+        for name, table in tables.items()
+        if date_columns_of(table)
+    ]
     if not profiles:
         raise ValueError("none of the tables has a date or time column")
     return reduce(DataFrame.unionByName, profiles)
@@ -132,9 +132,3 @@ def verdict() -> list[str]:
             WHEN right_count IS NULL THEN {literal(MISSING_RIGHT)} END""",
         abs_diff="abs(coalesce(left_count, 0) - coalesce(right_count, 0))",
     )
-
-
-def _as_wall_clock(column: str, kind: str) -> str | None:
-    if kind == "timestamp":
-        return from_micros(f"unix_micros({column})")
-    return f"CAST({column} AS TIMESTAMP_NTZ)" if kind in ("date", "timestamp_ntz") else None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named
-from templatelens.operators.joins import lookup
+from templatelens.operators.joins import Lookup
 from templatelens.operators.sequences import with_run
 from templatelens.session import run_concurrently
 from templatelens.sources.profile_exports import COLUMN_KEY
@@ -49,15 +49,15 @@ def reconcile(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
     return by_day
 
 
-def publish_sides(profile: DataFrame, store: Store) -> DataFrame:
+def publish_sides(profile: DataFrame, store: Store, check_keys: bool = True) -> DataFrame:
     """Store a profile as ``left_profile`` and ``right_profile``, and return both as stored.
 
-    Values that have more than one count are reported as repeated keys.
+    The check of their keys reports the values that have more than one count.
     """
+    key = [*COLUMN_KEY, BY_TIMESTAMP] if check_keys else []
 
     def publish(side: str) -> DataFrame:
-        rows = profile.where(f"side = '{side}'")
-        return store.publish(f"{side}_profile", rows, [*COLUMN_KEY, BY_TIMESTAMP])
+        return store.publish(f"{side}_profile", profile.where(f"side = '{side}'"), key)
 
     left, right = run_concurrently(store.spark, lambda: publish("left"), lambda: publish("right"))
     return left.unionByName(right)
@@ -73,7 +73,7 @@ def compare_best_columns(left: Warehouse, right: Warehouse, grain: str = BY_DAY)
 def compare_exports(profile: DataFrame, matched_names: DataFrame, grain: str) -> DataFrame:
     """Compare profiles that were counted elsewhere, for the tables that both warehouses have."""
     counts = profiles.sum_counts(profile, grain)
-    known = lookup(counts, matched_names, ["table_name"], spread_by=grain, how="left_semi")
+    known = Lookup(matched_names, ["table_name"]).join(counts, "left_semi", spread_by=grain)
     return profiles.compare_sides(known, grain)
 
 

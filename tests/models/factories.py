@@ -57,6 +57,12 @@ def template_fingerprints(templates):
         yield t.id, t.factory, len(t.text), len(t.text.encode()), first
 
 
+def latest_documents(templates):
+    for own in grouped((t for t in templates if t.is_valid), lambda t: t.factory).values():
+        t = max(own, key=lambda t: t.id)
+        yield t.factory, t.id, t.description, t.exported_at, t.text
+
+
 def refresh_current_resources(templates):
     for t in current(templates):
         for r in t.resources:

@@ -76,7 +76,7 @@ def test_lookup_equals_a_plain_join_whether_salted_or_broadcast(spark, monkeypat
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     facts = spark.range(300).selectExpr("nullif(IF(id % 3 = 0, 1, id % 10), 9) AS key", "id")
     entries = spark.range(8).selectExpr("id % 6 AS key", "id AS detail")
-    joined = joins.lookup(facts, entries, ["key"], "id", how)
+    joined = joins.Lookup(entries, ["key"]).join(facts, how, spread_by="id")
     assert_same_rows(joined, facts.join(entries, "key", how).collect())
 
 

@@ -42,6 +42,7 @@ def test_shredded_table(spark, data, table):
         "dependency_closure",
         "deployment_waves",
         "duplicate_template_keys",
+        "latest_documents",
         "migration_groups",
         "missing_template_names",
         "new_warehouse_services",

@@ -5,10 +5,13 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from templatelens.operators import joins
 from templatelens.plans import catalogs, reconciliation
 from templatelens.sources.csv_exports import read_csv
 from templatelens.warehouses.imports import CATALOG_KEYS
 from templatelens.warehouses.profiles import profile_tables
+from templatelens.warehouses.reconciliation import reconcile
+from templatelens.warehouses.typed_tables import as_warehouse
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows
 from tests.models.values import fold, grouped
@@ -99,6 +102,24 @@ def test_a_rerun_of_the_reconciliation_replaces_every_step(spark, sample, store)
         assert store.table(f"{name}_repeated_keys").read().isEmpty()
 
 
+def test_profiles_are_the_same_when_the_targets_cannot_be_broadcast(spark, data, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    expected = data.stated("profile_date_columns").fetchall()
+    assert_same_rows(reconciliation.profile_date_columns(spark, data.path), expected)
+
+
+def test_typed_tables_are_reconciled(spark, store):
+    orders = spark.range(6).selectExpr("id", "DATE '2024-01-01' + int(id DIV 2) AS load_date")
+    migrated = orders.where("id < 3").selectExpr("CAST(load_date AS TIMESTAMP_NTZ) AS LOAD_DATE")
+    left = as_warehouse({"core.orders": orders, "core.undated": orders.select("id")}, "left")
+    right = as_warehouse({"MAIN.MART.ORDERS": migrated}, "right")
+    by_day = reconcile(left, right, store)
+    assert_same_rows(
+        by_day.selectExpr("right_catalog", "right_schema", "day(value_day)", "missing", "abs_diff"),
+        [("main", "mart", 1, None, 0), ("main", "mart", 2, None, 1), ("main", "mart", 3, "SF", 2)],
+    )
+
+
 def test_profile_of_typed_tables(spark, data):
     expected = []
     for table, column in (("orders", "o_orderdate"), ("lineitem", "l_shipdate"), ("events", "ts")):
