@@ -34,8 +34,9 @@ def evaluate(text: str, scope: str) -> str:
         array(concat('@{{', substr({text}, 2), '}}')),
         regexp_extract_all({text}, {literal(_INTERPOLATED_PART)}, 0))"""
     expression = "substr(_part, 3, length(_part) - 3)"
+    listed = f"regexp_replace({expression}, {literal(_CONCAT)}, '$1')"
     arguments = f"""transform(
-        regexp_extract_all(regexp_replace({expression}, {literal(_CONCAT)}, '$1'), {literal(_ARGUMENT)}, 0),
+        regexp_extract_all({listed}, {literal(_ARGUMENT)}, 0),
         _term -> btrim(_term, {literal(_WHITE_SPACE)}))"""
     quote, two_quotes = literal("'"), literal("''")
     term = f"""IF(startswith(_term, {quote}),
@@ -51,7 +52,7 @@ def evaluate(text: str, scope: str) -> str:
 
 
 def bind(prefix: str, settings: str, scope: str) -> str:
-    """Evaluate ``(name, text)`` settings in ``scope``, giving a scope of ``<prefix><name>`` keys."""
+    """Evaluate ``(name, text)`` settings in ``scope``, into a scope of ``<prefix><name>`` keys."""
     entry = struct(
         key=f"concat({literal(prefix)}, {fold('_setting.name')})",
         value=evaluate("_setting.text", scope),

@@ -38,7 +38,9 @@ def in_sequence(
             _weight=f"IF({counted}, 1, 0)",
         ),
     )
-    totals = named(first=f"min_by(_item, {order})", last=f"max_by(_item, {order})", n="sum(_weight)")
+    totals = named(
+        first=f"min_by(_item, {order})", last=f"max_by(_item, {order})", n="sum(_weight)"
+    )
     borders = (
         blocked.groupBy(*group, "_block")
         .agg(*map(F.expr, totals))

@@ -38,7 +38,9 @@ def stale_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.stale_row_counts(object_row_counts(spark, data_dir), *others)
 
 
-def clean_table_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_table_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the old warehouse's tables and views with exact row counts; report repeated names."""
     listed = catalogs.table_list(*tables(spark, data_dir, "left_objects", "left_rows"))
     return Store(spark, output_dir).publish("table_list", listed, ["schema_name", "object_name"])
@@ -93,7 +95,9 @@ def date_column_report(
     return Store(spark, output_dir).publish("date_column_report", report)
 
 
-def date_column_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def date_column_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every date column on which a pair of matched tables can be reconciled."""
     left, right = warehouse(spark, data_dir, "left"), catalog(spark, data_dir, "right")
     pairs = date_columns.date_column_pairs(left, right)

@@ -28,7 +28,9 @@ def new_warehouse_services(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.new_warehouse_services(current(spark, data_dir, LINKED_SERVICES, DATASETS))
 
 
-def dataflow_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataflow_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each data-flow step with its table, the workflows that run it and their triggers."""
     traced = lineage.dataflow_lineage(current(spark, data_dir))
     return Store(spark, output_dir).publish("dataflow_lineage", traced)

@@ -15,7 +15,9 @@ from templatelens.templates.documents import current_templates, parse_templates
 from templatelens.templates.importer import TemplateImporter
 
 
-def import_templates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_templates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate, register and shred the submissions that are not yet imported; report on all."""
     return TemplateImporter(Store(spark, output_dir)).run(submissions(spark, data_dir))
 
@@ -27,7 +29,9 @@ def import_template_files(
     return TemplateImporter(Store(spark, output_dir)).run(data_dir)
 
 
-def archive_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive all sound templates, and count the stored rows of each snapshot and table.
 
     The current templates are then stored again as a load of their own. That replaces their

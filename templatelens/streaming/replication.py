@@ -8,7 +8,9 @@ from templatelens.streaming.runner import StreamRunner, await_all
 from templatelens.warehouses.replication import ROW, traceable, with_verdict
 
 
-def flag_unreplicated(left_rows: DataFrame, right_rows: DataFrame, runner: StreamRunner) -> DataFrame:
+def flag_unreplicated(
+    left_rows: DataFrame, right_rows: DataFrame, runner: StreamRunner
+) -> DataFrame:
     """Keep ``unreplicated_rows`` up to date, and return it at the end.
 
     A stream-to-stream join would need a watermark, which drops late rows and leaves the last ones

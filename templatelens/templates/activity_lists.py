@@ -26,7 +26,9 @@ _CONTAINER_KEYS = ("activities", "ifTrueActivities", "ifFalseActivities", "defau
 
 def top_level(workflow: str) -> str:
     """The level-1 activities, as ``(activity_no, activity, activity_type, node)``."""
-    activity = json.read("node", activity_no="i + 1", activity=NAME, activity_type=TYPE, node="node")
+    activity = json.read(
+        "node", activity_no="i + 1", activity=NAME, activity_type=TYPE, node="node"
+    )
     return f"transform({_top_level_nodes(workflow)}, (node, i) -> {activity})"
 
 
@@ -147,7 +149,8 @@ def by_key_search(workflow: str) -> str:
     """
     arrays = json.find_arrays(workflow, "activities")
     activity = struct(json_level="found.depth", node="node")
-    return flat_map(arrays, "found", f"transform({json.elements('found.node')}, node -> {activity})")
+    activities = f"transform({json.elements('found.node')}, node -> {activity})"
+    return flat_map(arrays, "found", activities)
 
 
 def _top_level_nodes(workflow: str) -> str:

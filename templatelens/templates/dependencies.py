@@ -36,7 +36,8 @@ def dependency_closure(current: DataFrame) -> DataFrame:
     A resource on a cycle needs itself.
     """
     searches = f"transform(nodes, n -> {struct(starts='n.links', label='n.label')})"
-    return reachable(_dependency_graphs(current).selectExpr("*", *named(searches=searches))).selectExpr(
+    graphs = _dependency_graphs(current).selectExpr("*", *named(searches=searches))
+    return reachable(graphs).selectExpr(
         "graph_id AS factory_id",
         "search.*",
         *named(needed_kind="node.resource_kind", needed_name="node.resource_name", hops="hops + 1"),
@@ -65,7 +66,9 @@ def unused_resources(current: DataFrame) -> DataFrame:
         "unreachable": flat_map("nodes", "n", "array_remove(n.links, n.key)"),
         "unreferenced": "nodes.key",
     }
-    searches = ", ".join(struct(starts=keys, label=str(i)) for i, keys in enumerate(starts.values()))
+    searches = ", ".join(
+        struct(starts=keys, label=str(rank)) for rank, keys in enumerate(starts.values())
+    )
     return (
         reachable(_dependency_graphs(current).selectExpr("*", f"array({searches}) AS searches"))
         .selectExpr("graph_id AS factory_id", "node.*", "search")
@@ -145,13 +148,14 @@ def _keys(chosen: str) -> str:
 
 
 def _dependency_graphs(current: DataFrame) -> DataFrame:
-    link = resource_key("d.dependency_kind", "d.dependency_name")
+    def links(found: str) -> str:
+        link = resource_key("d.dependency_kind", "d.dependency_name")
+        return f"transform(filter({found}, d -> rtrim(d.dependency_name) <> ''), d -> {link})"
+
     node = json.read(
         "r.resource",
         key=resource_key("r.resource_kind", "r.resource_name"),
-        links=dependencies().then(
-            lambda found: f"transform(filter({found}, d -> rtrim(d.dependency_name) <> ''), d -> {link})"
-        ),
+        links=dependencies().then(links),
         label=struct(resource_kind="r.resource_kind", resource_name=fold("r.resource_name")),
     )
     return current.selectExpr(

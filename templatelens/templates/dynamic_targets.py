@@ -149,10 +149,9 @@ def _starts(deployed: DataFrame) -> DataFrame:
 
 
 def _workflows(deployed: DataFrame) -> DataFrame:
-    """Each workflow with the scope it has by ``defaults``, its ``calls`` and its dataset ``uses``."""
-    global_values = flat_map(
-        of_kind(GLOBAL_PARAMETERS), "r", json.read_one("r.resource", _settings_at("properties", "value"))
-    )
+    """Each workflow with the scope of its ``defaults``, its ``calls`` and its dataset ``uses``."""
+    global_settings = json.read_one("r.resource", _settings_at("properties", "value"))
+    global_values = flat_map(of_kind(GLOBAL_PARAMETERS), "r", global_settings)
     per_template = named(
         globals=bind(_GLOBAL, global_values, _NO_SCOPE),
         flows=index_of(
@@ -176,7 +175,8 @@ def _workflows(deployed: DataFrame) -> DataFrame:
         ),
         step_parameters=json.members_at("typeProperties.dataflow.datasetParameters"),
     )
-    calls = "transform(filter(activities, a -> a.is_call), a -> struct(a.loop_items, a.target_key, a.passed))"
+    call = "struct(a.loop_items, a.target_key, a.passed)"
+    calls = f"transform(filter(activities, a -> a.is_call), a -> {call})"
     return (
         resources(deployed.selectExpr("*", *per_template), WORKFLOWS)
         .selectExpr("*", *named(nested=lists.at_any_nesting("resource")))

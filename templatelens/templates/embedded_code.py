@@ -78,7 +78,7 @@ def procedure_parameters(templates: DataFrame) -> DataFrame:
     return (
         activity_trees(templates)
         .selectExpr(*WORKFLOW_KEY, f"inline({calls})")
-        .selectExpr("* EXCEPT (parameters)", "posexplode_outer(parameters) AS (position, parameter)")
+        .selectExpr("*", "posexplode_outer(parameters) AS (position, parameter)")
         .selectExpr(
             *WORKFLOW_KEY,
             "activity",

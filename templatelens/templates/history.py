@@ -27,7 +27,7 @@ def pair_sides(pairs: DataFrame) -> DataFrame:
 
 
 def resource_digests(templates: DataFrame) -> DataFrame:
-    """Reduce templates to ``digests``, a map from each resource's identity to a hash of its text."""
+    """Stage ``digests``, a map per template from each resource's identity to a hash of its text."""
     digest = struct(
         resource_kind="r.resource_kind",
         resource_name=fold("r.resource_name"),
@@ -45,7 +45,9 @@ def with_changes(pairs: DataFrame, digests: DataFrame) -> DataFrame:
         renamed = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_map")
         pairs = pairs.join(renamed, f"{side}_template_id", "left")
     both = """map_zip_with(
-        coalesce(left_map, map()), coalesce(right_map, map()), (key, old, new) -> struct(old, new))"""
+        coalesce(left_map, map()),
+        coalesce(right_map, map()),
+        (key, old, new) -> struct(old, new))"""
     changes = f"filter(map_values({both}), c -> NOT (c.old.hash <=> c.new.hash))"
     return pairs.selectExpr("* EXCEPT (left_map, right_map)", unpack(struct(changes=changes)))
 

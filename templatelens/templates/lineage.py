@@ -143,7 +143,7 @@ def copy_report(lineage: DataFrame) -> DataFrame:
 
 
 def table_edges(current: DataFrame) -> DataFrame:
-    """The links from table to table that copies at any nesting and data flows make, in all factories.
+    """The links between tables that all factories' data flows and copies at any nesting make.
 
     Tables go by their folded name alone. Datasets that name no literal table are skipped.
     """
@@ -188,7 +188,8 @@ def as_graph(edges: DataFrame) -> DataFrame:
 def migration_groups(edges: DataFrame) -> DataFrame:
     """Group the tables that :func:`table_edges` tie together, each group under its least name."""
     links = stage(graphs.undirected(as_graph(edges)))
-    degrees = graphs.both_directions(links).groupBy("node").agg(F.count("*").alias("neighbour_count"))
+    ends = graphs.both_directions(links)
+    degrees = ends.groupBy("node").agg(F.count("*").alias("neighbour_count"))
     members = stage(graphs.connected_components(links).join(degrees, "node"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
@@ -238,7 +239,8 @@ def _copy_ends(path: str) -> json.Field:
 
 
 def _tables(path: str, dataset: json.Field) -> json.Field:
-    table = json.read_one("node", dataset.then(lambda name: f"datasets[{reference_key(name)}].table"))
+    target = dataset.then(lambda name: f"datasets[{reference_key(name)}].table")
+    table = json.read_one("node", target)
     return json.elements_at(path).then(
         lambda nodes: f"array_compact(array_distinct(transform({nodes}, node -> {table})))"
     )

@@ -28,7 +28,14 @@ _DAY = 24 * _HOUR
 _WEEK_DAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 _FREQUENCIES = ("minute", "hour", "day", "week", "month")
 
-_TRIGGER = ("factory_id", "trigger_name", "runtime_state", "workflow_count", "frequency", "time_zone")
+_TRIGGER = (
+    "factory_id",
+    "trigger_name",
+    "runtime_state",
+    "workflow_count",
+    "frequency",
+    "time_zone",
+)
 
 
 def run_calendar(current: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -123,9 +130,8 @@ def _ticks() -> str:
     last = f"{_midnight('day')} + {_DAY - 1}"
     ticks = let("tick", first, f"IF(tick <= {last}, sequence(tick, {last}, {step}), array())")
     top_of_hour = f"tick - pmod({to_micros(_local('tick'))}, {_HOUR})"
-    subdivided = flat_map(
-        "ticks", "tick", f"transform(array_distinct(at_minutes), m -> {top_of_hour} + m * {_MINUTE}L)"
-    )
+    within_hour = f"transform(array_distinct(at_minutes), m -> {top_of_hour} + m * {_MINUTE}L)"
+    subdivided = flat_map("ticks", "tick", within_hour)
     is_scheduled = " AND ".join(
         f"(size(at_{unit}s) = 0 OR array_contains(at_{unit}s, {unit}({_local('tick')})))"
         for unit in ("hour", "minute")

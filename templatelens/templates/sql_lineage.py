@@ -35,7 +35,7 @@ def sql_table_references(current: DataFrame, known_tables: DataFrame) -> DataFra
     references = (
         resources(current, WORKFLOWS)
         .selectExpr("*", "resource_name AS workflow", f"inline({lists.at_any_nesting('resource')})")
-        .selectExpr("*", f"inline({let('own', settings, f'filter({texts}, t -> t.sql IS NOT NULL)')})")
+        .selectExpr("*", f"inline(filter({let('own', settings, texts)}, t -> t.sql IS NOT NULL))")
         .selectExpr(*place, f"inline({table_references('sql')})")
         .fillna("", ["activity"])
     )

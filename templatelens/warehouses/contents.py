@@ -50,12 +50,14 @@ def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame
     on_both = f"diff_type = '{diff.CHANGED}'"
     patterns = (
         _compared_keys(rows)
-        .selectExpr("table_name", "diff_type", f"IF({on_both}, cells.column_name, NULL) AS differing")
+        .selectExpr("*", f"IF({on_both}, cells.column_name, NULL) AS differing")
         .groupBy("table_name", "diff_type", "differing")
         .agg(F.count("*").alias("keys"))
     )
     shared = (
-        _shared_columns(rows).groupBy("table_name").agg(F.collect_list("column_name").alias("shared"))
+        _shared_columns(rows)
+        .groupBy("table_name")
+        .agg(F.collect_list("column_name").alias("shared"))
     )
     totals = named(
         left_only_keys=f"sum(IF(diff_type = '{diff.RIGHT_MISSING}', keys, 0))",

@@ -23,7 +23,9 @@ def column_drift(left: Catalog, right: Catalog) -> DataFrame:
     Each table's columns travel as one map, so pairing tables is a join of tables, not of columns.
     """
     old = left_user_tables(left.tables).join(_column_maps(left.columns, LEFT_TABLE), LEFT_TABLE)
-    new = right_user_tables(right.tables).join(_column_maps(right.columns, RIGHT_TABLE), RIGHT_TABLE)
+    new = right_user_tables(right.tables).join(
+        _column_maps(right.columns, RIGHT_TABLE), RIGHT_TABLE
+    )
     paired = "map_zip_with(old_columns, columns, (name, old, new) -> struct(name, old, new))"
     issue = f"""CASE
         WHEN new IS NULL THEN 'left_only'

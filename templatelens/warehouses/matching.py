@@ -124,7 +124,9 @@ def _trigrams(name: str) -> str:
     )
 
 
-def _with_features(pairs: DataFrame, left_columns: DataFrame, right_columns: DataFrame) -> DataFrame:
+def _with_features(
+    pairs: DataFrame, left_columns: DataFrame, right_columns: DataFrame
+) -> DataFrame:
     names = [*_LEFT, *_RIGHT]
     spread_by = f"struct({', '.join(pairs.columns)})"
     pairs = pairs.selectExpr(*(c for c in pairs.columns if c not in names), *folded(*names))

@@ -28,7 +28,10 @@ def date_cells_of(table: DataFrame) -> str:
             return from_micros(f"unix_micros({identifier(column)})")
         return f"CAST({identifier(column)} AS TIMESTAMP_NTZ)"
 
-    cells = (struct(column_name=literal(c), cell_value=wall_clock(c)) for c in date_columns_of(table))
+    cells = (
+        struct(column_name=literal(column), cell_value=wall_clock(column))
+        for column in date_columns_of(table)
+    )
     cell_type = "struct<column_name: string, cell_value: timestamp_ntz>"
     return f"CAST(array({', '.join(cells)}) AS array<{cell_type}>)"
 

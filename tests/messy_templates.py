@@ -12,7 +12,10 @@ _TEXTS = [
     *('say "[hi]"', 'end\\', "\\uD83D\\uDEA2", "\\🚢", "tab\there\nline", '"~', '","~x', "港口"),
     *("12", "-3", "08", "true", "false", "True", "null", "[parameters('A')]", "[parameters('')]"),
 ]
-_PROCEDURES = ["p", "dbo.P ", "[[a.b].[p]", "db..p", " s . [p] ", "[open.p", "a]b.c", "@item().x", ""]
+_PROCEDURES = [
+    *("p", "dbo.P ", "[[a.b].[p]", "db..p", " s . [p] "),
+    *("[open.p", "a]b.c", "@item().x", ""),
+]
 _TIMES = [
     *("2024-03-10T02:30:00", "2023-12-31T23:59:59.9995Z", "2023-01-01T00:00:00.00049999Z"),
     *("2023-02-30T00:00:00", "2023-01-01T24:00:00", "1969-12-31T23:59:59.9994", "soon"),
@@ -113,12 +116,14 @@ class _Author(random.Random):
             "interval": self.choice([1, 2, self.scalar()]),
             "startTime": self.choice(_TIMES),
             "timeZone": self.choice(["UTC", "utc ", "Tokyo Standard Time"]),
-            "schedule": {unit: self.some(lambda: self.choice(clock)) for unit in ("hours", "minutes")},
+            "schedule": {
+                unit: self.some(lambda: self.choice(clock)) for unit in ("hours", "minutes")
+            },
         }
         return dict(
             runtimeState=self.choice(["Started", "started ", "Stopped"]),
             pipelines=self.some(
-                lambda: {"pipelineReference": self.pointer(), "parameters": self.by_name(self.passed)}
+                lambda: dict(pipelineReference=self.pointer(), parameters=self.by_name(self.passed))
             ),
             typeProperties={"recurrence": recurrence, "events": self.anything(), "scope": "all"},
         )
@@ -140,7 +145,7 @@ class _Author(random.Random):
         def steps():
             return self.some(lambda: {"name": self.name(), "dataset": self.pointer()})
 
-        return dict(typeProperties={key: steps() for key in ("sources", "sinks", "transformations")})
+        return dict(typeProperties=dict(sources=steps(), sinks=steps(), transformations=steps()))
 
     def resources(self):
         makers = {
@@ -150,9 +155,11 @@ class _Author(random.Random):
             "datasets": self.dataset,
             "dataflows": self.dataflow,
             "triggers": self.trigger,
-            "linkedServices": lambda: dict(connectVia=self.pointer(), typeProperties=self.anything()),
+            "linkedServices": lambda: dict(
+                connectVia=self.pointer(), typeProperties=self.anything()
+            ),
             "integrationRuntimes": dict,
-            "globalparameters": lambda: self.by_name(lambda: {"type": "int", "value": self.passed()}),
+            "globalparameters": lambda: self.by_name(lambda: dict(type="int", value=self.passed())),
             "networks/endpoints": dict,
         }
         for kind, make in makers.items():
@@ -185,7 +192,7 @@ def messy_templates(seed, factories=8):
         # In most factories the names are spared, since two lost ones make a template unsound.
         spared = ["name"] if factory > 1 else []
         document["resources"] = [
-            {key: value if key in spared else author.corrupt(value, 0.03) for key, value in r.items()}
+            {key: part if key in spared else author.corrupt(part, 0.03) for key, part in r.items()}
             for r in author.resources()
         ] + author.some(author.anything)
         bodies += [(factory, author.spell(document))] * 2
@@ -212,7 +219,9 @@ def messy_templates(seed, factories=8):
             "factory_id": author.randint(1, factories + 2),
             "stage_name": author.choice(["dev", "DEV ", "prod", None]),
             "body": author.spell(
-                author.corrupt({"parameters": author.by_name(lambda: {"value": author.anything()})}, 0.1)
+                author.corrupt(
+                    {"parameters": author.by_name(lambda: {"value": author.anything()})}, 0.1
+                )
             ),
         }
         for number in range(1, 40)

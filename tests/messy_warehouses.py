@@ -13,7 +13,10 @@ _COLUMNS = [
     *("LoadDate", "LOADDATE ", "load_date_key", "ModifiedDate", "modified_date_utc", "createdate"),
     *("reload_date", "due", "Due", "note", "é", "loadate", ""),
 ]
-_LEFT_TYPES = ["date", "DateTime ", "datetime2", "nvarchar", "binary", "decimal", "timestamp", "time"]
+_LEFT_TYPES = [
+    *("date", "DateTime ", "datetime2"),
+    *("nvarchar", "binary", "decimal", "timestamp", "time"),
+]
 _RIGHT_TYPES = ["DATE", "timestamp_ntz ", "TIMESTAMP_LTZ", "TIMESTAMP_TZ", "TEXT"]
 _TIMES = [
     None,
@@ -28,7 +31,8 @@ _TIMES = [
     datetime(9999, 12, 31, 23, 59, 59, 997001),
 ]
 _TEXTS = [
-    *(None, "", " ", "NULL", "x", "X  ", " x", 'a,"b"', '"', '""', "one\ntwo", "one\r\ntwo", "end\r"),
+    *(None, "", " ", "NULL", "x", "X  ", " x", 'a,"b"', '"', '""'),
+    *("one\ntwo", "one\r\ntwo", "end\r"),
     *("back\\", '\\"', "#hash", "\ufeffmark", "港口 🚢", "\n", "2024-03-11 00:00:00.000"),
 ]
 _VALUES = [
@@ -86,10 +90,12 @@ def messy_warehouses(seed):
         def quoted(text):
             return '"' + text.replace('"', '""') + '"'
 
-        names = [pick(_CATALOGS), pick(_SCHEMAS[:3]), pick(_TABLES), pick(["due", "Due ", "é", " "])]
+        columns = ["due", "Due ", "é", " "]
+        names = [pick(_CATALOGS), pick(_SCHEMAS[:3]), pick(_TABLES), pick(columns)]
         fields = [pick([quoted, quoted, str])(name) for name in names[side != "right" :]]
         text = ",".join([*fields, pick(_VALUES), pick(_COUNTS)])
-        return pick([text, f"{text}\r"] * 8 + [None, "", "\r", f"{text}\r\r", text[:9], f'{text},"'])
+        broken = [None, "", "\r", f"{text}\r\r", text[:9], f'{text},"']
+        return pick([text, f"{text}\r"] * 8 + broken)
 
     sides = [pick(["left", "right"] * 9 + ["LEFT"]) for _ in range(1500)]
     lines = [

@@ -81,7 +81,8 @@ def stream_latest_templates(templates):
     for factory, own in grouped(templates, lambda t: t.factory).items():
         valid = [(t.id, t.exported_at, len(t.text)) for t in own if t.is_valid]
         newest_sound = max((t.id for t in sound(own)), default=None)
-        yield factory, len(own), len(own) - len(valid), *max(valid, default=[None] * 3), newest_sound
+        latest = max(valid, default=[None] * 3)
+        yield factory, len(own), len(own) - len(valid), *latest, newest_sound
 
 
 def resource_properties(templates):

@@ -58,7 +58,8 @@ class Activity:
                 for child in elements(settings, f"if{branch}Activities")
             ]
         if same(self.type, "Switch"):
-            cases = sorted(elements(settings, "cases"), key=lambda c: name_order(scalar(c, "value")))
+            cases = list(elements(settings, "cases"))
+            cases.sort(key=lambda case: name_order(scalar(case, "value")))
             return [
                 (child, None, scalar(case, "value"))
                 for case in cases

@@ -57,7 +57,10 @@ def targets(spark, tmp_path_factory):
         workflow("top", call("middle", table=passed_on)),
         workflow(
             "middle",
-            call("bottom", table="@{pipeline().globalParameters.prefix}@{pipeline().parameters.table}"),
+            call(
+                "bottom",
+                table="@{pipeline().globalParameters.prefix}@{pipeline().parameters.table}",
+            ),
         ),
         workflow(
             "bottom",
@@ -66,7 +69,12 @@ def targets(spark, tmp_path_factory):
         ),
         workflow(
             "loop",
-            activity("all", "ForEach", items=expression("@pipeline().parameters.list"), activities=[each_item]),
+            activity(
+                "all",
+                "ForEach",
+                items=expression("@pipeline().parameters.list"),
+                activities=[each_item],
+            ),
             list="[parameters('tables')]",
         ),
         workflow("flows", activity("run", "ExecuteDataFlow", dataflow=flow), table="by_default"),
@@ -90,7 +98,7 @@ def targets(spark, tmp_path_factory):
         },
     )
     files = [
-        {"file_id": i, "factory_id": 1, "stage_name": stage, "body": json.dumps({"parameters": given})}
+        dict(file_id=i, factory_id=1, stage_name=stage, body=json.dumps({"parameters": given}))
         for i, (stage, given) in enumerate([("dev", {}), ("prod", {"CHOSEN": {"value": 'li"ve'}})])
     ]
     folder = write_tables(
@@ -115,7 +123,8 @@ def test_settings_are_evaluated(spark):
 
 def test_values_pass_from_stage_to_trigger_to_calls_despite_a_cycle(targets):
     for stage, table in (("dev", "stg_orders"), ("prod", 'stg_li"ve')):
-        assert tables_of(targets, "load", "nightly", stage) == {("write", "resolved", "core", table)}
+        found = tables_of(targets, "load", "nightly", stage)
+        assert found == {("write", "resolved", "core", table)}
 
 
 def test_loops_over_known_lists_give_each_table(targets):

@@ -54,7 +54,8 @@ def test_similar_sets_on_the_threshold_and_among_copies(spark):
         spark.createDataFrame([(*i, sorted(s)) for i, s in side.items()], [name, "items"])
         for name, side in zip(("old", "new"), sides)
     )
-    found = rows_of(similar_sets(left, right, Fraction(3, 5)).select("old", "new", "shared", "total"))
+    similar = similar_sets(left, right, Fraction(3, 5))
+    found = rows_of(similar.select("old", "new", "shared", "total"))
     expected = set(similar_pairs(*sides))
     assert set(found) <= expected
     assert len(set(found)) == len(found) >= 0.99 * len(expected)
@@ -97,5 +98,6 @@ def test_stored_model_scores_new_pairs(spark, learned, inputs):
 
 @pytest.mark.parametrize("kept", ["is_same", "is_same IS NULL"])
 def test_pairs_are_scored_without_both_verdicts(inputs, store, kept):
-    scores = {row.score for row in learn_matches(inputs[0].where(kept), *inputs[1:], store).collect()}
+    scored = learn_matches(inputs[0].where(kept), *inputs[1:], store)
+    scores = {row.score for row in scored.collect()}
     assert len(scores) == 1 and 0.5 <= scores.pop() < 1

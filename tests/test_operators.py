@@ -67,7 +67,8 @@ def test_blocks_give_the_same_sequence_as_one_window(spark, monkeypatch, block_s
         f"count_if(id % 2 = 0) {window}",
         "count_if(id % 2 = 0) OVER (PARTITION BY g)",
     )
-    assert_same_rows(sequences.in_sequence(rows, ["g"], "id", ["x"], "id % 2 = 0"), expected.collect())
+    in_blocks = sequences.in_sequence(rows, ["g"], "id", ["x"], "id % 2 = 0")
+    assert_same_rows(in_blocks, expected.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -83,7 +84,12 @@ def test_lookup_equals_a_plain_join_whether_salted_or_broadcast(spark, monkeypat
 def test_diff_of_two_tables(spark):
     noon = datetime(2024, 1, 1, 12)
     left = spark.createDataFrame(
-        [("a", "x", noon, 1), (None, "y", None, 1), ("gone", "z", None, 1), ("void", None, None, 1)],
+        [
+            ("a", "x", noon, 1),
+            (None, "y", None, 1),
+            ("gone", "z", None, 1),
+            ("void", None, None, 1),
+        ],
         "name string, `policy.retry` string, at timestamp_ntz, only_left int",
     )
     right = spark.createDataFrame(
@@ -112,11 +118,13 @@ def test_diff_of_two_tables(spark):
 
 def test_pivot_and_unpivot_give_back_the_cells(spark):
     cells = [(1, "a.b", "x"), (1, "id", "y"), (2, "it's `odd` ${x}", "z"), (2, "", "w")]
-    rows = spark.createDataFrame([*cells, (1, "a.b", "X"), (1, "a.b", None)], ["id", "name", "value"])
+    lesser = [(1, "a.b", "X"), (1, "a.b", None)]
+    rows = spark.createDataFrame(cells + lesser, ["id", "name", "value"])
     columns = pivot.discover_columns(rows, "name")
     wide = pivot.widen(pivot.gather_cells(rows, ["id"], "name", "value"), columns)
     assert wide.columns == ["_id", *sorted(cell[1] for cell in cells)]
-    filled = {(row[0], *cell) for row in wide.collect() for cell in zip(columns, row[1:]) if cell[1]}
+    unpivoted = [(row[0], *cell) for row in wide.collect() for cell in zip(columns, row[1:])]
+    filled = {cell for cell in unpivoted if cell[2]}
     assert filled == set(cells)
 
 

@@ -103,7 +103,7 @@ def runs(spark, tmp_path_factory):
         trigger("unusable interval", "Day", 0),
         trigger("unknown time zone", "Day", timeZone="Ship Time"),
         trigger("no usable hour", "Day", 1, {"hours": [24]}),
-        resource("triggers", "window", typeProperties={"frequency": "Hour", "interval": 24, **span}),
+        resource("triggers", "window", typeProperties=dict(frequency="Hour", interval=24, **span)),
         resource("triggers", "on file", typeProperties={"events": ["created"]}),
     )
     folder = write_tables(tmp_path_factory.mktemp("triggers"), factory_templates=[template])
@@ -153,7 +153,8 @@ def test_event_triggers_have_no_calendar(runs):
 
 
 def test_spark_knows_every_zone(spark):
-    names = [f"{name} Standard Time" for name in WINDOWS_ZONES] + ["UTC-11", "utc+12 ", "Asia/Tokyo"]
+    names = [f"{name} Standard Time" for name in WINDOWS_ZONES]
+    names += ["UTC-11", "utc+12 ", "Asia/Tokyo"]
     converted = f"convert_timezone({zone_id('name')}, 'UTC', TIMESTAMP_NTZ '2024-01-01') AS time"
     rows = spark.createDataFrame([(name,) for name in names], "name string").selectExpr(converted)
     assert all(row.time for row in rows.collect())
@@ -162,7 +163,8 @@ def test_spark_knows_every_zone(spark):
 def test_default_window_is_the_week_after_the_newest_export(spark, data):
     rows = trigger_run_calendar(spark, data.path).collect()
     newest = max(t.exported_at for t in data.templates).date()
-    assert {(run.run_at_utc.date() - newest).days for run in rows if run.run_at_utc} <= {*range(1, 8)}
+    days = {(run.run_at_utc.date() - newest).days for run in rows if run.run_at_utc}
+    assert days <= set(range(1, 8))
     assert len({(run.factory_id, run.trigger_name, run.run_at_utc) for run in rows}) == len(rows)
     hourly = {
         (t.factory, found.name)

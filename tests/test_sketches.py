@@ -1,4 +1,4 @@
-"""Estimates stay within their error bounds, also where the sketches are far too small to be exact."""
+"""Estimates stay within their error bounds, also where the sketches are too small to be exact."""
 
 from bisect import bisect_left, bisect_right
 
@@ -14,7 +14,8 @@ def close_to(truth, scale=None):
 
 
 def cells_by_column(data):
-    cells = data.stated("stored_dates").select("side, table_name, column_name, cell_value, column_value")
+    columns = "side, table_name, column_name, cell_value, column_value"
+    cells = data.stated("stored_dates").select(columns)
     return grouped(cells.fetchall(), lambda cell: cell[:3])
 
 
@@ -64,7 +65,8 @@ def test_key_overlap(spark, data):
     for table, found in grouped(rows, lambda row: row[0]).items():
         left, right = ([row[2] for row in found if row[1] == side] for side in ("left", "right"))
         old, new = set(left) - {None}, set(right) - {None}
-        sizes = [len(keys) and close_to(len(keys), len(old | new)) for keys in (old, new, old & new)]
+        total = len(old | new)
+        sizes = [len(keys) and close_to(len(keys), total) for keys in (old, new, old & new)]
         expected[table] = (len(left), len(right), *sizes)
     result = contents.approx_key_overlap(spark, data.path).collect()
     assert {row[0]: row[1:] for row in result} == expected

@@ -73,7 +73,10 @@ def test_nested_queries_are_held_against_both_catalogs(spark, tmp_path):
     assert_same_rows(
         sql_table_references(spark, folder).drop("factory_id", "workflow", "activity_type"),
         [
-            ("load", "source.sqlReaderQuery", "read", None, "core", "orders", "schema and name", "name"),
+            (
+                *("load", "source.sqlReaderQuery", "read", None, "core", "orders"),
+                *("schema and name", "name"),
+            ),
             ("load", "sink.preCopyScript", "write", None, None, "orders", "name", "name"),
             ("tidy", "scripts[0]", "write", None, "core", "gone", None, None),
         ],

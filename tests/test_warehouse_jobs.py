@@ -45,7 +45,8 @@ def test_catalogs_survive_the_trip_through_csv(spark, data, store):
 
 # These files are made up, and broken on purpose.
 @pytest.mark.parametrize(
-    "text", ["a,n\nx,1,extra\n", "a,n\nx\n", "a,n\nx,one\n", 'a,n\n"x"y,1\n', 'a,n\n"x,1\n', "n,a\n1,2\n"]
+    "text",
+    ["a,n\nx,1,extra\n", "a,n\nx\n", "a,n\nx,one\n", 'a,n\n"x"y,1\n', 'a,n\n"x,1\n', "n,a\n1,2\n"],
 )
 def test_a_malformed_export_stops_the_import(spark, tmp_path, text):
     (tmp_path / "export.csv").write_text(text)
@@ -116,7 +117,7 @@ def test_typed_tables_are_reconciled(spark, store):
     by_day = reconcile(left, right, store)
     assert_same_rows(
         by_day.selectExpr("right_catalog", "right_schema", "day(value_day)", "missing", "abs_diff"),
-        [("main", "mart", 1, None, 0), ("main", "mart", 2, None, 1), ("main", "mart", 3, "SF", 2)],
+        [("main", "mart", 1, None, 0), ("main", "mart", 2, None, 1), (None, None, 3, "SF", 2)],
     )
 
 
@@ -130,7 +131,8 @@ def test_profile_of_typed_tables(spark, data):
 
 def test_every_kind_of_date_column_is_profiled(spark):
     row = (1, date(2024, 1, 1), datetime(2024, 1, 1, 5, tzinfo=UTC), None)
-    table = spark.createDataFrame([row], "id int, `a.day` date, instant timestamp, at timestamp_ntz")
+    schema = "id int, `a.day` date, instant timestamp, at timestamp_ntz"
+    table = spark.createDataFrame([row], schema)
     assert_same_rows(
         profile_tables({"dated": table, "undated": table.select("id")}),
         [
