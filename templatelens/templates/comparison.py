@@ -1,6 +1,6 @@
 """Compare snapshots in every shredded table, key by key and column by column."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import literal, literals, named
 from templatelens.functions.text import name_list
 from templatelens.operators import diff
-from templatelens.session import run_concurrently, stage
+from templatelens.session import stage
 from templatelens.sources.store import Store
 from templatelens.templates.archive import SnapshotArchive
+from templatelens.templates.documents import identified_by
 from templatelens.templates.history import (
     PAIR,
     pair_sides,
@@ -18,8 +19,9 @@ from templatelens.templates.history import (
     successive_pairs,
     with_changes,
 )
-from templatelens.templates.shredded import TABLES, ShreddedTable
+from templatelens.templates.shredded import TABLES
 
+_KEYS = {table.name: table.key for table in TABLES}
 _SIDE = f"struct({', '.join(PAIR)}, is_left)"
 _DIFFERENCE = (
     "table_name",
@@ -103,29 +105,23 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Compare ``pairs`` that know their changed resources, with one shuffle for all tables.
 
     Successive exports share nearly all their resources, so the tables that allow it are built
-    from the changed resources only.
+    from the changed resources only. The others are built once per template, for both its pairs.
     """
     indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
     sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE, changed=indexes)))
     changed = stage(
         templates.join(sides.where("size(changed) > 0"), "template_id")
-        .selectExpr("side AS template_id", "transform(changed, i -> resources[i]) AS resources")
+        .selectExpr("side", "transform(changed, i -> resources[i]) AS resources")
         .hint("rebalance")
     )
-    built = run_concurrently(
-        templates.sparkSession,
-        *(partial(_records, t, changed if t.per_resource else templates) for t in TABLES),
-    )
-    partial_records = [records for t, (records, _) in zip(TABLES, built) if t.per_resource]
-    whole_records = [records for t, (records, _) in zip(TABLES, built) if not t.per_resource]
-    records = (
-        reduce(DataFrame.union, whole_records)
-        .join(sides.drop("changed"), "template_id")
-        .drop("template_id")
-        .unionByName(reduce(DataFrame.union, partial_records).withColumnRenamed("template_id", "side"))
+    in_part = {t.name: identified_by("side", t.build, changed) for t in TABLES if t.per_resource}
+    in_whole = {t.name: t.build(templates) for t in TABLES if not t.per_resource}
+    records = _records(in_part, "side").unionByName(
+        _records(in_whole, "template_id").join(sides, "template_id").drop("template_id", "changed")
     )
     names = ", ".join(
-        f"{literal(t.name)}, array({literals(columns)})" for t, (_, columns) in zip(TABLES, built)
+        f"{literal(name)}, array({literals(_value_columns(name, rows))})"
+        for name, rows in (in_part | in_whole).items()
     )
     versions = named(
         lefts="collect_list(IF(is_left, cells, NULL))",
@@ -143,13 +139,22 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _records(table: ShreddedTable, templates: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A table's rows in a form common to all tables, and the names of their ``cells``."""
-    rows = table.build(templates)
-    columns = [column for column in rows.columns if column not in ("template_id", *table.key)]
-    record = named(
-        table_name=literal(table.name),
-        row_key=diff.key_texts(rows, table.key),
-        cells=diff.texts(rows, columns),
+def _records(tables: dict[str, DataFrame], owner: str) -> DataFrame:
+    """The rows of several shredded tables in one form: their key and their ``cells`` as text."""
+    parts = (
+        rows.selectExpr(
+            owner,
+            *named(
+                table_name=literal(name),
+                row_key=diff.key_texts(rows, _KEYS[name]),
+                cells=diff.texts(rows, columns),
+            ),
+        )
+        for name, rows in tables.items()
+        if (columns := _value_columns(name, rows))
     )
-    return rows.where(F.lit(bool(columns))).selectExpr("template_id", *record), columns
+    return reduce(DataFrame.union, parts)
+
+
+def _value_columns(name: str, rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns[1:] if column not in _KEYS[name]]

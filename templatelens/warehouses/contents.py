@@ -89,7 +89,7 @@ def _shared_columns(rows: DataFrame) -> DataFrame:
             "text_cells.column_name AS texts",
         )
         .distinct()
-        .selectExpr("*", "explode(flatten(array_compact(array(dates, texts)))) AS name")
+        .selectExpr("*", f"explode({_joined('dates', 'texts')}) AS name")
         .where("name IS NOT NULL")
         .groupBy("table_name", F.expr(fold("name")).alias("column_name"))
         .agg(F.expr("min(is_left) <> max(is_left) AS is_shared"))
@@ -102,44 +102,36 @@ def _compared_keys(rows: DataFrame) -> DataFrame:
     """One row per table and key, with its ``diff_type`` and the array of its differing ``cells``.
 
     One aggregate picks the newest row of both sides at once. That takes a single shuffle, and
-    tasks thin out a repeated or null key before it. Most rows are equal, and of the others only
-    the unequal cells are written as text.
+    tasks thin out a repeated or null key before it.
     """
 
     def newest(side: str) -> str:
-        return f"max_by(struct(date_cells, text_cells), IF(side = '{side}', row_id, NULL))"
+        return f"max_by(struct(names, texts), IF(side = '{side}', row_id, NULL))"
 
-    def first_value(cells: str) -> str:
-        return f"get({cells}, int(array_position({cells}.name, name)) - 1).value"
+    def first_value(row: str) -> str:
+        return f"get({row}.texts, int(array_position({row}.names, name)) - 1)"
 
-    def as_text(value: str) -> str:
-        return f"coalesce({value}.text, {format_millis(f'{value}.time')})"
-
-    pair = struct(name="name", old=first_value("old"), new=first_value("new"))
-    pairs = f"transform(array_union(old.name, new.name), name -> {pair})"
-    cell = struct(column_name="p.name", left_value=as_text("p.old"), right_value=as_text("p.new"))
-    cells = f"transform(filter({pairs}, p -> NOT (p.old <=> p.new)), p -> {cell})"
+    time = format_millis(round_to_millis("time"))
+    as_text = named(
+        names=f"transform({_joined('date_cells.column_name', 'text_cells.column_name')},"
+        f" name -> {fold('name')})",
+        texts=_joined(f"transform(date_cells.cell_value, time -> {time})", "text_cells.cell_value"),
+    )
+    cell = struct(column_name="name", left_value=first_value("old"), right_value=first_value("new"))
+    cells = f"transform(array_distinct({_joined('old.names', 'new.names')}), name -> {cell})"
     differing = f"filter({cells}, c -> {diff.differ('c.left_value', 'c.right_value')})"
-    compared = let("new", _cells("right_row"), f"IF(old = new, array(), {differing})")
     return (
-        rows.groupBy("table_name", "row_key")
-        .agg(*map(F.expr, named(left_row=newest("left"), right_row=newest("right"))))
+        rows.selectExpr("*", *as_text)
+        .groupBy("table_name", "row_key")
+        .agg(*map(F.expr, named(old=newest("left"), new=newest("right"))))
         .selectExpr(
             "table_name",
             "row_key",
-            *named(diff_type=diff.diff_type("left_row", "right_row")),
-            unpack(struct(cells=let("old", _cells("left_row"), compared))),
+            unpack(struct(diff_type=diff.diff_type("old", "new"), cells=differing)),
         )
     )
 
 
-def _cells(row: str) -> str:
-    """A row's cells, dates first, as a folded ``name`` and a ``value`` that is a time or a text."""
-
-    def convert(column: str, time: str, text: str) -> str:
-        cell = struct(name=fold("c.column_name"), value=struct(time=time, text=text))
-        return f"coalesce(transform({row}.{column}, c -> {cell}), array())"
-
-    times = convert("date_cells", round_to_millis("c.cell_value"), "CAST(NULL AS STRING)")
-    texts = convert("text_cells", "CAST(NULL AS TIMESTAMP_NTZ)", "c.cell_value")
-    return f"concat({times}, {texts})"
+def _joined(first: str, second: str) -> str:
+    """Two arrays as one, taking null for empty."""
+    return f"concat(coalesce({first}, array()), coalesce({second}, array()))"
