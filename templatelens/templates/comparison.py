@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import literal, literals, named
 from templatelens.functions.text import name_list
 from templatelens.operators import diff
-from templatelens.session import stage
+from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.templates.archive import SnapshotArchive
-from templatelens.templates.documents import identified_by
 from templatelens.templates.history import (
     PAIR,
     pair_sides,
@@ -19,9 +18,8 @@ from templatelens.templates.history import (
     successive_pairs,
     with_changes,
 )
-from templatelens.templates.shredded import TABLES
+from templatelens.templates.shredded import TABLES, ShreddedTable
 
-_KEYS = {table.name: table.key for table in TABLES}
 _SIDE = f"struct({', '.join(PAIR)}, is_left)"
 _DIFFERENCE = (
     "table_name",
@@ -109,19 +107,22 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
     sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE, changed=indexes)))
-    changed = stage(
+    changed = (
         templates.join(sides.where("size(changed) > 0"), "template_id")
-        .selectExpr("side", "transform(changed, i -> resources[i]) AS resources")
+        .selectExpr("side AS template_id", "transform(changed, i -> resources[i]) AS resources")
         .hint("rebalance")
     )
-    in_part = {t.name: identified_by("side", t.build, changed) for t in TABLES if t.per_resource}
-    in_whole = {t.name: t.build(templates) for t in TABLES if not t.per_resource}
-    records = _records(in_part, "side").unionByName(
-        _records(in_whole, "template_id").join(sides, "template_id").drop("template_id", "changed")
+    whole, partial = run_concurrently(
+        templates.sparkSession,
+        lambda: _Records(templates, [table for table in TABLES if not table.per_resource]),
+        lambda: _Records(stage(changed), [table for table in TABLES if table.per_resource]),
+    )
+    records = partial.rows.withColumnRenamed("template_id", "side").unionByName(
+        whole.rows.join(sides, "template_id").drop("template_id", "changed")
     )
     names = ", ".join(
-        f"{literal(name)}, array({literals(_value_columns(name, rows))})"
-        for name, rows in (in_part | in_whole).items()
+        f"{literal(table)}, array({literals(columns)})"
+        for table, columns in (whole.columns | partial.columns).items()
     )
     versions = named(
         lefts="collect_list(IF(is_left, cells, NULL))",
@@ -139,22 +140,24 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _records(tables: dict[str, DataFrame], owner: str) -> DataFrame:
-    """The rows of several shredded tables in one form: their key and their ``cells`` as text."""
-    parts = (
-        rows.selectExpr(
-            owner,
-            *named(
-                table_name=literal(name),
-                row_key=diff.key_texts(rows, _KEYS[name]),
-                cells=diff.texts(rows, columns),
-            ),
-        )
-        for name, rows in tables.items()
-        if (columns := _value_columns(name, rows))
-    )
-    return reduce(DataFrame.union, parts)
+class _Records:
+    """Several shredded tables, staged in one form.
 
+    ``rows`` has ``template_id``, ``table_name``, and the ``row_key`` and ``cells`` as arrays of
+    text. ``columns`` gives the names of the cells for each table.
+    """
 
-def _value_columns(name: str, rows: DataFrame) -> list[str]:
-    return [column for column in rows.columns[1:] if column not in _KEYS[name]]
+    def __init__(self, templates: DataFrame, tables: list[ShreddedTable]):
+        self.columns: dict[str, list[str]] = {}
+        parts = []
+        for table in tables:
+            rows = table.build(templates)
+            if columns := [c for c in rows.columns if c not in ("template_id", *table.key)]:
+                self.columns[table.name] = columns
+                record = named(
+                    table_name=literal(table.name),
+                    row_key=diff.key_texts(rows, table.key),
+                    cells=diff.texts(rows, columns),
+                )
+                parts.append(rows.selectExpr("template_id", *record))
+        self.rows = stage(reduce(DataFrame.union, parts))

@@ -1,10 +1,14 @@
 """The jobs over templates give the same rows as the plain Python models."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from templatelens.cli import jobs
 from templatelens.sources.tables import SCHEMAS
 from templatelens.templates.documents import sound_templates
+from templatelens.templates.history import PAIR
 from templatelens.templates.shredded import TABLES
 from tests.comparing import assert_same_rows
 from tests.models import factories, shredding
@@ -63,9 +67,20 @@ def test_job_over_templates(spark, data, job):
     assert_same_rows(JOBS[job](spark, data.path), getattr(factories, job)(data.templates))
 
 
-@pytest.mark.parametrize("job", ["compare_snapshots", "summarize_snapshot_changes"])
-def test_snapshot_comparison(spark, data, layouts, job):
-    assert_same_rows(JOBS[job](spark, data.path), getattr(factories, job)(data.templates, layouts))
+def test_differences_are_stored_per_table_and_in_order(spark, data, layouts, store):
+    expected = list(factories.compare_snapshots(data.templates, layouts))
+    assert_same_rows(JOBS["compare_snapshots"](spark, data.path, store.folder), expected)
+    files = list(Path(store.folder).glob("snapshot_differences/*/*/*.parquet"))
+    assert {file.parent.name for file in files} == {f"table_name={row[3]}" for row in expected}
+    for file in files:
+        stored = pq.ParquetFile(file).read([*PAIR, "row_key", "column_name"])
+        order = [tuple(row.values()) for row in stored.to_pylist()]
+        assert order == sorted(order)
+
+
+def test_summary_of_differences(spark, data, layouts):
+    expected = factories.summarize_snapshot_changes(data.templates, layouts)
+    assert_same_rows(JOBS["summarize_snapshot_changes"](spark, data.path), expected)
 
 
 @pytest.mark.parametrize("job", ["mismatch_loaders", "mismatch_downstream"])
