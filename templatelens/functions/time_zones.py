@@ -3,80 +3,80 @@
 from templatelens.functions.sql import literals
 from templatelens.functions.text import fold
 
-# Windows time zone names, without their " Standard Time", and the IANA zone of each (after CLDR).
+# Windows time zone names and the IANA zone of each, from west to east (after Unicode CLDR).
 WINDOWS_ZONES = {
-    "Dateline": "Etc/GMT+12",
-    "Hawaiian": "Pacific/Honolulu",
-    "Alaskan": "America/Anchorage",
-    "Pacific": "America/Los_Angeles",
-    "US Mountain": "America/Phoenix",
-    "Mountain": "America/Denver",
-    "Central America": "America/Guatemala",
-    "Central": "America/Chicago",
-    "Canada Central": "America/Regina",
-    "SA Pacific": "America/Bogota",
-    "Eastern": "America/New_York",
-    "US Eastern": "America/Indiana/Indianapolis",
-    "Atlantic": "America/Halifax",
-    "Venezuela": "America/Caracas",
-    "SA Western": "America/La_Paz",
-    "Pacific SA": "America/Santiago",
-    "Newfoundland": "America/St_Johns",
-    "E. South America": "America/Sao_Paulo",
-    "SA Eastern": "America/Cayenne",
-    "Argentina": "America/Argentina/Buenos_Aires",
-    "Montevideo": "America/Montevideo",
-    "Azores": "Atlantic/Azores",
-    "Cape Verde": "Atlantic/Cape_Verde",
-    "GMT": "Europe/London",
-    "Greenwich": "Atlantic/Reykjavik",
-    "Morocco": "Africa/Casablanca",
-    "W. Europe": "Europe/Berlin",
-    "Central Europe": "Europe/Budapest",
-    "Romance": "Europe/Paris",
-    "Central European": "Europe/Warsaw",
-    "W. Central Africa": "Africa/Lagos",
-    "GTB": "Europe/Bucharest",
-    "Middle East": "Asia/Beirut",
-    "Egypt": "Africa/Cairo",
-    "E. Europe": "Europe/Chisinau",
-    "South Africa": "Africa/Johannesburg",
-    "FLE": "Europe/Kiev",
-    "Israel": "Asia/Jerusalem",
-    "Jordan": "Asia/Amman",
-    "Arabic": "Asia/Baghdad",
-    "Turkey": "Europe/Istanbul",
-    "Arab": "Asia/Riyadh",
-    "Russian": "Europe/Moscow",
-    "E. Africa": "Africa/Nairobi",
-    "Iran": "Asia/Tehran",
-    "Arabian": "Asia/Dubai",
-    "Afghanistan": "Asia/Kabul",
-    "West Asia": "Asia/Tashkent",
-    "Pakistan": "Asia/Karachi",
-    "India": "Asia/Kolkata",
-    "Sri Lanka": "Asia/Colombo",
-    "Nepal": "Asia/Kathmandu",
-    "Bangladesh": "Asia/Dhaka",
-    "Myanmar": "Asia/Yangon",
-    "SE Asia": "Asia/Bangkok",
-    "China": "Asia/Shanghai",
-    "Singapore": "Asia/Singapore",
-    "W. Australia": "Australia/Perth",
-    "Taipei": "Asia/Taipei",
-    "Tokyo": "Asia/Tokyo",
-    "Korea": "Asia/Seoul",
-    "Cen. Australia": "Australia/Adelaide",
-    "AUS Central": "Australia/Darwin",
-    "E. Australia": "Australia/Brisbane",
-    "AUS Eastern": "Australia/Sydney",
-    "West Pacific": "Pacific/Port_Moresby",
-    "Tasmania": "Australia/Hobart",
-    "Central Pacific": "Pacific/Guadalcanal",
-    "New Zealand": "Pacific/Auckland",
-    "Fiji": "Pacific/Fiji",
-    "Tonga": "Pacific/Tongatapu",
-    "Samoa": "Pacific/Apia",
+    "Dateline Standard Time": "Etc/GMT+12",
+    "Hawaiian Standard Time": "Pacific/Honolulu",
+    "Alaskan Standard Time": "America/Anchorage",
+    "Pacific Standard Time": "America/Los_Angeles",
+    "US Mountain Standard Time": "America/Phoenix",
+    "Mountain Standard Time": "America/Denver",
+    "Central America Standard Time": "America/Guatemala",
+    "Central Standard Time": "America/Chicago",
+    "Canada Central Standard Time": "America/Regina",
+    "SA Pacific Standard Time": "America/Bogota",
+    "Eastern Standard Time": "America/New_York",
+    "US Eastern Standard Time": "America/Indiana/Indianapolis",
+    "Atlantic Standard Time": "America/Halifax",
+    "Venezuela Standard Time": "America/Caracas",
+    "SA Western Standard Time": "America/La_Paz",
+    "Pacific SA Standard Time": "America/Santiago",
+    "Newfoundland Standard Time": "America/St_Johns",
+    "E. South America Standard Time": "America/Sao_Paulo",
+    "SA Eastern Standard Time": "America/Cayenne",
+    "Argentina Standard Time": "America/Argentina/Buenos_Aires",
+    "Montevideo Standard Time": "America/Montevideo",
+    "Azores Standard Time": "Atlantic/Azores",
+    "Cape Verde Standard Time": "Atlantic/Cape_Verde",
+    "GMT Standard Time": "Europe/London",
+    "Greenwich Standard Time": "Atlantic/Reykjavik",
+    "Morocco Standard Time": "Africa/Casablanca",
+    "W. Europe Standard Time": "Europe/Berlin",
+    "Central Europe Standard Time": "Europe/Budapest",
+    "Romance Standard Time": "Europe/Paris",
+    "Central European Standard Time": "Europe/Warsaw",
+    "W. Central Africa Standard Time": "Africa/Lagos",
+    "GTB Standard Time": "Europe/Bucharest",
+    "Middle East Standard Time": "Asia/Beirut",
+    "Egypt Standard Time": "Africa/Cairo",
+    "E. Europe Standard Time": "Europe/Chisinau",
+    "South Africa Standard Time": "Africa/Johannesburg",
+    "FLE Standard Time": "Europe/Kiev",
+    "Israel Standard Time": "Asia/Jerusalem",
+    "Jordan Standard Time": "Asia/Amman",
+    "Arabic Standard Time": "Asia/Baghdad",
+    "Turkey Standard Time": "Europe/Istanbul",
+    "Arab Standard Time": "Asia/Riyadh",
+    "Russian Standard Time": "Europe/Moscow",
+    "E. Africa Standard Time": "Africa/Nairobi",
+    "Iran Standard Time": "Asia/Tehran",
+    "Arabian Standard Time": "Asia/Dubai",
+    "Afghanistan Standard Time": "Asia/Kabul",
+    "West Asia Standard Time": "Asia/Tashkent",
+    "Pakistan Standard Time": "Asia/Karachi",
+    "India Standard Time": "Asia/Kolkata",
+    "Sri Lanka Standard Time": "Asia/Colombo",
+    "Nepal Standard Time": "Asia/Kathmandu",
+    "Bangladesh Standard Time": "Asia/Dhaka",
+    "Myanmar Standard Time": "Asia/Yangon",
+    "SE Asia Standard Time": "Asia/Bangkok",
+    "China Standard Time": "Asia/Shanghai",
+    "Singapore Standard Time": "Asia/Singapore",
+    "W. Australia Standard Time": "Australia/Perth",
+    "Taipei Standard Time": "Asia/Taipei",
+    "Tokyo Standard Time": "Asia/Tokyo",
+    "Korea Standard Time": "Asia/Seoul",
+    "Cen. Australia Standard Time": "Australia/Adelaide",
+    "AUS Central Standard Time": "Australia/Darwin",
+    "E. Australia Standard Time": "Australia/Brisbane",
+    "AUS Eastern Standard Time": "Australia/Sydney",
+    "West Pacific Standard Time": "Pacific/Port_Moresby",
+    "Tasmania Standard Time": "Australia/Hobart",
+    "Central Pacific Standard Time": "Pacific/Guadalcanal",
+    "New Zealand Standard Time": "Pacific/Auckland",
+    "Fiji Standard Time": "Pacific/Fiji",
+    "Tonga Standard Time": "Pacific/Tongatapu",
+    "Samoa Standard Time": "Pacific/Apia",
 }
 
 
@@ -85,8 +85,7 @@ def zone_id(name: str) -> str:
 
     Any other name gives null, where Spark's own functions would stop the job.
     """
-    zones = {f"{windows} Standard Time": zone for windows, zone in WINDOWS_ZONES.items()}
     offsets = ["UTC", *(f"UTC{hours:+03d}" for hours in range(-12, 15))]
-    zones |= {zone: zone for zone in (*WINDOWS_ZONES.values(), *offsets)}
+    zones = WINDOWS_ZONES | {zone: zone for zone in (*WINDOWS_ZONES.values(), *offsets)}
     entries = literals(text for known, zone in zones.items() for text in (known.lower(), zone))
     return f"map({entries})[{fold(name)}]"

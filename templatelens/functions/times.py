@@ -7,6 +7,7 @@ which moves those that fall into a daylight-saving gap. The results here never d
 from templatelens.functions.sql import literal
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_LAST_MILLISECOND = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999'"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ISO_TIME = rf"\A({_DATE}T{_CLOCK}(?:\.[0-9]+)?)Z?\z"
@@ -14,10 +15,14 @@ _SQL_TIME = rf"\A({_DATE}(?: {_CLOCK}(?:\.[0-9]{{1,9}})?)?)\z"
 
 
 def round_to_millis(time: str) -> str:
-    """Round to the nearest millisecond; halves go to the later one."""
+    """Round to the nearest millisecond; halves go to the later one.
+
+    The last instant of the year 9999, a common placeholder, stays within that year.
+    """
     # Zone offsets are whole seconds, so the cast cannot change the digits below a millisecond.
     past_half = f"pmod(unix_micros(CAST({time} AS TIMESTAMP_LTZ)) + 500, 1000)"
-    return f"timestampadd(MICROSECOND, 500 - {past_half}, {time})"
+    rounded = f"timestampadd(MICROSECOND, 500 - {past_half}, {time})"
+    return f"IF({time} > {_LAST_MILLISECOND}, {_LAST_MILLISECOND}, {rounded})"
 
 
 def format_millis(time: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.sources.tables import read_table, spread
-from templatelens.templates.documents import current_templates, only_kinds, sound_templates
+from templatelens.templates.documents import current_templates, sound_templates
 from templatelens.warehouses.catalogs import Catalog, Warehouse
 
 _CATALOG_TABLES = {
@@ -24,7 +24,7 @@ def sound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """Each factory's current template with its resources of the given kinds, or of all."""
-    return current_templates(only_kinds(sound(spark, data_dir), *kinds).drop("parameters"))
+    return current_templates(sound(spark, data_dir).drop("parameters"), *kinds)
 
 
 def catalog(spark: SparkSession, data_dir: str, side: str) -> Catalog:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from templatelens.plans._inputs import current, sound, submissions, tables
+from templatelens.plans._inputs import current, sound, tables
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates import dependencies, lineage, sql_lineage, stages, triggers
@@ -15,8 +15,6 @@ from templatelens.templates.documents import (
     TRIGGERS,
     WORKFLOWS,
     current_templates,
-    only_kinds,
-    parse_templates,
 )
 from templatelens.templates.dynamic_targets import resolve_targets
 from templatelens.templates.run_calendar import run_calendar
@@ -108,10 +106,4 @@ def trigger_run_calendar(
     if first_day is None:
         exports = read_table(spark, data_dir, "factory_templates")
         (first_day,) = exports.selectExpr("date(max(exported_at)) + 1").first()
-    templates = (
-        parse_templates(submissions(spark, data_dir))
-        .where("is_sound")
-        .select("factory_id", "template_id", "exported_at", "resources")
-    )
-    newest = current_templates(only_kinds(templates, TRIGGERS))
-    return run_calendar(newest, first_day or date.today(), days)
+    return run_calendar(current(spark, data_dir, TRIGGERS), first_day or date.today(), days)

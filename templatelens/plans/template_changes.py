@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import sound
-from templatelens.session import cached
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates import comparison, history, stages
@@ -17,22 +16,17 @@ def compare_snapshots(
     right_id: int | None = None,
 ) -> DataFrame:
     """Store every cell that differs between successive templates, or between two given ones."""
-    store = Store(spark, output_dir)
     templates = sound(spark, data_dir)
-    if left_id is not None or right_id is not None:
+    if left_id is None and right_id is None:
+        differences = comparison.compare_successive(templates)
+    else:
         differences = comparison.compare_two(templates, left_id, right_id)
-        return comparison.publish_differences(differences, store)
-    with cached(templates):
-        return comparison.publish_differences(comparison.compare_successive(templates), store)
+    return comparison.publish_differences(differences, Store(spark, output_dir))
 
 
-def summarize_snapshot_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store which shredded tables differ between successive templates, and by how much."""
-    with cached(sound(spark, data_dir)) as templates:
-        summary = comparison.summarize(comparison.compare_successive(templates))
-        return Store(spark, output_dir).publish("snapshot_changes", summary)
+def summarize_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which shredded tables differ between successive templates, and by how much."""
+    return comparison.summarize(comparison.compare_successive(sound(spark, data_dir)))
 
 
 def snapshot_column_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

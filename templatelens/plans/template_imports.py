@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.operators.pivot import describe_columns
 from templatelens.plans._inputs import sound, submissions
-from templatelens.session import cached
+from templatelens.session import stage
 from templatelens.sources.store import Store
 from templatelens.templates import copy_table, inventory, quality
 from templatelens.templates.archive import SnapshotArchive
 from templatelens.templates.current_resources import CurrentResources
-from templatelens.templates.documents import current_templates, parse_templates
+from templatelens.templates.documents import newest_per_factory, parse_templates
 from templatelens.templates.importer import TemplateImporter
+from templatelens.templates.shredded import stage_for_shredding
 
 
 def import_templates(
@@ -38,10 +39,10 @@ def archive_snapshots(
     snapshots and puts the ones that are read most in files by themselves.
     """
     archive = SnapshotArchive(Store(spark, output_dir))
-    with cached(sound(spark, data_dir)) as templates:
-        archive.add(templates)
-        with cached(current_templates(templates)) as current:
-            archive.add(current)
+    templates = stage_for_shredding(sound(spark, data_dir))
+    archive.add(templates)
+    newest = stage(newest_per_factory(templates.select("factory_id", "template_id")))
+    archive.add(stage(templates.join(newest, "template_id", "left_semi").hint("rebalance")))
     return archive.row_counts()
 
 

@@ -24,7 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can hold a document of several megabytes, so batches of thousands are too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
+    # An import runs dozens of different plans, which would push each other out of a smaller cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams have no watermark, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,9 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="templatelens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="templatelens-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a backlog in batches of this size, so a restart repeats only so much.
+BYTES_PER_BATCH = 64 * 1024**3
+
 _COLUMN_CATALOG = """
     table_catalog string, table_schema string, table_name string, column_name string,
     ordinal_position int, column_default string, is_nullable string, data_type string,
@@ -57,13 +60,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream that picks up files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # A file stream refuses the plain path of a single file, but follows a pattern to either.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

@@ -8,20 +8,25 @@ from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, reference_key
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.connections import DATASET_SERVICE
-from templatelens.templates.documents import DATASETS, WORKFLOWS, index_of, resources
+from templatelens.templates.documents import DATASETS, WORKFLOWS, index_of, of_kind, resources
 
 WORKFLOW_KEY = ("template_id", "workflow")
 
 _WORKFLOW = ("template_id", "resource_name AS workflow")
 
 
-def activity_trees(templates: DataFrame) -> DataFrame:
-    """One row per workflow with its ``resource`` and its three-level ``tree`` of activities.
+def with_trees(templates: DataFrame) -> DataFrame:
+    """Add ``trees``, the ``(workflow, tree)`` of each workflow, unless a staged copy has them."""
+    if "trees" in templates.columns:
+        return templates
+    tree = struct(workflow="r.resource_name", tree=lists.tree("r.resource"))
+    trees = struct(trees=f"transform({of_kind(WORKFLOWS)}, r -> {tree})")
+    return templates.selectExpr("*", unpack(trees))
 
-    Nine tables start from this. While it is cached, Spark builds them all from the cached copy.
-    """
-    tree = unpack(struct(tree=lists.tree("resource")))
-    return resources(templates, WORKFLOWS).selectExpr(*_WORKFLOW, "resource", tree)
+
+def activity_trees(templates: DataFrame) -> DataFrame:
+    """One row per workflow with its three-level ``tree`` of activities."""
+    return with_trees(templates).selectExpr("template_id", "inline(trees)")
 
 
 def activity_tree(templates: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def activity_tree(templates: DataFrame) -> DataFrame:
             "switch_value",
             "test_value",
             "test_type",
-            "bigint(size(children)) AS child_count",
+            "bigint(child_count) AS child_count",
             "bigint(total) AS workflow_activity_count",
         )
     )
@@ -53,9 +58,9 @@ def activities_wide(templates: DataFrame) -> DataFrame:
 
     Only the branch that leads to the activity itself is shown, with its parent's test.
     """
-    leaves = "explode_outer(filter(tree, a -> size(a.children) = 0)) AS leaf"
+    leaves = "explode_outer(filter(tree, a -> a.child_count = 0)) AS leaf"
     branch = "coalesce(leaf.if_branch, leaf.switch_value)"
-    line = f"array_append(leaf.ancestors, {lists.as_ancestor('leaf')})"
+    line = f"array_append(leaf.ancestors, {lists.as_ancestor('leaf', 'leaf.child_count')})"
     return (
         activity_trees(templates)
         .selectExpr(*WORKFLOW_KEY, "size(tree) AS total", leaves)

@@ -53,8 +53,8 @@ def tree(workflow: str) -> str:
         test_value=_NO_TEXT,
         test_type=_NO_TEXT,
         ancestors=f"CAST(array() AS array<{_ANCESTOR_TYPE}>)",
-        children=_branch(_top_level_nodes(workflow)),
         node=_NO_TEXT,
+        children=_branch(_top_level_nodes(workflow)),
     )
     own = json.read(
         "child.node",
@@ -78,7 +78,8 @@ def tree(workflow: str) -> str:
             {_branch("own.if_true", if_branch=literal("True"))})
         WHEN {kind} = 'switch' THEN {_case_branches("own.cases")}
         ELSE array() END"""
-    activity = struct(
+    parent = as_ancestor("parent", child_count="size(parent.children)")
+    fields = dict(
         activity_path="concat_ws('.', parent.activity_path, i + 1)",
         tree_level="parent.tree_level + 1",
         activity_no="i + 1",
@@ -90,21 +91,22 @@ def tree(workflow: str) -> str:
         " WHEN 'switch' THEN own.on_value END",
         test_type=f"CASE {kind} WHEN 'ifcondition' THEN own.if_type"
         " WHEN 'switch' THEN own.on_type END",
-        ancestors=f"array_append(parent.ancestors, {as_ancestor('parent')})",
-        children=children,
+        ancestors=f"array_append(parent.ancestors, {parent})",
         node="child.node",
     )
-    expanded = f"transform(parent.children, (child, i) -> {let('own', own, activity)})"
-    return descend(root, "parent", expanded)
+    activity = let("own", own, struct(**fields, children=children))
+    found = descend(root, "parent", f"transform(parent.children, (child, i) -> {activity})")
+    counted = struct(**{name: f"a.{name}" for name in fields}, child_count="size(a.children)")
+    return f"transform({found}, a -> {counted})"
 
 
-def as_ancestor(activity: str) -> str:
+def as_ancestor(activity: str, child_count: str) -> str:
     """An element of :func:`tree` in the form that its descendants hold in ``ancestors``."""
     return struct(
         activity_no=f"{activity}.activity_no",
         activity=f"{activity}.activity",
         activity_type=f"{activity}.activity_type",
-        child_count=f"size({activity}.children)",
+        child_count=child_count,
         test_value=f"{activity}.test_value",
     )
 

@@ -11,9 +11,8 @@ from templatelens.functions.sql import literal, literals
 from templatelens.operators.diff import key_texts
 from templatelens.operators.keys import repeated_keys
 from templatelens.operators.schemas import column_catalog
-from templatelens.session import cached, run_concurrently
+from templatelens.session import run_concurrently
 from templatelens.sources.store import Store, Table
-from templatelens.templates.activities import activity_trees
 from templatelens.templates.shredded import TABLES, ShreddedTable
 
 _SNAPSHOT = ["template_id", "load_id"]
@@ -37,7 +36,7 @@ class SnapshotArchive:
     def add(self, templates: DataFrame) -> str:
         """Store or replace the snapshots of sound parsed templates, and return the load's id.
 
-        ``templates`` is read once per table, so it should be cached.
+        ``templates`` is read once per table, so it should come from ``stage_for_shredding``.
         """
         load_id = uuid.uuid4().hex
         stamp = f"{literal(load_id)} AS load_id"
@@ -47,8 +46,7 @@ class SnapshotArchive:
             rows = table.build(templates).hint("rebalance")
             self._stored(table.name).append(rows.selectExpr("*", stamp))
 
-        with cached(activity_trees(templates)):
-            run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
+        run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
         self._snapshots.upsert(templates.selectExpr("template_id", "factory_id", stamp))
         return load_id
 

@@ -11,6 +11,7 @@ from templatelens.operators import diff
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.templates.archive import SnapshotArchive
+from templatelens.templates.documents import KINDS, of_kind, with_kinds
 from templatelens.templates.history import (
     PAIR,
     pair_sides,
@@ -18,7 +19,7 @@ from templatelens.templates.history import (
     successive_pairs,
     with_changes,
 )
-from templatelens.templates.shredded import TABLES, ShreddedTable
+from templatelens.templates.shredded import TABLES, ShreddedTable, stage_for_shredding
 
 _SIDE = f"struct({', '.join(PAIR)}, is_left)"
 _DIFFERENCE = (
@@ -32,22 +33,18 @@ _DIFFERENCE = (
 
 
 def compare_successive(templates: DataFrame) -> DataFrame:
-    """The differences between each sound template and its factory's preceding one.
-
-    ``templates`` is read several times, so it should be cached.
-    """
-    digests = resource_digests(templates)
-    return _compare(templates, with_changes(successive_pairs(digests), digests))
+    """The differences between each sound template and its factory's preceding one."""
+    staged = _stage_by_kind(templates)
+    return _compare(staged, successive_pairs(staged))
 
 
 def compare_two(templates: DataFrame, left_id: int, right_id: int) -> DataFrame:
     """The differences between any two sound templates, reported under the right one's factory."""
     check_ids(left_id, right_id)
-    chosen = stage(templates.where(F.col("template_id").isin(left_id, right_id)))
+    chosen = _stage_by_kind(templates.where(F.col("template_id").isin(left_id, right_id)))
     if chosen.count() != 2:
         raise LookupError(f"templates {left_id} and {right_id} must both exist and be sound")
-    pair = _single_pair(chosen, left_id, right_id)
-    return _compare(chosen, with_changes(pair, resource_digests(chosen)))
+    return _compare(chosen, _single_pair(chosen, left_id, right_id))
 
 
 def compare_archived(archive: SnapshotArchive, left_id: int, right_id: int) -> DataFrame:
@@ -99,26 +96,40 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
     )
 
 
+def _stage_by_kind(templates: DataFrame) -> DataFrame:
+    """Stage the kinds of resource that any table reads, without storing one of them twice."""
+    together = f"concat({', '.join(map(of_kind, KINDS))}) AS resources"
+    return stage(templates.drop("resources")).selectExpr("*", together)
+
+
+def _changed_resources(templates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both sides of each pair as templates of their own, holding only the resources that differ."""
+    indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
+    sides = pair_sides(with_changes(pairs, resource_digests(templates)))
+    changed = stage(sides.selectExpr("template_id", *named(side=_SIDE, indexes=indexes)))
+    return with_kinds(
+        templates.join(changed.where("size(indexes) > 0"), "template_id")
+        .selectExpr("side AS template_id", "transform(indexes, i -> resources[i]) AS resources")
+        .hint("rebalance")
+    )
+
+
 def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Compare ``pairs`` that know their changed resources, with one shuffle for all tables.
+    """Compare ``pairs`` of staged templates, with one shuffle for all tables.
 
     Successive exports share nearly all their resources, so the tables that allow it are built
     from the changed resources only. The others are built once per template, for both its pairs.
     """
-    indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
-    sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE, changed=indexes)))
-    changed = (
-        templates.join(sides.where("size(changed) > 0"), "template_id")
-        .selectExpr("side AS template_id", "transform(changed, i -> resources[i]) AS resources")
-        .hint("rebalance")
-    )
+    per_template = [table for table in TABLES if not table.per_resource]
+    per_resource = [table for table in TABLES if table.per_resource]
     whole, partial = run_concurrently(
         templates.sparkSession,
-        lambda: _Records(templates, [table for table in TABLES if not table.per_resource]),
-        lambda: _Records(stage(changed), [table for table in TABLES if table.per_resource]),
+        lambda: _Records(templates, per_template),
+        lambda: _Records(stage_for_shredding(_changed_resources(templates, pairs)), per_resource),
     )
+    sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE)))
     records = partial.rows.withColumnRenamed("template_id", "side").unionByName(
-        whole.rows.join(sides, "template_id").drop("template_id", "changed")
+        whole.rows.join(sides, "template_id").drop("template_id")
     )
     names = ", ".join(
         f"{literal(table)}, array({literals(columns)})"

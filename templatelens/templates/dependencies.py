@@ -18,8 +18,8 @@ from templatelens.templates.documents import (
     RUNTIMES,
     TRIGGERS,
     WORKFLOWS,
-    current_templates,
     dependencies,
+    newest_per_factory,
     of_kind,
     resource_key,
     resources,
@@ -134,7 +134,7 @@ def dangling_references(templates: DataFrame) -> DataFrame:
     )
     source = ["factory_id", "resource_kind", "resource_name"]
     return (
-        resources(current_templates(outlines))
+        resources(newest_per_factory(outlines))
         .selectExpr(*source, "template_id", "inline(needs)")
         .selectExpr(*source, "template_id", *folded("dependency_kind", "dependency_name"))
         .join(last_seen, target, "left")
@@ -159,5 +159,5 @@ def _dependency_graphs(current: DataFrame) -> DataFrame:
         label=struct(resource_kind="r.resource_kind", resource_name=fold("r.resource_name")),
     )
     return current.selectExpr(
-        "factory_id AS graph_id", "resources", f"transform(resources, r -> {node}) AS nodes"
+        "*", "factory_id AS graph_id", f"transform(resources, r -> {node}) AS nodes"
     )

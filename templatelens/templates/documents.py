@@ -3,7 +3,8 @@
 Everything else in this package starts from the *parsed templates* made here: one row per
 template, holding its root ``parameters`` as a JSON node and its ``resources`` as an array of
 ``(resource_pos, resource_kind, resource_name, resource)``. The kind is folded, the name is as
-spelled, and ``resource`` is the JSON node.
+spelled, and ``resource`` is the JSON node. Each well-known kind also has an array of its own, so
+that a table built from a staged copy reads only the kinds it needs; see :func:`of_kind`.
 
 Shredding only carries ``template_id`` along, so any value that identifies the row may stand in
 for it; see :func:`identified_by`.
@@ -27,6 +28,7 @@ LINKED_SERVICES = "linkedservices"
 RUNTIMES = "integrationruntimes"
 TRIGGERS = "triggers"
 GLOBAL_PARAMETERS = "globalparameters"
+KINDS = (WORKFLOWS, DATASETS, DATAFLOWS, LINKED_SERVICES, RUNTIMES, TRIGGERS, GLOBAL_PARAMETERS)
 
 # How the export format spells a resource's type, and wraps its name and its dependencies.
 _TYPE_PREFIX = "Microsoft.DataFactory/factories/"
@@ -56,7 +58,7 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
         WHEN NOT is_valid THEN {literal(_NOT_JSON)}
         WHEN size(array_distinct({keys})) < size(resources) THEN {literal(_REPEATED_RESOURCE)}
         END"""
-    return (
+    return with_kinds(
         submissions.selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
         .selectExpr("* EXCEPT (body)", *named(document=json.trim_document("body"), problem=problem))
         .selectExpr("*", "problem IS NULL AS is_sound")
@@ -64,29 +66,30 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
 
 
 def sound_templates(submissions: DataFrame) -> DataFrame:
-    """The parsed templates that can be shredded."""
-    return only_sound(parse_templates(submissions))
+    """The parsed templates that can be shredded, without their text."""
+    sound = parse_templates(submissions).where("is_sound")
+    return sound.drop("description", "document", "is_valid", "is_sound", "problem")
 
 
-def only_sound(parsed: DataFrame) -> DataFrame:
-    """The sound ones among parsed templates, with just the columns that shredding reads."""
-    return parsed.where("is_sound").select("template_id", "factory_id", "parameters", "resources")
+def current_templates(templates: DataFrame, *kinds: str) -> DataFrame:
+    """Each factory's newest parsed template; given ``kinds``, only their resources are shuffled."""
+    light = templates.drop(*map(of_kind, KINDS))
+    if kinds:
+        light = light.withColumn("resources", F.expr(_filter_kinds(*kinds)))
+    return with_kinds(newest_per_factory(light))
 
 
-def current_templates(templates: DataFrame) -> DataFrame:
+def newest_per_factory(rows: DataFrame) -> DataFrame:
     """Each factory's row with the greatest ``template_id``.
 
     Tasks reduce their share to one row per factory before the shuffle, so a factory with very
-    many exports costs no more than any other. Select the needed columns first: all are shuffled.
+    many exports costs no more than any other.
     """
-    others = [column for column in templates.columns if column != "factory_id"]
+    others = [column for column in rows.columns if column != "factory_id"]
     newest = F.max_by(F.struct(*others), "template_id").alias("newest")
-    return (
-        templates.where("factory_id IS NOT NULL")
-        .groupBy("factory_id")
-        .agg(newest)
-        .select("factory_id", "newest.*")
-    )
+    # Joins would add this filter to some uses only, and those could no longer share the shuffle.
+    known = rows.where("factory_id IS NOT NULL")
+    return known.groupBy("factory_id").agg(newest).select("factory_id", "newest.*")
 
 
 def identified_by(
@@ -97,21 +100,19 @@ def identified_by(
     return shredded.withColumnRenamed("template_id", column)
 
 
-def only_kinds(templates: DataFrame, *kinds: str) -> DataFrame:
-    """Drop the resources of all other kinds, to lighten a shuffle or a staged copy."""
-    return templates.withColumn("resources", F.expr(of_kind(*kinds)))
+def with_kinds(templates: DataFrame) -> DataFrame:
+    """Derive the array of each of the :data:`KINDS` from ``resources``."""
+    return templates.selectExpr("*", *named(**{of_kind(k): _filter_kinds(k) for k in KINDS}))
 
 
-def of_kind(*kinds: str) -> str:
-    """An expression for a template's resources of the given kinds, or all if none is given."""
-    if not kinds:
-        return "resources"
-    return f"filter(resources, r -> r.resource_kind IN ({literals(kinds)}))"
+def of_kind(kind: str) -> str:
+    """The name of the column that holds a template's resources of one of the :data:`KINDS`."""
+    return f"resources_{kind}"
 
 
-def resources(templates: DataFrame, *kinds: str) -> DataFrame:
-    """One row per resource of the given kinds, with its template's other columns."""
-    return templates.selectExpr("* EXCEPT (resources)", f"inline({of_kind(*kinds)})")
+def resources(templates: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per resource of a kind, or of any kind, with its template's other columns."""
+    return templates.selectExpr("*", f"inline({of_kind(kind) if kind else 'resources'})")
 
 
 def read_resources(
@@ -142,6 +143,10 @@ def dependencies() -> json.Field:
     return json.elements_at("dependsOn").then(_split_dependencies)
 
 
+def _filter_kinds(*kinds: str) -> str:
+    return f"filter(resources, r -> r.resource_kind IN ({literals(kinds)}))"
+
+
 def _identify_resources(nodes: str) -> str:
     identity = json.read(
         "node",

@@ -101,7 +101,8 @@ def copy_column_pairing(templates: DataFrame) -> DataFrame:
         WHEN right_uses = 0 THEN 'left_only' WHEN left_uses = 0 THEN 'right_only' ELSE 'both' END"""
     return (
         pair_sides(successive_pairs(uses))
-        .join(uses.drop("factory_id"), "template_id")
+        # The names compress so well that their size on disk must not invite a broadcast.
+        .join(uses.drop("factory_id").hint("merge"), "template_id")
         .selectExpr(*PAIR, "is_left", "explode(attributes) AS attribute")
         .groupBy(*PAIR, F.expr(fold("attribute")).alias("column_name"))
         .agg(*map(F.expr, counts))

@@ -1,11 +1,12 @@
 """The import of submitted templates: validate, register, shred, and record the outcome."""
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from templatelens.functions.sql import named
-from templatelens.session import cached, run_concurrently
+from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store, Table
 from templatelens.sources.template_files import read_template_files
 from templatelens.templates.archive import SnapshotArchive
@@ -13,18 +14,18 @@ from templatelens.templates.documents import (
     DATASETS,
     TRIGGERS,
     WORKFLOWS,
-    current_templates,
+    newest_per_factory,
     of_kind,
-    only_sound,
     parse_templates,
 )
+from templatelens.templates.shredded import stage_for_shredding
 
 _SUBMISSION = ("template_id", "factory_id", "description")
-_COUNTED_KINDS = {
-    "resource_count": (),
-    "workflow_count": (WORKFLOWS,),
-    "dataset_count": (DATASETS,),
-    "trigger_count": (TRIGGERS,),
+_COUNTED = {
+    "resource_count": "resources",
+    "workflow_count": of_kind(WORKFLOWS),
+    "dataset_count": of_kind(DATASETS),
+    "trigger_count": of_kind(TRIGGERS),
 }
 
 
@@ -52,19 +53,20 @@ class TemplateImporter:
         if isinstance(submissions, str):
             submissions = read_template_files(self._spark, submissions)
         started_at = _now()
-        pending = _not_yet_in(_not_yet_in(submissions, self.quarantine), self._outcomes)
-        with cached(parse_templates(pending)) as parsed:
-            valid = parsed.where("is_valid")
-            run_concurrently(
-                self._spark,
-                lambda: self._register(valid, started_at),
-                lambda: self._reject(parsed.where("NOT is_valid")),
-            )
-            load_id = self.archive.add(only_sound(parsed))
-            self.repeated_keys.upsert(self.archive.repeated_keys(load_id))
-            self._record_outcomes(valid)
+        pending = _not_yet_in(submissions, self.quarantine, self._outcomes)
+        counts = {name: f"IF(is_sound, bigint(size({of})), NULL)" for name, of in _COUNTED.items()}
+        parsed = stage_for_shredding(parse_templates(pending).selectExpr("*", *named(**counts)))
+        valid = parsed.where("is_valid")
+        run_concurrently(
+            self._spark,
+            lambda: self._register(valid, started_at),
+            lambda: self._reject(parsed.where("NOT is_valid")),
+        )
+        load_id = self.archive.add(parsed.where("is_sound"))
+        self.repeated_keys.upsert(self.archive.repeated_keys(load_id))
+        self._record_outcomes(valid)
         imported = self._outcomes.read().where("status = 'imported'")
-        self._current.replace(current_templates(imported.select("factory_id", "template_id")))
+        self._current.replace(newest_per_factory(imported.select("factory_id", "template_id")))
         return self.report()
 
     def registry(self) -> DataFrame:
@@ -91,7 +93,7 @@ class TemplateImporter:
                 *_SUBMISSION,
                 "status",
                 "json_length",
-                *_COUNTED_KINDS,
+                *_COUNTED,
                 "error_message",
                 "duration_sec",
             )
@@ -118,25 +120,21 @@ class TemplateImporter:
         )
 
     def _record_outcomes(self, valid: DataFrame) -> None:
-        counts = {
-            name: f"IF(is_sound, bigint(size({of_kind(*kinds)})), NULL)"
-            for name, kinds in _COUNTED_KINDS.items()
-        }
-        status = "IF(is_sound, 'imported', 'failed')"
-        self._outcomes.append(
-            valid.selectExpr(
-                "template_id",
-                "factory_id",
-                *named(status=status, **counts, error_message="problem", ended_at=_now()),
-            )
+        outcome = named(
+            status="IF(is_sound, 'imported', 'failed')", error_message="problem", ended_at=_now()
         )
+        self._outcomes.append(valid.selectExpr("template_id", "factory_id", *_COUNTED, *outcome))
 
 
-def _not_yet_in(templates: DataFrame, table: Table) -> DataFrame:
-    if not table.exists():
+def _not_yet_in(templates: DataFrame, *tables: Table) -> DataFrame:
+    """Find the new ids apart from the documents, so that a few new ones never shuffle them all."""
+    known = [table.read().select("template_id") for table in tables if table.exists()]
+    if not known:
         return templates
-    return templates.join(table.read().select("template_id"), "template_id", "left_anti")
+    ids = templates.select("template_id")
+    new = ids.join(reduce(DataFrame.union, known), "template_id", "left_anti")
+    return templates.join(stage(new), "template_id", "left_semi")
 
 
 def _now() -> str:
-    return f"TIMESTAMP_LTZ '{datetime.now(timezone.utc).isoformat()}'"
+    return f"TIMESTAMP_LTZ '{datetime.now(UTC).isoformat()}'"

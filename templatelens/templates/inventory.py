@@ -8,7 +8,7 @@ from templatelens.functions import json_nodes as json
 from templatelens.functions.sql import named, struct, unpack
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
-from templatelens.templates.documents import current_templates, dependencies, resources
+from templatelens.templates.documents import dependencies, newest_per_factory, resources
 
 
 def fingerprints(submissions: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def fingerprints(submissions: DataFrame) -> DataFrame:
 
 def latest_documents(submissions: DataFrame) -> DataFrame:
     """Each factory's valid submission with the greatest id, with its trimmed ``document``."""
-    return current_templates(_valid_documents(submissions))
+    return newest_per_factory(_valid_documents(submissions))
 
 
 def resource_properties(templates: DataFrame) -> DataFrame:

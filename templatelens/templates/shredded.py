@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from templatelens.session import stage
 from templatelens.templates import (
     activities,
     connections,
@@ -75,3 +76,12 @@ TABLES = tuple(
     ShreddedTable(build, tuple(key.split()), build in _PER_RESOURCE)
     for build, key in (_PER_TEMPLATE | _PER_RESOURCE).items()
 )
+
+
+def stage_for_shredding(templates: DataFrame) -> DataFrame:
+    """Stage parsed templates for building all :data:`TABLES`.
+
+    Documents are then parsed once, the activity trees that nine tables share are expanded once,
+    and each table reads only the columns of its own kinds of resource.
+    """
+    return stage(activities.with_trees(templates.drop("resources")))

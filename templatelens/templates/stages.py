@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from templatelens.functions import json_nodes as json
 from templatelens.functions.sql import let, named, unpack
 from templatelens.functions.text import folded
-from templatelens.templates.documents import current_templates
+from templatelens.templates.documents import newest_per_factory, with_kinds
 from templatelens.templates.parameters import by_folded_key, referred_name
 
 
@@ -17,7 +17,7 @@ def effective_parameters(templates: DataFrame, parameter_files: DataFrame) -> Da
     where the value comes from: ``file``, ``default``, ``unset``, or ``undeclared`` for a
     parameter that only the file knows.
     """
-    declared = current_templates(templates.select("factory_id", "template_id", "parameters"))
+    declared = newest_per_factory(templates.select("factory_id", "template_id", "parameters"))
     origin = """CASE
         WHEN supplied.declared IS NULL THEN 'undeclared'
         WHEN supplied.given.node IS NOT NULL THEN 'file'
@@ -51,9 +51,10 @@ def deployments(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
     deployed = f"struct(r.resource_pos, r.resource_kind, r.resource_name, {resource} AS resource)"
     effective = f"transform_values({_supplied_values()}, (name, s) -> {_effective('s')})"
     resources = let("effective", effective, f"transform(resources, r -> {deployed})")
-    return current.join(_newest_files(parameter_files), "factory_id", "left").selectExpr(
+    per_stage = current.join(_newest_files(parameter_files), "factory_id", "left").selectExpr(
         "struct(factory_id, stage_name) AS deployment", unpack(f"struct({resources} AS resources)")
     )
+    return with_kinds(per_stage)
 
 
 def _supplied_values() -> str:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.sql import named, unpack
+from templatelens.functions.sql import named
 from templatelens.functions.text import folded, name_list
-from templatelens.templates.activities import WORKFLOW_KEY, activity_trees
-from templatelens.templates.documents import WORKFLOWS, dependencies, read_resources
+from templatelens.templates.activities import WORKFLOW_KEY, with_trees
+from templatelens.templates.documents import WORKFLOWS, dependencies, of_kind, read_resources
 
 _PARAMETER_COUNTS = named(
     parameter_count="bigint(size(parameters))",
@@ -17,10 +17,17 @@ _PARAMETER_COUNTS = named(
 
 def workflows(templates: DataFrame) -> DataFrame:
     """Every workflow with its numbers of activities, parameters and dependencies."""
-    lists = json.read("resource", parameters=_parameters(), dependencies=dependencies())
+    summary = json.read(
+        "r.resource",
+        workflow="r.resource_name",
+        activity_count="bigint(size(t.tree))",
+        parameters=_parameters(),
+        dependencies=dependencies(),
+    )
+    summaries = f"zip_with({of_kind(WORKFLOWS)}, trees, (r, t) -> {summary})"
     return (
-        activity_trees(templates)
-        .selectExpr(*WORKFLOW_KEY, "bigint(size(tree)) AS activity_count", unpack(lists))
+        with_trees(templates)
+        .selectExpr("template_id", f"inline({summaries})")
         .selectExpr(
             *WORKFLOW_KEY,
             "activity_count",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named, struct, unpack
-from templatelens.functions.text import fold, join_names
+from templatelens.functions.text import fold, name_list
 from templatelens.functions.times import format_millis, round_to_millis
 from templatelens.operators import diff
 from templatelens.operators.joins import Lookup
@@ -62,13 +62,15 @@ def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame
     totals = named(
         left_only_keys=f"sum(IF(diff_type = '{diff.RIGHT_MISSING}', keys, 0))",
         right_only_keys=f"sum(IF(diff_type = '{diff.LEFT_MISSING}', keys, 0))",
-        changed_keys="sum(IF(size(changed) > 0, keys, 0))",
-        equal_keys=f"sum(IF({on_both} AND size(changed) = 0, keys, 0))",
-        changed_columns=join_names("array_distinct(flatten(collect_set(changed)))"),
+        changed_keys="sum(IF(position = 0, keys, 0))",
+        equal_keys=f"sum(IF({on_both} AND changed IS NULL, keys, 0))",
+        changed_columns=name_list("changed", distinct=True),
     )
+    changes = "posexplode_outer(array_intersect(differing, shared)) AS (position, changed)"
     return (
-        patterns.join(shared, "table_name", "left")
-        .selectExpr("*", "coalesce(array_intersect(differing, shared), array()) AS changed")
+        Lookup(shared, ["table_name"])
+        .join(patterns, "left", spread_by="differing")
+        .selectExpr("*", changes)
         .groupBy("table_name")
         .agg(*map(F.expr, totals))
         .where("changed_keys + equal_keys > 0 OR least(left_only_keys, right_only_keys) > 0")

@@ -8,13 +8,11 @@ makes the range condition an equality join to unique keys, however often a key i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import named
+from templatelens.functions.sql import struct
 from templatelens.functions.text import fold
 
 ROW = ("row_id", "table_schema", "table_name", "row_key", "loaded_at")
 
-_KEY_AND_DAY = ["table_key", "row_key", "day"]
-
 
 def traceable(rows: DataFrame) -> DataFrame:
     """The rows that have both a key and a load time, without their cells."""
@@ -23,17 +21,21 @@ def traceable(rows: DataFrame) -> DataFrame:
 
 def with_verdict(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """Add ``is_replicated`` to :func:`traceable` left rows; schema and catalog do not matter."""
-    table_key = named(table_key=fold("table_name"))
+    table = fold("table_name")
     days = """stack(2, date(loaded_at), loaded_at, NULL, date(loaded_at) - 1, NULL, loaded_at)
         AS (day, same_day, next_day)"""
+    # Joined on a struct, both sides come straight from a shuffle. Only then can adaptive execution
+    # split the left rows of a key that was loaded very often on one day.
     arrivals = (
-        right_rows.selectExpr(*table_key, "row_key", days)
-        .groupBy(*_KEY_AND_DAY)
+        right_rows.selectExpr(f"{table} AS table_key", "row_key", days)
+        .groupBy("table_key", "row_key", "day")
         .agg(F.max("same_day").alias("last_same_day"), F.min("next_day").alias("first_next_day"))
+        .selectExpr("struct(table_key, row_key, day) AS slot", "last_same_day", "first_next_day")
     )
+    slot = struct(table_key=table, row_key="row_key", day="date(loaded_at)")
     in_time = "last_same_day >= loaded_at OR first_next_day <= loaded_at + INTERVAL 24 HOURS"
     return (
-        left_rows.selectExpr("*", *table_key, "date(loaded_at) AS day")
-        .join(arrivals, _KEY_AND_DAY, "left")
+        left_rows.selectExpr("*", f"{slot} AS slot")
+        .join(arrivals, "slot", "left")
         .selectExpr(*left_rows.columns, f"({in_time}) IS TRUE AS is_replicated")
     )

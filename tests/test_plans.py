@@ -5,12 +5,10 @@ import re
 import pytest
 
 from templatelens.cli import jobs
-from templatelens.session import cached
 from templatelens.sources.tables import read_table
-from templatelens.templates import lineage
-from templatelens.templates.activities import activity_trees
+from templatelens.templates import activities, dataflows, lineage, triggers
 from templatelens.templates.documents import current_templates, sound_templates
-from templatelens.templates.shredded import TABLES
+from templatelens.templates.shredded import TABLES, stage_for_shredding
 
 SHUFFLING_TABLES = {"activity_references", "procedure_calls", "dependency_lists"}
 
@@ -29,6 +27,11 @@ def templates(spark, sample):
     return sound_templates(read_table(spark, sample.path, "factory_templates"))
 
 
+@pytest.fixture(scope="module")
+def staged(templates):
+    return stage_for_shredding(templates)
+
+
 @pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
 def test_shredding_is_one_scan_in_the_jvm(templates, plan_of, table):
     plan = plan_of(table.build(templates))
@@ -37,9 +40,17 @@ def test_shredding_is_one_scan_in_the_jvm(templates, plan_of, table):
     assert not re.search("Join|Python|Filter .*from_json", plan)
 
 
-def test_tables_share_the_cached_activity_trees(templates, plan_of):
-    with cached(activity_trees(templates)):
-        assert sum("InMemoryTableScan" in plan_of(t.build(templates)) for t in TABLES) == 9
+@pytest.mark.parametrize(
+    ("build", "columns"),
+    [
+        (activities.activity_policies, {"trees"}),
+        (triggers.trigger_parameters, {"parameters", "resources_triggers"}),
+        (dataflows.dataflow_steps, {"resources_datasets", "resources_dataflows"}),
+    ],
+)
+def test_a_table_reads_only_its_part_of_staged_templates(staged, plan_of, build, columns):
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(build(staged)))
+    assert set(re.findall(r"(\w+)#", scanned)) == {"template_id", *columns}
 
 
 @pytest.mark.parametrize(

@@ -153,8 +153,7 @@ def test_event_triggers_have_no_calendar(runs):
 
 
 def test_spark_knows_every_zone(spark):
-    names = [f"{name} Standard Time" for name in WINDOWS_ZONES]
-    names += ["UTC-11", "utc+12 ", "Asia/Tokyo"]
+    names = [*WINDOWS_ZONES, "UTC-11", "utc+12 ", "Asia/Tokyo"]
     converted = f"convert_timezone({zone_id('name')}, 'UTC', TIMESTAMP_NTZ '2024-01-01') AS time"
     rows = spark.createDataFrame([(name,) for name in names], "name string").selectExpr(converted)
     assert all(row.time for row in rows.collect())
