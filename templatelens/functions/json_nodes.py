@@ -2,9 +2,9 @@
 
 ``from_json`` keeps key order but returns the string ``"[x]"`` and an array as the same kind of
 text; variants keep types but sort the keys. Templates need both, since their expressions are
-strings in square brackets. So a document is prepared once: every string value that could be
-mistaken for another type gets a leading mark. From then on a *node* is a plain string column,
-and its first character tells its type:
+strings in square brackets. So :func:`to_node` gives a leading mark to every string value that
+could be mistaken for another type. From then on a *node* is a plain string column, and its first
+character tells its type:
 
 =================  ===========================================
 null               JSON null, or nothing at that path
@@ -22,7 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from templatelens.functions.arrays import descend
-from templatelens.functions.sql import identifier, let, literal, struct
+from templatelens.functions.sql import identifier, let, literal, literals, struct
 
 _MARK = "~"
 _NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+":)'
@@ -31,44 +31,32 @@ _AMBIGUOUS_STRING = rf'"(?=[\[{{{_MARK}0-9tf-])(?<!\\")(?=[^tf]|true"|false"){_N
 _MARKED_STRING = rf'"{_MARK}(?<!\\"{_MARK}){_NOT_A_KEY}'
 _ESCAPED_SURROGATE_PAIR = r"\\u(?=D[89AB]..\\uD[C-F])"
 
-_PARSER_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'maxStringLen', '2147483647', 'maxNumLen', '2147483647')"
-)
 _NODE = "string"
 _NODE_LIST = "array<string>"
 _NODE_MAP = "map<string,string>"
 
-# The white space that may surround a document: space, tab, line feed, form feed, carriage return.
-_PADDING = " \t\n\f\r"
+# A field of this name in a schema is not null after any error or mismatch in the parse.
+ERROR_FIELD = "_error"
 
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": ERROR_FIELD,
+}
 
-def trim_document(text: str) -> str:
-    """Strip the white space around a JSON document."""
-    is_bare = f"startswith({text}, '{{') AND endswith({text}, '}}')"
-    return f"IF({is_bare}, {text}, btrim({text}, {literal(_PADDING)}))"
 
+def from_json(text: str, schema: str) -> str:
+    """Spark's ``from_json`` for strict JSON with strings and numbers of any length."""
+    options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
+    return f"from_json({text}, {literal(schema)}, map({options}))"
 
-def compact_document(text: str) -> str:
-    """``text`` as compact JSON, or null unless it is exactly one strict JSON object or array.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first of two array elements; the second is its own hash, which the text cannot contain.
-    """
-    # Trimming the end of a text reads all of it, and the parser skips any padding but form feeds.
-    form_feed = literal("\f")
-    start_trimmed = f"trim(LEADING {literal(_PADDING)} FROM {text})"
-    unpadded = f"IF(contains({text}, {form_feed}), {trim_document(text)}, {start_trimmed})"
-    fence = "CAST(xxhash64(_json) AS STRING)"
-    wrapped = f"IF({is_container('_json')}, concat('[', _json, ',', {fence}, ']'), NULL)"
-    only_value = f"IF(size(_pair) = 2 AND get(_pair, 1) = {fence}, _pair[0], NULL)"
-    return let("_json", unpadded, let("_pair", _from_json(wrapped, _NODE_LIST), only_value))
-
-
-def parse_document(text: str) -> str:
-    """The root node of ``text``, or null where :func:`compact_document` is."""
+def to_node(compact: str) -> str:
+    """The node for an object or array that is given as compact JSON."""
     mark = literal('"' + _MARK)
-    return f"regexp_replace({compact_document(text)}, {literal(_AMBIGUOUS_STRING)}, {mark})"
+    return f"regexp_replace({compact}, {literal(_AMBIGUOUS_STRING)}, {mark})"
 
 
 def is_object(node: str) -> str:
@@ -313,13 +301,9 @@ def _below(path: str, types: dict[str, str]) -> dict[str, str]:
     return {p.removeprefix(prefix): t for p, t in types.items() if p.startswith(prefix)}
 
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, {literal(schema)}, {_PARSER_OPTIONS})"
-
-
 def _parse(node: str, schema: str) -> str:
     fits = is_array(node) if schema == _NODE_LIST else is_object(node)
-    return _from_json(f"IF({fits}, {node}, NULL)", schema)
+    return from_json(f"IF({fits}, {node}, NULL)", schema)
 
 
 def _reparse(parsed: str, parsed_as: str, wanted_as: str) -> str:

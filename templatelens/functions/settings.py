@@ -7,6 +7,7 @@ other expression, and any that needs an unknown value, gives null.
 """
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.json_documents import parse_document
 from templatelens.functions.sql import let, literal, struct
 from templatelens.functions.text import fold, matches
 
@@ -71,6 +72,6 @@ def item_scopes(items: str) -> str:
     scopes = f"transform({json.elements('_items')}, _node -> {scope})"
     return let(
         "_items",
-        let("_text", items, json.parse_document("_text")),
+        let("_text", items, parse_document("_text")),
         f"IF({json.is_array('_items')}, {scopes}, array(array()))",
     )

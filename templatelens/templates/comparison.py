@@ -99,7 +99,7 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
 def _stage_by_kind(templates: DataFrame) -> DataFrame:
     """Stage the kinds of resource that any table reads, without storing one of them twice."""
     together = f"concat({', '.join(map(of_kind, KINDS))}) AS resources"
-    return stage(templates.drop("resources")).selectExpr("*", together)
+    return stage(templates.drop("resources", "resource_texts")).selectExpr("*", together)
 
 
 def _changed_resources(templates: DataFrame, pairs: DataFrame) -> DataFrame:

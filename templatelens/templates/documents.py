@@ -4,7 +4,8 @@ Everything else in this package starts from the *parsed templates* made here: on
 template, holding its root ``parameters`` as a JSON node and its ``resources`` as an array of
 ``(resource_pos, resource_kind, resource_name, resource)``. The kind is folded, the name is as
 spelled, and ``resource`` is the JSON node. Each well-known kind also has an array of its own, so
-that a table built from a staged copy reads only the kinds it needs; see :func:`of_kind`.
+that a table built from a staged copy reads only the kinds it needs; see :func:`of_kind`. All
+these arrays are derived on demand from ``resource_texts``, which holds compact JSON.
 
 Shredding only carries ``template_id`` along, so any value that identifies the row may stand in
 for it; see :func:`identified_by`.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import distinct_by
+from templatelens.functions.json_documents import split_document, trim_document
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import fold
 
@@ -47,20 +49,23 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
     ``is_valid``, whether that is strict JSON; ``is_sound``, whether it is valid and no two
     resources match in kind and name; and ``problem``, the reason why it is not sound.
     """
-    contents = json.read(
-        "root",
-        is_valid="root IS NOT NULL",
-        parameters=json.node_at("parameters"),
-        resources=json.elements_at("resources").then(_identify_resources),
+    contents = struct(
+        is_valid="parts IS NOT NULL",
+        parameters=f"IF({json.is_object('parts.parameters')}, parts.parameters, NULL)",
+        resource_texts=_identify_resources("coalesce(parts.resources, array())"),
     )
-    keys = f"transform(resources, r -> {resource_key('r.resource_kind', 'r.resource_name')})"
+    split = let("parts", split_document("body", "parameters", "resources"), contents)
+    keys = f"transform(resource_texts, r -> {resource_key('r.resource_kind', 'r.resource_name')})"
     problem = f"""CASE
         WHEN NOT is_valid THEN {literal(_NOT_JSON)}
-        WHEN size(array_distinct({keys})) < size(resources) THEN {literal(_REPEATED_RESOURCE)}
+        WHEN size(array_distinct({keys})) < size(resource_texts) THEN {literal(_REPEATED_RESOURCE)}
         END"""
-    return with_kinds(
-        submissions.selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
-        .selectExpr("* EXCEPT (body)", *named(document=json.trim_document("body"), problem=problem))
+    derived = named(
+        parameters=json.to_node("parameters"), document=trim_document("body"), problem=problem
+    )
+    return _with_nodes(
+        submissions.selectExpr("*", unpack(split))
+        .selectExpr("* EXCEPT (body, parameters)", *derived)
         .selectExpr("*", "problem IS NULL AS is_sound")
     )
 
@@ -73,10 +78,10 @@ def sound_templates(submissions: DataFrame) -> DataFrame:
 
 def current_templates(templates: DataFrame, *kinds: str) -> DataFrame:
     """Each factory's newest parsed template; given ``kinds``, only their resources are shuffled."""
-    light = templates.drop(*map(of_kind, KINDS))
+    light = templates.drop("resources", *map(of_kind, KINDS))
     if kinds:
-        light = light.withColumn("resources", F.expr(_filter_kinds(*kinds)))
-    return with_kinds(newest_per_factory(light))
+        light = light.withColumn("resource_texts", F.expr(_only("resource_texts", *kinds)))
+    return _with_nodes(newest_per_factory(light))
 
 
 def newest_per_factory(rows: DataFrame) -> DataFrame:
@@ -102,7 +107,13 @@ def identified_by(
 
 def with_kinds(templates: DataFrame) -> DataFrame:
     """Derive the array of each of the :data:`KINDS` from ``resources``."""
-    return templates.selectExpr("*", *named(**{of_kind(k): _filter_kinds(k) for k in KINDS}))
+    return templates.selectExpr("*", *named(**{of_kind(k): _only("resources", k) for k in KINDS}))
+
+
+def with_content(entry: str, node: str) -> str:
+    """An element of ``resources`` with another ``resource`` in it."""
+    identity = (f"{entry}.{field}" for field in ("resource_pos", "resource_kind", "resource_name"))
+    return f"struct({', '.join(identity)}, {node} AS resource)"
 
 
 def of_kind(kind: str) -> str:
@@ -112,7 +123,9 @@ def of_kind(kind: str) -> str:
 
 def resources(templates: DataFrame, kind: str | None = None) -> DataFrame:
     """One row per resource of a kind, or of any kind, with its template's other columns."""
-    return templates.selectExpr("*", f"inline({of_kind(kind) if kind else 'resources'})")
+    listed = of_kind(kind) if kind else "resources"
+    # Given a bare column, Spark would first test it for emptiness and so derive it three times.
+    return templates.selectExpr("*", f"inline(concat({listed}, array()))")
 
 
 def read_resources(
@@ -143,19 +156,36 @@ def dependencies() -> json.Field:
     return json.elements_at("dependsOn").then(_split_dependencies)
 
 
-def _filter_kinds(*kinds: str) -> str:
-    return f"filter(resources, r -> r.resource_kind IN ({literals(kinds)}))"
+def _with_nodes(templates: DataFrame) -> DataFrame:
+    """Derive all arrays of resources from ``resource_texts``; Spark computes only those in use."""
+
+    def as_nodes(texts: str) -> str:
+        return f"transform({texts}, r -> {with_content('r', json.to_node('r.resource'))})"
+
+    by_kind = {of_kind(kind): as_nodes(_only("resource_texts", kind)) for kind in KINDS}
+    return templates.selectExpr("*", *named(resources=as_nodes("resource_texts"), **by_kind))
+
+
+def _only(listed: str, *kinds: str) -> str:
+    return f"filter({listed}, r -> r.resource_kind IN ({literals(kinds)}))"
+
+
+def _identify_resources(texts: str) -> str:
+    """Read kinds and names from texts that are not nodes yet, where strings can pass for arrays."""
 
+    def name(found: str) -> str:
+        exact = let("node", json.to_node("text"), json.read_one("node", json.scalar_at("name")))
+        is_surely_text = f"startswith({found}, {literal(_NAME_PREFIX)})"
+        return _unwrap(f"IF({is_surely_text}, {found}, {exact})", _NAME_PREFIX)
 
-def _identify_resources(nodes: str) -> str:
     identity = json.read(
-        "node",
+        "text",
         resource_pos="pos",
         resource_kind=json.node_at("type").then(_kind),
-        resource_name=json.scalar_at("name").then(lambda n: _unwrap(n, _NAME_PREFIX)).or_empty(),
-        resource="node",
+        resource_name=json.node_at("name").then(name).or_empty(),
+        resource="text",
     )
-    identified = f"transform({nodes}, (node, pos) -> {identity})"
+    identified = f"transform({texts}, (text, pos) -> {identity})"
     return f"filter({identified}, r -> r.resource_kind IS NOT NULL)"
 
 

@@ -22,7 +22,7 @@ from templatelens.templates.shredded import stage_for_shredding
 
 _SUBMISSION = ("template_id", "factory_id", "description")
 _COUNTED = {
-    "resource_count": "resources",
+    "resource_count": "resource_texts",
     "workflow_count": of_kind(WORKFLOWS),
     "dataset_count": of_kind(DATASETS),
     "trigger_count": of_kind(TRIGGERS),

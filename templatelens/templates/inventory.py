@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.json_documents import compact_document, trim_document
 from templatelens.functions.sql import named, struct, unpack
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
@@ -74,11 +75,11 @@ def resource_list(templates: DataFrame) -> DataFrame:
 
 
 def _valid_documents(submissions: DataFrame) -> DataFrame:
-    is_valid = f"{json.compact_document('body')} IS NOT NULL"
+    is_valid = f"{compact_document('body')} IS NOT NULL"
     return (
         submissions.selectExpr("*", unpack(struct(is_valid=is_valid)))
         .where("is_valid")
-        .selectExpr("* EXCEPT (body, is_valid)", *named(document=json.trim_document("body")))
+        .selectExpr("* EXCEPT (body, is_valid)", *named(document=trim_document("body")))
     )
 
 

@@ -84,4 +84,4 @@ def stage_for_shredding(templates: DataFrame) -> DataFrame:
     Documents are then parsed once, the activity trees that nine tables share are expanded once,
     and each table reads only the columns of its own kinds of resource.
     """
-    return stage(activities.with_trees(templates.drop("resources")))
+    return stage(activities.with_trees(templates.drop("resources", "resource_texts")))

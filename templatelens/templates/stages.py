@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.json_documents import parse_document
 from templatelens.functions.sql import let, named, unpack
 from templatelens.functions.text import folded
-from templatelens.templates.documents import newest_per_factory, with_kinds
+from templatelens.templates.documents import newest_per_factory, with_content, with_kinds
 from templatelens.templates.parameters import by_folded_key, referred_name
 
 
@@ -48,7 +49,7 @@ def deployments(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
     resource = json.replace_strings(
         "r.resource", "[parameters(", lambda text: f"effective[{referred_name(text)}]"
     )
-    deployed = f"struct(r.resource_pos, r.resource_kind, r.resource_name, {resource} AS resource)"
+    deployed = with_content("r", resource)
     effective = f"transform_values({_supplied_values()}, (name, s) -> {_effective('s')})"
     resources = let("effective", effective, f"transform(resources, r -> {deployed})")
     per_stage = current.join(_newest_files(parameter_files), "factory_id", "left").selectExpr(
@@ -81,7 +82,7 @@ def _newest_files(parameter_files: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("file_id", "file_parameters"), "file_id").alias("newest")
     return (
         parameter_files.selectExpr("factory_id", "file_id", *folded("stage_name"), "body")
-        .selectExpr("*", unpack(let("root", json.parse_document("body"), contents)))
+        .selectExpr("*", unpack(let("root", parse_document("body"), contents)))
         .where("is_valid")
         .groupBy("factory_id", "stage_name")
         .agg(newest)

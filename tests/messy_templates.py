@@ -24,6 +24,7 @@ _BROKEN_BODIES = [
     *(None, "", " \n", "null", "7", '"{}"', "{", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}'),
     *("{} {}", "{},{}", "{}]", '{},"x"]', '{"a":"\x01"}', '{"a":"\\x"}', "{}//c", "\ufeff{}"),
     *('{"a":\f1}', "{a:1}", '{"a":+1}', '{"a":.5}', '{"a":Infinity}'),
+    *('""', '{}],"values":[{},{}', "{},{}]}", '{"resources":[1,]}', '{"resources":[{"a":1]}'),
 ]
 _BARE_BODIES = ["{}", "[]", '[{"resources":[]}]', '\f {"resources":{"a":1},"parameters":[1]}\r\n']
 
@@ -199,6 +200,8 @@ def messy_templates(seed, factories=8):
         for rate in (0, 0.003, 0.003):
             changed = {key: author.corrupt(value, rate) for key, value in document.items()}
             bodies.append((factory, author.spell(changed)))
+    # Documents without strings that start like an object are parsed in another way.
+    bodies = [(f, body.replace('"{', '"({') if f % 2 else body) for f, body in bodies]
     twins = [resource("datasets", "twin"), resource("DATASETS", "Twin ")]
     bodies += [(1, json.dumps({"resources": twins})), *((2, body) for body in _BROKEN_BODIES)]
     bodies += [(factories + 1, body) for body in _BARE_BODIES] + [(factories + 2, "{")]

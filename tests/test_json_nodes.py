@@ -5,14 +5,16 @@ import json as python_json
 import pytest
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.json_documents import parse_document
 from templatelens.functions.sql import let, unpack
 from templatelens.plans import shredding, template_imports
+from templatelens.templates.documents import parse_templates
 from tests.builders import activity, resource, submission, write_tables
 
 
 def evaluate(spark, document, expression):
     rows = spark.createDataFrame([(document,)], "text string")
-    return rows.selectExpr(unpack(let("root", json.parse_document("text"), expression))).first()
+    return rows.selectExpr(unpack(let("root", parse_document("text"), expression))).first()
 
 
 @pytest.mark.parametrize(
@@ -54,6 +56,16 @@ def test_a_path_can_be_read_in_several_ways_at_once(spark):
     assert evaluate(spark, '{"a":{"b":[1]}}', fields) == ('{"b":[1]}', ["b"], "[1]", ["1"])
 
 
+def test_strings_never_pass_for_resources_or_parameters(spark):
+    real = resource("datasets", "real")
+    lookalike = python_json.dumps(resource("datasets", "text"))
+    body = python_json.dumps({"parameters": '{"p":{}}', "resources": [lookalike, None, 1, real]})
+    bodies = [(body,), (body.replace('"{', '"\\u007B'),)]
+    for row in parse_templates(spark.createDataFrame(bodies, "body string")).collect():
+        assert [(r.resource_pos, r.resource_name) for r in row.resources] == [(3, "real")]
+        assert row.parameters is None
+
+
 def test_long_texts_are_read_whole(spark):
     text = '["\\' * 500_000
     document = python_json.dumps({"a": text})

@@ -37,7 +37,7 @@ def test_shredding_is_one_scan_in_the_jvm(templates, plan_of, table):
     plan = plan_of(table.build(templates))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == (table.name in SHUFFLING_TABLES)
-    assert not re.search("Join|Python|Filter .*from_json", plan)
+    assert not re.search("Join|Python|Filter .*(from_json|regexp_replace)", plan)
 
 
 @pytest.mark.parametrize(
