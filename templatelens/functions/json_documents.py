@@ -42,7 +42,8 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     a brace. The struct is null where :func:`compact_document` is.
 
     An ordinary document is validated and split in a single parse. One in which anything is out of
-    place, or a string could pass for an object, is read through its root node instead.
+    place, or a string could pass for an object, is read through its root node instead. Both ways
+    spell an object alike.
     """
     parts = {object_key: "string", list_key: "array<string>"}
     members = ", ".join(f"{identifier(key)}: {kind}" for key, kind in parts.items())
@@ -59,9 +60,9 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
         list_key: f"coalesce(_all.values[1].{identifier(list_key)}, array())",
     }
     from_root = {
-        object_key: json.fragment_at(object_key),
+        object_key: json.node_at(object_key).then(_object_text),
         list_key: json.elements_at(list_key).then(
-            lambda nodes: f"transform({nodes}, _node -> {json.fragment('_node')})"
+            lambda nodes: f"transform({nodes}, _node -> {_object_text('_node')})"
         ),
     }
     carefully = f"IF(_root IS NULL, NULL, {json.read('_root', **from_root)})"
@@ -69,5 +70,9 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     return let("_fence", _fence(text), let("_all", parsed, found))
 
 
+def _object_text(node: str) -> str:
+    return f"IF({json.is_object(node)}, {json.to_compact(node)}, NULL)"
+
+
 def _fence(text: str) -> str:
     return f"CAST(xxhash64({text}) AS STRING)"

@@ -59,6 +59,12 @@ def to_node(compact: str) -> str:
     return f"regexp_replace({compact}, {literal(_AMBIGUOUS_STRING)}, {mark})"
 
 
+def to_compact(node: str) -> str:
+    """The inverse of :func:`to_node`."""
+    quote = literal('"')
+    return f"regexp_replace({node}, {literal(_MARKED_STRING)}, {quote})"
+
+
 def is_object(node: str) -> str:
     """Whether the node is an object; null for null."""
     return f"startswith({node}, '{{')"
@@ -100,9 +106,7 @@ def scalar(node: str) -> str:
 
 def fragment(node: str) -> str:
     """An object or array as compact JSON with its keys in document order; else null."""
-    quote = literal('"')
-    text = f"regexp_replace({_unescape_surrogates(node)}, {literal(_MARKED_STRING)}, {quote})"
-    return f"IF({is_container(node)}, {text}, NULL)"
+    return f"IF({is_container(node)}, {to_compact(_unescape_surrogates(node))}, NULL)"
 
 
 def value(node: str) -> str:

@@ -92,12 +92,16 @@ def activities_wide(templates: DataFrame) -> DataFrame:
 def all_activities(templates: DataFrame) -> DataFrame:
     """The elements of every ``activities`` array of a workflow, however deep, with their JSON."""
     identity = json.read("a.node", activity=lists.NAME, activity_type=lists.TYPE)
-    return _searched_activities(templates).selectExpr(
-        *WORKFLOW_KEY,
-        "position + 1 AS activity_no",
-        "a.json_level",
-        unpack(identity),
-        *named(activity_json=json.fragment("a.node")),
+    return (
+        resources(templates, WORKFLOWS)
+        .selectExpr(*_WORKFLOW, f"posexplode({lists.by_key_search('resource')}) AS (position, a)")
+        .selectExpr(
+            *WORKFLOW_KEY,
+            "position + 1 AS activity_no",
+            "a.json_level",
+            unpack(identity),
+            *named(activity_json=json.fragment("a.node")),
+        )
     )
 
 
@@ -106,32 +110,27 @@ def activity_references(templates: DataFrame) -> DataFrame:
 
     Activities with matching names share one numbering.
     """
-    activity = json.read(
+    own = json.read(
         "a.node",
         activity=lists.NAME,
         activity_type=lists.TYPE,
-        inputs=json.elements_at("inputs").then(lambda nodes: _references(nodes, "Input")),
-        outputs=json.elements_at("outputs").then(lambda nodes: _references(nodes, "Output")),
+        inputs=json.elements_at("inputs"),
+        outputs=json.elements_at("outputs"),
     )
+    both = f"concat({_references('own.inputs', 'Input')}, {_references('own.outputs', 'Output')})"
+    references = flat_map(lists.by_key_search("resource"), "a", let("own", own, both))
     datasets = index_of(DATASETS, linked_service=DATASET_SERVICE.or_empty())
     numbering = f"""row_number() OVER (
-        PARTITION BY template_id, workflow, {fold("activity")}, direction
-        ORDER BY position, reference_pos)"""
+        PARTITION BY template_id, workflow, {fold("r.activity")}, r.direction ORDER BY position)"""
     return (
-        _searched_activities(templates.selectExpr("*", *named(datasets=datasets)))
-        .selectExpr(*WORKFLOW_KEY, "position", "a.json_level", unpack(activity))
-        .selectExpr("* EXCEPT (inputs, outputs)", "inline(concat(inputs, outputs))")
+        resources(templates.selectExpr("*", *named(datasets=datasets)), WORKFLOWS)
+        .selectExpr(*_WORKFLOW, f"posexplode({references}) AS (position, r)")
         .selectExpr(
             *WORKFLOW_KEY,
-            "activity",
-            "direction",
+            "r.activity",
+            "r.direction",
             *named(reference_no=numbering),
-            "json_level",
-            "activity_type",
-            "reference_name",
-            "reference_type",
-            "linked_service",
-            "reference_json",
+            "r.* EXCEPT (activity, direction)",
         )
     )
 
@@ -209,20 +208,14 @@ def copy_attributes_of(workflow: str) -> str:
     )
 
 
-def _searched_activities(templates: DataFrame) -> DataFrame:
-    return resources(templates, WORKFLOWS).selectExpr(
-        "*",
-        "resource_name AS workflow",
-        f"posexplode({lists.by_key_search('resource')}) AS (position, a)",
-    )
-
-
 def _references(nodes: str, direction: str) -> str:
     name = json.scalar_at("referenceName")
     reference = json.read(
         "node",
+        activity="own.activity",
         direction=literal(direction),
-        reference_pos="i",
+        json_level="a.json_level",
+        activity_type="own.activity_type",
         reference_name=name,
         reference_type=json.scalar_at("type"),
         linked_service=name.then(lambda n: f"datasets[{reference_key(n)}].linked_service"),

@@ -66,6 +66,13 @@ def test_strings_never_pass_for_resources_or_parameters(spark):
         assert row.parameters is None
 
 
+def test_a_resource_reads_alike_in_ordinary_and_unusual_documents(spark):
+    ship = resource("datasets", "ship", note="[🚢] \x1f", size=1.5)
+    bodies = [(python_json.dumps({"resources": [ship], "other": text}),) for text in ("", "{")]
+    plain, unusual = parse_templates(spark.createDataFrame(bodies, "body string")).collect()
+    assert plain.resources == unusual.resources
+
+
 def test_long_texts_are_read_whole(spark):
     text = '["\\' * 500_000
     document = python_json.dumps({"a": text})
