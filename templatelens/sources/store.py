@@ -9,7 +9,7 @@ be rebuilt from itself, and nothing is ever deleted. Subfolders older than a tab
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +41,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_writes())
+        return self._next_number() > 0
 
     def read(self) -> DataFrame:
         """The table's present contents."""
-        return self._read(self._live_writes())
+        return self._read(list(self._live_writes()))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -61,7 +61,7 @@ class Table:
             self._write(rows, number, "delta")
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._live_writes()), default=-1) + 1
+        return next((newest.number + 1 for newest in self._live_writes()), 0)
 
     def _number_for(self, rows: DataFrame, batch_id: int | None) -> int | None:
         """The number to write ``rows`` under, or None for a batch that is already stored."""
@@ -89,19 +89,18 @@ class Table:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self) -> Iterator[_Write]:
+        """The completed writes that make up the table, newest first."""
         hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
         folder = hadoop_path(self.path)
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         entries = files.listStatus(folder) if files.exists(folder) else []
-        live = []
         for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
             parts = _WRITE_NAME.fullmatch(name)
             if parts and files.exists(hadoop_path(folder, f"{name}/_SUCCESS")):
-                live.append(_Write(int(parts[1]), f"{self.path}/{name}"))
+                yield _Write(int(parts[1]), f"{self.path}/{name}")
                 if parts[2] == "full":
-                    break
-        return live
+                    return
 
 
 class KeyedTable(Table):
@@ -117,7 +116,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been deleted."""
-        return self._merged(self._live_writes()).drop("_write", "_deleted")
+        return self._merged(list(self._live_writes())).drop("_write", "_deleted")
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, deleted: str | None = None
@@ -133,7 +132,7 @@ class KeyedTable(Table):
             *named(_write=f"{number}L", _deleted=deleted or "false"),
         )
         self._write(stamped, number, "delta")
-        if len(writes := self._live_writes()) > _UPSERTS_PER_COMPACTION:
+        if len(writes := list(self._live_writes())) > _UPSERTS_PER_COMPACTION:
             self._write(self._merged(writes), number, "full")
 
     def _merged(self, writes: list[_Write]) -> DataFrame:
