@@ -19,23 +19,38 @@ from tests.messy_warehouses import messy_warehouses
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
-        default="sf0.01,messy-1",
+        default="messy-1,sf0.01",
         help="comma-separated folders under TEST_DATA_DIR, or messy-<seed> for generated data",
     )
+    parser.addoption("--thorough", action="store_true", help="run everything; see the markers")
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
         names = metafunc.config.getoption("--data-sets").split(",")
+        is_costly = metafunc.definition.get_closest_marker("costly")
+        if is_costly and not metafunc.config.getoption("--thorough"):
+            names = names[:1]
         metafunc.parametrize("data", names, indirect=True, scope="session")
 
 
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        left_out = [item for item in items if item.get_closest_marker("thorough")]
+        config.hook.pytest_deselected(items=left_out)
+        items[:] = [item for item in items if item not in left_out]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Hundreds of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any result that depends on the session's zone.

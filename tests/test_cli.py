@@ -38,6 +38,7 @@ def test_the_result_is_shown_by_default(sample, capsys):
     assert capsys.readouterr().out.count("left_objects") == 2
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("job", sorted(cli.jobs().keys() - OTHER_INPUT))
 def test_empty_input_gives_an_empty_result(spark, empty_tables, job):
     assert cli.jobs()[job](spark, empty_tables).collect() == []

@@ -13,6 +13,8 @@ from tests.comparing import assert_same_rows
 from tests.interruptions import stopped_after_writing
 from tests.models import factories
 
+pytestmark = pytest.mark.costly
+
 ROWS = ("left_rows", "right_rows")
 
 

@@ -78,6 +78,7 @@ def test_differences_are_stored_per_table_and_in_order(spark, data, layouts, sto
         assert order == sorted(order)
 
 
+@pytest.mark.costly
 def test_summary_of_differences(spark, data, layouts):
     expected = factories.summarize_snapshot_changes(data.templates, layouts)
     assert_same_rows(JOBS["summarize_snapshot_changes"](spark, data.path), expected)
@@ -95,6 +96,7 @@ def test_effective_parameters(spark, data):
     assert_same_rows(JOBS["effective_parameters"](spark, data.path), expected)
 
 
+@pytest.mark.costly
 def test_import_reports_every_submission(spark, data):
     report = JOBS["import_templates"](spark, data.path)
     expected = factories.import_templates(data.templates)
@@ -104,6 +106,7 @@ def test_import_reports_every_submission(spark, data):
         assert row.duration_sec is None if row.status == "rejected" else row.duration_sec >= 0
 
 
+@pytest.mark.costly
 def test_archive_counts_each_row_once(spark, data):
     expected = [
         (t.id, table, t.factory, len(list(getattr(shredding, table)(t))))
