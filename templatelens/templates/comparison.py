@@ -11,7 +11,7 @@ from templatelens.operators import diff
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.templates.archive import SnapshotArchive
-from templatelens.templates.documents import KINDS, of_kind, with_kinds
+from templatelens.templates.documents import stage_by_kind, with_kinds
 from templatelens.templates.history import (
     PAIR,
     pair_sides,
@@ -34,14 +34,14 @@ _DIFFERENCE = (
 
 def compare_successive(templates: DataFrame) -> DataFrame:
     """The differences between each sound template and its factory's preceding one."""
-    staged = _stage_by_kind(templates)
+    staged = stage_by_kind(templates)
     return _compare(staged, successive_pairs(staged))
 
 
 def compare_two(templates: DataFrame, left_id: int, right_id: int) -> DataFrame:
     """The differences between any two sound templates, reported under the right one's factory."""
     check_ids(left_id, right_id)
-    chosen = _stage_by_kind(templates.where(F.col("template_id").isin(left_id, right_id)))
+    chosen = stage_by_kind(templates.where(F.col("template_id").isin(left_id, right_id)))
     if chosen.count() != 2:
         raise LookupError(f"templates {left_id} and {right_id} must both exist and be sound")
     return _compare(chosen, _single_pair(chosen, left_id, right_id))
@@ -96,12 +96,6 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
     )
 
 
-def _stage_by_kind(templates: DataFrame) -> DataFrame:
-    """Stage the kinds of resource that any table reads, without storing one of them twice."""
-    together = f"concat({', '.join(map(of_kind, KINDS))}) AS resources"
-    return stage(templates.drop("resources", "resource_texts")).selectExpr("*", together)
-
-
 def _changed_resources(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both sides of each pair as templates of their own, holding only the resources that differ."""
     indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"

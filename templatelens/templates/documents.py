@@ -21,6 +21,7 @@ from templatelens.functions.arrays import distinct_by
 from templatelens.functions.json_documents import split_document, trim_document
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import fold
+from templatelens.session import stage
 
 # Folded resource kinds.
 WORKFLOWS = "pipelines"
@@ -97,6 +98,16 @@ def newest_per_factory(rows: DataFrame) -> DataFrame:
     return known.groupBy("factory_id").agg(newest).select("factory_id", "newest.*")
 
 
+def stage_by_kind(templates: DataFrame) -> DataFrame:
+    """Stage parsed templates that several tables are built from, so they are parsed only once.
+
+    Each resource is stored once, in the column of its kind. Other kinds than :data:`KINDS` are
+    left out, as no table reads them.
+    """
+    together = f"concat({', '.join(map(of_kind, KINDS))}) AS resources"
+    return stage(templates.drop("resources", "resource_texts")).selectExpr("*", together)
+
+
 def identified_by(
     column: str, build: Callable[[DataFrame], DataFrame], templates: DataFrame
 ) -> DataFrame:

@@ -29,6 +29,7 @@ from templatelens.templates.documents import (
     index_of,
     of_kind,
     resources,
+    stage_by_kind,
 )
 
 _PARAMETER = "pipeline().parameters."
@@ -51,7 +52,7 @@ def resolve_targets(deployments: DataFrame) -> DataFrame:
     values that reach it do, and ``unresolved`` if they are known only at run time. The parts that
     are known are reported in any case, beside the settings they came from.
     """
-    deployed = stage(deployments.drop("resources"))
+    deployed = stage_by_kind(deployments)
     workflows, starts = run_concurrently(
         deployed.sparkSession,
         lambda: stage(_workflows(deployed)),

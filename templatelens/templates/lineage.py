@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import flat_map
 from templatelens.functions.sql import literal, named, unpack
-from templatelens.functions.text import fold, reference_key
+from templatelens.functions.text import fold, matches, reference_key
 from templatelens.operators import graphs
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
@@ -26,6 +26,7 @@ from templatelens.templates.documents import (
     index_of,
     of_kind,
     resources,
+    stage_by_kind,
 )
 from templatelens.templates.triggers import trigger_details
 
@@ -61,6 +62,7 @@ def dataflow_lineage(current: DataFrame) -> DataFrame:
     A workflow runs a flow if it has a data-flow activity of the same name. A flow uses the new
     warehouse if any of its steps does.
     """
+    current = stage_by_kind(current)
     steps = identified_by("factory_id", dataflow_steps, current)
     tables = identified_by("factory_id", datasets, current).select(
         "factory_id", "dataset", "target_schema", "target_table"
@@ -68,7 +70,7 @@ def dataflow_lineage(current: DataFrame) -> DataFrame:
     services = _new_services(current).select("factory_id", "linked_service", "service_type")
     runs = (
         identified_by("factory_id", activity_tree, current)
-        .where(f"{fold('activity_type')} = 'executedataflow'")
+        .where(matches("activity_type", "ExecuteDataFlow"))
         .select("factory_id", "activity", "workflow")
     )
     uses_new = "count(service_type) OVER (PARTITION BY factory_id, dataflow) > 0"

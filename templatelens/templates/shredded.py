@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from templatelens.session import stage
 from templatelens.templates import (
     activities,
     connections,
@@ -15,6 +14,7 @@ from templatelens.templates import (
     triggers,
     workflows,
 )
+from templatelens.templates.documents import stage_by_kind
 
 
 @dataclass(frozen=True)
@@ -84,4 +84,4 @@ def stage_for_shredding(templates: DataFrame) -> DataFrame:
     Documents are then parsed once, the activity trees that nine tables share are expanded once,
     and each table reads only the columns of its own kinds of resource.
     """
-    return stage(activities.with_trees(templates.drop("resources", "resource_texts")))
+    return stage_by_kind(activities.with_trees(templates))

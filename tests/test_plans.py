@@ -53,9 +53,11 @@ def test_a_table_reads_only_its_part_of_staged_templates(staged, plan_of, build,
     assert set(re.findall(r"(\w+)#", scanned)) == {"template_id", *columns}
 
 
-@pytest.mark.parametrize(
-    "report", [lineage.dataflow_lineage, lineage.copy_lineage, lineage.new_warehouse_services]
-)
+def test_dataflow_lineage_joins_tables_of_one_staged_parse(templates, plan_of):
+    assert "body#" not in plan_of(lineage.dataflow_lineage(current_templates(templates)))
+
+
+@pytest.mark.parametrize("report", [lineage.copy_lineage, lineage.new_warehouse_services])
 def test_lineage_parses_the_documents_once(templates, plan_of, report):
     result = report(current_templates(templates))
     result.collect()
