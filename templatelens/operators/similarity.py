@@ -1,35 +1,47 @@
-"""Find similar sets on two sides without comparing every pair."""
+"""Find all similar sets on two sides without comparing every pair.
 
-from fractions import Fraction
-from math import ceil, log
+This is prefix filtering with longer prefixes (Wang, Li and Feng, "Can we beat the prefix
+filtering?", 2012). With items ordered from rare to common, two sets that share at least ``a`` items
+share ``n`` among the first ``size - a + n`` of each. Items are hashed into ``n - 1`` classes, so
+two of those shared items fall into the same class, and such a pair is the key on which sets meet.
 
-from pyspark.sql import DataFrame
+Items that nearly every set has come last and so bring no sets together. A pair of items is rare
+even where the vocabulary is small. And as larger sets use more classes, a class holds about a dozen
+items at most, which keeps the number of keys linear in the size of a set.
+"""
 
-from templatelens.functions.sql import named
-from templatelens.session import stage
+from fractions import Fraction
 
-_HASHES_PER_BAND = 4
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# The chance of missing a pair that lies exactly on the threshold; closer pairs are safer still.
-MISS_RATE = 0.001
+from templatelens.functions.sql import named, struct
+from templatelens.operators.joins import Lookup
+from templatelens.session import run_concurrently, stage
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair rows whose ``items``, arrays without repeats, have at least this Jaccard similarity.
 
-    The result has the other columns of both sides, and ``shared`` and ``total``, the exact sizes
-    of intersection and union. Candidates come from MinHash bands and are all verified. Equal sets
-    are searched once, so a thousand copies of a set cost no more than one.
+    The result has the other columns of both sides, and ``shared`` and ``total``, the sizes of
+    intersection and union. No pair is missed. Equal sets are searched once, so a thousand copies
+    of a set cost no more than one.
     """
-    left, right = _identified(left, "left"), _identified(right, "right")
+    if not Fraction(1, 2) < threshold <= 1:
+        raise ValueError(f"the threshold must be above 1/2 and at most 1, not {threshold}")
+    left, right = run_concurrently(
+        left.sparkSession, lambda: _identified(left, "left"), lambda: _identified(right, "right")
+    )
     left_sets, right_sets = _distinct_sets(left, "left"), _distinct_sets(right, "right")
+    both = left_sets.union(right_sets).selectExpr("explode(left_items) AS item")
+    frequencies = Lookup(both.groupBy("item").agg(F.count("*").alias("frequency")), ["item"])
 
     def reaches(part: str, whole: str) -> str:
-        return f"{part} * {threshold.denominator}L >= {whole} * {threshold.numerator}L"
+        return f"{part} >= {_share(whole, threshold)}"
 
     similar = (
-        _bands(left_sets, "left", threshold)
-        .join(_bands(right_sets, "right", threshold), "band")
+        _keys(left_sets, "left", frequencies, threshold)
+        .join(_keys(right_sets, "right", frequencies, threshold).hint("merge"), "key")
         .where(reaches("least(left_size, right_size)", "greatest(left_size, right_size)"))
         .select("left_set", "right_set")
         .distinct()
@@ -56,15 +68,43 @@ def _distinct_sets(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(f"{side}_set", f"{side}_items").dropDuplicates([f"{side}_set"])
 
 
-def _bands(sets: DataFrame, side: str, threshold: Fraction) -> DataFrame:
-    hit_rate = float(threshold) ** _HASHES_PER_BAND
-    band_count = 1 if hit_rate == 1 else ceil(log(MISS_RATE) / log(1 - hit_rate))
-    minima = ", ".join(
-        f"array_min(transform({side}_items, item -> xxhash64(item, b * {_HASHES_PER_BAND} + {i})))"
-        for i in range(_HASHES_PER_BAND)
+def _keys(sets: DataFrame, side: str, frequencies: Lookup, threshold: Fraction) -> DataFrame:
+    """Each set's keys, both as the smaller and as the larger set of a pair.
+
+    The smaller set must share more of its items, and its size decides the number of classes.
+    """
+    name, size = f"{side}_set", f"{side}_size"
+    other_side = "right" if side == "left" else "left"
+    least_partner = _share(size, threshold)
+    roles = ", ".join(
+        struct(smaller=f"'{smaller}'", classes=_classes(smaller_size), overlap=overlap)
+        for smaller, smaller_size, overlap in (
+            (side, size, _share(size, 2 * threshold / (1 + threshold))),
+            (other_side, size, least_partner),
+            (other_side, least_partner, least_partner),
+        )
     )
-    return sets.selectExpr(
-        f"{side}_set",
-        f"size({side}_items) AS {side}_size",
-        f"explode(transform(sequence(1, {band_count}), b -> xxhash64({minima}))) AS band",
+    items = sets.selectExpr(name, f"size({side}_items) AS {size}", f"explode({side}_items) AS item")
+    rank = f"row_number() OVER (PARTITION BY {name} ORDER BY frequency, item)"
+    return (
+        frequencies.join(items, spread_by=name)
+        .selectExpr("*", f"{rank} AS rank")
+        .selectExpr("*", f"inline(array_distinct(array({roles})))")
+        .where(f"rank <= {size} - overlap + classes + 1")
+        .groupBy(name, size, "smaller", "classes", F.expr("pmod(xxhash64(item), classes)"))
+        .agg(F.collect_list("item").alias("classmates"))
+        .selectExpr("*", "explode(classmates) AS first")
+        .selectExpr("*", "explode(classmates) AS second")
+        .where(f"first < second OR {size} = 1")
+        .selectExpr(name, size, "xxhash64(smaller, classes, first, second) AS key")
     )
+
+
+def _share(size: str, share: Fraction) -> str:
+    """That share of ``size``, rounded up."""
+    return f"(({size} * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator})"
+
+
+def _classes(size: str) -> str:
+    """One class below 16 items, and twice as many with every doubling from there."""
+    return f"shiftleft(1, greatest(length(bin({size})) - 4, 0))"

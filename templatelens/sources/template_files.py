@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.functions.sql import literal, named
+from templatelens.operators.keys import repeated_keys
 from templatelens.sources.tables import escape_glob
 
 _FILE_NAME = r"/([0-9]+)/([0-9]+)(?:[-_. ][^/]*)?\.json\z"
@@ -12,8 +13,8 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<factory_id>/<template_id>[-anything].json`` as rows of submissions.
 
     The file's name is the description and its modification time, in UTC, the export time. A file
-    that is not UTF-8 gets a null body and is rejected later. A file whose path lacks the two ids
-    stops the job, since nothing could be recorded for it.
+    that is not UTF-8 gets a null body and is rejected later; Spark skips files of no bytes. A path
+    that lacks the two ids, or repeats a template's id, stops the job before anything is recorded.
     """
 
     def id_in_path(group: int) -> str:
@@ -22,7 +23,7 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
         return f"coalesce({number}, raise_error({complaint}))"
 
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    return (
+    submissions = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.json", recursiveFileLookup=True)
         .load(escape_glob(folder))
@@ -36,3 +37,6 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     )
+    if repeated := repeated_keys(submissions, ["template_id"]).first():
+        raise ValueError(f"several files in {folder} have the template id {repeated.template_id}")
+    return submissions

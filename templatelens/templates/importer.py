@@ -73,6 +73,7 @@ class TemplateImporter:
         """Every valid template with its document and outcome; ``status`` is null until it has one.
 
         The two halves are stored apart so that recording an outcome never rewrites a document.
+        Templates are imported together, so ``duration_sec`` is that of their whole load.
         """
         elapsed = "greatest(unix_millis(ended_at) - unix_millis(started_at), 0)"
         duration = f"IF(ended_at IS NULL, NULL, CAST({elapsed} * 0.001 AS DECIMAL(20, 3)))"

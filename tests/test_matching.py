@@ -11,7 +11,7 @@ from templatelens.plans import catalogs
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.warehouses.matching import learn_matches, score_pairs
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 from tests.models.values import fold, grouped
 
 
@@ -43,22 +43,26 @@ def test_rename_candidates_against_all_pairs(spark, data):
     assert_same_rows(catalogs.rename_candidates(spark, data.path), expected)
 
 
-def test_similar_sets_on_the_threshold_and_among_copies(spark):
+def test_similar_sets_of_all_sizes_on_the_threshold_and_among_copies(spark):
     chance = random.Random(1)
     sides = [
-        {(i,): set(chance.sample("abcdefghij", chance.randint(1, 6))) for i in range(150)}
-        | {(i,): set("abc") for i in range(150, 170)}
+        {(i,): set(chance.sample(range(10), chance.randint(1, 6))) for i in range(150)}
+        | {(i,): {1, 2, 3} for i in range(150, 170)}
         for _ in range(2)
     ]
+    # The hardest pairs: barely similar, and all that they share is commoner than the rest.
+    for i in range(200, 600):
+        items = range(i * 1000, i * 1000 + chance.randint(2, 140))
+        unshared = 2 * len(items) // 5
+        own = chance.choice([0, unshared, chance.randint(0, unshared)])
+        sides[0][i,] = {*items[:own], *items[unshared:]}
+        sides[1][i,] = set(items[own:])
     left, right = (
         spark.createDataFrame([(*i, sorted(s)) for i, s in side.items()], [name, "items"])
         for name, side in zip(("old", "new"), sides)
     )
     similar = similar_sets(left, right, Fraction(3, 5))
-    found = rows_of(similar.select("old", "new", "shared", "total"))
-    expected = set(similar_pairs(*sides))
-    assert set(found) <= expected
-    assert len(set(found)) == len(found) >= 0.99 * len(expected)
+    assert_same_rows(similar.select("old", "new", "shared", "total"), similar_pairs(*sides))
 
 
 @pytest.fixture(scope="module")
