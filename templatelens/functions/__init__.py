@@ -2,4 +2,9 @@
 
 Every function here takes and returns Spark SQL expression text, ready for ``selectExpr``,
 ``where`` or ``expr``. They use built-in functions only, so all their work stays in the JVM.
+
+Text is used rather than ``Column`` objects because these expressions nest many lambdas, and each
+``Column`` operation is a call into the JVM: a shredded table would need hundreds of them.
+Lambda variables that a helper introduces start with an underscore, so that they cannot hide
+the caller's names.
 """

@@ -11,6 +11,13 @@ from templatelens.functions.sql import identifier, let, literal, struct
 # The white space that may surround a document: space, tab, line feed, form feed, carriage return.
 _PADDING = " \t\n\f\r"
 
+# The field ``_error`` of a schema is not null after any syntax error or mismatch of types.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
+
 # A string that could pass for an object starts with a brace, written plainly or as an escape.
 _SIGNS_OF_LOOKALIKES = ('"{', '"\\u007')
 
@@ -26,7 +33,7 @@ def compact_document(text: str) -> str:
     fence = _fence("_json")
     wrapped = f"IF({json.is_container('_json')}, concat('[', _json, ',', {fence}, ']'), NULL)"
     only_value = f"IF(size(_pair) = 2 AND get(_pair, 1) = {fence}, _pair[0], NULL)"
-    parsed = let("_pair", json.from_json(wrapped, "array<string>"), only_value)
+    parsed = let("_pair", json.from_json(wrapped, "array<string>", **_STRICT), only_value)
     return let("_json", trim_document(text), parsed)
 
 
@@ -47,12 +54,12 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     """
     parts = {object_key: "string", list_key: "array<string>"}
     members = ", ".join(f"{identifier(key)}: {kind}" for key, kind in parts.items())
-    schema = f"values array<struct<fence: string, {members}>>, {json.ERROR_FIELD} string"
+    schema = f"values array<struct<fence: string, {members}>>, _error string"
     fence = f"""concat('{{"fence":', _fence, '}}')"""
     wrapped = f"""concat('{{"values":[', {fence}, ',', {text}, ',', {fence}, ']}}')"""
     is_plain = " AND ".join(f"NOT contains({text}, {literal(s)})" for s in _SIGNS_OF_LOOKALIKES)
-    parsed = json.from_json(f"IF({is_plain}, {wrapped}, NULL)", schema)
-    is_whole = f"""_all.{json.ERROR_FIELD} IS NULL AND size(_all.values) = 3
+    parsed = json.from_json(f"IF({is_plain}, {wrapped}, NULL)", schema, **_STRICT)
+    is_whole = f"""_all._error IS NULL AND size(_all.values) = 3
         AND get(_all.values, 0).fence = _fence AND get(_all.values, 2).fence = _fence
         AND get(_all.values, 1) IS NOT NULL"""
     directly = {

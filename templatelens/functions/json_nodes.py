@@ -35,22 +35,13 @@ _NODE = "string"
 _NODE_LIST = "array<string>"
 _NODE_MAP = "map<string,string>"
 
-# A field of this name in a schema is not null after any error or mismatch in the parse.
-ERROR_FIELD = "_error"
+_NO_LENGTH_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
 
-_PARSER_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-    "columnNameOfCorruptRecord": ERROR_FIELD,
-}
 
-
-def from_json(text: str, schema: str) -> str:
-    """Spark's ``from_json`` for strict JSON with strings and numbers of any length."""
-    options = literals(part for option in _PARSER_OPTIONS.items() for part in option)
-    return f"from_json({text}, {literal(schema)}, map({options}))"
+def from_json(text: str, schema: str, **options: str) -> str:
+    """Spark's ``from_json``, for strings and numbers of any length."""
+    listed = literals(part for option in (_NO_LENGTH_LIMITS | options).items() for part in option)
+    return f"from_json({text}, {literal(schema)}, map({listed}))"
 
 
 def to_node(compact: str) -> str:
@@ -242,7 +233,9 @@ def read(node: str, /, **fields: Field | str) -> str:
     """A struct of ``fields`` taken from the object ``node``, which is parsed once.
 
     Plain expressions may stand among the fields and are passed through. A node that is not an
-    object reads like an empty one.
+    object reads like an empty one. For example::
+
+        read("node", name=scalar_at("name").or_empty(), retry=int_at("policy.retry"), no="i + 1")
     """
     wanted = [field for field in fields.values() if isinstance(field, Field)]
 
@@ -260,6 +253,10 @@ def read_one(node: str, field: Field) -> str:
 def _with_fields(
     node: str, fields: list[Field], body: Callable[[Callable[[Field], str]], str]
 ) -> str:
+    """Parse ``node`` for ``fields``, and let ``body`` ask for the expression of each.
+
+    A path that is wanted as two types, or also for paths below it, is taken as a node first.
+    """
     wanted = [(path, field.parsed_as) for field in fields for path in field.paths]
 
     def is_contested(path: str, parsed_as: str) -> bool:

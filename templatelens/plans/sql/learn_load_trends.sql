@@ -23,7 +23,7 @@ WITH daily AS (
         ON d.table_schema = c.table_schema AND d.table_name = c.table_name
         AND loaded_on = first_day + x
     WINDOW per_table AS (PARTITION BY c.table_schema, c.table_name)
-), judged AS (
+), residuals AS (
     SELECT
         *, y - intercept - slope * x AS residual,
         sqrt(avg(residual * residual) OVER (PARTITION BY table_schema, table_name)) AS rmse,
@@ -37,5 +37,5 @@ SELECT
     any_value(if(abs(rmse) < 1e-6, 0, rmse)) AS rmse,
     any_value(if(abs(next_day_rows) < 1e-6, 0, next_day_rows)) AS next_day_rows,
     count(*) FILTER (abs(residual) - 3 * rmse > 0.001) AS unusual_days
-FROM judged
+FROM residuals
 GROUP BY 1, 2, 3, 4

@@ -56,28 +56,7 @@ def tree(workflow: str) -> str:
         node=_NO_TEXT,
         children=_branch(_top_level_nodes(workflow)),
     )
-    own = json.read(
-        "child.node",
-        name=NAME,
-        type=TYPE,
-        if_value=json.scalar_at("typeProperties.expression.value"),
-        if_type=json.scalar_at("typeProperties.expression.type"),
-        on_value=json.scalar_at("typeProperties.on.value"),
-        on_type=json.scalar_at("typeProperties.on.type"),
-        body=json.elements_at("typeProperties.activities"),
-        if_false=json.elements_at("typeProperties.ifFalseActivities"),
-        if_true=json.elements_at("typeProperties.ifTrueActivities"),
-        cases=json.elements_at("typeProperties.cases"),
-    )
     kind = fold("own.type")
-    children = f"""CASE
-        WHEN parent.tree_level + 1 = {TREE_LEVELS} THEN array()
-        WHEN {kind} = 'foreach' THEN {_branch("own.body")}
-        WHEN {kind} = 'ifcondition' THEN concat(
-            {_branch("own.if_false", if_branch=literal("False"))},
-            {_branch("own.if_true", if_branch=literal("True"))})
-        WHEN {kind} = 'switch' THEN {_case_branches("own.cases")}
-        ELSE array() END"""
     parent = as_ancestor("parent", child_count="size(parent.children)")
     fields = dict(
         activity_path="concat_ws('.', parent.activity_path, i + 1)",
@@ -94,7 +73,7 @@ def tree(workflow: str) -> str:
         ancestors=f"array_append(parent.ancestors, {parent})",
         node="child.node",
     )
-    activity = let("own", own, struct(**fields, children=children))
+    activity = let("own", _control_flow("child.node"), struct(**fields, children=_children()))
     found = descend(root, "parent", f"transform(parent.children, (child, i) -> {activity})")
     counted = struct(**{name: f"a.{name}" for name in fields}, child_count="size(a.children)")
     return f"transform({found}, a -> {counted})"
@@ -159,6 +138,36 @@ def _top_level_nodes(workflow: str) -> str:
     return json.read_one(workflow, json.elements_at("properties.activities"))
 
 
+def _control_flow(node: str) -> str:
+    """The identity of an activity, and the settings that any kind of container may have."""
+    return json.read(
+        node,
+        name=NAME,
+        type=TYPE,
+        if_value=json.scalar_at("typeProperties.expression.value"),
+        if_type=json.scalar_at("typeProperties.expression.type"),
+        on_value=json.scalar_at("typeProperties.on.value"),
+        on_type=json.scalar_at("typeProperties.on.type"),
+        body=json.elements_at("typeProperties.activities"),
+        if_false=json.elements_at("typeProperties.ifFalseActivities"),
+        if_true=json.elements_at("typeProperties.ifTrueActivities"),
+        cases=json.elements_at("typeProperties.cases"),
+    )
+
+
+def _children() -> str:
+    """The branches of the activity ``own`` that its type and its level let the tree follow."""
+    kind = fold("own.type")
+    return f"""CASE
+        WHEN parent.tree_level + 1 = {TREE_LEVELS} THEN array()
+        WHEN {kind} = 'foreach' THEN {_branch("own.body")}
+        WHEN {kind} = 'ifcondition' THEN concat(
+            {_branch("own.if_false", if_branch=literal("False"))},
+            {_branch("own.if_true", if_branch=literal("True"))})
+        WHEN {kind} = 'switch' THEN {_case_branches("own.cases")}
+        ELSE array() END"""
+
+
 def _branch(nodes: str, if_branch: str = _NO_TEXT, switch_value: str = _NO_TEXT) -> str:
     child = struct(node="node", if_branch=if_branch, switch_value=switch_value)
     return f"transform({nodes}, node -> {child})"
