@@ -1,6 +1,6 @@
 """Compare snapshots in every shredded table, key by key and column by column."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,18 +116,18 @@ def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     per_template = [table for table in TABLES if not table.per_resource]
     per_resource = [table for table in TABLES if table.per_resource]
-    whole, partial = run_concurrently(
+    whole, changed, sides = run_concurrently(
         templates.sparkSession,
         lambda: _Records(templates, per_template),
         lambda: _Records(stage_for_shredding(_changed_resources(templates, pairs)), per_resource),
+        lambda: stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE))),
     )
-    sides = stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE)))
-    records = partial.rows.withColumnRenamed("template_id", "side").unionByName(
+    records = changed.rows.withColumnRenamed("template_id", "side").unionByName(
         whole.rows.join(sides, "template_id").drop("template_id")
     )
     names = ", ".join(
         f"{literal(table)}, array({literals(columns)})"
-        for table, columns in (whole.columns | partial.columns).items()
+        for table, columns in (whole.columns | changed.columns).items()
     )
     versions = named(
         lefts="collect_list(IF(is_left, cells, NULL))",
@@ -155,8 +155,8 @@ class _Records:
     def __init__(self, templates: DataFrame, tables: list[ShreddedTable]):
         self.columns: dict[str, list[str]] = {}
         parts = []
-        for table in tables:
-            rows = table.build(templates)
+        builders = (partial(table.build, templates) for table in tables)
+        for table, rows in zip(tables, run_concurrently(templates.sparkSession, *builders)):
             if columns := [c for c in rows.columns if c not in ("template_id", *table.key)]:
                 self.columns[table.name] = columns
                 record = named(
