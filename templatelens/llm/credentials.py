@@ -114,9 +114,10 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     # Overlapping parts have a negative gap: one stretch of text cannot confirm itself.
     gap = "greatest(other.start - own.end, own.start - other.end)"
     is_partner = F.expr(" AND ".join([*same, f"{gap} BETWEEN 0 AND {reach}"]))
+    nearest = F.expr(f"min(struct({gap}, other.start)) FILTER (WHERE other.start IS NOT NULL)")
     return (
         seeking.alias("own")
         .join(offered.alias("other"), is_partner, "left")
         .groupBy(*(f"own.{column}" for column in parts.columns))
-        .agg(F.expr(f"min(struct({gap}, other.start)).start AS partner_start"))
+        .agg(nearest.start.alias("partner_start"))
     )
