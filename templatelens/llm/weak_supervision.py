@@ -22,8 +22,8 @@ PRIOR_VOTES = 20
 
 # No labeler is taken to be worse than chance, which would swap the classes, nor infallible.
 _RELIABILITY_RANGE = (0.55, 0.99)
-# Strong enough that features never outweigh several labelers who agree.
-_RIDGE = 0.25
+# Strong enough that a few features together weigh about as much as one labeler.
+_RIDGE = 0.5
 _TOLERANCE = 1e-7
 _MAX_STEPS = 1000
 
