@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,6 +47,17 @@ _FURNITURE_WORDS = set(
     navigation newsletter notice popup promo related share sidebar social sponsored
     subscribe""".split()
 )
+
+# A comment, a tag, or another declaration. Each runs to the end of the page if it is not closed.
+_MARKUP = re.compile(
+    r"""(?s)<(?:!(?=--).*?(?:--!?>|\Z)"""
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|[!?/][^>]*+>?)"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")
+}
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -111,33 +122,41 @@ class _Node:
             node = node.parent
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Builds the nodes of a page, supplying the end tags that its author left out."""
 
-    def parse(self, html: str) -> list[_Node]:
-        """All nodes in page order, the body first."""
+    def __init__(self):
         self._nodes = [_Node("body")]
         self._open, self._n_open = self._nodes[:], Counter()
         self._pieces, self._link_pieces, self._links, self._in_link = [], [], 0, False
-        self.feed(html)
-        self.close()
+
+    def parse(self, html: str) -> list[_Node]:
+        """All nodes in page order, the body first."""
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup[2] or "").lower()
+            if markup[1]:
+                self._end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS and not markup[3].endswith("/"):
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag == "br":
+                self._add_text(" ")
+            elif tag == "hr":
+                self._end_block()
+            elif tag not in _VOID and tag not in ("", "html", "head", "body"):
+                self._start_tag(tag, {k.lower(): v for k, v in _ATTRIBUTE.findall(markup[3])})
+                if tag in _UNREAD and markup[3].endswith("/"):
+                    self._end_tag(tag)
+        self._add_text(html[position:])
+        self._open = [node for node in self._open if not node.is_hidden]
         self._end_block()
         return self._nodes
 
-    def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body"):
-            return
-        if tag in _VOID:
-            if tag == "hr":
-                self._end_block()
-            self._pieces.append(" " if tag == "br" else "")
-            return
-        attributes = {name: value or "" for name, value in attrs}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= _FURNITURE_TAGS & {tag}
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         is_hidden = tag in _UNREAD or "hidden" in attributes
         is_hidden |= bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_hidden |= self._open[-1].is_hidden
         if tag in _INLINE and not is_hidden:
             self._links += tag == "a"
             self._in_link |= tag == "a" and "href" in attributes
@@ -146,8 +165,11 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             while self._open[-1].tag in {"p", *_ENDS.get(tag, ())}:
                 self._close()
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        marks |= _FURNITURE_TAGS & {tag}
         parent = self._open[-1]
-        node = _Node(tag, parent, is_hidden=parent.is_hidden or is_hidden)
+        node = _Node(tag, parent, is_hidden=is_hidden)
         node.article = node if tag == "article" else parent.article
         # An article's own header holds its title.
         node.is_furniture = bool(marks - {"header"} if parent.article else marks)
@@ -155,24 +177,25 @@ class _TreeBuilder(HTMLParser):
         self._open.append(node)
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if self._n_open[tag]:
             while self._close().tag != tag:
                 pass
 
-    def handle_data(self, data):
-        if not self._open[-1].is_hidden:
-            self._pieces.append(data)
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].is_hidden:
+            # Eight digits are already no character, and Python refuses to read thousands.
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self._in_link:
-                self._link_pieces.append(data)
+                self._link_pieces.append(self._pieces[-1])
 
     def _close(self) -> _Node:
         self._end_block()
         self._n_open[self._open[-1].tag] -= 1
         return self._open.pop()
 
-    def _end_block(self):
+    def _end_block(self) -> None:
         parent = self._open[-1]
         if parent.is_hidden:
             return
