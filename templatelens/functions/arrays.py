@@ -35,7 +35,8 @@ def descend(root: str, name: str, children: str) -> str:
     """All descendants of ``root`` to any depth, level by level and in order within a level.
 
     ``children`` is the array of children of the item called ``name``, and its elements have the
-    type of ``root``. The root itself is not part of the result.
+    type of ``root``. The root itself is not part of the result. A tree deeper than any document
+    that Spark can parse stops the job instead of being cut short.
     """
     frontier = "element_at(_levels, -1)"
     step = f"array_append(_levels, {flat_map(frontier, name, children)})"
@@ -45,4 +46,26 @@ def descend(root: str, name: str, children: str) -> str:
         return f"aggregate(sequence(1, {_LOOP_STEPS}), {start}, (_levels, _step) -> {guarded})"
 
     levels = until_done(f"array(array({root}))", until_done("_levels", step))
-    return f"flatten(filter({levels}, (_level, _depth) -> _depth > 0))"
+    found = "flatten(filter(_levels, (_level, _depth) -> _depth > 0))"
+    too_deep = f"raise_error('a tree has {_LOOP_STEPS**2} levels or more')"
+    return let("_levels", levels, f"IF(size({frontier}) > 0, {too_deep}, {found})")
+
+
+def index(entries: str) -> str:
+    """Arrange ``(key, value)`` entries with distinct text keys for :func:`look_up`.
+
+    Spark searches a map from its start, so a long one is cut into buckets by hash.
+    """
+    buckets = f"transform(_entries, _entry -> {_bucket('_entry.key', '_count')})"
+    own = "map_from_entries(filter(_entries, (_entry, _at) -> _buckets[_at] = _bucket))"
+    maps = let("_buckets", buckets, f"transform(sequence(0, _count - 1), _bucket -> {own})")
+    return let("_entries", entries, let("_count", "1 + int(sqrt(size(_entries)) / 2)", maps))
+
+
+def look_up(indexed: str, key: str) -> str:
+    """The value under ``key`` in the :func:`index` called ``indexed``, or null."""
+    return let("_key", key, f"{indexed}[{_bucket('_key', f'size({indexed})')}][_key]")
+
+
+def _bucket(key: str, count: str) -> str:
+    return f"pmod(hash({key}), {count})"

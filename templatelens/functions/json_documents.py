@@ -18,6 +18,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_error",
 }
 
+# Each well-formed string in turn, with what precedes it.
+_NEXT_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+
 # A string that could pass for an object starts with a brace, written plainly or as an escape.
 _SIGNS_OF_LOOKALIKES = ('"{', '"\\u007')
 
@@ -29,12 +32,35 @@ def trim_document(text: str) -> str:
 
 
 def compact_document(text: str) -> str:
-    """``text`` as compact JSON, or null unless it is exactly one strict JSON object or array."""
-    fence = _fence("_json")
-    wrapped = f"IF({json.is_container('_json')}, concat('[', _json, ',', {fence}, ']'), NULL)"
-    only_value = f"IF(size(_pair) = 2 AND get(_pair, 1) = {fence}, _pair[0], NULL)"
-    parsed = let("_pair", json.from_json(wrapped, "array<string>", **_STRICT), only_value)
-    return let("_json", trim_document(text), parsed)
+    """``text`` as compact JSON, or null unless it is exactly one strict JSON object or array.
+
+    Numbers stay as they were written: they pass the parser as strings that start with the fence.
+    """
+    protected = f"IF(_is_fragile, {json.quote_fragile_numbers('_json', '_fence')}, _json)"
+    wrapped = f"IF({json.is_container('_json')}, concat('[', {protected}, ',', _fence, ']'), NULL)"
+    restored = """regexp_replace(_pair[0], concat('"', _fence, '([^"]++)"'), '$1')"""
+    is_only_value = "size(_pair) = 2 AND get(_pair, 1) = _fence"
+    found = f"IF({is_only_value}, IF(_is_fragile, {restored}, _pair[0]), NULL)"
+    found = let("_pair", json.from_json(wrapped, "array<string>", **_STRICT), found)
+    found = let("_is_fragile", json.may_have_fragile_numbers("_json"), found)
+    return let("_json", trim_document(text), let("_fence", _fence("_json"), found))
+
+
+def is_well_formed(text: str) -> str:
+    """Whether ``text`` is one strict JSON object or array, even one beyond the parser's limits.
+
+    Spark cannot copy a value that nests about 1,000 deep, nor read a key of over 50,000 characters,
+    so :func:`compact_document` is null for those. Here strings are emptied and values only skipped.
+    Only a single value fits both as an object's member and as an array's element.
+    """
+    emptied = f"""regexp_replace({trim_document(text)}, {literal(_NEXT_STRING)}, '$1""')"""
+    fits = [json.is_container("_json")]
+    for value in ("_json", "'[', _json, ']'"):
+        wrapped = f"""concat('{{"value":', {value}, ',"fence":', {_fence("_json")}, '}}')"""
+        schema = "fence string, _error string"
+        parsed = json.from_json(wrapped, schema, maxNestingDepth=str(2**31 - 1), **_STRICT)
+        fits.append(let("_all", parsed, f"_all._error IS NULL AND _all.fence = {_fence('_json')}"))
+    return let("_json", emptied, f"({' AND '.join(fits)}) IS TRUE")
 
 
 def parse_document(text: str) -> str:
@@ -49,15 +75,16 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     a brace. The struct is null where :func:`compact_document` is.
 
     An ordinary document is validated and split in a single parse. One in which anything is out of
-    place, or a string could pass for an object, is read through its root node instead. Both ways
-    spell an object alike.
+    place, a string could pass for an object or a number could be respelled is read through its
+    root node instead. Both ways spell an object alike.
     """
     parts = {object_key: "string", list_key: "array<string>"}
     members = ", ".join(f"{identifier(key)}: {kind}" for key, kind in parts.items())
     schema = f"values array<struct<fence: string, {members}>>, _error string"
     fence = f"""concat('{{"fence":', _fence, '}}')"""
     wrapped = f"""concat('{{"values":[', {fence}, ',', {text}, ',', {fence}, ']}}')"""
-    is_plain = " AND ".join(f"NOT contains({text}, {literal(s)})" for s in _SIGNS_OF_LOOKALIKES)
+    signs = [f"contains({text}, {literal(sign)})" for sign in _SIGNS_OF_LOOKALIKES]
+    is_plain = f"NOT ({' OR '.join([*signs, json.may_have_fragile_numbers(text)])})"
     parsed = json.from_json(f"IF({is_plain}, {wrapped}, NULL)", schema, **_STRICT)
     is_whole = f"""_all._error IS NULL AND size(_all.values) = 3
         AND get(_all.values, 0).fence = _fence AND get(_all.values, 2).fence = _fence

@@ -3,7 +3,8 @@
 ``from_json`` keeps key order but returns the string ``"[x]"`` and an array as the same kind of
 text; variants keep types but sort the keys. Templates need both, since their expressions are
 strings in square brackets. So :func:`to_node` gives a leading mark to every string value that
-could be mistaken for another type. From then on a *node* is a plain string column, and its first
+could be mistaken for another type. It also puts quotes, without a mark, around every number that
+the parser would round to a double. From then on a *node* is a plain string column, and its first
 character tells its type:
 
 =================  ===========================================
@@ -29,6 +30,16 @@ _NOT_A_KEY = r'(?!(?:[^"\\]++|\\.)*+":)'
 # In compact JSON, only an opening quote can be unescaped and followed by one of these.
 _AMBIGUOUS_STRING = rf'"(?=[\[{{{_MARK}0-9tf-])(?<!\\")(?=[^tf]|true"|false"){_NOT_A_KEY}'
 _MARKED_STRING = rf'"{_MARK}(?<!\\"{_MARK}){_NOT_A_KEY}'
+_QUOTED_NUMBER = r'"(?=[0-9-])(?<!\\")([-+.0-9eE]++)"(?!:)'
+# A valid number with a fraction or an exponent, or minus zero; then each of those outside strings.
+_FRAGILE_NUMBER = (
+    r"(?:-?+(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|-0)(?=\s*+[,\]}])"
+)
+_NEXT_FRAGILE_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"'
+    rf"|(?!{_FRAGILE_NUMBER})[-+.0-9eE]++)*+)({_FRAGILE_NUMBER})"
+)
+_SIGN_OF_FRAGILE_NUMBER = r"[0-9](?:[.eE][-+]?+[0-9]++|(?<=-0))\s*+[,\]}]"
 _ESCAPED_SURROGATE_PAIR = r"\\u(?=D[89AB]..\\uD[C-F])"
 
 _NODE = "string"
@@ -47,13 +58,41 @@ def from_json(text: str, schema: str, **options: str) -> str:
 def to_node(compact: str) -> str:
     """The node for an object or array that is given as compact JSON."""
     mark = literal('"' + _MARK)
-    return f"regexp_replace({compact}, {literal(_AMBIGUOUS_STRING)}, {mark})"
+    marked = f"regexp_replace({compact}, {literal(_AMBIGUOUS_STRING)}, {mark})"
+    quoted = quote_fragile_numbers("_marked")
+    return let("_marked", marked, f"IF({may_have_fragile_numbers('_marked')}, {quoted}, _marked)")
 
 
 def to_compact(node: str) -> str:
     """The inverse of :func:`to_node`."""
     quote = literal('"')
-    return f"regexp_replace({node}, {literal(_MARKED_STRING)}, {quote})"
+    unquoted = f"regexp_replace({node}, {literal(_QUOTED_NUMBER)}, '$1')"
+    return f"regexp_replace({unquoted}, {literal(_MARKED_STRING)}, {quote})"
+
+
+def may_have_fragile_numbers(text: str) -> str:
+    """A quick test that is false only if parsing the JSON ``text`` respells none of its numbers."""
+    return f"{text} RLIKE {literal(_SIGN_OF_FRAGILE_NUMBER)}"
+
+
+def quote_fragile_numbers(text: str, prefix: str = "''") -> str:
+    """Turn the numbers that parsing would respell into strings that start with ``prefix``.
+
+    Text that was not valid JSON stays invalid.
+    """
+    quoted = f"""concat('$1"', {prefix}, '$2"')"""
+    return f"regexp_replace({text}, {literal(_NEXT_FRAGILE_NUMBER)}, {quoted})"
+
+
+def of_text(text: str) -> str:
+    """The node of a string. A mark that it does not need does no harm."""
+    return f"concat('{_MARK}', {text})"
+
+
+def embedded(node: str) -> str:
+    """Any node as it is spelled within the node of an object or array."""
+    is_bare = f"{node} IS NULL OR {is_container(node)} OR {node} IN ('true', 'false')"
+    return f"IF({is_bare}, {node}, btrim(to_json(array({node})), '[]'))"
 
 
 def is_object(node: str) -> str:
@@ -126,8 +165,7 @@ def replace_strings(node: str, prefix: str, replacement: Callable[[str], str]) -
     delimiters = literal("\x01$1\x01")
     parts = f"split(regexp_replace({node}, {literal(candidate)}, {delimiters}), chr(1))"
     text = f"substr(_piece, {len(opening) + 1}, length(_piece) - {len(opening) + 1})"
-    spelled = f"IF({is_string('_new')}, btrim(to_json(array(_new)), '[]'), _new)"
-    swapped = let("_new", replacement(text), f"coalesce({spelled}, _piece)")
+    swapped = let("_new", replacement(text), f"coalesce({embedded('_new')}, _piece)")
     return f"array_join(transform({parts}, (_piece, _i) -> IF(_i % 2 = 0, _piece, {swapped})), '')"
 
 

@@ -53,22 +53,19 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``origins``, with the nearest ``origin``.
 
     ``hops`` is the distance, 0 for the origins themselves; the least origin wins a tie. This is
-    a breadth-first search that reads ``origins`` twice and ``edges`` once per level.
+    a breadth-first search that reads ``edges`` once per level and writes each node only once.
     """
-    reached = origins.selectExpr("node", "0 AS hops", "node AS origin")
+    reached = frontier = stage(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}").selectExpr("node AS source", "origin")
-        arrivals = edges.join(frontier, "source").selectExpr(
-            "target AS node", f"{hops} AS hops", "origin"
+        frontier = stage(
+            edges.join(frontier.selectExpr("node AS source", "origin"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
+            .join(reached, "node", "left_anti")
         )
-        reached = stage(
-            reached.unionByName(arrivals)
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, origin)) AS nearest"))
-            .select("node", "nearest.*")
-        )
-        if reached.where(f"hops = {hops}").isEmpty():
+        if frontier.isEmpty():
             return reached
+        reached = reached.unionByName(frontier)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

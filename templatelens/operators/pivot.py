@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.arrays import first_of_runs
-from templatelens.functions.sql import identifier, literal, literals, named
+from templatelens.functions.sql import identifier, let, literal, literals, named, struct
 
 
 def discover_columns(rows: DataFrame, name: str) -> list[str]:
-    """The distinct values of the column ``name``, in order.
-
-    They become a schema, so their number is checked against ``spark.sql.pivotMaxValues``.
-    """
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [row[0] for row in rows.select(name).distinct().orderBy(name).take(limit + 1)]
-    if len(found) > limit:
-        raise ValueError(f"{name} has more than spark.sql.pivotMaxValues = {limit} values")
-    return found
+    """All distinct values of the column ``name``, in order, to become a schema."""
+    return sorted(row[0] for row in rows.select(name).distinct().collect())
 
 
 def gather_cells(rows: DataFrame, key: Sequence[str], name: str, value: str) -> DataFrame:
@@ -49,9 +42,10 @@ def describe_columns(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only filled cells are unpivoted and shuffled, since such tables are mostly empty.
     """
     values = f"CAST(array({', '.join(map(identifier, columns))}) AS array<string>)"
+    places = "array_compact(transform(cells, (cell, i) -> IF(cell IS NULL, NULL, i)))"
+    cells = f"transform({places}, i -> {struct(position='i', value='cells[i]')})"
     filled = (
-        wide.selectExpr(f"posexplode({values}) AS (position, value)")
-        .where("value IS NOT NULL")
+        wide.selectExpr(f"inline({let('cells', values, cells)})")
         .groupBy("position")
         .agg(F.expr("count(*) AS filled_rows"), F.expr("count(DISTINCT value) AS distinct_values"))
     )

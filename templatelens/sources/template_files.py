@@ -1,5 +1,8 @@
 """Submissions that arrive as a folder of JSON files instead of a table."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.functions.sql import literal, named
@@ -13,8 +16,9 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<factory_id>/<template_id>[-anything].json`` as rows of submissions.
 
     The file's name is the description and its modification time, in UTC, the export time. A file
-    that is not UTF-8 gets a null body and is rejected later; Spark skips files of no bytes. A path
-    that lacks the two ids, or repeats a template's id, stops the job before anything is recorded.
+    that is not UTF-8 gets a null body and is rejected later, as is an empty one, which has no time
+    either. A path that lacks the two ids, or repeats a template's id, stops the job before anything
+    is recorded.
     """
 
     def id_in_path(group: int) -> str:
@@ -22,21 +26,27 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
         complaint = "concat('expected <factory_id>/<template_id>.json but found ', path)"
         return f"coalesce({number}, raise_error({complaint}))"
 
-    without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    submissions = (
+    identity = named(
+        template_id=id_in_path(2),
+        factory_id=id_in_path(1),
+        description="substring_index(path, '/', -1)",
+    )
+    files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.json", recursiveFileLookup=True)
         .load(escape_glob(folder))
-        .selectExpr(
-            *named(
-                template_id=id_in_path(2),
-                factory_id=id_in_path(1),
-                description="substring_index(path, '/', -1)",
-                exported_at="convert_timezone('UTC', modificationTime)",
-                body=f"try_validate_utf8(string({without_byte_order_mark}))",
-            )
-        )
     )
-    if repeated := repeated_keys(submissions, ["template_id"]).first():
+    # Spark lists files of no bytes, but gives no row for them.
+    paths = pa.array(map(unquote, files.inputFiles()), pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths})).selectExpr(*identity)
+    if repeated := repeated_keys(listed, ["template_id"]).first():
         raise ValueError(f"several files in {folder} have the template id {repeated.template_id}")
-    return submissions
+    without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
+    read = files.selectExpr(
+        *identity,
+        *named(
+            exported_at="convert_timezone('UTC', modificationTime)",
+            body=f"try_validate_utf8(string({without_byte_order_mark}))",
+        ),
+    )
+    return read.unionByName(listed.join(read, "template_id", "left_anti"), allowMissingColumns=True)
