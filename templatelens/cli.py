@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from templatelens.plans import (
     template_changes,
     template_imports,
 )
-from templatelens.session import build_session
+from templatelens.session import build_session, staging
 
 _JOB_MODULES = (
     template_imports,
@@ -34,32 +35,37 @@ _JOB_MODULES = (
 _PARSERS = {int: int, date: date.fromisoformat, str: str}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the ``modules``, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen job, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, save_to, shown = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    """Run the chosen job, save its result or show the first rows, and remove what it staged."""
+    offered = jobs(modules)
+    options = vars(_parser(offered).parse_args(arguments))
+    job, save_to, shown = offered[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = job(build_session(), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(shown, truncate=40)
+    spark = build_session()
+    with staging(spark):
+        result = job(spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="templatelens", description=__doc__)
+def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="templatelens", description="Run a job by name.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

@@ -19,11 +19,12 @@ class Lookup:
 
     If the entries fit :data:`BROADCAST_LIMIT_BYTES` they are broadcast and the facts do not move.
     Otherwise each key is split :data:`SALTS` ways. Both sides then reach the join straight from a
-    shuffle, which is what adaptive execution needs to split a hot key further.
+    shuffle, which is what adaptive execution needs to split a hot key further. Entries that come
+    straight from a table need no staging; say so with ``is_stored``.
     """
 
-    def __init__(self, entries: DataFrame, on: Sequence[str]):
-        self.entries = stage(entries)
+    def __init__(self, entries: DataFrame, on: Sequence[str], is_stored: bool = False):
+        self.entries = entries if is_stored else stage(entries)
         (size,) = self.entries.selectExpr(_SIZE_IN_BYTES).first()
         self.is_broadcast = size <= BROADCAST_LIMIT_BYTES
         self._on = list(on)

@@ -10,11 +10,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from templatelens.sources import files
 from templatelens.sources.tables import escape_glob
 
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+# For each open ``staging`` block, the folders that have been staged in it.
+_staged: list[list[str]] = []
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,13 +67,31 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     The result is computed once, outlives lost executors, has no lineage, and has a real size by
-    which Spark decides whether it may be broadcast.
+    which Spark decides whether it may be broadcast. It lasts until the end of the enclosing
+    :func:`staging` block, if there is one.
     """
     path = new_folder(rows.sparkSession)
+    if _staged:
+        _staged[-1].append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the folders that :func:`stage` made during it.
+
+    That covers all threads. Run one job at a time, and write or collect the result before leaving.
+    """
+    _staged.append([])
+    try:
+        yield
+    finally:
+        for path in _staged.pop():
+            system, folder = files.locate(spark, path)
+            system.delete(folder, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the duration of a ``with`` block."""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import identifier, named
 from templatelens.operators.keys import repeated_keys
 from templatelens.session import new_folder
+from templatelens.sources import files
 from templatelens.sources.tables import escape_glob
 
 _log = logging.getLogger(__name__)
@@ -91,13 +92,9 @@ class Table:
 
     def _live_writes(self) -> Iterator[_Write]:
         """The completed writes that make up the table, newest first."""
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        folder = hadoop_path(self.path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        entries = files.listStatus(folder) if files.exists(folder) else []
-        for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
+        for name in sorted(files.names_in(self.spark, self.path), reverse=True):
             parts = _WRITE_NAME.fullmatch(name)
-            if parts and files.exists(hadoop_path(folder, f"{name}/_SUCCESS")):
+            if parts and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 yield _Write(int(parts[1]), f"{self.path}/{name}")
                 if parts[2] == "full":
                     return

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named
 from templatelens.functions.times import round_to_millis
+from templatelens.session import cached
 from templatelens.sources import profile_exports
 from templatelens.streaming.runner import StreamRunner, await_all
 from templatelens.warehouses.profiles import BY_DAY, sum_counts, verdict
@@ -19,13 +20,22 @@ def import_daily_totals(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep ``daily_profile_totals`` up to date from export lines, and return it at the end.
 
     A repeated line counts once, whenever it comes. Bad lines go to ``quarantined_stream_lines``.
+    A total that does not fit 64 bits is null, and is also entered in ``overflowed_totals``.
     """
     parsed = profile_exports.parse_lines(lines)
-    totals = runner.store.keyed_table("daily_profile_totals", [*profile_exports.COLUMN_KEY, BY_DAY])
+    key = [*profile_exports.COLUMN_KEY, BY_DAY]
+    totals = runner.store.keyed_table("daily_profile_totals", key)
+    overflowed = runner.store.keyed_table("overflowed_totals", key)
     quarantine = runner.store.table("quarantined_stream_lines")
     daily = sum_counts(profile_exports.clean_rows(parsed), BY_DAY)
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            totals.upsert(batch, batch_id)
+            overflowed.upsert(batch.where("row_count IS NULL").drop("row_count"), batch_id)
+
     await_all(
-        runner.start("daily_profile_totals", daily, totals.upsert),
+        runner.start("daily_profile_totals", daily, write_totals),
         runner.start("quarantined_lines", profile_exports.bad_lines(parsed), quarantine.append),
     )
     return totals.read()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.session import cached
+from templatelens.sources.daily_log import DailyLog
 from templatelens.streaming.runner import StreamRunner, await_all
-from templatelens.warehouses.replication import ROW, traceable, with_verdict
+from templatelens.warehouses.replication import ROW, daily_arrivals, traceable, with_verdict
 
 
 def flag_unreplicated(
@@ -16,21 +17,26 @@ def flag_unreplicated(
     A stream-to-stream join would need a watermark, which drops late rows and leaves the last ones
     undecided. Instead a left row is flagged as soon as it arrives unmatched, and cleared whenever
     its match turns up. After every batch the table is exact for all rows seen so far.
+
+    What later batches need is kept by day: the reduced ``right_arrivals``, and the ``suspects``
+    that were ever flagged. A batch reads only the days of its own rows, however late they are.
     """
-    arrivals = runner.store.table("right_arrivals")
-    flagged = runner.store.keyed_table("unreplicated_rows", ["row_id"])
+    store = runner.store
+    suspects = DailyLog(store, "suspects", _with_day(traceable(left_rows)).schema)
+    arrivals = DailyLog(store, "right_arrivals", daily_arrivals(traceable(right_rows)).schema)
+    flagged = store.keyed_table("unreplicated_rows", ["row_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new_left = batch.where("is_left").select(*ROW)
-            new_right = batch.where("NOT is_left").select(*ROW)
-            arrivals.append(new_right, batch_id)
-            changes = with_verdict(new_left, _around(arrivals.read(), new_left))
-            changes = changes.where("NOT is_replicated")
-            if flagged.exists():
-                cleared = with_verdict(flagged.read(), new_right).where("is_replicated")
-                changes = changes.unionByName(cleared)
-            flagged.upsert(changes, batch_id, deleted="is_replicated")
+            new_left = _with_day(batch.where("is_left").select(*ROW))
+            new_right = daily_arrivals(batch.where("NOT is_left"))
+            arrivals.append(new_right)
+            cleared = with_verdict(suspects.on_days_of(new_right), new_right).where("is_replicated")
+            judged = with_verdict(new_left, arrivals.on_days_of(new_left))
+            with cached(judged.where("NOT is_replicated")) as unmatched:
+                suspects.append(unmatched.drop("is_replicated"))
+                changes = unmatched.unionByName(cleared.distinct()).drop("day")
+                flagged.upsert(changes, batch_id, deleted="is_replicated")
 
     left = traceable(left_rows).withColumn("is_left", F.lit(True))
     right = traceable(right_rows).withColumn("is_left", F.lit(False))
@@ -38,12 +44,5 @@ def flag_unreplicated(
     return flagged.read()
 
 
-def _around(arrivals: DataFrame, left_rows: DataFrame) -> DataFrame:
-    """The arrivals that are close enough in time to matter, so that older files are skipped."""
-    first, last = left_rows.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
-    if first is None:
-        return arrivals.where("false")
-    return arrivals.where(
-        f"loaded_at >= TIMESTAMP_NTZ '{first}'"
-        f" AND loaded_at <= TIMESTAMP_NTZ '{last}' + INTERVAL 24 HOURS"
-    )
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "date(loaded_at) AS day")

@@ -26,7 +26,9 @@ _LEFT_PLACE = {"left_schema": "table_schema"}
 _RIGHT_PLACE = {"right_catalog": "table_catalog", "right_schema": "table_schema"}
 
 
-def profile_rows(rows: DataFrame, targets: DataFrame, grain: str = BY_TIMESTAMP) -> DataFrame:
+def profile_rows(
+    rows: DataFrame, targets: DataFrame, grain: str = BY_TIMESTAMP, targets_are_stored: bool = False
+) -> DataFrame:
     """Profile the ``targets`` in rows labelled with their side, all in a single scan.
 
     Values are rounded to milliseconds, and null is a value of its own. Targets that can be
@@ -37,6 +39,7 @@ def profile_rows(rows: DataFrame, targets: DataFrame, grain: str = BY_TIMESTAMP)
     wanted = Lookup(
         targets.selectExpr("* EXCEPT (table_catalog)", catalog),
         on=["side", "catalog_key", "table_schema", "table_name", "column_name"],
+        is_stored=targets_are_stored,
     )
     rounded = round_to_millis("cell_value")
     value = f"date({rounded})" if grain == BY_DAY else rounded
@@ -73,19 +76,25 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def sum_counts(profile: DataFrame, grain: str) -> DataFrame:
-    """Add up a profile by timestamp so that it has one row per column and value at ``grain``."""
+    """Add up a profile by timestamp so that it has one row per column and value at ``grain``.
+
+    A sum that does not fit 64 bits is null, so that one absurd export cannot stop all the others.
+    """
     value = f"date({BY_TIMESTAMP})" if grain == BY_DAY else BY_TIMESTAMP
     return profile.groupBy(*COLUMN_KEY, F.expr(value).alias(grain)).agg(
-        F.count("*").alias("profile_rows"), F.sum("row_count").alias("row_count")
+        F.count("*").alias("profile_rows"), F.try_sum("row_count").alias("row_count")
     )
 
 
 def column_totals(profile: DataFrame) -> DataFrame:
-    """The totals and the range of each profiled column, to check that an export is complete."""
+    """The totals and the range of each profiled column, to check that an export is complete.
+
+    A total that does not fit 64 bits is null.
+    """
     totals = named(
         profile_rows="count(*)",
-        total_rows="sum(row_count)",
-        null_rows="sum(IF(column_value IS NULL, row_count, 0))",
+        total_rows="try_sum(row_count)",
+        null_rows="try_sum(IF(column_value IS NULL, row_count, 0))",
         min_value="min(column_value)",
         max_value="max(column_value)",
     )
@@ -108,9 +117,10 @@ def compare_sides(profile: DataFrame, grain: str) -> DataFrame:
             f"struct({grain}) AS value",
             *named(**place),
             f"row_count AS {name}_count",
+            f"true AS is_{name}",
         )
 
-    missing, gap = verdict()
+    missing, gap = verdict("is_left", "is_right")
     return (
         side("left", _LEFT_PLACE)
         .join(side("right", _RIGHT_PLACE), on, "full")
@@ -124,11 +134,14 @@ def comparison_key(grain: str) -> list[str]:
     return ["table_name", "column_name", grain, *_LEFT_PLACE, *_RIGHT_PLACE]
 
 
-def verdict() -> list[str]:
-    """Select-list entries ``missing`` and ``abs_diff``, over ``left_count`` and ``right_count``."""
+def verdict(left: str = "left_count", right: str = "right_count") -> list[str]:
+    """Select-list entries ``missing`` and ``abs_diff``, over ``left_count`` and ``right_count``.
+
+    ``left`` and ``right`` are null exactly where that side is absent.
+    """
     return named(
         missing=f"""CASE
-            WHEN left_count IS NULL THEN {literal(MISSING_LEFT)}
-            WHEN right_count IS NULL THEN {literal(MISSING_RIGHT)} END""",
-        abs_diff="abs(coalesce(left_count, 0) - coalesce(right_count, 0))",
+            WHEN {left} IS NULL THEN {literal(MISSING_LEFT)}
+            WHEN {right} IS NULL THEN {literal(MISSING_RIGHT)} END""",
+        abs_diff=f"abs(IF({left} IS NULL, 0, left_count) - IF({right} IS NULL, 0, right_count))",
     )

@@ -19,23 +19,34 @@ def traceable(rows: DataFrame) -> DataFrame:
     return rows.where("row_key IS NOT NULL AND loaded_at IS NOT NULL").select(*ROW)
 
 
-def with_verdict(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
-    """Add ``is_replicated`` to :func:`traceable` left rows; schema and catalog do not matter."""
-    table = fold("table_name")
+def daily_arrivals(right_rows: DataFrame) -> DataFrame:
+    """Reduce :func:`traceable` right rows to two times per table, key and ``day``."""
     days = """stack(2, date(loaded_at), loaded_at, NULL, date(loaded_at) - 1, NULL, loaded_at)
-        AS (day, same_day, next_day)"""
+        AS (day, last_same_day, first_next_day)"""
+    return _merged(right_rows.selectExpr(f"{fold('table_name')} AS table_key", "row_key", days))
+
+
+def with_verdict(left_rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add ``is_replicated`` to :func:`traceable` left rows; schema and catalog do not matter.
+
+    ``arrivals`` are the :func:`daily_arrivals` of any number of deliveries.
+    """
     # Joined on a struct, both sides come straight from a shuffle. Only then can adaptive execution
     # split the left rows of a key that was loaded very often on one day.
-    arrivals = (
-        right_rows.selectExpr(f"{table} AS table_key", "row_key", days)
-        .groupBy("table_key", "row_key", "day")
-        .agg(F.max("same_day").alias("last_same_day"), F.min("next_day").alias("first_next_day"))
-        .selectExpr("struct(table_key, row_key, day) AS slot", "last_same_day", "first_next_day")
+    slots = _merged(arrivals).selectExpr(
+        "struct(table_key, row_key, day) AS slot", "last_same_day", "first_next_day"
     )
-    slot = struct(table_key=table, row_key="row_key", day="date(loaded_at)")
+    slot = struct(table_key=fold("table_name"), row_key="row_key", day="date(loaded_at)")
     in_time = "last_same_day >= loaded_at OR first_next_day <= loaded_at + INTERVAL 24 HOURS"
     return (
         left_rows.selectExpr("*", f"{slot} AS slot")
-        .join(arrivals, "slot", "left")
+        .join(slots, "slot", "left")
         .selectExpr(*left_rows.columns, f"({in_time}) IS TRUE AS is_replicated")
     )
+
+
+def _merged(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("table_key", "row_key", "day").agg(
+        F.max("last_same_day").alias("last_same_day"),
+        F.min("first_next_day").alias("first_next_day"),
+    )
