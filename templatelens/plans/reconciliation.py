@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import current, tables, warehouse
 from templatelens.plans.factory_analysis import table_lineage_edges
+from templatelens.session import new_folder, run_concurrently
 from templatelens.sources import profile_exports
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates.lineage import copy_lineage
-from templatelens.warehouses import impact, imports, profiles, reconciliation
+from templatelens.warehouses import export_audit, impact, imports, profiles, reconciliation, signoff
 from templatelens.warehouses.catalogs import Warehouse, matched_names
 from templatelens.warehouses.date_columns import profile_targets
 from templatelens.warehouses.rows import both_sides
@@ -28,6 +29,43 @@ def reconcile_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_best_columns(*_warehouses(spark, data_dir), profiles.BY_TIMESTAMP)
 
 
+def reconcile_all_date_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compare both sides on every common date column, and give each column a verdict."""
+    store = Store(spark, output_dir)
+    return reconciliation.reconcile_all_columns(*_warehouses(spark, data_dir), store)
+
+
+def migration_signoff(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one verdict per old table, from the catalog, column, date and row checks together."""
+    return signoff.sign_off(*_warehouses(spark, data_dir), Store(spark, output_dir))
+
+
+def reconcile_export_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the table lists and profiles as the warehouses would, and reconcile from the files."""
+    folder = new_folder(spark)
+    lines, left, right = tables(spark, data_dir, "profile_lines", "left_objects", "right_tables")
+    run_concurrently(
+        spark,
+        lambda: profile_exports.write_files(lines, f"{folder}/{export_audit.PROFILES}"),
+        lambda: imports.export_catalogs({"left_objects": left}, folder, line_end="\r\n"),
+        lambda: imports.export_catalogs({"right_tables": right}, folder),
+    )
+    return reconcile_export_folder(spark, folder, output_dir)
+
+
+def reconcile_export_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reconcile from a folder of CSV exports, and account for every line of every profile file."""
+    return export_audit.reconcile_folder(data_dir, Store(spark, output_dir))
+
+
 def profile_date_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The files have a header, commas between fields, and double quotes where needed with inner ones
 doubled. Null is written as nothing and empty text as ``""``, so both stay apart from the word
-NULL. Times are rounded to milliseconds.
+NULL. Times are rounded to milliseconds. Records end in LF or CRLF, as the file's header does.
 """
 
 import uuid
@@ -18,14 +18,15 @@ from templatelens.sources.tables import escape_glob
 _FORMAT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSS]",
 }
 
 
-def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, split_by: str | None = None, line_end: str = "\n"
+) -> None:
     """Export ``rows`` to a new folder, with one subfolder per value of ``split_by`` if given."""
     times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
     rows = rows.withColumns({time: F.expr(round_to_millis(identifier(time))) for time in times})
@@ -34,7 +35,7 @@ def write_csv(rows: DataFrame, folder: str, split_by: str | None = None) -> None
         writer = rows.withColumn("export", F.url_encode(split_by)).write.partitionBy("export")
     else:
         writer = rows.write
-    writer.options(**_FORMAT).csv(folder)
+    writer.options(**_FORMAT, lineSep=line_end).csv(folder)
 
 
 def read_csv(
@@ -44,7 +45,7 @@ def read_csv(
 
     Without a ``schema`` the types are inferred, at the cost of another pass. A malformed record or
     a header that does not fit the schema stops the job. ``options`` override those of Spark's CSV
-    reader, as in ``sep=";"`` or ``lineSep="\\r\\n"``.
+    reader, as in ``sep=";"``.
     """
     reading = {
         "multiLine": True,

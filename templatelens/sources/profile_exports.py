@@ -4,11 +4,15 @@ A left line holds schema, table, column, value and count; a right line has the c
 Records are split by a strict pattern, because Spark's CSV parser repairs broken quoting silently.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from templatelens.functions.sql import literal, named, struct, unpack
 from templatelens.functions.text import fold
 from templatelens.functions.times import parse_sql_time, round_to_millis
+from templatelens.operators.joins import Lookup
+from templatelens.session import stage
+from templatelens.sources.tables import escape_glob
 
 COLUMN_KEY = ("side", "table_catalog", "table_schema", "table_name", "column_name")
 
@@ -16,6 +20,48 @@ _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 _COUNT = r"\A[0-9]{1,18}\z"
 
 
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write delivered lines to a new folder as the files that :func:`read_files` expects."""
+    file = ("side", "file_id")
+    (
+        lines.where("side IN ('left', 'right')")
+        .selectExpr(*file, "line_no", "coalesce(line_text, '') AS value")
+        .repartition(*file)
+        .distinct()
+        .sortWithinPartitions(*file, "line_no")
+        .drop("line_no")
+        .write.partitionBy(*file)
+        .text(folder, lineSep="\n")
+    )
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``line_text`` and ``line_no`` of the files in ``<folder>/side=<side>/file_id=<id>/``.
+
+    Lines end at line feeds. A large file is read in splits by many tasks, and only the splits'
+    sizes are brought together to number its lines.
+    """
+    split = ["path", "split_start"]
+    lines = stage(
+        spark.read.schema("value string, side string, file_id bigint")
+        .text(escape_glob(folder), lineSep="\n")
+        .selectExpr(
+            "*",
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+        )
+    )
+    earlier = "sum(size) OVER (PARTITION BY path ORDER BY split_start) - size"
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
+        .selectExpr(*split, f"{earlier} + 1 - first_serial AS shift")
+    )
+    numbered = Lookup(shifts, split).join(lines, spread_by="serial")
+    return numbered.selectExpr("file_id", "side", "serial + shift AS line_no", "value AS line_text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse every line that is not a header or empty; ``problem`` says why one is unusable.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import named, struct, unpack
+from templatelens.functions.sql import let, named, struct, unpack
 from templatelens.functions.text import fold, name_list
 from templatelens.functions.times import format_millis, round_to_millis
 from templatelens.operators import diff
@@ -33,8 +33,11 @@ def key_violations(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
 def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """The cells that differ between the newest rows of each key, in columns both sides have."""
     rows = both_sides(left_rows, right_rows)
-    cells = _compared_keys(rows).selectExpr("table_name", "row_key", "diff_type", "inline(cells)")
     shared = Lookup(_shared_columns(rows), ["table_name", "column_name"])
+    if shared.is_broadcast:
+        # Tables of one side only can then be dropped before the shuffle, at no cost.
+        rows = rows.join(F.broadcast(shared.entries), "table_name", "left_semi")
+    cells = _compared_keys(rows).selectExpr("table_name", "row_key", "diff_type", "inline(cells)")
     return shared.join(cells, "left_semi", spread_by="row_key").select(
         "table_name", "row_key", "column_name", "diff_type", "left_value", "right_value"
     )
@@ -104,26 +107,35 @@ def _compared_keys(rows: DataFrame) -> DataFrame:
     """One row per table and key, with its ``diff_type`` and the array of its differing ``cells``.
 
     One aggregate picks the newest row of both sides at once. That takes a single shuffle, and
-    tasks thin out a repeated or null key before it.
+    tasks thin out a repeated or null key before it. Times become text only if they differ.
     """
 
     def newest(side: str) -> str:
-        return f"max_by(struct(names, texts), IF(side = '{side}', row_id, NULL))"
+        return f"max_by(struct(names, times, texts), IF(side = '{side}', row_id, NULL))"
 
     def first_value(row: str) -> str:
-        return f"get({row}.texts, int(array_position({row}.names, name)) - 1)"
+        value = struct(
+            time=f"get({row}.times, at)", text=f"get({row}.texts, at - size({row}.times))"
+        )
+        return let("at", f"int(array_position({row}.names, name)) - 1", value)
+
+    def as_text(value: str) -> str:
+        return f"coalesce({value}.text, {format_millis(round_to_millis(f'{value}.time'))})"
 
-    time = format_millis(round_to_millis("time"))
-    as_text = named(
+    parts = named(
         names=f"transform({_joined('date_cells.column_name', 'text_cells.column_name')},"
         f" name -> {fold('name')})",
-        texts=_joined(f"transform(date_cells.cell_value, time -> {time})", "text_cells.cell_value"),
+        times="coalesce(date_cells.cell_value, array())",
+        texts="text_cells.cell_value",
     )
-    cell = struct(column_name="name", left_value=first_value("old"), right_value=first_value("new"))
-    cells = f"transform(array_distinct({_joined('old.names', 'new.names')}), name -> {cell})"
-    differing = f"filter({cells}, c -> {diff.differ('c.left_value', 'c.right_value')})"
+    pair = struct(name="name", one=first_value("old"), other=first_value("new"))
+    pairs = f"transform(array_distinct({_joined('old.names', 'new.names')}), name -> {pair})"
+    cell = struct(column_name="p.name", left_value=as_text("p.one"), right_value=as_text("p.other"))
+    cells = f"transform(filter({pairs}, p -> p.one <> p.other), p -> {cell})"
+    differing = f"""IF(old = new,
+        array(), filter({cells}, c -> {diff.differ("c.left_value", "c.right_value")}))"""
     return (
-        rows.selectExpr("*", *as_text)
+        rows.selectExpr("*", *parts)
         .groupBy("table_name", "row_key")
         .agg(*map(F.expr, named(old=newest("left"), new=newest("right"))))
         .selectExpr(

@@ -1,6 +1,6 @@
 """Import what the warehouses export as CSV: their catalogs and their date profiles."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,18 +25,20 @@ CATALOG_KEYS = {
 }
 
 
-def export_catalogs(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Export the catalog tables as CSV to a new folder, the right ones database by database."""
+def export_catalogs(tables: Mapping[str, DataFrame], folder: str, line_end: str = "\n") -> None:
+    """Export catalog tables as CSV to a new folder, the right ones database by database."""
 
     def export(name: str) -> None:
         split_by = "table_catalog" if name.startswith("right") else None
-        write_csv(tables[name], f"{folder}/{name}", split_by)
+        write_csv(tables[name], f"{folder}/{name}", split_by, line_end)
 
-    spark = tables["right_tables"].sparkSession
-    run_concurrently(spark, *(partial(export, name) for name in CATALOG_KEYS))
+    spark = next(iter(tables.values())).sparkSession
+    run_concurrently(spark, *(partial(export, name) for name in tables))
 
 
-def import_catalogs(folder: str, store: Store) -> dict[str, DataFrame]:
+def import_catalogs(
+    folder: str, store: Store, names: Collection[str] = tuple(CATALOG_KEYS)
+) -> dict[str, DataFrame]:
     """Replace the typed catalog tables with all CSV files under ``<folder>/<table name>``.
 
     A malformed record stops the import. Repeated names and column positions are reported.
@@ -50,8 +52,8 @@ def import_catalogs(folder: str, store: Store) -> dict[str, DataFrame]:
             store.report(f"{name}_repeated_positions", positions)
         return table
 
-    loaded = run_concurrently(store.spark, *(partial(load, name) for name in CATALOG_KEYS))
-    return dict(zip(CATALOG_KEYS, loaded))
+    loaded = run_concurrently(store.spark, *(partial(load, name) for name in names))
+    return dict(zip(names, loaded))
 
 
 def describe_tables(right_tables: DataFrame, right_columns: DataFrame) -> DataFrame:
@@ -78,7 +80,12 @@ def describe_tables(right_tables: DataFrame, right_columns: DataFrame) -> DataFr
 
 
 def import_profiles(lines: DataFrame, store: Store) -> DataFrame:
-    """Store the clean rows of exported profiles per side, and the rest in ``quarantined_lines``."""
+    """Parse the lines of exported profiles, and :func:`publish_profiles`."""
     with cached(profile_exports.parse_lines(lines)) as parsed:
-        store.report("quarantined_lines", profile_exports.bad_lines(parsed).distinct())
-        return publish_sides(profile_exports.clean_rows(parsed), store)
+        return publish_profiles(parsed, store)
+
+
+def publish_profiles(parsed: DataFrame, store: Store) -> DataFrame:
+    """Store the clean rows of parsed lines per side, and the rest in ``quarantined_lines``."""
+    store.report("quarantined_lines", profile_exports.bad_lines(parsed).distinct())
+    return publish_sides(profile_exports.clean_rows(parsed), store)

@@ -11,7 +11,7 @@ from templatelens.sources.profile_exports import COLUMN_KEY
 from templatelens.sources.store import Store
 from templatelens.warehouses import profiles
 from templatelens.warehouses.catalogs import PAIR_KEY, Warehouse, compare_by_name
-from templatelens.warehouses.date_columns import profile_targets
+from templatelens.warehouses.date_columns import date_column_pairs, profile_targets
 from templatelens.warehouses.profiles import BY_DAY, BY_TIMESTAMP
 from templatelens.warehouses.rows import both_sides
 
@@ -23,23 +23,12 @@ def reconcile(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
     ``comparison_by_timestamp`` and ``comparison_by_day``, and checks the key of each.
     """
 
-    def publish_comparison(name: str, profile: DataFrame, grain: str) -> DataFrame:
-        compared = profiles.compare_sides(profile, grain)
-        return store.publish(name, compared, profiles.comparison_key(grain))
-
     def compare_contents() -> DataFrame:
         best = profile_targets(left, right).where("is_best")
         chosen = store.publish("chosen_date_columns", best, COLUMN_KEY)
-        profile = publish_sides(
-            profiles.profile_rows(both_sides(left.rows, right.rows), chosen), store
-        )
-        daily = profiles.sum_counts(profile, BY_DAY)
-        by_day, _ = run_concurrently(
-            store.spark,
-            lambda: publish_comparison("comparison_by_day", daily, BY_DAY),
-            lambda: publish_comparison("comparison_by_timestamp", profile, BY_TIMESTAMP),
-        )
-        return by_day
+        rows = both_sides(left.rows, right.rows)
+        profile = profiles.profile_rows(rows, chosen, targets_are_stored=True)
+        return _publish_counts(profile, store)[0]
 
     by_day, _ = run_concurrently(
         store.spark,
@@ -49,6 +38,59 @@ def reconcile(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
     return by_day
 
 
+def reconcile_all_columns(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
+    """Reconcile on every common date column, and return each column's verdict.
+
+    It replaces ``date_column_pairs``, both profiles, both comparisons and ``column_verdicts``, and
+    checks the key of each. The gap of a day or value is the greatest among its pairs of schemas.
+    The verdict is ``days_differ``, ``times_differ`` if only times of day do, or ``equal``.
+    """
+
+    def compare_contents() -> list[DataFrame]:
+        rows = both_sides(left.rows, right.rows)
+        return _publish_counts(profiles.profile_rows(rows, profile_targets(left, right)), store)
+
+    pairs, column = date_column_pairs(left, right), ["table_name", "column_name"]
+    (by_day, by_value), _ = run_concurrently(
+        store.spark,
+        compare_contents,
+        lambda: store.publish("date_column_pairs", pairs, [*PAIR_KEY, "column_name"]),
+    )
+
+    def per_column(rows: DataFrame, **totals: str) -> DataFrame:
+        return rows.groupBy(*column).agg(*map(F.expr, named(**totals)))
+
+    sizes = per_column(
+        store.table("left_profile").read().unionByName(store.table("right_profile").read()),
+        is_best="any(is_best)",
+        left_total="sum(IF(side = 'left', row_count, 0))",
+        right_total="sum(IF(side = 'right', row_count, 0))",
+    )
+    days = per_column(
+        _gaps(by_day, BY_DAY),
+        day_count="count(*)",
+        mismatch_days="count_if(gap > 0)",
+        day_gap="sum(gap)",
+        first_mismatch_day="min(IF(gap > 0, value_day, NULL))",
+        last_mismatch_day="max(IF(gap > 0, value_day, NULL))",
+    )
+    values = per_column(
+        _gaps(by_value, BY_TIMESTAMP),
+        value_count="count(*)",
+        mismatch_values="count_if(gap > 0)",
+        value_gap="sum(gap)",
+    )
+    verdict = """CASE WHEN mismatch_days > 0 THEN 'days_differ'
+        WHEN mismatch_values > 0 THEN 'times_differ' ELSE 'equal' END"""
+    span = ("first_mismatch_day", "last_mismatch_day")
+    verdicts = (
+        sizes.join(days, column)
+        .join(values, column)
+        .selectExpr(f"* EXCEPT ({', '.join(span)})", *span, *named(verdict=verdict))
+    )
+    return store.publish("column_verdicts", verdicts, column)
+
+
 def publish_sides(profile: DataFrame, store: Store, check_keys: bool = True) -> DataFrame:
     """Store a profile as ``left_profile`` and ``right_profile``, and return both as stored.
 
@@ -94,11 +136,7 @@ def reload_ranges(by_day: DataFrame) -> DataFrame:
     A day's gap is the greatest among its pairs of schemas, so those do not add up.
     """
     column = ["table_name", "column_name"]
-    gaps = (
-        by_day.where("abs_diff > 0 AND value_day IS NOT NULL")
-        .groupBy(*column, BY_DAY)
-        .agg(F.max("abs_diff").alias("gap"))
-    )
+    gaps = _gaps(by_day.where("abs_diff > 0 AND value_day IS NOT NULL"), BY_DAY)
     totals = named(
         first_day="min(value_day)",
         last_day="max(value_day)",
@@ -109,3 +147,22 @@ def reload_ranges(by_day: DataFrame) -> DataFrame:
     return (
         with_run(gaps, column, BY_DAY).groupBy(*column, "run").agg(*map(F.expr, totals)).drop("run")
     )
+
+
+def _publish_counts(profile: DataFrame, store: Store) -> list[DataFrame]:
+    """Store a profile by timestamp, and its comparisons by day and by timestamp."""
+
+    def publish(name: str, counts: DataFrame, grain: str) -> DataFrame:
+        compared = profiles.compare_sides(counts, grain)
+        return store.publish(name, compared, profiles.comparison_key(grain))
+
+    stored = publish_sides(profile, store)
+    return run_concurrently(
+        store.spark,
+        lambda: publish("comparison_by_day", profiles.sum_counts(stored, BY_DAY), BY_DAY),
+        lambda: publish("comparison_by_timestamp", stored, BY_TIMESTAMP),
+    )
+
+
+def _gaps(compared: DataFrame, grain: str) -> DataFrame:
+    return compared.groupBy("table_name", "column_name", grain).agg(F.max("abs_diff").alias("gap"))
