@@ -1,27 +1,39 @@
 """Work out the value of a setting from values that are already known.
 
-A setting is a literal, a reference such as ``@pipeline().parameters.name``, a ``@concat(...)`` of
-quoted text and references, or text with ``@{...}`` references in it. A *scope* is an array of
-``(key, value)`` whose keys are references in lower case; the first entry for a key counts. Any
-other expression, and any that needs an unknown value, gives null.
+A setting is a literal, a formula after ``@``, or text with ``@{...}`` formulas in it; an expression
+object stands for the text that it holds. Formulas nest to any depth. They consist of quoted text,
+references such as ``pipeline().parameters.name``, members of objects, ``concat``, ``toUpper``,
+``toLower`` and ``createArray``. Anything else is unknown, as is all that is built from it.
+
+Settings and values are JSON nodes, and null is unknown. A *scope* is an array of ``(key, value)``
+whose keys are references in lower case; the first entry for a key counts.
 """
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.json_documents import parse_document
+from templatelens.functions.arrays import flat_map
 from templatelens.functions.sql import let, literal, struct
 from templatelens.functions.text import fold, matches
 
-_CONCAT = r"(?is)\A\s*concat\s*\((.*)\)\s*\z"
-_ARGUMENT = r"(?:'[^']*+'|[^,']++)++"
-_INTERPOLATED_PART = r"(?s)@\{[^}]*+\}|(?:[^@]++|@(?!\{[^}]*+\}))++"
-_WHITE_SPACE = " \t\r\n"
+# How the keys of a scope begin.
+PARAMETER = "pipeline().parameters."
+GLOBAL = "pipeline().globalparameters."
+DATASET = "dataset()."
+VARIABLE = "variables."
+NO_SCOPE = "CAST(array() AS array<struct<key: string, value: string>>)"
+
+_INTERPOLATION = r"@\{(?:'[^']*+'|[^}']++)*+\}"
+_PART = rf"{_INTERPOLATION}|(?:[^@]++|(?!{_INTERPOLATION})@)++"
+_MEMBER = r"\s*+\.\s*+\w++"
+_REFERENCE = rf"pipeline\(\s*+\){_MEMBER}{_MEMBER}|dataset\(\s*+\){_MEMBER}|item\(\s*+\)"
+_TOKEN = rf"(?iU)(?:'[^']*+')++|{_REFERENCE}|\w++\s*+\(|\.\s*+\w++|\w++|\S"
+_NO_VALUES = "CAST(array() AS array<string>)"
 
 
-def setting_text(node: str) -> str:
-    """The text of a setting: what an expression object holds, or else the node's own value."""
-    wrapped = json.read(node, type=json.scalar_at("type"), text=json.scalar_at("value"))
-    text = f"IF({matches('_wrapped.type', 'Expression')}, _wrapped.text, {json.value(node)})"
-    return let("_wrapped", wrapped, text)
+def unwrapped(setting: str) -> str:
+    """The node that an expression object holds, or else the setting itself."""
+    wrapped = json.read(setting, type=json.scalar_at("type"), node=json.node_at("value"))
+    is_expression = matches("_wrapped.type", "Expression")
+    return let("_wrapped", wrapped, f"IF({is_expression}, _wrapped.node, {setting})")
 
 
 def is_dynamic(text: str) -> str:
@@ -29,49 +41,97 @@ def is_dynamic(text: str) -> str:
     return f"({text} RLIKE '^@[^@]|@[{{]' OR startswith({text}, '[parameters('))"
 
 
-def evaluate(text: str, scope: str) -> str:
-    """The value of a setting's text in ``scope``."""
-    parts = f"""IF({text} RLIKE '^@[^{{]',
-        array(concat('@{{', substr({text}, 2), '}}')),
-        regexp_extract_all({text}, {literal(_INTERPOLATED_PART)}, 0))"""
-    expression = "substr(_part, 3, length(_part) - 3)"
-    listed = f"regexp_replace({expression}, {literal(_CONCAT)}, '$1')"
-    arguments = f"""transform(
-        regexp_extract_all({listed}, {literal(_ARGUMENT)}, 0),
-        _term -> btrim(_term, {literal(_WHITE_SPACE)}))"""
-    quote, two_quotes = literal("'"), literal("''")
-    term = f"""IF(startswith(_term, {quote}),
-        replace(substr(_term, 2, length(_term) - 2), {two_quotes}, {quote}),
-        get(filter({scope}, _entry -> _entry.key = lower(_term)), 0).value)"""
-    values = f"""flatten(transform({parts}, _part -> IF(_part LIKE '@{{%}}',
-        transform({arguments}, _term -> {term}), array(_part))))"""
-    return f"""CASE
-        WHEN startswith({text}, '[parameters(') THEN NULL
-        WHEN startswith({text}, '@@') OR startswith({text}, '[[') THEN substr({text}, 2)
-        WHEN {is_dynamic(text)} THEN aggregate({values}, '', (_all, _one) -> concat(_all, _one))
-        ELSE {text} END"""
-
-
-def bind(prefix: str, settings: str, scope: str) -> str:
-    """Evaluate ``(name, text)`` settings in ``scope``, into a scope of ``<prefix><name>`` keys."""
+def evaluate(setting: str, scope: str, gap: str = "NULL") -> str:
+    """The value of an :func:`unwrapped` setting in ``scope``.
+
+    With a ``gap``, that text stands in for each unknown piece of a concatenation.
+    """
+    part = f"""IF(_part RLIKE {literal(rf"^{_INTERPOLATION}\z")} OR _is_formula,
+        {_formula("substr(_part, 3, length(_part) - 3)", scope, gap)}, {json.of_text("_part")})"""
+    parts = f"""IF(_is_formula, array(concat('@{{', substr(_text, 2), '}}')),
+        regexp_extract_all(_text, {literal(_PART)}, 0))"""
+    value = f"IF(_is_formula, _values[0], {_concat('_values', gap)})"
+    value = let("_values", f"transform({parts}, _part -> {part})", value)
+    chosen = f"""CASE
+        WHEN startswith(_text, '[parameters(') THEN NULL
+        WHEN left(_text, 2) IN ('@@', '[[') THEN {json.of_text("substr(_text, 2)")}
+        WHEN {is_dynamic("_text")} THEN {let("_is_formula", "_text RLIKE '^@[^{]'", value)}
+        ELSE {setting} END"""
+    return let("_text", json.scalar(setting), chosen)
+
+
+def bind(prefix: str, settings: str, scope: str = NO_SCOPE) -> str:
+    """Evaluate ``(name, setting)`` pairs in ``scope``, into a scope of ``<prefix><name>`` keys."""
     entry = struct(
-        key=f"concat({literal(prefix)}, {fold('_setting.name')})",
-        value=evaluate("_setting.text", scope),
+        key=f"concat({literal(prefix)}, {fold('_pair.name')})",
+        value=evaluate("_pair.setting", scope),
     )
-    return f"transform({settings}, _setting -> {entry})"
+    return f"transform({settings}, _pair -> {entry})"
 
 
-def item_scopes(items: str) -> str:
-    """One scope per element of the JSON array ``items``, defining ``item()`` and its fields.
+def loop_scopes(loops: str, scope: str) -> str:
+    """One scope for each turn of nested loops over the settings ``loops``, outermost first.
 
-    If the items are unknown there is a single scope that defines nothing.
+    A loop over anything but a known array turns once, with an unknown ``item()``.
     """
-    field = struct(key=f"concat('item().', {fold('_field.key')})", value=json.value("_field.value"))
-    whole = struct(key="'item()'", value=json.value("_node"))
-    scope = f"array_append(transform({json.members('_node')}, _field -> {field}), {whole})"
-    scopes = f"transform({json.elements('_items')}, _node -> {scope})"
-    return let(
-        "_items",
-        let("_text", items, parse_document("_text")),
-        f"IF({json.is_array('_items')}, {scopes}, array(array()))",
-    )
+    items = f"IF({json.is_array('_list')}, {json.elements('_list')}, array(NULL))"
+    inner = f"array_prepend(_outer, {struct(key=literal('item()'), value='_item')})"
+    turns = let("_list", evaluate("_loop", "_outer"), f"transform({items}, _item -> {inner})")
+    start = f"CAST(array({scope}) AS array<array<struct<key: string, value: string>>>)"
+    entered = flat_map("_scopes", "_outer", turns)
+    return f"aggregate({loops}, {start}, (_scopes, _loop) -> {entered})"
+
+
+def _formula(text: str, scope: str, gap: str) -> str:
+    """Fold over the tokens with a stack of the open calls, each with its arguments so far.
+
+    ``_top`` is the innermost call, and ``last`` is 0 until its current argument has a value.
+    """
+
+    def call(name: str, values: str, last: str) -> str:
+        return struct(name=name, values=values, last=last)
+
+    def with_value(frame: str, value: str) -> str:
+        return call(f"{frame}.name", f"array_append({frame}.values, {value})", "1")
+
+    def look_up(key: str) -> str:
+        return f"get(filter({scope}, _entry -> _entry.key = {key}), 0).value"
+
+    only = f"IF(size(_top.values) = 1, {json.scalar('_top.values[0]')}, NULL)"
+    elements = f"transform(_top.values, _value -> {json.embedded('_value')})"
+    result = f"""CASE _top.name
+        WHEN 'concat(' THEN {_concat("_top.values", gap)}
+        WHEN 'toupper(' THEN {json.of_text(f"upper({only})")}
+        WHEN 'tolower(' THEN {json.of_text(f"lower({only})")}
+        WHEN 'variables(' THEN {look_up(f"concat('{VARIABLE}', {fold(only)})")}
+        WHEN 'createarray(' THEN IF(exists(_top.values, _value -> _value IS NULL),
+            NULL, concat('[', array_join({elements}, ','), ']'))
+        END"""
+    quoted = f"replace(substr(_token, 2, length(_token) - 2), {literal("''")}, {literal("'")})"
+    operand = f"IF(_token LIKE {literal("'%'")}, {json.of_text(quoted)}, {look_up('_word')})"
+    members = let("_object", "element_at(_top.values, -1)", json.members("_object"))
+    member = f"get(filter({members}, _m -> concat('.', {fold('_m.key')}) = _word), 0).value"
+    replaced = f"array_append(slice(_top.values, 1, size(_top.values) - 1), {member})"
+    below = "slice(_stack, 1, size(_stack) - 1)"
+    step = f"""CASE
+        WHEN _word = ')' THEN IF(size(_stack) > 1 AND (_top.last = 1 OR size(_top.values) = 0),
+            array_append(slice(_stack, 1, size(_stack) - 2),
+                {with_value("element_at(_stack, -2)", result)}), NULL)
+        WHEN _top.last = 1 THEN CASE
+            WHEN _word = ',' THEN array_append({below}, {call("_top.name", "_top.values", "0")})
+            WHEN _word LIKE '._%' THEN array_append({below}, {call("_top.name", replaced, "1")}) END
+        WHEN _word LIKE '%(' THEN array_append(_stack, {call("_word", _NO_VALUES, "0")})
+        WHEN _word <> ',' THEN array_append({below}, {with_value("_top", operand)})
+        END"""
+    step = let("_word", r"lower(regexp_replace(_token, '\\s', ''))", step)
+    start = f"array({call("''", _NO_VALUES, '0')})"
+    return f"""aggregate(
+        regexp_extract_all({text}, {literal(_TOKEN)}, 0),
+        CAST({start} AS array<struct<name: string, values: array<string>, last: int>>),
+        (_stack, _token) -> {let("_top", "element_at(_stack, -1)", step)},
+        _stack -> IF(size(_stack) = 1, get(_stack[0].values, 0), NULL))"""
+
+
+def _concat(values: str, gap: str) -> str:
+    piece = f"coalesce({json.scalar('_value')}, {gap})"
+    return json.of_text(f"aggregate({values}, '', (_all, _value) -> concat(_all, {piece}))")

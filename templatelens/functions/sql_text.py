@@ -1,48 +1,52 @@
-"""Find the tables that a piece of SQL reads and writes, by pattern and without parsing it.
+"""Find the tables that a piece of SQL reads and writes, without parsing it.
 
-Comments and string literals are blanked out first, so SQL that is assembled in strings at run
-time is not seen. Common table expressions, aliases, table functions, variables and temporary
-tables are not tables, and a name with a run-time expression in it is not known; all are left out.
+The text is cut into tokens, and one fold over them tracks, for every open parenthesis, whether a
+list of tables is being read. Comments and string literals are blanked out first, so SQL that is
+assembled in strings at run time is not seen. Common table expressions, aliases, table functions,
+variables and temporary tables are not tables, and a name with a :data:`GAP` in it is not known;
+all are left out.
 """
 
-from templatelens.functions.sql import let, literal, struct
+from templatelens.functions.sql import let, literal, literals, struct
 from templatelens.functions.text import fold
 
+# Stands for a part of the text that is known only at run time.
+GAP = "_@unknown@_"
+
 _QUOTED = r'\[(?:[^\]]++|\]\])*+\]|"(?:[^"]++|"")*+"'
 _WORD = r"[\p{L}_][\p{L}\p{M}\p{N}_$#@]*+"
 _IDENTIFIER = rf"(?:{_QUOTED}|{_WORD})"
-_NAME = rf"{_IDENTIFIER}(?:\s*+\.[\s.]*+{_IDENTIFIER})*+(?!\s*+\.)"
+_NAME = rf"[#@]*+{_IDENTIFIER}(?:\s*+\.[\s.]*+{_IDENTIFIER})*+"
 _PIECE = rf"\.\s*+({_IDENTIFIER}?)"
-
-# Parentheses with their contents, nested up to this depth.
-_PARENTHESES = r"\([^()]*+\)"
-for _ in range(8):
-    _PARENTHESES = rf"\((?:[^()]++|{_PARENTHESES})*+\)"
-
-# Words that can follow a table in a statement, and so are neither a table nor an alias.
-_KEYWORD = r"""(?:AS|BEGIN|CROSS|DECLARE|DELETE|ELSE|END|EXCEPT|EXEC|EXECUTE|FOR|FROM|FULL|GROUP
-    |HAVING|IF|INNER|INSERT|INTERSECT|INTO|JOIN|LATERAL|LEFT|LIMIT|MERGE|ON|OPTION|ORDER|OUTER
-    |OUTPUT|QUALIFY|RIGHT|SELECT|SET|TRUNCATE|UNION|UPDATE|USING|VALUES|WHEN|WHERE|WITH)\b"""
-_TABLE = rf"(?!{_KEYWORD}){_NAME}"
-_HINT = r"\(\s*+(?:NOLOCK|READPAST|READUNCOMMITTED|TABLOCKX?|HOLDLOCK|UPDLOCK|INDEX)\b"
-_NOT_CALLED = rf"(?:(?!\s*+\()|(?=\s*+{_HINT}))"
-_ALIAS = rf"\s*+(?:AS\b\s*+)?+(?!{_KEYWORD})({_IDENTIFIER})"
-_OPTIONS = rf"(?:\s*+(?:WITH\s*+)?+{_PARENTHESES})?+"
-_SOURCE = rf"(?:[#@]*+{_TABLE}|{_PARENTHESES}){_OPTIONS}(?:{_ALIAS})?+{_OPTIONS}"
-_TOP = r"(?:TOP\s*+\([^()]*+\)\s*+(?:PERCENT\b\s*+)?+)?+"
-
-# Words that are followed by a table being written. DELETE is apart since it may bring a FROM.
-_DELETE = rf"\bDELETE\b\s*+{_TOP}(?:FROM\b)?+"
-_WRITE = rf"""(?:{_DELETE}|\b(?:INSERT|MERGE|UPDATE)\b\s*+{_TOP}(?:OVERWRITE\b\s*+)?+(?:INTO\b)?+
-    |\bINTO\b|\bTABLE\b(?:\s++IF\s++(?:NOT\s++)?+EXISTS\b)?+)"""
-
-# Uses of FROM that introduce no table to read.
-_OTHER_FROM = rf"""{_DELETE}|\bDISTINCT\s++FROM\b|\bFETCH\s++(?:\w++\s++)?FROM\b
-    |\b(?:EXTRACT|TRIM|SUBSTRING)\s*+\([^()]*?\bFROM\b"""
-
-_NOISE = rf"(?s)({_QUOTED})|--[^\n]*+|/\*.*?(?:\*/|\z)|'[^']*+'"
-_RUN_TIME_VALUE = r"@\{[^}]*+\}"
-_UNKNOWN = "_@unknown@_"
+_TOKEN = rf"{_NAME}|\w++|\S"
+
+_INERT = r"--[^\n]*+|'[^']*+'"
+_COMMENT_START = r"/\*(?:[^*/]++|\*(?!/)|/(?!\*))*+"
+_FLAT_COMMENT = rf"{_COMMENT_START}(?:\*/|\z)"
+_OUTER_COMMENT_START = rf"{_COMMENT_START}(?=/\*)"
+_FIRST_INNER_COMMENT = (
+    rf"\A((?:{_QUOTED}|{_INERT}|{_FLAT_COMMENT}|[^/]|/(?!\*))*+(?:{_OUTER_COMMENT_START})++)"
+    + _FLAT_COMMENT
+)
+_NOISE = rf"(?i)({_QUOTED})|{_INERT}|{_FLAT_COMMENT}|\bTOP\s*+\([^()]*+\)(?:\s*+PERCENT\b)?+"
+_DEFINITION = (
+    rf"(?i)(?:\bWITH\b(?:\s++RECURSIVE\b)?+|,)\s*+({_IDENTIFIER})\s*+(?:\([^()]*+\))?+\s*+AS\s*+\("
+    rf"|{_QUOTED}"
+)
+
+# SQL keywords by their effect. These are followed by a table that is written:
+_WRITING = "DELETE INSERT INTO MERGE TABLE TRUNCATE UPDATE".split()
+# These may stand between such a keyword and its table:
+_FILLERS = "ALL EXISTS IF NOT OVERWRITE".split()
+# These end a list of tables:
+_CLAUSES = """ALTER BEGIN CREATE DECLARE DROP EXCEPT EXEC EXECUTE GROUP HAVING INTERSECT LIMIT
+    OPTION ORDER OUTPUT QUALIFY RETURNING SELECT SET UNION VALUES WHERE WINDOW""".split()
+# These can also follow a table, and so are neither a table nor an alias:
+_CONNECTIVES = """CROSS ELSE END FOR FROM FULL INNER JOIN LATERAL LEFT ON OUTER RIGHT USING WHEN
+    WITH""".split()
+# Functions with FROM among their arguments, and table hints that look like arguments:
+_FUNCTIONS_WITH_FROM = "EXTRACT OVERLAY SUBSTRING TRIM".split()
+_HINTS = "HOLDLOCK INDEX NOLOCK READPAST READUNCOMMITTED TABLOCK TABLOCKX UPDLOCK".split()
 
 
 def table_references(sql: str) -> str:
@@ -50,25 +54,15 @@ def table_references(sql: str) -> str:
 
     ``access`` is ``read`` or ``write``. Names are folded, and null where they are left out.
     """
-    written = _find("_sql", rf"{_WRITE}\s*+({_TABLE})")
-    read = _find("_sql", rf"{_OTHER_FROM}|\b(?:FROM|JOIN|USING)\b\s*+({_TABLE}){_NOT_CALLED}")
-    lists = _find("_sql", rf"{_OTHER_FROM}|\bFROM\b(?=\s*+((?:{_SOURCE}\s*+,\s*+)++{_SOURCE}))")
-    listed = _find("_lists", rf"{_PARENTHESES}|,\s*+({_TABLE}){_NOT_CALLED}")
-    defined = _find(
-        "_sql", rf"(?:\bWITH\b(?:\s++RECURSIVE\b)?+|,)\s*+({_IDENTIFIER}){_OPTIONS}\s*+AS\s*+\("
+    sources = "filter(_found, _f -> _f.access = 'read' AND _f.alias = upper(_one.text))"
+    target = f"coalesce(IF(_one.access = 'write', get({sources}, 0).text, NULL), _one.text)"
+    pieces = f"regexp_extract_all(concat('.', _name), {literal(_PIECE)}, 1)"
+    mention = struct(
+        access="_one.access", text="_name", pieces=f"transform({pieces}, _p -> {_unquote('_p')})"
     )
-    aliased = _find("_sql", rf"\b(?:FROM|JOIN)\b\s*+([#@]*+{_TABLE}{_ALIAS})")
-    table_and_alias = literal(rf"(?i)\A([#@]*+{_NAME})\s*+(?:AS\b\s*+)?+({_IDENTIFIER})")
-    alias = struct(
-        name=f"lower(regexp_extract(_found, {table_and_alias}, 2))",
-        table=f"regexp_extract(_found, {table_and_alias}, 1)",
-    )
-    target = "coalesce(get(filter(_aliases, _a -> _a.name = lower(_name)), 0).table, _name)"
-    mentions = f"""concat(
-        transform({written}, _name -> {_mention("write", target)}),
-        transform(concat({read}, {listed}), _name -> {_mention("read", "_name")}))"""
+    mentions = f"transform(_found, _one -> {let('_name', target, mention)})"
     is_table = f"""NOT (
-        _m.text RLIKE '^[#@]' OR contains(_m.pieces[size(_m.pieces) - 1], {literal(_UNKNOWN)})
+        _m.text RLIKE '^[#@]' OR contains(_m.pieces[size(_m.pieces) - 1], {literal(GAP)})
         OR size(_m.pieces) = 1 AND array_contains(_defined, _m.pieces[0]))"""
     reference = struct(
         access="_m.access",
@@ -76,29 +70,74 @@ def table_references(sql: str) -> str:
         table_schema=_piece(-2),
         table_name=_piece(-1),
     )
+    defined = f"array_remove(regexp_extract_all(_sql, {literal(_DEFINITION)}, 1), '')"
     found = f"array_distinct(transform(filter({mentions}, _m -> {is_table}), _m -> {reference}))"
-    found = let("_lists", f"array_join({lists}, ' ')", found)
-    found = let("_aliases", f"transform({aliased}, _found -> {alias})", found)
-    found = let("_defined", f"transform({defined}, _found -> {_unquote('_found')})", found)
+    found = let("_found", f"array_distinct({_named_tables()})", found)
+    found = let("_defined", f"transform({defined}, _p -> {_unquote('_p')})", found)
+    found = let("_words", "transform(_tokens, _token -> upper(_token))", found)
+    found = let("_tokens", f"regexp_extract_all(_sql, {literal(_TOKEN)}, 0)", found)
     return let("_sql", _without_noise(sql), found)
 
 
 def _without_noise(sql: str) -> str:
-    known = f"regexp_replace({sql}, {literal(_RUN_TIME_VALUE)}, {literal(_UNKNOWN)})"
-    return f"regexp_replace({known}, {literal(_NOISE)}, '$1 ')"
+    """Comments nest, so the inner ones are taken out first, one at a time."""
+    nestings = f"regexp_extract_all({sql}, {literal(_OUTER_COMMENT_START)}, 0)"
+    flatter = f"regexp_replace(_text, {literal(_FIRST_INNER_COMMENT)}, '$1 ')"
+    flat = f"aggregate({nestings}, {sql}, (_text, _nesting) -> {flatter})"
+    return f"regexp_replace({flat}, {literal(_NOISE)}, '$1 ')"
 
 
-def _find(sql: str, pattern: str) -> str:
-    """The first group of every match of ``pattern`` that does not start within a quoted name."""
-    one_line = "".join(line.strip() for line in pattern.splitlines())
-    return f"array_remove(regexp_extract_all({sql}, {literal(f'(?i){one_line}|{_QUOTED}')}, 1), '')"
+def _named_tables() -> str:
+    """The ``(access, text, alias)`` of every name among ``_tokens`` that stands for a table.
 
+    ``lists`` has an entry for the statement and each open parenthesis: the access of the list of
+    tables that is being read there, if any. ``due`` is the access of a table that comes next.
+    """
 
-def _mention(access: str, name: str) -> str:
-    pieces = f"regexp_extract_all(concat('.', {name}), {literal(_PIECE)}, 1)"
-    return struct(
-        access=literal(access), text=name, pieces=f"transform({pieces}, _p -> {_unquote('_p')})"
+    def word(offset: int) -> str:
+        return f"coalesce(get(_words, _i + {offset}), '')"
+
+    def among(offset: int, words: list[str]) -> str:
+        return f"{word(offset) if offset else '_word'} IN ({literals(words)})"
+
+    def state(lists: str = "_s.lists", due: str = "NULL", found: str = "_s.found") -> str:
+        return struct(lists=lists, due=f"string({due})", found=found)
+
+    def listing(access: str) -> str:
+        return f"array_append(slice(_s.lists, 1, size(_s.lists) - 1), string({access}))"
+
+    current = "element_at(_s.lists, -1)"
+    source = "nullif(_s.due, 'write')"
+    opened = f"IF({among(-1, _FUNCTIONS_WITH_FROM)}, 'function', {source})"
+    is_other_from = f"""_word = 'FROM' AND ({current} = 'function' OR {word(-1)} = 'DISTINCT'
+        OR 'FETCH' IN ({word(-1)}, {word(-2)}))"""
+    is_other_write = f"{among(-1, ['FOR', 'ON'])} OR {among(1, ['STATISTICS', '('])}"
+    lists_targets = f"_word = 'TRUNCATE' OR _word = 'TABLE' AND {among(-1, ['DROP', 'TRUNCATE'])}"
+    is_call = f"_s.due = 'read' AND {word(1)} = '(' AND NOT {among(2, _HINTS)}"
+    is_table = f"""_s.due IS NOT NULL AND _word RLIKE {literal(f"^{_NAME}")}
+        AND NOT ({among(0, _CONNECTIVES)} OR {is_call})"""
+    table = struct(
+        access="_s.due", text="_tokens[_i]", alias=f"IF({word(1)} = 'AS', {word(2)}, {word(1)})"
     )
+    step = f"""CASE
+        WHEN _word = '(' THEN {state(f"array_append(_s.lists, {opened})", source)}
+        WHEN _word = ')' THEN {state("slice(_s.lists, 1, greatest(size(_s.lists) - 1, 1))")}
+        WHEN _word = ',' THEN {state(due=f"nullif({current}, 'function')")}
+        WHEN _word = ';' THEN {state("array(string(NULL))")}
+        WHEN _s.due = 'write' AND {among(0, [*_FILLERS, "FROM"])} THEN _s
+        WHEN {is_other_from} THEN {state()}
+        WHEN _word IN ('FROM', 'JOIN') OR _word = 'USING' AND {word(1)} <> '('
+            THEN {state(listing("'read'"), "'read'")}
+        WHEN {among(0, _WRITING)} THEN IF({is_other_write},
+            {state()}, {state(listing(f"IF({lists_targets}, 'write', NULL)"), "'write'")})
+        WHEN {among(0, _CLAUSES)} OR _word = 'FOR' AND {among(1, ["JSON", "XML"])}
+            THEN {state(listing("NULL"))}
+        WHEN {is_table} THEN {state(found=f"array_append(_s.found, {table})")}
+        ELSE {state()} END"""
+    start = """CAST(struct(array(NULL), NULL, array()) AS struct<lists: array<string>, due: string,
+        found: array<struct<access: string, text: string, alias: string>>>)"""
+    places = "transform(_words, (_word, _i) -> _i)"
+    return f"aggregate({places}, {start}, (_s, _i) -> {let('_word', '_words[_i]', step)}).found"
 
 
 def _unquote(piece: str) -> str:
@@ -111,4 +150,4 @@ def _unquote(piece: str) -> str:
 
 def _piece(position_from_end: int) -> str:
     piece = f"try_element_at(_m.pieces, {position_from_end})"
-    return f"IF({piece} = '' OR contains({piece}, {literal(_UNKNOWN)}), NULL, {piece})"
+    return f"IF({piece} = '' OR contains({piece}, {literal(GAP)}), NULL, {piece})"

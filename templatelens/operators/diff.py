@@ -7,8 +7,10 @@ row that one side lacks counts as all null there.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from templatelens.functions.sql import identifier, literals, named, struct
+from templatelens.functions.arrays import flat_map
+from templatelens.functions.sql import identifier, let, literals, named, struct
 from templatelens.functions.text import fold
 from templatelens.functions.times import format_millis, round_to_millis
 
@@ -19,40 +21,60 @@ CHANGED = "COL_DIFF"
 
 
 def diff_tables(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The differing cells of two tables, over the columns that both have.
-
-    Gives ``(row_key, diff_type, column_name, left_value, right_value)``, where ``row_key`` is the
-    array of the folded key values. Rows with a repeated key are compared each with each.
-    """
+    """The :func:`differing_cells` of two tables, over the columns that both have."""
     if not key:
         raise ValueError("tables can only be compared by a key")
     shared = [column for column in left.columns if column in right.columns and column not in key]
 
-    def records(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(
-            f"{key_texts(rows, key)} AS row_key", f"{texts(rows, shared)} AS {side}_values"
-        )
+    def records(rows: DataFrame, is_left: bool) -> DataFrame:
+        return rows.selectExpr(f"{is_left} AS is_left", *as_record(rows, key, shared))
+
+    both = records(left, True).union(records(right, False))
+    return differing_cells(both, [], f"array({literals(shared)})")
 
-    return (
-        records(left, "left")
-        .join(records(right, "right"), "row_key", "full")
-        .selectExpr("row_key", *differences(f"array({literals(shared)})"))
-    )
 
+def as_record(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Select-list entries that give any table one form: ``spelled_key`` and ``cells`` as text."""
+    return named(spelled_key=texts(rows, key), cells=texts(rows, columns))
 
-def differences(names: str) -> list[str]:
-    """Select-list entries that expand ``left_values`` and ``right_values`` into differing cells.
 
-    Both are arrays in the order of the array ``names``, or null for a missing row.
+def differing_cells(records: DataFrame, within: Sequence[str], names: str) -> DataFrame:
+    """Pair the records that are ``is_left`` with the others, in a single shuffle.
+
+    Keys that are exactly equal pair first. The remaining rows pair by folded key, each with each.
+    ``names`` is the array of the cells' names. Gives the columns ``within``, the folded ``row_key``
+    as an array, ``diff_type``, ``column_name``, ``left_value`` and ``right_value``.
     """
-    cell = struct(
-        column_name="string(name)", left_value="left_values[i]", right_value="right_values[i]"
+
+    def crosswise(lefts: str, rights: str) -> str:
+        pair = struct(old="l.cells", new="r.cells")
+        return flat_map(lefts, "l", f"transform({rights}, r -> {pair})")
+
+    def remaining(own: str, other: str) -> str:
+        rest = f"filter({own}, row -> NOT array_contains({other}.spelled_key, row.spelled_key))"
+        return let("rest", rest, "IF(size(rest) > 0, rest, array(NULL))")
+
+    versions = named(
+        lefts="collect_list(IF(is_left, struct(spelled_key, cells), NULL))",
+        rights="collect_list(IF(is_left, NULL, struct(spelled_key, cells)))",
     )
+    exact = crosswise("lefts", "filter(rights, r -> r.spelled_key = l.spelled_key)")
+    loose = crosswise(remaining("lefts", "rights"), remaining("rights", "lefts"))
+    cell = struct(column_name="string(name)", left_value="old[i]", right_value="new[i]")
     cells = f"transform({names}, (name, i) -> {cell})"
-    return [
-        *named(diff_type=diff_type("left_values", "right_values")),
-        f"inline(filter({cells}, c -> {differ('c.left_value', 'c.right_value')}))",
-    ]
+    return (
+        records.selectExpr("*", f"transform(spelled_key, part -> {fold('part')}) AS row_key")
+        .groupBy(*within, "row_key")
+        .agg(*map(F.expr, versions))
+        .where("size(lefts) > 1 OR lefts <> rights")
+        .selectExpr("*", f"inline(concat({exact}, {loose}))")
+        .selectExpr(
+            *within,
+            "row_key",
+            *named(diff_type=diff_type("old", "new")),
+            f"inline(filter({cells}, c -> {differ('c.left_value', 'c.right_value')}))",
+        )
+    )
 
 
 def diff_type(left_row: str, right_row: str) -> str:

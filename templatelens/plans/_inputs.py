@@ -6,15 +6,18 @@ from templatelens.sources.tables import read_table, spread
 from templatelens.templates.documents import current_templates, sound_templates
 from templatelens.warehouses.catalogs import Catalog, Warehouse
 
+# The two families of factories, each with the table of its parameter files.
+SOURCES = {"factory": "parameter_files", "loader": "loader_parameter_files"}
+
 _CATALOG_TABLES = {
     "left": ("left_objects", "left_columns"),
     "right": ("right_tables", "right_columns"),
 }
 
 
-def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All submitted templates, unparsed."""
-    return spread(read_table(spark, data_dir, "factory_templates"), "template_id")
+def submissions(spark: SparkSession, data_dir: str, source: str = "factory") -> DataFrame:
+    """All submitted templates of one of the :data:`SOURCES`, unparsed."""
+    return spread(read_table(spark, data_dir, f"{source}_templates"), "template_id")
 
 
 def sound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,9 @@ def sound(spark: SparkSession, data_dir: str) -> DataFrame:
     return sound_templates(submissions(spark, data_dir))
 
 
-def current(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, *kinds: str, source: str = "factory") -> DataFrame:
     """Each factory's current template with its resources of the given kinds, or of all."""
-    return current_templates(sound(spark, data_dir).drop("parameters"), *kinds)
+    return current_templates(submissions(spark, data_dir, source), *kinds)
 
 
 def catalog(spark: SparkSession, data_dir: str, side: str) -> Catalog:

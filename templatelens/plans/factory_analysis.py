@@ -4,19 +4,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from templatelens.plans._inputs import current, sound, tables
+from templatelens.plans._inputs import SOURCES, current, sound, submissions, tables
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
-from templatelens.templates import dependencies, lineage, sql_lineage, stages, triggers
+from templatelens.templates import (
+    dependencies,
+    lineage,
+    sql_lineage,
+    stages,
+    stored_analysis,
+    table_targets,
+    triggers,
+)
 from templatelens.templates.documents import (
     DATAFLOWS,
     DATASETS,
+    KINDS,
     LINKED_SERVICES,
     TRIGGERS,
     WORKFLOWS,
-    current_templates,
 )
 from templatelens.templates.dynamic_targets import resolve_targets
+from templatelens.templates.importer import TemplateImporter
 from templatelens.templates.run_calendar import run_calendar
 from templatelens.warehouses.catalogs import known_tables
 
@@ -30,7 +39,7 @@ def dataflow_lineage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each data-flow step with its table, the workflows that run it and their triggers."""
-    traced = lineage.dataflow_lineage(current(spark, data_dir))
+    traced = lineage.dataflow_lineage(lineage.shredded(current(spark, data_dir, *KINDS)))
     return Store(spark, output_dir).publish("dataflow_lineage", traced)
 
 
@@ -47,6 +56,35 @@ def copy_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.copy_report(lineage.copy_lineage(current(spark, data_dir)))
 
 
+def copy_file_lineage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the container, folder and file that each copy reads or writes, with its other end."""
+    traced = lineage.copy_file_lineage(current(spark, data_dir, WORKFLOWS, DATASETS))
+    return Store(spark, output_dir).publish("copy_file_lineage", traced)
+
+
+def analyze_imported_templates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import the templates into ``import/``, then analyse the stored tables into ``analysis/``."""
+    folder = Store(spark, output_dir).folder
+    TemplateImporter(Store(spark, f"{folder}/import")).run(submissions(spark, data_dir))
+    return analyze_import(spark, f"{folder}/import", f"{folder}/analysis")
+
+
+def analyze_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the lineage and latest changes of an earlier import, and summarize them per factory."""
+    importer = TemplateImporter(Store(spark, data_dir))
+    return stored_analysis.analyze(importer, Store(spark, output_dir))
+
+
+def check_dataset_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the datasets whose table is gone, and those that can move to the new warehouse."""
+    datasets = current(spark, data_dir, DATASETS, LINKED_SERVICES)
+    return table_targets.check_datasets(datasets, _known_tables(spark, data_dir))
+
+
 def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of which table feeds which, over all factories."""
     return lineage.table_edges(current(spark, data_dir, WORKFLOWS, DATAFLOWS, DATASETS))
@@ -57,16 +95,28 @@ def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.migration_groups(table_lineage_edges(spark, data_dir))
 
 
-def sql_table_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_table_references(spark: SparkSession, data_dir: str, source: str = "factory") -> DataFrame:
     """Find the tables that embedded SQL reads and writes, and whether each warehouse has them."""
-    known = known_tables(*tables(spark, data_dir, "left_objects", "right_tables"))
-    return sql_lineage.sql_table_references(current(spark, data_dir, WORKFLOWS), known)
+    found = sql_lineage.references(current(spark, data_dir, WORKFLOWS, source=source))
+    return sql_lineage.with_matches(found, _known_tables(spark, data_dir))
 
 
-def resolve_dynamic_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_dynamic_targets(
+    spark: SparkSession, data_dir: str, source: str = "factory"
+) -> DataFrame:
     """Follow parameter values from stages and triggers to the tables that datasets stand for."""
-    files = read_table(spark, data_dir, "parameter_files")
-    return resolve_targets(stages.deployments(current_templates(sound(spark, data_dir)), files))
+    files = read_table(spark, data_dir, SOURCES[source])
+    return resolve_targets(stages.deployments(current(spark, data_dir, source=source), files))
+
+
+def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count who reads and writes each table, by dataset or SQL, and find the tables nobody uses."""
+    uses = {}
+    for source, files in SOURCES.items():
+        live = current(spark, data_dir, source=source)
+        deployed = stages.deployments(live, read_table(spark, data_dir, files))
+        uses[source] = (resolve_targets(deployed), sql_lineage.references(live))
+    return table_targets.table_usage(uses, _known_tables(spark, data_dir))
 
 
 def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +150,15 @@ def schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trigger_run_calendar(
-    spark: SparkSession, data_dir: str, first_day: date | None = None, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = None,
+    days: int = 7,
+    source: str = "factory",
 ) -> DataFrame:
-    """List every trigger's runs in UTC, by default for the week after the newest export."""
-    if first_day is None:
-        exports = read_table(spark, data_dir, "factory_templates")
-        (first_day,) = exports.selectExpr("date(max(exported_at)) + 1").first()
-    return run_calendar(current(spark, data_dir, TRIGGERS), first_day or date.today(), days)
+    """List every trigger's runs in UTC, by default for the week after the newest sound export."""
+    return run_calendar(current(spark, data_dir, TRIGGERS, source=source), first_day, days)
+
+
+def _known_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return known_tables(*tables(spark, data_dir, "left_objects", "right_tables"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from templatelens.plans._inputs import sound
+from templatelens.plans._inputs import current, sound
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates import comparison, history, stages
+from templatelens.templates.archive import SnapshotArchive
 
 
 def compare_snapshots(
@@ -24,6 +25,19 @@ def compare_snapshots(
     return comparison.publish_differences(differences, Store(spark, output_dir))
 
 
+def compare_imported_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    left_id: int | None = None,
+    right_id: int | None = None,
+) -> DataFrame:
+    """Store every cell that differs between any two snapshots of an earlier import."""
+    archive = SnapshotArchive(Store(spark, data_dir))
+    differences = comparison.compare_archived(archive, left_id, right_id)
+    return comparison.publish_differences(differences, Store(spark, output_dir))
+
+
 def summarize_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which shredded tables differ between successive templates, and by how much."""
     return comparison.summarize(comparison.compare_successive(sound(spark, data_dir)))
@@ -42,4 +56,4 @@ def resource_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each root parameter's value per stage, and where that value comes from."""
     files = read_table(spark, data_dir, "parameter_files")
-    return stages.effective_parameters(sound(spark, data_dir), files)
+    return stages.effective_parameters(current(spark, data_dir), files)

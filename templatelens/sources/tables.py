@@ -49,6 +49,8 @@ SCHEMAS = {
         review_id bigint, left_schema string, left_name string, right_catalog string,
         right_schema string, right_name string, is_same boolean, reviewed_at timestamp_ntz""",
 }
+SCHEMAS["loader_templates"] = SCHEMAS["factory_templates"]
+SCHEMAS["loader_parameter_files"] = SCHEMAS["parameter_files"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.arrays import first_of_runs, flat_map
+from templatelens.functions.arrays import first_of_runs, flat_map, look_up
 from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, reference_key
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.connections import DATASET_SERVICE
-from templatelens.templates.documents import DATASETS, WORKFLOWS, index_of, of_kind, resources
+from templatelens.templates.documents import (
+    DATASETS,
+    WORKFLOWS,
+    gather,
+    index_of,
+    of_kind,
+    resources,
+)
 
 WORKFLOW_KEY = ("template_id", "workflow")
 
@@ -122,16 +129,14 @@ def activity_references(templates: DataFrame) -> DataFrame:
     datasets = index_of(DATASETS, linked_service=DATASET_SERVICE.or_empty())
     numbering = f"""row_number() OVER (
         PARTITION BY template_id, workflow, {fold("r.activity")}, r.direction ORDER BY position)"""
-    return (
-        resources(templates.selectExpr("*", *named(datasets=datasets)), WORKFLOWS)
-        .selectExpr(*_WORKFLOW, f"posexplode({references}) AS (position, r)")
-        .selectExpr(
-            *WORKFLOW_KEY,
-            "r.activity",
-            "r.direction",
-            *named(reference_no=numbering),
-            "r.* EXCEPT (activity, direction)",
-        )
+    placed = struct(workflow="resource_name", position="position", r="r")
+    rows = f"transform({references}, (r, position) -> {placed})"
+    return gather(templates, WORKFLOWS, rows, datasets=datasets).selectExpr(
+        *WORKFLOW_KEY,
+        "r.activity",
+        "r.direction",
+        *named(reference_no=numbering),
+        "r.* EXCEPT (activity, direction)",
     )
 
 
@@ -210,6 +215,7 @@ def copy_attributes_of(workflow: str) -> str:
 
 def _references(nodes: str, direction: str) -> str:
     name = json.scalar_at("referenceName")
+    dataset = name.then(lambda found: look_up("datasets", reference_key(found)))
     reference = json.read(
         "node",
         activity="own.activity",
@@ -218,7 +224,7 @@ def _references(nodes: str, direction: str) -> str:
         activity_type="own.activity_type",
         reference_name=name,
         reference_type=json.scalar_at("type"),
-        linked_service=name.then(lambda n: f"datasets[{reference_key(n)}].linked_service"),
+        linked_service=dataset.then(lambda found: f"{found}.linked_service"),
         reference_json=json.fragment("node"),
     )
     return f"transform({nodes}, (node, i) -> {reference})"

@@ -91,16 +91,17 @@ def as_ancestor(activity: str, child_count: str) -> str:
 
 
 def at_any_nesting(workflow: str) -> str:
-    """Every activity, as ``(activity, activity_type, node, loop_items)``.
+    """Every activity, as ``(activity, activity_type, nesting_level, node, loops)``.
 
-    A missing name stays null. ``loop_items`` is the node that the innermost loop around the
-    activity iterates over.
+    A missing name stays null. ``loops`` holds the ``items`` node of every loop that the activity
+    is in or is itself, outermost first.
     """
     root = struct(
         activity=_NO_TEXT,
         activity_type=_NO_TEXT,
+        nesting_level="0",
         node=_NO_TEXT,
-        loop_items=_NO_TEXT,
+        loops="CAST(array() AS array<string>)",
         children=_top_level_nodes(workflow),
     )
     own = json.read(
@@ -111,12 +112,14 @@ def at_any_nesting(workflow: str) -> str:
         cases=json.elements_at("typeProperties.cases"),
         **{key: json.elements_at(f"typeProperties.{key}") for key in _CONTAINER_KEYS},
     )
+    is_loop = matches("own.type", "ForEach")
     in_cases = flat_map("own.cases", "c", json.read_one("c", json.elements_at("activities")))
     activity = struct(
         activity="own.name",
         activity_type="own.type",
+        nesting_level="parent.nesting_level + 1",
         node="child",
-        loop_items="coalesce(own.items, parent.loop_items)",
+        loops=f"concat(parent.loops, IF({is_loop}, array(own.items), array()))",
         children=f"concat({', '.join(f'own.{key}' for key in _CONTAINER_KEYS)}, {in_cases})",
     )
     expanded = f"transform(parent.children, child -> {let('own', own, activity)})"

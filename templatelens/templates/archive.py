@@ -36,15 +36,16 @@ class SnapshotArchive:
     def add(self, templates: DataFrame) -> str:
         """Store or replace the snapshots of sound parsed templates, and return the load's id.
 
-        ``templates`` is read once per table, so it should come from ``stage_for_shredding``.
+        ``templates`` is read once per table, so it should come from ``stage_for_shredding``. Bulky
+        tables are written where they are built; the others would get a tiny file per input split,
+        and are gathered first.
         """
         load_id = uuid.uuid4().hex
         stamp = f"{literal(load_id)} AS load_id"
 
         def append(table: ShreddedTable) -> None:
-            # Most tables are tiny beside the documents, and would get a tiny file per input split.
-            rows = table.build(templates).hint("rebalance")
-            self._stored(table.name).append(rows.selectExpr("*", stamp))
+            rows = table.build(templates).selectExpr("*", stamp)
+            self._stored(table.name).append(rows if table.is_bulky else rows.hint("rebalance"))
 
         run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
         self._snapshots.upsert(templates.selectExpr("template_id", "factory_id", stamp))
@@ -54,10 +55,13 @@ class SnapshotArchive:
         """The ``template_id``, ``factory_id`` and ``load_id`` of every snapshot."""
         return self._snapshots.read()
 
+    def loads(self, name: str) -> DataFrame:
+        """A shredded table's rows with their ``load_id``, including those that no longer count."""
+        return self._stored(name).read()
+
     def history(self, name: str) -> DataFrame:
         """A shredded table's rows from all snapshots."""
-        rows = self._stored(name).read()
-        return rows.join(self.snapshots(), _SNAPSHOT, "left_semi").drop("load_id")
+        return self.loads(name).join(self.snapshots(), _SNAPSHOT, "left_semi").drop("load_id")
 
     def snapshot(self, template_id: int) -> dict[str, DataFrame]:
         """The shredded tables of one template, by name and without its id."""
@@ -66,12 +70,12 @@ class SnapshotArchive:
         if entry is None:
             raise LookupError(f"template {template_id} has no snapshot")
         wanted = this_one & (F.col("load_id") == entry.load_id)
-        return {t.name: self._stored(t.name).read().where(wanted).drop(*_SNAPSHOT) for t in TABLES}
+        return {t.name: self.loads(t.name).where(wanted).drop(*_SNAPSHOT) for t in TABLES}
 
     def columns(self) -> DataFrame:
         """The columns of all history tables, with their types and their places in the key."""
         return column_catalog(
-            {table.name: self._stored(table.name).read().drop("load_id") for table in TABLES},
+            {table.name: self.loads(table.name).drop("load_id") for table in TABLES},
             {table.name: ("template_id", *table.key) for table in TABLES},
         )
 
@@ -102,7 +106,7 @@ class SnapshotArchive:
     def _across_tables(self, columns: Callable[[ShreddedTable, DataFrame], list[str]]) -> DataFrame:
         parts = []
         for table in TABLES:
-            rows = self._stored(table.name).read()
+            rows = self.loads(table.name)
             label = f"{literal(table.name)} AS table_name"
             parts.append(rows.selectExpr(*_SNAPSHOT, label, *columns(table, rows)))
         return reduce(DataFrame.union, parts)

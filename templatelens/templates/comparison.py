@@ -1,26 +1,33 @@
 """Compare snapshots in every shredded table, key by key and column by column."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import literal, literals, named
+from templatelens.functions import json_nodes as json
+from templatelens.functions.arrays import flat_map, index, look_up
+from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import name_list
 from templatelens.operators import diff
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.templates.archive import SnapshotArchive
-from templatelens.templates.documents import stage_by_kind, with_kinds
-from templatelens.templates.history import (
-    PAIR,
-    pair_sides,
-    resource_digests,
-    successive_pairs,
-    with_changes,
+from templatelens.templates.documents import (
+    DATAFLOWS,
+    DATASETS,
+    GLOBAL_PARAMETERS,
+    TRIGGERS,
+    WORKFLOWS,
+    resource_key,
+    with_nodes,
 )
+from templatelens.templates.history import PAIR, pair_sides, successive_pairs
 from templatelens.templates.shredded import TABLES, ShreddedTable, stage_for_shredding
 
+# In compact JSON, the scalar by which an activity or a step names a dataset or anything else.
+_REFERENCE = r'"referenceName":("(?:[^"\\]++|\\.)*+"|[-+.\w]++)'
 _SIDE = f"struct({', '.join(PAIR)}, is_left)"
 _DIFFERENCE = (
     "table_name",
@@ -34,32 +41,32 @@ _DIFFERENCE = (
 
 def compare_successive(templates: DataFrame) -> DataFrame:
     """The differences between each sound template and its factory's preceding one."""
-    staged = stage_by_kind(templates)
-    return _compare(staged, successive_pairs(staged))
+    digests = _digests(templates)
+    return _compare(templates, digests, successive_pairs(digests))
 
 
 def compare_two(templates: DataFrame, left_id: int, right_id: int) -> DataFrame:
     """The differences between any two sound templates, reported under the right one's factory."""
     check_ids(left_id, right_id)
-    chosen = stage_by_kind(templates.where(F.col("template_id").isin(left_id, right_id)))
-    if chosen.count() != 2:
-        raise LookupError(f"templates {left_id} and {right_id} must both exist and be sound")
-    return _compare(chosen, _single_pair(chosen, left_id, right_id))
+    chosen = templates.where(F.col("template_id").isin(left_id, right_id))
+    digests = _digests(chosen)
+    return _compare(chosen, digests, _single_pair(digests, left_id, right_id))
 
 
 def compare_archived(archive: SnapshotArchive, left_id: int, right_id: int) -> DataFrame:
     """Like :func:`compare_two`, but from stored snapshots, without shredding anything again."""
     check_ids(left_id, right_id)
-    left, right = archive.snapshot(left_id), archive.snapshot(right_id)
-    pair = _single_pair(archive.snapshots(), left_id, right_id).first()
-    ids = named(**{column: f"{pair[column]}L" for column in PAIR})
-    parts = (
-        diff.diff_tables(left[table.name], right[table.name], table.key).withColumn(
-            "table_name", F.lit(table.name)
-        )
-        for table in TABLES
-    )
-    return reduce(DataFrame.union, parts).selectExpr(*ids, *_DIFFERENCE)
+    pair = _single_pair(archive.snapshots(), left_id, right_id)
+    return compare_archived_pairs(archive, pair, only=f"template_id IN ({left_id}, {right_id})")
+
+
+def compare_archived_pairs(
+    archive: SnapshotArchive, pairs: DataFrame, only: str = "true"
+) -> DataFrame:
+    """The differences within ``pairs`` of stored snapshots; ``only`` limits the rows to read."""
+    records, names = _records(pairs.sparkSession, lambda table: archive.loads(table.name))
+    sides = pair_sides(pairs).join(archive.snapshots().drop("factory_id"), "template_id")
+    return _differences(records.where(only).join(stage(sides), ["template_id", "load_id"]), names)
 
 
 def check_ids(left_id: int | None, right_id: int | None) -> None:
@@ -89,6 +96,8 @@ def summarize(differences: DataFrame) -> DataFrame:
 
 
 def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame:
+    if templates.where(F.col("template_id").isin(left_id, right_id)).count() != 2:
+        raise LookupError(f"templates {left_id} and {right_id} must both exist and be sound")
     return templates.where(F.col("template_id") == right_id).select(
         "factory_id",
         F.lit(left_id).cast("bigint").alias("left_template_id"),
@@ -96,73 +105,93 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
     )
 
 
-def _changed_resources(templates: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both sides of each pair as templates of their own, holding only the resources that differ."""
-    indexes = "array_compact(IF(is_left, changes.old.index, changes.new.index))"
-    sides = pair_sides(with_changes(pairs, resource_digests(templates)))
-    changed = stage(sides.selectExpr("template_id", *named(side=_SIDE, indexes=indexes)))
-    return with_kinds(
-        templates.join(changed.where("size(indexes) > 0"), "template_id")
-        .selectExpr("side AS template_id", "transform(indexes, i -> resources[i]) AS resources")
-        .hint("rebalance")
-    )
+def _compare(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Successive exports share nearly everything, so only what differs in digest is shredded."""
+    changed = stage_for_shredding(_changed_parts(templates, digests, pairs))
+    records, names = _records(templates.sparkSession, lambda table: table.build(changed))
+    return _differences(records.select("*", "template_id.*"), names)
 
 
-def _compare(templates: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Compare ``pairs`` of staged templates, with one shuffle for all tables.
+def _digests(templates: DataFrame) -> DataFrame:
+    """Stage a digest of each template's root parameters, and of each of its resources.
 
-    Successive exports share nearly all their resources, so the tables that allow it are built
-    from the changed resources only. The others are built once per template, for both its pairs.
+    A resource's ``digest`` covers all that its rows depend on, and ``needs`` lists the places of
+    the datasets among that.
     """
-    per_template = [table for table in TABLES if not table.per_resource]
-    per_resource = [table for table in TABLES if table.per_resource]
-    whole, changed, sides = run_concurrently(
-        templates.sparkSession,
-        lambda: _Records(templates, per_template),
-        lambda: _Records(stage_for_shredding(_changed_resources(templates, pairs)), per_resource),
-        lambda: stage(pair_sides(pairs).selectExpr("template_id", *named(side=_SIDE))),
+    named_in = f"array_join(regexp_extract_all(r.resource, {literal(_REFERENCE)}, 1), ',')"
+    names = let("listed", json.to_node(f"concat('[', {named_in}, ']')"), json.elements("listed"))
+    dataset = look_up("places", resource_key(literal(DATASETS), json.scalar("name")))
+    needs = f"""IF(r.resource_kind IN ({literals([WORKFLOWS, DATAFLOWS])}),
+        array_compact(array_distinct(transform({names}, name -> {dataset}))), array())"""
+    digest = f"""md5(concat_ws(',', hashes[i], transform(needs, n -> hashes[n]),
+        IF(r.resource_kind IN ({literals([TRIGGERS, GLOBAL_PARAMETERS])}), root, NULL)))"""
+    entry = let("needs", needs, struct(digest=digest, needs="needs"))
+    digests = struct(root="root", parts=f"transform(resource_texts, (r, i) -> {entry})")
+    place = struct(key=resource_key("r.resource_kind", "r.resource_name"), value="i")
+    digests = let("places", index(f"transform(resource_texts, (r, i) -> {place})"), digests)
+    digests = let("hashes", "transform(resource_texts, r -> sha2(r.resource, 256))", digests)
+    digests = let("root", "sha2(parameters, 256)", digests)
+    return stage(templates.selectExpr("factory_id", "template_id", *named(digests=digests)))
+
+
+def _changed_parts(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both sides of each pair as templates of their own, which hold only what may differ."""
+    for side in ("left", "right"):
+        own = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_side")
+        pairs = pairs.join(own, f"{side}_template_id")
+
+    def places(side: str) -> str:
+        entry = struct(key="part.digest", value="i")
+        return index(f"transform({side}_side.parts, (part, i) -> {entry})")
+
+    def wanted(side: str, other: str) -> str:
+        """The digests of what only this side has, and of the datasets which that needs."""
+        own, place = f"{side}_side.parts", look_up(f"{side}_places", "digest")
+        needed = f"array_append(transform({own}[{place}].needs, n -> {own}[n].digest), digest)"
+        return flat_map(f"array_except({own}.digest, {other}_side.parts.digest)", "digest", needed)
+
+    def taken(side: str) -> str:
+        return f"array_compact(transform(wanted, digest -> {look_up(f'{side}_places', 'digest')}))"
+
+    # An unchanged dataset that either side needs is taken on both, so that it makes no difference.
+    chosen = struct(left_taken=taken("left"), right_taken=taken("right"))
+    both = f"array_union({wanted('left', 'right')}, {wanted('right', 'left')})"
+    chosen = let("right_places", places("right"), let("wanted", both, chosen))
+    sides = stage(
+        pair_sides(pairs.selectExpr("*", unpack(let("left_places", places("left"), chosen))))
+        .selectExpr("*", "IF(is_left, left_taken, right_taken) AS taken")
+        .where("size(taken) > 0 OR NOT left_side.root <=> right_side.root")
+        .selectExpr("template_id", "taken", *named(side=_SIDE))
     )
-    records = changed.rows.withColumnRenamed("template_id", "side").unionByName(
-        whole.rows.join(sides, "template_id").drop("template_id")
-    )
-    names = ", ".join(
-        f"{literal(table)}, array({literals(columns)})"
-        for table, columns in (whole.columns | changed.columns).items()
-    )
-    versions = named(
-        lefts="collect_list(IF(is_left, cells, NULL))",
-        rights="collect_list(IF(is_left, NULL, cells))",
-    )
-    return (
-        records.select("side.*", "table_name", "row_key", "cells")
-        .groupBy(*PAIR, "table_name", "row_key")
-        .agg(*map(F.expr, versions))
-        .where("size(lefts) > 1 OR lefts <> rights")
-        .selectExpr("*", "explode_outer(lefts) AS left_values")
-        .selectExpr("*", "explode_outer(rights) AS right_values")
-        .selectExpr("*", *diff.differences(f"map({names})[table_name]"))
-        .selectExpr(*PAIR, *_DIFFERENCE)
+    parts = templates.join(sides, "template_id").selectExpr(
+        "side AS template_id",
+        "parameters",
+        "transform(taken, i -> resource_texts[i]) AS resource_texts",
     )
+    return with_nodes(parts.hint("rebalance"))
 
 
-class _Records:
-    """Several shredded tables, staged in one form.
+def _records(
+    spark: SparkSession, rows_of: Callable[[ShreddedTable], DataFrame]
+) -> tuple[DataFrame, str]:
+    """All tables that are not all key as one, and an expression for the names of a row's cells."""
+
+    def records_of(table: ShreddedTable) -> tuple[DataFrame, list[str]]:
+        rows = rows_of(table)
+        origin = [column for column in ("template_id", "load_id") if column in rows.columns]
+        columns = [column for column in rows.columns if column not in (*origin, *table.key)]
+        label = f"{literal(table.name)} AS table_name"
+        return rows.selectExpr(*origin, label, *diff.as_record(rows, table.key, columns)), columns
+
+    parts, names = [], []
+    planned = run_concurrently(spark, *(partial(records_of, table) for table in TABLES))
+    for table, (records, columns) in zip(TABLES, planned):
+        if columns:
+            parts.append(records)
+            names.append(f"{literal(table.name)}, array({literals(columns)})")
+    return reduce(DataFrame.union, parts), f"map({', '.join(names)})[table_name]"
 
-    ``rows`` has ``template_id``, ``table_name``, and the ``row_key`` and ``cells`` as arrays of
-    text. ``columns`` gives the names of the cells for each table.
-    """
 
-    def __init__(self, templates: DataFrame, tables: list[ShreddedTable]):
-        self.columns: dict[str, list[str]] = {}
-        parts = []
-        builders = (partial(table.build, templates) for table in tables)
-        for table, rows in zip(tables, run_concurrently(templates.sparkSession, *builders)):
-            if columns := [c for c in rows.columns if c not in ("template_id", *table.key)]:
-                self.columns[table.name] = columns
-                record = named(
-                    table_name=literal(table.name),
-                    row_key=diff.key_texts(rows, table.key),
-                    cells=diff.texts(rows, columns),
-                )
-                parts.append(rows.selectExpr("template_id", *record))
-        self.rows = stage(reduce(DataFrame.union, parts))
+def _differences(records: DataFrame, names: str) -> DataFrame:
+    cells = diff.differing_cells(records, [*PAIR, "table_name"], names)
+    return cells.selectExpr(*PAIR, *_DIFFERENCE)

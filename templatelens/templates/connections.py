@@ -12,6 +12,16 @@ from templatelens.templates.documents import (
 )
 
 DATASET_SERVICE = json.scalar_at("properties.linkedServiceName.referenceName")
+LOCATION = "properties.typeProperties.location"
+# Where a dataset points.
+DATASET_PLACE = {
+    "service": DATASET_SERVICE.or_empty(),
+    "schema": json.resolved_at("properties.typeProperties.schema"),
+    "table": json.resolved_at("properties.typeProperties.table"),
+    "container": json.scalar_at(f"{LOCATION}.container", f"{LOCATION}.fileSystem"),
+    "folder": json.scalar_at(f"{LOCATION}.folderPath"),
+    "file": json.scalar_at(f"{LOCATION}.fileName"),
+}
 
 
 def runtimes(templates: DataFrame) -> DataFrame:
@@ -47,22 +57,21 @@ def linked_services(templates: DataFrame) -> DataFrame:
 
 def datasets(templates: DataFrame) -> DataFrame:
     """The datasets, with their connection and the table or file they point to."""
-    location = "properties.typeProperties.location"
     return read_resources(
         templates,
         DATASETS,
         "dataset",
         dataset_type=json.scalar_at("properties.type").or_empty(),
-        linked_service=DATASET_SERVICE.or_empty(),
+        linked_service=DATASET_PLACE["service"],
         folder=json.scalar_at("properties.folder.name"),
         description=json.scalar_at("properties.description"),
         schema_json=json.fragment_at("properties.schema").null_if("[]"),
         parameters_json=json.fragment_at("properties.parameters"),
         annotations_json=json.fragment_at("properties.annotations").null_if("[]"),
         type_properties_json=json.fragment_at("properties.typeProperties"),
-        target_table=json.resolved_at("properties.typeProperties.table"),
-        target_schema=json.resolved_at("properties.typeProperties.schema"),
-        file_location=json.scalar_at(f"{location}.container", f"{location}.fileSystem"),
-        folder_path=json.scalar_at(f"{location}.folderPath"),
-        file_name=json.scalar_at(f"{location}.fileName"),
+        target_table=DATASET_PLACE["table"],
+        target_schema=DATASET_PLACE["schema"],
+        file_location=DATASET_PLACE["container"],
+        folder_path=DATASET_PLACE["folder"],
+        file_name=DATASET_PLACE["file"],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from templatelens.functions import json_nodes as json
 from templatelens.sources.store import Store
-from templatelens.templates.documents import current_templates, sound_templates
+from templatelens.templates.documents import current_templates
 
 
 class CurrentResources:
@@ -20,7 +20,7 @@ class CurrentResources:
 
     def merge(self, submissions: DataFrame) -> None:
         """Apply a load. Templates that are unsound, or no newer than the stored one, do nothing."""
-        newest = current_templates(sound_templates(submissions).drop("parameters"))
+        newest = current_templates(submissions)
         summary = json.read(
             "r.resource",
             resource_kind="r.resource_kind",

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.sql import literal, named
+from templatelens.functions.arrays import look_up
+from templatelens.functions.sql import let, literal
 from templatelens.functions.text import reference_key
 from templatelens.templates.connections import DATASET_SERVICE
 from templatelens.templates.documents import (
     DATAFLOWS,
     DATASETS,
     dependencies,
+    gather,
     index_of,
     read_resources,
 )
@@ -45,18 +47,17 @@ def dataflow_steps(templates: DataFrame) -> DataFrame:
         folder=json.scalar_at("properties.folder.name"),
         target_location=_target_location(),
     )
-    flows = read_resources(
-        templates.selectExpr("*", *named(datasets=datasets)),
-        DATAFLOWS,
-        "dataflow",
+    flow = json.read(
+        "resource",
         sources=_steps("sources", "Source"),
         sinks=_steps("sinks", "Sink"),
-        transformations=_steps("transformations", "Transformation"),
+        others=_steps("transformations", "Transformation"),
     )
-    steps = "concat(sources, sinks, filter(transformations, step -> step.dataset IS NOT NULL))"
+    steps = "concat(flow.sources, flow.sinks, filter(flow.others, s -> s.dataset IS NOT NULL))"
+    columns = ("dataflow", "step_type", "step_order", "step_name", "dataset", "target.*")
     return (
-        flows.selectExpr("template_id", "dataflow", f"inline({steps})")
-        .selectExpr("* EXCEPT (target)", "target.*")
+        gather(templates, DATAFLOWS, let("flow", flow, steps), datasets=datasets)
+        .select("template_id", *columns)
         .fillna("", ["step_name", "dataset", "dataset_type", "linked_service", "folder"])
         .fillna(UNKNOWN_TARGET, ["target_location"])
     )
@@ -75,11 +76,12 @@ def _with_dependencies(templates: DataFrame) -> DataFrame:
 def _steps(key: str, step_type: str) -> json.Field:
     step = json.read(
         "node",
+        dataflow="resource_name",
         step_type=literal(step_type),
         step_order="i",
         step_name=json.scalar_at("name"),
         dataset=STEP_DATASET,
-        target=STEP_DATASET.then(lambda name: f"datasets[{reference_key(name)}]"),
+        target=STEP_DATASET.then(lambda name: look_up("datasets", reference_key(name))),
     )
     return json.elements_at(f"properties.typeProperties.{key}").then(
         lambda nodes: f"transform({nodes}, (node, i) -> {step})"

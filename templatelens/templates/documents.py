@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.arrays import distinct_by
-from templatelens.functions.json_documents import split_document, trim_document
+from templatelens.functions.arrays import distinct_by, flat_map, index
+from templatelens.functions.json_documents import is_well_formed, split_document, trim_document
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import fold
 from templatelens.session import stage
@@ -40,6 +40,7 @@ _DEPENDENCY_PREFIX = "[concat(variables('factoryId'), '/"
 _WRAPPER_SUFFIX = "')]"
 
 _NOT_JSON = "the body is not exactly one strict JSON object or array"
+_BEYOND_LIMITS = "the body is JSON, but nests about 1,000 deep or has a key over 50,000 characters"
 _REPEATED_RESOURCE = "two resources have the same kind and name"
 
 
@@ -57,17 +58,19 @@ def parse_templates(submissions: DataFrame) -> DataFrame:
     )
     split = let("parts", split_document("body", "parameters", "resources"), contents)
     keys = f"transform(resource_texts, r -> {resource_key('r.resource_kind', 'r.resource_name')})"
+    is_sound = f"is_valid AND size(array_distinct({keys})) = size(resource_texts)"
     problem = f"""CASE
-        WHEN NOT is_valid THEN {literal(_NOT_JSON)}
-        WHEN size(array_distinct({keys})) < size(resource_texts) THEN {literal(_REPEATED_RESOURCE)}
-        END"""
+        WHEN is_sound THEN NULL
+        WHEN is_valid THEN {literal(_REPEATED_RESOURCE)}
+        WHEN {is_well_formed("body")} THEN {literal(_BEYOND_LIMITS)}
+        ELSE {literal(_NOT_JSON)} END"""
     derived = named(
         parameters=json.to_node("parameters"), document=trim_document("body"), problem=problem
     )
-    return _with_nodes(
+    return with_nodes(
         submissions.selectExpr("*", unpack(split))
+        .selectExpr("*", *named(is_sound=is_sound))
         .selectExpr("* EXCEPT (body, parameters)", *derived)
-        .selectExpr("*", "problem IS NULL AS is_sound")
     )
 
 
@@ -77,12 +80,35 @@ def sound_templates(submissions: DataFrame) -> DataFrame:
     return sound.drop("description", "document", "is_valid", "is_sound", "problem")
 
 
-def current_templates(templates: DataFrame, *kinds: str) -> DataFrame:
-    """Each factory's newest parsed template; given ``kinds``, only their resources are shuffled."""
-    light = templates.drop("resources", *map(of_kind, KINDS))
-    if kinds:
-        light = light.withColumn("resource_texts", F.expr(_only("resource_texts", *kinds)))
-    return _with_nodes(newest_per_factory(light))
+def current_templates(submissions: DataFrame, *kinds: str) -> DataFrame:
+    """Each factory's newest sound template, parsed and staged.
+
+    Given ``kinds``, it has only their resources and no parameters.
+    """
+
+    def prepare(some: DataFrame) -> DataFrame:
+        light = sound_templates(some).drop("resources", *map(of_kind, KINDS))
+        if not kinds:
+            return light
+        wanted = F.expr(_only("resource_texts", *kinds))
+        return light.withColumn("resource_texts", wanted).drop("parameters")
+
+    return with_nodes(newest_usable(submissions, prepare))
+
+
+def newest_usable(submissions: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each factory's newest row among those that the costly ``prepare`` lets through, staged.
+
+    The newest submission nearly always passes, so it is found from the ids and prepared alone.
+    Only where it fails are all the factory's older submissions prepared as well.
+    """
+    ids = submissions.select("factory_id", "template_id")
+    newest = ids.groupBy("factory_id").agg(F.max("template_id").alias("template_id"))
+    usable = stage(prepare(submissions.join(newest, "template_id", "left_semi")))
+    failed = newest.join(usable, "factory_id", "left_anti").toDF("factory_id", "failed_id")
+    older = ids.join(failed, "factory_id").where("template_id < failed_id")
+    fallbacks = prepare(submissions.join(stage(older), "template_id", "left_semi"))
+    return stage(newest_per_factory(fallbacks)).unionByName(usable)
 
 
 def newest_per_factory(rows: DataFrame) -> DataFrame:
@@ -116,6 +142,16 @@ def identified_by(
     return shredded.withColumnRenamed("template_id", column)
 
 
+def with_nodes(templates: DataFrame) -> DataFrame:
+    """Derive all arrays of resources from ``resource_texts``; Spark computes only those in use."""
+
+    def as_nodes(texts: str) -> str:
+        return f"transform({texts}, r -> {with_content('r', json.to_node('r.resource'))})"
+
+    by_kind = {of_kind(kind): as_nodes(_only("resource_texts", kind)) for kind in KINDS}
+    return templates.selectExpr("*", *named(resources=as_nodes("resource_texts"), **by_kind))
+
+
 def with_kinds(templates: DataFrame) -> DataFrame:
     """Derive the array of each of the :data:`KINDS` from ``resources``."""
     return templates.selectExpr("*", *named(**{of_kind(k): _only("resources", k) for k in KINDS}))
@@ -139,6 +175,19 @@ def resources(templates: DataFrame, kind: str | None = None) -> DataFrame:
     return templates.selectExpr("*", f"inline(concat({listed}, array()))")
 
 
+def gather(templates: DataFrame, kind: str, rows: str, **indexes: str) -> DataFrame:
+    """The ``rows`` that each ``resource`` of a kind gives, beside their template's other columns.
+
+    ``rows`` may use ``resource_name`` and the ``indexes``, and an index may use the later ones.
+    They are built once and never leave the template's row, so work grows in step with its size.
+    """
+    own = let("resource", "_entry.resource", let("resource_name", "_entry.resource_name", rows))
+    gathered = flat_map(of_kind(kind), "_entry", own)
+    for name, value in indexes.items():
+        gathered = let(name, value, gathered)
+    return templates.selectExpr("*", f"inline({gathered})")
+
+
 def read_resources(
     templates: DataFrame, kind: str, name: str, /, **fields: json.Field | str
 ) -> DataFrame:
@@ -149,12 +198,12 @@ def read_resources(
 
 
 def index_of(kind: str, /, **fields: json.Field | str) -> str:
-    """An expression for a map from folded name to ``fields``, over a sound template's resources.
+    """An ``index`` from folded name to ``fields``, over a sound template's resources.
 
     References never leave their template, so looking them up here takes the place of a join.
     """
     entry = struct(key=fold("r.resource_name"), value=json.read("r.resource", **fields))
-    return f"map_from_entries(transform({of_kind(kind)}, r -> {entry}))"
+    return index(f"transform({of_kind(kind)}, r -> {entry})")
 
 
 def resource_key(kind: str, name: str) -> str:
@@ -167,16 +216,6 @@ def dependencies() -> json.Field:
     return json.elements_at("dependsOn").then(_split_dependencies)
 
 
-def _with_nodes(templates: DataFrame) -> DataFrame:
-    """Derive all arrays of resources from ``resource_texts``; Spark computes only those in use."""
-
-    def as_nodes(texts: str) -> str:
-        return f"transform({texts}, r -> {with_content('r', json.to_node('r.resource'))})"
-
-    by_kind = {of_kind(kind): as_nodes(_only("resource_texts", kind)) for kind in KINDS}
-    return templates.selectExpr("*", *named(resources=as_nodes("resource_texts"), **by_kind))
-
-
 def _only(listed: str, *kinds: str) -> str:
     return f"filter({listed}, r -> r.resource_kind IN ({literals(kinds)}))"
 

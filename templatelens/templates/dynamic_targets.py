@@ -6,14 +6,25 @@ workflow with one set of argument values. Runs are joined to their calls until n
 and then to the datasets they use.
 """
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.arrays import distinct_by, flat_map
-from templatelens.functions.settings import bind, evaluate, is_dynamic, item_scopes, setting_text
+from templatelens.functions.arrays import distinct_by, flat_map, look_up
+from templatelens.functions.settings import (
+    DATASET,
+    GLOBAL,
+    NO_SCOPE,
+    PARAMETER,
+    VARIABLE,
+    bind,
+    evaluate,
+    is_dynamic,
+    loop_scopes,
+    unwrapped,
+)
 from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, matches, reference_key
 from templatelens.session import run_concurrently, stage
@@ -32,11 +43,6 @@ from templatelens.templates.documents import (
     stage_by_kind,
 )
 
-_PARAMETER = "pipeline().parameters."
-_GLOBAL = "pipeline().globalparameters."
-_DATASET = "dataset()."
-_NO_SCOPE = "CAST(array() AS array<struct<key: string, value: string>>)"
-
 _WORKFLOW = ["deployment", "workflow_key"]
 _RUN = [*_WORKFLOW, "trigger_name", "arguments"]
 
@@ -53,26 +59,28 @@ def resolve_targets(deployments: DataFrame) -> DataFrame:
     are known are reported in any case, beside the settings they came from.
     """
     deployed = stage_by_kind(deployments)
-    workflows, starts = run_concurrently(
+    workflows, starts, datasets = run_concurrently(
         deployed.sparkSession,
         lambda: stage(_workflows(deployed)),
         lambda: stage(_starts(deployed)),
+        lambda: stage(_table_datasets(deployed)),
     )
     uses = _within(_all_runs(starts, workflows), workflows, "uses")
-    scope = f"""concat(
-        {bind(_DATASET, "passed", "scope")}, {bind(_DATASET, "dataset_defaults", _NO_SCOPE)})"""
-    target = struct(
-        target_schema=evaluate("schema_setting", "own"),
-        target_table=evaluate("table_setting", "own"),
+    scope = f"concat({bind(DATASET, 'passed', 'scope')}, dataset_defaults)"
+    name = let("node", json.of_text("text"), let("v", evaluate("node", "own"), json.scalar("v")))
+    target = let(
+        "names",
+        f"transform(array(schema_setting, table_setting), text -> {name})",
+        struct(target_schema="names[0]", target_table="names[1]"),
     )
     resolution = f"""CASE
         WHEN target_table IS NULL OR target_schema IS NULL AND schema_setting IS NOT NULL
             THEN 'unresolved'
         WHEN {is_dynamic("table_setting")} OR {is_dynamic("schema_setting")} THEN 'resolved'
         ELSE 'literal' END"""
-    passed = "nullif(array_join(transform(passed, p -> concat(p.name, ' = ', p.text)), ', '), '')"
+    shown = f"transform(passed, p -> concat(p.name, ' = ', {json.value('p.setting')}))"
     return (
-        uses.join(_table_datasets(deployed), ["deployment", "target_key"])
+        uses.join(datasets, ["deployment", "target_key"])
         .selectExpr("*", unpack(let("own", scope, target)))
         .selectExpr(
             "deployment.*",
@@ -86,18 +94,21 @@ def resolve_targets(deployments: DataFrame) -> DataFrame:
             "target_table",
             "schema_setting",
             "table_setting",
-            *named(dataset_arguments=passed),
+            *named(dataset_arguments=f"nullif(array_join({shown}, ', '), '')"),
         )
         .distinct()
     )
 
 
 def _all_runs(starts: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Follow calls breadth first. No workflow is entered twice on one path, so cycles end."""
-    runs = starts.selectExpr(*_RUN, "array(workflow_key) AS path")
-    for depth in count(1):
+    """Follow calls breadth first, writing only each level's new runs.
+
+    No workflow is entered twice on one path, so cycles end.
+    """
+    runs = frontier = starts.selectExpr(*_RUN, "array(workflow_key) AS path")
+    while True:
         called = (
-            _within(runs.where(f"size(path) = {depth}"), workflows, "calls")
+            _within(frontier, workflows, "calls")
             .where("NOT array_contains(path, target_key)")
             .selectExpr(
                 "deployment",
@@ -109,20 +120,24 @@ def _all_runs(starts: DataFrame, workflows: DataFrame) -> DataFrame:
                 ),
             )
         )
-        shortest = F.expr("min(struct(size(path), path)).path AS path")
-        runs = stage(runs.unionByName(called).groupBy(*_RUN).agg(shortest))
-        if runs.where(f"size(path) > {depth}").isEmpty():
+        known = runs.select(F.struct(*_RUN).alias("known"))
+        frontier = stage(
+            called.groupBy(*_RUN)
+            .agg(F.min("path").alias("path"))
+            .join(known, F.struct(*_RUN) == F.col("known"), "left_anti")
+        )
+        if frontier.isEmpty():
             return runs
+        runs = runs.unionByName(frontier)
 
 
 def _within(runs: DataFrame, workflows: DataFrame, references: str) -> DataFrame:
     """One row per run, call or use, and loop item, with the ``scope`` that holds there."""
-    items = item_scopes(evaluate("loop_items", "outer_scope"))
+    scopes = loop_scopes("loops", "concat(arguments, defaults)")
     return (
         runs.join(workflows.where(f"size({references}) > 0"), _WORKFLOW)
-        .selectExpr("*", "concat(arguments, defaults) AS outer_scope", f"inline({references})")
-        .selectExpr("*", f"explode({items}) AS item_scope")
-        .selectExpr("*", "concat(item_scope, outer_scope) AS scope")
+        .selectExpr("*", f"inline({references})")
+        .selectExpr("*", f"explode({scopes}) AS scope")
     )
 
 
@@ -141,10 +156,10 @@ def _starts(deployed: DataFrame) -> DataFrame:
         .selectExpr("deployment", "resource_name AS trigger_name", unpack(references))
         .selectExpr("*", "explode(array_compact(array_append(several, single))) AS node")
         .selectExpr("*", unpack(start))
-        .selectExpr(*_WORKFLOW, "trigger_name", *named(arguments=_arguments(_NO_SCOPE)))
+        .selectExpr(*_WORKFLOW, "trigger_name", *named(arguments=_arguments(NO_SCOPE)))
     )
     by_hand = resources(deployed, WORKFLOWS).selectExpr(
-        "deployment", *named(workflow_key=fold("resource_name"), arguments=_NO_SCOPE)
+        "deployment", *named(workflow_key=fold("resource_name"), arguments=NO_SCOPE)
     )
     return triggered.unionByName(by_hand, allowMissingColumns=True)
 
@@ -154,17 +169,21 @@ def _workflows(deployed: DataFrame) -> DataFrame:
     global_settings = json.read_one("r.resource", _settings_at("properties", "value"))
     global_values = flat_map(of_kind(GLOBAL_PARAMETERS), "r", global_settings)
     per_template = named(
-        globals=bind(_GLOBAL, global_values, _NO_SCOPE),
+        globals=bind(GLOBAL, global_values),
         flows=index_of(
             DATAFLOWS,
             **{key: json.elements_at(f"properties.typeProperties.{key}") for key in _STEP_ACCESS},
         ),
     )
-    declared = json.read_one("resource", _settings_at("properties.parameters", "defaultValue"))
+    declared = json.read_one("resource", _defaults_at("properties.parameters"))
     settings = json.read(
         "a.node",
         activity="coalesce(a.activity, '')",
-        loop_items=setting_text("a.loop_items"),
+        loops=f"transform(a.loops, items -> {unwrapped('items')})",
+        variable=json.scalar_at("typeProperties.variableName").then(fold),
+        assigned=json.node_at("typeProperties.value").then(
+            lambda node: f"IF({matches('a.activity_type', 'SetVariable')}, {unwrapped(node)}, NULL)"
+        ),
         is_call=matches("a.activity_type", "ExecutePipeline"),
         target_key=CALLED_WORKFLOW.then(reference_key),
         passed=_settings_at("typeProperties.parameters"),
@@ -172,11 +191,11 @@ def _workflows(deployed: DataFrame) -> DataFrame:
         outputs=json.elements_at("outputs"),
         looked_up=json.node_at("typeProperties.dataset"),
         flow=json.scalar_at("typeProperties.dataflow.referenceName").then(
-            lambda name: f"flows[{reference_key(name)}]"
+            lambda name: look_up("flows", reference_key(name))
         ),
         step_parameters=json.members_at("typeProperties.dataflow.datasetParameters"),
     )
-    call = "struct(a.loop_items, a.target_key, a.passed)"
+    call = "struct(a.loops, a.target_key, a.passed)"
     calls = f"transform(filter(activities, a -> a.is_call), a -> {call})"
     return (
         resources(deployed.selectExpr("*", *per_template), WORKFLOWS)
@@ -187,7 +206,7 @@ def _workflows(deployed: DataFrame) -> DataFrame:
             *named(
                 workflow_key=fold("resource_name"),
                 workflow="resource_name",
-                defaults=f"concat({bind(_PARAMETER, declared, _NO_SCOPE)}, globals)",
+                defaults=f"concat({bind(PARAMETER, declared)}, {_fixed_variables()}, globals)",
                 calls=calls,
                 uses=flat_map("activities", "a", _dataset_uses()),
             ),
@@ -195,6 +214,17 @@ def _workflows(deployed: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_variables() -> str:
+    """The scope of a workflow's variables that are never set, or set just once to a literal."""
+    setters = "filter(activities, a -> a.variable IS NOT NULL)"
+    is_fixed = f"""size(filter(setters, other -> other.variable = a.variable)) = 1
+        AND {is_dynamic(json.scalar("a.assigned"))} IS NOT TRUE"""
+    assignment = struct(name="a.variable", setting=f"IF({is_fixed}, a.assigned, NULL)")
+    assigned = let("setters", setters, f"transform(setters, a -> {assignment})")
+    declared = json.read_one("resource", _defaults_at("properties.variables"))
+    return bind(VARIABLE, f"concat({assigned}, {declared})")
+
+
 def _dataset_uses() -> str:
     """The datasets that the activity ``a`` names itself or through the steps of its data flow."""
 
@@ -217,7 +247,7 @@ def _dataset_uses() -> str:
     use = json.read(
         "m.reference",
         activity="a.activity",
-        loop_items="a.loop_items",
+        loops="a.loops",
         access="m.access",
         target_key=json.scalar_at("referenceName").then(reference_key),
         passed=json.node_at("parameters").then(
@@ -232,7 +262,7 @@ def _table_datasets(deployed: DataFrame) -> DataFrame:
         "resource",
         target_key=fold("resource_name"),
         dataset="resource_name",
-        dataset_defaults=_settings_at("properties.parameters", "defaultValue"),
+        dataset_defaults=_defaults_at("properties.parameters").then(partial(bind, DATASET)),
         schema_setting=json.resolved_at("properties.typeProperties.schema"),
         table_setting=json.resolved_at("properties.typeProperties.table"),
     )
@@ -245,7 +275,11 @@ def _table_datasets(deployed: DataFrame) -> DataFrame:
 
 def _arguments(scope: str) -> str:
     """The ``passed`` settings as parameter values, sorted so that equal runs look alike."""
-    return distinct_by(bind(_PARAMETER, "passed", scope), lambda entry: f"{entry}.key")
+    return distinct_by(bind(PARAMETER, "passed", scope), lambda entry: f"{entry}.key")
+
+
+def _defaults_at(path: str) -> json.Field:
+    return _settings_at(path, "defaultValue")
 
 
 def _settings_at(path: str, value_key: str | None = None) -> json.Field:
@@ -253,10 +287,7 @@ def _settings_at(path: str, value_key: str | None = None) -> json.Field:
 
 
 def _settings(members: str, value_key: str | None = None) -> str:
-    """Members as ``(name, text)``; declarations hold their setting under ``value_key``."""
-    text = (
-        json.read_one("member.value", json.node_at(value_key).then(json.value))
-        if value_key
-        else setting_text("member.value")
-    )
-    return f"transform({members}, member -> {struct(name='member.key', text=text)})"
+    """Members as ``(name, setting)``; declarations hold their setting under ``value_key``."""
+    node = json.read_one("member.value", json.node_at(value_key)) if value_key else "member.value"
+    setting = struct(name="member.key", setting=let("given", node, unwrapped("given")))
+    return f"transform({members}, member -> {setting})"

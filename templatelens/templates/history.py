@@ -14,9 +14,24 @@ from templatelens.templates.documents import WORKFLOWS, of_kind, resource_key
 PAIR = ("factory_id", "left_template_id", "right_template_id")
 
 
+def with_predecessors(templates: DataFrame) -> DataFrame:
+    """Every template as the right of a :data:`PAIR`, at its ``position`` in its factory's history.
+
+    ``group_size`` is the length of that history. The first template has no left one.
+    """
+    ids = templates.select("factory_id", "template_id")
+    return in_sequence(ids, ["factory_id"], "template_id").selectExpr(
+        "factory_id",
+        "previous.template_id AS left_template_id",
+        "template_id AS right_template_id",
+        "position",
+        "group_size",
+    )
+
+
 def successive_pairs(templates: DataFrame) -> DataFrame:
     """Each template on the right of its factory's preceding one, as the columns :data:`PAIR`."""
-    return _with_predecessors(templates).where("left_template_id IS NOT NULL").select(*PAIR)
+    return with_predecessors(templates).where("left_template_id IS NOT NULL").select(*PAIR)
 
 
 def pair_sides(pairs: DataFrame) -> DataFrame:
@@ -26,41 +41,15 @@ def pair_sides(pairs: DataFrame) -> DataFrame:
     )
 
 
-def resource_digests(templates: DataFrame) -> DataFrame:
-    """Stage ``digests``, a map per template from each resource's identity to a hash of its text."""
-    digest = struct(
-        resource_kind="r.resource_kind",
-        resource_name=fold("r.resource_name"),
-        index="i",
-        hash="unhex(sha2(r.resource, 256))",
-    )
-    entry = struct(key=resource_key("r.resource_kind", "r.resource_name"), value=digest)
-    digests = f"map_from_entries(transform(resources, (r, i) -> {entry}))"
-    return stage(templates.selectExpr("factory_id", "template_id", *named(digests=digests)))
-
-
-def with_changes(pairs: DataFrame, digests: DataFrame) -> DataFrame:
-    """Add ``changes``: the ``(old, new)`` digests of each resource that differs within a pair."""
-    for side in ("left", "right"):
-        renamed = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_map")
-        pairs = pairs.join(renamed, f"{side}_template_id", "left")
-    both = """map_zip_with(
-        coalesce(left_map, map()),
-        coalesce(right_map, map()),
-        (key, old, new) -> struct(old, new))"""
-    changes = f"filter(map_values({both}), c -> NOT (c.old.hash <=> c.new.hash))"
-    return pairs.selectExpr("* EXCEPT (left_map, right_map)", unpack(struct(changes=changes)))
-
-
 def resource_history(templates: DataFrame) -> DataFrame:
     """One row per version of a resource: a run of templates in which its text stays the same.
 
     Neighbouring templates are compared by their digests first, so only the changes are sorted
     and not every resource of every template.
     """
-    digests = resource_digests(templates)
+    digests = _resource_digests(templates)
     events = stage(
-        with_changes(_with_predecessors(digests), digests)
+        _with_changes(with_predecessors(digests), digests)
         .selectExpr("*", "inline(changes)")
         .selectExpr(
             "factory_id",
@@ -110,12 +99,27 @@ def copy_column_pairing(templates: DataFrame) -> DataFrame:
     )
 
 
-def _with_predecessors(templates: DataFrame) -> DataFrame:
-    ids = templates.select("factory_id", "template_id")
-    return in_sequence(ids, ["factory_id"], "template_id").selectExpr(
-        "factory_id",
-        "previous.template_id AS left_template_id",
-        "template_id AS right_template_id",
-        "position",
-        "group_size",
+def _resource_digests(templates: DataFrame) -> DataFrame:
+    """Stage ``digests``, a map per template from each resource's identity to a hash of its text."""
+    digest = struct(
+        resource_kind="r.resource_kind",
+        resource_name=fold("r.resource_name"),
+        index="i",
+        hash="unhex(sha2(r.resource, 256))",
     )
+    entry = struct(key=resource_key("r.resource_kind", "r.resource_name"), value=digest)
+    digests = f"map_from_entries(transform(resources, (r, i) -> {entry}))"
+    return stage(templates.selectExpr("factory_id", "template_id", *named(digests=digests)))
+
+
+def _with_changes(pairs: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add ``changes``: the ``(old, new)`` digests of each resource that differs within a pair."""
+    for side in ("left", "right"):
+        renamed = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_map")
+        pairs = pairs.join(renamed, f"{side}_template_id", "left")
+    both = """map_zip_with(
+        coalesce(left_map, map()),
+        coalesce(right_map, map()),
+        (key, old, new) -> struct(old, new))"""
+    changes = f"filter(map_values({both}), c -> NOT (c.old.hash <=> c.new.hash))"
+    return pairs.selectExpr("* EXCEPT (left_map, right_map)", unpack(struct(changes=changes)))

@@ -9,7 +9,7 @@ from templatelens.functions.json_documents import compact_document, trim_documen
 from templatelens.functions.sql import named, struct, unpack
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
-from templatelens.templates.documents import dependencies, newest_per_factory, resources
+from templatelens.templates.documents import dependencies, newest_usable, resources
 
 
 def fingerprints(submissions: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def fingerprints(submissions: DataFrame) -> DataFrame:
 
 def latest_documents(submissions: DataFrame) -> DataFrame:
     """Each factory's valid submission with the greatest id, with its trimmed ``document``."""
-    return newest_per_factory(_valid_documents(submissions))
+    return newest_usable(submissions, _valid_documents)
 
 
 def resource_properties(templates: DataFrame) -> DataFrame:

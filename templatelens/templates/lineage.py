@@ -3,37 +3,45 @@
 Joins are keyed by factory and name, so no key holds more rows than one document describes.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.arrays import flat_map
-from templatelens.functions.sql import literal, named, unpack
+from templatelens.functions.arrays import flat_map, look_up
+from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, matches, reference_key
 from templatelens.operators import graphs
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
 from templatelens.templates import activity_lists as lists
-from templatelens.templates.activities import activity_tree
-from templatelens.templates.connections import DATASET_SERVICE, datasets, linked_services
-from templatelens.templates.dataflows import STEP_DATASET, dataflow_steps
+from templatelens.templates.connections import DATASET_PLACE, DATASET_SERVICE, LOCATION
+from templatelens.templates.dataflows import STEP_DATASET
 from templatelens.templates.documents import (
     DATAFLOWS,
     DATASETS,
     LINKED_SERVICES,
     WORKFLOWS,
+    gather,
     identified_by,
     index_of,
     of_kind,
     resources,
-    stage_by_kind,
 )
-from templatelens.templates.triggers import trigger_details
+from templatelens.templates.shredded import TABLES
+
+# Gives a shredded table of the current templates by its name, with ``factory_id`` as its only id.
+Tables = Callable[[str], DataFrame]
 
 # Connections whose folded type starts with this lead to the new warehouse.
 NEW_WAREHOUSE_TYPE = "snowflake"
 
 _TRIGGER = ("trigger_name", "trigger_type", "runtime_state", "frequency")
+_ENDS = ("input", "output")
+_TABLE_PLACE = ("service", "schema", "table")
+_REFERENCE = json.scalar_at("referenceName")
+_TARGET = _REFERENCE.then(lambda dataset: look_up("datasets", reference_key(dataset)))
 _STEP = ("step_type", "step_order", "step_name", "dataset", "linked_service", "target_location")
 
 
@@ -46,7 +54,7 @@ def new_warehouse_services(current: DataFrame) -> DataFrame:
         .groupBy("factory_id", "name")
         .agg(F.count("*").alias("dataset_count"))
     )
-    return _attach(_new_services(current), "linked_service", uses, "name").selectExpr(
+    return _attach(_new_services(shredded(current)), "linked_service", uses, "name").selectExpr(
         "factory_id",
         "linked_service",
         "service_type",
@@ -56,28 +64,30 @@ def new_warehouse_services(current: DataFrame) -> DataFrame:
     )
 
 
-def dataflow_lineage(current: DataFrame) -> DataFrame:
+def shredded(current: DataFrame) -> Tables:
+    """The tables of parsed templates, for the reports that can also run on stored ones."""
+    builders = {table.name: table.build for table in TABLES}
+    return lambda name: identified_by("factory_id", builders[name], current)
+
+
+def dataflow_lineage(tables: Tables) -> DataFrame:
     """Each data-flow step with its table, the workflows that run the flow, and their triggers.
 
     A workflow runs a flow if it has a data-flow activity of the same name. A flow uses the new
     warehouse if any of its steps does.
     """
-    current = stage_by_kind(current)
-    steps = identified_by("factory_id", dataflow_steps, current)
-    tables = identified_by("factory_id", datasets, current).select(
-        "factory_id", "dataset", "target_schema", "target_table"
-    )
-    services = _new_services(current).select("factory_id", "linked_service", "service_type")
+    targets = tables("datasets").select("factory_id", "dataset", "target_schema", "target_table")
+    services = _new_services(tables).select("factory_id", "linked_service", "service_type")
     runs = (
-        identified_by("factory_id", activity_tree, current)
+        tables("activity_tree")
         .where(matches("activity_type", "ExecuteDataFlow"))
         .select("factory_id", "activity", "workflow")
     )
     uses_new = "count(service_type) OVER (PARTITION BY factory_id, dataflow) > 0"
-    steps = _attach(steps, "dataset", tables, "dataset")
+    steps = _attach(tables("dataflow_steps"), "dataset", targets, "dataset")
     steps = _attach(steps, "linked_service", services, "linked_service")
     steps = steps.selectExpr("*", *named(uses_new_warehouse=_yes_or_no(uses_new)))
-    runs = _attach(runs, "workflow", _triggers(current), "workflow")
+    runs = _attach(runs, "workflow", _triggers(tables), "workflow")
     return _attach(steps, "dataflow", runs, "activity").select(
         "factory_id",
         "uses_new_warehouse",
@@ -94,48 +104,97 @@ def dataflow_lineage(current: DataFrame) -> DataFrame:
 
 def copy_lineage(current: DataFrame) -> DataFrame:
     """Each top-level copy from each of its inputs to each of its outputs, with each trigger."""
-    indexes = named(
-        datasets=index_of(
-            DATASETS,
-            service=DATASET_SERVICE.or_empty(),
-            schema=json.resolved_at("properties.typeProperties.schema"),
-            table=json.resolved_at("properties.typeProperties.table"),
-        ),
-        services=index_of(LINKED_SERVICES, is_new=json.scalar_at("properties.type").then(_is_new)),
-    )
-    source = "typeProperties.source"
+    datasets = index_of(
+        DATASETS,
+        **{part: DATASET_PLACE[part] for part in _TABLE_PLACE},
+        is_new=DATASET_SERVICE.then(leads_to_new_warehouse),
+    )
+    top_level = lists.of_type(lists.top_level("resource"), "Copy")
     copy = json.read(
-        "node",
-        inputs=_copy_ends("inputs"),
-        outputs=_copy_ends("outputs"),
-        reader_query=json.resolved_at(f"{source}.sqlReaderQuery"),
-        query=json.resolved_at(f"{source}.query"),
-        pre_copy_script=json.resolved_at("typeProperties.sink.preCopyScript"),
+        "a.node", workflow="resource_name", activity="a.activity", **_copy(target=_TARGET)
     )
-    copies = (
-        resources(current.selectExpr("*", *indexes), WORKFLOWS)
-        .selectExpr("*", f"inline({lists.of_type(lists.top_level('resource'), 'Copy')})")
-        .selectExpr("factory_id", "resource_name AS workflow", "activity", unpack(copy))
-        .selectExpr("* EXCEPT (inputs)", "explode_outer(inputs) AS input")
-        .selectExpr("* EXCEPT (outputs)", "explode_outer(outputs) AS output")
+    copies = gather(
+        current,
+        WORKFLOWS,
+        f"transform({top_level}, a -> {copy})",
+        datasets=datasets,
+        services=service_index(),
     )
-    ends = (
-        f"{end}.{field} AS {end}_{field.removeprefix('target.')}"
-        for end in ("input", "output")
-        for field in ("dataset", "parameters", "target.service", "target.schema", "target.table")
+    return _with_triggers(_end_to_end(copies), shredded(current))
+
+
+def stored_copy_lineage(tables: Tables) -> DataFrame:
+    """The same rows as :func:`copy_lineage`, from shredded tables alone."""
+    is_copy = matches("activity_type", "Copy")
+    top_level = tables("activity_tree").where(f"tree_level = 1 AND {is_copy}")
+    copy = let("node", json.to_node("activity_json"), json.read("node", **_copy()))
+    pairs = _end_to_end(
+        tables("all_activities")
+        .where(f"json_level = 1 AND {is_copy}")
+        .join(top_level, ["factory_id", "workflow", "activity"], "left_semi")
+        .selectExpr("factory_id", "workflow", "activity", unpack(copy))
     )
-    return _attach(copies, "workflow", _triggers(current), "workflow").selectExpr(
-        "factory_id",
-        *named(to_new_warehouse=_yes_or_no("output.is_new")),
-        "workflow",
-        "activity",
-        *_TRIGGER,
-        *ends,
-        "coalesce(reader_query, query) AS source_query",
-        "pre_copy_script",
+    services = _new_services(tables).select("factory_id", "linked_service", "service_type")
+    target = struct(
+        service="linked_service",
+        schema="target_schema",
+        table="target_table",
+        is_new="service_type IS NOT NULL",
+    )
+    targets = _attach(tables("datasets"), "linked_service", services, "linked_service").selectExpr(
+        "factory_id", "dataset", *named(target=target)
+    )
+    for end in _ENDS:
+        pairs = _attach(pairs, f"{end}.dataset", targets, "dataset")
+        described = F.col(end).withField("target", F.col("target"))
+        pairs = pairs.withColumn(end, described).drop("target")
+    return _with_triggers(pairs, tables)
+
+
+def copy_file_lineage(current: DataFrame) -> DataFrame:
+    """Each copy at any nesting that reads or writes a file, with the place at either end."""
+    is_file = json.node_at(LOCATION).then(json.is_object)
+    copy = json.read(
+        "a.node",
+        workflow="resource_name",
+        activity="coalesce(a.activity, '')",
+        nesting_level="a.nesting_level",
+        **{f"{end}s": _copy_ends(f"{end}s", target=_TARGET) for end in _ENDS},
+    )
+    copies = gather(
+        current,
+        WORKFLOWS,
+        f"transform({lists.of_type(lists.at_any_nesting('resource'), 'Copy')}, a -> {copy})",
+        datasets=index_of(DATASETS, **DATASET_PLACE, is_file=is_file),
+    )
+    direction = """CASE
+        WHEN input.target.is_file AND output.target.is_file THEN 'file_to_file'
+        WHEN input.target.is_file THEN 'from_file' ELSE 'to_file' END"""
+    return (
+        _end_to_end(copies)
+        .where("input.target.is_file OR output.target.is_file")
+        .selectExpr(
+            "factory_id",
+            "workflow",
+            "activity",
+            "nesting_level",
+            *named(direction=direction),
+            *_end_columns(["dataset"], DATASET_PLACE),
+        )
     )
 
 
+def service_index() -> str:
+    """The index of connections that :func:`leads_to_new_warehouse` expects as ``services``."""
+    is_new = json.scalar_at("properties.type").or_empty().then(_is_new)
+    return index_of(LINKED_SERVICES, is_new=is_new)
+
+
+def leads_to_new_warehouse(service: str) -> str:
+    """Whether the connection of this name is to the new warehouse; null if there is none."""
+    return f"{look_up('services', reference_key(service))}.is_new"
+
+
 def copy_report(lineage: DataFrame) -> DataFrame:
     """Number each factory's :func:`copy_lineage` for reading: copies to the new warehouse first."""
     line_no = f"""row_number() OVER (PARTITION BY factory_id ORDER BY
@@ -152,8 +211,8 @@ def table_edges(current: DataFrame) -> DataFrame:
     copy = json.read(
         "a.node",
         is_copy="true",
-        sources=_tables("inputs", json.scalar_at("referenceName")),
-        targets=_tables("outputs", json.scalar_at("referenceName")),
+        sources=_tables("inputs", _REFERENCE),
+        targets=_tables("outputs", _REFERENCE),
     )
     flow = json.read(
         "r.resource",
@@ -172,8 +231,7 @@ def table_edges(current: DataFrame) -> DataFrame:
         factory_count="count(DISTINCT factory_id)",
     )
     return (
-        current.selectExpr("*", *named(datasets=index))
-        .selectExpr("factory_id", f"inline({moves})")
+        current.selectExpr("factory_id", f"inline({let('datasets', index, moves)})")
         .selectExpr("* EXCEPT (sources)", "explode(sources) AS source_table")
         .selectExpr("* EXCEPT (targets)", "explode(targets) AS target_table")
         .where("source_table <> target_table")
@@ -210,13 +268,13 @@ def _attach(rows: DataFrame, column: str, details: DataFrame, name: str) -> Data
     )
 
 
-def _triggers(current: DataFrame) -> DataFrame:
-    details = identified_by("factory_id", trigger_details, current)
+def _triggers(tables: Tables) -> DataFrame:
+    details = tables("trigger_details")
     return details.select("factory_id", "workflow", *_TRIGGER, "start_time", "time_zone")
 
 
-def _new_services(current: DataFrame) -> DataFrame:
-    return identified_by("factory_id", linked_services, current).where(_is_new("service_type"))
+def _new_services(tables: Tables) -> DataFrame:
+    return tables("linked_services").where(_is_new("service_type"))
 
 
 def _is_new(service_type: str) -> str:
@@ -227,21 +285,49 @@ def _yes_or_no(condition: str) -> str:
     return f"IF({condition}, 'Yes', 'No')"
 
 
-def _copy_ends(path: str) -> json.Field:
-    name = json.scalar_at("referenceName")
-    target = name.then(lambda dataset: f"datasets[{reference_key(dataset)}]")
-    end = json.read(
-        "end",
-        dataset=name,
-        parameters=json.fragment_at("parameters"),
-        target=target,
-        is_new=target.then(lambda found: f"services[{reference_key(f'{found}.service')}].is_new"),
+def _copy(**details: json.Field) -> dict[str, json.Field]:
+    """What lineage shows of a copy activity, with further ``details`` of each of its ends."""
+    passed = json.fragment_at("parameters")
+    return dict(
+        inputs=_copy_ends("inputs", parameters=passed, **details),
+        outputs=_copy_ends("outputs", parameters=passed, **details),
+        reader_query=json.resolved_at("typeProperties.source.sqlReaderQuery"),
+        query=json.resolved_at("typeProperties.source.query"),
+        pre_copy_script=json.resolved_at("typeProperties.sink.preCopyScript"),
     )
+
+
+def _copy_ends(path: str, **details: json.Field) -> json.Field:
+    end = json.read("end", dataset=_REFERENCE, **details)
     return json.elements_at(path).then(lambda nodes: f"transform({nodes}, end -> {end})")
 
 
+def _end_to_end(copies: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        copies = copies.selectExpr(f"* EXCEPT ({end}s)", f"explode_outer({end}s) AS {end}")
+    return copies
+
+
+def _end_columns(own: Iterable[str], of_target: Iterable[str]) -> list[str]:
+    fields = {name: name for name in own} | {name: f"target.{name}" for name in of_target}
+    return [f"{end}.{field} AS {end}_{name}" for end in _ENDS for name, field in fields.items()]
+
+
+def _with_triggers(pairs: DataFrame, tables: Tables) -> DataFrame:
+    return _attach(pairs, "workflow", _triggers(tables), "workflow").selectExpr(
+        "factory_id",
+        *named(to_new_warehouse=_yes_or_no("output.target.is_new")),
+        "workflow",
+        "activity",
+        *_TRIGGER,
+        *_end_columns(["dataset", "parameters"], _TABLE_PLACE),
+        "coalesce(reader_query, query) AS source_query",
+        "pre_copy_script",
+    )
+
+
 def _tables(path: str, dataset: json.Field) -> json.Field:
-    target = dataset.then(lambda name: f"datasets[{reference_key(name)}].table")
+    target = dataset.then(lambda name: f"{look_up('datasets', reference_key(name))}.table")
     table = json.read_one("node", target)
     return json.elements_at(path).then(
         lambda nodes: f"array_compact(array_distinct(transform({nodes}, node -> {table})))"

@@ -38,34 +38,37 @@ _TRIGGER = (
 )
 
 
-def run_calendar(current: DataFrame, first_day: date, days: int) -> DataFrame:
+def run_calendar(current: DataFrame, first_day: date | None, days: int) -> DataFrame:
     """One row per run from ``first_day`` on for ``days`` UTC days, stopped triggers included.
 
-    ``current`` needs its ``exported_at``: a trigger without a readable start time is taken to
-    start at midnight of that day, and ``note`` says so. A recurrence that cannot be expanded at
-    all has one row without a run time, with the reason in ``note``.
+    Without a ``first_day``, the window opens the day after the newest of the ``current`` exports;
+    one dated in the future does not count. A trigger without a readable start time is taken to
+    start at midnight of its export's day, and ``note`` says so. Every recurring trigger appears: if
+    it has no run in the window or cannot be expanded, once without a time and with the reason.
     """
-    if days < 1:
-        raise ValueError(f"the calendar needs at least one day, got {days}")
+    if first_day is None:
+        exports = current.where(f"exported_at < DATE '{date.today()}'")
+        first_day = exports.selectExpr("date(max(exported_at)) + 1").first()[0] or date.today()
+    if not 1 <= days < (date.max - first_day).days:
+        raise ValueError(f"a calendar of {days} days from {first_day} is not possible")
     end_day = first_day + timedelta(days)
-    in_force = f"""run >= greatest(first_run, {_midnight(f"DATE '{first_day}'")})
-        AND run < least({_utc("end_time")} + 1, {_midnight(f"DATE '{end_day}'")})"""
-    runs = f"IF(frequency IN ('minute', 'hour'), {_ticks()}, {_calendar_runs()})"
+    opens, closes = (_midnight(f"DATE '{day}'") for day in (first_day, end_day))
+    in_force = f"run >= greatest(first_run, {opens}) AND run < least(last_run + 1, {closes})"
     # A local day can begin or end a day away from the UTC day of the same date.
     nearby_days = f"sequence(DATE '{first_day}' - 1, DATE '{end_day}')"
+    daily = f"IF(frequency IN ('minute', 'hour'), {_ticks()}, {_calendar_runs()})"
+    runs = f"filter({flat_map(nearby_days, 'day', daily)}, run -> {in_force})"
+    note = f"""CASE
+        WHEN problem IS NOT NULL THEN problem
+        WHEN run IS NOT NULL THEN IF(start_is_assumed, 'start time assumed', NULL)
+        WHEN last_run < {opens} THEN 'ended before the window'
+        WHEN first_run >= {closes} THEN 'starts after the window'
+        ELSE 'no run in the window' END"""
     return (
         _recurrences(current)
-        .selectExpr("*", f"explode(IF(problem IS NULL, {nearby_days}, array(NULL))) AS day")
+        .selectExpr("*", f"explode_outer(IF(problem IS NULL, {runs}, NULL)) AS run")
         .selectExpr(
-            "*", f"explode(IF(day IS NULL, array(NULL), filter({runs}, run -> {in_force}))) AS run"
-        )
-        .selectExpr(
-            *_TRIGGER,
-            *named(
-                run_at_utc=from_micros("run"),
-                run_at_local=_local("run"),
-                note="coalesce(problem, IF(start_is_assumed, 'start time assumed', NULL))",
-            ),
+            *_TRIGGER, *named(run_at_utc=from_micros("run"), run_at_local=_local("run"), note=note)
         )
     )
 
@@ -100,7 +103,7 @@ def _recurrences(current: DataFrame) -> DataFrame:
         workflow_count="bigint(size(workflows) + IF(single_workflow IS NULL, 0, 1))",
         start_is_assumed="given_start IS NULL",
         start_time="coalesce(given_start, CAST(date(exported_at) AS TIMESTAMP_NTZ))",
-        zone=zone_id("time_zone"),
+        zone=zone_id(current.sparkSession, "time_zone"),
         at_hours=triggers.usable("hours"),
         at_minutes=triggers.usable("minutes"),
     )
@@ -119,7 +122,7 @@ def _recurrences(current: DataFrame) -> DataFrame:
         .selectExpr("*", unpack(inner))
         .where("frequency IS NOT NULL")
         .selectExpr("*", unpack(completed))
-        .selectExpr("*", *named(problem=problem, first_run=first_run))
+        .selectExpr("*", *named(problem=problem, first_run=first_run, last_run=_utc("end_time")))
     )
 
 

@@ -21,61 +21,57 @@ from templatelens.templates.documents import stage_by_kind
 class ShreddedTable:
     """A table built from sound parsed templates, and its key within one template.
 
-    A table is ``per_resource`` if each row depends on one resource alone and no two rows can
-    match in key. A resource whose text is unchanged then causes no difference in that table.
+    No two rows have exactly the same key. Each row depends only on one resource, the root
+    parameters, and the datasets that the resource names; the snapshot comparison relies on that.
     """
 
     build: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
-    per_resource: bool
 
     @property
     def name(self) -> str:
         """The table is named after the function that builds it."""
         return self.build.__name__
 
+    @property
+    def is_bulky(self) -> bool:
+        """Whether the table repeats a good part of the documents' text."""
+        return self.name in ("all_activities", "copy_attributes", "datasets", "linked_services")
+
 
-_PER_RESOURCE = {
+_KEYS = {
     activities.activity_tree: "workflow activity_path",
     activities.activities_wide: "workflow l1_no l2_no l3_no",
     activities.all_activities: "workflow activity_no",
+    activities.activity_references: "workflow activity direction reference_no",
     activities.activity_policies: "workflow activity",
     activities.foreach_loops: "workflow activity_no",
+    activities.copy_attributes: "workflow activity attribute",
     embedded_code.lookup_queries: "workflow activity query_no",
     embedded_code.variable_assignments: "workflow activity assignment_no",
     embedded_code.sql_queries: "workflow activity query_no",
     embedded_code.procedure_parameters: "workflow activity is_lookup call_no parameter_no",
     embedded_code.procedure_calls: "workflow procedure_name call_no",
+    parameters.template_parameters: "parameter_name",
+    parameters.global_parameters: "resource_name parameter_name",
     connections.runtimes: "runtime dependency_kind dependency_name",
     connections.linked_services: "linked_service",
     connections.datasets: "dataset",
+    dataflows.dataflow_steps: "dataflow step_type step_order",
     dataflows.dataflow_dependencies: "dataflow dependency_kind dependency_name",
     dataflows.dataflows: "dataflow",
     workflows.workflows: "workflow",
+    workflows.workflow_parameters: "workflow parameter_name",
     workflows.workflow_dependencies: "workflow dependency_kind dependency_name",
     workflows.dependency_lists: "workflow dependency_kind",
     triggers.triggers: "trigger_name",
     triggers.trigger_details: "trigger_name workflow_pos",
     triggers.trigger_times: "trigger_name time_no",
-    triggers.trigger_workflows: "trigger_name workflow",
-}
-
-_PER_TEMPLATE = {
-    # These look up datasets or root parameters.
-    activities.activity_references: "workflow activity direction reference_no",
-    dataflows.dataflow_steps: "dataflow step_type step_order",
-    parameters.global_parameters: "resource_name parameter_name",
     triggers.trigger_parameters: "trigger_name parameter_name parameter_type default_value",
-    # These keep names apart that differ only in case.
-    activities.copy_attributes: "workflow activity attribute",
-    parameters.template_parameters: "parameter_name",
-    workflows.workflow_parameters: "workflow parameter_name",
+    triggers.trigger_workflows: "trigger_name workflow",
 }
 
-TABLES = tuple(
-    ShreddedTable(build, tuple(key.split()), build in _PER_RESOURCE)
-    for build, key in (_PER_TEMPLATE | _PER_RESOURCE).items()
-)
+TABLES = tuple(ShreddedTable(build, tuple(key.split())) for build, key in _KEYS.items())
 
 
 def stage_for_shredding(templates: DataFrame) -> DataFrame:

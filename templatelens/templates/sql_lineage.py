@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.settings import NO_SCOPE, evaluate
 from templatelens.functions.sql import let, literal, named, struct
-from templatelens.functions.sql_text import table_references
+from templatelens.functions.sql_text import GAP, table_references
 from templatelens.operators.joins import Lookup
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.documents import WORKFLOWS, resources
@@ -14,12 +15,10 @@ from templatelens.templates.documents import WORKFLOWS, resources
 _SQL_SETTINGS = ("source.sqlReaderQuery", "source.query", "sink.preCopyScript")
 
 
-def sql_table_references(current: DataFrame, known_tables: DataFrame) -> DataFrame:
+def references(current: DataFrame) -> DataFrame:
     """The tables that each activity's queries and scripts read and write, at any nesting.
 
-    ``known_tables`` has the ``side``, folded ``table_schema`` and folded ``table_name`` of both
-    warehouses' tables. ``left_match`` and ``right_match`` say how each side knows a table: by
-    ``schema and name``, by ``name`` only, or not at all (null).
+    SQL that a formula puts together is read with gaps for the values that it takes from elsewhere.
     """
     settings = json.read(
         "node",
@@ -31,16 +30,27 @@ def sql_table_references(current: DataFrame, known_tables: DataFrame) -> DataFra
         setting="concat('scripts[', i, ']')", sql=json.read_one("script", json.resolved_at("text"))
     )
     texts = f"concat(array({fixed}), transform(own.scripts, (script, i) -> {script}))"
+    assembled = let("node", json.of_text("sql"), evaluate("node", NO_SCOPE, literal(GAP)))
+    tables = let("node", assembled, let("text", json.scalar("node"), table_references("text")))
     place = ["factory_id", "workflow", "activity", "activity_type", "setting"]
-    references = (
+    return (
         resources(current, WORKFLOWS)
         .selectExpr("*", "resource_name AS workflow", f"inline({lists.at_any_nesting('resource')})")
         .selectExpr("*", f"inline(filter({let('own', settings, texts)}, t -> t.sql IS NOT NULL))")
-        .selectExpr(*place, f"inline({table_references('sql')})")
+        .selectExpr(*place, f"inline({tables})")
         .fillna("", ["activity"])
     )
+
+
+def with_matches(found: DataFrame, known_tables: DataFrame) -> DataFrame:
+    """Add to :func:`references` how each warehouse knows the table.
+
+    ``known_tables`` has the ``side``, folded ``table_schema`` and folded ``table_name`` of both
+    warehouses' tables. ``left_match`` and ``right_match`` are ``schema and name``, ``name`` only,
+    or null.
+    """
     sides = ("left", "right")
-    matched = references
+    matched = found
     for grain, on in (("exact", ["table_schema", "table_name"]), ("named", ["table_name"])):
         flags = named(**{f"{side}_{grain}": f"bool_or(side = '{side}')" for side in sides})
         entries = known_tables.groupBy(*on).agg(*map(F.expr, flags))
@@ -50,4 +60,4 @@ def sql_table_references(current: DataFrame, known_tables: DataFrame) -> DataFra
         f" WHEN {side}_named THEN 'name' END"
         for side in sides
     }
-    return matched.selectExpr(*references.columns, *named(**verdicts))
+    return matched.selectExpr(*found.columns, *named(**verdicts))

@@ -7,18 +7,18 @@ from templatelens.functions import json_nodes as json
 from templatelens.functions.json_documents import parse_document
 from templatelens.functions.sql import let, named, unpack
 from templatelens.functions.text import folded
-from templatelens.templates.documents import newest_per_factory, with_content, with_kinds
+from templatelens.templates.documents import with_content, with_kinds
 from templatelens.templates.parameters import by_folded_key, referred_name
 
 
-def effective_parameters(templates: DataFrame, parameter_files: DataFrame) -> DataFrame:
+def effective_parameters(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
     """The value that each parameter of a factory's current template takes in each stage.
 
     A stage's newest valid parameter file overrides the template's defaults. ``origin`` tells
     where the value comes from: ``file``, ``default``, ``unset``, or ``undeclared`` for a
     parameter that only the file knows.
     """
-    declared = newest_per_factory(templates.select("factory_id", "template_id", "parameters"))
+    declared = current.select("factory_id", "template_id", "parameters")
     origin = """CASE
         WHEN supplied.declared IS NULL THEN 'undeclared'
         WHEN supplied.given.node IS NOT NULL THEN 'file'
