@@ -1,16 +1,31 @@
 """Compare results as multisets of rows, and load data sets for the slow models."""
 
 from collections import Counter
-from functools import cached_property
+from configparser import ConfigParser
+from functools import cached_property, partial
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from templatelens.cli import jobs
 from templatelens.plans.sql import statement
 from tests.models.template import Template
 
+_PINNED = ConfigParser()
+_PINNED.read(Path(__file__).with_name("result_columns.ini"))
+
+
+def _run_job(name, *arguments, **options):
+    result = jobs()[name](*arguments, **options)
+    assert ", ".join(map(" ".join, result.dtypes)).split() == _PINNED["columns"][name].split()
+    return result
+
+
+# The jobs over the usual input tables. Each call also checks the result's column names and types.
+JOBS = {name: partial(_run_job, name) for name in _PINNED["columns"]}
+
 
 def rows_of(frame):
     """A DataFrame's rows as tuples."""

@@ -16,6 +16,12 @@ from tests.messy_templates import messy_templates
 from tests.messy_warehouses import messy_warehouses
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
@@ -60,7 +66,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The middle-sized sample data."""
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return DataSet(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -68,7 +74,7 @@ def data(request, spark, tmp_path_factory):
     """Each data set named by ``--data-sets`` in turn."""
     kind, _, seed = request.param.partition("-")
     if kind != "messy":
-        return DataSet(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        return DataSet(sample_folder(request.param))
     folder = tmp_path_factory.mktemp(request.param)
     write_tables(folder, **messy_templates(int(seed)), **messy_warehouses(int(seed)))
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 500), datetime(1969, 1, 1, 0, 0, 0, 499)] * 2

@@ -4,21 +4,25 @@ from contextlib import contextmanager
 
 import pytest
 
+from templatelens.sources.daily_log import DailyLog
 from templatelens.sources.store import Table
 
 
 @contextmanager
 def stopped_after_writing(table_name):
     """Expect the enclosed job to die right after its first write to this table."""
-    write = Table._write
 
-    def write_and_stop(table, *arguments):
-        stored = write(table, *arguments)
-        if table.path.endswith(f"/{table_name}"):
-            raise RuntimeError("stopped on purpose")
-        return stored
+    def then_stop(write):
+        def write_and_stop(table, *arguments):
+            stored = write(table, *arguments)
+            if table.path.endswith(f"/{table_name}"):
+                raise RuntimeError("stopped on purpose")
+            return stored
+
+        return write_and_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_write", write_and_stop)
+        patch.setattr(Table, "_write", then_stop(Table._write))
+        patch.setattr(DailyLog, "append", then_stop(DailyLog.append))
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

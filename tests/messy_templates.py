@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 from tests.builders import activity, expression, pointer, resource
+from tests.models.values import Number, spell
 
 _NAMES = ["a", "b", "Ärger", "c.d", "e/f", "ship 🚢", "ｚ", " a", "", "7", "true", "~x", "[g]"]
 _TEXTS = [
@@ -12,6 +13,7 @@ _TEXTS = [
     *('say "[hi]"', 'end\\', "\\uD83D\\uDEA2", "\\🚢", "tab\there\nline", '"~', '","~x', "港口"),
     *("12", "-3", "08", "true", "false", "True", "null", "[parameters('A')]", "[parameters('')]"),
 ]
+_NUMBERS = [Number(text) for text in ("1.50", "12345678901234567.25", "-1e400")]
 _PROCEDURES = [
     *("p", "dbo.P ", "[[a.b].[p]", "db..p", " s . [p] "),
     *("[open.p", "a]b.c", "@item().x", ""),
@@ -23,7 +25,7 @@ _TIMES = [
 _BROKEN_BODIES = [
     *(None, "", " \n", "null", "7", '"{}"', "{", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}'),
     *("{} {}", "{},{}", "{}]", '{},"x"]', '{"a":"\x01"}', '{"a":"\\x"}', "{}//c", "\ufeff{}"),
-    *('{"a":\f1}', "{a:1}", '{"a":+1}', '{"a":.5}', '{"a":Infinity}'),
+    *('{"a":\f1}', "{a:1}", '{"a":+1}', '{"a":.5}', '{"a":Infinity}', "[01.5]", "{1.5:2.5}"),
     *('""', '{}],"values":[{},{}', "{},{}]}", '{"resources":[1,]}', '{"resources":[{"a":1]}'),
 ]
 _BARE_BODIES = ["{}", "[]", '[{"resources":[]}]', '\f {"resources":{"a":1},"parameters":[1]}\r\n']
@@ -35,7 +37,7 @@ class _Author(random.Random):
         return self.choice([name, name, name.upper(), f"{name}  "])
 
     def scalar(self):
-        return self.choice([*_TEXTS, 0, 8, -1, 2**31, 10**30, 1.5, True, False, None])
+        return self.choice([*_TEXTS, 0, 8, -1, 2**31, 10**30, *_NUMBERS, True, False, None])
 
     def anything(self, depth=2):
         if depth == 0 or self.random() < 0.5:
@@ -181,7 +183,7 @@ class _Author(random.Random):
 
     def spell(self, document):
         style = dict(indent=self.choice([None, 1, "\t"]), ensure_ascii=self.random() < 0.5)
-        return self.choice(["", " \f\n"]) + json.dumps(document, **style)
+        return self.choice(["", " \f\n"]) + spell(document, **style)
 
 
 def messy_templates(seed, factories=8):

@@ -5,7 +5,10 @@ from datetime import datetime
 from itertools import groupby, pairwise, product
 
 from tests.models import shredding
+from tests.models.template import children_of
 from tests.models.values import (
+    Number,
+    at,
     elements,
     first_present,
     firsts,
@@ -86,7 +89,7 @@ def stream_latest_templates(templates):
 
 
 def resource_properties(templates):
-    codes = {type(None): 0, str: 1, int: 2, float: 2, bool: 3, list: 4, dict: 5}
+    codes = {type(None): 0, str: 1, Number: 2, bool: 3, list: 4, dict: 5}
     for t in sound(templates):
         for r in t.resources:
             for number, (key, value) in enumerate(members(r.properties, ""), 1):
@@ -146,20 +149,28 @@ def as_text(value):
 def differences(left, right, layouts):
     """``layouts`` gives each table's column names and the number of key columns among them."""
     for table, (columns, key_length) in layouts.items():
-        old, new = (
-            grouped(
-                ([as_text(value) for value in row] for row in getattr(shredding, table)(t)),
-                lambda row: tuple(map(fold, row[:key_length])),
-            )
-            for t in (left, right)
-        )
+        model = getattr(shredding, table)
+        old, new = ([list(map(as_text, row)) for row in model(t)] for t in (left, right))
         absent = [None] * len(columns)
-        for key in old | new:
-            kind = "L_MISS" if key not in old else "R_MISS" if key not in new else "COL_DIFF"
-            place = (right.factory, left.id, right.id, table, "|".join(k or "" for k in key), kind)
-            for before, after in product(old.get(key, [absent]), new.get(key, [absent])):
-                cells = list(zip(columns, before, after))[key_length:]
-                yield from ((*place, *cell) for cell in cells if fold(cell[1]) != fold(cell[2]))
+        for before, after in _paired(old, new, lambda row: tuple(row[:key_length])):
+            kind = "L_MISS" if not before else "R_MISS" if not after else "COL_DIFF"
+            key = "|".join(fold(part) or "" for part in (before or after)[:key_length])
+            place = (right.factory, left.id, right.id, table, key, kind)
+            cells = list(zip(columns, before or absent, after or absent))[key_length:]
+            yield from ((*place, *cell) for cell in cells if fold(cell[1]) != fold(cell[2]))
+
+
+def _paired(old, new, key):
+    old_by_key, new_by_key = grouped(old, key), grouped(new, key)
+    shared = old_by_key.keys() & new_by_key.keys()
+    for exact in shared:
+        yield from product(old_by_key[exact], new_by_key[exact])
+    old_by_key, new_by_key = (
+        grouped((row for row in rows if key(row) not in shared), lambda r: tuple(map(fold, key(r))))
+        for rows in (old, new)
+    )
+    for loose in old_by_key | new_by_key:
+        yield from product(old_by_key.get(loose, [None]), new_by_key.get(loose, [None]))
 
 
 def compare_snapshots(templates, layouts):
@@ -282,6 +293,50 @@ def copy_lineage(templates):
                     yield *copy, *end(t, i), *end(t, o), first_present(reader, query), script
 
 
+def copy_file_lineage(templates):
+    def copies(activities, level):
+        for a in activities:
+            if same(scalar(a, "type"), "Copy"):
+                yield a, level
+            yield from copies(children_of(a), level + 1)
+
+    directions = {(1, 1): "file_to_file", (1, 0): "from_file", (0, 1): "to_file"}
+    for t in current(templates):
+        places = {r[0]: (r[2], r[10], r[9], *r[11:]) for r in shredding.datasets(t)}
+        for w in t.of_kind("pipelines"):
+            for a, level in copies(elements(w.properties, "activities"), 1):
+                for pair in product(*(elements(a, key) or [None] for key in ("inputs", "outputs"))):
+                    files, ends = (), ()
+                    for name in (scalar(end, "referenceName") for end in pair):
+                        dataset = t.find("datasets", name)
+                        files += (isinstance(dataset and at(dataset.settings, "location"), dict),)
+                        ends += (name, *(places[dataset.name] if dataset else [None] * 6))
+                    if any(files):
+                        copy = (t.factory, w.name, scalar(a, "name") or "", level)
+                        yield *copy, directions[files], *ends
+
+
+def check_dataset_targets(templates, catalogs):
+    for t in current(templates):
+        for dataset in t.of_kind("datasets"):
+            schema, table = (scalar(dataset.settings, key) for key in ("schema", "table"))
+            name = scalar(dataset.properties, "linkedServiceName.referenceName")
+            service = t.find("linkedServices", name)
+            side = service and ("right" if _is_new(service) else "left")
+            found = {k: [s for s, n in tables if same(n, table)] for k, tables in catalogs.items()}
+            own = side and sum(schema is None or same(s, schema) for s in found[side])
+            statuses = {
+                "no_connection": not side,
+                "not_found": not own,
+                "on_new": side == "right",
+                "can_move": found["right"],
+            }
+            status = next((key for key, applies in statuses.items() if applies), "not_migrated")
+            if table is not None:
+                counts = (own, len(found["right"]))
+                yield t.factory, dataset.name, name, side, schema, table, *counts, status
+
+
 def table_lineage_edges(templates):
     def tables(template, entries, path):
         found = (template.find("datasets", scalar(entry, path)) for entry in entries)

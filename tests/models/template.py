@@ -19,6 +19,13 @@ from tests.models.values import (
 _TYPE_PREFIX = "microsoft.datafactory/factories/"
 
 
+def children_of(activity):
+    for key in ("activities", "ifTrueActivities", "ifFalseActivities", "defaultActivities"):
+        yield from elements(activity, f"typeProperties.{key}")
+    for case in elements(activity, "typeProperties.cases"):
+        yield from elements(case, "activities")
+
+
 @dataclass
 class Activity:
     """An activity of the three-level tree."""
@@ -114,10 +121,7 @@ class Resource:
     def nested(self):
         found = list(elements(self.properties, "activities"))
         for activity in found:
-            for key in ("activities", "ifTrueActivities", "ifFalseActivities", "defaultActivities"):
-                found.extend(elements(activity, f"typeProperties.{key}"))
-            for case in elements(activity, "typeProperties.cases"):
-                found.extend(elements(case, "activities"))
+            found.extend(children_of(activity))
         return found
 
     @property

@@ -2,11 +2,25 @@
 
 import json
 import re
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from fractions import Fraction
 from math import floor
 
 
+@dataclass(frozen=True)
+class Number:
+    """A JSON number as it was written."""
+
+    text: str
+
+
+def spell(value, **style):
+    """``value`` as JSON, with every :class:`Number` as it was written."""
+    text = json.dumps(value, default=lambda number: f"<number {number.text}>", **style)
+    return re.sub('"<number (.*?)>"', r"\1", text)
+
+
 def fold(text):
     return None if text is None else text.lower().rstrip(" ")
 
@@ -47,7 +61,9 @@ def parse(body):
         raise ValueError(constant)
 
     try:
-        document = json.loads(trimmed(body) or "", parse_constant=refuse)
+        document = json.loads(
+            trimmed(body) or "", parse_constant=refuse, parse_float=Number, parse_int=Number
+        )
     except ValueError:
         return None
     return document if isinstance(document, dict | list) else None
@@ -63,14 +79,14 @@ def scalar(value, path=""):
     value = at(value, path)
     if isinstance(value, str):
         return value
-    return json.dumps(value) if isinstance(value, bool | int | float) else None
+    return spell(value) if isinstance(value, bool | int | Number) else None
 
 
 def fragment(value, path="", null_for=()):
     value = at(value, path)
     if not isinstance(value, dict | list) or value in null_for:
         return None
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return spell(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def first_present(*values):

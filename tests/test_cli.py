@@ -1,13 +1,29 @@
 """Jobs run from the command line, and all of them cope with empty input."""
 
+from pathlib import Path
+
 import pytest
 
 from templatelens import cli
+from templatelens.session import shared_folder, stage
 from templatelens.sources.tables import SCHEMAS
 from tests.builders import write_tables
+from tests.comparing import JOBS
 
-# These jobs read files or tables of the caller's choosing instead of the usual input tables.
-OTHER_INPUT = {"import_template_files", "import_catalog_files", "profile_typed_tables"}
+# These jobs read files or an earlier job's output instead of the usual input tables.
+OTHER_INPUT = {
+    "analyze_import",
+    "compare_imported_snapshots",
+    "import_catalog_files",
+    "import_template_files",
+    "reconcile_export_folder",
+}
+# These loop, fit, write files or discover their schema, and so are the likeliest to need rows.
+ALWAYS_RUN_EMPTY = """
+    approx_column_cardinality approx_date_quantiles approx_key_overlap copy_lineage_report
+    import_catalog_exports learn_table_matches mismatch_downstream pivot_copy_activities
+    reconcile_export_files rename_candidates stream_unreplicated_rows trigger_run_calendar
+""".split()
 
 
 @pytest.fixture(autouse=True)
@@ -38,7 +54,23 @@ def test_the_result_is_shown_by_default(sample, capsys):
     assert capsys.readouterr().out.count("left_objects") == 2
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("job", sorted(cli.jobs().keys() - OTHER_INPUT))
+def test_a_run_removes_what_it_staged_and_nothing_else(spark, sample):
+    earlier = stage(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    cli.main(["schedule_load", sample.path])
+    assert set(Path(shared_folder(spark)).iterdir()) == before and earlier.count() == 3
+
+
+def test_every_job_has_its_columns_pinned():
+    assert cli.jobs().keys() - OTHER_INPUT == JOBS.keys()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        pytest.param(job, marks=() if job in ALWAYS_RUN_EMPTY else pytest.mark.thorough)
+        for job in sorted(JOBS.keys() - {"profile_typed_tables"})
+    ],
+)
 def test_empty_input_gives_an_empty_result(spark, empty_tables, job):
-    assert cli.jobs()[job](spark, empty_tables).collect() == []
+    assert JOBS[job](spark, empty_tables).collect() == []

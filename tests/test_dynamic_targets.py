@@ -4,9 +4,11 @@ import json
 
 import pytest
 
+from templatelens.functions import json_nodes
 from templatelens.functions.settings import evaluate
-from templatelens.plans.factory_analysis import resolve_dynamic_targets
+from templatelens.functions.sql import literal
 from tests.builders import activity, expression, pointer, resource, submission, write_tables
+from tests.comparing import JOBS, assert_same_rows
 from tests.models import factories
 from tests.models.values import elements, resolved, scalar
 
@@ -21,10 +23,32 @@ VALUES = {
     "a_@{dataset().name}_@{ concat('x', dataset().name) }@": "a_orders_xorders@",
     "@dataset().other": None,
     "x_@{dataset().other}": None,
-    "@toUpper(dataset().name)": None,
+    "@toUpper(dataset().name)": "ORDERS",
+    "@concat('a', toLower(concat('B', concat('_', dataset().name))))": "ab_orders",
+    f"@{'concat(' * 60}'[deep]'{')' * 60}": "[deep]",
+    "@dataset().place.Inner.T": "1.50",
+    "@dataset().place.absent.t": None,
+    "@createArray('a', dataset().name)": '["a","orders"]',
+    "@concat('x', dataset().place)": None,
+    "@concat('a', utcNow())": None,
+    "@concat('a' 'b')": None,
+    "@concat('a',)": None,
+    "@concat('a'": None,
+    "@concat('a'))": None,
     "@concat(replace(dataset().name, 'a', 'b'))": None,
     "[parameters('unset')]": None,
 }
+# What each variable is set to, and the table that it then names.
+VARIABLES = {
+    "never": ([], "initial"),
+    "once": (["fixed"], "fixed"),
+    "twice": (["fixed", "fixed"], None),
+    "computed": ([expression("@utcNow()")], None),
+}
+
+
+def for_each(items, body):
+    return activity("all", "ForEach", items=expression(items), activities=[body])
 
 
 def call(workflow, **arguments):
@@ -44,6 +68,7 @@ def workflow(name, *activities, **defaults):
 def targets(spark, tmp_path_factory):
     passed_on = expression("@pipeline().parameters.table")
     each_item = copy_to("each", pointer("any", name=expression("@item().t"), area="@{item().s}"))
+    inner = copy_to("inner", pointer("any", name="@item()"))
     flow_steps = {
         "sources": [{"name": "in", "dataset": pointer("any", name="from_step")}],
         "sinks": [{"name": "out", "dataset": pointer("any")}],
@@ -69,12 +94,7 @@ def targets(spark, tmp_path_factory):
         ),
         workflow(
             "loop",
-            activity(
-                "all",
-                "ForEach",
-                items=expression("@pipeline().parameters.list"),
-                activities=[each_item],
-            ),
+            for_each("@pipeline().parameters.list", each_item),
             list="[parameters('tables')]",
         ),
         workflow("flows", activity("run", "ExecuteDataFlow", dataflow=flow), table="by_default"),
@@ -83,6 +103,24 @@ def targets(spark, tmp_path_factory):
             copy_to("unknown", pointer("any", name=expression("@variables('x')"))),
             copy_to("plain", pointer("fixed")),
         ),
+        resource(
+            "pipelines",
+            "variables",
+            variables={name: {"defaultValue": "initial"} for name in VARIABLES},
+            activities=[
+                *(copy_to(v, pointer("any", name=f"@variables('{v}')")) for v in VARIABLES),
+                *(
+                    activity("set", "SetVariable", variableName=name.upper(), value=value)
+                    for name, (values, _) in VARIABLES.items()
+                    for value in values
+                ),
+            ],
+        ),
+        workflow(
+            "nested",
+            for_each("@pipeline().parameters.areas", for_each("@item().tables", inner)),
+            areas=[{"tables": ["x", "y"]}, {"tables": []}, {}],
+        ),
         resource("dataflows", "flow", typeProperties=flow_steps),
         resource("datasets", "fixed", typeProperties={"table": "Orders"}),
         resource(
@@ -104,7 +142,7 @@ def targets(spark, tmp_path_factory):
     folder = write_tables(
         tmp_path_factory.mktemp("targets"), factory_templates=[template], parameter_files=files
     )
-    return resolve_dynamic_targets(spark, folder).collect()
+    return JOBS["resolve_dynamic_targets"](spark, folder).collect()
 
 
 def tables_of(targets, name, trigger=None, stage="dev"):
@@ -116,9 +154,15 @@ def tables_of(targets, name, trigger=None, stage="dev"):
 
 
 def test_settings_are_evaluated(spark):
-    scope = "array(named_struct('key', 'dataset().name', 'value', 'orders'))"
-    settings = spark.createDataFrame([(text,) for text in VALUES], "text string")
-    assert dict(settings.selectExpr("text", f"{evaluate('text', scope)} AS v").collect()) == VALUES
+    place = json_nodes.to_node(literal('{"inner":{"t":1.50,"T":2}}'))
+    scope = f"""array(named_struct('key', 'dataset().name', 'value', 'orders'),
+        named_struct('key', 'dataset().place', 'value', {place}))"""
+    values = (
+        spark.createDataFrame([(text,) for text in VALUES], "text string")
+        .selectExpr("text", f"{evaluate(json_nodes.of_text('text'), scope)} AS node")
+        .selectExpr("text", f"{json_nodes.value('node')} AS value")
+    )
+    assert dict(values.collect()) == VALUES
 
 
 def test_values_pass_from_stage_to_trigger_to_calls_despite_a_cycle(targets):
@@ -134,6 +178,15 @@ def test_loops_over_known_lists_give_each_table(targets):
     }
 
 
+def test_an_inner_loop_runs_over_each_outer_item(targets):
+    assert {table for *_, table in tables_of(targets, "inner")} == {"x", "y", None}
+
+
+@pytest.mark.parametrize("name", VARIABLES)
+def test_a_variable_is_known_if_it_never_changes(targets, name):
+    assert [table for *_, table in tables_of(targets, name)] == [VARIABLES[name][1]]
+
+
 def test_data_flow_steps_take_values_from_the_step_or_the_activity(targets):
     assert tables_of(targets, "run") == {
         ("read", "resolved", "core", "from_step"),
@@ -156,5 +209,38 @@ def test_every_written_table_dataset_is_reported(spark, data):
         if (dataset := t.find("datasets", scalar(output, "referenceName")))
         and resolved(dataset.settings, "table") is not None
     }
-    found = resolve_dynamic_targets(spark, data.path).where("access = 'write'")
+    found = JOBS["resolve_dynamic_targets"](spark, data.path).where("access = 'write'")
     assert expected <= set(found.select("factory_id", "workflow", "activity", "dataset").collect())
+
+
+@pytest.mark.thorough
+def test_the_generic_loaders_resolve_to_names_built_from_real_tables(spark, sample):
+    found = JOBS["resolve_dynamic_targets"](spark, sample.path, source="loader")
+    names = [row.target_table.lower() for row in found.where("resolution = 'resolved'").collect()]
+    known = {row["object_name"].lower() for row in sample.rows("left_objects")}
+    known |= {row["table_name"].lower() for row in sample.rows("right_tables")}
+    assert sum(any(table in name for table in known) for name in names) > len(names) / 2 > 100
+
+
+def test_table_usage_counts_factories_of_both_families(spark, tmp_path):
+    generic = resource("datasets", "any", typeProperties={"table": "@dataset().name"})
+    load = copy_to("load", pointer("any", name="@toUpper('orders')"))
+    query = activity("check", "Lookup", source={"query": "SELECT * FROM orders, legacy, typo"})
+    folder = write_tables(
+        tmp_path,
+        factory_templates=[submission(1, generic, workflow("w", load, load, query))],
+        loader_templates=[submission(1, generic, workflow("w", load))],
+        parameter_files=[],
+        loader_parameter_files=[],
+        left_objects=[{"object_name": n, "object_type": "U"} for n in ("Orders", "Legacy", "Idle")],
+        right_tables=[{"table_name": "ORDERS"}],
+    )
+    assert_same_rows(
+        JOBS["table_usage"](spark, folder),
+        [
+            ("orders", True, True, 1, 2, "ready"),
+            ("legacy", True, False, 1, 0, "blocks_cutover"),
+            ("typo", False, False, 1, 0, "unknown"),
+            ("idle", True, False, 0, 0, "unused"),
+        ],
+    )

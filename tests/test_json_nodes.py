@@ -5,6 +5,7 @@ import json as python_json
 import pytest
 
 from templatelens.functions import json_nodes as json
+from templatelens.functions.arrays import descend
 from templatelens.functions.json_documents import parse_document
 from templatelens.functions.sql import let, unpack
 from templatelens.plans import shredding, template_imports
@@ -23,6 +24,9 @@ def evaluate(spark, document, expression):
         (r'"[1]"', 1, "[1]", None),
         (r'"~"', 1, "~", None),
         (r'"1"', 1, "1", None),
+        *((n, 2, n, None) for n in ("12345678901234567.25", "12345678.5", "0.0001", "1e400", "-0")),
+        ('[ 1.50 ,"1.50", "\\" 2.50,"]', 4, None, '[1.50,"1.50","\\" 2.50,"]'),
+        ('{"1.0": -1E+2}', 5, None, '{"1.0":-1E+2}'),
         ("1" * 1500, 2, "1" * 1500, None),
         (r'{ "b" : "é\/", "a" : [ "🚢" ] }', 5, None, '{"b":"é/","a":["🚢"]}'),
         (r'["\\ud83d\\udea2", "\\🚢"]', 4, None, r'["\\ud83d\\udea2","\\🚢"]'),
@@ -90,3 +94,19 @@ def test_nesting_is_followed_to_any_depth(spark, tmp_path):
     assert shredding.shred_all_activities(spark, folder).tail(1)[0].json_level == 361
     deepest = shredding.shred_copy_attributes(spark, folder).where("attribute_value = 'deep'")
     assert deepest.first().attribute == ".".join("k" * 121)
+
+
+def test_json_beyond_the_parsers_limits_is_refused_for_that_reason(spark):
+    deep, long_key = "[" * 1100 + "]" * 1100, python_json.dumps({"k" * 60_000: 1.5})
+    # These are broken on purpose.
+    broken = [deep[:-1], f"{deep},1", f'{deep},"x":1', long_key.replace("kk", "\\x", 1), "[01.5]"]
+    bodies = spark.createDataFrame([(body,) for body in (deep, long_key, *broken)], "body string")
+    problems = [row.problem for row in parse_templates(bodies).select("problem").collect()]
+    assert ["is JSON, but" in problem for problem in problems] == [True] * 2 + [False] * 5
+
+
+def test_a_tree_that_is_too_deep_stops_the_job(spark):
+    chain = descend("id", "n", "IF(n < 2000, array(n + 1), array())")
+    assert spark.range(1000, 1001).selectExpr(f"size({chain})").first()[0] == 1000
+    with pytest.raises(Exception, match="1024 levels"):
+        spark.range(1).selectExpr(chain).collect()

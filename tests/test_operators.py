@@ -128,6 +128,19 @@ def test_pivot_and_unpivot_give_back_the_cells(spark):
     assert filled == set(cells)
 
 
-def test_too_many_pivot_columns_are_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="pivotMaxValues"):
-        pivot.discover_columns(spark.range(10_001).selectExpr("string(id) AS name"), "name")
+def test_a_pivot_may_have_more_than_ten_thousand_columns(spark):
+    rows = spark.range(10_001).selectExpr("0 AS row", "string(id) AS name", "string(-id) AS value")
+    columns = pivot.discover_columns(rows, "name")
+    wide = pivot.widen(pivot.gather_cells(rows, ["row"], "name", "value"), columns)
+    assert len(wide.columns) == 10_002
+    assert rows_of(wide.select("`0`", "`9999`")) == [("0", "-9999")]
+
+
+def test_exactly_equal_keys_pair_first_and_the_rest_crosswise(spark):
+    left = spark.createDataFrame([("p", "1"), ("P", "2"), ("p ", "3")], ["name", "value"])
+    right = spark.createDataFrame([("p", "1"), ("P  ", "4")], ["name", "value"])
+    assert diff_tables(left, left, ["name"]).isEmpty()
+    assert_same_rows(
+        diff_tables(left, right, ["name"]).drop("row_key", "column_name"),
+        [("COL_DIFF", "2", "4"), ("COL_DIFF", "3", "4")],
+    )

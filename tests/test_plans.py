@@ -53,17 +53,11 @@ def test_a_table_reads_only_its_part_of_staged_templates(staged, plan_of, build,
     assert set(re.findall(r"(\w+)#", scanned)) == {"template_id", *columns}
 
 
-def test_dataflow_lineage_joins_tables_of_one_staged_parse(templates, plan_of):
-    assert "body#" not in plan_of(lineage.dataflow_lineage(current_templates(templates)))
-
-
-@pytest.mark.parametrize("report", [lineage.copy_lineage, lineage.new_warehouse_services])
-def test_lineage_parses_the_documents_once(templates, plan_of, report):
-    result = report(current_templates(templates))
-    result.collect()
-    plan = plan_of(result)
-    assert plan.count("FileScan") == 1
-    assert "partial_max_by" in plan
+def test_lineage_does_not_parse_the_documents_again(spark, sample, plan_of):
+    current = current_templates(read_table(spark, sample.path, "factory_templates"))
+    flows = lineage.dataflow_lineage(lineage.shredded(current))
+    for report in (flows, lineage.copy_lineage(current)):
+        assert "body#" not in plan_of(report)
 
 
 @pytest.mark.parametrize(

@@ -99,6 +99,9 @@ def runs(spark, tmp_path_factory):
         trigger("bounded", "Day", timeZone="UTC", **span),
         trigger("in the gap", "Day", 1, {"hours": [2, 3], "minutes": [30]}),
         trigger("no start", "Week", 3, startTime="soon", timeZone="Tokyo Standard Time"),
+        trigger("no run in the window", "Month", 6),
+        trigger("ended before the window", "Day", endTime="2024-02-01T00:00:00"),
+        trigger("starts after the window", "Hour", startTime="9999-12-31T23:00:00"),
         trigger("unknown frequency", "Fortnight"),
         trigger("unusable interval", "Day", 0),
         trigger("unknown time zone", "Day", timeZone="Ship Time"),
@@ -142,9 +145,13 @@ def test_an_unreadable_start_is_assumed_and_noted(runs):
 
 
 @pytest.mark.parametrize(
-    "problem", ["unknown frequency", "unusable interval", "unknown time zone", "no usable hour"]
+    "problem",
+    [
+        *("unknown frequency", "unusable interval", "unknown time zone", "no usable hour"),
+        *("no run in the window", "ended before the window", "starts after the window"),
+    ],
 )
-def test_a_recurrence_that_cannot_be_expanded_says_why(runs, problem):
+def test_a_recurrence_without_runs_says_why(runs, problem):
     assert [(run.run_at_utc, run.note) for run in runs[problem]] == [(None, problem)]
 
 
@@ -153,22 +160,34 @@ def test_event_triggers_have_no_calendar(runs):
 
 
 def test_spark_knows_every_zone(spark):
-    names = [*WINDOWS_ZONES, "UTC-11", "utc+12 ", "Asia/Tokyo"]
-    converted = f"convert_timezone({zone_id('name')}, 'UTC', TIMESTAMP_NTZ '2024-01-01') AS time"
+    names = [*WINDOWS_ZONES, "UTC-11", "utc+12 ", "Europe/Amsterdam", "america/argentina/jujuy"]
+    assert "Central Standard Time (Mexico)" in names
+    converted = f"convert_timezone({zone_id(spark, 'name')}, 'UTC', TIMESTAMP_NTZ '2024-01-01')"
     rows = spark.createDataFrame([(name,) for name in names], "name string").selectExpr(converted)
-    assert all(row.time for row in rows.collect())
+    assert all(time for (time,) in rows.collect())
 
 
 def test_default_window_is_the_week_after_the_newest_export(spark, data):
     rows = trigger_run_calendar(spark, data.path).collect()
-    newest = max(t.exported_at for t in data.templates).date()
+    newest = max(t.exported_at for t in factories.current(data.templates)).date()
     days = {(run.run_at_utc.date() - newest).days for run in rows if run.run_at_utc}
     assert days <= set(range(1, 8))
     assert len({(run.factory_id, run.trigger_name, run.run_at_utc) for run in rows}) == len(rows)
-    hourly = {
+    recurring = {
         (t.factory, found.name)
         for t in factories.current(data.templates)
         for found in t.of_kind("triggers")
-        if scalar(found.settings, "recurrence.frequency") == "Hour"
+        if scalar(found.settings, "recurrence.frequency") is not None
     }
-    assert hourly <= {(run.factory_id, run.trigger_name) for run in rows}
+    assert recurring <= {(run.factory_id, run.trigger_name) for run in rows}
+
+
+def test_rejected_and_future_exports_do_not_move_the_window(spark, tmp_path):
+    exports = [
+        submission(1, trigger("daily", "Day")),
+        submission(2, body=None, exported_at=datetime(2024, 9, 1)),
+        submission(3, factory_id=2, exported_at=datetime(9999, 12, 31)),
+    ]
+    folder = write_tables(tmp_path, factory_templates=exports)
+    calendar = trigger_run_calendar(spark, folder, days=1)
+    assert [run.run_at_utc for run in calendar.collect()] == [datetime(2024, 3, 2, 5, 10)]

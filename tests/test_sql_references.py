@@ -2,10 +2,8 @@
 
 import pytest
 
-from templatelens.functions.sql_text import table_references
-from templatelens.plans.factory_analysis import sql_table_references
 from tests.builders import activity, expression, resource, submission, write_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import JOBS, assert_same_rows
 
 # Each statement with the tables that it reads and, marked with ">", writes.
 CASES = {
@@ -39,19 +37,34 @@ CASES = {
         ">t (old, kept);>u;>v"
     ),
     "SELECT * FROM @{item().schema}.t JOIN s.x_@{item().n} ON 1=1 JOIN [@{item().t}] ON 1=1": "t",
+    "@concat('SELECT * FROM core.orders WHERE d > ', pipeline().parameters.d)": "core.orders",
+    "@concat('DELETE ', toLower('S.T'), ' WHERE ''', item(), ''' IN (SELECT y FROM a)')": ">s.t;a",
+    f"SELECT * FROM {'(SELECT * FROM ' * 50}a{') q' * 50}, b": "a;b",
+    "SELECT * FROM a JOIN b ON a.x = CASE WHEN f(b.x, 1) THEN 1 END, c": "a;b;c",
+    "SELECT * FROM (a JOIN b ON 1=1), TABLE(f(1)), c FOR XML PATH, ROOT": "a;b;c",
+    "DROP TABLE a, b; TRUNCATE core.t; CREATE TABLE u (x int, y int)": ">a;>b;>core.t;>u",
+    "UPDATE STATISTICS core.t; SELECT x FROM a FOR UPDATE NOWAIT": "a",
+    "/* a /* b */ FROM ghost /* it's /*/ c */ */ JOIN it */ SELECT '/*' FROM a /* /* */ , b": "a",
     f"SELECT 1 WHERE x IN ({'1, ' * 100_000}1) UNION SELECT '{'x' * 100_000}' FROM last": "last",
 }
 
 
 @pytest.fixture(scope="module")
-def found(spark):
-    statements = spark.createDataFrame([(sql,) for sql in CASES], "sql string")
-    return dict(statements.selectExpr("sql", f"{table_references('sql')} AS tables").collect())
+def found(spark, tmp_path_factory):
+    script = activity("run", "Script", scripts=[{"text": sql} for sql in CASES])
+    folder = write_tables(
+        tmp_path_factory.mktemp("scripts"),
+        factory_templates=[submission(1, resource("pipelines", "w", activities=[script]))],
+        left_objects=[],
+        right_tables=[],
+    )
+    return JOBS["sql_table_references"](spark, folder).collect()
 
 
 @pytest.mark.parametrize("sql", CASES, ids=lambda sql: sql[:50])
 def test_tables_in_statement(found, sql):
-    tables = [">" * (t.access == "write") + ".".join(filter(None, t[1:])) for t in found[sql]]
+    own = [row for row in found if row.setting == f"scripts[{list(CASES).index(sql)}]"]
+    tables = [">" * (row.access == "write") + ".".join(filter(None, row[6:9])) for row in own]
     assert sorted(tables) == sorted(filter(None, CASES[sql].split(";")))
 
 
@@ -71,7 +84,7 @@ def test_nested_queries_are_held_against_both_catalogs(spark, tmp_path):
         right_tables=[{"table_schema": "MART", "table_name": "ORDERS"}],
     )
     assert_same_rows(
-        sql_table_references(spark, folder).drop("factory_id", "workflow", "activity_type"),
+        JOBS["sql_table_references"](spark, folder).drop("factory_id", "workflow", "activity_type"),
         [
             (
                 *("load", "source.sqlReaderQuery", "read", None, "core", "orders"),
@@ -84,6 +97,6 @@ def test_nested_queries_are_held_against_both_catalogs(spark, tmp_path):
 
 
 def test_every_table_found_in_the_sample_is_in_one_of_the_catalogs(spark, sample):
-    rows = sql_table_references(spark, sample.path).collect()
+    rows = JOBS["sql_table_references"](spark, sample.path).collect()
     assert {row.access for row in rows} == {"read", "write"}
     assert all(row.left_match or row.right_match for row in rows)

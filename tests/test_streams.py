@@ -1,14 +1,16 @@
 """Streams end with the batch result, whatever the order, the batches and the restarts."""
 
 import random
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from templatelens.plans import streams
+from templatelens.plans import reconciliation, streams
 from templatelens.plans.sql import has_statement
 from templatelens.sources.profile_exports import bad_lines, parse_lines
 from templatelens.sources.tables import read_table
-from tests.builders import write_tables
+from tests.builders import stored_row, write_tables
 from tests.comparing import assert_same_rows
 from tests.interruptions import stopped_after_writing
 from tests.models import factories
@@ -40,7 +42,7 @@ def deliver_in_parts(spark, data, folder, store, job, inputs, stop_after):
     [
         (streams.stream_latest_templates, ["factory_templates"], "latest_templates"),
         (streams.stream_daily_reconciliation, ROWS, "daily_comparison"),
-        (streams.stream_unreplicated_rows, ROWS, "right_arrivals"),
+        (streams.stream_unreplicated_rows, ROWS, "suspects"),
         (streams.stream_unreplicated_rows, ROWS, "unreplicated_rows"),
     ],
 )
@@ -61,3 +63,32 @@ def test_each_delivered_bad_line_is_quarantined_once(spark, data, tmp_path, stor
     deliver_in_parts(spark, data, tmp_path, store, job, ["profile_lines"], "daily_profile_totals")
     expected = bad_lines(parse_lines(read_table(spark, data.path, "profile_lines")))
     assert_same_rows(store.table("quarantined_stream_lines").read(), expected.collect())
+
+
+def test_a_total_that_overflows_blocks_no_other(spark, tmp_path, store):
+    # These counts are made up, and too large on purpose.
+    texts = [f"s,big,c,2023-01-01 0{hour}:00:00,{'9' * 18}" for hour in range(10)]
+    lines = [
+        {"file_id": 1, "line_no": number, "side": "left", "line_text": text}
+        for number, text in enumerate([*texts, "s,small,c,2023-01-01,3"], 2)
+    ]
+    folder = write_tables(tmp_path, profile_lines=lines)
+    totals = streams.stream_profile_import(spark, folder, store.folder)
+    assert_same_rows(totals.select("table_name", "row_count"), [("big", None), ("small", 3)])
+    assert_same_rows(store.table("overflowed_totals").read().select("table_name"), [("big",)])
+    totals = reconciliation.profile_export_totals(spark, folder)
+    assert_same_rows(totals.select("table_name", "total_rows"), [("big", None), ("small", 3)])
+
+
+def test_a_batch_with_a_late_row_reads_only_the_days_it_needs(spark, tmp_path, store):
+    def rows(*keys):
+        return [stored_row(n, "t", n, datetime(2024, 1, 1) + timedelta(10 * n)) for n in keys]
+
+    folder = write_tables(tmp_path, left_rows=rows(0, 2), right_rows=rows(1, 3))
+    streams.stream_unreplicated_rows(spark, folder, store.folder)
+    for day in ("suspects/date=2024-01-21", "right_arrivals/date=2024-01-31"):
+        (file,) = Path(store.folder, day).glob("*.parquet")
+        file.write_text("spoiled on purpose, so that reading it fails")
+    write_tables(tmp_path, left_rows=rows(1, 5), right_rows=rows(0))
+    flagged = streams.stream_unreplicated_rows(spark, folder, store.folder)
+    assert_same_rows(flagged.select("row_id"), [(2,), (5,)])

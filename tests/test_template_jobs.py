@@ -5,15 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from templatelens.cli import jobs
+from templatelens.sources.store import Store
 from templatelens.sources.tables import SCHEMAS
 from templatelens.templates.documents import sound_templates
 from templatelens.templates.history import PAIR
 from templatelens.templates.shredded import TABLES
-from tests.comparing import assert_same_rows
+from tests.comparing import JOBS, assert_same_rows
 from tests.models import factories, shredding
+from tests.models.values import name_list
 
-JOBS = jobs()
 TABLE_NAMES = [table.name for table in TABLES]
 
 
@@ -40,6 +40,7 @@ def test_shredded_table(spark, data, table):
 @pytest.mark.parametrize(
     "job",
     [
+        "copy_file_lineage",
         "copy_lineage",
         "dangling_references",
         "dataflow_lineage",
@@ -91,6 +92,34 @@ def test_tracing_mismatches(spark, data, job):
     assert_same_rows(JOBS[job](spark, data.path), getattr(factories, job)(data.templates, days))
 
 
+def test_dataset_targets(spark, data):
+    left = data.stated("clean_table_list").select("schema_name, object_name").fetchall()
+    right = [(row["table_schema"], row["table_name"]) for row in data.rows("right_tables")]
+    expected = factories.check_dataset_targets(data.templates, {"left": left, "right": right})
+    assert_same_rows(JOBS["check_dataset_targets"](spark, data.path), expected)
+
+
+@pytest.mark.costly
+def test_stored_tables_give_the_same_analysis_as_the_documents(spark, data, layouts, store):
+    summary = JOBS["analyze_imported_templates"](spark, data.path, store.folder)
+    copies, flows, cells, expected = [], [], [], []
+    for *older, newest in factories.histories(data.templates):
+        counts = []
+        for model, rows in ((factories.copy_lineage, copies), (factories.dataflow_lineage, flows)):
+            rows += (own := list(model([newest])))
+            counts += [len(own), sum(row[1] == "Yes" for row in own)]
+        cells += (own := list(factories.compare_snapshots([*older[-1:], newest], layouts)))
+        previous, n_cells = (older[-1].id, len(own)) if older else (None, None)
+        changes = (n_cells, name_list({row[3] for row in own}))
+        expected.append((newest.factory, newest.id, previous, len(older) + 1, *counts, *changes))
+    assert_same_rows(summary, expected)
+    stored = {"copy_lineage": copies, "dataflow_lineage": flows, "snapshot_differences": cells}
+    for name, rows in stored.items():
+        table = Store(spark, f"{store.folder}/analysis").table(name).read()
+        first = [*PAIR, "table_name"] if rows is cells else []
+        assert_same_rows(table.select(*first, *table.drop(*first).columns), rows)
+
+
 def test_effective_parameters(spark, data):
     expected = factories.effective_parameters(data.templates, data.rows("parameter_files"))
     assert_same_rows(JOBS["effective_parameters"](spark, data.path), expected)

@@ -7,13 +7,14 @@ import pytest
 
 from templatelens.operators import joins
 from templatelens.plans import catalogs, reconciliation
-from templatelens.sources.csv_exports import read_csv
+from templatelens.sources.csv_exports import read_csv, write_csv
+from templatelens.sources.profile_exports import read_files
 from templatelens.warehouses.imports import CATALOG_KEYS
 from templatelens.warehouses.profiles import profile_tables
 from templatelens.warehouses.reconciliation import reconcile
 from templatelens.warehouses.typed_tables import as_warehouse
 from tests.builders import write_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import JOBS, assert_same_rows
 from tests.models.values import fold, grouped
 
 
@@ -56,10 +57,43 @@ def test_a_malformed_export_stops_the_import(spark, tmp_path, text):
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'a;n\r\n"x;y";1\r\n"";\r\n')
-    rows = read_csv(spark, str(tmp_path), sep=";", lineSep="\r\n")
+    rows = read_csv(spark, str(tmp_path), sep=";")
     assert_same_rows(rows, [("x;y", 1), ("", None)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_values_survive_either_line_end(spark, tmp_path, line_end):
+    rows = [(text, text) for text in ("a\nb", "a\r\nb", "a\rb", "a\r", "\n", "", None, '"\r"')]
+    table = spark.createDataFrame(rows, "first string, last string")
+    write_csv(table, str(tmp_path / "export"), line_end=line_end)
+    assert_same_rows(read_csv(spark, str(tmp_path / "export"), table.schema), rows)
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = [f"line\r{number}" * (number % 3) for number in range(400)]
+    file = tmp_path / "side=left" / "file_id=7" / "export.csv"
+    file.parent.mkdir(parents=True)
+    file.write_bytes("".join(f"{text}\n" for text in texts).encode("utf-8-sig"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        lines = read_files(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(lines, [(7, "left", *line) for line in enumerate(texts, 1)])
+
+
+def test_export_files_give_the_same_comparisons_as_their_lines(spark, sample, store):
+    audit = reconciliation.reconcile_export_files(spark, sample.path, store.folder)
+    for grain in ("day", "timestamp"):
+        expected = sample.stated(f"compare_profiles_by_{grain}").fetchall()
+        assert_same_rows(store.table(f"exports_by_{grain}").read(), expected)
+    lines = sample.database.table("profile_lines")
+    sizes = lines.aggregate("file_id, side, count(DISTINCT line_no)")
+    total = "skipped_lines + quarantined_lines + accepted_lines"
+    counted = audit.selectExpr("file_id", "side", total)
+    assert_same_rows(counted, sizes.filter("side IN ('left', 'right')").fetchall())
+
+
 def test_bad_lines_are_quarantined_and_conflicts_reported(spark, tmp_path, store):
     # These lines are made up, and most are broken on purpose.
     texts = {
@@ -126,7 +160,7 @@ def test_profile_of_typed_tables(spark, data):
     for table, column in (("orders", "o_orderdate"), ("lineitem", "l_shipdate"), ("events", "ts")):
         values = Counter(rounded(row[0]) for row in data.database.table(table)[column].fetchall())
         expected += [(table, column, *item, values.total()) for item in values.items()]
-    assert_same_rows(reconciliation.profile_typed_tables(spark, data.path), expected)
+    assert_same_rows(JOBS["profile_typed_tables"](spark, data.path), expected)
 
 
 def test_every_kind_of_date_column_is_profiled(spark):
