@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 2 * 1024**2
-
 
 def text_of(column: str) -> Column:
     """A text column in which null counts as empty."""
@@ -28,10 +26,10 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, max_bytes: int = 2**21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A batch in runs of whole texts: their bytes, and the offsets of all starts and the end.
 
-    A run holds at most :data:`SLICE_BYTES`, or one longer text.
+    A run holds at most ``max_bytes``, or one longer text.
     """
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -39,7 +37,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(data or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right") - 1)
+        last = max(first + 1, np.searchsorted(offsets, offsets[first] + max_bytes, "right") - 1)
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from templatelens.llm.tasks import each_text, per_worker, pieces, slices, utf8
 
 # What a worker remembers of the words it has encoded, before it starts afresh.
-MEMO_BYTES = 16 * 1024**2
+MEMO_BYTES = 64 * 1024**2
+# The memo is searched once for this much text.
+SLICE_BYTES = 8 * 1024**2
 
 _IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 64
+_WIDENING_OPTIONS = ("lstrip", "rstrip", "single_word")
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
 
@@ -49,7 +53,7 @@ class Tokenizer:
     def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
         """A function for tasks that encodes a batch of UTF-8 texts, a bounded slice at a time."""
         encoder = per_worker(spark, _Encoder, self._library, self._model)
-        return lambda texts: (encoder().encode(*run) for run in slices(texts))
+        return lambda texts: (encoder().encode(*run) for run in slices(texts, SLICE_BYTES))
 
     def count(self, spark: SparkSession, column: str) -> Column:
         """The number of tokens of a text column."""
@@ -65,8 +69,8 @@ class Tokenizer:
 class _Encoder:
     """One worker's copy of the library.
 
-    Byte-level BPE never merges across the space that follows a word. So with such a tokenizer,
-    texts are cut there, and the library sees each distinct piece only once.
+    Byte-level BPE never merges a word with the white space or punctuation after it. So with such a
+    tokenizer, texts are cut there, and the library sees each distinct piece only once.
     """
 
     def __init__(self, library: str, model: bytes):
@@ -84,6 +88,11 @@ class _Encoder:
             encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
         self._by_word = _encodes_words_apart(json.loads(model))
+        # A character of the vocabulary stands for one byte; added tokens are spelled plainly.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
         self._forget()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -106,12 +115,28 @@ class _Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words many to a text, which is three times faster, and part the ids by length."""
+        encoded = [pa.array([], _IDS)]
+        for data, offsets in slices(words):
+            is_cut = ~_follows_word(data)[offsets]
+            is_cut[::_WORDS_PER_TEXT] = True
+            ids = self._encode_each(pieces(data, offsets[is_cut])).flatten()
+            ends = np.append(0, self._token_bytes[ids.to_numpy()].cumsum())
+            if ends[-1] == len(data):
+                bounds = ends.searchsorted(offsets).astype(np.int32)
+                encoded.append(pa.ListArray.from_arrays(bounds, ids))
+            else:
+                # Bytes that are not UTF-8 were replaced by longer ones.
+                encoded.append(self._encode_each(pieces(data, offsets)))
+        return pa.concat_arrays(encoded)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode(errors="replace") for text in each_text(texts))
         calls = (self._call(list(some)) for some in batched(decoded, _TEXTS_PER_CALL))
@@ -119,25 +144,34 @@ class _Encoder:
 
 
 def _encodes_words_apart(settings: dict) -> bool:
-    """Whether nothing in a tokenizer's settings reaches across the space after a word."""
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether nothing in a tokenizer's settings reaches across the end of a word."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not settings.get("normalizer")
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(" \n.,") & set(token["content"]) or any(map(token.get, _WIDENING_OPTIONS))
             for token in settings.get("added_tokens", ())
         )
     )
 
 
 def _follows_word(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether it is a space after something that surely is none."""
-    is_solid = (data > 0x20) & (data < 0x7F)
-    is_solid[1:] |= (data[1:] >= 0x80) & ~np.isin(data[:-1], _WIDE_SPACE_BYTES, kind="sort")
+    """For each position and the end, whether a word surely ends just before it.
+
+    That is so at a space or line feed after anything but white space, and at a full stop or comma
+    after one of a-z.
+    """
+    last, this = data[:-1], data[1:]
+    is_solid = (last > 0x20) & (last < 0x7F)
+    is_solid[1:] |= (last[1:] >= 0x80) & ~np.isin(last[:-1], _WIDE_SPACE_BYTES, kind="sort")
+    is_letter = (last >= ord("a")) & (last <= ord("z"))
     follows = np.zeros(len(data) + 1, bool)
-    follows[1:-1] = (data[1:] == 0x20) & is_solid[:-1]
+    follows[1:-1] = is_solid & ((this == ord(" ")) | (this == ord("\n")))
+    follows[1:-1] |= is_letter & ((this == ord(".")) | (this == ord(",")))
     return follows
