@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from templatelens.llm.frames import broadcast_if_small
 from templatelens.llm.mixing import Mixture
@@ -12,6 +13,7 @@ from templatelens.llm.token_files import checksum, read_token_files, write_token
 from templatelens.llm.tokenizer import Tokenizer
 from templatelens.session import new_folder
 
+MAX_TRUSTED = 400_000
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 0
@@ -33,13 +35,16 @@ def tokenizer(file: str | None = None) -> Tokenizer:
     return Tokenizer(file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log ratios whose target is all ``docs`` labelled as of good ``quality`` and not ``toxic``.
+def quality_model(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+    """Log ratios of the ``docs`` labelled as of good ``quality`` and not ``toxic`` to all of them.
 
-    A null quality is not trusted; a null toxicity does not count against a document.
+    A null quality is not trusted; a null toxicity does not count against a document. If more than
+    ``max_trusted`` are trusted, about that many stand for them, drawn by a hash of their id, so
+    that no text has to move to meet its label. The corpus itself is always counted whole.
     """
     good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    trusted = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
+    drawn = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(good.count(), 1))) < max_trusted)
+    trusted = docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id", "left_semi")
     return fit_log_ratios(trusted, docs)
 
 

@@ -87,9 +87,11 @@ def test_filter_keeps_unseen_clean_texts_and_drops_unseen_junk(spark):
     assert_same_rows(kept, rows_of(docs.where("doc_id < 100")))
 
 
-def test_held_out_accuracy(spark, sample):
+@pytest.mark.parametrize("max_trusted", [recipe.MAX_TRUSTED, 80])
+def test_held_out_accuracy(spark, sample, max_trusted):
     docs, labels = (read_table(spark, sample.path, name) for name in ("documents", "labels"))
-    judged = quality.judge_quality(docs, recipe.quality_model(docs, labels.where("doc_id % 2 = 0")))
+    model = recipe.quality_model(docs, labels.where("doc_id % 2 = 0"), max_trusted)
+    judged = quality.judge_quality(docs, model)
     held_out = judged.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
     outcomes = Counter(rows_of(held_out.select("quality", "kept")))
     assert outcomes[1, True] >= 99 * outcomes[1, False] and outcomes[1, True] > 100
