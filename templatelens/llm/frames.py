@@ -57,11 +57,12 @@ def join_hot_keys_apart(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join to ``entries``, which have one small row per key.
 
-    Their column ``n_facts`` counts the facts of the key. The :data:`HOT_KEYS` commonest keys are
-    broadcast and their facts do not move; no key that is left for the shuffle can hold more than
-    one in that many rows. Both sides are read twice, so they should be staged.
+    Their column ``n_facts`` counts the facts of the key. The keys with more than one in
+    :data:`HOT_KEYS` of those, of which there must be fewer than that, are broadcast and their facts
+    do not move. Both sides are read several times, so they should be staged.
     """
-    hot = F.broadcast(entries.orderBy(F.desc("n_facts"), on).limit(HOT_KEYS))
+    (total,) = entries.selectExpr("coalesce(sum(n_facts), 0)").first()
+    hot = F.broadcast(entries.where(F.col("n_facts") > total // HOT_KEYS))
     others = facts.join(hot, on, "left_anti").join(entries, on, how)
     return facts.join(hot, on).unionByName(others).drop("n_facts")
 
