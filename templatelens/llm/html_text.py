@@ -58,6 +58,8 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")
 }
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Class names that describe an element's surroundings or its topic rather than the element.
+_MODIFIER_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -166,8 +168,8 @@ class _TreeBuilder:
             while self._open[-1].tag in {"p", *_ENDS.get(tag, ())}:
                 self._close()
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= _FURNITURE_TAGS & {tag}
+        words = map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
+        marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS & {tag}
         parent = self._open[-1]
         node = _Node(tag, parent, is_hidden=is_hidden)
         node.article = node if tag == "article" else parent.article

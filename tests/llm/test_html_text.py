@@ -41,9 +41,10 @@ PAGES = {
         BLOCKS,
     ),
     "wrappers that look like furniture": (
-        f"<body class='has-sidebar'><form><div class='with-nav'><article>{STORY}</article></form>",
+        f"<body class='has-sidebar'><form><div class='nav-wrap'><article>{STORY}</article></form>",
         BLOCKS,
     ),
+    "a topic that looks like furniture": (f"<div class='post tag-social'>{STORY}</div>", BLOCKS),
     "thin parts of an article": (
         f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section><section>"
         "<h2>More</h2><ul><li>a<li>b</ul><p><a href='/x'>Source</a></section></article>",
