@@ -17,6 +17,7 @@ from templatelens.sources.tables import escape_glob
 COLUMN_KEY = ("side", "table_catalog", "table_schema", "table_name", "column_name")
 
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+_FILE_PATH = r"/side=([^/]+)/file_id=(-?[0-9]+)/[^/]+\z"
 _COUNT = r"\A[0-9]{1,18}\z"
 
 
@@ -41,12 +42,15 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     Lines end at line feeds. A large file is read in splits by many tasks, and only the splits'
     sizes are brought together to number its lines.
     """
+
+    def in_path(group: int) -> str:
+        found = f"nullif(regexp_extract(path, {literal(_FILE_PATH)}, {group}), '')"
+        return f"coalesce({found}, raise_error(concat('no side and file id in the path ', path)))"
+
     split = ["path", "split_start"]
     lines = stage(
-        spark.read.schema("value string, side string, file_id bigint")
-        .text(escape_glob(folder), lineSep="\n")
-        .selectExpr(
-            "*",
+        spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "value",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
@@ -56,7 +60,11 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     shifts = (
         lines.groupBy(*split)
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("size"))
-        .selectExpr(*split, f"{earlier} + 1 - first_serial AS shift")
+        .selectExpr(
+            *split,
+            f"{earlier} + 1 - first_serial AS shift",
+            *named(side=in_path(1), file_id=f"bigint({in_path(2)})"),
+        )
     )
     numbered = Lookup(shifts, split).join(lines, spread_by="serial")
     return numbered.selectExpr("file_id", "side", "serial + shift AS line_no", "value AS line_text")
