@@ -1,7 +1,7 @@
 """The history of all shredded tables, as one replaceable snapshot per template."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from templatelens.functions.sql import literal, literals
 from templatelens.operators.diff import key_texts
 from templatelens.operators.keys import repeated_keys
 from templatelens.operators.schemas import column_catalog
-from templatelens.session import run_concurrently
+from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store, Table
 from templatelens.templates.shredded import TABLES, ShreddedTable
 
@@ -81,7 +81,7 @@ class SnapshotArchive:
 
     def row_counts(self) -> DataFrame:
         """How many rows each snapshot has in each history table."""
-        stored = self._across_tables(lambda table, rows: [])
+        stored = self._across(TABLES, lambda table, rows: [])
         counts = stored.groupBy(*_SNAPSHOT, "table_name").agg(F.count("*").alias("row_count"))
         names = literals(table.name for table in TABLES)
         return (
@@ -94,18 +94,38 @@ class SnapshotArchive:
         )
 
     def repeated_keys(self, load_id: str) -> DataFrame:
-        """The keys that repeat within a table of one of a load's snapshots."""
-        keys = self._across_tables(lambda table, rows: [f"{key_texts(rows, table.key)} AS row_key"])
-        return repeated_keys(
-            keys.where(F.col("load_id") == load_id), ["template_id", "table_name", "row_key"]
+        """The keys that repeat within a table of one of a load's snapshots.
+
+        Keys can repeat only within a template. So tasks reduce each template's keys to a list of
+        hashes, and only where a hash repeats are the keys themselves fetched and shuffled.
+        """
+
+        def keys_of(tables: Sequence[ShreddedTable]) -> DataFrame:
+            keys = self._across(tables, lambda t, rows: [f"{key_texts(rows, t.key)} AS row_key"])
+            return keys.where(F.col("load_id") == load_id)
+
+        place = ["template_id", "table_name"]
+        suspects = stage(
+            keys_of(TABLES)
+            .groupBy(*place)
+            .agg(F.collect_list(F.xxhash64("row_key")).alias("hashes"))
+            .where("size(array_distinct(hashes)) < size(hashes)")
+            .select(*place)
         )
+        names = {name for (name,) in suspects.select("table_name").distinct().collect()}
+        keys = keys_of([table for table in TABLES if table.name in names] or TABLES[:1])
+        return repeated_keys(keys.join(suspects, place, "left_semi"), [*place, "row_key"])
 
     def _stored(self, name: str) -> Table:
         return self._store.table(f"history/{name}")
 
-    def _across_tables(self, columns: Callable[[ShreddedTable, DataFrame], list[str]]) -> DataFrame:
+    def _across(
+        self,
+        tables: Sequence[ShreddedTable],
+        columns: Callable[[ShreddedTable, DataFrame], list[str]],
+    ) -> DataFrame:
         parts = []
-        for table in TABLES:
+        for table in tables:
             rows = self.loads(table.name)
             label = f"{literal(table.name)} AS table_name"
             parts.append(rows.selectExpr(*_SNAPSHOT, label, *columns(table, rows)))
