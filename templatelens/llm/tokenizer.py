@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from importlib.metadata import version
 from itertools import batched
@@ -10,18 +11,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from templatelens.llm.tasks import each_text, per_worker, pieces, slices, utf8
 
 # What a worker remembers of the words it has encoded, before it starts afresh.
 MEMO_BYTES = 64 * 1024**2
-# The memo is searched once for this much text.
-SLICE_BYTES = 8 * 1024**2
 
 _IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 64
@@ -53,7 +52,7 @@ class Tokenizer:
     def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
         """A function for tasks that encodes a batch of UTF-8 texts, a bounded slice at a time."""
         encoder = per_worker(spark, _Encoder, self._library, self._model)
-        return lambda texts: (encoder().encode(*run) for run in slices(texts, SLICE_BYTES))
+        return lambda texts: (encoder().encode(*run) for run in slices(texts))
 
     def count(self, spark: SparkSession, column: str) -> Column:
         """The number of tokens of a text column."""
@@ -93,7 +92,7 @@ class _Encoder:
         for number, token in tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(token.content.encode())
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
-        self._forget()
+        self._memo = _Memo()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         if not self._by_word:
@@ -102,25 +101,11 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pieces(data, cuts).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+        if self._memo.n_bytes > MEMO_BYTES:
+            self._memo = _Memo()
+        ids = self._memo.recall(words.dictionary, self._encode_words).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        # Indexing the few words at hand, not the whole memo, keeps the hash table small.
-        asked = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
-
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode words many to a text, which is three times faster, and part the ids by length."""
         encoded = [pa.array([], _IDS)]
@@ -143,6 +128,43 @@ class _Encoder:
         return pa.chunked_array([pa.array(ids, _IDS) for ids in calls], _IDS).combine_chunks()
 
 
+class _Memo:
+    """The ids of the words seen so far, filed under their 128-bit digests.
+
+    The first halves of the digests are kept sorted, beside each word's place in the other arrays.
+    """
+
+    def __init__(self):
+        self._keys, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._checks, self._ids, self._bounds = array("Q", [0]), array("i"), array("i", [0, 0])
+
+    @property
+    def n_bytes(self) -> int:
+        return 24 * len(self._keys) + 4 * len(self._ids)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``words``, of which only the new ones are passed to ``encode``."""
+        digests = b"".join(map(xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
+        keys, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        order = keys.argsort()
+        slots = self._keys.searchsorted(keys[order])
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places[slots]
+        is_new = self._keys[slots] != keys[order]
+        is_new |= (np.asarray(self._checks)[places] != checks)[order]
+
+        new = order[is_new]
+        ids = encode(words.take(new))
+        places[new] = len(self._checks) + np.arange(len(new))
+        self._keys = np.insert(self._keys, slots[is_new], keys[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        self._checks.frombytes(checks[new].tobytes())
+        self._bounds.frombytes((len(self._ids) + ids.offsets.to_numpy()[1:]).tobytes())
+        self._ids.frombytes(ids.values.to_numpy().tobytes())
+        known = pa.ListArray.from_arrays(np.asarray(self._bounds), np.asarray(self._ids))
+        return known.take(places)
+
+
 def _encodes_words_apart(settings: dict) -> bool:
     """Whether nothing in a tokenizer's settings reaches across the end of a word."""
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
