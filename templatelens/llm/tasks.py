@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 4 * 1024**2
 
 
 def text_of(column: str) -> Column:

@@ -5,12 +5,14 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import reduce
 from importlib.metadata import version
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, SparkSession
@@ -24,10 +26,17 @@ MEMO_BYTES = 64 * 1024**2
 
 _IDS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 64
-_WORDS_PER_TEXT = 64
+_WORDS_PER_TEXT = 32
+_PUNCTUATION = ".,;:!?)#$%&*"
+# Latin, Greek, Cyrillic, kana, CJK and Hangul letters, after at most one space.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣]+\z"
+# How a byte-level vocabulary spells bytes: visible ones as themselves, the rest from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = [chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)]
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _WIDENING_OPTIONS = ("lstrip", "rstrip", "single_word")
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_WIDE_SPACE_BYTES = np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8)
+_WIDE_SPACE_BYTES = bytes([0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 
 class Tokenizer:
@@ -87,17 +96,13 @@ class _Encoder:
             encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ]
         self._by_word = _encodes_words_apart(json.loads(model))
-        # A character of the vocabulary stands for one byte; added tokens are spelled plainly.
-        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        for number, token in tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(token.content.encode())
-        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        self._merger = tokenizers.Tokenizer(tokenizer.model)
         self._memo = _Memo()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         if not self._by_word:
             return self._encode_each(pieces(data, offsets))
-        is_cut = _follows_word(data)
+        is_cut = _sure_boundaries(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pieces(data, cuts).dictionary_encode()
@@ -107,20 +112,25 @@ class _Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words many to a text, which is three times faster, and part the ids by length."""
-        encoded = [pa.array([], _IDS)]
-        for data, offsets in slices(words):
-            is_cut = ~_follows_word(data)[offsets]
-            is_cut[::_WORDS_PER_TEXT] = True
-            ids = self._encode_each(pieces(data, offsets[is_cut])).flatten()
-            ends = np.append(0, self._token_bytes[ids.to_numpy()].cumsum())
-            if ends[-1] == len(data):
-                bounds = ends.searchsorted(offsets).astype(np.int32)
-                encoded.append(pa.ListArray.from_arrays(bounds, ids))
-            else:
-                # Bytes that are not UTF-8 were replaced by longer ones.
-                encoded.append(self._encode_each(pieces(data, offsets)))
-        return pa.concat_arrays(encoded)
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        is_other = ~is_plain.to_numpy(zero_copy_only=False)
+        encoded = [self._merge(words.filter(is_plain)), self._encode_each(words.filter(is_other))]
+        return pa.concat_arrays(encoded).take(is_other.argsort(kind="stable").argsort())
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Plain words need no splitting, so they go straight to the library's BPE model.
+
+        Many go as one text, each closed by a byte that never merges.
+        """
+        runs = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT)
+        texts = (b"\0".join([*run, b""]).decode("latin-1").translate(_SYMBOLS) for run in runs)
+        ids = array("i")
+        for some in batched(texts, _TEXTS_PER_CALL):
+            for encoded in self._merger.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoded.ids)
+        is_end = np.asarray(ids) == self._merger.token_to_id(_SYMBOLS[0])
+        bounds = np.append(0, np.flatnonzero(is_end) - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.asarray(ids)[~is_end])
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         decoded = (text.decode(errors="replace") for text in each_text(texts))
@@ -174,26 +184,36 @@ def _encodes_words_apart(settings: dict) -> bool:
         and not splitter.get("add_prefix_space", True)
         and not settings.get("normalizer")
         and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(map(model.get, _MODEL_OPTIONS))
+        and set(_SYMBOLS) <= model["vocab"].keys()
+        and sum(_SYMBOLS[0] in token for token in model["vocab"]) == 1
         and not any(
-            set(" \n.,") & set(token["content"]) or any(map(token.get, _WIDENING_OPTIONS))
+            {" ", "\n", *_PUNCTUATION} & set(token["content"])
+            or any(map(token.get, _WIDENING_OPTIONS))
             for token in settings.get("added_tokens", ())
         )
     )
 
 
-def _follows_word(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether a word surely ends just before it.
+def _sure_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether the library is sure to split the text there.
 
-    That is so at a space or line feed after anything but white space, and at a full stop or comma
-    after one of a-z.
+    It does at a space or line feed after anything but white space, at punctuation after a Latin
+    letter, and between such a line feed and a letter.
     """
-    last, this = data[:-1], data[1:]
-    is_solid = (last > 0x20) & (last < 0x7F)
-    is_solid[1:] |= (last[1:] >= 0x80) & ~np.isin(last[:-1], _WIDE_SPACE_BYTES, kind="sort")
-    is_letter = (last >= ord("a")) & (last <= ord("z"))
-    follows = np.zeros(len(data) + 1, bool)
-    follows[1:-1] = is_solid & ((this == ord(" ")) | (this == ord("\n")))
-    follows[1:-1] |= is_letter & ((this == ord(".")) | (this == ord(",")))
-    return follows
+    # Beyond ASCII, the byte before the last tells what a character is.
+    before = np.append(np.uint8(0), data)[:-1]
+    is_wide = data >= 0x80
+    is_solid = (data > 0x20) & (data < 0x7F) | is_wide & ~_among(before, _WIDE_SPACE_BYTES)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends_letter = is_letter | is_wide & (before == 0xC3) & ~_among(data, "×÷".encode())
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_solid[:-1] & (data[1:] == ord("\n"))
+    cuts[2:-1] |= cuts[1:-2] & (is_letter | (data == 0xC3))[2:]
+    cuts[1:-1] |= is_solid[:-1] & (data[1:] == ord(" "))
+    cuts[1:-1] |= ends_letter[:-1] & _among(data[1:], _PUNCTUATION.encode())
+    return cuts
+
+
+def _among(data: np.ndarray, values: bytes) -> np.ndarray:
+    return reduce(np.logical_or, (data == value for value in values))
