@@ -1,6 +1,6 @@
 """Compare snapshots in every shredded table, key by key and column by column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import flat_map, index, look_up
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
-from templatelens.functions.text import name_list
+from templatelens.functions.text import fold, name_list
 from templatelens.operators import diff
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
+from templatelens.templates.activities import with_trees
 from templatelens.templates.archive import SnapshotArchive
 from templatelens.templates.documents import (
     DATAFLOWS,
@@ -20,7 +21,8 @@ from templatelens.templates.documents import (
     GLOBAL_PARAMETERS,
     TRIGGERS,
     WORKFLOWS,
-    resource_key,
+    as_nodes,
+    with_kinds,
     with_nodes,
 )
 from templatelens.templates.history import PAIR, pair_sides, successive_pairs
@@ -28,6 +30,7 @@ from templatelens.templates.shredded import TABLES, ShreddedTable, stage_for_shr
 
 # In compact JSON, the scalar by which an activity or a step names a dataset or anything else.
 _REFERENCE = r'"referenceName":("(?:[^"\\]++|\\.)*+"|[-+.\w]++)'
+_TABLE_GROUPS = 7
 _SIDE = f"struct({', '.join(PAIR)}, is_left)"
 _DIFFERENCE = (
     "table_name",
@@ -64,9 +67,12 @@ def compare_archived_pairs(
     archive: SnapshotArchive, pairs: DataFrame, only: str = "true"
 ) -> DataFrame:
     """The differences within ``pairs`` of stored snapshots; ``only`` limits the rows to read."""
-    records, names = _records(pairs.sparkSession, lambda table: archive.loads(table.name))
-    sides = pair_sides(pairs).join(archive.snapshots().drop("factory_id"), "template_id")
-    return _differences(records.where(only).join(stage(sides), ["template_id", "load_id"]), names)
+    sides = stage(pair_sides(pairs).join(archive.snapshots().drop("factory_id"), "template_id"))
+    return _differences(
+        pairs.sparkSession,
+        lambda table: archive.loads(table.name).where(only),
+        lambda records: records.join(sides, ["template_id", "load_id"]),
+    )
 
 
 def check_ids(left_id: int | None, right_id: int | None) -> None:
@@ -106,92 +112,107 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
 
 
 def _compare(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Successive exports share nearly everything, so only what differs in digest is shredded."""
+    """Successive exports share most resources, so only those that differ in digest are shredded."""
     changed = stage_for_shredding(_changed_parts(templates, digests, pairs))
-    records, names = _records(templates.sparkSession, lambda table: table.build(changed))
-    return _differences(records.select("*", "template_id.*"), names)
+    in_context = with_kinds(
+        changed.selectExpr("template_id", "parameters", "concat(resources, context) AS resources")
+    )
+    return _differences(
+        templates.sparkSession,
+        lambda table: table.build(in_context if table.looks_up else changed),
+        lambda records: records.select("*", "template_id.*"),
+    )
 
 
 def _digests(templates: DataFrame) -> DataFrame:
-    """Stage a digest of each template's root parameters, and of each of its resources.
+    """Stage a hash of each template's ``root`` parameters, and one of each resource's ``own`` text.
 
-    A resource's ``digest`` covers all that its rows depend on, and ``needs`` lists the places of
+    A resource's ``digest`` also covers all that its rows look up, and ``needs`` lists the places of
     the datasets among that.
     """
     named_in = f"array_join(regexp_extract_all(r.resource, {literal(_REFERENCE)}, 1), ',')"
     names = let("listed", json.to_node(f"concat('[', {named_in}, ']')"), json.elements("listed"))
-    dataset = look_up("places", resource_key(literal(DATASETS), json.scalar("name")))
+    dataset = look_up("datasets", fold(json.scalar("name")))
     needs = f"""IF(r.resource_kind IN ({literals([WORKFLOWS, DATAFLOWS])}),
         array_compact(array_distinct(transform({names}, name -> {dataset}))), array())"""
-    digest = f"""md5(concat_ws(',', hashes[i], transform(needs, n -> hashes[n]),
-        IF(r.resource_kind IN ({literals([TRIGGERS, GLOBAL_PARAMETERS])}), root, NULL)))"""
-    entry = let("needs", needs, struct(digest=digest, needs="needs"))
-    digests = struct(root="root", parts=f"transform(resource_texts, (r, i) -> {entry})")
-    place = struct(key=resource_key("r.resource_kind", "r.resource_name"), value="i")
-    digests = let("places", index(f"transform(resource_texts, (r, i) -> {place})"), digests)
-    digests = let("hashes", "transform(resource_texts, r -> sha2(r.resource, 256))", digests)
-    digests = let("root", "sha2(parameters, 256)", digests)
+    digest = f"""xxhash64(hashes[i], transform(needs, n -> hashes[n]),
+        IF(r.resource_kind IN ({literals([TRIGGERS, GLOBAL_PARAMETERS])}), root, NULL))"""
+    part = let("needs", needs, struct(own="hashes[i]", digest=digest, needs="needs", place="i"))
+    digests = struct(root="root", parts=f"transform(resource_texts, (r, i) -> {part})")
+    place = struct(key=fold("r.resource_name"), value="i")
+    place = f"IF(r.resource_kind = {literal(DATASETS)}, {place}, NULL)"
+    places = f"array_compact(transform(resource_texts, (r, i) -> {place}))"
+    digests = let("datasets", index(places), digests)
+    digests = let("hashes", "transform(resource_texts, r -> xxhash64(r.resource))", digests)
+    digests = let("root", "xxhash64(parameters)", digests)
     return stage(templates.selectExpr("factory_id", "template_id", *named(digests=digests)))
 
 
 def _changed_parts(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both sides of each pair as templates of their own, which hold only what may differ."""
+    """Both sides of each pair as templates of their own, which hold only the changed resources.
+
+    Their ``context`` is the same on both sides: the unchanged resources that look up something that
+    changed, and the unchanged datasets that any of all these need.
+    """
     for side in ("left", "right"):
         own = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_side")
         pairs = pairs.join(own, f"{side}_template_id")
 
-    def places(side: str) -> str:
-        entry = struct(key="part.digest", value="i")
-        return index(f"transform({side}_side.parts, (part, i) -> {entry})")
-
-    def wanted(side: str, other: str) -> str:
-        """The digests of what only this side has, and of the datasets which that needs."""
-        own, place = f"{side}_side.parts", look_up(f"{side}_places", "digest")
-        needed = f"array_append(transform({own}[{place}].needs, n -> {own}[n].digest), digest)"
-        return flat_map(f"array_except({own}.digest, {other}_side.parts.digest)", "digest", needed)
+    def only_in(one: str, other: str, field: str) -> str:
+        unmatched = f"array_except({one}.parts.{field}, {other}.parts.{field})"
+        return let("few", unmatched, f"filter({one}.parts, p -> array_contains(few, p.{field}))")
 
-    def taken(side: str) -> str:
-        return f"array_compact(transform(wanted, digest -> {look_up(f'{side}_places', 'digest')}))"
+    def affected(one: str, other: str) -> str:
+        with_needs = f"array_append(transform(p.needs, n -> {one}.parts[n].own), p.own)"
+        return flat_map(only_in(one, other, "digest"), "p", with_needs)
 
-    # An unchanged dataset that either side needs is taken on both, so that it makes no difference.
-    chosen = struct(left_taken=taken("left"), right_taken=taken("right"))
-    both = f"array_union({wanted('left', 'right')}, {wanted('right', 'left')})"
-    chosen = let("right_places", places("right"), let("wanted", both, chosen))
+    wanted = f"array_union({affected('this', 'that')}, {affected('that', 'this')})"
+    context = "filter(this.parts, p -> array_contains(shared, p.own)).place"
+    chosen = struct(
+        changed=f"{only_in('this', 'that', 'own')}.place",
+        context=let("shared", f"array_intersect({wanted}, that.parts.own)", context),
+    )
     sides = stage(
-        pair_sides(pairs.selectExpr("*", unpack(let("left_places", places("left"), chosen))))
-        .selectExpr("*", "IF(is_left, left_taken, right_taken) AS taken")
-        .where("size(taken) > 0 OR NOT left_side.root <=> right_side.root")
-        .selectExpr("template_id", "taken", *named(side=_SIDE))
+        pair_sides(pairs)
+        .selectExpr("*", "IF(is_left, left_side, right_side) AS this")
+        .selectExpr("*", "IF(is_left, right_side, left_side) AS that")
+        .selectExpr("*", unpack(chosen))
+        .where("size(changed) + size(context) > 0 OR this.root <> that.root")
+        .selectExpr("template_id", "changed", "context", *named(side=_SIDE))
     )
     parts = templates.join(sides, "template_id").selectExpr(
         "side AS template_id",
         "parameters",
-        "transform(taken, i -> resource_texts[i]) AS resource_texts",
+        "transform(changed, i -> resource_texts[i]) AS resource_texts",
+        *named(context=as_nodes("transform(context, i -> resource_texts[i])")),
     )
-    return with_nodes(parts.hint("rebalance"))
-
-
-def _records(
-    spark: SparkSession, rows_of: Callable[[ShreddedTable], DataFrame]
-) -> tuple[DataFrame, str]:
-    """All tables that are not all key as one, and an expression for the names of a row's cells."""
+    return with_trees(with_nodes(parts)).hint("rebalance")
 
-    def records_of(table: ShreddedTable) -> tuple[DataFrame, list[str]]:
-        rows = rows_of(table)
-        origin = [column for column in ("template_id", "load_id") if column in rows.columns]
-        columns = [column for column in rows.columns if column not in (*origin, *table.key)]
-        label = f"{literal(table.name)} AS table_name"
-        return rows.selectExpr(*origin, label, *diff.as_record(rows, table.key, columns)), columns
 
-    parts, names = [], []
-    planned = run_concurrently(spark, *(partial(records_of, table) for table in TABLES))
-    for table, (records, columns) in zip(TABLES, planned):
-        if columns:
-            parts.append(records)
-            names.append(f"{literal(table.name)}, array({literals(columns)})")
-    return reduce(DataFrame.union, parts), f"map({', '.join(names)})[table_name]"
+def _differences(
+    spark: SparkSession,
+    rows_of: Callable[[ShreddedTable], DataFrame],
+    with_sides: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Compare all tables, given their rows and a way to add the pair and ``is_left`` to them.
 
+    A few tables share each shuffle. One plan for all would be slow to optimise, and every task
+    would have to load all of it.
+    """
 
-def _differences(records: DataFrame, names: str) -> DataFrame:
-    cells = diff.differing_cells(records, [*PAIR, "table_name"], names)
-    return cells.selectExpr(*PAIR, *_DIFFERENCE)
+    def compare(tables: Sequence[ShreddedTable]) -> DataFrame:
+        parts, names = [], []
+        for table in tables:
+            rows = rows_of(table)
+            origin = [column for column in ("template_id", "load_id") if column in rows.columns]
+            if columns := [c for c in rows.columns if c not in (*origin, *table.key)]:
+                record = diff.as_record(rows, table.key, columns)
+                parts.append(rows.selectExpr(*origin, *record, f"'{table.name}' AS table_name"))
+                names.append(f"'{table.name}', array({literals(columns)})")
+        records = with_sides(reduce(DataFrame.union, parts))
+        cell_names = f"map({', '.join(names)})[table_name]"
+        cells = diff.differing_cells(records, [*PAIR, "table_name"], cell_names)
+        return stage(cells.selectExpr(*PAIR, *_DIFFERENCE))
+
+    groups = (TABLES[first::_TABLE_GROUPS] for first in range(_TABLE_GROUPS))
+    return reduce(DataFrame.union, run_concurrently(spark, *(partial(compare, g) for g in groups)))

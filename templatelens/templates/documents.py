@@ -103,7 +103,7 @@ def newest_usable(submissions: DataFrame, prepare: Callable[[DataFrame], DataFra
     Only where it fails are all the factory's older submissions prepared as well.
     """
     ids = submissions.select("factory_id", "template_id")
-    newest = ids.groupBy("factory_id").agg(F.max("template_id").alias("template_id"))
+    newest = stage(ids.groupBy("factory_id").agg(F.max("template_id").alias("template_id")))
     usable = stage(prepare(submissions.join(newest, "template_id", "left_semi")))
     failed = newest.join(usable, "factory_id", "left_anti").toDF("factory_id", "failed_id")
     older = ids.join(failed, "factory_id").where("template_id < failed_id")
@@ -144,14 +144,15 @@ def identified_by(
 
 def with_nodes(templates: DataFrame) -> DataFrame:
     """Derive all arrays of resources from ``resource_texts``; Spark computes only those in use."""
-
-    def as_nodes(texts: str) -> str:
-        return f"transform({texts}, r -> {with_content('r', json.to_node('r.resource'))})"
-
     by_kind = {of_kind(kind): as_nodes(_only("resource_texts", kind)) for kind in KINDS}
     return templates.selectExpr("*", *named(resources=as_nodes("resource_texts"), **by_kind))
 
 
+def as_nodes(texts: str) -> str:
+    """Elements of ``resource_texts`` as elements of ``resources``."""
+    return f"transform({texts}, r -> {with_content('r', json.to_node('r.resource'))})"
+
+
 def with_kinds(templates: DataFrame) -> DataFrame:
     """Derive the array of each of the :data:`KINDS` from ``resources``."""
     return templates.selectExpr("*", *named(**{of_kind(k): _only("resources", k) for k in KINDS}))

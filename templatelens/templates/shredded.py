@@ -21,8 +21,8 @@ from templatelens.templates.documents import stage_by_kind
 class ShreddedTable:
     """A table built from sound parsed templates, and its key within one template.
 
-    No two rows have exactly the same key. Each row depends only on one resource, the root
-    parameters, and the datasets that the resource names; the snapshot comparison relies on that.
+    No two rows have exactly the same key. Each row comes from one resource or root parameter,
+    and from nothing else unless the table :attr:`looks_up`; snapshots are compared on that basis.
     """
 
     build: Callable[[DataFrame], DataFrame]
@@ -33,6 +33,12 @@ class ShreddedTable:
         """The table is named after the function that builds it."""
         return self.build.__name__
 
+    @property
+    def looks_up(self) -> bool:
+        """Whether rows also depend on the root parameters or datasets that their resource names."""
+        with_datasets = ("activity_references", "dataflow_steps")
+        return self.name in (*with_datasets, "global_parameters", "trigger_parameters")
+
     @property
     def is_bulky(self) -> bool:
         """Whether the table repeats a good part of the documents' text."""
