@@ -46,14 +46,15 @@ def dataflow_lineage(
 def copy_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each copy from input to output with its triggers, and an ordered report of them."""
     store = Store(spark, output_dir)
-    traced = store.publish("copy_lineage", lineage.copy_lineage(current(spark, data_dir)))
+    copies = lineage.copy_lineage(current(spark, data_dir, *lineage.COPY_KINDS))
+    traced = store.publish("copy_lineage", copies)
     store.publish("copy_report", lineage.copy_report(traced))
     return traced
 
 
 def copy_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each factory's copies for reading, those into the new warehouse first."""
-    return lineage.copy_report(lineage.copy_lineage(current(spark, data_dir)))
+    return lineage.copy_report(lineage.copy_lineage(current(spark, data_dir, *lineage.COPY_KINDS)))
 
 
 def copy_file_lineage(

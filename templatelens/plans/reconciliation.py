@@ -10,7 +10,7 @@ from templatelens.session import new_folder, run_concurrently
 from templatelens.sources import profile_exports
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
-from templatelens.templates.lineage import copy_lineage
+from templatelens.templates.lineage import COPY_KINDS, copy_lineage
 from templatelens.warehouses import export_audit, impact, imports, profiles, reconciliation, signoff
 from templatelens.warehouses.catalogs import Warehouse, matched_names
 from templatelens.warehouses.date_columns import profile_targets
@@ -118,7 +118,7 @@ def reload_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatch_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the copies and started triggers that load each table whose counts differ."""
     mismatches = reconciliation.mismatching_tables(_by_day(spark, data_dir))
-    return impact.mismatch_loaders(mismatches, copy_lineage(current(spark, data_dir)))
+    return impact.mismatch_loaders(mismatches, copy_lineage(current(spark, data_dir, *COPY_KINDS)))
 
 
 def mismatch_downstream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,8 +106,10 @@ def newest_usable(submissions: DataFrame, prepare: Callable[[DataFrame], DataFra
     newest = stage(ids.groupBy("factory_id").agg(F.max("template_id").alias("template_id")))
     usable = stage(prepare(submissions.join(newest, "template_id", "left_semi")))
     failed = newest.join(usable, "factory_id", "left_anti").toDF("factory_id", "failed_id")
-    older = ids.join(failed, "factory_id").where("template_id < failed_id")
-    fallbacks = prepare(submissions.join(stage(older), "template_id", "left_semi"))
+    older = stage(ids.join(failed, "factory_id").where("template_id < failed_id"))
+    if older.isEmpty():
+        return usable.selectExpr("factory_id", "* EXCEPT (factory_id)")
+    fallbacks = prepare(submissions.join(older, "template_id", "left_semi"))
     return stage(newest_per_factory(fallbacks)).unionByName(usable)
 
 

@@ -22,6 +22,7 @@ from templatelens.templates.documents import (
     DATAFLOWS,
     DATASETS,
     LINKED_SERVICES,
+    TRIGGERS,
     WORKFLOWS,
     gather,
     identified_by,
@@ -37,6 +38,9 @@ Tables = Callable[[str], DataFrame]
 # Connections whose folded type starts with this lead to the new warehouse.
 NEW_WAREHOUSE_TYPE = "snowflake"
 
+# The kinds of resource that :func:`copy_lineage` reads.
+COPY_KINDS = (WORKFLOWS, DATASETS, LINKED_SERVICES, TRIGGERS)
+
 _TRIGGER = ("trigger_name", "trigger_type", "runtime_state", "frequency")
 _ENDS = ("input", "output")
 _TABLE_PLACE = ("service", "schema", "table")

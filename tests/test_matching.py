@@ -88,6 +88,13 @@ def test_held_out_accuracy(learned, sample):
     assert reported.area_under_roc == pytest.approx(area_under_roc(held_out), abs=0.005)
 
 
+def test_held_out_accuracy_where_the_names_do_not_help(learned, sample):
+    reviews = sample.rows("match_reviews")
+    renamed = {r["review_id"] for r in reviews if fold(r["left_name"]) != fold(r["right_name"])}
+    hard = [row for row in learned[1] if row.data_split == "test" and row.review_id in renamed]
+    assert area_under_roc(hard) >= 0.8
+
+
 def test_held_out_verdicts_change_no_score(learned, inputs, store):
     flipped = inputs[0].selectExpr("* EXCEPT (is_same)", "is_same = (review_id % 5 > 0) AS is_same")
     again = learn_matches(flipped.repartition(3), *inputs[1:], store).select("review_id", "score")
