@@ -170,14 +170,15 @@ def _changed_parts(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -
     context = "filter(this.parts, p -> array_contains(shared, p.own)).place"
     chosen = struct(
         changed=f"{only_in('this', 'that', 'own')}.place",
-        context=let("shared", f"array_intersect({wanted}, that.parts.own)", context),
+        context=let("shared", "array_intersect(wanted, that.parts.own)", context),
+        differs="size(wanted) > 0 OR this.root <> that.root",
     )
     sides = stage(
         pair_sides(pairs)
         .selectExpr("*", "IF(is_left, left_side, right_side) AS this")
         .selectExpr("*", "IF(is_left, right_side, left_side) AS that")
-        .selectExpr("*", unpack(chosen))
-        .where("size(changed) + size(context) > 0 OR this.root <> that.root")
+        .selectExpr("*", unpack(let("wanted", wanted, chosen)))
+        .where("differs")
         .selectExpr("template_id", "changed", "context", *named(side=_SIDE))
     )
     parts = templates.join(sides, "template_id").selectExpr(
