@@ -1,10 +1,12 @@
 """Jobs about the factories as they stand now: lineage, dependencies and schedules."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import SOURCES, current, sound, submissions, tables
+from templatelens.session import run_concurrently
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates import (
@@ -112,11 +114,13 @@ def resolve_dynamic_targets(
 
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count who reads and writes each table, by dataset or SQL, and find the tables nobody uses."""
-    uses = {}
-    for source, files in SOURCES.items():
+
+    def uses_of(source: str) -> tuple[DataFrame, DataFrame]:
         live = current(spark, data_dir, source=source)
-        deployed = stages.deployments(live, read_table(spark, data_dir, files))
-        uses[source] = (resolve_targets(deployed), sql_lineage.references(live))
+        deployed = stages.deployments(live, read_table(spark, data_dir, SOURCES[source]))
+        return resolve_targets(deployed), sql_lineage.references(live)
+
+    uses = dict(zip(SOURCES, run_concurrently(spark, *(partial(uses_of, s) for s in SOURCES))))
     return table_targets.table_usage(uses, _known_tables(spark, data_dir))
 
 
