@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from templatelens.llm.frames import broadcast_if_small
 from templatelens.llm.mixing import Mixture
 from templatelens.llm.quality import fit_log_ratios
-from templatelens.llm.token_files import checksum, read_token_files, write_token_files
+from templatelens.llm.token_files import checksums, read_token_files, write_token_files
 from templatelens.llm.tokenizer import Tokenizer
 from templatelens.session import new_folder
 
@@ -54,5 +54,4 @@ def export_tokens(
     """Write token files, and read back every row's place, size and checksum."""
     folder = folder or new_folder(docs.sparkSession)
     write_token_files(docs, tokenizer(tokenizer_file), folder, END_ID)
-    stored = read_token_files(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", checksum("token_ids").alias("ids_crc32"))
+    return checksums(read_token_files(docs.sparkSession, folder))

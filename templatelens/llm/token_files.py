@@ -9,6 +9,7 @@ pages are indexed, so a range of documents costs only its pages, and metadata co
 of ids. It is written last, so a corpus that has it is complete.
 """
 
+import json
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
@@ -16,18 +17,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from templatelens.llm.frames import broadcast_if_small
 from templatelens.llm.tasks import utf8
 from templatelens.llm.tokenizer import Tokenizer
 from templatelens.sources.tables import escape_glob
 
-ROW_GROUP_BYTES = 16 * 1024**2
+# Spark decodes up to a row group of lists at once, into about ten times its stored size.
+ROW_GROUP_BYTES = 2 * 1024**2
 PAGE_BYTES = 256 * 1024
+MIN_SHARD_DOCS = 200
 
-_TOKENS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
+_METADATA = "doc_id long, shard int, offset long, n_tokens long"
 _ENCODING = {
     "compression": "zstd",
     # Version 2 delta-encodes the whole numbers that have no dictionary.
@@ -35,6 +39,9 @@ _ENCODING = {
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#token_ids.list.element": "true",
     "parquet.dictionary.page.size": 4 * 1024**2,
+    # Every page holds small and large ids, so their statistics would never skip one.
+    "parquet.column.statistics.enabled#token_ids.list.element": "false",
+    "parquet.size.statistics.enabled": "false",
     "parquet.page.size.row.check.min": 16,
     "parquet.page.size.row.check.max": 128,
     "parquet.page.row.count.limit": 256,
@@ -53,8 +60,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the corpus to the new ``folder``.
 
     A null or empty text is just the end id. Repeated rows are all written, equal ids in the order
-    of their texts, and null ids first. Without ``n_shards``, Spark's shuffle settings size the
-    shards. Texts are shuffled once, before they are encoded, and ids never.
+    of their texts, and null ids first. Without ``n_shards``, there are up to as many shards as
+    shuffle partitions. Texts are read and shuffled once, before they are encoded, and ids never.
     """
     spark = docs.sparkSession
     encode = tokenizer.for_tasks(spark)
@@ -78,11 +85,11 @@ def write_token_files(
                 doc_ids, written = doc_ids[len(ids) :], bounds[-1]
 
     sizes = {"parquet.block.size": row_group_bytes, "parquet.page.size": page_bytes}
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     (
-        docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        .repartitionByRange(*([n_shards] if n_shards else []), "doc_id")
+        _in_shards(texts, n_shards)
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(encode_shard, _TOKENS)
+        .mapInArrow(encode_shard, _schema())
         .write.options(**_ENCODING, **sizes)
         .parquet(f"{folder}/tokens")
     )
@@ -110,20 +117,48 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return placed.selectExpr("doc_id", "shard_start + offset AS start", "n_tokens", "token_ids")
 
 
-def checksum(column: str) -> Column:
-    """The CRC-32 of a list of ids, taken as little-endian unsigned 32-bit numbers."""
+def checksums(stored: DataFrame) -> DataFrame:
+    """Replace ``token_ids`` by ``ids_crc32``, their CRC-32 as little-endian 32-bit numbers."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("token_ids")
+            ids = lists.values.to_numpy().astype("<i4", copy=False)
+            bounds = pairwise(lists.offsets.to_pylist())
+            sums = pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
+            yield batch.drop_columns("token_ids").append_column("ids_crc32", sums)
+
+    kept = [field for field in stored.schema if field.name != "token_ids"]
+    return stored.mapInArrow(digest, StructType(kept).add("ids_crc32", "long"))
+
+
+def _in_shards(texts: DataFrame, n_shards: int | None) -> DataFrame:
+    """Partition by ascending ranges of ``doc_id`` that hold about equally many rows.
+
+    The ranges come from the ids alone, whereas ``repartitionByRange`` would read all texts twice.
+    Each row finds its range by a binary search.
+    """
+    if not n_shards:
+        n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = max(min(n_partitions, texts.count() // MIN_SHARD_DOCS), 1)
+    shares = [n / n_shards for n in range(1, n_shards + 1)]
+    last_ids = texts.approxQuantile("doc_id", shares, 0.05 / n_shards)[:-1]
+    ends = F.from_json(F.lit(json.dumps(last_ids)), "array<double>")
+    steps = F.lit([2**bit for bit in reversed(range(n_shards.bit_length()))])
+    shard = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get(ends, n + step - 1) < F.col("doc_id"), n + step).otherwise(n),
+    )
+    return texts.repartitionById(n_shards, shard)
 
-    @F.arrow_udf("long")
-    def ids_crc32(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<i4", copy=False)
-        sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(lists.offsets.to_pylist())]
-        return pa.array(sums, pa.int64())
 
-    return ids_crc32(column)
+def _schema() -> StructType:
+    return StructType.fromDDL(_METADATA).add("token_ids", ArrayType(IntegerType(), False))
 
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_TOKENS).parquet(f"{escape_glob(folder)}/tokens")
+    return spark.read.schema(_schema()).parquet(f"{escape_glob(folder)}/tokens")
 
 
 def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
