@@ -11,10 +11,16 @@ HOT_KEYS = 4096
 # Rows of a key and two numbers; this many take about 64 MB in a broadcast hash table.
 BROADCAST_LIMIT_ROWS = 500_000
 
+# By default, JSON cuts times to milliseconds.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def row_key() -> Column:
     """A 128-bit digest of the whole row, which identifies it even if its id is null or repeated."""
-    return F.unhex(F.md5(F.to_json(F.struct("*")))).alias("row_key")
+    return F.unhex(F.md5(F.to_json(F.struct("*"), _WHOLE_TIMES))).alias("row_key")
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
