@@ -40,13 +40,13 @@ URL_VERDICTS_SQL = f"""
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and score every document against the trusted ones, and say whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = recipe.documents(spark, data_dir)
     return judge_quality(docs, recipe.quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that quote a benchmark item, exactly or with a few words changed."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = recipe.documents(spark, data_dir)
     return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
@@ -63,7 +63,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
-    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    groups = group_near_duplicates(recipe.documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
@@ -77,7 +77,7 @@ def token_counts(
 
     Runs that share a ``cache_dir`` encode only new texts; without one the cache starts empty.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = recipe.documents(spark, data_dir)
     counts = count_tokens(docs, recipe.tokenizer(tokenizer_file), cache_dir or new_folder(spark))
     over_limit = f"n_tokens > {recipe.CONTEXT_TOKENS} AS over_limit"
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", over_limit)

@@ -3,7 +3,7 @@
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from templatelens.llm.frames import broadcast_if_small
@@ -12,6 +12,7 @@ from templatelens.llm.quality import fit_log_ratios
 from templatelens.llm.token_files import checksums, read_token_files, write_token_files
 from templatelens.llm.tokenizer import Tokenizer
 from templatelens.session import new_folder
+from templatelens.sources.tables import read_table, spread
 
 MAX_TRUSTED = 400_000
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
@@ -28,6 +29,11 @@ URL_RULES = (
 )
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, dealt out to all cores if it is too small to occupy them itself."""
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+
+
 def tokenizer(file: str | None = None) -> Tokenizer:
     """The tokenizer in ``file``, or else :data:`TOKENIZER_NAME` in ``$TOKENIZER_DIR``."""
     if not file and "TOKENIZER_DIR" not in os.environ:
