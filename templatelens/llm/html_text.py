@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 
 from templatelens.llm.tasks import each_text, utf8
 
-# Content apart from the core must have at least this share of the core's density sum.
-MIN_SHARE_OF_CORE = 0.2
-
 # HTML elements that run on within a line of text.
 _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s
@@ -105,6 +103,8 @@ class _Node:
     is_hidden: bool = False
     is_furniture: bool = False
     is_content: bool = False
+    has_title: bool = False
+    has_prose: bool = False
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -229,6 +229,9 @@ def _measure(nodes: list[_Node]) -> None:
         node.parent.link_chars += node.link_chars
         node.parent.tags += node.tags + bool(node.tag)
         node.parent.links += node.links
+        if node.chars:
+            node.parent.has_title |= node.has_title or node.parent.tag == "h1"
+            node.parent.has_prose |= node.has_prose or node.parent.tag in _PROSE
     page_link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
     for node in reversed(nodes):
         node.density = _composite_density(node, page_link_share)
@@ -251,18 +254,33 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
 def _content(body: _Node) -> Iterator[_Node]:
     """The subtrees to keep. One that lies in an ``article`` element stands for all of that."""
     core = body.densest
-    threshold = min(node.density for node in core.path())
+    path = set(core.path())
+    threshold = min(node.density for node in path)
+    titled = next((node for node in core.path() if node.has_title), None)
+    slogans = set(_slogans(titled, body)) if titled else set()
     chosen, pending = set(), [body]
     while pending:
         node = pending.pop()
-        is_ample = node.densest.density_sum >= MIN_SHARE_OF_CORE * core.density_sum
-        if node.density >= threshold and is_ample:
-            chosen.add(node.densest.article or node.densest)
+        if node.density >= threshold and node not in slogans:
+            # The core's ancestors reach the threshold by definition, so they stand only for it.
+            parts = [core] if node in path else [node, node.densest]
+            chosen.update(part.article or part for part in parts)
             pending += node.children
-    if articles := [node for node in chosen if node.article]:
-        yield from articles
+    if core.article:
+        yield from (node for node in chosen if node.article)
         return
     yield from (node for node in chosen if not node.is_menu)
     # Titles and short paragraphs beside the content belong to it, however thin they are.
     for parent in {node.parent for node in chosen} - {None}:
         yield from (node for node in parent.children if node.tag in _PROSE and not node.is_menu)
+
+
+def _slogans(titled: _Node, body: _Node) -> Iterator[_Node]:
+    """Scraps of bare text ahead of ``titled``, the element that holds the title and the core.
+
+    They have fewer characters than the page has per tag, and are dense only for lack of links.
+    """
+    for node, parent in pairwise(titled.path()):
+        for part in parent.children[: parent.children.index(node)]:
+            if not part.has_prose and part.chars * body.tags < body.chars:
+                yield part

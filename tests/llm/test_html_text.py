@@ -68,6 +68,17 @@ PAGES = {
     "very long": ("<article>" + f"<p>{ONE}" * 5000, [ONE] * 5000),
 }
 
+SHORT_PARTS = {
+    "a section": (f"<section>{f'<p>{TWO}</p>' * 3}</section>", [TWO] * 3),
+    "bare text": (f"<div>{TWO}</div>", [TWO]),
+    "a list": (f"<ul><li>{TWO}<li>{THREE}</ul>", [TWO, THREE]),
+    "nested parts": (
+        f"<section><h2>More</h2><div><p>{TWO} {THREE}<p>{THREE} {TWO}</div><div>x</div></section>",
+        ["More", f"{TWO} {THREE}", f"{THREE} {TWO}", "x"],
+    ),
+    "an embedded article": (f"<article><p>{TWO}</p></article>", [TWO]),
+}
+
 
 @pytest.mark.parametrize("case", PAGES)
 def test_main_text(case):
@@ -75,6 +86,17 @@ def test_main_text(case):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize("n_paragraphs", [20, 500])
+@pytest.mark.parametrize("part", SHORT_PARTS)
+def test_a_short_part_is_kept_beside_a_very_long_one(part, n_paragraphs):
+    short, blocks = SHORT_PARTS[part]
+    story = f"<h1>Title</h1>{short}<section>{f'<p>{ONE}</p>' * n_paragraphs}</section>{short}"
+    expected = ["Title", *blocks, *[ONE] * n_paragraphs, *blocks]
+    framed = f"<ul>{LINKS}</ul><div>Buy our things</div><div>{story}<ul>{LINKS}</ul></div>"
+    for page in (story, f"<div>{story}</div>", framed):
+        assert main_text(page).split("\n\n") == expected
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/&;#\"'=![]-? \0x", *MARKUP])))
 def test_any_markup_gives_trimmed_blocks(parts):
