@@ -252,7 +252,11 @@ def _composite_density(node: _Node, page_link_share: float) -> float:
 
 
 def _content(body: _Node) -> Iterator[_Node]:
-    """The subtrees to keep. One that lies in an ``article`` element stands for all of that."""
+    """The subtrees to keep. One that lies in an ``article`` element stands for all of that.
+
+    What lies outside such elements is left out only if the core lies in one, and with it the
+    title, if the page has any.
+    """
     core = body.densest
     path = set(core.path())
     threshold = min(node.density for node in path)
@@ -266,7 +270,7 @@ def _content(body: _Node) -> Iterator[_Node]:
             parts = [core] if node in path else [node, node.densest]
             chosen.update(part.article or part for part in parts)
             pending += node.children
-    if core.article:
+    if (titled or core).article:
         yield from (node for node in chosen if node.article)
         return
     yield from (node for node in chosen if not node.is_menu)

@@ -50,6 +50,15 @@ PAGES = {
         "<h2>More</h2><ul><li>a<li>b</ul><p><a href='/x'>Source</a></section></article>",
         ["Title", ONE, TWO, "More", "a", "b", "Source"],
     ),
+    "an article element around only a part of the story": (
+        f"<main><h1>Title</h1><p>{TWO}</p><article>{f'<p>{ONE}</p>' * 20}</article>"
+        f"<section><p>{THREE}</p></section></main>",
+        ["Title", TWO, *[ONE] * 20, THREE],
+    ),
+    "an article element around the whole story": (
+        f"<article>{STORY}</article><div><p>All rights reserved by Someone.</p></div>",
+        BLOCKS,
+    ),
     "inline markup and references": (
         "<p> a<b>b</b>\n <i>c</i>&nbsp;&amp;lt; &#x1F600;<br>d<script>'</p>'</script>e"
         "<span hidden>x</span><!-- <p>x -->f<p><b>open<p>1 < 2",
@@ -121,3 +130,9 @@ def test_sample_pages_give_exactly_their_articles(spark, sample):
         return page["page_id"], page["url"], text, len(text)
 
     assert_same_rows(jobs.page_texts(spark, sample.path), map(expected, sample.rows("pages")))
+
+
+def test_sample_pages_give_the_same_texts_without_article_tags(sample):
+    for page in sample.rows("pages"):
+        renamed, n_tags = re.subn("(</?)article>", r"\1div>", page["html"])
+        assert n_tags and main_text(renamed) == main_text(page["html"]) != ""
