@@ -1,9 +1,9 @@
 """Scan texts for secrets, linking the parts that only together make a credential.
 
 A user name, a random-looking string or a host is harmless alone and far too common to report. It
-is reported when the complementary part stands close by in the same scope: a secret next to an
-identifier or an endpoint. That is an interval join, made an equi-join by cutting each text into
-bins as wide as the reach, so a part meets only its neighbours however many parts a text has.
+is reported when the complementary part stands anywhere in the same scope: a secret with an
+identifier or an endpoint. One sweep in each direction over a scope finds every part's nearest
+complement, so no pairs are formed however many parts a text has.
 Everything runs on Spark's built-in functions.
 """
 
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions.sql import literal, struct
 from templatelens.llm.spans import Scan, Search, fits, without_overlaps
-from templatelens.session import stage
 
-REACH_CHARS = 200
 BASE_KINDS = ("assign", "access", "hex")
 ROLES = {
     "assign": "secret",
@@ -69,24 +67,25 @@ _PARTS = (
 )
 
 
-def find_secrets(docs: DataFrame, reach_chars: int = REACH_CHARS) -> DataFrame:
+def find_secrets(docs: DataFrame, reach_chars: int | None = None) -> DataFrame:
     """Every row's ``doc_id`` and ``spans``, ordered by ``start`` and exclusive ``end``.
 
     Spans that are ``is_base`` are reported wherever they stand. Their ``kind`` is ``assign`` (a
     password, secret, token or API key set to six or more characters), ``access`` (an access key
     id) or ``hex`` (24 or more hexadecimal digits). The weak kinds ``user``, ``password``,
-    ``random`` and ``endpoint`` must overlap none of these, and need a partner in their ``scope``
-    at most ``reach_chars`` away. ``partner_start`` is where the nearest partner starts.
+    ``random`` and ``endpoint`` must overlap none of these, and need a partner in their ``scope``,
+    at any distance unless ``reach_chars`` limits it. ``partner_start`` is where the nearest partner
+    starts; of equally near ones the first counts.
 
     Null and empty texts have no spans, long ones are searched whole, and rows with null or
     repeated ids are scanned like any other.
     """
-    if reach_chars < 1:
+    if reach_chars is not None and reach_chars < 1:
         raise ValueError("reach_chars must be positive")
     scan = Scan(docs, [_search(part) for part in _PARTS])
     scope = "count_if(role = 'border') OVER (PARTITION BY row_id ORDER BY start) AS scope"
     parts = scan.spans.where("holds").selectExpr("*", scope).where("role <> 'border'")
-    linked = _with_partners(stage(without_overlaps(parts)), reach_chars)
+    linked = _with_partners(without_overlaps(parts), reach_chars)
     reported = linked.where("is_base OR partner_start IS NOT NULL")
     return scan.by_document(reported, "kind", "role", "is_base", "scope", "partner_start")
 
@@ -101,23 +100,34 @@ def _search(part: _Part) -> Search:
     return Search(part.pattern, facts, part.needs)
 
 
-def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
-    def bins(margin: int) -> str:
-        first, last = f"(start - {margin}) DIV {reach}", f"(end + {margin}) DIV {reach}"
-        return f"explode(sequence({first}, {last})) AS bin"
+def _with_partners(parts: DataFrame, reach: int | None) -> DataFrame:
+    """Each part looks back from its start for an end, and ahead from its end for a start.
 
-    seeking = parts.selectExpr("*", bins(reach), "role <> 'secret' AS wants_secret")
-    offered = parts.selectExpr(
-        "row_id", "scope", bins(0), "role = 'secret' AS wants_secret", "start", "end"
-    )
-    same = [f"own.{key} = other.{key}" for key in ("row_id", "scope", "bin", "wants_secret")]
-    # Overlapping parts have a negative gap: one stretch of text cannot confirm itself.
-    gap = "greatest(other.start - own.end, own.start - other.end)"
-    is_partner = F.expr(" AND ".join([*same, f"{gap} BETWEEN 0 AND {reach}"]))
-    nearest = F.expr(f"min(struct({gap}, other.start)) FILTER (WHERE other.start IS NOT NULL)")
+    So overlapping parts never meet: one stretch of text cannot confirm itself.
+    """
+
+    def complement(edge: str, distance: str, order: str) -> str:
+        # At one position ends come before starts, so that parts which touch are partners.
+        so_far = (
+            f"OVER (PARTITION BY row_id, scope ORDER BY position {order}, is_start {order} "
+            "ROWS UNBOUNDED PRECEDING)"
+        )
+        offer = struct(distance=distance, start="start")
+        secret, other = (
+            f"min(IF({edge} AND role {test} 'secret', {offer}, NULL)) {so_far}"
+            for test in ("=", "<>")
+        )
+        return f"IF(role = 'secret', {other}, {secret})"
+
+    behind = complement("NOT is_start", "-end", "ASC")
+    ahead = complement("is_start", "start", "DESC")
+    gap = "partner.distance + IF(is_start, start, -end)"
+    is_partner = "partner IS NOT NULL" if reach is None else f"{gap} <= {reach}"
+    nearest = F.expr(f"min(struct({gap}, partner.start)) FILTER (WHERE {is_partner})")
     return (
-        seeking.alias("own")
-        .join(offered.alias("other"), is_partner, "left")
-        .groupBy(*(f"own.{column}" for column in parts.columns))
+        parts.selectExpr("*", "explode(array(true, false)) AS is_start")
+        .selectExpr("*", "IF(is_start, start, end) AS position")
+        .selectExpr("*", f"IF(is_start, {behind}, {ahead}) AS partner")
+        .groupBy(*parts.columns)
         .agg(nearest.start.alias("partner_start"))
     )
