@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import literals
 from templatelens.llm import credentials, personal_data, recipe
 from templatelens.llm.decontamination import find_contamination
+from templatelens.llm.fill_in_middle import fill_in_middle, restored
 from templatelens.llm.html_text import extract_main_text
 from templatelens.llm.mixing import plan_mix
+from templatelens.llm.neighbours import build_index
 from templatelens.llm.quality import judge_quality
+from templatelens.llm.resampling import rank_by_importance
 from templatelens.llm.simhash import group_near_duplicates
 from templatelens.llm.token_counts import count_tokens
 from templatelens.llm.url_filter import judge_urls
@@ -37,6 +40,41 @@ URL_VERDICTS_SQL = f"""
         LIMIT 1) AS best ON true
 """
 
+# What infilling_examples returns, as plain DuckDB SQL.
+INFILLING_EXAMPLES_SQL = """
+    WITH drawn AS (
+        SELECT
+            doc_id,
+            coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+            len(units) AS n,
+            list_transform([1, 9, 17, 25], lambda digit:
+                ('0x' || substr(sha256('1:' || doc_id), digit, 8))::BIGINT) AS h
+        FROM documents),
+    cut AS (
+        SELECT
+            *,
+            least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+            greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+            coalesce(array_to_string(units[1:low], ''), '') AS head,
+            coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+            coalesce(array_to_string(units[high + 1:n], ''), '') AS tail,
+            CASE
+                WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn)
+    SELECT
+        doc_id, n, form,
+        CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+        CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+        sha256(CASE form
+            WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+            WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+            ELSE whole END) AS output_sha256,
+        sha256(whole) AS restored_sha256
+    FROM cut
+"""
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and score every document against the trusted ones, and say whether it is kept."""
@@ -113,6 +151,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and digest it and its way back."""
+    examples = fill_in_middle(recipe.documents(spark, data_dir), recipe.INFILLING)
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(recipe.INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank those that are drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    return rank_by_importance(recipe.documents(spark, data_dir), target, recipe.RESAMPLING)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the nearest ones of every fiftieth."""
+    index = build_index(read_table(spark, data_dir, "embeddings"), recipe.NEIGHBOURS)
+    return index.neighbours(recipe.NEIGHBOUR_QUERIES)
+
+
 def _span_report(
     findings: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str], *order: str
 ) -> DataFrame:

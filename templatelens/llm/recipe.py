@@ -6,9 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from templatelens.llm.fill_in_middle import Infilling
 from templatelens.llm.frames import broadcast_if_small
 from templatelens.llm.mixing import Mixture
 from templatelens.llm.quality import fit_log_ratios
+from templatelens.llm.resampling import Resampling
 from templatelens.llm.token_files import checksums, read_token_files, write_token_files
 from templatelens.llm.tokenizer import Tokenizer
 from templatelens.session import new_folder
@@ -19,6 +21,10 @@ MIXTURE = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 0
 CONTEXT_TOKENS = 512
+INFILLING = Infilling(seed=1, percent=90, spm_percent=20)
+RESAMPLING = Resampling(max_words=1, buckets=10_000, min_words=20, percent=10, seed=2024)
+NEIGHBOURS = 5
+NEIGHBOUR_QUERIES = "vec_id % 50 = 0"
 # Verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
