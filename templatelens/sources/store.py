@@ -50,16 +50,14 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        stored = self._write(rows, self._next_number(), "full", partition_by)
-        if partition_by and not stored.inputFiles():
-            # Without rows there are no partitions, and so no file that records the schema.
-            return self.replace(stored)
-        return stored
+        return self._write(rows, self._next_number(), "full", partition_by)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Add rows. A stream passes its ``batch_id``, so that a replayed batch is skipped."""
         if (number := self._number_for(rows, batch_id)) is not None:
-            self._write(rows, number, "delta")
+            self._write(rows, number, "delta", partition_by)
 
     def _next_number(self) -> int:
         return next((newest.number + 1 for newest in self._live_writes()), 0)
@@ -82,12 +80,17 @@ class Table:
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         stored = self._read([_Write(number, path)])
+        if partition_by and not stored.inputFiles():
+            # Without rows there are no partitions, and so no file that records the schema.
+            return self._write(stored.select(*rows.columns), number + (kind == "full"), kind)
         return stored.select(*rows.columns) if partition_by else stored
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        # Every write has partition folders of its own, which Spark would take for a conflict.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def _live_writes(self) -> Iterator[_Write]:
@@ -115,6 +118,11 @@ class KeyedTable(Table):
         """The newest row of every key that has not been deleted."""
         return self._merged(list(self._live_writes())).drop("_write", "_deleted")
 
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows``, one per key, the whole table, and return them as stored."""
+        stamp = named(_write=f"{self._next_number()}L", _deleted="false")
+        return super().replace(rows.selectExpr("*", *stamp), partition_by).select(*rows.columns)
+
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, deleted: str | None = None
     ) -> None:

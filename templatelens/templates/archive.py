@@ -1,5 +1,6 @@
 """The history of all shredded tables, as one replaceable snapshot per template."""
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -7,15 +8,46 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from templatelens.functions.sql import literal, literals
+from templatelens.functions.sql import literal, literals, named
 from templatelens.operators.diff import key_texts
 from templatelens.operators.keys import repeated_keys
 from templatelens.operators.schemas import column_catalog
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store, Table
+from templatelens.templates.documents import newest_per_factory
 from templatelens.templates.shredded import TABLES, ShreddedTable
 
+TEMPLATES_PER_RANGE = 16_384
+# A larger load gets wider ranges instead of more folders.
+MAX_RANGES_PER_LOAD = 1024
+
 _SNAPSHOT = ["template_id", "load_id"]
+_FOLDER = ["load_id", "id_range"]
+_FOLDER_NAME = "concat(load_id, '/', id_range)"
+
+
+class Selection:
+    """Some snapshots of an archive. Reading them opens only the folders that hold them.
+
+    ``snapshots`` are rows of :meth:`SnapshotArchive.snapshots`, with any further columns. Only the
+    names of their folders, which Spark lists anyway, reach the driver.
+    """
+
+    def __init__(self, store: Store, snapshots: DataFrame):
+        self._store = store
+        self.snapshots = stage(snapshots)
+        names = self.snapshots.selectExpr(_FOLDER_NAME).distinct()
+        self.folders = sorted(name for (name,) in names.collect())
+
+    def in_folders(self, name: str) -> DataFrame:
+        """All rows that a shredded table has in these folders, with their ``load_id``."""
+        wanted = f"{_FOLDER_NAME} IN ({literals(self.folders) or 'NULL'})"
+        return _history_table(self._store, name).read().where(wanted).drop("id_range")
+
+    def table(self, name: str) -> DataFrame:
+        """A shredded table's rows from these snapshots, each with its ``factory_id``."""
+        owners = self.snapshots.select("factory_id", *_SNAPSHOT)
+        return owners.join(self.in_folders(name), _SNAPSHOT).drop("load_id")
 
 
 class SnapshotArchive:
@@ -25,39 +57,57 @@ class SnapshotArchive:
     templates in the list, which makes all their tables visible at once and hides any earlier
     snapshot of the same templates. Rows of a load that stopped half-way are never listed.
 
-    Snapshots share files: a folder for each would mean millions of tiny ones. Reading a single
-    snapshot filters on its load and its id, by which Parquet skips nearly everything else.
+    A folder for each snapshot would mean millions of tiny files. Instead a load is partitioned into
+    equally wide ranges of ids, of ``templates_per_range`` snapshots on average, and the list has
+    each snapshot's range. Greater ids are newer, so a reader of recent snapshots skips old ranges.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, templates_per_range: int = TEMPLATES_PER_RANGE):
+        if templates_per_range < 1:
+            raise ValueError("templates_per_range must be positive")
         self._store = store
         self._snapshots = store.keyed_table("snapshots", ["template_id"])
+        self._templates_per_range = templates_per_range
 
     def add(self, templates: DataFrame) -> str:
         """Store or replace the snapshots of sound parsed templates, and return the load's id.
 
-        ``templates`` is read once per table, so it should come from ``stage_for_shredding``. Bulky
-        tables are written where they are built; the others would get a tiny file per input split,
-        and are gathered first.
+        ``templates`` is read once per table, so it should come from ``stage_for_shredding``.
         """
-        load_id = uuid.uuid4().hex
-        stamp = f"{literal(load_id)} AS load_id"
+        return self._load(templates, lambda table: table.build(templates), self._snapshots.upsert)
 
-        def append(table: ShreddedTable) -> None:
-            rows = table.build(templates).selectExpr("*", stamp)
-            self._stored(table.name).append(rows if table.is_bulky else rows.hint("rebalance"))
+    def replace(self, templates: DataFrame) -> str:
+        """Like :meth:`add`, but all other snapshots leave the list at the same moment."""
+        return self._load(templates, lambda table: table.build(templates), self._snapshots.replace)
 
-        run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
-        self._snapshots.upsert(templates.selectExpr("template_id", "factory_id", stamp))
-        return load_id
+    def regroup(self, selection: Selection) -> str:
+        """Copy snapshots into a load of their own, without shredding them again.
+
+        One idle factory keeps a whole old range in use. After its :meth:`latest` snapshots are
+        regrouped, the archive's readers skip all that came before.
+        """
+
+        def rows_of(table: ShreddedTable) -> DataFrame:
+            return selection.table(table.name).drop("factory_id")
+
+        return self._load(selection.snapshots, rows_of, self._snapshots.upsert)
 
     def snapshots(self) -> DataFrame:
-        """The ``template_id``, ``factory_id`` and ``load_id`` of every snapshot."""
+        """The ``template_id``, ``factory_id``, ``load_id`` and ``id_range`` of every snapshot."""
         return self._snapshots.read()
 
+    def select(self, wanted: DataFrame) -> Selection:
+        """The snapshot of each row's ``template_id``, if it has one, beside the row's columns."""
+        known = self.snapshots().drop(*set(wanted.columns) - {"template_id"})
+        return Selection(self._store, wanted.join(known, "template_id"))
+
+    def latest(self) -> Selection:
+        """Each factory's snapshot with the greatest id."""
+        return Selection(self._store, newest_per_factory(self.snapshots()))
+
     def loads(self, name: str) -> DataFrame:
         """A shredded table's rows with their ``load_id``, including those that no longer count."""
-        return self._stored(name).read()
+        return _history_table(self._store, name).read().drop("id_range")
 
     def history(self, name: str) -> DataFrame:
         """A shredded table's rows from all snapshots."""
@@ -66,11 +116,35 @@ class SnapshotArchive:
     def snapshot(self, template_id: int) -> dict[str, DataFrame]:
         """The shredded tables of one template, by name and without its id."""
         this_one = F.col("template_id") == template_id
-        entry = self.snapshots().where(this_one).first()
-        if entry is None:
+        found = Selection(self._store, self.snapshots().where(this_one))
+        if not found.folders:
             raise LookupError(f"template {template_id} has no snapshot")
-        wanted = this_one & (F.col("load_id") == entry.load_id)
-        return {t.name: self.loads(t.name).where(wanted).drop(*_SNAPSHOT) for t in TABLES}
+        return {t.name: found.in_folders(t.name).where(this_one).drop(*_SNAPSHOT) for t in TABLES}
+
+    def read_costs(self, selection: Selection) -> DataFrame:
+        """For each range and table, how many rows it takes to read those of a selection.
+
+        A range without ``selected_snapshots`` is not opened. Where ``rows_read`` is far above
+        ``rows_selected``, it pays to :meth:`regroup`.
+        """
+        marks = selection.snapshots.selectExpr("template_id", "true AS is_selected").distinct()
+        listed = stage(self.snapshots().join(marks, "template_id", "left"))
+        extent = named(
+            first_template_id="min(template_id)",
+            last_template_id="max(template_id)",
+            snapshots="count(*)",
+            selected_snapshots="count(is_selected)",
+        )
+        ranges = listed.groupBy(*_FOLDER).agg(*map(F.expr, extent))
+        sizes = {"rows_read": "count(*)", "rows_selected": "count(is_selected)"}
+        read = (
+            _across(TABLES, selection.in_folders, lambda table, rows: [])
+            .join(listed, _SNAPSHOT)
+            .groupBy(*_FOLDER, "table_name")
+            .agg(*map(F.expr, named(**sizes)))
+        )
+        costs = _per_table(ranges).join(read, [*_FOLDER, "table_name"], "left")
+        return costs.fillna(0, list(sizes)).drop(*_FOLDER)
 
     def columns(self) -> DataFrame:
         """The columns of all history tables, with their types and their places in the key."""
@@ -81,12 +155,10 @@ class SnapshotArchive:
 
     def row_counts(self) -> DataFrame:
         """How many rows each snapshot has in each history table."""
-        stored = self._across(TABLES, lambda table, rows: [])
+        stored = _across(TABLES, self.loads, lambda table, rows: [])
         counts = stored.groupBy(*_SNAPSHOT, "table_name").agg(F.count("*").alias("row_count"))
-        names = literals(table.name for table in TABLES)
         return (
-            self.snapshots()
-            .selectExpr("*", f"explode(array({names})) AS table_name")
+            _per_table(self.snapshots())
             .join(counts, [*_SNAPSHOT, "table_name"], "left")
             .selectExpr(
                 "template_id", "table_name", "factory_id", "coalesce(row_count, 0) AS row_count"
@@ -101,7 +173,7 @@ class SnapshotArchive:
         """
 
         def keys_of(tables: Sequence[ShreddedTable]) -> DataFrame:
-            keys = self._across(tables, lambda t, rows: [f"{key_texts(rows, t.key)} AS row_key"])
+            keys = _across(tables, self.loads, lambda t, own: named(row_key=key_texts(own, t.key)))
             return keys.where(F.col("load_id") == load_id)
 
         place = ["template_id", "table_name"]
@@ -116,17 +188,55 @@ class SnapshotArchive:
         keys = keys_of([table for table in TABLES if table.name in names] or TABLES[:1])
         return repeated_keys(keys.join(suspects, place, "left_semi"), [*place, "row_key"])
 
-    def _stored(self, name: str) -> Table:
-        return self._store.table(f"history/{name}")
-
-    def _across(
+    def _load(
         self,
-        tables: Sequence[ShreddedTable],
-        columns: Callable[[ShreddedTable, DataFrame], list[str]],
-    ) -> DataFrame:
-        parts = []
-        for table in tables:
-            rows = self.loads(table.name)
-            label = f"{literal(table.name)} AS table_name"
-            parts.append(rows.selectExpr(*_SNAPSHOT, label, *columns(table, rows)))
-        return reduce(DataFrame.union, parts)
+        templates: DataFrame,
+        rows_of: Callable[[ShreddedTable], DataFrame],
+        enter: Callable[[DataFrame], object],
+    ) -> str:
+        """Append to all history tables, and then ``enter`` the snapshots in the list.
+
+        Rows are gathered by range, or every task would leave a tiny file in every folder. Only the
+        bulky tables of a load with a single range are written where they are built.
+        """
+        # The letter keeps Spark from reading the folder's name as a number.
+        load_id = f"x{uuid.uuid4().hex}"
+        extent = templates.selectExpr("count(*)", "min(template_id)", "max(template_id)")
+        count, first, last = extent.first()
+        n_ranges = min(math.ceil(count / self._templates_per_range), MAX_RANGES_PER_LOAD)
+        id_range = "0"
+        if n_ranges > 1:
+            id_range = f"int((template_id - {first}BD) DIV {(last - first) // n_ranges + 1})"
+        stamp = named(load_id=literal(load_id), id_range=id_range)
+
+        def append(table: ShreddedTable) -> None:
+            rows = rows_of(table).selectExpr("*", *stamp)
+            if n_ranges > 1 or not table.is_bulky:
+                rows = rows.hint("rebalance", "id_range")
+            _history_table(self._store, table.name).append(rows, partition_by=_FOLDER)
+
+        run_concurrently(self._store.spark, *(partial(append, table) for table in TABLES))
+        enter(templates.selectExpr("template_id", "factory_id", *stamp))
+        return load_id
+
+
+def _history_table(store: Store, name: str) -> Table:
+    return store.table(f"history/{name}")
+
+
+def _per_table(rows: DataFrame) -> DataFrame:
+    names = literals(table.name for table in TABLES)
+    return rows.selectExpr("*", f"explode(array({names})) AS table_name")
+
+
+def _across(
+    tables: Sequence[ShreddedTable],
+    read: Callable[[str], DataFrame],
+    columns: Callable[[ShreddedTable, DataFrame], list[str]],
+) -> DataFrame:
+    parts = []
+    for table in tables:
+        rows = read(table.name)
+        label = f"{literal(table.name)} AS table_name"
+        parts.append(rows.selectExpr(*_SNAPSHOT, label, *columns(table, rows)))
+    return reduce(DataFrame.union, parts)

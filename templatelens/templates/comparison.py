@@ -67,11 +67,11 @@ def compare_archived_pairs(
     archive: SnapshotArchive, pairs: DataFrame, only: str = "true"
 ) -> DataFrame:
     """The differences within ``pairs`` of stored snapshots; ``only`` limits the rows to read."""
-    sides = stage(pair_sides(pairs).join(archive.snapshots().drop("factory_id"), "template_id"))
+    sides = archive.select(pair_sides(pairs))
     return _differences(
         pairs.sparkSession,
-        lambda table: archive.loads(table.name).where(only),
-        lambda records: records.join(sides, ["template_id", "load_id"]),
+        lambda table: sides.in_folders(table.name).where(only),
+        lambda records: records.join(sides.snapshots, ["template_id", "load_id"]),
     )
 
 

@@ -9,7 +9,7 @@ from templatelens.functions.sql import named
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store, Table
 from templatelens.sources.template_files import read_template_files
-from templatelens.templates.archive import SnapshotArchive
+from templatelens.templates.archive import Selection, SnapshotArchive
 from templatelens.templates.documents import (
     DATASETS,
     TRIGGERS,
@@ -101,9 +101,13 @@ class TemplateImporter:
             .unionByName(rejected, allowMissingColumns=True)
         )
 
+    def current(self) -> Selection:
+        """The snapshot of each factory's newest successful import."""
+        return self.archive.select(self._current.read())
+
     def current_table(self, name: str) -> DataFrame:
-        """A shredded table as of each factory's newest successful import."""
-        return self._current.read().join(self.archive.history(name), "template_id")
+        """One shredded table of the :meth:`current` snapshots."""
+        return self.current().table(name)
 
     def _reject(self, invalid: DataFrame) -> None:
         self.quarantine.append(

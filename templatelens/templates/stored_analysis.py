@@ -20,7 +20,7 @@ def analyze(importer: TemplateImporter, store: Store) -> DataFrame:
     """
 
     def tables(name: str) -> DataFrame:
-        return importer.current_table(name).drop("template_id")
+        return current.table(name).drop("template_id")
 
     def compare() -> DataFrame:
         pairs = latest.where("left_template_id IS NOT NULL").select(*PAIR)
@@ -30,6 +30,7 @@ def analyze(importer: TemplateImporter, store: Store) -> DataFrame:
     def per_factory(rows: DataFrame, **totals: str) -> DataFrame:
         return rows.groupBy("factory_id").agg(*map(F.expr, named(**totals)))
 
+    current = importer.current()
     latest = stage(with_predecessors(importer.archive.snapshots()).where("position = group_size"))
     copies, flows, cells = run_concurrently(
         store.spark,
