@@ -95,6 +95,19 @@ def embedded(node: str) -> str:
     return f"IF({is_bare}, {node}, btrim(to_json(array({node})), '[]'))"
 
 
+def of_members(pairs: str) -> str:
+    """The node of the object with these ``(key, value)`` pairs; the inverse of :func:`members`."""
+    key = "btrim(to_json(array(_pair.key)), '[]')"
+    member = f"concat({key}, ':', coalesce({embedded('_pair.value')}, 'null'))"
+    return f"concat('{{', array_join(transform({pairs}, _pair -> {member}), ','), '}}')"
+
+
+def of_elements(nodes: str) -> str:
+    """The node of the array with these nodes in it; the inverse of :func:`elements`."""
+    spelled = f"transform({nodes}, _each -> {embedded('_each')})"
+    return f"concat('[', array_join({spelled}, ',', 'null'), ']')"
+
+
 def is_object(node: str) -> str:
     """Whether the node is an object; null for null."""
     return f"startswith({node}, '{{')"

@@ -8,8 +8,9 @@ from templatelens.operators.pivot import describe_columns
 from templatelens.plans._inputs import sound, submissions
 from templatelens.session import stage
 from templatelens.sources.store import Store
-from templatelens.templates import copy_table, inventory, quality
-from templatelens.templates.archive import SnapshotArchive
+from templatelens.sources.template_files import read_linked_parts
+from templatelens.templates import copy_table, inventory, linked_sets, quality
+from templatelens.templates.archive import TEMPLATES_PER_RANGE, SnapshotArchive
 from templatelens.templates.current_resources import CurrentResources
 from templatelens.templates.documents import newest_per_factory, parse_templates
 from templatelens.templates.importer import TemplateImporter
@@ -30,6 +31,13 @@ def import_template_files(
     return TemplateImporter(Store(spark, output_dir)).run(data_dir)
 
 
+def import_linked_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import exports in parts, ``<factory_id>/<template_id>/<name>_<part_no>.json``."""
+    return linked_sets.import_sets(read_linked_parts(spark, data_dir), Store(spark, output_dir))
+
+
 def archive_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +54,25 @@ def archive_snapshots(
     return archive.row_counts()
 
 
+def snapshot_read_costs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    templates_per_range: int = TEMPLATES_PER_RANGE,
+) -> DataFrame:
+    """Archive all sound templates by id range, and show what reading the latest ones touches."""
+    archive = SnapshotArchive(Store(spark, output_dir), templates_per_range)
+    archive.add(stage_for_shredding(sound(spark, data_dir)))
+    return archive.read_costs(archive.latest())
+
+
+def regroup_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy an import's latest snapshots together, so that its readers skip all older files."""
+    archive = SnapshotArchive(Store(spark, data_dir))
+    archive.regroup(archive.latest())
+    return archive.read_costs(archive.latest())
+
+
 def refresh_current_resources(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,8 @@ from templatelens.operators.keys import repeated_keys
 from templatelens.sources.tables import escape_glob
 
 _FILE_NAME = r"/([0-9]+)/([0-9]+)(?:[-_. ][^/]*)?\.json\z"
+_PART_NUMBER = r"/(?:part_no=(?=[0-9]++/)|[^/]*?(?=[0-9]++\.json))([0-9]++)(?:/[^/]++|\.json)\z"
+_PART_NAME = rf"/(?:factory_id=)?(-?[0-9]++)/(?:template_id=)?(-?[0-9]++){_PART_NUMBER}"
 
 
 def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,33 +22,52 @@ def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
     either. A path that lacks the two ids, or repeats a template's id, stops the job before anything
     is recorded.
     """
+    identity = _identity(_FILE_NAME, "<factory_id>/<template_id>.json")
+    files, paths = _list_files(spark, folder, "*.json")
+    if repeated := repeated_keys(paths.selectExpr(*identity), ["template_id"]).first():
+        raise ValueError(f"several files in {folder} have the template id {repeated.template_id}")
+    return _with_bodies(files, paths, identity)
+
+
+def read_linked_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``<folder>/<factory_id>/<template_id>/<anything><part_no>.json`` as rows of parts.
+
+    These are like those of :func:`read_template_files`, with a ``part_no``. The folders that Spark
+    writes, ``factory_id=1/template_id=2/part_no=0/``, are understood too. Files without a number,
+    such as an export's master and parameter files, are no parts and are left alone.
+    """
+    identity = _identity(_PART_NAME, "<factory_id>/<template_id>/<part_no>.json")
+    identity += named(part_no=f"try_cast(regexp_extract(path, {literal(_PART_NAME)}, 3) AS INT)")
+    is_part = f"path RLIKE {literal(_PART_NUMBER)}"
+    files, paths = (listed.where(is_part) for listed in _list_files(spark, folder, "*"))
+    return _with_bodies(files, paths, identity)
+
 
+def _identity(pattern: str, layout: str) -> list[str]:
     def id_in_path(group: int) -> str:
-        number = f"try_cast(regexp_extract(path, {literal(_FILE_NAME)}, {group}) AS BIGINT)"
-        complaint = "concat('expected <factory_id>/<template_id>.json but found ', path)"
-        return f"coalesce({number}, raise_error({complaint}))"
+        number = f"try_cast(regexp_extract(path, {literal(pattern)}, {group}) AS BIGINT)"
+        return f"coalesce({number}, raise_error(concat('expected {layout} but found ', path)))"
 
-    identity = named(
+    return named(
         template_id=id_in_path(2),
         factory_id=id_in_path(1),
         description="substring_index(path, '/', -1)",
     )
-    files = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
-        .load(escape_glob(folder))
-    )
-    # Spark lists files of no bytes, but gives no row for them.
+
+
+def _list_files(spark: SparkSession, folder: str, names: str) -> tuple[DataFrame, DataFrame]:
+    """The files below a folder, and the paths of these and of the empty ones, which give no row."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
+    files = reader.load(escape_glob(folder))
     paths = pa.array(map(unquote, files.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths})).selectExpr(*identity)
-    if repeated := repeated_keys(listed, ["template_id"]).first():
-        raise ValueError(f"several files in {folder} have the template id {repeated.template_id}")
+    return files, spark.createDataFrame(pa.table({"path": paths}))
+
+
+def _with_bodies(files: DataFrame, paths: DataFrame, identity: list[str]) -> DataFrame:
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    read = files.selectExpr(
-        *identity,
-        *named(
-            exported_at="convert_timezone('UTC', modificationTime)",
-            body=f"try_validate_utf8(string({without_byte_order_mark}))",
-        ),
+    contents = named(
+        exported_at="convert_timezone('UTC', modificationTime)",
+        body=f"try_validate_utf8(string({without_byte_order_mark}))",
     )
-    return read.unionByName(listed.join(read, "template_id", "left_anti"), allowMissingColumns=True)
+    empty = paths.selectExpr(*identity).exceptAll(files.selectExpr(*identity))
+    return files.selectExpr(*identity, *contents).unionByName(empty, allowMissingColumns=True)
