@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import catalog, tables, warehouse
 from templatelens.session import new_folder
+from templatelens.sources import untyped_csv
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.warehouses import catalogs, date_columns, drift, imports, matching, statistics
@@ -27,6 +28,17 @@ def import_catalog_files(
     return imports.describe_tables(imported["right_tables"], imported["right_columns"])
 
 
+def import_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delimiter: str = ",",
+    quote: str = '"',
+) -> DataFrame:
+    """Import each CSV file or subfolder as a table of the narrowest types, and describe them."""
+    return untyped_csv.import_folder(data_dir, Store(spark, output_dir), delimiter, quote)
+
+
 def object_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every object of the old warehouse with the row count from its statistics."""
     return statistics.object_row_counts(*tables(spark, data_dir, "left_objects", "left_partitions"))
