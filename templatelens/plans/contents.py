@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import tables
+from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
-from templatelens.warehouses import contents, sketches, trends
+from templatelens.warehouses import (
+    contents,
+    range_digests,
+    renamed_columns,
+    sketches,
+    time_shifts,
+    trends,
+)
 
 
 def warehouse_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +25,38 @@ def warehouse_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.difference_summary(*_rows(spark, data_dir))
 
 
+def compare_range_digests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    widths: tuple[int, ...] = range_digests.WIDTHS,
+) -> DataFrame:
+    """Store each warehouse's digests of key ranges, and find from those alone where they differ."""
+    store = Store(spark, output_dir)
+    range_digests.publish_digests(*_rows(spark, data_dir), store, widths)
+    return range_digests.compare_stored(store)
+
+
+def compare_stored_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the key ranges in which the stored ``left_digests`` and ``right_digests`` differ."""
+    return range_digests.compare_stored(Store(spark, data_dir))
+
+
+def detect_time_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the zone shift and loss of precision that best explain a date column's differences."""
+    return time_shifts.best_shifts(*_rows(spark, data_dir))
+
+
+def match_renamed_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the date columns that only one warehouse has, by the likeness of their values."""
+    return renamed_columns.match_renamed(*_rows(spark, data_dir))
+
+
+def discover_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every minimal set of columns that identifies the rows of each table."""
+    return contents.discover_keys(*_rows(spark, data_dir))
+
+
 def duplicate_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the null and repeated keys in every table of both warehouses."""
     return contents.key_violations(*_rows(spark, data_dir))

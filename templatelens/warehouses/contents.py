@@ -8,7 +8,8 @@ from templatelens.functions.text import fold, name_list
 from templatelens.functions.times import format_millis, round_to_millis
 from templatelens.operators import diff
 from templatelens.operators.joins import Lookup
-from templatelens.warehouses.rows import both_sides
+from templatelens.operators.unique_columns import minimal_keys
+from templatelens.warehouses.rows import both_sides, column_names, folded_cells
 
 
 def key_violations(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
@@ -30,6 +31,23 @@ def key_violations(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     )
 
 
+def discover_keys(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
+    """Every minimal set of columns that tells apart the distinct rows of a table of either side.
+
+    Values are compared folded, and the declared key is not among the columns.
+    """
+    table = F.struct("side", "table_catalog", "table_schema", "table_name")
+    rows = both_sides(left_rows, right_rows).withColumn("table", table)
+    cells = rows.selectExpr("table", unpack(struct(cells=folded_cells())))
+    return minimal_keys(cells, column_names(rows, ["table"])).selectExpr(
+        "table.*",
+        "array_join(key, ', ') AS key_columns",
+        "size(key) AS key_size",
+        "row_count",
+        "distinct_rows",
+    )
+
+
 def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """The cells that differ between the newest rows of each key, in columns both sides have."""
     rows = both_sides(left_rows, right_rows)
@@ -37,6 +55,11 @@ def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     if shared.is_broadcast:
         # Tables of one side only can then be dropped before the shuffle, at no cost.
         rows = rows.join(F.broadcast(shared.entries), "table_name", "left_semi")
+    return differing_cells(rows, shared)
+
+
+def differing_cells(rows: DataFrame, shared: Lookup) -> DataFrame:
+    """:func:`row_differences` for the rows of both sides together, in the ``shared`` columns."""
     cells = _compared_keys(rows).selectExpr("table_name", "row_key", "diff_type", "inline(cells)")
     return shared.join(cells, "left_semi", spread_by="row_key").select(
         "table_name", "row_key", "column_name", "diff_type", "left_value", "right_value"

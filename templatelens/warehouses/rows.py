@@ -1,9 +1,13 @@
 """The stored rows of both warehouses as one table. These views work on streams too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from templatelens.functions.sql import literal
-from templatelens.functions.text import folded
+from templatelens.functions.sql import let, literal, struct
+from templatelens.functions.text import fold, folded
+from templatelens.functions.times import format_millis, round_to_millis
 
 
 def one_side(rows: DataFrame, side: str) -> DataFrame:
@@ -32,3 +36,35 @@ def date_cells(rows: DataFrame) -> DataFrame:
         .where("column_name IS NOT NULL")
         .selectExpr("* EXCEPT (column_name)", *folded("column_name"))
     )
+
+
+def column_names(rows: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Each ``table`` that has rows, with the sorted and folded names of its ``columns``.
+
+    Only the cells' names are read, and rows are reduced to their few distinct layouts first.
+    """
+    names = "flatten(array_compact(array(date_cells.column_name, text_cells.column_name))) AS names"
+    return (
+        rows.selectExpr(*table, names)
+        .distinct()
+        .selectExpr(*table, "explode_outer(names) AS name")
+        .groupBy(*table)
+        .agg(F.expr(f"sort_array(collect_set({fold('name')})) AS columns"))
+    )
+
+
+def folded_cells() -> str:
+    """A row's non-null values as ``(name, value)`` pairs of folded text.
+
+    The first cell of a name counts, dates before texts. Times are rounded to milliseconds.
+    """
+
+    def listed(cells: str, value: str) -> str:
+        cell = struct(name=fold("_cell.column_name"), value=value)
+        return f"transform(coalesce({cells}, array()), _cell -> {cell})"
+
+    dates = listed("date_cells", format_millis(round_to_millis("_cell.cell_value")))
+    texts = listed("text_cells", fold("_cell.cell_value"))
+    counts = "_cell.value IS NOT NULL AND array_position(_names, _cell.name) = _at + 1"
+    firsts = let("_names", "_cells.name", f"filter(_cells, (_cell, _at) -> {counts})")
+    return let("_cells", f"concat({dates}, {texts})", firsts)
