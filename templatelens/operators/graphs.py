@@ -4,11 +4,12 @@ Each step is a join and an aggregate whose result is staged, so plans stay small
 executor costs one step at most. Hubs are reduced inside each task before the shuffle.
 """
 
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from templatelens.operators.joins import Lookup
 from templatelens.session import stage
 
 
@@ -68,6 +69,34 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         reached = reached.unionByName(frontier)
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Every ``source`` with each ``target`` that it leads to, and the least number of ``hops``.
+
+    A node on a cycle leads to itself. Each step extends only the longest paths so far, by known
+    paths of up to some *stride*, and writes only what is new. Where the graph branches, the stride
+    is 1 and this is a breadth-first search from all nodes at once. Where it is made of chains, long
+    strides cost no more than the steps that they replace, and the reach doubles every time.
+    """
+    reached = newest = stage(edges.selectExpr("source", "target", "1 AS hops").distinct())
+    sizes, reach, onward = {}, 1, {}
+    while reach in (sizes := sizes | dict(newest.groupBy("hops").count().collect())):
+        within = enumerate(accumulate(sizes[hops] for hops in range(1, reach + 1)), 1)
+        stride = max(hops for hops, size in within if size <= hops * sizes[1])
+        if stride not in onward:
+            steps = reached.where(f"hops <= {stride}").withColumnRenamed("source", "via")
+            onward[stride] = Lookup(steps, ["via"], is_stored=True)
+        longest = newest.where(f"hops = {reach}").selectExpr("source", "target AS via")
+        newest = stage(
+            onward[stride]
+            .join(longest, spread_by="source")
+            .groupBy("source", "target")
+            .agg((F.min("hops") + reach).alias("hops"))
+            .join(reached, ["source", "target"], "left_anti")
+        )
+        reached, reach = reached.unionByName(newest), reach + stride
+    return reached
+
+
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     renamed = merges.selectExpr(f"node AS {column}", "component AS _merged")
     return (

@@ -14,7 +14,8 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 # Send this module along with its tasks, so that executors need not have the package installed.
@@ -53,6 +54,47 @@ def layers(graphs: DataFrame) -> DataFrame:
     return graphs.select("graph_id", "nodes").mapInArrow(_layer_in_batches, schema)
 
 
+def structure(links: Column, starts: Column) -> Column:
+    """For each node of a graph, its strongly connected ``component`` and whether it ``is_reached``.
+
+    Here nodes are numbers: ``links`` lists those that each leads to, ``starts`` those to go from.
+    """
+
+    @F.arrow_udf("array<struct<component: int, is_reached: boolean>>")
+    def graph_structure(all_links: pa.Array, all_starts: pa.Array) -> pa.Array:
+        found = []
+        for targets, roots in zip(all_links.to_pylist(), all_starts.to_pylist()):
+            leaders = {node: group[0] for group in strong_components(targets) for node in group}
+            reached = set(depth_first(targets, roots, set()))
+            found.append([(leaders[node], node in reached) for node in range(len(targets))])
+        return pa.array(found, pa.list_(pa.struct({"component": "int32", "is_reached": "bool"})))
+
+    return graph_structure(links, starts)
+
+
+def depth_first(links: list[list[int]], roots: Iterable[int], seen: set[int]) -> list[int]:
+    """The nodes not yet ``seen`` that ``roots`` lead to, as a depth-first search leaves them."""
+    order, path = [], [(None, iter(roots))]
+    while path:
+        node = next((node for node in path[-1][1] if node not in seen), None)
+        if node is None:
+            order.append(path.pop()[0])
+        else:
+            seen.add(node)
+            path.append((node, iter(links[node])))
+    return order[:-1]
+
+
+def strong_components(links: list[list[int]]) -> list[list[int]]:
+    """The groups of nodes that all lead to each other, by Kosaraju's two searches."""
+    backwards = [[] for _ in links]
+    for node, targets in enumerate(links):
+        for target in targets:
+            backwards[target].append(node)
+    order, seen = depth_first(links, range(len(links)), set()), set()
+    return [depth_first(backwards, [node], seen) for node in reversed(order) if node not in seen]
+
+
 def _label_type(graphs: DataFrame, column: str) -> DataType:
     return graphs.schema[column].dataType.elementType["label"].dataType
 

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.plans._inputs import SOURCES, current, sound, submissions, tables
-from templatelens.session import run_concurrently
+from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.templates import (
+    activity_schedule,
     dependencies,
     lineage,
     sql_lineage,
@@ -18,6 +19,7 @@ from templatelens.templates import (
     table_targets,
     triggers,
 )
+from templatelens.templates.column_lineage import column_links, trace
 from templatelens.templates.documents import (
     DATAFLOWS,
     DATASETS,
@@ -93,6 +95,12 @@ def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.table_edges(current(spark, data_dir, WORKFLOWS, DATAFLOWS, DATASETS))
 
 
+def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every copied column back to all columns that feed it, over all factories."""
+    templates = current(spark, data_dir, WORKFLOWS, DATASETS, LINKED_SERVICES)
+    return trace(column_links(templates, *tables(spark, data_dir, "left_columns", "right_columns")))
+
+
 def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tables that feed each other and should therefore move together."""
     return lineage.migration_groups(table_lineage_edges(spark, data_dir))
@@ -149,6 +157,16 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.dangling_references(sound(spark, data_dir))
 
 
+def activity_critical_path(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each activity its worst-case start and slack, and store ``activity_dependencies``."""
+    outlined = stage(activity_schedule.outlines(current(spark, data_dir, WORKFLOWS)))
+    entries = activity_schedule.dependency_entries(outlined)
+    Store(spark, output_dir).publish("activity_dependencies", entries)
+    return activity_schedule.critical_paths(outlined)
+
+
 def schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which times of day the started triggers pile up."""
     return triggers.schedule_load(current(spark, data_dir, TRIGGERS))

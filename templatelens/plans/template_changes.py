@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from templatelens.plans._inputs import current, sound
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
-from templatelens.templates import comparison, history, stages
+from templatelens.templates import activity_edits, comparison, history, stages
 from templatelens.templates.archive import SnapshotArchive
 
 
@@ -43,6 +43,14 @@ def summarize_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.summarize(comparison.compare_successive(sound(spark, data_dir)))
 
 
+def activity_tree_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the fewest edits from each workflow's activities to its next version's; count them."""
+    edits = activity_edits.edits(sound(spark, data_dir))
+    return activity_edits.summarize(Store(spark, output_dir).publish("activity_edits", edits))
+
+
 def snapshot_column_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which copy settings successive templates share, gain and lose."""
     return history.copy_column_pairing(sound(spark, data_dir))

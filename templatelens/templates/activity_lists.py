@@ -1,14 +1,15 @@
-"""Three ways to enumerate the activities of a workflow, as array expressions over its node.
+"""Four ways to enumerate the activities of a workflow, as array expressions over its node.
 
 * :func:`tree` follows the control flow that reports show: loops, conditions and switch cases,
   three levels deep.
 * :func:`at_any_nesting` follows every kind of container to any depth, for checks and lineage.
+* :func:`in_document_order` finds the same activities, and also tells where each one stands.
 * :func:`by_key_search` trusts no structure and finds every array called ``activities``.
 """
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import descend, flat_map
-from templatelens.functions.sql import let, literal, struct
+from templatelens.functions.sql import let, literal, literals, struct
 from templatelens.functions.text import fold, matches, name_order
 
 TREE_LEVELS = 3
@@ -126,6 +127,70 @@ def at_any_nesting(workflow: str) -> str:
     return descend(root, "parent", expanded)
 
 
+def in_document_order(workflow: str) -> str:
+    """Every activity, parents first, as ``(path, list_no, list_key, has_children, node)``.
+
+    ``path`` numbers the activity and its ancestors from 1, across all lists of each parent.
+    ``list_no`` tells a parent's lists apart, and ``list_key`` is the key that holds the list.
+    """
+
+    def one_list(key: str, nodes: str) -> str:
+        return struct(list_key=key, nodes=nodes)
+
+    of_case = one_list("'activities'", json.read_one("branch", json.elements_at("activities")))
+    lists = f"""CASE
+        WHEN setting.key IN ({literals(_CONTAINER_KEYS)})
+            THEN array({one_list("setting.key", json.elements("setting.value"))})
+        WHEN setting.key = 'cases'
+            THEN transform({json.elements("setting.value")}, branch -> {of_case})
+        ELSE array() END"""
+    settings = json.read_one("child.node", json.members_at("typeProperties"))
+    root = struct(
+        path="CAST(array() AS array<int>)",
+        list_no="0",
+        list_key=_NO_TEXT,
+        node=_NO_TEXT,
+        lists=f"array({one_list(literal('activities'), _top_level_nodes(workflow))})",
+    )
+    activity = struct(
+        path="array_append(parent.path, i + 1)",
+        list_no="child.list_no",
+        list_key="child.list_key",
+        node="child.node",
+        lists=flat_map(settings, "setting", lists),
+    )
+    child = struct(list_no="n", list_key="held.list_key", node="node")
+    of_list = f"transform(held.nodes, node -> {child})"
+    children = f"flatten(transform(parent.lists, (held, n) -> {of_list}))"
+    found = descend(root, "parent", f"transform({children}, (child, i) -> {activity})")
+    placed = struct(
+        **{field: f"found.{field}" for field in ("path", "list_no", "list_key")},
+        has_children="exists(found.lists, held -> size(held.nodes) > 0)",
+        node="found.node",
+    )
+    return f"sort_array(transform({found}, found -> {placed}))"
+
+
+def without_children(activity: str) -> str:
+    """An activity's node with every list of activities in it emptied."""
+
+    def rewritten(node: str, member: str, cases: str) -> str:
+        pair = struct(key=f"{member}.key", value=f"CASE {cases} ELSE {member}.value END")
+        rebuilt = json.of_members(f"transform({json.members(node)}, {member} -> {pair})")
+        return f"IF({json.is_object(node)}, {rebuilt}, {node})"
+
+    def emptied(member: str, *keys: str) -> str:
+        is_list = f"{member}.key IN ({literals(keys)}) AND {json.is_array(f'{member}.value')}"
+        return f"WHEN {is_list} THEN '[]'"
+
+    branch = rewritten("branch", "part", emptied("part", "activities"))
+    branches = json.of_elements(f"transform({json.elements('setting.value')}, branch -> {branch})")
+    in_cases = f"WHEN setting.key = 'cases' AND {json.is_array('setting.value')} THEN {branches}"
+    in_lists = emptied("setting", *_CONTAINER_KEYS)
+    settings = rewritten("own.value", "setting", f"{in_lists} {in_cases}")
+    return rewritten(activity, "own", f"WHEN own.key = 'typeProperties' THEN {settings}")
+
+
 def by_key_search(workflow: str) -> str:
     """The elements of every ``activities`` array, as ``(json_level, node)``, shallowest first.
 

@@ -14,15 +14,20 @@ from tests.comparing import JOBS
 OTHER_INPUT = {
     "analyze_import",
     "compare_imported_snapshots",
+    "compare_stored_digests",
     "import_catalog_files",
+    "import_csv_folder",
+    "import_linked_files",
     "import_template_files",
     "reconcile_export_folder",
+    "regroup_latest_snapshots",
 }
 # These loop, fit, write files or discover their schema, and so are the likeliest to need rows.
 ALWAYS_RUN_EMPTY = """
-    approx_column_cardinality approx_date_quantiles approx_key_overlap copy_lineage_report
-    import_catalog_exports learn_table_matches mismatch_downstream pivot_copy_activities
-    reconcile_export_files rename_candidates stream_unreplicated_rows trigger_run_calendar
+    approx_column_cardinality approx_date_quantiles approx_key_overlap column_lineage
+    compare_range_digests copy_lineage_report discover_table_keys import_catalog_exports
+    learn_table_matches mismatch_downstream pivot_copy_activities reconcile_export_files
+    rename_candidates stream_unreplicated_rows trigger_run_calendar
 """.split()
 
 
