@@ -1,12 +1,13 @@
 """Find the tables that a piece of SQL reads and writes, without parsing it.
 
-The text is cut into tokens, and one fold over them tracks, for every open parenthesis, whether a
-list of tables is being read. Comments and string literals are blanked out first, so SQL that is
-assembled in strings at run time is not seen. Common table expressions, aliases, table functions,
-variables and temporary tables are not tables, and a name with a :data:`GAP` in it is not known;
-all are left out.
+Each statement is cut into tokens, and one fold over them tracks, for every open parenthesis,
+whether a list of tables is being read. Comments and string literals are blanked out first, so SQL
+that is assembled in strings at run time is not seen. Common table expressions, aliases, table
+functions, variables and temporary tables are not tables, and are left out. The first two end with
+their statement's semicolon.
 """
 
+from templatelens.functions.arrays import flat_map
 from templatelens.functions.sql import let, literal, literals, struct
 from templatelens.functions.text import fold
 
@@ -18,6 +19,7 @@ _WORD = r"[\p{L}_][\p{L}\p{M}\p{N}_$#@]*+"
 _IDENTIFIER = rf"(?:{_QUOTED}|{_WORD})"
 _NAME = rf"[#@]*+{_IDENTIFIER}(?:\s*+\.[\s.]*+{_IDENTIFIER})*+"
 _PIECE = rf"\.\s*+({_IDENTIFIER}?)"
+_STATEMENT = rf"(?:{_QUOTED}|[^;])++"
 _TOKEN = rf"{_NAME}|\w++|\S"
 
 _INERT = r"--[^\n]*+|'[^']*+'"
@@ -52,18 +54,18 @@ _HINTS = "HOLDLOCK INDEX NOLOCK READPAST READUNCOMMITTED TABLOCK TABLOCKX UPDLOC
 def table_references(sql: str) -> str:
     """The distinct ``(access, table_catalog, table_schema, table_name)`` that ``sql`` mentions.
 
-    ``access`` is ``read`` or ``write``. Names are folded, and null where they are left out.
+    ``access`` is ``read`` or ``write``. Names are folded, and null where they are left out or have
+    a :data:`GAP` in them. Only UPDATE and DELETE can name their target by an alias.
     """
     sources = "filter(_found, _f -> _f.access = 'read' AND _f.alias = upper(_one.text))"
-    target = f"coalesce(IF(_one.access = 'write', get({sources}, 0).text, NULL), _one.text)"
+    target = f"coalesce(IF(_one.may_be_alias, get({sources}, 0).text, NULL), _one.text)"
     pieces = f"regexp_extract_all(concat('.', _name), {literal(_PIECE)}, 1)"
     mention = struct(
         access="_one.access", text="_name", pieces=f"transform({pieces}, _p -> {_unquote('_p')})"
     )
     mentions = f"transform(_found, _one -> {let('_name', target, mention)})"
     is_table = f"""NOT (
-        _m.text RLIKE '^[#@]' OR contains(_m.pieces[size(_m.pieces) - 1], {literal(GAP)})
-        OR size(_m.pieces) = 1 AND array_contains(_defined, _m.pieces[0]))"""
+        _m.text RLIKE '^[#@]' OR size(_m.pieces) = 1 AND array_contains(_defined, _m.pieces[0]))"""
     reference = struct(
         access="_m.access",
         table_catalog=_piece(-3),
@@ -71,12 +73,13 @@ def table_references(sql: str) -> str:
         table_name=_piece(-1),
     )
     defined = f"array_remove(regexp_extract_all(_sql, {literal(_DEFINITION)}, 1), '')"
-    found = f"array_distinct(transform(filter({mentions}, _m -> {is_table}), _m -> {reference}))"
+    found = f"transform(filter({mentions}, _m -> {is_table}), _m -> {reference})"
     found = let("_found", f"array_distinct({_named_tables()})", found)
     found = let("_defined", f"transform({defined}, _p -> {_unquote('_p')})", found)
     found = let("_words", "transform(_tokens, _token -> upper(_token))", found)
     found = let("_tokens", f"regexp_extract_all(_sql, {literal(_TOKEN)}, 0)", found)
-    return let("_sql", _without_noise(sql), found)
+    statements = f"regexp_extract_all({_without_noise(sql)}, {literal(_STATEMENT)}, 0)"
+    return f"array_distinct({flat_map(statements, '_sql', found)})"
 
 
 def _without_noise(sql: str) -> str:
@@ -88,7 +91,7 @@ def _without_noise(sql: str) -> str:
 
 
 def _named_tables() -> str:
-    """The ``(access, text, alias)`` of every name among ``_tokens`` that stands for a table.
+    """The ``(access, text, alias, may_be_alias)`` of every table's name among ``_tokens``.
 
     ``lists`` has an entry for the statement and each open parenthesis: the access of the list of
     tables that is being read there, if any. ``due`` is the access of a table that comes next.
@@ -116,14 +119,17 @@ def _named_tables() -> str:
     is_call = f"_s.due = 'read' AND {word(1)} = '(' AND NOT {among(2, _HINTS)}"
     is_table = f"""_s.due IS NOT NULL AND _word RLIKE {literal(f"^{_NAME}")}
         AND NOT ({among(0, _CONNECTIVES)} OR {is_call})"""
+    verb = f"IF({word(-1)} = 'FROM', {word(-2)}, {word(-1)})"
     table = struct(
-        access="_s.due", text="_tokens[_i]", alias=f"IF({word(1)} = 'AS', {word(2)}, {word(1)})"
+        access="_s.due",
+        text="_tokens[_i]",
+        alias=f"IF({word(1)} = 'AS', {word(2)}, {word(1)})",
+        may_be_alias=f"_s.due = 'write' AND {verb} IN ('UPDATE', 'DELETE')",
     )
     step = f"""CASE
         WHEN _word = '(' THEN {state(f"array_append(_s.lists, {opened})", source)}
         WHEN _word = ')' THEN {state("slice(_s.lists, 1, greatest(size(_s.lists) - 1, 1))")}
         WHEN _word = ',' THEN {state(due=f"nullif({current}, 'function')")}
-        WHEN _word = ';' THEN {state("array(string(NULL))")}
         WHEN _s.due = 'write' AND {among(0, [*_FILLERS, "FROM"])} THEN _s
         WHEN {is_other_from} THEN {state()}
         WHEN _word IN ('FROM', 'JOIN') OR _word = 'USING' AND {word(1)} <> '('
@@ -135,7 +141,8 @@ def _named_tables() -> str:
         WHEN {is_table} THEN {state(found=f"array_append(_s.found, {table})")}
         ELSE {state()} END"""
     start = """CAST(struct(array(NULL), NULL, array()) AS struct<lists: array<string>, due: string,
-        found: array<struct<access: string, text: string, alias: string>>>)"""
+        found: array<struct<access: string, text: string, alias: string, may_be_alias: boolean>>
+    >)"""
     places = "transform(_words, (_word, _i) -> _i)"
     return f"aggregate({places}, {start}, (_s, _i) -> {let('_word', '_words[_i]', step)}).found"
 

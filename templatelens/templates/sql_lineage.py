@@ -19,6 +19,7 @@ def references(current: DataFrame) -> DataFrame:
     """The tables that each activity's queries and scripts read and write, at any nesting.
 
     SQL that a formula puts together is read with gaps for the values that it takes from elsewhere.
+    ``table_name`` is null where it has such a gap in it.
     """
     settings = json.read(
         "node",

@@ -21,6 +21,10 @@ CASES = {
     "SELECT 'it''s -- FROM no' FROM [it's -- here]": "it's -- here",
     "SELECT EXTRACT(year FROM d), TRIM('x' FROM e) FROM a WHERE p IS DISTINCT FROM q": "a",
     "WITH c AS (SELECT * FROM a), d (x, y) AS (SELECT * FROM c) SELECT * FROM d, s.c": "a;s.c",
+    "WITH t AS (SELECT 1 x) SELECT * FROM t; DELETE FROM t": ">t",
+    "INSERT INTO orders SELECT * FROM stage.orders AS orders": ">orders;stage.orders",
+    "SELECT * FROM stage.orders orders; TRUNCATE TABLE orders": ">orders;stage.orders",
+    "SELECT ';' FROM a [;], b o; UPDATE o SET x = 1; DELETE FROM p FROM c p": "a;b;>o;>c;c",
     "SELECT * FROM dbo.split(@x) s JOIN #temp t ON 1=1 JOIN @rows r ON 1=1": "",
     "SELECT * INTO s.copy FROM a": ">s.copy;a",
     "SELECT * INTO #copy FROM a": "a",
