@@ -167,21 +167,6 @@ def members(node: str) -> str:
     return let("_map", _parse(node, _NODE_MAP), _as_members("_map"))
 
 
-def replace_strings(node: str, prefix: str, replacement: Callable[[str], str]) -> str:
-    """Swap the string values that start with ``prefix``, anywhere within an object or array.
-
-    ``replacement`` maps such a string to a node, or to null to leave it. ``prefix`` starts with a
-    square bracket, and strings with quotes or escapes in them are left alone.
-    """
-    opening = f'"{_MARK}'
-    candidate = rf'(?<!\\)({opening}\Q{prefix}\E[^"\\]*+")'
-    delimiters = literal("\x01$1\x01")
-    parts = f"split(regexp_replace({node}, {literal(candidate)}, {delimiters}), chr(1))"
-    text = f"substr(_piece, {len(opening) + 1}, length(_piece) - {len(opening) + 1})"
-    swapped = let("_new", replacement(text), f"coalesce({embedded('_new')}, _piece)")
-    return f"array_join(transform({parts}, (_piece, _i) -> IF(_i % 2 = 0, _piece, {swapped})), '')"
-
-
 def leaves(node: str) -> str:
     """Flatten an object to ``(path, node)`` pairs, with the keys of each path joined by dots.
 

@@ -1,9 +1,10 @@
 """Work out the value of a setting from values that are already known.
 
-A setting is a literal, a formula after ``@``, or text with ``@{...}`` formulas in it; an expression
-object stands for the text that it holds. Formulas nest to any depth. They consist of quoted text,
-references such as ``pipeline().parameters.name``, members of objects, ``concat``, ``toUpper``,
-``toLower`` and ``createArray``. Anything else is unknown, as is all that is built from it.
+A setting is a literal, a root parameter ``[parameters('name')]``, a formula after ``@``, or text
+with ``@{...}`` formulas in it; an expression object stands for the text it holds. Formulas nest to
+any depth. They consist of quoted text, references such as ``pipeline().parameters.name``, members
+of objects, ``concat``, ``toUpper``, ``toLower`` and ``createArray``. Anything else is unknown, as
+is all that is built from it.
 
 Settings and values are JSON nodes, and null is unknown. A *scope* is an array of ``(key, value)``
 whose keys are references in lower case; the first entry for a key counts.
@@ -12,15 +13,17 @@ whose keys are references in lower case; the first entry for a key counts.
 from templatelens.functions import json_nodes as json
 from templatelens.functions.arrays import flat_map
 from templatelens.functions.sql import let, literal, struct
-from templatelens.functions.text import fold, matches
+from templatelens.functions.text import fold, matches, reference_key
 
 # How the keys of a scope begin.
 PARAMETER = "pipeline().parameters."
 GLOBAL = "pipeline().globalparameters."
 DATASET = "dataset()."
 VARIABLE = "variables."
+ROOT = "parameters."
 NO_SCOPE = "CAST(array() AS array<struct<key: string, value: string>>)"
 
+_ROOT_PARAMETER = r"(?s)\A\[parameters\('(.*)'\)\]\z"
 _INTERPOLATION = r"@\{(?:'[^']*+'|[^}']++)*+\}"
 _PART = rf"{_INTERPOLATION}|(?:[^@]++|(?!{_INTERPOLATION})@)++"
 _MEMBER = r"\s*+\.\s*+\w++"
@@ -38,7 +41,7 @@ def unwrapped(setting: str) -> str:
 
 def is_dynamic(text: str) -> str:
     """Whether a setting's text is anything but a literal."""
-    return f"({text} RLIKE '^@[^@]|@[{{]' OR startswith({text}, '[parameters('))"
+    return f"({text} RLIKE {literal(f'{_ROOT_PARAMETER}|^@|@[{{]')})"
 
 
 def evaluate(setting: str, scope: str, gap: str = "NULL") -> str:
@@ -52,11 +55,11 @@ def evaluate(setting: str, scope: str, gap: str = "NULL") -> str:
         regexp_extract_all(_text, {literal(_PART)}, 0))"""
     value = f"IF(_is_formula, _values[0], {_concat('_values', gap)})"
     value = let("_values", f"transform({parts}, _part -> {part})", value)
+    root = reference_key(f"regexp_extract(_text, {literal(_ROOT_PARAMETER)}, 1)")
     chosen = f"""CASE
-        WHEN startswith(_text, '[parameters(') THEN NULL
-        WHEN left(_text, 2) IN ('@@', '[[') THEN {json.of_text("substr(_text, 2)")}
-        WHEN {is_dynamic("_text")} THEN {let("_is_formula", "_text RLIKE '^@[^{]'", value)}
-        ELSE {setting} END"""
+        WHEN {is_dynamic("_text")} IS NOT TRUE THEN {setting}
+        WHEN _text RLIKE {literal(_ROOT_PARAMETER)} THEN {_look_up(scope, f"'{ROOT}' || {root}")}
+        ELSE {let("_is_formula", "_text RLIKE '^@(?![{])'", value)} END"""
     return let("_text", json.scalar(setting), chosen)
 
 
@@ -94,21 +97,19 @@ def _formula(text: str, scope: str, gap: str) -> str:
     def with_value(frame: str, value: str) -> str:
         return call(f"{frame}.name", f"array_append({frame}.values, {value})", "1")
 
-    def look_up(key: str) -> str:
-        return f"get(filter({scope}, _entry -> _entry.key = {key}), 0).value"
-
     only = f"IF(size(_top.values) = 1, {json.scalar('_top.values[0]')}, NULL)"
     elements = f"transform(_top.values, _value -> {json.embedded('_value')})"
     result = f"""CASE _top.name
         WHEN 'concat(' THEN {_concat("_top.values", gap)}
         WHEN 'toupper(' THEN {json.of_text(f"upper({only})")}
         WHEN 'tolower(' THEN {json.of_text(f"lower({only})")}
-        WHEN 'variables(' THEN {look_up(f"concat('{VARIABLE}', {fold(only)})")}
+        WHEN 'variables(' THEN {_look_up(scope, f"concat('{VARIABLE}', {fold(only)})")}
         WHEN 'createarray(' THEN IF(exists(_top.values, _value -> _value IS NULL),
             NULL, concat('[', array_join({elements}, ','), ']'))
         END"""
     quoted = f"replace(substr(_token, 2, length(_token) - 2), {literal("''")}, {literal("'")})"
-    operand = f"IF(_token LIKE {literal("'%'")}, {json.of_text(quoted)}, {look_up('_word')})"
+    known = _look_up(scope, "_word")
+    operand = f"IF(_token LIKE {literal("'%'")}, {json.of_text(quoted)}, {known})"
     members = let("_object", "element_at(_top.values, -1)", json.members("_object"))
     member = f"get(filter({members}, _m -> concat('.', {fold('_m.key')}) = _word), 0).value"
     replaced = f"array_append(slice(_top.values, 1, size(_top.values) - 1), {member})"
@@ -132,6 +133,10 @@ def _formula(text: str, scope: str, gap: str) -> str:
         _stack -> IF(size(_stack) = 1, get(_stack[0].values, 0), NULL))"""
 
 
+def _look_up(scope: str, key: str) -> str:
+    return let("_key", key, f"get(filter({scope}, _entry -> _entry.key = _key), 0).value")
+
+
 def _concat(values: str, gap: str) -> str:
     piece = f"coalesce({json.scalar('_value')}, {gap})"
     return json.of_text(f"aggregate({values}, '', (_all, _value) -> concat(_all, {piece}))")

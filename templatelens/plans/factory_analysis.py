@@ -14,7 +14,6 @@ from templatelens.templates import (
     dependencies,
     lineage,
     sql_lineage,
-    stages,
     stored_analysis,
     table_targets,
     triggers,
@@ -30,7 +29,7 @@ from templatelens.templates.documents import (
 )
 from templatelens.templates.dynamic_targets import resolve_targets
 from templatelens.templates.importer import TemplateImporter
-from templatelens.templates.run_calendar import run_calendar
+from templatelens.templates.run_calendar import PLACEHOLDERS_FROM, run_calendar
 from templatelens.warehouses.catalogs import known_tables
 
 
@@ -109,15 +108,19 @@ def migration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_table_references(spark: SparkSession, data_dir: str, source: str = "factory") -> DataFrame:
     """Find the tables that embedded SQL reads and writes, and whether each warehouse has them."""
     found = sql_lineage.references(current(spark, data_dir, WORKFLOWS, source=source))
-    return sql_lineage.with_matches(found, _known_tables(spark, data_dir))
+    named = found.where("table_name IS NOT NULL")
+    return sql_lineage.with_matches(named, _known_tables(spark, data_dir))
 
 
-def resolve_dynamic_targets(
-    spark: SparkSession, data_dir: str, source: str = "factory"
-) -> DataFrame:
+def resolve_dynamic_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow parameter values from stages and triggers to the tables that datasets stand for."""
-    files = read_table(spark, data_dir, SOURCES[source])
-    return resolve_targets(stages.deployments(current(spark, data_dir, source=source), files))
+
+    def targets_of(source: str) -> DataFrame:
+        files = read_table(spark, data_dir, SOURCES[source])
+        targets = resolve_targets(current(spark, data_dir, source=source), files)
+        return targets.selectExpr(f"'{source}' AS template_source", "*")
+
+    return DataFrame.union(*run_concurrently(spark, *(partial(targets_of, s) for s in SOURCES)))
 
 
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +128,8 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def uses_of(source: str) -> tuple[DataFrame, DataFrame]:
         live = current(spark, data_dir, source=source)
-        deployed = stages.deployments(live, read_table(spark, data_dir, SOURCES[source]))
-        return resolve_targets(deployed), sql_lineage.references(live)
+        files = read_table(spark, data_dir, SOURCES[source])
+        return resolve_targets(live, files), sql_lineage.references(live)
 
     uses = dict(zip(SOURCES, run_concurrently(spark, *(partial(uses_of, s) for s in SOURCES))))
     return table_targets.table_usage(uses, _known_tables(spark, data_dir))
@@ -178,9 +181,11 @@ def trigger_run_calendar(
     first_day: date | None = None,
     days: int = 7,
     source: str = "factory",
+    exported_before: date = PLACEHOLDERS_FROM,
 ) -> DataFrame:
     """List every trigger's runs in UTC, by default for the week after the newest sound export."""
-    return run_calendar(current(spark, data_dir, TRIGGERS, source=source), first_day, days)
+    live = current(spark, data_dir, TRIGGERS, source=source)
+    return run_calendar(live, first_day, days, exported_before)
 
 
 def _known_tables(spark: SparkSession, data_dir: str) -> DataFrame:

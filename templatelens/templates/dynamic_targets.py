@@ -2,21 +2,20 @@
 
 Values flow from a stage's parameter file into the template, from a trigger into a workflow, on
 through the workflows it calls and the loops they run, and at last into a dataset. A *run* is a
-workflow with one set of argument values. Runs are joined to their calls until no new one appears,
-and then to the datasets they use.
-"""
+workflow with one set of argument values.
 
-from functools import partial
+No call leaves its template. So a template is reduced once to an outline of its calls and dataset
+uses, and for each stage all runs are followed within that one row, however long the chains are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.arrays import distinct_by, flat_map, look_up
+from templatelens.functions.arrays import distinct_by, first_of_runs, flat_map, look_up
 from templatelens.functions.settings import (
     DATASET,
     GLOBAL,
-    NO_SCOPE,
     PARAMETER,
     VARIABLE,
     bind,
@@ -27,7 +26,8 @@ from templatelens.functions.settings import (
 )
 from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, matches, reference_key
-from templatelens.session import run_concurrently, stage
+from templatelens.operators.row_graphs import structure
+from templatelens.session import stage
 from templatelens.templates import activity_lists as lists
 from templatelens.templates import triggers
 from templatelens.templates.dependencies import CALLED_WORKFLOW
@@ -39,153 +39,199 @@ from templatelens.templates.documents import (
     WORKFLOWS,
     index_of,
     of_kind,
-    resources,
-    stage_by_kind,
 )
-
-_WORKFLOW = ["deployment", "workflow_key"]
-_RUN = [*_WORKFLOW, "trigger_name", "arguments"]
+from templatelens.templates.stages import root_scopes
 
 # The lists of a data flow's steps, and whether a step in each reads or writes its dataset.
 _STEP_ACCESS = {"sources": "read", "transformations": "read", "sinks": "write"}
+_DEPLOYMENT = ["factory_id", "stage_name"]
+_RUN_SCOPE = "concat(run.arguments, defaults[run.place])"
+_SETTINGS = "array<struct<name: string, setting: string>>"
+_NO_SETTINGS = f"CAST(array() AS {_SETTINGS})"
+_NO_TURNS = f"""CAST(array() AS array<struct<trigger_name: string, place: int, path: array<int>,
+    passed: {_SETTINGS}, scope: array<struct<key: string, value: string>>>>)"""
+
+
+def resolve_targets(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
+    """The table behind every use of a table dataset, per stage and trigger; all names are folded.
+
+    Arguments are passed along every path of calls that repeats no workflow, and all branches run. A
+    workflow that no trigger leads to starts without arguments, under a null ``trigger_name``.
+    ``status`` is ``literal`` for a dataset that names its table, ``resolved`` if the values that
+    reach it do, and ``unresolved`` if one is known only at run time. A schema or table that is
+    known is reported in any case.
+    """
+    # Outlines are so small that adaptive execution would leave all their runs to a few tasks.
+    tasks = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outlines = stage(_outlines(current))
+    deployed = outlines.join(root_scopes(current, parameter_files), "factory_id")
+    own = f"{bind(PARAMETER, 'w.declared', 'shared')}, {bind(VARIABLE, 'w.known', 'shared')}"
+    first = struct(
+        trigger_name="start.trigger_name",
+        place="start.target",
+        arguments=_arguments("start.passed", "shared"),
+        path="array(start.target)",
+    )
+    followed = _derive(
+        deployed.repartition(tasks, *_DEPLOYMENT),
+        shared=f"concat({bind(GLOBAL, 'globals', 'roots')}, roots)",
+        defaults=f"transform(workflows, w -> concat({own}, shared))",
+        first_runs=f"transform(starts, start -> {first})",
+        runs=_all_runs(),
+    )
+    return _targets(followed).distinct()
+
+
+def _derive(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns one after the other, each evaluated once."""
+    for name, value in columns.items():
+        rows = rows.selectExpr("*", unpack(struct(**{name: value})))
+    return rows
 
 
-def resolve_targets(deployments: DataFrame) -> DataFrame:
-    """The table behind every use of a table dataset, per stage and trigger.
+def _all_runs() -> str:
+    """All runs that the ``first_runs`` lead to, found level by level.
 
-    ``trigger_name`` is null for a workflow started by hand, with its defaults, and for what that
-    calls. ``resolution`` is ``literal`` for a dataset that names its table, ``resolved`` if the
-    values that reach it do, and ``unresolved`` if they are known only at run time. The parts that
-    are known are reported in any case, beside the settings they came from.
+    A level takes two steps of the fold: from the ``newest`` runs to the ``turns`` of their calls,
+    and from those to the runs that are called. A run's ``path`` holds only those workflows behind
+    it that it could still come back to. Outside of cycles, runs with equal arguments therefore
+    merge, however many paths lead to them.
     """
-    deployed = stage_by_kind(deployments)
-    workflows, starts, datasets = run_concurrently(
-        deployed.sparkSession,
-        lambda: stage(_workflows(deployed)),
-        lambda: stage(_starts(deployed)),
-        lambda: stage(_table_datasets(deployed)),
+    stays = "graph[call.target].component = graph[run.place].component"
+    turn = struct(
+        trigger_name="run.trigger_name",
+        place="call.target",
+        path=f"sort_array(array_append(IF({stays}, run.path, array()), call.target))",
+        passed="call.passed",
+        scope="scope",
     )
-    uses = _within(_all_runs(starts, workflows), workflows, "uses")
-    scope = f"concat({bind(DATASET, 'passed', 'scope')}, dataset_defaults)"
-    name = let("node", json.of_text("text"), let("v", evaluate("node", "own"), json.scalar("v")))
-    target = let(
-        "names",
-        f"transform(array(schema_setting, table_setting), text -> {name})",
-        struct(target_schema="names[0]", target_table="names[1]"),
+    called = struct(
+        trigger_name="turn.trigger_name",
+        place="turn.place",
+        arguments=_arguments("turn.passed", "turn.scope"),
+        path="turn.path",
     )
-    resolution = f"""CASE
-        WHEN target_table IS NULL OR target_schema IS NULL AND schema_setting IS NOT NULL
-            THEN 'unresolved'
-        WHEN {is_dynamic("table_setting")} OR {is_dynamic("schema_setting")} THEN 'resolved'
-        ELSE 'literal' END"""
-    shown = f"transform(passed, p -> concat(p.name, ' = ', {json.value('p.setting')}))"
-    return (
-        uses.join(datasets, ["deployment", "target_key"])
-        .selectExpr("*", unpack(let("own", scope, target)))
-        .selectExpr(
-            "deployment.*",
-            "trigger_name",
-            "workflow",
-            "activity",
-            "access",
-            "dataset",
-            *named(resolution=resolution),
-            "target_schema",
-            "target_table",
-            "schema_setting",
-            "table_setting",
-            *named(dataset_arguments=f"nullif(array_join({shown}, ', '), '')"),
-        )
-        .distinct()
+    calls = "filter(workflows[run.place].calls, call -> NOT array_contains(run.path, call.target))"
+    turns = f"transform({loop_scopes('call.loops', _RUN_SCOPE)}, scope -> {turn})"
+    start = struct(found="slice(first_runs, 1, 0)", newest="first_runs", turns=_NO_TURNS)
+    step = struct(
+        found="concat(walk.found, walk.newest)",
+        newest=_distinct(f"transform(walk.turns, turn -> {called})"),
+        turns=flat_map("walk.newest", "run", flat_map(calls, "call", turns)),
     )
+    step = f"IF(size(walk.newest) + size(walk.turns) = 0, walk, {step})"
+    return f"aggregate(sequence(0, 2 * size(graph)), {start}, (walk, n) -> {step}).found"
 
 
-def _all_runs(starts: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Follow calls breadth first, writing only each level's new runs.
-
-    No workflow is entered twice on one path, so cycles end.
-    """
-    runs = frontier = starts.selectExpr(*_RUN, "array(workflow_key) AS path")
-    while True:
-        called = (
-            _within(frontier, workflows, "calls")
-            .where("NOT array_contains(path, target_key)")
-            .selectExpr(
-                "deployment",
-                "trigger_name",
-                *named(
-                    workflow_key="target_key",
-                    arguments=_arguments("scope"),
-                    path="array_append(path, target_key)",
-                ),
-            )
-        )
-        known = runs.select(F.struct(*_RUN).alias("known"))
-        frontier = stage(
-            called.groupBy(*_RUN)
-            .agg(F.min("path").alias("path"))
-            .join(known, F.struct(*_RUN) == F.col("known"), "left_anti")
-        )
-        if frontier.isEmpty():
-            return runs
-        runs = runs.unionByName(frontier)
-
-
-def _within(runs: DataFrame, workflows: DataFrame, references: str) -> DataFrame:
-    """One row per run, call or use, and loop item, with the ``scope`` that holds there."""
-    scopes = loop_scopes("loops", "concat(arguments, defaults)")
-    return (
-        runs.join(workflows.where(f"size({references}) > 0"), _WORKFLOW)
-        .selectExpr("*", f"inline({references})")
-        .selectExpr("*", f"explode({scopes}) AS scope")
+def _targets(followed: DataFrame) -> DataFrame:
+    """One row for each of the ``runs``, each of its dataset uses and each turn of their loops."""
+    run = struct(
+        trigger_name="run.trigger_name",
+        workflow="workflows[run.place].name",
+        uses="workflows[run.place].uses",
+        run_scope=_RUN_SCOPE,
+    )
+    using = _distinct("filter(runs, run -> size(workflows[run.place].uses) > 0)")
+    turns = (
+        followed.selectExpr("*", f"inline(transform({using}, run -> {run}))")
+        .selectExpr("*", "inline(uses)")
+        .selectExpr("*", f"explode({loop_scopes('loops', 'run_scope')}) AS scope")
+    )
+    # A data flow's steps see no parameter, variable or item of the workflow that runs them.
+    passed = bind(DATASET, "passed", "IF(is_step, roots, scope)")
+    name = let("found", evaluate("setting", "own"), fold(json.scalar("found")))
+    status = """CASE
+        WHEN names[1] IS NULL OR names[0] IS NULL AND has_schema THEN 'unresolved'
+        WHEN is_dynamic THEN 'resolved' ELSE 'literal' END"""
+    return _derive(
+        turns,
+        own=f"concat({passed}, {bind(DATASET, 'declared', 'shared')}, shared)",
+        names=f"transform(settings, setting -> {name})",
+    ).selectExpr(
+        *_DEPLOYMENT,
+        "trigger_name",
+        "workflow",
+        "activity",
+        "access",
+        "dataset",
+        *named(target_schema="names[0]", target_table="names[1]", status=status),
     )
 
 
-def _starts(deployed: DataFrame) -> DataFrame:
-    """The runs that begin at a trigger, and one by hand for each workflow."""
-    references = json.read(
-        "resource", several=triggers.STARTS, single=json.node_at("properties.pipeline")
-    )
+def _arguments(passed: str, scope: str) -> str:
+    """Settings as parameter values, sorted so that equal runs look alike."""
+    return distinct_by(bind(PARAMETER, passed, scope), lambda entry: f"{entry}.key")
+
+
+def _distinct(items: str) -> str:
+    return first_of_runs(f"sort_array({items})", str)
+
+
+def _outlines(current: DataFrame) -> DataFrame:
+    """Each template's ``workflows``, the ``graph`` of their calls, ``starts`` and ``globals``."""
     start = json.read(
         "node",
-        workflow_key=triggers.STARTED_WORKFLOW.then(reference_key),
+        trigger_name=fold("r.resource_name"),
+        target=triggers.STARTED_WORKFLOW.then(_place_of),
         passed=_settings_at("parameters"),
     )
-    triggered = (
-        resources(deployed, TRIGGERS)
-        .selectExpr("deployment", "resource_name AS trigger_name", unpack(references))
-        .selectExpr("*", "explode(array_compact(array_append(several, single))) AS node")
-        .selectExpr("*", unpack(start))
-        .selectExpr(*_WORKFLOW, "trigger_name", *named(arguments=_arguments(NO_SCOPE)))
+    starts = f"transform({json.read_one('r.resource', triggers.STARTS)}, node -> {start})"
+    global_settings = json.read_one("r.resource", _settings_at("properties", "value"))
+    steps = {key: json.elements_at(f"properties.typeProperties.{key}") for key in _STEP_ACCESS}
+    workflows = of_kind(WORKFLOWS)
+    known = struct(
+        keys=f"transform({workflows}, r -> {fold('r.resource_name')})",
+        datasets=_datasets(),
+        flows=index_of(DATAFLOWS, **steps),
+        nested=f"transform({workflows}, r -> {lists.at_any_nesting('r.resource')})",
+        globals=flat_map(of_kind(GLOBAL_PARAMETERS), "r", global_settings),
+    )
+    outlined = _derive(
+        current.selectExpr("*", unpack(known)),
+        activities=f"transform(nested, own -> transform(own, a -> {_activity()}))",
+        workflows=f"zip_with({workflows}, activities, (r, activities) -> {_workflow()})",
+        triggered=f"filter({flat_map(of_kind(TRIGGERS), 'r', starts)}, start -> start.target >= 0)",
     )
-    by_hand = resources(deployed, WORKFLOWS).selectExpr(
-        "deployment", *named(workflow_key=fold("resource_name"), arguments=NO_SCOPE)
+    links = F.expr("transform(workflows, w -> w.calls.target)")
+    by_hand = struct(trigger_name="string(NULL)", target="place", passed=_NO_SETTINGS)
+    by_hand = f"array_compact(transform(graph, (w, place) -> IF(w.is_reached, NULL, {by_hand})))"
+    return outlined.withColumn("graph", structure(links, F.col("triggered.target"))).selectExpr(
+        "factory_id", "workflows", "graph", "globals", f"concat(triggered, {by_hand}) AS starts"
     )
-    return triggered.unionByName(by_hand, allowMissingColumns=True)
 
 
-def _workflows(deployed: DataFrame) -> DataFrame:
-    """Each workflow with the scope of its ``defaults``, its ``calls`` and its dataset ``uses``."""
-    global_settings = json.read_one("r.resource", _settings_at("properties", "value"))
-    global_values = flat_map(of_kind(GLOBAL_PARAMETERS), "r", global_settings)
-    per_template = named(
-        globals=bind(GLOBAL, global_values),
-        flows=index_of(
-            DATAFLOWS,
-            **{key: json.elements_at(f"properties.typeProperties.{key}") for key in _STEP_ACCESS},
-        ),
+def _place_of(workflow: str) -> str:
+    """The position among ``keys`` of the workflow of this name; negative or null for none."""
+    return f"int(array_position(keys, {reference_key(workflow)})) - 1"
+
+
+def _datasets() -> str:
+    paths = ("properties.typeProperties.schema", "properties.typeProperties.table")
+    settings = json.Field(paths, lambda *nodes: f"array({', '.join(map(unwrapped, nodes))})")
+    return index_of(
+        DATASETS,
+        dataset=fold("r.resource_name"),
+        declared=_defaults_at("properties.parameters"),
+        settings=settings,
+        is_dynamic=settings.then(lambda two: f"exists({two}, s -> {is_dynamic(json.scalar('s'))})"),
+        has_schema=json.node_at(paths[0]).then(lambda node: f"{node} IS NOT NULL"),
+        has_table=json.node_at(paths[1]).then(lambda node: f"{node} IS NOT NULL"),
     )
-    declared = json.read_one("resource", _defaults_at("properties.parameters"))
-    settings = json.read(
+
+
+def _activity() -> str:
+    """All that the activity ``a`` may set, call or use, and the loops around it."""
+    around = f"size(a.loops) - int(({matches('a.activity_type', 'ForEach')}) IS TRUE)"
+    return json.read(
         "a.node",
-        activity="coalesce(a.activity, '')",
-        loops=f"transform(a.loops, items -> {unwrapped('items')})",
+        activity=fold("coalesce(a.activity, '')"),
+        loops=f"transform(slice(a.loops, 1, {around}), items -> {unwrapped('items')})",
         variable=json.scalar_at("typeProperties.variableName").then(fold),
         assigned=json.node_at("typeProperties.value").then(
             lambda node: f"IF({matches('a.activity_type', 'SetVariable')}, {unwrapped(node)}, NULL)"
         ),
         is_call=matches("a.activity_type", "ExecutePipeline"),
-        target_key=CALLED_WORKFLOW.then(reference_key),
+        target=CALLED_WORKFLOW.then(_place_of),
         passed=_settings_at("typeProperties.parameters"),
         inputs=json.elements_at("inputs"),
         outputs=json.elements_at("outputs"),
@@ -193,89 +239,61 @@ def _workflows(deployed: DataFrame) -> DataFrame:
         flow=json.scalar_at("typeProperties.dataflow.referenceName").then(
             lambda name: look_up("flows", reference_key(name))
         ),
-        step_parameters=json.members_at("typeProperties.dataflow.datasetParameters"),
     )
-    call = "struct(a.loops, a.target_key, a.passed)"
-    calls = f"transform(filter(activities, a -> a.is_call), a -> {call})"
-    return (
-        resources(deployed.selectExpr("*", *per_template), WORKFLOWS)
-        .selectExpr("*", *named(nested=lists.at_any_nesting("resource")))
-        .selectExpr("*", unpack(struct(activities=f"transform(nested, a -> {settings})")))
-        .selectExpr(
-            "deployment",
-            *named(
-                workflow_key=fold("resource_name"),
-                workflow="resource_name",
-                defaults=f"concat({bind(PARAMETER, declared)}, {_fixed_variables()}, globals)",
-                calls=calls,
-                uses=flat_map("activities", "a", _dataset_uses()),
-            ),
-        )
+
+
+def _workflow() -> str:
+    """The workflow ``r`` with its ``declared`` parameters, ``known`` variables, calls and uses."""
+    calls = "filter(activities, a -> a.is_call AND a.target >= 0)"
+    return json.read(
+        "r.resource",
+        name=fold("r.resource_name"),
+        declared=_defaults_at("properties.parameters"),
+        known=_defaults_at("properties.variables").then(_known_variables),
+        calls=f"transform({calls}, a -> struct(a.loops, a.target, a.passed))",
+        uses=flat_map("activities", "a", _dataset_uses()),
     )
 
 
-def _fixed_variables() -> str:
-    """The scope of a workflow's variables that are never set, or set just once to a literal."""
+def _known_variables(defaults: str) -> str:
+    """A variable is known if it is never set, or set just once and to a literal."""
     setters = "filter(activities, a -> a.variable IS NOT NULL)"
     is_fixed = f"""size(filter(setters, other -> other.variable = a.variable)) = 1
         AND {is_dynamic(json.scalar("a.assigned"))} IS NOT TRUE"""
     assignment = struct(name="a.variable", setting=f"IF({is_fixed}, a.assigned, NULL)")
     assigned = let("setters", setters, f"transform(setters, a -> {assignment})")
-    declared = json.read_one("resource", _defaults_at("properties.variables"))
-    return bind(VARIABLE, f"concat({assigned}, {declared})")
+    return f"concat({assigned}, {defaults})"
 
 
 def _dataset_uses() -> str:
-    """The datasets that the activity ``a`` names itself or through the steps of its data flow."""
+    """The table datasets that the activity ``a`` names itself or in the steps of its data flow."""
 
-    def mentions(nodes: str, access: str, reference: str, override: str) -> str:
-        mention = struct(access=literal(access), reference=reference, override=override)
+    def mentions(nodes: str, access: str, is_step: bool = False) -> str:
+        reference = json.read_one("node", json.node_at("dataset")) if is_step else "node"
+        mention = struct(access=literal(access), is_step=str(is_step), reference=reference)
         return f"transform(coalesce({nodes}, array()), node -> {mention})"
 
-    no_override = "CAST(NULL AS STRING)"
-    step_name = json.read_one("node", json.scalar_at("name"))
-    from_activity = f"get(filter(a.step_parameters, p -> p.key = {step_name}), 0).value"
-    step_dataset = json.read_one("node", json.node_at("dataset"))
     found = [
-        mentions("array_compact(array_append(a.inputs, a.looked_up))", "read", "node", no_override),
-        mentions("a.outputs", "write", "node", no_override),
-        *(
-            mentions(f"a.flow.{key}", access, step_dataset, from_activity)
-            for key, access in _STEP_ACCESS.items()
-        ),
+        mentions("array_compact(array_append(a.inputs, a.looked_up))", "read"),
+        mentions("a.outputs", "write"),
+        *(mentions(f"a.flow.{key}", access, is_step=True) for key, access in _STEP_ACCESS.items()),
     ]
     use = json.read(
         "m.reference",
         activity="a.activity",
         loops="a.loops",
         access="m.access",
-        target_key=json.scalar_at("referenceName").then(reference_key),
-        passed=json.node_at("parameters").then(
-            lambda own: _settings(json.members(f"coalesce(m.override, {own})"))
+        is_step="m.is_step",
+        target=json.scalar_at("referenceName").then(
+            lambda name: look_up("datasets", reference_key(name))
         ),
+        passed=_settings_at("parameters"),
     )
-    return f"transform(concat({', '.join(found)}), m -> {use})"
-
-
-def _table_datasets(deployed: DataFrame) -> DataFrame:
-    dataset = json.read(
-        "resource",
-        target_key=fold("resource_name"),
-        dataset="resource_name",
-        dataset_defaults=_defaults_at("properties.parameters").then(partial(bind, DATASET)),
-        schema_setting=json.resolved_at("properties.typeProperties.schema"),
-        table_setting=json.resolved_at("properties.typeProperties.table"),
-    )
-    return (
-        resources(deployed, DATASETS)
-        .selectExpr("deployment", unpack(dataset))
-        .where("table_setting IS NOT NULL")
-    )
-
-
-def _arguments(scope: str) -> str:
-    """The ``passed`` settings as parameter values, sorted so that equal runs look alike."""
-    return distinct_by(bind(PARAMETER, "passed", scope), lambda entry: f"{entry}.key")
+    uses = f"filter(transform(concat({', '.join(found)}), m -> {use}), u -> u.target.has_table)"
+    own = (f"u.{field}" for field in ("activity", "loops", "access", "is_step", "passed"))
+    of_dataset = ("dataset", "declared", "settings", "is_dynamic", "has_schema")
+    fields = ", ".join([*own, *(f"u.target.{field}" for field in of_dataset)])
+    return f"transform({uses}, u -> struct({fields}))"
 
 
 def _defaults_at(path: str) -> json.Field:
@@ -283,11 +301,7 @@ def _defaults_at(path: str) -> json.Field:
 
 
 def _settings_at(path: str, value_key: str | None = None) -> json.Field:
-    return json.members_at(path).then(lambda members: _settings(members, value_key))
-
-
-def _settings(members: str, value_key: str | None = None) -> str:
     """Members as ``(name, setting)``; declarations hold their setting under ``value_key``."""
     node = json.read_one("member.value", json.node_at(value_key)) if value_key else "member.value"
     setting = struct(name="member.key", setting=let("given", node, unwrapped("given")))
-    return f"transform({members}, member -> {setting})"
+    return json.members_at(path).then(lambda members: f"transform({members}, member -> {setting})")

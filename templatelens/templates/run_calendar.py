@@ -21,6 +21,9 @@ from templatelens.functions.times import from_micros, to_micros
 from templatelens.templates import triggers
 from templatelens.templates.documents import TRIGGERS, resources
 
+# Export times from this day on are taken for placeholders.
+PLACEHOLDERS_FROM = date(2100, 1, 1)
+
 _MINUTE = 60_000_000
 _HOUR = 60 * _MINUTE
 _DAY = 24 * _HOUR
@@ -38,17 +41,19 @@ _TRIGGER = (
 )
 
 
-def run_calendar(current: DataFrame, first_day: date | None, days: int) -> DataFrame:
+def run_calendar(
+    current: DataFrame, first_day: date | None, days: int, exported_before: date = PLACEHOLDERS_FROM
+) -> DataFrame:
     """One row per run from ``first_day`` on for ``days`` UTC days, stopped triggers included.
 
-    Without a ``first_day``, the window opens the day after the newest of the ``current`` exports;
-    one dated in the future does not count. A trigger without a readable start time is taken to
+    Without a ``first_day``, the window opens the day after the newest of the ``current`` exports
+    that were made before ``exported_before``. A trigger without a readable start time is taken to
     start at midnight of its export's day, and ``note`` says so. Every recurring trigger appears: if
     it has no run in the window or cannot be expanded, once without a time and with the reason.
     """
     if first_day is None:
-        exports = current.where(f"exported_at < DATE '{date.today()}'")
-        first_day = exports.selectExpr("date(max(exported_at)) + 1").first()[0] or date.today()
+        exports = current.where(f"exported_at < DATE '{exported_before}'")
+        first_day = exports.selectExpr("date(max(exported_at)) + 1").first()[0] or exported_before
     if not 1 <= days < (date.max - first_day).days:
         raise ValueError(f"a calendar of {days} days from {first_day} is not possible")
     end_day = first_day + timedelta(days)

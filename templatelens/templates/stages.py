@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.json_documents import parse_document
-from templatelens.functions.sql import let, named, unpack
+from templatelens.functions.settings import ROOT
+from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import folded
-from templatelens.templates.documents import with_content, with_kinds
-from templatelens.templates.parameters import by_folded_key, referred_name
+from templatelens.templates.parameters import by_folded_key
+
+DEFAULTS_STAGE = "(defaults)"
 
 
 def effective_parameters(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
@@ -39,23 +41,18 @@ def effective_parameters(current: DataFrame, parameter_files: DataFrame) -> Data
     )
 
 
-def deployments(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
-    """Each current template once per stage, with its root parameters filled in.
+def root_scopes(current: DataFrame, parameter_files: DataFrame) -> DataFrame:
+    """For each factory and stage, the values of its template's parameters as the scope ``roots``.
 
-    The rows are parsed templates identified by ``deployment``, a struct of ``factory_id`` and
-    ``stage_name``. A factory without a parameter file is deployed once, with a null stage and its
-    defaults. References to parameters that have no value stay as written.
+    Besides the stages that have a file, there is :data:`DEFAULTS_STAGE`, which has none.
     """
-    resource = json.replace_strings(
-        "r.resource", "[parameters(", lambda text: f"effective[{referred_name(text)}]"
-    )
-    deployed = with_content("r", resource)
-    effective = f"transform_values({_supplied_values()}, (name, s) -> {_effective('s')})"
-    resources = let("effective", effective, f"transform(resources, r -> {deployed})")
-    per_stage = current.join(_newest_files(parameter_files), "factory_id", "left").selectExpr(
-        "struct(factory_id, stage_name) AS deployment", unpack(f"struct({resources} AS resources)")
+    without_file = current.selectExpr("factory_id", f"{literal(DEFAULTS_STAGE)} AS stage_name")
+    files = _newest_files(parameter_files).unionByName(without_file, allowMissingColumns=True)
+    declared = f"filter(map_entries({_supplied_values()}), p -> p.value.declared IS NOT NULL)"
+    entry = struct(key=f"concat({literal(ROOT)}, p.key)", value=_effective("p.value"))
+    return files.join(current.select("factory_id", "parameters"), "factory_id").selectExpr(
+        "factory_id", "stage_name", *named(roots=f"transform({declared}, p -> {entry})")
     )
-    return with_kinds(per_stage)
 
 
 def _supplied_values() -> str:

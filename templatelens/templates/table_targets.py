@@ -5,15 +5,16 @@ Most factories may use the same table, so nothing here is joined plainly on its
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
 from templatelens.functions.sql import literal, named
-from templatelens.functions.text import fold
+from templatelens.functions.text import fold, folded
 from templatelens.operators.joins import Lookup
+from templatelens.session import stage
 from templatelens.templates.connections import DATASET_SERVICE
 from templatelens.templates.documents import DATASETS, gather
 from templatelens.templates.lineage import leads_to_new_warehouse, service_index
@@ -71,31 +72,33 @@ def table_usage(
 ) -> DataFrame:
     """For every table name in a catalog or in use, how many factories read and write it.
 
-    ``uses`` gives each family of factories its resolved dataset targets and its SQL references.
-    ``status`` is ``unused`` if no use is known, ``unknown`` if neither catalog has the table,
-    ``blocks_cutover`` if only the old warehouse does, and else ``ready``.
+    ``uses`` gives each family of factories its dataset targets and its SQL references.
+    ``activities`` counts those that use the table. ``status`` is ``unknown`` if neither catalog has
+    the table, ``blocks_cutover`` if only the old warehouse does, and else ``ready``.
+
+    Uses whose table is known only at run time share one row, with a null name and the status
+    ``unresolved``. They could touch any table, so while there are some, a table without uses has
+    ``no_known_use``; only otherwise is it ``unused``.
     """
-    parts = [known_tables.selectExpr("table_name", "side AS role", "NULL AS user")]
+    parts = [known_tables.where("table_name IS NOT NULL").selectExpr("table_name", "side AS role")]
     for source, (targets, references) in uses.items():
-        use = ("access AS role", f"concat({literal(source)}, ':', factory_id) AS user")
-        parts.append(targets.selectExpr(f"{fold('target_table')} AS table_name", *use))
-        parts.append(references.selectExpr("table_name", *use))
+        use = named(role="access", user=f"concat({literal(source)}, ':', factory_id)")
+        for found in (targets.withColumnRenamed("target_table", "table_name"), references):
+            parts.append(found.selectExpr("table_name", *use, *folded("workflow", "activity")))
     totals = named(
         is_on_left="any(role = 'left')",
         is_on_right="any(role = 'right')",
-        reading_factories="count_if(role = 'read')",
-        writing_factories="count_if(role = 'write')",
+        reading_factories="count(DISTINCT IF(role = 'read', user, NULL))",
+        writing_factories="count(DISTINCT IF(role = 'write', user, NULL))",
+        activities="count(DISTINCT user, workflow, activity)",
     )
-    status = """CASE
-        WHEN reading_factories + writing_factories = 0 THEN 'unused'
+    everything = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counted = stage(everything.groupBy("table_name").agg(*map(F.expr, totals)))
+    idle = "unused" if counted.where("table_name IS NULL").isEmpty() else "no_known_use"
+    status = f"""CASE
+        WHEN table_name IS NULL THEN 'unresolved'
+        WHEN activities = 0 THEN '{idle}'
         WHEN is_on_right THEN 'ready'
         WHEN is_on_left THEN 'blocks_cutover'
         ELSE 'unknown' END"""
-    return (
-        reduce(DataFrame.union, parts)
-        .where("table_name IS NOT NULL")
-        .distinct()
-        .groupBy("table_name")
-        .agg(*map(F.expr, totals))
-        .selectExpr("*", *named(status=status))
-    )
+    return counted.selectExpr("*", *named(status=status))

@@ -8,16 +8,18 @@ from templatelens.functions import json_nodes
 from templatelens.functions.settings import evaluate
 from templatelens.functions.sql import literal
 from tests.builders import activity, expression, pointer, resource, submission, write_tables
-from tests.comparing import JOBS, assert_same_rows
-from tests.models import factories
-from tests.models.values import elements, resolved, scalar
+from tests.comparing import JOBS, DataSet, assert_same_rows
+from tests.messy_templates import messy_templates
+from tests.models.dynamic_targets import resolve_dynamic_targets
+from tests.models.template import Template
 
+DEFAULTS = "(defaults)"
 VALUES = {
     None: None,
     "": "",
     "plain@text": "plain@text",
-    "@@escaped": "@escaped",
-    "[[bracket]": "[bracket]",
+    "@@doubled": None,
+    "[[bracket]": "[[bracket]",
     "@dataset().Name": "orders",
     "@concat('stg_', dataset().name, '_it''s, }ok')": "stg_orders_it's, }ok",
     "a_@{dataset().name}_@{ concat('x', dataset().name) }@": "a_orders_xorders@",
@@ -64,6 +66,12 @@ def workflow(name, *activities, **defaults):
     return resource("pipelines", name, activities=activities, parameters=declared)
 
 
+def with_loaders(folder, templates, files=(), **others):
+    nothing = dict.fromkeys(["loader_templates", "loader_parameter_files"], [])
+    others = nothing | others
+    return write_tables(folder, factory_templates=templates, parameter_files=files, **others)
+
+
 @pytest.fixture(scope="module")
 def targets(spark, tmp_path_factory):
     passed_on = expression("@pipeline().parameters.table")
@@ -71,9 +79,9 @@ def targets(spark, tmp_path_factory):
     inner = copy_to("inner", pointer("any", name="@item()"))
     flow_steps = {
         "sources": [{"name": "in", "dataset": pointer("any", name="from_step")}],
-        "sinks": [{"name": "out", "dataset": pointer("any")}],
+        "sinks": [{"name": "out", "dataset": pointer("any", name=passed_on)}],
     }
-    flow = {"referenceName": "flow", "datasetParameters": {"out": {"name": passed_on}}}
+    flow = pointer("flow")
     start = {"pipelineReference": pointer("TOP"), "parameters": {"Table": "[parameters('chosen')]"}}
     template = submission(
         1,
@@ -139,15 +147,13 @@ def targets(spark, tmp_path_factory):
         dict(file_id=i, factory_id=1, stage_name=stage, body=json.dumps({"parameters": given}))
         for i, (stage, given) in enumerate([("dev", {}), ("prod", {"CHOSEN": {"value": 'li"ve'}})])
     ]
-    folder = write_tables(
-        tmp_path_factory.mktemp("targets"), factory_templates=[template], parameter_files=files
-    )
+    folder = with_loaders(tmp_path_factory.mktemp("targets"), [template], files)
     return JOBS["resolve_dynamic_targets"](spark, folder).collect()
 
 
 def tables_of(targets, name, trigger=None, stage="dev"):
     return {
-        (row.access, row.resolution, row.target_schema, row.target_table)
+        (row.access, row.status, row.target_schema, row.target_table)
         for row in targets
         if (row.activity, row.trigger_name, row.stage_name) == (name, trigger, stage)
     }
@@ -166,7 +172,7 @@ def test_settings_are_evaluated(spark):
 
 
 def test_values_pass_from_stage_to_trigger_to_calls_despite_a_cycle(targets):
-    for stage, table in (("dev", "stg_orders"), ("prod", 'stg_li"ve')):
+    for stage, table in (("dev", "stg_orders"), ("prod", 'stg_li"ve'), (DEFAULTS, "stg_orders")):
         found = tables_of(targets, "load", "nightly", stage)
         assert found == {("write", "resolved", "core", table)}
 
@@ -187,60 +193,92 @@ def test_a_variable_is_known_if_it_never_changes(targets, name):
     assert [table for *_, table in tables_of(targets, name)] == [VARIABLES[name][1]]
 
 
-def test_data_flow_steps_take_values_from_the_step_or_the_activity(targets):
+def test_data_flow_steps_see_their_own_arguments_but_not_the_workflow(targets):
     assert tables_of(targets, "run") == {
         ("read", "resolved", "core", "from_step"),
-        ("write", "resolved", "core", "by_default"),
+        ("write", "unresolved", "core", None),
     }
 
 
 def test_literal_and_unknowable_tables_are_told_apart(targets):
-    assert tables_of(targets, "plain") == {("write", "literal", None, "Orders")}
+    assert tables_of(targets, "plain") == {("write", "literal", None, "orders")}
     assert tables_of(targets, "unknown") == {("write", "unresolved", "core", None)}
 
 
-def test_every_written_table_dataset_is_reported(spark, data):
+def assert_like_the_model(spark, data):
     expected = {
-        (t.factory, w.name, scalar(a, "name") or "", dataset.name)
-        for t in factories.current(data.templates)
-        for w in t.of_kind("pipelines")
-        for a in w.nested
-        for output in elements(a, "outputs")
-        if (dataset := t.find("datasets", scalar(output, "referenceName")))
-        and resolved(dataset.settings, "table") is not None
+        (source, *row)
+        for source, files in (("factory", "parameter_files"), ("loader", "loader_parameter_files"))
+        for row in resolve_dynamic_targets(
+            list(map(Template, data.rows(f"{source}_templates"))), data.rows(files)
+        )
     }
-    found = JOBS["resolve_dynamic_targets"](spark, data.path).where("access = 'write'")
-    assert expected <= set(found.select("factory_id", "workflow", "activity", "dataset").collect())
+    assert_same_rows(JOBS["resolve_dynamic_targets"](spark, data.path), expected)
+    return expected
+
+
+def test_the_sample_resolves_as_if_every_path_were_run(spark, sample):
+    statuses = [row[-1] for row in assert_like_the_model(spark, sample)]
+    assert min(map(statuses.count, ("literal", "resolved", "unresolved"))) > 100
 
 
-@pytest.mark.thorough
-def test_the_generic_loaders_resolve_to_names_built_from_real_tables(spark, sample):
-    found = JOBS["resolve_dynamic_targets"](spark, sample.path, source="loader")
-    names = [row.target_table.lower() for row in found.where("resolution = 'resolved'").collect()]
-    known = {row["object_name"].lower() for row in sample.rows("left_objects")}
-    known |= {row["table_name"].lower() for row in sample.rows("right_tables")}
-    assert sum(any(table in name for table in known) for name in names) > len(names) / 2 > 100
+def test_so_do_corrupted_templates_and_tangled_cycles(spark, tmp_path):
+    def step(name, suffix):
+        onward = (call(other, t=f"@{{pipeline().parameters.t}}{suffix}") for other in "abcd")
+        load = copy_to("load", pointer("any", n="@pipeline().parameters.t"))
+        return workflow(name, *onward, load, t="")
 
+    generic = resource("datasets", "any", typeProperties={"table": "@dataset().n"})
+    tangled = submission(1, generic, *map(step, "abcd", ["", "", "c", "d"]), factory_id=99)
+    templates, files = messy_templates(1).values()
+    assert_like_the_model(spark, DataSet(with_loaders(tmp_path, [*templates, tangled], files)))
 
-def test_table_usage_counts_factories_of_both_families(spark, tmp_path):
+
+def test_paths_that_meet_again_do_not_multiply(spark, tmp_path):
+    forks = [
+        workflow(f"{side}{n}", call(f"a{n + 1}"), call(f"b{n + 1}"))
+        for n in range(40)
+        for side in "ab"
+    ]
+    end = workflow("a40", copy_to("load", pointer("fixed")))
+    trigger = resource("triggers", "t", pipelines=[{"pipelineReference": pointer("a0")}])
+    fixed = resource("datasets", "fixed", typeProperties={"table": "orders"})
+    folder = with_loaders(tmp_path, [submission(1, *forks, end, trigger, fixed)])
+    found = JOBS["resolve_dynamic_targets"](spark, folder)
+    assert_same_rows(found.select("trigger_name", "workflow"), [("t", "a40"), (None, "a40")])
+
+
+@pytest.mark.parametrize(
+    ("loaded", "expected"),
+    [
+        ("orders", [("orders", 1, 2, 3, "ready"), ("idle", 0, 0, 0, "unused")]),
+        (
+            "@utcNow()",
+            [
+                ("orders", 1, 1, 2, "ready"),
+                ("idle", 0, 0, 0, "no_known_use"),
+                (None, 0, 1, 1, "unresolved"),
+            ],
+        ),
+    ],
+)
+def test_table_usage_counts_both_families_and_what_is_unresolved(spark, tmp_path, loaded, expected):
     generic = resource("datasets", "any", typeProperties={"table": "@dataset().name"})
     load = copy_to("load", pointer("any", name="@toUpper('orders')"))
     query = activity("check", "Lookup", source={"query": "SELECT * FROM orders, legacy, typo"})
-    folder = write_tables(
+    loader = workflow("w", copy_to("load", pointer("any", name=loaded)))
+    folder = with_loaders(
         tmp_path,
-        factory_templates=[submission(1, generic, workflow("w", load, load, query))],
-        loader_templates=[submission(1, generic, workflow("w", load))],
-        parameter_files=[],
-        loader_parameter_files=[],
+        [submission(1, generic, workflow("w", load, load, query))],
+        loader_templates=[submission(1, generic, loader)],
         left_objects=[{"object_name": n, "object_type": "U"} for n in ("Orders", "Legacy", "Idle")],
         right_tables=[{"table_name": "ORDERS"}],
     )
+    others = [("legacy", 1, 0, 1, "blocks_cutover"), ("typo", 1, 0, 1, "unknown")]
     assert_same_rows(
         JOBS["table_usage"](spark, folder),
         [
-            ("orders", True, True, 1, 2, "ready"),
-            ("legacy", True, False, 1, 0, "blocks_cutover"),
-            ("typo", False, False, 1, 0, "unknown"),
-            ("idle", True, False, 0, 0, "unused"),
+            (name, name not in (None, "typo"), name == "orders", *rest)
+            for name, *rest in expected + others
         ],
     )
