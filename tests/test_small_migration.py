@@ -119,6 +119,13 @@ ANSWERS = {
         (*LOAD, JAN[3], *LEFT_ONLY, 1, None, 1),
         (*LOAD, None, *RIGHT_ONLY, None, 1, 1),
     ],
+    "reconcile_by_timestamp": [
+        (*LOAD, TEN, *BOTH, 1, 1, 0),
+        (*LOAD, SECOND, *LEFT_ONLY, 1, None, 1),
+        (*LOAD, THIRD, *LEFT_ONLY, 1, None, 1),
+        (*LOAD, None, *RIGHT_ONLY, None, 1, 1),
+    ],
+    "unmigrated_tables object_name row_count": [("Report", None), ("Legacy", 0)],
     "reconcile_all_date_columns": [
         (*LOAD, True, 3, 2, 4, 3, 3, 4, 3, 3, JAN[2], JAN[3], "days_differ"),
         (*SHIP, False, 1, 1, 1, 0, 0, 2, 2, 2, None, None, "times_differ"),
