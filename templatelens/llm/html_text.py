@@ -1,9 +1,13 @@
 """Extract the article of a web page by composite text density.
 
 This follows Sun, Song and Liao, "DOM based content extraction via text density" (2011). A node's
-density is its characters per tag, discounted by its share of links. The node whose children's
-densities have the greatest sum is the core of the content, and the least density on its path to the
-body is the threshold that any further content must reach. Each page is handled where it is read.
+density is its characters per tag, discounted by its share of links. It is measured on the whole
+visible page. The node whose children's densities have the greatest sum is the *core*, and widened
+to take in its headline it is the *story*, which is kept whole but for its menus and furniture. What
+lies outside must reach a threshold from the densities on the story's path to the body.
+
+Markup can declare furniture, as ``nav`` and ``footer`` do. A word in a class or id only raises a
+suspicion, which never outweighs the core or dense prose. Each page is handled where it is read.
 """
 
 import math
@@ -11,8 +15,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,12 +37,13 @@ _UNREAD = set(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-# HTML elements that hold one paragraph or heading.
-_PROSE = set("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+# HTML elements that hold one paragraph, and one heading.
+_PARAGRAPHS = {"blockquote", "p", "pre"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag ends without an end tag.
 _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
-# Elements, and words in a class, id or role, that declare something to be no part of an article.
+# Elements, and words in a class, id or role, that name something other than an article.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
@@ -58,14 +64,22 @@ _RAW_TEXT_ENDS = {
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Class names that describe an element's surroundings or its topic rather than the element.
 _MODIFIER_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
+_COMMENTS = re.compile("comment(?!a)")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Text outside the story must reach this share of the least density on the path between the two.
+_THRESHOLD_SHARE = 0.5
+# One bare block of text is the article, wherever the headline is, if it is this much denser.
+_DOMINANCE = 25
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Every row's ``page_id``, ``url`` and the :func:`main_text` of its ``html`` as ``text``.
 
-    Null counts as an empty page. Rows with null or repeated ids or URLs are kept as they are.
+    Null counts as an empty page, and pages of any length are read whole. Of equally dense subtrees
+    the innermost and last counts. Rows with null or repeated ids or URLs are kept as they are, and
+    an empty table gives an empty result.
     """
 
     @F.arrow_udf("string")
@@ -82,42 +96,57 @@ def main_text(html: str) -> str:
     Character references are decoded, and white space within a block becomes one space. Markup may
     be broken, and of any length or depth.
     """
-    nodes = _pruned(_TreeBuilder().parse(html))
-    _measure(nodes)
-    for node in _content(nodes[0]):
-        node.is_content = True
-    for node in nodes[1:]:
-        node.is_content |= node.parent.is_content and not node.is_menu
+    nodes = measure(html)
+    _select(nodes)
     return "\n\n".join(node.text for node in nodes if node.is_content and node.text)
 
 
-@dataclass(eq=False)
-class _Node:
+class _Mark(IntEnum):
+    """How surely an element's markup says that it is furniture."""
+
+    NONE = 0
+    # By a part of a name, as in ``sidebar-right`` or ``related-work``.
+    HINTED = 1
+    # By a whole name, as in ``ad`` or ``cookie-banner``.
+    NAMED = 2
+    # By its tag, or as readers' comments, the only furniture that is as dense as an article.
+    DECLARED = 3
+
+
+@dataclass(eq=False, slots=True)
+class Node:
     """A block element, or, without a tag, one block of text. Inline markup makes no nodes."""
 
     tag: str
-    parent: "_Node | None" = None
+    parent: "Node | None" = None
     text: str = ""
-    children: list["_Node"] = field(default_factory=list)
-    article: "_Node | None" = None
+    children: list["Node"] = field(default_factory=list)
+    article: "Node | None" = None
+    mark: _Mark = _Mark.NONE
+    is_header: bool = False
     is_hidden: bool = False
-    is_furniture: bool = False
     is_content: bool = False
-    has_title: bool = False
-    has_prose: bool = False
+    # Those of the tags main, article, h1 and p, for any paragraph, that it is or has text in.
+    holds: frozenset[str] = frozenset()
+    n_blocks: int = 0
     chars: int = 0
+    heading_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
     density: float = 0.0
     density_sum: float = 0.0
-    densest: "_Node | None" = None
 
     @property
     def is_menu(self) -> bool:
-        return self.links >= 3 and self.link_chars >= 0.8 * self.chars
-
-    def path(self) -> Iterator["_Node"]:
+        """Whether it is a list of links. A paragraph or heading never is, whatever it cites."""
+        if self.links < 3 or self.link_chars < 0.8 * self.chars:
+            return False
+        element = self if self.tag else self.parent
+        return "p" not in element.holds and element.tag not in _HEADINGS
+
+    def path(self) -> Iterator["Node"]:
+        """The node and its ancestors, up to the body."""
         node = self
         while node:
             yield node
@@ -128,11 +157,12 @@ class _TreeBuilder:
     """Builds the nodes of a page, supplying the end tags that its author left out."""
 
     def __init__(self):
-        self._nodes = [_Node("body")]
+        self._nodes = [Node("body")]
         self._open, self._n_open = self._nodes[:], Counter()
-        self._pieces, self._link_pieces, self._links, self._in_link = [], [], 0, False
+        self._pieces, self._link_pieces, self._links, self._breaks = [], [], 0, 0
+        self._in_link = False
 
-    def parse(self, html: str) -> list[_Node]:
+    def parse(self, html: str) -> list[Node]:
         """All nodes in page order, the body first."""
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -144,6 +174,7 @@ class _TreeBuilder:
                 position = _RAW_TEXT_ENDS[tag].search(html, position).start()
             elif tag == "br":
                 self._add_text(" ")
+                self._breaks += 1
             elif tag == "hr":
                 self._end_block()
             elif tag not in _VOID and tag not in ("", "html", "head", "body"):
@@ -167,14 +198,11 @@ class _TreeBuilder:
             self._end_block()
             while self._open[-1].tag in {"p", *_ENDS.get(tag, ())}:
                 self._close()
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
-        marks = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS & {tag}
         parent = self._open[-1]
-        node = _Node(tag, parent, is_hidden=is_hidden)
+        node = Node(tag, parent, is_hidden=is_hidden)
         node.article = node if tag == "article" else parent.article
-        # An article's own header holds its title.
-        node.is_furniture = bool(marks - {"header"} if parent.article else marks)
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        node.mark, node.is_header = _marks(tag, names)
         self._nodes.append(node)
         self._open.append(node)
         self._n_open[tag] += 1
@@ -192,7 +220,7 @@ class _TreeBuilder:
             if self._in_link:
                 self._link_pieces.append(self._pieces[-1])
 
-    def _close(self) -> _Node:
+    def _close(self) -> Node:
         self._end_block()
         self._n_open[self._open[-1].tag] -= 1
         return self._open.pop()
@@ -202,89 +230,171 @@ class _TreeBuilder:
         if parent.is_hidden:
             return
         if text := " ".join("".join(self._pieces).split()):
-            block = _Node("", parent, text, article=parent.article, chars=len(text))
+            block = Node("", parent, text, article=parent.article, chars=len(text))
             block.link_chars = min(len(" ".join("".join(self._link_pieces).split())), len(text))
             block.links = block.tags = self._links
+            block.n_blocks = 1 + self._breaks
             self._nodes.append(block)
-        self._pieces, self._link_pieces, self._links = [], [], 0
-
-
-def _pruned(nodes: list[_Node]) -> list[_Node]:
-    """Drop furniture, unless it is only a wrapper around the page's title and its content."""
-    held = {node: {node.tag} & {"main", "article", "h1", "p"} for node in nodes}
-    for node in reversed(nodes[1:]):
-        held[node.parent] |= held[node]
-    for node in nodes[1:]:
-        content = "p" if node.tag == "form" else "article"
-        wraps = "main" in held[node] or held[node] >= {"h1", content}
-        node.is_hidden |= node.parent.is_hidden or node.is_furniture and not wraps
-        if not node.is_hidden:
-            node.parent.children.append(node)
-    return [node for node in nodes if not node.is_hidden]
-
-
-def _measure(nodes: list[_Node]) -> None:
+        self._pieces, self._link_pieces, self._links, self._breaks = [], [], 0, 0
+
+
+def _marks(tag: str, names: str) -> tuple[_Mark, bool]:
+    """An element's mark, and whether it is a header, which may be the page's or the article's."""
+    mark, is_header = _Mark.NONE, tag == "header"
+    if tag in _FURNITURE_TAGS and not is_header:
+        # Some frameworks wrap the whole page in a form.
+        mark = _Mark.NAMED if tag == "form" else _Mark.DECLARED
+    for name in _MODIFIER_CLASS.sub("", names).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        is_header |= "header" in words
+        if any(map(_COMMENTS.match, words)):
+            mark = _Mark.DECLARED
+        elif words & _FURNITURE_WORDS - {"header"}:
+            mark = max(mark, _Mark.NAMED if words <= _FURNITURE_WORDS else _Mark.HINTED)
+    return mark, is_header
+
+
+def measure(html: str) -> list[Node]:
+    """All visible nodes in page order, the body first, with their densities and density sums."""
+    nodes = [node for node in _TreeBuilder().parse(html) if not node.is_hidden]
     for node in reversed(nodes[1:]):
-        node.parent.chars += node.chars
-        node.parent.link_chars += node.link_chars
-        node.parent.tags += node.tags + bool(node.tag)
-        node.parent.links += node.links
-        if node.chars:
-            node.parent.has_title |= node.has_title or node.parent.tag == "h1"
-            node.parent.has_prose |= node.has_prose or node.parent.tag in _PROSE
+        kind, parent = "p" if node.tag in _PARAGRAPHS else node.tag, node.parent
+        if node.chars and kind in ("main", "article", "h1", "p"):
+            node.holds |= {kind}
+        if kind in _HEADINGS:
+            node.heading_chars = node.chars
+        parent.holds |= node.holds
+        parent.n_blocks += node.n_blocks
+        parent.chars += node.chars
+        parent.heading_chars += node.heading_chars
+        parent.link_chars += node.link_chars
+        parent.tags += node.tags + bool(node.tag)
+        parent.links += node.links
     page_link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
-    for node in reversed(nodes):
+    for node in nodes:
         node.density = _composite_density(node, page_link_share)
+    for node in nodes[1:]:
+        node.parent.children.append(node)
         # A paragraph is a leaf, so that one long paragraph cannot outweigh the text around it.
-        if node.tag not in _PROSE:
-            node.density_sum = sum(child.density for child in node.children)
-        rivals = [*(child.densest for child in node.children if child.densest.density_sum), node]
-        node.densest = max(rivals, key=lambda rival: rival.density_sum)
+        if node.parent.tag not in _PARAGRAPHS and node.parent.tag not in _HEADINGS:
+            node.parent.density_sum += node.density
+    return nodes
 
 
-def _composite_density(node: _Node, page_link_share: float) -> float:
+def _composite_density(node: Node, page_link_share: float) -> float:
     if not node.chars:
         return 0.0
     tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
     purity = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
     linkage = node.chars / plain_chars * node.link_chars + page_link_share * node.chars
-    return node.chars / tags * math.log(purity, math.log(linkage + math.e))
+    # On a page with hardly any links the base would near 1, and make every scrap of text dense.
+    return node.chars / tags * math.log(purity, max(math.log(linkage + math.e), math.e))
+
+
+def _select(nodes: list[Node]) -> None:
+    """Set ``is_content`` on all nodes of the article."""
+    furniture = _with_descendants(nodes, _declared_furniture(nodes))
+    marked = _with_descendants(nodes, {node for node in nodes if node.mark})
+    ruled_out = furniture.union(node for node in marked if node.n_blocks < 2)
+    rivals = [node for node in reversed(nodes) if node not in ruled_out]
+    core = max(rivals, key=lambda node: node.density_sum)
+    inner_core = max(rivals, key=lambda node: (not _spans_page(node, nodes[0]), node.density_sum))
+    spared = {*core.path(), *inner_core.path(), *(n for n in marked if n.holds >= {"h1", "p"})}
+    suspects = {node for node in marked if node.mark and node not in spared}
+    unwanted = _with_descendants(nodes, suspects) | furniture
+    story = _story(nodes, core, unwanted)
+    for part in (story, *_continuations(story, inner_core, unwanted)):
+        part.is_content = not part.is_menu
+    furniture.update(node for node in suspects if not _is_dense_prose(node, story))
+    furniture.update(_notices(story, nodes[0]))
+    for node in nodes[1:]:
+        node.is_content |= node.parent.is_content and node not in furniture and not node.is_menu
 
 
-def _content(body: _Node) -> Iterator[_Node]:
-    """The subtrees to keep. One that lies in an ``article`` element stands for all of that.
+def _with_descendants(nodes: list[Node], roots: set[Node]) -> set[Node]:
+    found = set(roots)
+    for node in nodes if roots else ():
+        if node.parent in found:
+            found.add(node)
+    return found
 
-    What lies outside such elements is left out only if the core lies in one, and with it the
-    title, if the page has any.
+
+def _declared_furniture(nodes: list[Node]) -> set[Node]:
+    """The page's header, replies, and what is declared as furniture without wrapping an article."""
+    in_main = _with_descendants(nodes, {node for node in nodes if node.tag in ("main", "article")})
+    found = set()
+    for node in nodes[1:]:
+        content = "article" if node.tag in _FURNITURE_TAGS or node.is_header else "p"
+        if "main" not in node.holds and not node.holds >= {"h1", content}:
+            heads_a_part = "h1" in node.holds and node.links < 3 and node.parent.parent
+            is_page_header = node.is_header and not (heads_a_part or node in in_main)
+            if is_page_header or node.mark == _Mark.DECLARED:
+                found.add(node)
+    titled = {n.article for n in nodes if n.tag == "h1" and n.article and "p" in n.article.holds}
+    # Articles without a title that follow the last paragraph of one with a title are replies to it.
+    own = [at for at, node in enumerate(nodes) if node.tag == "p" and node.article in titled]
+    return found.union(n for n in (nodes[own[-1] :] if own else ()) if n.tag == "article")
+
+
+def _story(nodes: list[Node], core: Node, unwanted: set[Node]) -> Node:
+    """The smallest subtree that holds the ``core`` and its headline, short of the whole page.
+
+    An element that spans the page sums up its banners and footers too. Unless the headline stands
+    directly in it, the story is then the headline's own part, and the rest is judged apart.
     """
-    core = body.densest
-    path = set(core.path())
-    threshold = min(node.density for node in path)
-    titled = next((node for node in core.path() if node.has_title), None)
-    slogans = set(_slogans(titled, body)) if titled else set()
-    chosen, pending = set(), [body]
-    while pending:
-        node = pending.pop()
-        if node.density >= threshold and node not in slogans:
-            # The core's ancestors reach the threshold by definition, so they stand only for it.
-            parts = [core] if node in path else [node, node.densest]
-            chosen.update(part.article or part for part in parts)
-            pending += node.children
-    if (titled or core).article:
-        yield from (node for node in chosen if node.article)
-        return
-    yield from (node for node in chosen if not node.is_menu)
-    # Titles and short paragraphs beside the content belong to it, however thin they are.
-    for parent in {node.parent for node in chosen} - {None}:
-        yield from (node for node in parent.children if node.tag in _PROSE and not node.is_menu)
-
-
-def _slogans(titled: _Node, body: _Node) -> Iterator[_Node]:
-    """Scraps of bare text ahead of ``titled``, the element that holds the title and the core.
-
-    They have fewer characters than the page has per tag, and are dense only for lack of links.
+    joints = {node: (height, node) for height, node in enumerate(core.path())}
+    for node in nodes[1:]:
+        joints.setdefault(node, joints[node.parent])
+    headings = (n for n in nodes if n.tag in _HEADINGS and n.chars and n not in unwanted)
+    headline = min(headings, key=lambda node: (node.tag, joints[node][0]), default=None)
+    if not headline:
+        return core.article or core
+    joint = joints[headline][1]
+    if joint.article or not _spans_page(joint, nodes[0]):
+        return joint.article or joint
+    titled = next((node for node in headline.path() if node.chars > node.heading_chars), joint)
+    return titled.article or titled
+
+
+def _continuations(story: Node, core: Node, unwanted: set[Node]) -> Iterator[Node]:
+    """The parts beside the path from ``story`` to the body that carry on its text.
+
+    They hold the core, or reach the threshold with several blocks; a lone block is a notice or a
+    footer. Nothing is sought ahead of a page's title, nor outside an article that has one.
     """
-    for node, parent in pairwise(titled.path()):
-        for part in parent.children[: parent.children.index(node)]:
-            if not part.has_prose and part.chars * body.tags < body.chars:
+    is_titled, threshold = "h1" in story.holds, math.inf
+    is_text = "p" in core.holds or core.n_blocks > 1
+    dominant = set(core.path() if is_text or core.density > _DOMINANCE * story.density_sum else ())
+    for node, parent in pairwise(story.path()):
+        parts = [p for p in parent.children if p is node or p not in unwanted and not p.is_menu]
+        own = parts.index(node)
+        on_path = max(part.density for part in parts if part is node or part in dominant)
+        threshold = min(threshold, _THRESHOLD_SHARE * on_path)
+        sought = [] if is_titled and story.article else parts[own if is_titled else 0 :]
+        dense = [part for part in sought if part is not node and part.density >= threshold]
+        prose = [part for part in dense if "p" in part.holds]
+        kept = {node, *(part for part in dense if part.n_blocks > 1)}
+        kept.update(prose if len(prose) >= min(story.n_blocks, 2) else ())
+        places = [at for at, part in enumerate(parts) if part in kept or part in dominant]
+        for part in parts[places[0] : places[-1] + 1]:
+            is_bare = part.n_blocks == 1 and "p" not in part.holds and not part.heading_chars
+            if part is not node and (part in dominant or not is_bare):
                 yield part
+
+
+def _notices(story: Node, body: Node) -> Iterator[Node]:
+    """Where the story is the whole page, the elements with one block of text ahead of its title."""
+    if "h1" in story.holds and _spans_page(story, body):
+        ahead = takewhile(lambda part: "h1" not in part.holds, story.children)
+        yield from (part for part in ahead if part.tag == "div" and part.n_blocks == 1)
+
+
+def _spans_page(node: Node, body: Node) -> bool:
+    return node.chars == body.chars and node.tag not in ("main", "article")
+
+
+def _is_dense_prose(node: Node, story: Node) -> bool:
+    if node.mark == _Mark.HINTED:
+        return "p" in node.holds and 2 * node.link_chars < node.chars
+    is_dense = node.density >= _THRESHOLD_SHARE * story.density
+    return node.tag != "form" and "p" in node.holds and node.n_blocks > 1 and is_dense

@@ -1,6 +1,7 @@
 """Article extraction on hand-written pages."""
 
 import html
+import math
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from templatelens.llm import jobs
-from templatelens.llm.html_text import extract_main_text, main_text
+from templatelens.llm.html_text import extract_main_text, main_text, measure
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose
 
@@ -16,6 +17,9 @@ ONE, TWO, THREE = (" ".join(prose(n, 60).split()) for n in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 BLOCKS = ["Title", ONE, "Yes.", TWO]
+COOKIES = "<div><p>We use cookies to improve your visit. By staying you agree to that.</p></div>"
+FOOTER = "<div><p>© 2024 Someone. All rights reserved.</p><p>Made in Somewhere.</p></div>"
+REPLY = f"<article><p>{THREE}</p><p>{THREE}</p><p>{THREE}</p></article>"
 MARKUP = ["<p>", "</p>", "<a href>", "<li>", "<svg", "<![", "<article>", "&#9999999999"]
 
 PAGES = {
@@ -69,6 +73,40 @@ PAGES = {
         f"<![if x]><P TITLE='a>b'>a&#{'9' * 5000};<!--><svg/>b<p>c<button>" + "<a " * 100_000,
         ["a\ufffdb", "c"],
     ),
+    "a layout class around the story": (
+        f"<div class='content-sidebar-wrap'><div>{STORY}</div><div class=sidebar>{THREE}",
+        BLOCKS,
+    ),
+    "a layout class and no title": (
+        f"<div class='layout sidebar-right'><article><h2>Title</h2><p>{ONE}</div>{FOOTER}",
+        ["Title", ONE],
+    ),
+    "sections whose topics sound like furniture": (
+        f"<article>{STORY}<section id=social-impact><h2>Impact</h2><p>Small.</section>"
+        f"<section id=related><p>{THREE}<p>{ONE}</section><div class=ad><p>Buy!</div></article>",
+        [*BLOCKS, "Impact", "Small.", THREE, ONE],
+    ),
+    "the story's own header": (
+        "<header><h1>Site</h1><p>Slogan</header><main><header class=entry-header><h1>Title</h1>"
+        f"<p>Lead.</header><div><p>{ONE}<p>{TWO}</div></main>",
+        ["Title", "Lead.", ONE, TWO],
+    ),
+    "a list of comments": (
+        f"<div>{STORY}<ol class=commentlist>{f'<li><p>{THREE}' * 9}</ol></div>",
+        BLOCKS,
+    ),
+    "replies beside the story": (f"<main><article>{STORY}</article>{REPLY * 3}</main>", BLOCKS),
+    "replies within the story": (f"<article>{STORY}<section>{REPLY * 3}</section>", BLOCKS),
+    "undeclared notices": (f"{COOKIES}<ul>{LINKS}</ul><div>{STORY}</div>{FOOTER}", BLOCKS),
+    "undeclared notices in a wrapper": (f"<div>{COOKIES}<div>{STORY}</div>{FOOTER}</div>", BLOCKS),
+    "a paragraph of citations": (
+        f"<div>{STORY}<p>{'<a href=/x>Some source</a> ' * 3}</div>",
+        [*BLOCKS, "Some source Some source Some source"],
+    ),
+    "bare text far below its title": (
+        f"<div><h1>Title</h1><p>By me</div><div>{ONE} {TWO} {THREE}</div>{FOOTER}",
+        ["Title", "By me", f"{ONE} {TWO} {THREE}"],
+    ),
     "plain text": ("just words", ["just words"]),
     "one letter": ("<p>x", ["x"]),
     "no article": (f"<title>T</title><nav>{LINKS}</nav><footer>{ONE}</footer>", []),
@@ -132,7 +170,49 @@ def test_sample_pages_give_exactly_their_articles(spark, sample):
     assert_same_rows(jobs.page_texts(spark, sample.path), map(expected, sample.rows("pages")))
 
 
-def test_sample_pages_give_the_same_texts_without_article_tags(sample):
+def test_sample_pages_give_the_same_texts_without_semantic_tags_and_classes(sample):
     for page in sample.rows("pages"):
-        renamed, n_tags = re.subn("(</?)article>", r"\1div>", page["html"])
-        assert n_tags and main_text(renamed) == main_text(page["html"]) != ""
+        renamed, n_tags = re.subn("(</?)(?:article|nav|footer)>", r"\1div>", page["html"])
+        bare = re.sub(' class="[^"]*"', "", renamed)
+        assert n_tags and main_text(bare) == main_text(page["html"]) != ""
+
+
+TREES = st.recursive(
+    st.tuples(st.integers(1, 300), st.integers(0, 40)),
+    lambda children: st.lists(children, min_size=1, max_size=4),
+    max_leaves=12,
+)
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_densities_equal_the_formula_and_the_densest_subtree_is_kept(body):
+    """A pair is a paragraph with that many plain and linked characters, and a list a division."""
+
+    def markup(tree):
+        if isinstance(tree, list):
+            return f"<div>{''.join(map(markup, tree))}</div>"
+        return f"<p>{'x' * tree[0]}{f'<a href>{"y" * tree[1]}</a>' * bool(tree[1])}</p>"
+
+    def walk(tree):
+        return [tree, *(n for child in tree for n in walk(child))] if type(tree) is list else [tree]
+
+    def counts(tree):
+        leaves = [node for node in walk(tree) if type(node) is tuple]
+        links = sum(linked > 0 for _, linked in leaves)
+        return sum(map(sum, leaves)), sum(n for _, n in leaves), len(walk(tree)) - 1 + links, links
+
+    def density(tree):
+        (chars, linked, tags, links), page = counts(tree), counts(body)
+        base = chars / (chars - linked) * linked + max(page[1], 1) / page[0] * chars + math.e
+        purity = chars / max(linked, 1) * max(tags, 1) / max(links, 1)
+        return chars / max(tags, 1) * math.log(purity) / max(math.log(math.log(base)), 1)
+
+    page = "".join(map(markup, body))
+    sums = [sum(map(density, tree)) if type(tree) is list else 0 for tree in walk(body)]
+    elements = [node for node in measure(page) if node.tag]
+    assert [node.density for node in elements] == pytest.approx(list(map(density, walk(body))))
+    assert [node.density_sum for node in elements] == pytest.approx(sums)
+    cores = (tree for tree, total in zip(walk(body), sums) if total == pytest.approx(max(sums)))
+    texts = (["x" * n[0] + "y" * n[1] for n in walk(core) if type(n) is tuple] for core in cores)
+    assert any("\n\n".join(blocks) in main_text(page) for blocks in texts)
