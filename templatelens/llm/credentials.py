@@ -3,8 +3,9 @@
 A user name, a random-looking string or a host is harmless alone and far too common to report. It
 is reported when the complementary part stands anywhere in the same scope: a secret with an
 identifier or an endpoint. One sweep in each direction over a scope finds every part's nearest
-complement, so no pairs are formed however many parts a text has.
-Everything runs on Spark's built-in functions.
+complement, so no pairs are formed however many parts a text has. As the reach is unlimited, a weak
+part must look like a setting and not like prose or a link in it. Everything runs on Spark's
+built-in functions.
 """
 
 from collections.abc import Sequence
@@ -34,12 +35,24 @@ class _Part(NamedTuple):
     pattern: str
     needs: Sequence[str] = ("",)
     holds_if: str = "true"
+    context_words: int = 0
+    skip: str = "0"
+
+
+# A key opens its line or follows a brace, comma or semicolon, whatever it is indented or quoted by.
+_KEY_START = r"""(?:\A|[\n{,;])[ -]*+["']?[\w.-]*"""
+# A value that is a plain word, or ends a sentence.
+_PROSE_VALUE = r"(?U):\W*+\p{L}++\W*+\z"
 
 
 def _setting(kind: str, names: str) -> _Part:
-    """One of ``names``, alone or as the end of a longer one, that is given a value."""
+    """One of ``names``, alone or as the end of a longer one, that is given a value.
+
+    A colon before a plain word is prose, unless the name stands where a key does.
+    """
     pattern = rf"""(?i)(?<![a-z0-9])(?:{names})["']? *+[:=] *+["']?[^\s"';,]++"""
-    return _Part(kind, pattern, [":", "="])
+    is_key = f"{fits('before', _KEY_START + r'\z')} AND NOT {fits('value', r'[.!?]\z')}"
+    return _Part(kind, pattern, [":", "="], f"NOT {fits('value', _PROSE_VALUE)} OR {is_key}", 8)
 
 
 _ASSIGNMENT = r"""(?i)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -49,6 +62,10 @@ _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]++)?+(?![^\s/@]*+@)"
 _LOOKS_RANDOM = (
     f"{fits('value', '[0-9]')} AND 3 * regexp_count(value, '[A-Z]+|[a-z]+|[0-9]+') >= length(value)"
 )
+# A web address is a mere link unless it has a user or a port, is assigned or is given to a tool.
+_WEB = r"(?i)https?://\z"
+_USED = rf"""(?:=|{_KEY_START}["']?:|\b(?:curl|wget) .*) ?["']?{_WEB}"""
+_IS_ENDPOINT = f"{fits('value', '[@:]')} OR NOT {fits('before', _WEB)} OR {fits('before', _USED)}"
 
 _PARTS = (
     _Part("assign", _ASSIGNMENT, [":", "="], _HAS_LONG_VALUE),
@@ -58,12 +75,19 @@ _PARTS = (
     _Part("user", "ASIA[A-Z0-9]{16,}", ["ASIA"]),
     _Part("user", r"(?<=://)[^\s:/@]++(?=:[^\s/@]++@)", ["://"]),
     _setting("password", "pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:account|access|api)?key"),
-    _Part("password", r"(?<=:)(?<=://[^\s:/@]{0,128}:)[^\s/@]++(?=@)", ["://"]),
+    _Part("password", r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)", ["://"], skip="instr(value, ':')"),
     _Part("random", r"[\w+/-]{20,}+={0,2}", holds_if=_LOOKS_RANDOM),
     _setting("endpoint", "host(?:_?name)?|server|endpoint|data source"),
-    _Part("endpoint", r"(?<=[/@])(?<=://|://[^\s/@]{1,256}@)" + _HOST, ["://"]),
+    _Part(
+        "endpoint",
+        r"(?<=://)(?:[^\s/@]*+@)?+" + _HOST,
+        ["://"],
+        _IS_ENDPOINT,
+        context_words=8,
+        skip="instr(value, '@')",
+    ),
     # A scope ends at a blank line, a [section] heading, or a line of dashes or backticks.
-    _Part("border", r"\n[ \t\r]*+(?=\n|\[[^\]\n]{1,80}\]|---|```)"),
+    _Part("border", r"\n[ \t\r]*+(?=\n|\[[^\]\n]++\]|---|```)"),
 )
 
 
@@ -78,7 +102,7 @@ def find_secrets(docs: DataFrame, reach_chars: int | None = None) -> DataFrame:
     starts; of equally near ones the first counts.
 
     Null and empty texts have no spans, long ones are searched whole, and rows with null or
-    repeated ids are scanned like any other.
+    repeated ids are scanned like any other. An empty table gives an empty result.
     """
     if reach_chars is not None and reach_chars < 1:
         raise ValueError("reach_chars must be positive")
@@ -97,7 +121,7 @@ def _search(part: _Part) -> Search:
         is_base=str(part.kind in BASE_KINDS),
         holds=part.holds_if,
     )
-    return Search(part.pattern, facts, part.needs)
+    return Search(part.pattern, facts, part.needs, part.context_words, part.skip)
 
 
 def _with_partners(parts: DataFrame, reach: int | None) -> DataFrame:

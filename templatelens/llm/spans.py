@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import let, literal, struct
 from templatelens.session import stage
 
-CONTEXT_CHARS = 48
-
 
 @dataclass(frozen=True)
 class Search:
     """The leftmost, non-overlapping matches of ``pattern``, which must not match empty text.
 
-    ``facts`` is an SQL struct over the matched ``value`` and the text ``before`` and ``after`` it,
-    up to :data:`CONTEXT_CHARS` or the next match. A match needs one of the strings in
-    ``needs``, so texts without any are not searched.
+    ``facts`` is an SQL struct over the matched ``value``, the character ``after`` it, and the last
+    ``context_words`` words ``before`` it, back to the previous match at most. There each run of
+    white space, however long, is one line feed if it holds one and else one space. The span leaves
+    out the first ``skip`` characters of the value. A match needs one of the strings in ``needs``,
+    so texts without any are not searched.
     """
 
     pattern: str
     facts: str
     needs: Sequence[str] = ("",)
+    context_words: int = 0
+    skip: str = "0"
 
 
 class Scan:
@@ -87,15 +89,25 @@ def fits(text: str, pattern: str) -> str:
 def _matches(number: int, search: Search) -> str:
     """A match ends as far into the text as all matches and gaps up to it are long."""
     pattern = literal(search.pattern)
-    facts = let("after", f"left(gaps[i + 1], {CONTEXT_CHARS})", search.facts)
+    facts = let("after", "left(gaps[i + 1], 1)", search.facts)
     match = struct(
         search=str(number),
         ordinal="i",
         advance="length(gaps[i]) + length(value)",
-        length="length(value)",
-        facts=let("before", f"right(gaps[i], {CONTEXT_CHARS})", facts),
+        length=f"length(value) - {search.skip}",
+        facts=let("before", _last_words("gaps[i]", search.context_words), facts),
     )
     described = let("gaps", f"split(text, {pattern})", f"transform(hits, (value, i) -> {match})")
     is_worth_it = " OR ".join(f"contains(text, {literal(needed)})" for needed in search.needs)
     hits = f"IF({is_worth_it}, regexp_extract_all(text, {pattern}, 0), array())"
     return let("hits", hits, f"IF(size(hits) > 0, {described}, array())")
+
+
+def _last_words(text: str, n_words: int) -> str:
+    """A pattern can only be anchored cheaply at the start, so the text is read backwards."""
+    if not n_words:
+        return "''"
+    words = literal(rf"(?U)\A(?:\W*+\w++){{0,{n_words}}}+\W*+")
+    found = f"reverse(regexp_extract(reverse({text}), {words}, 0))"
+    spaced = f"regexp_replace({found}, {literal(r'(?U)[^\S\n]++')}, ' ')"
+    return f"regexp_replace({spaced}, {literal(r' ?\n\s*+')}, chr(10))"
