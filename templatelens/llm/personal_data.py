@@ -3,8 +3,9 @@
 Loose patterns propose candidates. Labelers of three families vote on each: patterns and check
 digits, gazetteers, and the words before it. For each sort of candidate, expectation-maximisation
 over all candidates of the corpus estimates the labelers' reliabilities and trains a classifier on
-the span's shape and surroundings. Proposing, voting, counting and classifying all run on Spark's
-built-in functions, in a single pass over the texts.
+the span's shape, its surroundings and the word before it, from which it learns cues that no list
+has. Proposing, voting, counting and classifying all run on Spark's built-in functions, in a single
+pass over the texts.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,30 +16,31 @@ from pyspark.sql import DataFrame
 from templatelens.functions.sql import let, literal, struct
 from templatelens.llm import gazetteers as known
 from templatelens.llm.spans import Scan, Search, fits, without_overlaps
-from templatelens.llm.weak_supervision import Classifier, Pattern, fit
+from templatelens.llm.weak_supervision import Classifier, Labeler, Pattern, fit
 
-# Above the prior reliability, so that the word of one unproven labeler is not enough.
 MIN_PROBABILITY = 0.85
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn", "birthdate", "address", "name")
-LABELERS = (
-    "validity",
-    "layout",
-    "placeholder",
-    "known_start",
-    "known_end",
-    "impersonal",
-    "cue",
-    "impersonal_cue",
-)
+LABELERS = ("validity", "layout", "placeholder", "known", "impersonal", "cue", "impersonal_cue")
+
+# What is expected of each sort of labeler before it is seen at work. A failed check is a veto.
+_CHECK = Labeler(if_negative=(0.7, 0, 0.3), if_positive=(0, 0, 1))
+_SIGN_FOR = Labeler(if_negative=(0, 0.95, 0.05), if_positive=(0, 0.5, 0.5))
+_SIGN_AGAINST = Labeler(if_negative=(0.2, 0.8, 0), if_positive=(0.002, 0.998, 0))
+_SURE_SIGN = Labeler(if_negative=(0, 0.99, 0.01), if_positive=(0, 0.5, 0.5))
+_NEEDED_CUE = Labeler(if_negative=(0.98, 0, 0.02), if_positive=(0.02, 0, 0.98))
+_SILENT = Labeler(if_negative=(0, 1, 0), if_positive=(0, 1, 0))
+_MAX_DRIFT = 2
+_WORD_BUCKETS = 256
+_AFTER_WORD = "after_word_"
 
 
 @dataclass(frozen=True)
 class _Proposer:
     """A pattern for candidates, and what the labelers look for in them.
 
-    ``base`` and ``valid`` are SQL conditions over ``value`` and its ``digits``; a null ``valid``
-    abstains. The others are patterns: ``cues`` for the words before, the rest for the value.
+    ``base`` and ``valid`` are SQL conditions over ``value`` and its ``digits``. The others are
+    patterns: ``cues`` for the words before, the rest for the value.
     """
 
     kind: str
@@ -46,7 +48,7 @@ class _Proposer:
     cues: str
     needs: Sequence[str] = ("",)
     base: str = "false"
-    valid: str = "CAST(NULL AS BOOLEAN)"
+    valid: str | None = None
     layout: str | None = None
     known_start: str | None = None
     known_end: str | None = None
@@ -178,27 +180,31 @@ _PROPOSERS = {
 class PersonalDataScan:
     """The candidates of a corpus, and by sort of candidate the ``classifiers`` trained on them.
 
-    A classifier's reliabilities are in the order of :data:`LABELERS`.
+    A classifier's rates and reliabilities are in the order of :data:`LABELERS`.
     """
 
     def __init__(self, docs: DataFrame):
         self._scan = Scan(docs, [_search(*entry) for entry in _PROPOSERS.items()])
-        # Each sort has at most 576 combinations of votes and 32 of features, whatever the corpus.
+        # Each sort has at most 128 combinations of votes and 2,072 of features, in any corpus.
         counts = self._scan.facts.groupBy("proposer", "votes", "features").count().collect()
-        self.classifiers: dict[str, Classifier] = {
-            name: fit([Pattern(*row[1:]) for row in counts if row.proposer == name], len(LABELERS))
-            for name in _PROPOSERS
-        }
-
-    def findings(self, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-        """See :func:`find_personal_data`."""
+        self.classifiers: dict[str, Classifier] = {}
+        for name, proposer in _PROPOSERS.items():
+            patterns = [Pattern(*row[1:]) for row in counts if row.proposer == name]
+            expected = [rates for _, rates in _labelers(proposer)]
+            self.classifiers[name] = fit(patterns, expected, _MAX_DRIFT, lambda f: _AFTER_WORD in f)
+
+    def scored(self) -> DataFrame:
+        """Every candidate with its ``proposer``, ``votes``, ``features`` and ``probability``."""
         cases = " ".join(
             f"WHEN {literal(name)} THEN {classifier.probability_sql('votes', 'features')}"
             for name, classifier in self.classifiers.items()
         )
-        scored = self._scan.spans.selectExpr("*", f"CASE proposer {cases} END AS probability")
-        accepted = without_overlaps(scored.where(f"is_base OR probability >= {min_probability}"))
-        return self._scan.by_document(accepted, "kind", "is_base", "probability")
+        return self._scan.spans.selectExpr("*", f"CASE proposer {cases} END AS probability")
+
+    def findings(self, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+        """See :func:`find_personal_data`."""
+        accepted = self.scored().where(f"is_base OR probability >= {min_probability}")
+        return self._scan.by_document(without_overlaps(accepted), "kind", "is_base", "probability")
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -207,10 +213,10 @@ def find_personal_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY
     Spans that are ``is_base`` stay whatever their ``probability``: e-mail addresses, IPv4
     addresses, numbers of 16 to 19 digits that pass the Luhn check, and phone numbers of 8 to 15
     digits after a plus sign. The classifier adds spans of any of :data:`KINDS` that overlap none
-    of these and reach ``min_probability``.
+    of these and reach ``min_probability``, and never one that fails its check digits or ranges.
 
     Null and empty texts have no spans, long ones are searched whole, and rows with null or
-    repeated ids are scanned like any other.
+    repeated ids are scanned like any other. An empty table gives an empty result.
     """
     return PersonalDataScan(docs).findings(min_probability)
 
@@ -220,49 +226,52 @@ def _search(name: str, proposer: _Proposer) -> Search:
         proposer=literal(name),
         kind=literal(proposer.kind),
         is_base=proposer.base,
-        votes=_votes(proposer),
+        votes=f"array({', '.join(vote for vote, _ in _labelers(proposer))})",
         features=_features(),
     )
     digits = "regexp_replace(value, '[^0-9]', '')"
-    return Search(proposer.pattern, let("digits", digits, facts), proposer.needs)
-
-
-def _votes(proposer: _Proposer) -> str:
-    def vote(pattern: str | None, if_found: int) -> str:
-        return f"IF({fits('value', pattern)}, {if_found}, 0)" if pattern else "0"
-
-    def follows(cues: str) -> str:
-        """One of ``cues`` is among the last three words."""
-        return fits("before", rf"(?iU)\b(?:{cues})(?:\W++\w++){{0,2}}\W*+$")
-
-    votes = {
-        "validity": f"CASE {proposer.valid} WHEN true THEN 1 WHEN false THEN -1 ELSE 0 END",
-        "layout": vote(proposer.layout, 1),
-        "placeholder": vote(_PLACEHOLDER, -1),
-        "known_start": vote(proposer.known_start, 1),
-        "known_end": vote(proposer.known_end, 1),
-        "impersonal": vote(proposer.impersonal, -1),
-        "cue": f"IF({follows(proposer.cues)}, 1, {-1 if proposer.needs_cue else 0})",
-        "impersonal_cue": f"IF({follows(_any(known.IMPERSONAL_CUES))}, -1, 0)",
+    return Search(proposer.pattern, let("digits", digits, facts), proposer.needs, context_words=4)
+
+
+def _labelers(proposer: _Proposer) -> list[tuple[str, Labeler]]:
+    """The SQL for the vote of each of the :data:`LABELERS`, and the rates expected of it."""
+
+    def sign(text: str, pattern: str | None, vote: int) -> tuple[str, Labeler]:
+        if not pattern:
+            return "0", _SILENT
+        return f"IF({fits(text, pattern)}, {vote}, 0)", _SIGN_FOR if vote > 0 else _SIGN_AGAINST
+
+    def among_last_three(cues: str) -> str:
+        return rf"(?iU)\b(?:{cues})(?:\W++\w++){{0,2}}\W*+$"
+
+    # Two word lists agree far too often to count as independent, so they cast one vote together.
+    lists = [pattern for pattern in (proposer.known_start, proposer.known_end) if pattern]
+    is_known = " AND ".join(fits("value", pattern) for pattern in lists) or "false"
+    is_cued = fits("before", among_last_three(proposer.cues))
+    uncued, cue = (-1, _NEEDED_CUE) if proposer.needs_cue else (0, _SURE_SIGN)
+    labelers = {
+        "validity": (f"IF({proposer.valid}, 1, -1)", _CHECK) if proposer.valid else ("0", _SILENT),
+        "layout": sign("value", proposer.layout, 1),
+        "placeholder": sign("value", _PLACEHOLDER, -1),
+        "known": (f"IF({is_known}, 1, 0)", (_SILENT, _SIGN_FOR, _SURE_SIGN)[len(lists)]),
+        "impersonal": sign("value", proposer.impersonal, -1),
+        "cue": (f"IF({is_cued}, 1, {uncued})", cue),
+        "impersonal_cue": sign("before", among_last_three(_any(known.IMPERSONAL_CUES)), -1),
     }
-    return f"array({', '.join(votes[labeler] for labeler in LABELERS)})"
+    return [labelers[name] for name in LABELERS]
 
 
 def _features() -> str:
-    def first_fitting(text: str, otherwise: str, **patterns: str) -> str:
-        cases = (f"WHEN {fits(text, pattern)} THEN '{name}'" for name, pattern in patterns.items())
-        return f"CASE {' '.join(cases)} ELSE '{otherwise}' END"
-
+    word = r"(?<!\p{L})(\p{L}++),? \z"
+    bucket = f"pmod(xxhash64(lower(regexp_extract(before, {literal(word)}, 1))), {_WORD_BUCKETS})"
     features = (
         "IF(length(value) > 16, 'long', 'short')",
-        first_fitting("value", "few_groups", many_groups=r"^[^ .-]*+[ .-]++[^ .-]++[ .-]"),
-        first_fitting(
-            "before",
-            "after_symbol",
-            after_label=r"[:=]\s*$",
-            opens_sentence=r"(?:^|[.!?\n])\s*\z",
-            after_word=r"\p{L},? $",
-        ),
-        first_fitting("after", "inside_clause", closes_clause=r"^(?:[,.;!?)\n]|$)"),
+        f"IF({fits('value', '^[^ .-]*+[ .-]++[^ .-]++[ .-]')}, 'many_groups', 'few_groups')",
+        f"""CASE
+            WHEN {fits("before", r"[:=]\s?\z")} THEN 'after_label'
+            WHEN {fits("before", r"(?:^|[.!?\n])\s?\z")} THEN 'opens_sentence'
+            WHEN {fits("before", word)} THEN concat('{_AFTER_WORD}', {bucket})
+            ELSE 'after_symbol' END""",
+        f"IF({fits('after', r'^(?:[,.;!?)\n]|$)')}, 'closes_clause', 'inside_clause')",
     )
     return f"array({', '.join(features)})"

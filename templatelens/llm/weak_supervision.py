@@ -1,33 +1,45 @@
 """Learn a classifier, and how far to trust each of several noisy labelers, without true labels.
 
-This is expectation-maximisation as in Raykar et al., "Learning from crowds" (2010). The classifier
-gives an example's prior from its features, and every vote shifts that by its labeler's reliability.
-The resulting posteriors are then the soft labels from which both are estimated anew.
+This is expectation-maximisation as in Raykar et al., "Learning from crowds" (2010), with labelers
+as in Dawid and Skene (1979). The classifier gives an example's class prior from its features.
+Each labeler has its own rates of voting against, abstaining and voting for, in either class, so its
+silence is evidence too. The resulting posteriors are then the soft labels from which rates and
+classifier are estimated anew.
 
 Examples with the same votes and features are interchangeable. So Spark counts all examples by
-those, and the estimate needs only that table, whose size does not depend on the data.
+those, and the estimate needs only that table, whose size has a bound that no data can exceed.
 """
 
-import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 from templatelens.functions.sql import literal
 
-# Until its votes say otherwise, a labeler counts as right in 16 of 20 cases.
-PRIOR_RELIABILITY = 0.8
-PRIOR_VOTES = 20
+# The rates that a labeler is expected to have count as much as this many examples of each class.
+PRIOR_EXAMPLES = 20
 
-# No labeler is taken to be worse than chance, which would swap the classes, nor infallible.
-_RELIABILITY_RANGE = (0.55, 0.99)
-# Strong enough that a few features together weigh about as much as one labeler.
+# Log-odds beyond this are certainty.
+_CERTAIN = 60.0
+# The penalties on a weight, for each example that has its feature.
 _RIDGE = 0.5
-_TOLERANCE = 1e-7
+_CUE_RIDGE = 0.01
+_TOLERANCE = 1e-6
 _MAX_STEPS = 1000
 
 
+class Labeler(NamedTuple):
+    """How often it votes against, abstains and votes for, on negative and on positive examples.
+
+    A rate of 0 stays 0, so a vote that is impossible on positive examples is a veto.
+    """
+
+    if_negative: tuple[float, float, float]
+    if_positive: tuple[float, float, float]
+
+
 class Pattern(NamedTuple):
     """``n`` examples with these ``votes`` (1 for, -1 against, 0 abstains) and ``features``."""
 
@@ -38,65 +50,85 @@ class Pattern(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """The chance that each labeler's vote is right, and logistic weights of the features."""
+    """The ``rates`` by labeler, class and vote, and logistic ``weights`` of the features."""
 
-    reliabilities: Sequence[float]
+    rates: np.ndarray
     weights: dict[str, float]
 
-    def prior(self, features: Sequence[str]) -> float:
-        """The log-odds of an example before any vote."""
-        return sum(self.weights.get(feature, 0.0) for feature in features)
+    @property
+    def reliabilities(self) -> list[float]:
+        """For each labeler, the chance that a vote is right if both classes are equally common."""
+        right = self.rates[:, 0, 0] + self.rates[:, 1, 2]
+        return list(right / np.maximum(self.rates[:, :, ::2].sum(axis=(1, 2)), _TOLERANCE))
 
     def probability(self, votes: Sequence[int], features: Sequence[str]) -> float:
         """The chance that an example is positive."""
-        shifts = (vote * _logit(right) for vote, right in zip(votes, self.reliabilities))
-        return _sigmoid(self.prior(features) + sum(shifts))
+        shifts = (own[vote + 1] for own, vote in zip(_shifts(self.rates), votes))
+        return _sigmoid(sum(shifts) + sum(self.weights.get(feature, 0.0) for feature in features))
 
     def probability_sql(self, votes: str, features: str) -> str:
         """:meth:`probability` as an SQL expression over two array columns."""
-        terms = [f"{votes}[{n}] * {_logit(right)}D" for n, right in enumerate(self.reliabilities)]
-        for feature, weight in self.weights.items():
-            terms.append(f"IF(array_contains({features}, {literal(feature)}), {weight}D, 0D)")
+        terms = [
+            f"array({', '.join(f'{shift}D' for shift in own)})[{votes}[{number}] + 1]"
+            for number, own in enumerate(_shifts(self.rates))
+        ]
+        if self.weights:
+            entries = ", ".join(f"{literal(name)}, {w}D" for name, w in self.weights.items())
+            weight = f"coalesce(map({entries})[feature], 0D)"
+            terms.append(f"aggregate({features}, 0D, (total, feature) -> total + {weight})")
         return f"1 / (1 + exp(-({' + '.join(terms)})))"
 
 
-def fit(patterns: Sequence[Pattern], n_labelers: int) -> Classifier:
-    """Iterate until no posterior moves. Without examples, the result is the prior."""
-    patterns = sorted(patterns)
-    model, previous = Classifier([PRIOR_RELIABILITY] * n_labelers, {}), [math.inf] * len(patterns)
+def fit(
+    patterns: Sequence[Pattern],
+    labelers: Sequence[Labeler],
+    max_drift: float = 1e6,
+    may_be_cue: Callable[[str], bool] = lambda feature: False,
+) -> Classifier:
+    """Iterate from the expected ``labelers`` until no posterior moves; without examples they stay.
+
+    No rate strays from the expected one by much more than the factor ``max_drift``. That keeps a
+    corpus with just one class, or with labelers that never fire together, from teaching nonsense.
+    All patterns have equally many features. Those that ``may_be_cue`` can only speak for the
+    positive class, but then as strongly as a labeler; all others together weigh about as much.
+    """
+    rates = expected = np.array(labelers, float)
+    if not patterns:
+        return Classifier(rates, {})
+    votes, features, counts = map(np.array, zip(*sorted(patterns)))
+    names, numbers = np.unique(features, return_inverse=True)
+    cast = np.eye(3)[votes + 1].reshape(len(counts), -1)
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers.ravel(), np.repeat(counts * values, features.shape[1]))
+
+    is_cue = np.array([may_be_cue(name) for name in names])
+    penalty = np.where(is_cue, _CUE_RIDGE, _RIDGE) * per_feature(1) + 1
+    # An upper bound on the curvature, so that no step overshoots.
+    curvature = per_feature(features.shape[1] / 4) + penalty
+    weights, previous = np.zeros(len(names)), np.inf
     for _ in range(_MAX_STEPS):
-        labels = [model.probability(votes, features) for votes, features, _ in patterns]
-        if all(abs(new - old) < _TOLERANCE for new, old in zip(labels, previous)):
+        priors = weights[numbers].reshape(features.shape).sum(axis=1)
+        labels = _sigmoid(priors + cast @ _shifts(rates).ravel())
+        if np.abs(labels - previous).max() < _TOLERANCE:
             break
-        reliabilities = [_reliability(patterns, labels, n) for n in range(n_labelers)]
-        model, previous = Classifier(reliabilities, _step(model, patterns, labels)), labels
-    return model
-
-
-def _reliability(patterns: Sequence[Pattern], labels: Sequence[float], labeler: int) -> float:
-    right, cast = PRIOR_RELIABILITY * PRIOR_VOTES, PRIOR_VOTES
-    for (votes, _, n), label in zip(patterns, labels):
-        if votes[labeler]:
-            right, cast = right + n * (label if votes[labeler] > 0 else 1 - label), cast + n
-    return min(max(right / cast, _RELIABILITY_RANGE[0]), _RELIABILITY_RANGE[1])
+        by_class = (np.stack([1 - labels, labels]) * counts @ cast).reshape(2, -1, 3)
+        seen = _shares(by_class.swapaxes(0, 1) + PRIOR_EXAMPLES * expected)
+        rates = _shares(seen.clip(expected / max_drift, expected * max_drift))
+        weights += (per_feature(labels - _sigmoid(priors)) - penalty * weights) / curvature
+        weights[is_cue], previous = weights[is_cue].clip(0), labels
+    return Classifier(rates, dict(zip(names.tolist(), weights.tolist())))
 
 
-def _step(model: Classifier, patterns: Sequence[Pattern], labels: Sequence[float]) -> dict:
-    """One gradient step of ridge logistic regression, short enough never to overshoot."""
-    total, gradient = sum(pattern.n for pattern in patterns), Counter()
-    for (_, features, n), label in zip(patterns, labels):
-        error = label - _sigmoid(model.prior(features))
-        gradient.update(dict.fromkeys(features, error * n / total))
-    rate = 1 / (max(len(pattern.features) for pattern in patterns) / 4 + _RIDGE)
-    return {
-        feature: (1 - rate * _RIDGE) * model.weights.get(feature, 0.0) + rate * slope
-        for feature, slope in gradient.items()
-    }
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
 
 
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _shifts(rates: np.ndarray) -> np.ndarray:
+    """By labeler and vote, what it adds to the log-odds."""
+    logs = np.log(np.maximum(rates, np.exp(-_CERTAIN)))
+    return logs[:, 1] - logs[:, 0]
 
 
-def _sigmoid(log_odds: float) -> float:
-    return 1 / (1 + math.exp(-log_odds))
+def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-log_odds))

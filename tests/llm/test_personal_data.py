@@ -7,15 +7,20 @@ from collections import Counter
 
 import pytest
 
-from templatelens.llm import jobs
-from templatelens.llm.personal_data import find_personal_data
-from templatelens.llm.weak_supervision import PRIOR_RELIABILITY, Pattern, fit
+from templatelens.llm import gazetteers, jobs
+from templatelens.llm.personal_data import MIN_PROBABILITY, PersonalDataScan, find_personal_data
+from templatelens.llm.weak_supervision import Labeler, Pattern, fit
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
+FAIR = Labeler(if_negative=(0.4, 0.5, 0.1), if_positive=(0.1, 0.5, 0.4))
 CASES = {
     "Ask Dr. Maria Garcia about it.": [("name", "Maria Garcia")],
     "😀 Dear Priya Zzyzx, welcome.": [("name", "Priya Zzyzx")],
+    "My name is Olga Petrova.": [("name", "Olga Petrova")],
+    "Dear Mr. Kwame Mensah": [("name", "Kwame Mensah")],
+    f"Born{' .' * 200}:{' ' * 500}1984-03-07": [("birthdate", "1984-03-07")],
+    "My Visa card 4111 1111 1111 1112 has a wrong check digit.": [],
     "It is under the General Public License.": [],
     "We saw the Blue Lagoon.": [],
     "Call (202) 555-0143 today.": [("phone", "(202) 555-0143")],
@@ -76,10 +81,12 @@ def test_base_spans_equal_the_plain_patterns(spark, tmp_path):
     assert_same_rows(jobs.personal_data_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
-@pytest.fixture(scope="module")
-def found(spark):
+@pytest.fixture(scope="module", params=["alone", "with the sample corpus"])
+def found(spark, sample, request):
     texts = [*CASES, *(prose(n).title() for n in range(5))]
-    findings = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    others = [] if request.param == "alone" else [row["text"] for row in sample.rows("documents")]
+    findings = find_personal_data(documents(spark, list(enumerate(texts + others))))
+    findings = findings.where(f"doc_id < {len(texts)}").collect()
     return {texts[n]: [(s.kind, texts[n][s.start : s.end]) for s in spans] for n, spans in findings}
 
 
@@ -92,6 +99,49 @@ def test_capitalised_prose_is_left_alone(found):
     assert not any(spans for text, spans in found.items() if text not in CASES)
 
 
+def planted(seed):
+    """A text of prose around one phrase, and the span of personal data in that, if any."""
+    rng = random.Random(seed)
+    listed = f"{rng.choice(gazetteers.GIVEN_NAMES)} {rng.choice(gazetteers.FAMILY_NAMES)}"
+    unlisted = " ".join(re.findall(r"\w+", prose(f"name {seed}", 2))).title()
+    phone = f"{rng.randint(201, 989)}-555-{rng.randint(100, 199):04}"
+    day = f"19{rng.randint(40, 99)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}"
+    numbers = (f"4{rng.randrange(10**15):015}" for _ in range(99))
+    lead, value, is_personal = rng.choice(
+        [
+            ("our colleague", rng.choice([listed] * 9 + [unlisted]), True),
+            ("our colleague", listed, True),
+            ("with", listed, True),
+            ("ask Mrs", unlisted, True),
+            ("please call", phone, True),
+            ("was born", day, True),
+            *[("across the", unlisted, False)] * 6,
+            ("invoice", phone, False),
+            ("opened", day, False),
+            ("card", next(number for number in numbers if not is_card(number)), False),
+        ]
+    )
+    before = f"{prose(seed, 10)} {lead} "
+    spans = {(seed, len(before), len(before + value))} if is_personal else set()
+    return f"{before}{value} {prose(-seed, 10)}", spans
+
+
+def test_planted_spans_are_found_and_spark_scores_them_as_the_model_does(spark):
+    texts, spans = zip(*map(planted, range(3000)))
+    scan, truth = PersonalDataScan(documents(spark, list(enumerate(texts)))), set().union(*spans)
+    found = {(n, span.start, span.end) for n, spans in scan.findings().collect() for span in spans}
+    assert len(found & truth) >= 0.99 * len(found) and len(found & truth) >= 0.97 * len(truth)
+    without_votes = {}
+    for row in scan.scored().collect():
+        expected = scan.classifiers[row.proposer].probability(row.votes, row.features)
+        assert row.probability == pytest.approx(expected)
+        if row.proposer == "name" and not any(row.votes):
+            without_votes[row.features[2]] = row.probability
+    # No list has the word "colleague", but the classifier has learned that names follow it.
+    after_article, after_colleague = sorted(without_votes.values())
+    assert after_article < 0.5 and after_colleague >= MIN_PROBABILITY
+
+
 def test_reliabilities_are_recovered_and_beat_a_majority_on_held_out_examples():
     rng, truth = random.Random(1), [0.95, 0.9, 0.65, 0.6, 0.6]
 
@@ -101,7 +151,7 @@ def test_reliabilities_are_recovered_and_beat_a_majority_on_held_out_examples():
         return tuple(votes), ("long" if (label > 0) == (rng.random() < 0.8) else "short",), label
 
     counts = Counter(example()[:2] for _ in range(20_000))
-    model = fit([Pattern(*pattern, n) for pattern, n in counts.items()], len(truth))
+    model = fit([Pattern(*pattern, n) for pattern, n in counts.items()], [FAIR] * len(truth))
     assert model.reliabilities == pytest.approx(truth, abs=0.04)
     assert model.weights["long"] > 0 > model.weights["short"]
     held_out = [example() for _ in range(4000)]
@@ -111,5 +161,5 @@ def test_reliabilities_are_recovered_and_beat_a_majority_on_held_out_examples():
 
 
 def test_no_examples_leave_the_prior_and_no_rows_no_findings(spark):
-    assert fit([], 2).probability([1, 0], ["long"]) == pytest.approx(PRIOR_RELIABILITY)
+    assert fit([], [FAIR, FAIR]).probability([1, 0], ["long"]) == pytest.approx(0.8)
     assert find_personal_data(documents(spark, [])).collect() == []
