@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from templatelens.llm.frames import broadcast_if_small, row_key
 from templatelens.llm.tasks import each_text, per_worker, text_of, utf8
 from templatelens.session import stage
 
 ERROR_PERCENT = 20
-MIN_ITEM_WORDS = 5
 # The items are indexed in blocks of about this size; each block costs one pass over the documents.
 BLOCK_BYTES = 4 * 1024**2
 
@@ -39,16 +39,17 @@ def find_contamination(
     docs: DataFrame,
     items: DataFrame,
     error_percent: int = ERROR_PERCENT,
-    min_item_words: int = MIN_ITEM_WORDS,
+    min_item_words: int = 1,
 ) -> DataFrame:
     """One row for each row of ``docs`` and each of ``items`` (``item_id``, ``text``) it quotes.
 
     An item of ``item_words`` words is quoted if some stretch of the document is at most
     ``error_percent`` percent of that many edits away, rounded down. ``distance`` is the least
     number of edits, and ``end_word`` counts the document's words to the end of the first such
-    stretch. Texts of any length are searched whole. Null and empty texts match nothing, nor do
-    items of under ``min_item_words`` words, which occur by chance. Repeated items count once;
-    null and repeated ids are passed on as they are.
+    stretch. Texts of any length are searched whole. Null and empty texts match nothing. Items
+    of any length count, short ones only if quoted exactly, unless ``min_item_words`` is raised.
+    Repeated items count once; null and repeated ids are passed on as they are. If either table is
+    empty, so is the result.
     """
     n_blocks, blocks = _matchers(items, error_percent, min_item_words)
     found = (docs.select("doc_id", F.inline_outer(matches)) for matches in blocks)
@@ -60,14 +61,20 @@ def drop_contaminated(
     docs: DataFrame,
     items: DataFrame,
     error_percent: int = ERROR_PERCENT,
-    min_item_words: int = MIN_ITEM_WORDS,
+    min_item_words: int = 1,
 ) -> DataFrame:
-    """The rows without a :func:`find_contamination`, with all their columns and no shuffle."""
+    """The rows without a :func:`find_contamination`, with all their columns.
+
+    One block of items is a plain filter. Several each note the digests of the rows that quote them,
+    and those are removed together, so the documents are never written in between.
+    """
     n_blocks, blocks = _matchers(items, error_percent, min_item_words)
-    for number, matches in enumerate(blocks, 1):
-        clean = docs.where(F.size(matches) == 0)
-        docs = stage(clean) if number < n_blocks else clean
-    return docs
+    if n_blocks == 1:
+        return docs.where(F.size(next(blocks)) == 0)
+    quoting = (stage(docs.where(F.size(matches) > 0).select(row_key())) for matches in blocks)
+    dropped = broadcast_if_small(stage(reduce(DataFrame.union, quoting).distinct()))
+    keyed = docs.select(F.struct("*").alias("row"), row_key())
+    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 def nearest_stretch(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:

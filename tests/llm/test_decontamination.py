@@ -29,7 +29,7 @@ def brute_force(rows, items):
         for item_id, item in set(items):
             pattern, words = (re.findall(r"[^\W_]+", (t or "").casefold()) for t in (item, text))
             distance, end = by_table(pattern, words)
-            if len(pattern) >= 5 and distance <= len(pattern) // 5:
+            if pattern and distance <= len(pattern) // 5:
                 yield doc_id, item_id, distance, len(pattern), end
 
 
@@ -82,6 +82,13 @@ def test_case_punctuation_and_length_do_not_hide_a_quote(spark):
     assert_same_rows(found, [(1, 1, 0, 8, 200_008), (2, 2, 1, 13, 15)])
 
 
+def test_a_short_item_is_found_if_it_is_quoted_exactly(spark):
+    rows = [(1, "Quiz: who wrote Finnegans Wake? Guess."), (2, "Who read Finnegans Wake?")]
+    docs, items = documents(spark, rows), benchmark(spark, [(7, "Who wrote Finnegans Wake?")])
+    assert_same_rows(find_contamination(docs, items), [(1, 7, 0, 4, 5)])
+    assert find_contamination(docs, items, min_item_words=5).collect() == []
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, prose(1))]), benchmark(spark, [(1, prose(1, 20))])
     assert find_contamination(docs.limit(0), items).collect() == []
