@@ -30,6 +30,8 @@ from templatelens.sources.tables import escape_glob
 ROW_GROUP_BYTES = 2 * 1024**2
 PAGE_BYTES = 256 * 1024
 MIN_SHARD_DOCS = 200
+# The text that goes into one shard, and so through one task, on average at most.
+SHARD_BYTES = 512 * 1024**2
 
 _METADATA = "doc_id long, shard int, offset long, n_tokens long"
 _ENCODING = {
@@ -60,8 +62,9 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the corpus to the new ``folder``.
 
     A null or empty text is just the end id. Repeated rows are all written, equal ids in the order
-    of their texts, and null ids first. Without ``n_shards``, there are up to as many shards as
-    shuffle partitions. Texts are read and shuffled once, before they are encoded, and ids never.
+    of their texts, and null ids first. An empty table gives a corpus without documents. Without
+    ``n_shards``, there is a shard for every :data:`SHARD_BYTES` of text, and a small corpus gets up
+    to one for each shuffle partition. Texts are shuffled once, before they are encoded; ids never.
     """
     spark = docs.sparkSession
     encode = tokenizer.for_tasks(spark)
@@ -140,7 +143,8 @@ def _in_shards(texts: DataFrame, n_shards: int | None) -> DataFrame:
     """
     if not n_shards:
         n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_shards = max(min(n_partitions, texts.count() // MIN_SHARD_DOCS), 1)
+        n_docs, size = texts.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
+        n_shards = max(min(n_partitions, n_docs // MIN_SHARD_DOCS), size // SHARD_BYTES + 1)
     shares = [n / n_shards for n in range(1, n_shards + 1)]
     last_ids = texts.approxQuantile("doc_id", shares, 0.05 / n_shards)[:-1]
     ends = F.from_json(F.lit(json.dumps(last_ids)), "array<double>")
