@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that also holds the
 ``labels`` and ``benchmark`` tables. All but the last return rows of ``docs`` with every column
-unchanged, whatever other columns there are, and all turn an empty table into an empty one.
+unchanged, whatever other columns there are. All read texts of any length whole, and turn an empty
+table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,20 @@ from templatelens.llm.decontamination import drop_contaminated
 from templatelens.llm.mixing import mix_sources
 from templatelens.llm.quality import drop_low_quality
 from templatelens.llm.simhash import drop_near_duplicates
-from templatelens.session import stage
+from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unlike the trusted ones."""
+    """Drop null, short and repetitive texts, and those unlike the trusted ones; repeats stay."""
     return drop_low_quality(docs, recipe.quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact and near copies."""
+    """Keep one row, that with the least id, of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. Null ids lose, and a digest settles other ties.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -50,9 +54,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to the shared folder for the next."""
-    docs = recipe.documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as a table for the next to read.
+
+    Without an ``output_dir``, the tables go to a new shared folder. Given that of a run that was
+    stopped, this goes on after its last complete stage.
+    """
+    store, docs = Store(spark, output_dir), recipe.documents(spark, sf_dir)
+    for name, apply in STAGES:
+        table = store.table(name)
+        docs = table.read() if table.exists() else table.replace(apply(spark, docs, sf_dir))
     return docs
