@@ -49,7 +49,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     ``source_size`` and ``target`` are the words that its ``source`` has and should give. A null
     text has no words, a null source is a source like the others, and a source without words gives
     nothing. Repeated rows and null ids count like any other. The result depends only on the rows
-    and the mixture, not on their order or partitioning.
+    and the mixture, not on their order or partitioning. A text of any length is counted and taken
+    whole, and an empty table gives an empty result.
     """
     return _sampled(docs, mixture).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"

@@ -60,7 +60,8 @@ def judge_quality(
     words in three-word windows that occur more than once. ``base_failed`` marks texts of under
     :data:`MIN_WORDS` words or with over :data:`MAX_REPEAT_PERCENT` percent repeated ones. The rest
     are ``kept`` if their ``score`` is at least ``min_score``. A null or empty text counts and
-    scores zero and is not kept; a long one is read to its end.
+    scores zero and is not kept; a long one is read to its end. Repeated rows and null ids are
+    judged like any other, and an empty table gives an empty result.
     """
     judged = F.inline(F.array(_measures(docs, log_ratios)))
     measured = docs.select("doc_id", judged)

@@ -53,7 +53,8 @@ def group_near_duplicates(
 
     That is the least ``doc_id`` that can be reached in steps of at most ``max_distance`` bits.
     Null and empty texts share the fingerprint zero and link like any other. Repeated rows stay.
-    A null id links like the others, and names a component only if it has no other id.
+    A null id links like the others, and names a component only if it has no other id. Texts of any
+    length are hashed whole, and an empty table gives an empty result.
     """
     prints = stage(docs.select("doc_id", fingerprint("text", shingle_words)))
     grouped = stage(_grouped(prints, F.col("doc_id"), max_distance))

@@ -22,7 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
 
     Content is normalised only as far as no tokenizer can notice: null is empty, and all is UTF-8.
     Of each content that the cache lacks, one whole text is encoded and its count appended. Rows
-    with null or repeated ids are counted like any other.
+    with null or repeated ids are counted like any other, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = f"{cache_dir}/tokenizer_digest={tokenizer.digest}"

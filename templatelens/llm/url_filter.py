@@ -36,6 +36,7 @@ def judge_urls(
     subdomains if the URL's path starts with its own; a null path is empty and fits any. The longest
     rule wins, then the one with the longer host, then block. Pages that no rule fits get
     ``default``. Rules that lack a host, a known verdict or the path's leading slash are ignored.
+    A URL of any length is judged whole, and an empty table of pages gives an empty result.
     """
     if default not in ("allow", "block"):
         raise ValueError("default must be 'allow' or 'block'")

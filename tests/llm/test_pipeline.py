@@ -3,8 +3,12 @@
 from collections import Counter
 from itertools import accumulate
 
+import pytest
+
 import corpus_pipeline
 from templatelens.session import stage
+from tests.comparing import rows_of
+from tests.interruptions import stopped_after_writing
 from tests.llm.corpora import documents, odd_rows, prose
 
 QUESTION = prose("question", 30)
@@ -45,3 +49,25 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, en
 def test_no_documents_give_no_tokens(spark, tmp_path, tokenizer_dir):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_path, name):
+    docs = write_tables(spark, tmp_path, [(1, prose(1, 100_000)), *odd_rows()])
+    kept = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    assert 1 in {row[0] for row in kept}
+    assert len(kept) == docs.count() if name == "token_output" else set(kept) <= set(rows_of(docs))
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        return lambda _, docs, __: calls.append(doc_id) or docs.where(f"doc_id <> {doc_id}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"stage_{n}", without(n)) for n in range(3)])
+    write_tables(spark, tmp_path, [(n, "text") for n in range(4)])
+    with stopped_after_writing("stage_1"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "run"))
+    assert calls == [0, 1, 2] and [row.doc_id for row in result.collect()] == [3]

@@ -40,8 +40,9 @@ def test_cascade_is_exact_over_its_universe(spark):
 
 
 def test_hand_written_cases(spark):
-    www = "www.example.com"
+    www, long_host, long_path = "www.example.com", "a." * 20_000 + "net", "/es" * 100_000
     cases = {
+        f"http://{long_host}{long_path}": (long_host, long_path, "net/es/", "block"),
         "https://WWW.Example.COM/en/a?q=/#f": (www, "/en/a", f"{www}/en/", "allow"),
         "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
