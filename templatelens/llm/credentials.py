@@ -41,8 +41,8 @@ class _Part(NamedTuple):
 
 # A key opens its line or follows a brace, comma or semicolon, whatever it is indented or quoted by.
 _KEY_START = r"""(?:\A|[\n{,;])[ -]*+["']?[\w.-]*"""
-# A value that is a plain word, or ends a sentence.
-_PROSE_VALUE = r"(?U):\W*+\p{L}++\W*+\z"
+# A name, a colon and one plain word.
+_PROSE_VALUE = r"(?U)\A[^:=]*+:\W*+\p{L}++\W*+\z"
 
 
 def _setting(kind: str, names: str) -> _Part:
