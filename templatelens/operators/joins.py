@@ -25,8 +25,8 @@ class Lookup:
 
     def __init__(self, entries: DataFrame, on: Sequence[str], is_stored: bool = False):
         self.entries = entries if is_stored else stage(entries)
-        (size,) = self.entries.selectExpr(_SIZE_IN_BYTES).first()
-        self.is_broadcast = size <= BROADCAST_LIMIT_BYTES
+        (self.size,) = self.entries.selectExpr(_SIZE_IN_BYTES).first()
+        self.is_broadcast = self.size <= BROADCAST_LIMIT_BYTES
         self._on = list(on)
 
     def join(self, facts: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:

@@ -11,6 +11,7 @@ from templatelens.functions.arrays import flat_map, index, look_up
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import fold, name_list
 from templatelens.operators import diff
+from templatelens.operators.fetching import ORIGIN, fetch, origin
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.templates.activities import with_trees
@@ -44,16 +45,15 @@ _DIFFERENCE = (
 
 def compare_successive(templates: DataFrame) -> DataFrame:
     """The differences between each sound template and its factory's preceding one."""
-    digests = _digests(templates)
-    return _compare(templates, digests, successive_pairs(digests))
+    digested = _with_digests(templates)
+    return _compare(digested, successive_pairs(digested))
 
 
 def compare_two(templates: DataFrame, left_id: int, right_id: int) -> DataFrame:
     """The differences between any two sound templates, reported under the right one's factory."""
     check_ids(left_id, right_id)
-    chosen = templates.where(F.col("template_id").isin(left_id, right_id))
-    digests = _digests(chosen)
-    return _compare(chosen, digests, _single_pair(digests, left_id, right_id))
+    digested = _with_digests(templates.where(F.col("template_id").isin(left_id, right_id)))
+    return _compare(digested, _single_pair(digested, left_id, right_id))
 
 
 def compare_archived(archive: SnapshotArchive, left_id: int, right_id: int) -> DataFrame:
@@ -111,24 +111,24 @@ def _single_pair(templates: DataFrame, left_id: int, right_id: int) -> DataFrame
     )
 
 
-def _compare(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
+def _compare(digested: DataFrame, pairs: DataFrame) -> DataFrame:
     """Successive exports share most resources, so only those that differ in digest are shredded."""
-    changed = stage_for_shredding(_changed_parts(templates, digests, pairs))
+    changed = stage_for_shredding(_changed_parts(digested, pairs))
     in_context = with_kinds(
         changed.selectExpr("template_id", "parameters", "concat(resources, context) AS resources")
     )
     return _differences(
-        templates.sparkSession,
+        digested.sparkSession,
         lambda table: table.build(in_context if table.looks_up else changed),
         lambda records: records.select("*", "template_id.*"),
     )
 
 
-def _digests(templates: DataFrame) -> DataFrame:
-    """Stage a hash of each template's ``root`` parameters, and one of each resource's ``own`` text.
+def _with_digests(templates: DataFrame) -> DataFrame:
+    """Stage templates with hashes of their ``root`` parameters and each resource's ``own`` text.
 
     A resource's ``digest`` also covers all that its rows look up, and ``needs`` lists the places of
-    the datasets among that.
+    the datasets among that. This is the only time that the documents are parsed.
     """
     named_in = f"array_join(regexp_extract_all(r.resource, {literal(_REFERENCE)}, 1), ',')"
     names = let("listed", json.to_node(f"concat('[', {named_in}, ']')"), json.elements("listed"))
@@ -145,17 +145,19 @@ def _digests(templates: DataFrame) -> DataFrame:
     digests = let("datasets", index(places), digests)
     digests = let("hashes", "transform(resource_texts, r -> xxhash64(r.resource))", digests)
     digests = let("root", "xxhash64(parameters)", digests)
-    return stage(templates.selectExpr("factory_id", "template_id", *named(digests=digests)))
+    kept = ("factory_id", "template_id", "parameters", "resource_texts")
+    return stage(templates.selectExpr(*kept, *named(digests=digests)))
 
 
-def _changed_parts(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -> DataFrame:
+def _changed_parts(digested: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both sides of each pair as templates of their own, which hold only the changed resources.
 
     Their ``context`` is the same on both sides: the unchanged resources that look up something that
     changed, and the unchanged datasets that any of all these need.
     """
+    digests = digested.select("template_id", F.struct("digests.*", origin(digested)))
     for side in ("left", "right"):
-        own = digests.selectExpr(f"template_id AS {side}_template_id", f"digests AS {side}_side")
+        own = digests.toDF(f"{side}_template_id", f"{side}_side")
         pairs = pairs.join(own, f"{side}_template_id")
 
     def only_in(one: str, other: str, field: str) -> str:
@@ -173,20 +175,21 @@ def _changed_parts(templates: DataFrame, digests: DataFrame, pairs: DataFrame) -
         context=let("shared", "array_intersect(wanted, that.parts.own)", context),
         differs="size(wanted) > 0 OR this.root <> that.root",
     )
-    sides = stage(
+    sides = (
         pair_sides(pairs)
         .selectExpr("*", "IF(is_left, left_side, right_side) AS this")
         .selectExpr("*", "IF(is_left, right_side, left_side) AS that")
         .selectExpr("*", unpack(let("wanted", wanted, chosen)))
         .where("differs")
-        .selectExpr("template_id", "changed", "context", *named(side=_SIDE))
+        .selectExpr("template_id", "changed", "context", f"this.{ORIGIN}", *named(side=_SIDE))
     )
-    parts = templates.join(sides, "template_id").selectExpr(
-        "side AS template_id",
-        "parameters",
-        "transform(changed, i -> resource_texts[i]) AS resource_texts",
-        *named(context=as_nodes("transform(context, i -> resource_texts[i])")),
+    own_parts = named(
+        template_id="side",
+        parameters="parameters",
+        resource_texts="transform(changed, i -> resource_texts[i])",
+        context=as_nodes("transform(context, i -> resource_texts[i])"),
     )
+    parts = fetch(digested, sides, "template_id", lambda some: some.selectExpr(*own_parts))
     return with_trees(with_nodes(parts)).hint("rebalance")
 
 

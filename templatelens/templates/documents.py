@@ -21,6 +21,7 @@ from templatelens.functions.arrays import distinct_by, flat_map, index
 from templatelens.functions.json_documents import is_well_formed, split_document, trim_document
 from templatelens.functions.sql import let, literal, literals, named, struct, unpack
 from templatelens.functions.text import fold
+from templatelens.operators.fetching import ORIGIN, fetch, origin
 from templatelens.session import stage
 
 # Folded resource kinds.
@@ -33,6 +34,9 @@ TRIGGERS = "triggers"
 GLOBAL_PARAMETERS = "globalparameters"
 KINDS = (WORKFLOWS, DATASETS, DATAFLOWS, LINKED_SERVICES, RUNTIMES, TRIGGERS, GLOBAL_PARAMETERS)
 
+# Up to this many submissions for each core, parsing them all is quicker than choosing first.
+SHORT_HISTORY_PER_CORE = 1000
+
 # How the export format spells a resource's type, and wraps its name and its dependencies.
 _TYPE_PREFIX = "Microsoft.DataFactory/factories/"
 _NAME_PREFIX = "[concat(parameters('factoryName'), '/"
@@ -100,16 +104,22 @@ def newest_usable(submissions: DataFrame, prepare: Callable[[DataFrame], DataFra
     """Each factory's newest row among those that the costly ``prepare`` lets through, staged.
 
     The newest submission nearly always passes, so it is found from the ids and prepared alone.
-    Only where it fails are all the factory's older submissions prepared as well.
+    Only where it fails are all the factory's older submissions prepared as well. Bodies are fetched
+    where they lie. A short history is prepared whole instead, which takes one job and not six.
     """
-    ids = submissions.select("factory_id", "template_id")
-    newest = stage(ids.groupBy("factory_id").agg(F.max("template_id").alias("template_id")))
-    usable = stage(prepare(submissions.join(newest, "template_id", "left_semi")))
-    failed = newest.join(usable, "factory_id", "left_anti").toDF("factory_id", "failed_id")
-    older = stage(ids.join(failed, "factory_id").where("template_id < failed_id"))
-    if older.isEmpty():
-        return usable.selectExpr("factory_id", "* EXCEPT (factory_id)")
-    fallbacks = prepare(submissions.join(older, "template_id", "left_semi"))
+    cores = submissions.sparkSession.sparkContext.defaultParallelism
+    if submissions.count() <= SHORT_HISTORY_PER_CORE * cores:
+        return stage(newest_per_factory(prepare(submissions)))
+
+    def prepared(chosen: DataFrame) -> DataFrame:
+        return fetch(submissions, chosen.select("template_id", ORIGIN), "template_id", prepare)
+
+    ids = submissions.select("factory_id", "template_id", origin(submissions))
+    newest = newest_per_factory(ids)
+    usable = stage(prepared(newest))
+    failed = newest.join(usable, "factory_id", "left_anti")
+    older = ids.join(failed.selectExpr("factory_id", "template_id AS failed_id"), "factory_id")
+    fallbacks = prepared(older.where("template_id < failed_id"))
     return stage(newest_per_factory(fallbacks)).unionByName(usable)
 
 
