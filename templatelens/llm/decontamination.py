@@ -1,37 +1,29 @@
 """Find documents that quote an item of a test set, even with some words changed.
 
-An item that may be off by ``k`` edits is cut into ``k + 1`` pieces, of which the edits must leave
-one intact. One automaton finds all intact pieces, and only the words around them are verified, with
-the bit-parallel edit distance of Myers ("A fast bit-vector algorithm for approximate string
-matching based on dynamic programming", 1999). No match within the budget is missed.
+Items are found by their intact pieces and verified by edit distance, so no match within the budget
+is missed (:mod:`~templatelens.llm.piece_matching`). A test set that fits one block is broadcast and
+costs one scan of the corpus. Any larger one costs two (:mod:`~templatelens.llm.piece_routing`).
 
 An edit inserts, deletes or replaces one word. Here a word is a run of letters and digits or one
 character of a script written without spaces; case, punctuation and spacing cost nothing.
 """
 
 import math
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.llm.frames import broadcast_if_small, row_key
-from templatelens.llm.tasks import each_text, per_worker, text_of, utf8
+from templatelens.llm.piece_matching import PieceIndex, Tolerance, words_of
+from templatelens.llm.piece_routing import routed_matches
+from templatelens.llm.tasks import each_text, per_worker, utf8
 from templatelens.session import stage
 
 ERROR_PERCENT = 20
-# The items are indexed in blocks of about this size; each block costs one pass over the documents.
+# A task indexes about this many bytes of items at most.
 BLOCK_BYTES = 4 * 1024**2
 
-# Hiragana, katakana and the CJK ideographs.
-_UNSPACED = "ぁ-ヺ㐀-鿿"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _FIELDS = ("item_id", "distance", "item_words", "end_word")
 
 
@@ -51,10 +43,12 @@ def find_contamination(
     Repeated items count once; null and repeated ids are passed on as they are. If either table is
     empty, so is the result.
     """
-    n_blocks, blocks = _matchers(items, error_percent, min_item_words)
-    found = (docs.select("doc_id", F.inline_outer(matches)) for matches in blocks)
-    found = (rows.where("distance IS NOT NULL") for rows in found)
-    return reduce(DataFrame.unionByName, map(stage, found) if n_blocks > 1 else found)
+    tolerance = Tolerance(error_percent, min_item_words)
+    items, n_blocks = _in_blocks(items)
+    if n_blocks > 1:
+        return routed_matches(docs, items, tolerance).select("doc_id", *_FIELDS)
+    found = docs.select("doc_id", F.inline_outer(_quoted_items(items, tolerance)))
+    return found.where("distance IS NOT NULL")
 
 
 def drop_contaminated(
@@ -65,114 +59,34 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows without a :func:`find_contamination`, with all their columns.
 
-    One block of items is a plain filter. Several each note the digests of the rows that quote them,
-    and those are removed together, so the documents are never written in between.
+    One block of items is a plain filter. With several, the digests of the quoting rows are found
+    first, and those rows are removed in one more scan.
     """
-    n_blocks, blocks = _matchers(items, error_percent, min_item_words)
+    tolerance = Tolerance(error_percent, min_item_words)
+    items, n_blocks = _in_blocks(items)
     if n_blocks == 1:
-        return docs.where(F.size(next(blocks)) == 0)
-    quoting = (stage(docs.where(F.size(matches) > 0).select(row_key())) for matches in blocks)
-    dropped = broadcast_if_small(stage(reduce(DataFrame.union, quoting).distinct()))
+        return docs.where(F.size(_quoted_items(items, tolerance)) == 0)
+    quoting = stage(routed_matches(docs, items, tolerance).select("row_key").distinct())
     keyed = docs.select(F.struct("*").alias("row"), row_key())
-    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
+    return keyed.join(broadcast_if_small(quoting), "row_key", "left_anti").select("row.*")
 
 
-def nearest_stretch(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
-    """The least edit distance of ``pattern`` to a stretch of ``words``, and where it first ends.
-
-    One column of the distance table is held as two integers, whose bits say where it rises and
-    where it falls from one row to the next.
-    """
-    places: dict[str, int] = defaultdict(int)
-    for index, word in enumerate(pattern):
-        places[word] |= 1 << index
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls, distance = all_rows, 0, len(pattern)
-    best = (distance, 0)
-    for end, word in enumerate(words, 1):
-        equal = places.get(word, 0)
-        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        grown, shrunk = falls | ~(unchanged | rises), rises & unchanged
-        distance += bool(grown & last_row) - bool(shrunk & last_row)
-        rises = (shrunk << 1 | ~(unchanged | grown << 1)) & all_rows
-        falls = grown << 1 & unchanged & all_rows
-        if distance < best[0]:
-            best = (distance, end)
-    return best
-
-
-class _PieceIndex:
-    """The pieces of one block of items, and the search for them in one text."""
-
-    def __init__(self, items: list[tuple[int, str]], error_percent: int, min_item_words: int):
-        self.items = []
-        origins = defaultdict(list)
-        for item_id, text in items:
-            words = _WORD.findall(text.casefold())
-            if len(words) < max(min_item_words, 1):
-                continue
-            budget = len(words) * error_percent // 100
-            for start, end in pairwise(len(words) * n // (budget + 1) for n in range(budget + 2)):
-                origins[f" {' '.join(words[start:end])} "].append((len(self.items), end))
-            self.items.append((item_id, words, budget))
-        self.automaton = ahocorasick.Automaton()
-        for piece, places in origins.items():
-            self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
-
-    def matches(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        words = _WORD.findall(text.decode(errors="replace").casefold())
-        for number, starts in self._likely_starts(words).items():
-            item_id, pattern, budget = self.items[number]
-            verified = []
-            for start, end in _windows(starts, len(pattern), budget):
-                distance, length = nearest_stretch(pattern, words[start:end])
-                verified.append((distance, start + length))
-            distance, end = min(verified)
-            if distance <= budget:
-                yield item_id, distance, len(pattern), end
-
-    def _likely_starts(self, words: list[str]) -> dict[int, set[int]]:
-        """By item, the words at which it would start if its intact pieces had not moved."""
-        spaced = f" {' '.join(words)} "
-        starts, n_words, counted = defaultdict(set), 0, 0
-        for end, places in self.automaton.iter(spaced) if self.items else ():
-            n_words, counted = n_words + spaced.count(" ", counted, end), end
-            for number, piece_end in places:
-                starts[number].add(n_words - piece_end)
-        return starts
-
-
-def _windows(starts: set[int], length: int, budget: int) -> list[list[int]]:
-    """The stretches to verify, merged so that no word is read twice for one item."""
-    merged: list[list[int]] = []
-    for start in sorted(starts):
-        if not merged or start - budget > merged[-1][1]:
-            merged.append([max(start - budget, 0), 0])
-        merged[-1][1] = start + length + budget
-    return merged
-
-
-def _matchers(
-    items: DataFrame, error_percent: int, min_item_words: int
-) -> tuple[int, Iterator[Column]]:
-    """The number of blocks and, loading one at a time, each block's matches in ``text``."""
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must be from 0 to 99")
-    items = items.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
+def _in_blocks(items: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct items, each with its ``block``, and the number of blocks."""
+    items = items.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
     (size,) = items.selectExpr("coalesce(sum(octet_length(text) + 16), 1)").first()
     n_blocks = math.ceil(size / BLOCK_BYTES)
+    return items.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_blocks}) AS block"), n_blocks
 
-    def matcher(block: int) -> Column:
-        rows = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").collect()
-        settings = (list(map(tuple, rows)), error_percent, min_item_words)
-        index = per_worker(items.sparkSession, _PieceIndex, *settings)
 
-        @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>")
-        def quoted_items(texts: pa.Array) -> pa.Array:
-            kind = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
-            return pa.array([list(index().matches(text)) for text in each_text(texts)], kind)
+def _quoted_items(block: DataFrame, tolerance: Tolerance) -> Column:
+    """The matches in ``text`` of one block of items, which is broadcast."""
+    items = [tuple(item) for item in block.select("item_id", "text").collect()]
+    index = per_worker(block.sparkSession, PieceIndex, items, tolerance)
 
-        return quoted_items(utf8("text"))
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>")
+    def quoted_items(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
+        return pa.array([list(index().matches(words_of(text))) for text in each_text(texts)], kind)
 
-    return n_blocks, map(matcher, range(n_blocks))
+    return quoted_items(utf8("text"))

@@ -23,12 +23,14 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.to_json(F.struct("*"), _WHOLE_TIMES))).alias("row_key")
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+def broadcast_if_small(narrow: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Count the rows, and mark them for a broadcast join or else for a shuffled hash join.
 
-    Neither sorts the wide rows on the other side.
+    Neither sorts the wide rows on the other side. Rows that hold lists are measured by the
+    ``entries`` that were gathered into them.
     """
-    return narrow.hint("broadcast" if narrow.count() <= BROADCAST_LIMIT_ROWS else "shuffle_hash")
+    size = (narrow if entries is None else entries).count()
+    return narrow.hint("broadcast" if size <= BROADCAST_LIMIT_ROWS else "shuffle_hash")
 
 
 def take_rows(rows: DataFrame, keys: DataFrame, wanted: DataFrame) -> DataFrame:

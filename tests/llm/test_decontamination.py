@@ -6,9 +6,11 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from templatelens.llm import decontamination
-from templatelens.llm.decontamination import drop_contaminated, find_contamination, nearest_stretch
+from templatelens.llm import decontamination, frames, piece_routing
+from templatelens.llm.decontamination import drop_contaminated, find_contamination
+from templatelens.llm.piece_matching import nearest_stretch
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -24,12 +26,12 @@ def by_table(pattern, words):
     return best
 
 
-def brute_force(rows, items):
+def brute_force(rows, items, error_percent=20):
     for doc_id, text in rows:
         for item_id, item in set(items):
             pattern, words = (re.findall(r"[^\W_]+", (t or "").casefold()) for t in (item, text))
             distance, end = by_table(pattern, words)
-            if pattern and distance <= len(pattern) // 5:
+            if pattern and distance <= len(pattern) * error_percent // 100:
                 yield doc_id, item_id, distance, len(pattern), end
 
 
@@ -45,6 +47,12 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+@pytest.fixture(params=["broadcast", "routed"])
+def either_plan(request, monkeypatch):
+    if request.param == "routed":
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", 20)
+
+
 @settings(deadline=None, database=None)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=120))
 def test_bit_parallel_distance_equals_the_table(pattern, words):
@@ -71,7 +79,7 @@ def test_no_match_within_the_budget_is_missed(spark, monkeypatch, block_bytes):
     assert_same_rows(drop_contaminated(docs, benchmark(spark, items)), clean)
 
 
-def test_case_punctuation_and_length_do_not_hide_a_quote(spark):
+def test_case_punctuation_and_length_do_not_hide_a_quote(spark, either_plan):
     items = [(1, "Which river flows through the Straße of Ulm?"), (2, "日本で一番高い山は何ですか")]
     rows = [
         (1, prose(1, 200_000) + " WHICH!! river\nflows, through the STRASSE of ulm"),
@@ -89,7 +97,48 @@ def test_a_short_item_is_found_if_it_is_quoted_exactly(spark):
     assert find_contamination(docs, items, min_item_words=5).collect() == []
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("error_percent", [0, 45])
+def test_a_full_filter_and_a_hot_item_change_no_match(spark, monkeypatch, error_percent):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(piece_routing, "MAX_FILTER_BYTES", 8)
+    monkeypatch.setattr(piece_routing, "TASK_BYTES", 2000)
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_ROWS", 0)
+    rng = random.Random(error_percent)
+    items = [(n // 2, prose(f"item {n}", size)) for n, size in enumerate([12, 3, 25, 40, 8, 60])]
+    rows = odd_rows()
+    for doc_id in range(45):
+        item = items[0 if doc_id % 2 else rng.randrange(len(items))][1]
+        first, second = (edited(item, rng.randrange(3), rng) for _ in "ab")
+        rows.append((doc_id, f"{first} {prose(doc_id, rng.choice([0, 40, 250]))} {second}"))
+    expected = list(brute_force(rows, items, error_percent))
+    assert len(expected) > 20
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), error_percent)
+    assert_same_rows(found, expected)
+
+
+def test_many_blocks_of_items_take_two_scans_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    items = [(n, prose(f"item {n}", 20)) for n in range(60)]
+    rows = [(n, f"{prose(n, 50)} {items[n][1] if n < 4 else ''}") for n in range(10)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["block", "row_no"], F.lit("other")))
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark, items))
+    assert_same_rows(found, [(n, n, 0, 20, 70) for n in range(4)])
+    assert rows_read.value == 2 * len(rows)
+
+
+def test_items_without_words_match_nothing(spark, either_plan):
+    items = benchmark(spark, [(1, None), (2, ""), (3, "?!")])
+    assert find_contamination(documents(spark, odd_rows()), items).collect() == []
+
+
+def test_empty_tables(spark, either_plan):
     docs, items = documents(spark, [(1, prose(1))]), benchmark(spark, [(1, prose(1, 20))])
     assert find_contamination(docs.limit(0), items).collect() == []
     assert drop_contaminated(docs, items.limit(0)).count() == 1
