@@ -1,10 +1,11 @@
 """Jobs about the tables and columns of the two warehouses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from templatelens.plans._inputs import catalog, tables, warehouse
 from templatelens.session import new_folder
-from templatelens.sources import untyped_csv
+from templatelens.sources import csv_records, files, untyped_csv
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.warehouses import catalogs, date_columns, drift, imports, matching, statistics
@@ -39,6 +40,15 @@ def import_csv_folder(
     return untyped_csv.import_folder(data_dir, Store(spark, output_dir), delimiter, quote)
 
 
+def check_csv_folder(
+    spark: SparkSession, data_dir: str, delimiter: str = ",", quote: str = '"'
+) -> DataFrame:
+    """List every malformed record of the CSV files below a folder, with its line and the reason."""
+    records = csv_records.read_records(spark, data_dir, csv_records.Dialect(delimiter, quote))
+    file = F.expr(files.path_below(spark, data_dir, "file"))
+    return csv_records.malformed_records(records).withColumn("file", file)
+
+
 def object_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every object of the old warehouse with the row count from its statistics."""
     return statistics.object_row_counts(*tables(spark, data_dir, "left_objects", "left_partitions"))

@@ -20,3 +20,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else []
     return [entry.getPath().getName() for entry in entries]
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def path_below(spark: SparkSession, folder: str, uri: str) -> str:
+    """SQL for the path from ``folder`` to the file that a scan reports by its ``uri``."""
+    system, location = locate(spark, folder)
+    skipped = len(system.makeQualified(location).toUri().getRawPath().rstrip("/")) + 1
+    return f"url_decode(replace(substr(parse_url({uri}, 'PATH'), {skipped + 1}), '+', '%2B'))"

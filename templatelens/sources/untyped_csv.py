@@ -1,8 +1,9 @@
 """Import CSV exports whose layout nobody has written down.
 
 The header names the columns, and all values of all files decide their types. That takes two passes
-over the files, neither of which shuffles a row. Quoted fields may hold line breaks, so each file is
-read by one task: a large export should come as many files.
+over the files, neither of which shuffles a row. Quoted fields may hold line breaks, so Spark reads
+each file in one task. An export with a file too large for that is read in splits instead, by
+:mod:`~templatelens.sources.csv_records`, and gives the same rows.
 """
 
 import re
@@ -10,12 +11,16 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from templatelens.functions.sql import identifier, literal, named, struct
+from templatelens.functions.sql import identifier, literal, literals, named, struct
 from templatelens.operators.narrowest_types import count_values, infer_types, with_types
 from templatelens.session import run_concurrently
 from templatelens.sources import files
 from templatelens.sources.csv_exports import read_csv
+from templatelens.sources.csv_records import Dialect, read_records
 from templatelens.sources.store import Store
+from templatelens.sources.tables import escape_glob
+
+SPLIT_ABOVE_BYTES = 1024**3
 
 _EXTENSION = re.compile(r"(?i)\.(?:csv|tsv|txt)(?:\.\w+)?$")
 _COUNTS = ["row_count", "null_count", "distinct_count"]
@@ -70,9 +75,33 @@ def read_texts(spark: SparkSession, path: str, delimiter: str = ",", quote: str
     lines are no records. A record with too many or too few fields or a stray quote stops the job,
     as does a header that is unlike the others or has an empty or repeated name.
     """
-    if not delimiter or len(quote) != 1 or quote in delimiter:
-        raise ValueError("need a delimiter, and one other character as the quote")
+    dialect = Dialect(delimiter, quote)
     fields = read_csv(spark, path, inferSchema="false", sep=delimiter, quote=quote, escape=quote)
     if not fields.columns:
         raise ValueError(f"{path} has no header")
+    if _has_large_file(spark, path):
+        fields = _as_columns(read_records(spark, path, dialect), fields.columns)
     return fields.selectExpr(*named(**{c: f"nullif({identifier(c)}, '')" for c in fields.columns}))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    if files.total_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
+        return False
+    listed = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
+    return not listed.where(f"length > {SPLIT_ABOVE_BYTES}").isEmpty()
+
+
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """The records below the headers as a table. Reading it fails at any that does not fit."""
+
+    def lowered(texts: str) -> str:
+        return f"transform({texts}, text -> lower(text))"
+
+    problem = f"""CASE
+        WHEN problem IS NOT NULL THEN problem
+        WHEN size(fields) <> {len(names)} THEN 'expected {len(names)} fields'
+        WHEN is_header AND {lowered("fields")} <> {lowered(f"array({literals(names)})")}
+            THEN 'the header is unlike the others, or has an empty or repeated name' END"""
+    stop = f"raise_error(concat('line ', line_no, ' of ', file, ': ', {problem}))"
+    values = named(**{name: f"get(fields, {number})" for number, name in enumerate(names)})
+    return records.where(f"IF({problem} IS NULL, NOT is_header, {stop})").selectExpr(*values)

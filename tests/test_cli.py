@@ -17,6 +17,7 @@ OTHER_INPUT = {
     "compare_stored_digests",
     "import_catalog_files",
     "import_csv_folder",
+    "check_csv_folder",
     "import_linked_files",
     "import_template_files",
     "reconcile_export_folder",
