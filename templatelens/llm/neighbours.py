@@ -6,24 +6,29 @@ exactly. How many it must visit depends on the data, so that number is not guess
 are searched by brute force against all rows, and the least number that reaches the wanted recall
 is taken.
 
+A table that needs more partitions than one sample can shape gets a second level: each partition is
+sampled anew and learns a router of its own, in a task of its own.
+
 Partitions are laid end to end and cut into tiles of equal size. Small ones share a tile, to which a
 query travels once, and a crowded one is spread over many. A tile that very many queries visit is
 searched in several shifts, so no task holds more than a tile of either.
 """
 
+import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from templatelens.llm.frames import broadcast_if_small
-from templatelens.llm.space_partitions import Router, learn_router
+from templatelens.llm.space_partitions import NestedRouter, Router, learn_router
 from templatelens.llm.tasks import per_worker
-from templatelens.llm.vectors import HIT, Block, best, directions, lengths, nearest
+from templatelens.llm.vectors import HIT, Block, best, directions, lengths, nearest, places_in_runs
 from templatelens.session import stage
 
 SAMPLE_SIZE = 8192
@@ -31,6 +36,8 @@ TRIAL_QUERIES = 512
 TILE_BYTES = 16 * 1024**2
 
 _SAMPLES_PER_PARTITION = 32
+# Queries are ranked against all partitions in steps of this many pairs.
+_RANKS_PER_STEP = 2**20
 _HITS = "query_no long, query_id long, row_no long, vec_id long, score double"
 _IS_USABLE = """vec_id IS NOT NULL
     AND forall(embedding, x -> (abs(double(x)) < double('inf')) IS TRUE)
@@ -46,7 +53,7 @@ class VectorIndex:
     """
 
     rows: DataFrame
-    router: Router
+    router: Router | NestedRouter
     sizes: np.ndarray
     k: int
     probes: int
@@ -80,29 +87,25 @@ def build_index(
     null or non-finite component. Vectors may be of any length; a shorter one counts as padded with
     zeros. Repeated rows are indexed each time. An empty table gives an index that finds nothing.
 
-    About ``sample_size`` rows, drawn by a hash, fit the router; the number of partitions is the
-    root of the number of rows, as far as the sample gives each 32. About ``trial_queries`` rows
-    decide the number of probes. Only these two samples reach the driver.
+    The number of partitions aims at the root of the number of rows. About ``sample_size`` rows,
+    drawn by a hash, fit a router, which gets one partition for every 32 of them at most. If that
+    is half the aim or less, each of them is divided again with a sample of the same size. About
+    ``trial_queries`` rows decide the number of probes. Only those, the first sample and the
+    routers reach the driver.
     """
     if k < 1 or not 0 < recall <= 1 or min(sample_size, trial_queries) < 1:
         raise ValueError("need positive k and sample sizes, and a recall above 0 and at most 1")
     usable = _usable(vectors)
     n_rows = usable.count()
-    sample = _drawn(usable, sample_size, n_rows, "fit").toArrow()["embedding"]
+    sample = _drawn(usable, sample_size, F.lit(n_rows), "fit").toArrow()["embedding"]
     width = int(np.median(lengths(sample))) if len(sample) else 1
-    n_partitions = min(math.isqrt(n_rows), len(sample) // _SAMPLES_PER_PARTITION)
-    router = learn_router(directions(sample, width), n_partitions)
-
-    @F.arrow_udf("int")
-    def partition_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(directions(embeddings, width)).argmax(axis=1), pa.int32())
-
-    placed = {"partition": partition_of("embedding"), "row_no": F.monotonically_increasing_id()}
-    rows = stage(usable.withColumns(placed))
-    sizes = np.zeros(len(router.biases), np.int64)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-    needed = _probes_needed(rows, router, _drawn(rows, trial_queries, n_rows, "try").toArrow(), k)
+    router = _fitted(sample, width, math.isqrt(n_rows))
+    if 2 * max(sample_size // _SAMPLES_PER_PARTITION, 1) <= math.isqrt(n_rows):
+        router = _nested(usable, router, math.isqrt(n_rows), sample_size)
+    rows = stage(_placed(usable, router).withColumn("row_no", F.monotonically_increasing_id()))
+    sizes = _sizes(rows, router)
+    trials = _drawn(rows, trial_queries, F.lit(n_rows), "try").toArrow()
+    needed = _probes_needed(rows, router, trials, k)
     probes = int(np.quantile(needed, recall, method="inverted_cdf"))
     return VectorIndex(rows, router, sizes, k, probes, float((needed <= probes).mean()))
 
@@ -111,15 +114,69 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(_IS_USABLE)
 
 
-def _drawn(rows: DataFrame, wanted: int, n_rows: int, purpose: str) -> DataFrame:
-    """About ``wanted`` rows. A repeated row is drawn once, however often it occurs."""
-    draw = F.pmod(F.xxhash64(F.lit(purpose), "vec_id", "embedding"), F.lit(max(n_rows, 1)))
+def _drawn(rows: DataFrame, wanted: int, n_rows: Column, purpose: str) -> DataFrame:
+    """About ``wanted`` of every ``n_rows``. A repeated row is drawn once at most."""
+    draw = F.pmod(F.xxhash64(F.lit(purpose), "vec_id", "embedding"), F.greatest(n_rows, F.lit(1)))
     return rows.where(draw < wanted).dropDuplicates(["vec_id", "embedding"])
 
 
-def _probes_needed(rows: DataFrame, router: Router, trials: pa.Table, k: int) -> np.ndarray:
+def _fitted(sample: pa.ChunkedArray, width: int, n_partitions: int) -> Router:
+    supported = len(sample) // _SAMPLES_PER_PARTITION
+    return learn_router(directions(sample, width), min(n_partitions, supported))
+
+
+def _nested(rows: DataFrame, outer: Router, partition_rows: int, sample_size: int) -> NestedRouter:
+    """Divide each partition of ``outer`` into parts of about ``partition_rows``."""
+    placed, width = _placed(rows, outer), outer.width
+    sizes = _sizes(placed, outer)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        part = sample["partition"][0].as_py()
+        router = _fitted(sample["embedding"], width, math.ceil(sizes[part] / partition_rows))
+        return pa.table({"part": [part], "matrix": [np.vstack(router).ravel().astype(np.float32)]})
+
+    samples = _drawn(placed, sample_size, _by_partition(sizes), "divide").groupBy("partition")
+    fitted = samples.applyInArrow(fit, "part long, matrix array<float>").toArrow()
+    inner = [learn_router(np.empty((0, width)), 1)] * outer.n_partitions
+    for part, values in zip(fitted["part"].to_pylist(), fitted["matrix"]):
+        matrix = values.values.to_numpy().reshape(width + 1, -1)
+        inner[part] = Router(matrix[:-1], matrix[-1])
+    return NestedRouter(outer, inner)
+
+
+def _shared(spark: SparkSession, router: Router | NestedRouter) -> Callable:
+    """Broadcast a router with its code, so that executors need not have the package installed."""
+    return per_worker(spark, cloudpickle.loads, cloudpickle.dumps(router))
+
+
+def _placed(rows: DataFrame, router: Router | NestedRouter) -> DataFrame:
+    """Add the ``partition`` that each row is kept in."""
+    shared, width = _shared(rows.sparkSession, router), router.width
+
+    @F.arrow_udf("int")
+    def partition_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(shared().homes(directions(embeddings, width)), pa.int32())
+
+    return rows.withColumn("partition", partition_of("embedding"))
+
+
+def _sizes(placed: DataFrame, router: Router | NestedRouter) -> np.ndarray:
+    sizes = np.zeros(router.n_partitions, np.int64)
+    for partition, size in placed.groupBy("partition").count().collect():
+        sizes[partition] = size
+    return sizes
+
+
+def _by_partition(numbers: np.ndarray) -> Column:
+    """The one of ``numbers`` that belongs to a row's ``partition``."""
+    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<long>")[F.col("partition")]
+
+
+def _probes_needed(
+    rows: DataFrame, router: Router | NestedRouter, trials: pa.Table, k: int
+) -> np.ndarray:
     """For each true neighbour of each trial query, how many probes it takes to reach it."""
-    everything = np.array([len(router.biases)])
+    everything = np.array([router.n_partitions])
     if not len(trials):
         return everything
     width = int(lengths(trials["embedding"]).max())
@@ -132,19 +189,17 @@ def _probes_needed(rows: DataFrame, router: Router, trials: pa.Table, k: int) ->
         yield from _as_table(found).to_batches()
 
     truth = _top(rows.mapInArrow(brute_force, _HITS), k).select("query_no", "row_no")
-    homes = rows.join(F.broadcast(truth), "row_no").select("query_no", "partition").collect()
-    places = router.ranking(directions(trials["embedding"], router.width)).argsort(axis=1)
-    place_in = dict(zip(trials["row_no"].to_pylist(), places))
-    return np.array([place_in[query][home] + 1 for query, home in homes]) if homes else everything
+    found = rows.join(F.broadcast(truth), "row_no").groupBy("query_no")
+    points = dict(zip(trials["row_no"].to_pylist(), directions(trials["embedding"], router.width)))
+    needed = [
+        router.ranking(points[query][None])[0].argsort()[homes] + 1
+        for query, homes in found.agg(F.collect_list("partition")).collect()
+    ]
+    return np.concatenate(needed) if needed else everything
 
 
 def _search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     k, tile_rows = index.k, max(TILE_BYTES // (8 * index.router.width), 1)
-    starts = F.expr(f"array({', '.join(f'{start}L' for start in [0, *index.sizes.cumsum()])})")
-
-    def tiles_of(partition: Column) -> Column:
-        start, end = starts[partition], starts[partition + 1]
-        return F.sequence(F.floor(start / tile_rows), F.floor((end - 1) / tile_rows))
 
     def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
         return _as_table(best(_hits_in_tile(asking, held, k), k))
@@ -153,12 +208,11 @@ def _search(index: VectorIndex, queries: DataFrame) -> DataFrame:
         placed = rows.join(load, "tile").selectExpr("* EXCEPT (n_shifts)", f"{shift} AS shift")
         return placed.groupBy("tile", "shift")
 
-    visited = F.array_distinct(F.flatten(F.transform("probed", tiles_of)))
-    visits = _routed(index, queries).withColumn("tile", F.explode(visited))
+    visits = _routed(index, queries, tile_rows).selectExpr("* EXCEPT (visits)", "inline(visits)")
     n_shifts = F.ceil(F.count("*") / tile_rows).alias("n_shifts")
     load = broadcast_if_small(stage(visits.groupBy("tile").agg(n_shifts)))
-    start, end = starts[F.col("partition")], starts[F.col("partition") + 1]
-    position = start + F.pmod(F.xxhash64("row_no"), end - start)
+    start = _by_partition(index.sizes.cumsum() - index.sizes)
+    position = start + F.pmod(F.xxhash64("row_no"), _by_partition(index.sizes))
     tiled = index.rows.withColumn("tile", F.floor(position / tile_rows))
     met = in_shifts(visits, "pmod(xxhash64(row_no), n_shifts)").cogroup(
         in_shifts(tiled, "explode(sequence(0, n_shifts - 1))")
@@ -166,20 +220,40 @@ def _search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     return _top(met.applyInArrow(rerank, _HITS), k).select("query_id", "rank", "vec_id", "score")
 
 
-def _routed(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    """Stage the queries with the partitions ``probed``; more if those hold too few rows."""
-    router, sizes, probes, k = index.router, index.sizes, index.probes, index.k
+def _routed(index: VectorIndex, queries: DataFrame, tile_rows: int) -> DataFrame:
+    """Stage the queries with their ``visits``. Each probes enough partitions for ``k`` rows."""
+    sizes, probes, k, width = index.sizes, index.probes, index.k, index.router.width
+    shared, step = _shared(queries.sparkSession, index.router), _RANKS_PER_STEP // len(sizes) + 1
 
-    @F.arrow_udf("array<int>")
-    def probed(embeddings: pa.Array) -> pa.Array:
-        ranking = router.ranking(directions(embeddings, router.width))
+    def visits_of(points: np.ndarray) -> pa.Array:
+        ranking = shared().ranking(points)
         held = sizes[ranking]
         wanted = (np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held <= k)
-        wanted &= held > 0
-        cuts = np.append(0, wanted.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(cuts.astype(np.int32), ranking[wanted].astype(np.int32))
-
-    return stage(queries.drop("partition").withColumn("probed", probed("embedding")))
+        is_probed = np.zeros_like(wanted)
+        np.put_along_axis(is_probed, ranking, wanted & (held > 0), axis=1)
+        return _by_tile(is_probed, sizes, tile_rows)
+
+    @F.arrow_udf("array<struct<tile: long, probed: array<int>>>")
+    def route(embeddings: pa.Array) -> pa.Array:
+        points = directions(embeddings, width)
+        return pa.concat_arrays([visits_of(points[n:][:step]) for n in range(0, len(points), step)])
+
+    return stage(queries.drop("partition").withColumn("visits", route("embedding")))
+
+
+def _by_tile(is_probed: np.ndarray, sizes: np.ndarray, tile_rows: int) -> pa.Array:
+    """For each query, every ``tile`` that it visits with the partitions ``probed`` there."""
+    queries, partitions = np.nonzero(is_probed)
+    ends = sizes.cumsum()
+    first, last = (ends - sizes)[partitions] // tile_rows, (ends - 1)[partitions] // tile_rows
+    pairs = np.repeat(np.arange(len(queries)), last - first + 1)
+    queries, tiles = queries[pairs], first[pairs] + places_in_runs(pairs)
+    starts = np.flatnonzero(np.diff(queries, prepend=-1) | np.diff(tiles, prepend=-1))
+    cuts = np.append(starts, len(pairs)).astype(np.int32)
+    probed = pa.ListArray.from_arrays(cuts, partitions[pairs].astype(np.int32))
+    visits = pa.StructArray.from_arrays([pa.array(tiles[starts]), probed], ["tile", "probed"])
+    cuts = np.searchsorted(queries[starts], np.arange(len(is_probed) + 1))
+    return pa.ListArray.from_arrays(cuts.astype(np.int32), visits)
 
 
 def _hits_in_tile(asking: pa.Table, held: pa.Table, k: int) -> Iterator[np.ndarray]:

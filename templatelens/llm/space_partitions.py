@@ -4,6 +4,7 @@ This follows Dong, Indyk, Razenshteyn and Wagner, "Learning space partitions for
 search" (2020). The sample's neighbour graph is cut into parts of nearly equal size with few edges
 between them, and a small classifier extends those parts to all other vectors. It is trained on the
 parts of a point's neighbours, so its probabilities say where a query's neighbours are likely to be.
+Each part can be partitioned again in the same way, and the probabilities then multiply.
 """
 
 import math
@@ -36,15 +37,62 @@ class Router(NamedTuple):
         """How many components of a vector it reads."""
         return len(self.weights)
 
+    @property
+    def n_partitions(self) -> int:
+        """How many partitions it tells apart."""
+        return len(self.biases)
+
     def logits(self, points: np.ndarray) -> np.ndarray:
         """For each point and partition, the log of its probability up to a constant per point."""
         return points @ self.weights + self.biases
 
+    def log_probabilities(self, points: np.ndarray) -> np.ndarray:
+        """:meth:`logits` without that constant."""
+        logits = self.logits(points)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The partition that each point is kept in."""
+        return self.logits(points).argmax(axis=1)
+
     def ranking(self, points: np.ndarray) -> np.ndarray:
         """For each point, all partitions from the most probable to the least."""
         return np.argsort(-self.logits(points), axis=1, kind="stable")
 
 
+class NestedRouter(NamedTuple):
+    """A :class:`Router` with another for each of its partitions; theirs are numbered in a row."""
+
+    outer: Router
+    inner: list[Router]
+
+    @property
+    def width(self) -> int:
+        """How many components of a vector it reads."""
+        return self.outer.width
+
+    @property
+    def n_partitions(self) -> int:
+        """How many partitions the inner routers have together."""
+        return sum(router.n_partitions for router in self.inner)
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The partition that each point is kept in. Only one inner router sees the point."""
+        outer = self.outer.homes(points)
+        homes = np.cumsum([0, *(router.n_partitions for router in self.inner)])[outer]
+        for part in np.unique(outer):
+            homes[outer == part] += self.inner[part].homes(points[outer == part])
+        return homes
+
+    def ranking(self, points: np.ndarray) -> np.ndarray:
+        """For each point, its home, where its copies are, and then the others by probability."""
+        levels = zip(self.outer.log_probabilities(points).T, self.inner)
+        joint = np.hstack([own[:, None] + inner.log_probabilities(points) for own, inner in levels])
+        joint[np.arange(len(points)), self.homes(points)] = np.inf
+        return np.argsort(-joint, axis=1, kind="stable")
+
+
 def learn_router(points: np.ndarray, n_partitions: int) -> Router:
     """Partition the neighbour graph of unit vectors, and train a classifier on the result.
 
