@@ -24,15 +24,17 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from templatelens.llm.frames import broadcast_if_small
 from templatelens.llm.tasks import utf8
 from templatelens.llm.tokenizer import Tokenizer
+from templatelens.session import stage
 from templatelens.sources.tables import escape_glob
 
 # Spark decodes up to a row group of lists at once, into about ten times its stored size.
 ROW_GROUP_BYTES = 2 * 1024**2
 PAGE_BYTES = 256 * 1024
 MIN_SHARD_DOCS = 200
-# The text that goes into one shard, and so through one task, on average at most.
+# About the most text that goes into one shard, and so through one task.
 SHARD_BYTES = 512 * 1024**2
 
+_VOTES_PER_SHARD = 1000
 _METADATA = "doc_id long, shard int, offset long, n_tokens long"
 _ENCODING = {
     "compression": "zstd",
@@ -136,17 +138,22 @@ def checksums(stored: DataFrame) -> DataFrame:
 
 
 def _in_shards(texts: DataFrame, n_shards: int | None) -> DataFrame:
-    """Partition by ascending ranges of ``doc_id`` that hold about equally many rows.
+    """Partition by ascending ranges of ``doc_id`` that hold about equally many bytes.
 
-    The ranges come from the ids alone, whereas ``repartitionByRange`` would read all texts twice.
+    The ranges are quantiles of the ids, each of which counts in proportion to its text's size.
     Each row finds its range by a binary search.
     """
+    sizes = stage(texts.selectExpr("doc_id", "length(text) + 1L AS size"))
+    n_docs, size = sizes.selectExpr("count(*)", "coalesce(sum(size), 1)").first()
     if not n_shards:
         n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_docs, size = texts.selectExpr("count(*)", "coalesce(sum(length(text)), 0)").first()
         n_shards = max(min(n_partitions, n_docs // MIN_SHARD_DOCS), size // SHARD_BYTES + 1)
+    # A text of the mean size has one vote or more, and a hash of the id rounds the fractions.
+    votes = f"size * {max(n_docs, _VOTES_PER_SHARD * n_shards) / size!r}D"
+    rounded = f"int({votes} + pmod(xxhash64(doc_id), {2**20}) / {2**20}D)"
+    weighted = sizes.selectExpr(f"explode(array_repeat(doc_id, {rounded})) AS doc_id")
     shares = [n / n_shards for n in range(1, n_shards + 1)]
-    last_ids = texts.approxQuantile("doc_id", shares, 0.05 / n_shards)[:-1]
+    last_ids = weighted.approxQuantile("doc_id", shares, 0.05 / n_shards)[:-1]
     ends = F.from_json(F.lit(json.dumps(last_ids)), "array<double>")
     steps = F.lit([2**bit for bit in reversed(range(n_shards.bit_length()))])
     shard = F.aggregate(
