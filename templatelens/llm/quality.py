@@ -7,8 +7,9 @@ ratio per n-gram, and a fixed threshold decides. Only bucket counts are shuffled
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from templatelens.llm.tasks import each_text, pieces, slices, utf8
+from templatelens.llm.tasks import SPLIT_BYTES, each_text, pieces, slices, utf8, word_runs
 
 # With many more buckets, a text that has thousands of copies would fill its own and score low.
 N_BUCKETS = 2**14
@@ -27,6 +28,7 @@ MAX_REPEAT_PERCENT = 50
 
 _PSEUDO_COUNT = 8
 _SYMBOLS = b"#*$%&|<>"
+_WINDOW = np.ones(3, np.uint8)
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,44 +98,71 @@ def _measures(docs: DataFrame, log_ratios: np.ndarray) -> Column:
     @F.arrow_udf(", ".join([*(f"{name} long" for name in _MEASURES), "score double"]))
     def measure_quality(texts: pa.Array) -> pa.Array:
         counts = np.array([_count(text) for text in each_text(texts)], np.int64)
-        scores = np.concatenate([_scores(*run, shared.value) for run in slices(texts)])
+        runs = slices(texts, SPLIT_BYTES)
+        scores = np.concatenate([_scores(*run, shared.value) for run in runs])
         return pa.StructArray.from_arrays([*counts.T, scores], [*_MEASURES, "score"])
 
     return measure_quality(utf8("text"))
 
 
 def _count(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    count_words = _count_many_words if len(text) > SPLIT_BYTES else _count_words
+    n_words, word_chars, is_repeated = count_words(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
-        len(words),
-        len(b"".join(words).decode(errors="replace")),
+        n_words,
+        word_chars,
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
-        _count_repeated(words),
+        np.count_nonzero(np.convolve(is_repeated, _WINDOW)) if len(is_repeated) else 0,
     )
 
 
-def _count_repeated(words: list[bytes]) -> int:
+def _count_words(text: bytes) -> tuple[int, int, Sequence[bool]]:
+    """The words, their code points, and which three-word windows repeat, unless none does."""
+    words = text.split()
     seen = Counter(zip(words, words[1:], words[2:]))
     if len(seen) >= len(words) - 2:
-        return 0
+        return len(words), _code_points(words), ()
     times = np.fromiter(map(seen.get, zip(words, words[1:], words[2:])), np.int64)
-    return np.count_nonzero(np.convolve(times > 1, [1, 1, 1]))
+    return len(words), _code_points(words), times > 1
+
+
+def _count_many_words(text: bytes) -> tuple[int, int, Sequence[bool]]:
+    """:func:`_count_words` without an object per word: they are numbered, and windows sorted."""
+    number_of, runs, word_chars = defaultdict(count().__next__), [], 0
+    for run in word_runs(text):
+        runs.append(np.fromiter(map(number_of.__getitem__, run), np.uint32, len(run)))
+        word_chars += _code_points(run)
+    number_of.clear()
+    words = np.concatenate(runs)
+    windows = (words[:-2], words[1:-1], words[2:])
+    order = np.lexsort(windows)
+    equals_next = np.all([np.diff(column[order]) == 0 for column in windows], axis=0)
+    is_repeated = np.zeros(len(order), bool)
+    is_repeated[order[:-1][equals_next]] = is_repeated[order[1:][equals_next]] = True
+    return len(words), word_chars, is_repeated
+
+
+def _code_points(words: list[bytes]) -> int:
+    return len(b"".join(words).decode(errors="replace"))
 
 
 def _scores(data: np.ndarray, offsets: np.ndarray, log_ratios: np.ndarray) -> np.ndarray:
-    owners, buckets = _hashed_ngrams(data, offsets, len(log_ratios))
-    totals = np.bincount(owners, log_ratios[buckets], len(offsets) - 1)
-    return totals / np.maximum(np.bincount(owners, minlength=len(totals)), 1)
+    totals, n_ngrams = np.zeros((2, len(offsets) - 1))
+    for owners, buckets in _hashed_ngrams(data, offsets, len(log_ratios)):
+        totals += np.bincount(owners, log_ratios[buckets], len(totals))
+        n_ngrams += np.bincount(owners, minlength=len(totals))
+    return totals / np.maximum(n_ngrams, 1)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_buckets, np.int64)
         for batch in batches:
-            for run in slices(batch.column(0)):
-                counts += np.bincount(_hashed_ngrams(*run, n_buckets)[1], minlength=n_buckets)
+            for run in slices(batch.column(0), SPLIT_BYTES):
+                for _, buckets in _hashed_ngrams(*run, n_buckets):
+                    counts += np.bincount(buckets, minlength=n_buckets)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
@@ -146,20 +175,31 @@ def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
 
 def _hashed_ngrams(
     data: np.ndarray, offsets: np.ndarray, n_buckets: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every token and pair of tokens, the number of its text and its bucket."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every token and pair of tokens, the number of its text and its bucket, by stretches."""
+    owners, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
+    for new_owners, singles in _hashed_tokens(data, offsets):
+        owners, hashes = np.append(owners[-1:], new_owners), np.append(hashes[-1:], singles)
+        is_pair = owners[1:] == owners[:-1]
+        pairs = (hashes[:-1] * _PAIR_MULTIPLIER + hashes[1:])[is_pair]
+        buckets = (np.concatenate([singles, pairs]) >> 32) * n_buckets >> 32
+        yield np.concatenate([new_owners, owners[1:][is_pair]]), buckets.view(np.int64)
+
+
+def _hashed_tokens(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every token, the number of its text and its hash. A long text takes several stretches."""
     kinds = _BYTE_KINDS[data]
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    is_token = kinds[cuts[:-1]] > 0
-    tokens = pieces(data, cuts).filter(is_token).dictionary_encode()
-    spellings = tokens.dictionary.to_numpy(zero_copy_only=False)
-    singles = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[tokens.indices.to_numpy()]
-    n_tokens = np.diff(np.searchsorted(cuts[:-1][is_token], offsets))
-    owners = np.repeat(np.arange(len(n_tokens)), n_tokens)
-    is_pair = owners[1:] == owners[:-1]
-    pairs = (singles[:-1] * _PAIR_MULTIPLIER + singles[1:])[is_pair]
-    buckets = (np.concatenate([singles, pairs]) >> 32) * n_buckets >> 32
-    return np.concatenate([owners, owners[1:][is_pair]]), buckets.view(np.int64)
+    end = 0
+    while end < len(data):
+        start, end = end, min(end + SPLIT_BYTES, len(data))
+        end += is_cut[end:].argmax()
+        cuts = start + np.flatnonzero(is_cut[start : end + 1])
+        is_token = kinds[cuts[:-1]] > 0
+        tokens = pieces(data, cuts).filter(is_token).dictionary_encode()
+        spellings = tokens.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+        n_tokens = np.diff(np.searchsorted(cuts[:-1][is_token], offsets))
+        yield np.repeat(np.arange(len(n_tokens)), n_tokens), hashes[tokens.indices.to_numpy()]

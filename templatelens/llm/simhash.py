@@ -7,7 +7,7 @@ is too full, because the corpus is large or a text has many near copies, is spli
 over the bits in which its members still differ. No link is lost and no task sees a large group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import count, repeat
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from templatelens.llm.frames import join_hot_keys_apart, row_key, take_rows
-from templatelens.llm.tasks import each_text, utf8
+from templatelens.llm.tasks import each_text, utf8, word_runs
 from templatelens.operators.graphs import connected_components
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
@@ -154,11 +154,22 @@ def _without_each_block(bits: str, max_distance: int) -> Column:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(ones > len(hashes) // 2), "little", signed=True)
+    ones, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingle_runs(text.lower(), shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(ones > n_shingles // 2), "little", signed=True)
+
+
+def _shingle_runs(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles, a stretch of the text at a time. Each starts with the end of the one before."""
+    words, n_words = [], 0
+    for run in word_runs(text):
+        words, n_words = words[max(len(words) - size + 1, 0) :] + run, n_words + len(run)
+        yield zip(*(words[start:] for start in range(size)))
+    if 0 < n_words < size:
+        yield [words]
 
 
 def _link_within(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """How texts and models reach the Python side of a task, in bounded memory."""
 
+import re
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 Built = TypeVar("Built")
 
 SLICE_BYTES = 4 * 1024**2
+# Words and tokens take tens of times the memory of their text, so no more is split at once.
+SPLIT_BYTES = 256 * 1024
+
+_SPACE = re.compile(rb"\s")
 
 
 def text_of(column: str) -> Column:
@@ -28,18 +33,27 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """All words of a text, those of about :data:`SPLIT_BYTES` at a time; at least one list."""
+    start = 0
+    while space := _SPACE.search(text, start + SPLIT_BYTES):
+        yield text[start : space.start()].split()
+        start = space.end()
+    yield text[start:].split()
+
+
+def slices(texts: pa.Array, size: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A batch in runs of whole texts: their bytes, and the offsets of all starts and the end.
 
-    A run holds at most :data:`SLICE_BYTES`, or one longer text.
+    A run holds at most ``size`` bytes, by default :data:`SLICE_BYTES`, or one longer text.
     """
-    texts = texts.cast(pa.large_binary())
+    texts, size = texts.cast(pa.large_binary()), size or SLICE_BYTES
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right") - 1)
+        last = max(first + 1, np.searchsorted(offsets, offsets[first] + size, "right") - 1)
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
