@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,8 @@ from templatelens.sources.tables import escape_glob
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
-# For each open ``staging`` block, the folders that have been staged in it.
-_staged: list[list[str]] = []
+# The folders that have been staged in this thread's innermost ``staging`` block.
+_staged: ContextVar[list[str]] = ContextVar("staged")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,8 +72,7 @@ def stage(rows: DataFrame) -> DataFrame:
     :func:`staging` block, if there is one.
     """
     path = new_folder(rows.sparkSession)
-    if _staged:
-        _staged[-1].append(path)
+    _staged.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -81,13 +81,15 @@ def stage(rows: DataFrame) -> DataFrame:
 def staging(spark: SparkSession) -> Iterator[None]:
     """At the end of a ``with`` block, remove the folders that :func:`stage` made during it.
 
-    That covers all threads. Run one job at a time, and write or collect the result before leaving.
+    That covers this thread and what it hands to :func:`run_concurrently`, and leaves other jobs
+    alone. Write or collect the result before leaving.
     """
-    _staged.append([])
+    outer = _staged.set(paths := [])
     try:
         yield
     finally:
-        for path in _staged.pop():
+        _staged.reset(outer)
+        for path in paths:
             system, folder = files.locate(spark, path)
             system.delete(folder, True)
 
@@ -103,6 +105,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at the same time, so that their Spark jobs fill the cluster."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        runs = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [run.result() for run in runs]
