@@ -34,14 +34,46 @@ class _Types(IntFlag):
     TIMESTAMP_NTZ = 16
 
 
+class ColumnSummary(NamedTuple):
+    """All that decides the type of some values. The default is the summary of none."""
+
+    types: int = int(~_Types(0))
+    whole_digits: int = 0
+    scale: int = 0
+    max_length: int = 0
+    n_values: int = 0
+    n_nulls: int = 0
+
+    def merge(self, other: "ColumnSummary") -> "ColumnSummary":
+        """The summary of the values of both, whatever their order."""
+        return ColumnSummary(
+            self.types & other.types,
+            max(self.whole_digits, other.whole_digits),
+            max(self.scale, other.scale),
+            max(self.max_length, other.max_length),
+            self.n_values + other.n_values,
+            self.n_nulls + other.n_nulls,
+        )
+
+    @property
+    def narrowest(self) -> str:
+        """The first type that holds all the values; text if there are none."""
+        for kind in _Types(self.types if self.n_values else 0):
+            if kind != _Types.DECIMAL:
+                return kind.name.lower()
+            if self.whole_digits + self.scale <= MAX_PRECISION:
+                return f"decimal({self.whole_digits + self.scale},{self.scale})"
+        return "string"
+
+
 class ColumnType(NamedTuple):
     """A column's type, the code points of its longest text, and whether any value is null."""
 
     column_name: str
     column_no: int
-    inferred_type: str = "string"
-    max_length: int = 0
-    allows_null: bool = False
+    inferred_type: str
+    max_length: int
+    allows_null: bool
 
 
 def infer_types(texts: DataFrame) -> list[ColumnType]:
@@ -52,19 +84,26 @@ def infer_types(texts: DataFrame) -> list[ColumnType]:
     with an optional minus and fraction. Dates and times must exist, and be spelled ``yyyy-MM-dd``
     and ``yyyy-MM-dd HH:mm:ss.SSS``; a column with both is a ``timestamp_ntz``.
     """
+    return [
+        ColumnType(name, number, summary.narrowest, summary.max_length, summary.n_nulls > 0)
+        for number, (name, summary) in enumerate(summarize(texts).items(), 1)
+    ]
+
+
+def summarize(texts: DataFrame) -> dict[str, ColumnSummary]:
+    """The summary of every column by its name, in their order."""
     whole_digits = "length(substring_index(value, '.', 1)) - int(startswith(value, '-'))"
     summary = named(
-        types=f"coalesce(bit_and({_types_holding('value')}), 0)",
+        types=f"bit_and({_types_holding('value')})",
         whole_digits=f"max({whole_digits})",
         scale="max(length(split_part(value, '.', 2)))",
-        max_length="coalesce(max(length(value)), 0)",
-        allows_null="any(value IS NULL)",
+        max_length="max(length(value))",
+        n_values="count(value)",
+        n_nulls="count_if(value IS NULL)",
     )
-    summaries = _cells(texts).groupBy("column_no").agg(*map(F.expr, summary)).collect()
-    found = {
-        row.column_no: (_narrowest(*row[1:4]), row.max_length, row.allows_null) for row in summaries
-    }
-    return [ColumnType(name, no, *found.get(no, ())) for no, name in enumerate(texts.columns, 1)]
+    summaries = _cells(texts).groupBy("column_no").agg(*map(F.expr, summary))
+    found = {no: rest for no, *rest in summaries.fillna(ColumnSummary()._asdict()).collect()}
+    return {name: ColumnSummary(*found.get(no, ())) for no, name in enumerate(texts.columns, 1)}
 
 
 def with_types(texts: DataFrame, types: Sequence[ColumnType]) -> DataFrame:
@@ -107,12 +146,3 @@ def _types_holding(text: str) -> str:
         WHEN {spelled(_DATE)} THEN {if_in_range(_Types.DATE, _Types.TIMESTAMP_NTZ)}
         WHEN {spelled(f"{_DATE} {_CLOCK}")} THEN {if_in_range(_Types.TIMESTAMP_NTZ)}
         WHEN {text} IS NOT NULL THEN 0 END"""
-
-
-def _narrowest(types: int, whole_digits: int, scale: int) -> str:
-    for kind in _Types(types):
-        if kind != _Types.DECIMAL:
-            return kind.name.lower()
-        if whole_digits + scale <= MAX_PRECISION:
-            return f"decimal({whole_digits + scale},{scale})"
-    return "string"

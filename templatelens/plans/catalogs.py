@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from templatelens.plans._inputs import catalog, tables, warehouse
 from templatelens.session import new_folder
-from templatelens.sources import csv_records, files, untyped_csv
+from templatelens.sources import csv_deliveries, csv_records, files, untyped_csv
 from templatelens.sources.store import Store
 from templatelens.sources.tables import read_table
 from templatelens.warehouses import catalogs, date_columns, drift, imports, matching, statistics
@@ -40,6 +40,17 @@ def import_csv_folder(
     return untyped_csv.import_folder(data_dir, Store(spark, output_dir), delimiter, quote)
 
 
+def import_delivery_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delimiter: str = ",",
+    quote: str = '"',
+) -> DataFrame:
+    """Add each new CSV ``<table>/<delivery>`` to its typed table, and list how columns changed."""
+    return csv_deliveries.import_deliveries(data_dir, Store(spark, output_dir), delimiter, quote)
+
+
 def check_csv_folder(
     spark: SparkSession, data_dir: str, delimiter: str = ",", quote: str = '"'
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.sources.store import Store
 from templatelens.sources.tables import stream_table
-from templatelens.streaming import profiles, replication, templates
+from templatelens.sources.template_files import stream_linked_parts
+from templatelens.streaming import linked_parts, profiles, replication, templates
 from templatelens.streaming.runner import StreamRunner
 
 
@@ -21,6 +22,14 @@ def stream_template_import(
     return templates.import_resources(stream_table(spark, data_dir, "factory_templates"), runner)
 
 
+def stream_linked_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Import exports in parts while these arrive, assembling a set anew whenever it gains one."""
+    runner = StreamRunner(Store(spark, output_dir), interval)
+    return linked_parts.import_arriving_parts(stream_linked_parts(spark, data_dir), runner)
+
+
 def stream_latest_templates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ NULL. Times are rounded to milliseconds. Records end in LF or CRLF, as the file'
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ _FORMAT = {
 
 
 def write_csv(
-    rows: DataFrame, folder: str, split_by: str | None = None, line_end: str = "\n"
+    rows: DataFrame, folder: str, split_by: Column | str | None = None, line_end: str = "\n"
 ) -> None:
     """Export ``rows`` to a new folder, with one subfolder per value of ``split_by`` if given."""
     times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]

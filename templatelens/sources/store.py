@@ -42,7 +42,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._next_number() > 0
+        return self.next_batch_id() > 0
 
     def read(self) -> DataFrame:
         """The table's present contents."""
@@ -50,23 +50,32 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, self._next_number(), "full", partition_by)
+        return self._write(rows, self.next_batch_id(), "full", partition_by)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows. A stream passes its ``batch_id``, so that a replayed batch is skipped."""
+    ) -> DataFrame | None:
+        """Add rows, and return them as stored.
+
+        A stream passes its ``batch_id``, so that a replayed batch is skipped; that returns None.
+        """
+        number = self._number_for(rows, batch_id)
+        return None if number is None else self._write(rows, number, "delta", partition_by)
+
+    def rebuild(self, rows: DataFrame, batch_id: int) -> None:
+        """Like :meth:`append`, but ``rows`` take the place of all earlier batches."""
         if (number := self._number_for(rows, batch_id)) is not None:
-            self._write(rows, number, "delta", partition_by)
+            self._write(rows, number, "full")
 
-    def _next_number(self) -> int:
+    def next_batch_id(self) -> int:
+        """The least ``batch_id`` that would not be skipped as a replay."""
         return next((newest.number + 1 for newest in self._live_writes()), 0)
 
     def _number_for(self, rows: DataFrame, batch_id: int | None) -> int | None:
         """The number to write ``rows`` under, or None for a batch that is already stored."""
         if batch_id is None:
-            return self._next_number()
-        if batch_id >= self._next_number():
+            return self.next_batch_id()
+        if batch_id >= self.next_batch_id():
             return batch_id
         # The stream's state advances only when the batch is computed, so it is run all the same.
         rows.write.format("noop").mode("append").save()
@@ -120,7 +129,7 @@ class KeyedTable(Table):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, one per key, the whole table, and return them as stored."""
-        stamp = named(_write=f"{self._next_number()}L", _deleted="false")
+        stamp = named(_write=f"{self.next_batch_id()}L", _deleted="false")
         return super().replace(rows.selectExpr("*", *stamp), partition_by).select(*rows.columns)
 
     def upsert(

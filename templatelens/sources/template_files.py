@@ -12,6 +12,8 @@ from templatelens.sources.tables import escape_glob
 _FILE_NAME = r"/([0-9]+)/([0-9]+)(?:[-_. ][^/]*)?\.json\z"
 _PART_NUMBER = r"/(?:part_no=(?=[0-9]++/)|[^/]*?(?=[0-9]++\.json))([0-9]++)(?:/[^/]++|\.json)\z"
 _PART_NAME = rf"/(?:factory_id=)?(-?[0-9]++)/(?:template_id=)?(-?[0-9]++){_PART_NUMBER}"
+_IS_PART = f"path RLIKE {literal(_PART_NUMBER)}"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_template_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,11 +38,24 @@ def read_linked_parts(spark: SparkSession, folder: str) -> DataFrame:
     writes, ``factory_id=1/template_id=2/part_no=0/``, are understood too. Files without a number,
     such as an export's master and parameter files, are no parts and are left alone.
     """
-    identity = _identity(_PART_NAME, "<factory_id>/<template_id>/<part_no>.json")
-    identity += named(part_no=f"try_cast(regexp_extract(path, {literal(_PART_NAME)}, 3) AS INT)")
-    is_part = f"path RLIKE {literal(_PART_NUMBER)}"
-    files, paths = (listed.where(is_part) for listed in _list_files(spark, folder, "*"))
-    return _with_bodies(files, paths, identity)
+    files, paths = (listed.where(_IS_PART) for listed in _list_files(spark, folder, "*"))
+    return _with_bodies(files, paths, _part_identity())
+
+
+def stream_linked_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_linked_parts` as a stream. Each path is read once, and an empty file is no part.
+
+    Files must appear whole, as by renaming. To send a part again, give it another name.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    # By default, a file is ignored if it was written over a week before the newest one.
+    files = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(escape_glob(folder))
+    return files.where(_IS_PART).selectExpr(*_part_identity(), *_contents())
+
+
+def _part_identity() -> list[str]:
+    part_no = f"try_cast(regexp_extract(path, {literal(_PART_NAME)}, 3) AS INT) AS part_no"
+    return [*_identity(_PART_NAME, "<factory_id>/<template_id>/<part_no>.json"), part_no]
 
 
 def _identity(pattern: str, layout: str) -> list[str]:
@@ -63,11 +78,14 @@ def _list_files(spark: SparkSession, folder: str, names: str) -> tuple[DataFrame
     return files, spark.createDataFrame(pa.table({"path": paths}))
 
 
-def _with_bodies(files: DataFrame, paths: DataFrame, identity: list[str]) -> DataFrame:
+def _contents() -> list[str]:
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substr(content, 4), content)"
-    contents = named(
+    return named(
         exported_at="convert_timezone('UTC', modificationTime)",
         body=f"try_validate_utf8(string({without_byte_order_mark}))",
     )
+
+
+def _with_bodies(files: DataFrame, paths: DataFrame, identity: list[str]) -> DataFrame:
     empty = paths.selectExpr(*identity).exceptAll(files.selectExpr(*identity))
-    return files.selectExpr(*identity, *contents).unionByName(empty, allowMissingColumns=True)
+    return files.selectExpr(*identity, *_contents()).unionByName(empty, allowMissingColumns=True)

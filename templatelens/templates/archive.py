@@ -80,6 +80,11 @@ class SnapshotArchive:
         """Like :meth:`add`, but all other snapshots leave the list at the same moment."""
         return self._load(templates, lambda table: table.build(templates), self._snapshots.replace)
 
+    def withdraw(self, templates: DataFrame) -> None:
+        """Take the snapshot of each ``template_id`` off the list, if it has one."""
+        listed = self.snapshots().join(templates, "template_id", "left_semi")
+        self._snapshots.upsert(listed.withColumn("is_gone", F.lit(True)), deleted="is_gone")
+
     def regroup(self, selection: Selection) -> str:
         """Copy snapshots into a load of their own, without shredding them again.
 

@@ -28,46 +28,72 @@ from templatelens.templates.documents import (
 from templatelens.templates.parameters import by_folded_key
 from templatelens.templates.shredded import stage_for_shredding
 
-_PART = ["template_id", "part_no"]
+PART = ["template_id", "part_no"]
 _NO_MEMBERS = "CAST(array() AS array<struct<key: string, value: string>>)"
 
 
 def import_sets(parts: DataFrame, store: Store) -> DataFrame:
     """Make the sound sets among ``parts`` the snapshots of ``store``, and describe every part.
 
-    ``parts`` are submissions with a ``part_no``. A set fails, and leaves no shredded row, if a part
-    is invalid, missing or there twice, or if two of its resources match in kind and name. The store
+    ``parts`` are submissions with a ``part_no``. A set that fails leaves no shredded row. The store
     also gets ``failed_sets`` with the reasons, :func:`resource_clashes` and
     :func:`parameter_conflicts`. A rerun replaces all of it.
-
-    A part's dependencies are ``local`` if it holds what they name, ``linked`` if only other parts
-    do, and else ``dangling``. ``clash_count`` counts its resources that another part holds too, and
-    ``resolved_references`` the inputs and outputs of its workflows that lead to a dataset anywhere
-    in the set; that is null for a failed set.
     """
-    kept = ("factory_id", *_PART, "is_valid", "problem", "parameters", "resource_texts")
-    parsed = stage(parse_templates(parts).select(*kept))
-    listed = stage(_list_resources(parsed))
-    holders = stage(_holders(listed))
-    sets = stage(_check_sets(parsed, holders))
-    sound = parsed.join(sets.where("problem IS NULL"), "template_id", "left_semi")
-    archive = SnapshotArchive(store)
+    sets, archive = CheckedSets(parse_parts(parts)), SnapshotArchive(store)
     run_concurrently(
         store.spark,
-        lambda: archive.replace(stage_for_shredding(assemble(sound))),
-        lambda: store.report("failed_sets", sets.where("problem IS NOT NULL")),
-        lambda: store.report("resource_clashes", resource_clashes(holders)),
-        lambda: store.report("parameter_conflicts", parameter_conflicts(parsed)),
-    )
-    counts = _count_per_part(parsed, listed, holders, archive.history("activity_references"))
-    described = counts.join(sets, "template_id").selectExpr(
-        *_PART,
-        "factory_id",
-        "IF(problem IS NULL, 'imported', 'failed') AS status",
-        *counts.columns[len(_PART) : -1],
-        "IF(problem IS NULL, resolved_references, NULL) AS resolved_references",
+        lambda: archive.replace(sets.sound_templates()),
+        lambda: store.report("failed_sets", sets.failed()),
+        lambda: store.report("resource_clashes", resource_clashes(sets.holders)),
+        lambda: store.report("parameter_conflicts", parameter_conflicts(sets.parsed)),
     )
-    return store.publish("parts", described)
+    return store.publish("parts", sets.describe_parts(archive.history("activity_references")))
+
+
+def parse_parts(parts: DataFrame) -> DataFrame:
+    """Each part cut into its root parameters and resources, without its body."""
+    found = ("is_valid", "problem", "parameters", "resource_texts")
+    return parse_templates(parts).select("factory_id", *PART, "exported_at", *found)
+
+
+class CheckedSets:
+    """Parsed parts, staged together with the ``verdicts`` on their sets.
+
+    A set fails if a part is invalid, missing or there twice, or if two of its resources match in
+    kind and name.
+    """
+
+    def __init__(self, parsed: DataFrame):
+        self.parsed = stage(parsed)
+        self._listed = stage(_list_resources(self.parsed))
+        self.holders = stage(_holders(self._listed))
+        self.verdicts = stage(_check_sets(self.parsed, self.holders))
+
+    def failed(self) -> DataFrame:
+        """The ``template_id``, ``factory_id`` and ``problem`` of each set that fails."""
+        return self.verdicts.where("problem IS NOT NULL")
+
+    def sound_templates(self) -> DataFrame:
+        """The other sets, assembled and staged for shredding."""
+        sound = self.parsed.join(self.verdicts.where("problem IS NULL"), "template_id", "left_semi")
+        return stage_for_shredding(assemble(sound))
+
+    def describe_parts(self, references: DataFrame) -> DataFrame:
+        """One row per part, given the shredded ``activity_references`` of the sound sets.
+
+        A part's dependencies are ``local`` if it holds what they name, ``linked`` if only other
+        parts do, and else ``dangling``. ``clash_count`` counts its resources that another part
+        holds too, and ``resolved_references`` the inputs and outputs of its workflows that lead to
+        a dataset anywhere in the set; that is null for a failed set.
+        """
+        counts = _count_per_part(self.parsed, self._listed, self.holders, references)
+        return counts.join(self.verdicts, "template_id").selectExpr(
+            *PART,
+            "factory_id",
+            "IF(problem IS NULL, 'imported', 'failed') AS status",
+            *counts.columns[len(PART) : -1],
+            "IF(problem IS NULL, resolved_references, NULL) AS resolved_references",
+        )
 
 
 def assemble(parsed: DataFrame) -> DataFrame:
@@ -113,7 +139,7 @@ def parameter_conflicts(parsed: DataFrame) -> DataFrame:
         versions="size(collect_set(sha2(coalesce(declaration, ''), 256)))",
     )
     return (
-        parsed.selectExpr(*_PART, declarations)
+        parsed.selectExpr(*PART, declarations)
         .groupBy("template_id", "parameter_name")
         .agg(*map(F.expr, totals))
         .where("versions > 1")
@@ -127,7 +153,7 @@ def _list_resources(parsed: DataFrame) -> DataFrame:
         key=resource_key("resource_kind", "resource_name"),
         needs=f"transform({json.read_one('resource', dependencies())}, d -> {needed})",
     )
-    return resources(with_nodes(parsed)).selectExpr(*_PART, "resource_kind", "resource_name", *keys)
+    return resources(with_nodes(parsed)).selectExpr(*PART, "resource_kind", "resource_name", *keys)
 
 
 def _holders(listed: DataFrame) -> DataFrame:
@@ -167,7 +193,7 @@ def _count_per_part(
         WHEN part_nos IS NULL THEN 'dangling_dependencies'
         WHEN array_contains(part_nos, part_no) THEN 'local_dependencies'
         ELSE 'linked_dependencies' END"""
-    needs = listed.selectExpr(*_PART, "explode(needs) AS key")
+    needs = listed.selectExpr(*PART, "explode(needs) AS key")
     clashing = listed.join(homes.where("size(part_nos) > 1"), ["template_id", "key"])
     workflows = listed.where(f"resource_kind = {literal(WORKFLOWS)}")
     resolved = references.where("linked_service IS NOT NULL").join(
@@ -175,13 +201,13 @@ def _count_per_part(
     )
     n_parameters = f"size({json.members('parameters')})"
     counted = (
-        parsed.selectExpr(*_PART, "'resource_count' AS name", "size(resource_texts) AS n")
-        .union(parsed.selectExpr(*_PART, "'parameter_count'", n_parameters))
-        .union(needs.join(homes, ["template_id", "key"], "left").selectExpr(*_PART, reach, "1"))
-        .union(clashing.selectExpr(*_PART, "'clash_count'", "1"))
-        .union(resolved.selectExpr(*_PART, "'resolved_references'", "1"))
+        parsed.selectExpr(*PART, "'resource_count' AS name", "size(resource_texts) AS n")
+        .union(parsed.selectExpr(*PART, "'parameter_count'", n_parameters))
+        .union(needs.join(homes, ["template_id", "key"], "left").selectExpr(*PART, reach, "1"))
+        .union(clashing.selectExpr(*PART, "'clash_count'", "1"))
+        .union(resolved.selectExpr(*PART, "'resolved_references'", "1"))
     )
     names = """resource_count parameter_count local_dependencies linked_dependencies
         dangling_dependencies clash_count resolved_references""".split()
     totals = named(**{name: f"sum(IF(name = '{name}', n, 0))" for name in names})
-    return counted.groupBy(*_PART).agg(*map(F.expr, totals))
+    return counted.groupBy(*PART).agg(*map(F.expr, totals))

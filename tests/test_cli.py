@@ -17,11 +17,13 @@ OTHER_INPUT = {
     "compare_stored_digests",
     "import_catalog_files",
     "import_csv_folder",
+    "import_delivery_folder",
     "check_csv_folder",
     "import_linked_files",
     "import_template_files",
     "reconcile_export_folder",
     "regroup_latest_snapshots",
+    "stream_linked_files",
 }
 # These loop, fit, write files or discover their schema, and so are the likeliest to need rows.
 ALWAYS_RUN_EMPTY = """
