@@ -31,6 +31,7 @@ from templatelens.llm.tasks import per_worker
 from templatelens.llm.vectors import HIT, Block, best, directions, lengths, nearest, places_in_runs
 from templatelens.session import stage
 
+RECALL = 0.97
 SAMPLE_SIZE = 8192
 TRIAL_QUERIES = 512
 TILE_BYTES = 16 * 1024**2
@@ -77,7 +78,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.97,
+    recall: float = RECALL,
     sample_size: int = SAMPLE_SIZE,
     trial_queries: int = TRIAL_QUERIES,
 ) -> VectorIndex:
@@ -102,9 +103,23 @@ def build_index(
     router = _fitted(sample, width, math.isqrt(n_rows))
     if 2 * max(sample_size // _SAMPLES_PER_PARTITION, 1) <= math.isqrt(n_rows):
         router = _nested(usable, router, math.isqrt(n_rows), sample_size)
-    rows = stage(_placed(usable, router).withColumn("row_no", F.monotonically_increasing_id()))
-    sizes = _sizes(rows, router)
-    trials = _drawn(rows, trial_queries, F.lit(n_rows), "try").toArrow()
+    return calibrate(stage(place_vectors(vectors, router)), router, k, recall, trial_queries)
+
+
+def place_vectors(
+    vectors: DataFrame, router: Router | NestedRouter, first_row_no: int = 0
+) -> DataFrame:
+    """The usable rows with their ``partition`` and a unique ``row_no``; store them before use."""
+    row_no = first_row_no + F.monotonically_increasing_id()
+    return _placed(_usable(vectors), router).withColumn("row_no", row_no)
+
+
+def calibrate(
+    rows: DataFrame, router: Router | NestedRouter, k: int, recall: float, trial_queries: int
+) -> VectorIndex:
+    """The index of placed rows, with the fewest probes that give the trial queries ``recall``."""
+    sizes = partition_sizes(rows, router)
+    trials = _drawn(rows, trial_queries, F.lit(int(sizes.sum())), "try").toArrow()
     needed = _probes_needed(rows, router, trials, k)
     probes = int(np.quantile(needed, recall, method="inverted_cdf"))
     return VectorIndex(rows, router, sizes, k, probes, float((needed <= probes).mean()))
@@ -128,7 +143,7 @@ def _fitted(sample: pa.ChunkedArray, width: int, n_partitions: int) -> Router:
 def _nested(rows: DataFrame, outer: Router, partition_rows: int, sample_size: int) -> NestedRouter:
     """Divide each partition of ``outer`` into parts of about ``partition_rows``."""
     placed, width = _placed(rows, outer), outer.width
-    sizes = _sizes(placed, outer)
+    sizes = partition_sizes(placed, outer)
 
     def fit(sample: pa.Table) -> pa.Table:
         part = sample["partition"][0].as_py()
@@ -160,7 +175,8 @@ def _placed(rows: DataFrame, router: Router | NestedRouter) -> DataFrame:
     return rows.withColumn("partition", partition_of("embedding"))
 
 
-def _sizes(placed: DataFrame, router: Router | NestedRouter) -> np.ndarray:
+def partition_sizes(placed: DataFrame, router: Router | NestedRouter) -> np.ndarray:
+    """How many of the placed rows each partition holds."""
     sizes = np.zeros(router.n_partitions, np.int64)
     for partition, size in placed.groupBy("partition").count().collect():
         sizes[partition] = size
