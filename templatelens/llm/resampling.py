@@ -78,6 +78,19 @@ def resample(docs: DataFrame, target: DataFrame, settings: Resampling = Resampli
     return take_rows(docs, scored, drawn.selectExpr("row_key", "1L AS copies"))
 
 
+def divergence(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> float:
+    """The Kullback-Leibler divergence, in nats, of the features of ``docs`` from a target's.
+
+    How much lower this is for a sample than for its corpus tells whether the draw worked, without
+    training a model. Every bucket's count is raised by one, so an empty table counts as uniform.
+    Texts and repeated rows are treated as by :func:`rank_by_importance`.
+    """
+    features = _features(settings).alias("features")
+    counts = (_counts(table.select(features), settings) + 1 for table in (target, docs))
+    wanted, found = (each / each.sum() for each in counts)
+    return float(wanted @ np.log(wanted / found))
+
+
 def _scored(docs: DataFrame, target: DataFrame, settings: Resampling, *carry: Column) -> DataFrame:
     features = _features(settings).alias("features")
     corpus = stage(docs.select("doc_id", *carry, features))

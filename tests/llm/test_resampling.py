@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from templatelens.llm import jobs, recipe
-from templatelens.llm.resampling import Resampling, rank_by_importance, resample
+from templatelens.llm.resampling import Resampling, divergence, rank_by_importance, resample
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose
 
@@ -93,6 +93,15 @@ def test_the_sample_is_like_the_target_and_keeps_all_columns(spark):
     docs = documents(spark, rows)
     drawn = resample(docs, texts(spark, map(other_language, range(900, 1000))))
     assert_same_rows(drawn, docs.where("doc_id % 10 = 0").collect())
+    held_out, words = texts(spark, map(other_language, range(2000, 2100))), Resampling(1, 1000)
+    assert divergence(drawn, held_out, words) < divergence(docs, held_out, words)
+
+
+def test_divergence_equals_a_sum_by_hand_and_is_zero_between_equals(spark):
+    words, target = Resampling(max_words=1, buckets=2), texts(spark, ["a a", None, ""])
+    expected = 3 / 4 * math.log(3 / 2) + 1 / 4 * math.log(1 / 2)
+    assert divergence(texts(spark, []), target, words) == pytest.approx(expected)
+    assert divergence(texts(spark, ["A", "A"]), target, words) == 0
 
 
 def test_an_empty_table_gives_no_rows(spark):
