@@ -73,9 +73,12 @@ def tables_and_views(objects: DataFrame) -> DataFrame:
     )
 
 
-def table_list(objects: DataFrame, rows: DataFrame) -> DataFrame:
-    """The left tables and views, with the exact row count of each counted table."""
-    return _with_row_counts(tables_and_views(objects), rows).select(
+def table_list(objects: DataFrame, rows: DataFrame, total: str = "count(*)") -> DataFrame:
+    """The left tables and views, with the exact row count of each counted table.
+
+    For ``rows`` that are already counted in groups, ``total`` is the aggregate that adds them up.
+    """
+    return _with_row_counts(tables_and_views(objects), rows, total).select(
         "object_id",
         "schema_name",
         "object_name",
@@ -188,8 +191,8 @@ def matched_names(left_objects: DataFrame, right_tables: DataFrame) -> DataFrame
     return left_names.join(right_names, "table_name", "left_semi")
 
 
-def _with_row_counts(tables: DataFrame, rows: DataFrame) -> DataFrame:
-    counts = keyed(rows).groupBy(*LEFT_TABLE).agg(F.count("*").alias("stored_rows"))
+def _with_row_counts(tables: DataFrame, rows: DataFrame, total: str = "count(*)") -> DataFrame:
+    counts = keyed(rows).groupBy(*LEFT_TABLE).agg(F.expr(total).alias("stored_rows"))
     return tables.join(counts, LEFT_TABLE, "left").selectExpr(
         "*", "IF(is_counted, coalesce(stored_rows, 0), NULL) AS row_count"
     )

@@ -51,7 +51,7 @@ def discover_keys(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
 def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     """The cells that differ between the newest rows of each key, in columns both sides have."""
     rows = both_sides(left_rows, right_rows)
-    shared = Lookup(_shared_columns(rows), ["table_name", "column_name"])
+    shared = Lookup(_shared_columns(row_layouts(rows)), ["table_name", "column_name"])
     if shared.is_broadcast:
         # Tables of one side only can then be dropped before the shuffle, at no cost.
         rows = rows.join(F.broadcast(shared.entries), "table_name", "left_semi")
@@ -66,11 +66,13 @@ def differing_cells(rows: DataFrame, shared: Lookup) -> DataFrame:
     )
 
 
-def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
+def difference_summary(
+    left_rows: DataFrame, right_rows: DataFrame, layouts: DataFrame | None = None
+) -> DataFrame:
     """For each table that differs, how many keys are one-sided, changed and equal.
 
     Keys are first counted by the set of columns in which they differ, which leaves a few rows per
-    table to hold against its shared columns.
+    table to hold against its shared columns. Stored :func:`row_layouts` save a scan of both sides.
     """
     rows = both_sides(left_rows, right_rows)
     on_both = f"diff_type = '{diff.CHANGED}'"
@@ -81,7 +83,7 @@ def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame
         .agg(F.count("*").alias("keys"))
     )
     shared = (
-        _shared_columns(rows)
+        _shared_columns(row_layouts(rows) if layouts is None else layouts)
         .groupBy("table_name")
         .agg(F.collect_list("column_name").alias("shared"))
     )
@@ -104,23 +106,22 @@ def difference_summary(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame
     )
 
 
-def _shared_columns(rows: DataFrame) -> DataFrame:
-    """The columns that a table has on both sides.
+def row_layouts(rows: DataFrame) -> DataFrame:
+    """The ``count`` of rows by side, table and the names of their ``dates`` and ``texts``.
 
-    Only the cells' names are read, and rows are reduced to their few distinct layouts first.
+    Only the cells' names are read, and a table has few such layouts.
     """
+    names = named(dates="date_cells.column_name", texts="text_cells.column_name")
+    return rows.groupBy("side", "table_schema", "table_name", *map(F.expr, names)).count()
+
+
+def _shared_columns(layouts: DataFrame) -> DataFrame:
+    """The columns that a table has on both sides."""
     return (
-        rows.selectExpr(
-            "table_name",
-            "side = 'left' AS is_left",
-            "date_cells.column_name AS dates",
-            "text_cells.column_name AS texts",
-        )
-        .distinct()
-        .selectExpr("*", f"explode({_joined('dates', 'texts')}) AS name")
+        layouts.selectExpr("*", f"explode({_joined('dates', 'texts')}) AS name")
         .where("name IS NOT NULL")
         .groupBy("table_name", F.expr(fold("name")).alias("column_name"))
-        .agg(F.expr("min(is_left) <> max(is_left) AS is_shared"))
+        .agg(F.expr("any(side = 'left') AND any(side = 'right') AS is_shared"))
         .where("is_shared")
         .drop("is_shared")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named
 from templatelens.functions.text import matches
-from templatelens.session import run_concurrently
+from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store
 from templatelens.warehouses import catalogs, contents, drift, reconciliation
 from templatelens.warehouses.catalogs import Warehouse
@@ -18,12 +18,18 @@ def sign_off(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
     The verdict is the first that applies: ``missing`` without a namesake in the new warehouse,
     ``data_differs``, ``columns_differ``, ``unchecked`` if neither dates nor rows could be compared,
     or ``passed``. Dates and rows are compared by name alone, so same-named tables share the result.
+
+    Each side's rows are read three times: the names of their cells, their dates, and whole.
     """
-    by_day, summary = run_concurrently(
-        store.spark,
-        lambda: reconciliation.compare_best_columns(left, right),
-        lambda: contents.difference_summary(left.rows, right.rows),
+
+    def compare_rows() -> tuple[DataFrame, DataFrame]:
+        found = stage(contents.row_layouts(both_sides(left.rows, right.rows)))
+        return found, contents.difference_summary(left.rows, right.rows, found)
+
+    by_day, (layouts, summary) = run_concurrently(
+        store.spark, lambda: reconciliation.compare_best_columns(left, right), compare_rows
     )
+    listed = catalogs.table_list(left.tables, layouts.where("side = 'left'"), "sum(count)")
     name = F.col("table_name").alias("table_key")
     namesakes = (
         catalogs.right_user_tables(right.tables)
@@ -39,11 +45,7 @@ def sign_off(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
     days = by_day.groupBy(name).agg(
         F.expr("count(DISTINCT IF(abs_diff > 0, struct(value_day), NULL)) AS mismatch_days")
     )
-    held = (
-        both_sides(left.rows, right.rows)
-        .groupBy(name)
-        .agg(F.expr("any(side = 'left') AND any(side = 'right') AS has_rows"))
-    )
+    held = layouts.groupBy(name).agg(F.expr("min(side) <> max(side) AS has_rows"))
     keys = summary.select(name, F.expr("left_only_keys + right_only_keys + changed_keys AS keys"))
     verdict = """CASE
         WHEN match_count = 0 THEN 'missing'
@@ -52,7 +54,7 @@ def sign_off(left: Warehouse, right: Warehouse, store: Store) -> DataFrame:
         WHEN mismatch_days IS NULL AND differing_keys IS NULL THEN 'unchecked'
         ELSE 'passed' END"""
     verdicts = (
-        catalogs.left_user_tables(catalogs.table_list(left.tables, left.rows))
+        catalogs.left_user_tables(listed)
         .where(matches("object_type", "U"))
         .join(issues, "object_id", "left")
         .join(namesakes, "table_key", "left")
