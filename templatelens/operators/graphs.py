@@ -54,18 +54,20 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``origins``, with the nearest ``origin``.
 
     ``hops`` is the distance, 0 for the origins themselves; the least origin wins a tie. This is
-    a breadth-first search that reads ``edges`` once per level and writes each node only once.
+    a breadth-first search that reads ``edges`` once per level and writes each node only once. The
+    edges of a hub stay where they are or are spread by their targets.
     """
     reached = frontier = stage(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     for hops in count(1):
+        starts = Lookup(frontier.selectExpr("node AS source", "origin"), ["source"], is_stored=True)
+        if not starts.size:
+            return reached
         frontier = stage(
-            edges.join(frontier.selectExpr("node AS source", "origin"), "source")
+            starts.join(edges, spread_by="target")
             .groupBy(F.col("target").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
             .join(reached, "node", "left_anti")
         )
-        if frontier.isEmpty():
-            return reached
         reached = reached.unionByName(frontier)
 
 

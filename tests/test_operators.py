@@ -34,7 +34,9 @@ def test_no_edges_give_no_components(spark):
     assert graphs.connected_components(spark.createDataFrame([], EDGES)).isEmpty()
 
 
-def test_nearest_origin_wins_and_the_least_breaks_ties(spark):
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_nearest_origin_wins_and_the_least_breaks_ties(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     edges = [(1, 3), (2, 3), (3, 4), (4, 5), (5, 3), (2, 5), (5, 6), (6, 7), (7, 1), (8, 1)]
     origins = spark.createDataFrame([(1,), (2,), (9,)], "node bigint")
     assert_same_rows(
