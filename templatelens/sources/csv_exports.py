@@ -30,7 +30,7 @@ def write_csv(
     """Export ``rows`` to a new folder, with one subfolder per value of ``split_by`` if given."""
     times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
     rows = rows.withColumns({time: F.expr(round_to_millis(identifier(time))) for time in times})
-    if split_by:
+    if split_by is not None:
         # Partitioning by a copy keeps the column itself in the files.
         writer = rows.withColumn("export", F.url_encode(split_by)).write.partitionBy("export")
     else:
