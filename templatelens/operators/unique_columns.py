@@ -9,13 +9,19 @@ candidates, which skips most of the lattice that a level-wise search would have
 
 Tests shuffle only hashes, yet the result is exact. Distinct hashes prove distinct values, and a
 mere collision refutes nothing: its candidate stays open and is tested again with another seed.
+
+A warehouse has very many small tables, whose candidates would outweigh their rows. Those are spread
+over the tasks in one shuffle instead, and each runs the same search where its rows then lie.
 """
 
 import sys
-from collections.abc import Iterable
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import compress, count, islice
+from operator import itemgetter, ne
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # More pairs per refuted candidate mean fewer passes over the rows. The result is the same.
 PAIRS_PER_CANDIDATE = 16
+# A table that takes more memory than this is searched by many tasks. The result is the same.
+SMALL_TABLE_BYTES = 8 * 1024**2
 
 
 def minimal_keys(rows: DataFrame, tables: DataFrame) -> DataFrame:
@@ -38,6 +46,49 @@ def minimal_keys(rows: DataFrame, tables: DataFrame) -> DataFrame:
     ``cells``, their non-null ``(name, value)`` pairs in any order. Null equals null, and rows equal
     in all columns count as one. A key is a sorted, non-empty array of names.
     """
+    text_bytes = "octet_length(concat_ws('', cells.name, cells.value)) AS text_bytes"
+    rows = stage(rows.selectExpr("table", "cells", text_bytes))
+    sizes = named(row_count="count(*)", text_bytes="sum(text_bytes)")
+    labels = named(
+        table_no="monotonically_increasing_id()",
+        is_small=f"text_bytes + 64 * row_count * (size(columns) + 1) <= {SMALL_TABLE_BYTES}",
+    )
+    measured = rows.groupBy("table").agg(*map(F.expr, sizes))
+    tables = stage(measured.join(tables.hint("merge"), "table").selectExpr("*", *labels))
+    large = tables.where("NOT is_small")
+    numbers = Lookup(large.select("table", "table_no"), ["table"], is_stored=True)
+    small_keys = _search_in_tasks(numbers.join(rows, "left_anti", spread_by="cells"), tables)
+    if not numbers.size:
+        return small_keys
+    large_keys = _search_across_tasks(
+        numbers.join(rows, spread_by="cells").selectExpr("table_no AS table", "cells"),
+        large.selectExpr("table_no AS table", "columns"),
+    ).withColumnRenamed("table", "table_no")
+    renamed = large_keys.join(numbers.entries.hint("merge"), "table_no")
+    return small_keys.unionByName(renamed.drop("table_no"))
+
+
+def _search_in_tasks(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The :func:`minimal_keys` of tables within :data:`SMALL_TABLE_BYTES`."""
+
+    @F.arrow_udf("struct<keys: array<array<string>>, distinct_rows: bigint>")
+    def search(columns: pa.Array, contents: pa.Array) -> pa.Array:
+        found = [_search(names.values, own.values) for names, own in zip(columns, contents)]
+        fields = {"keys": pa.list_(pa.list_(pa.string())), "distinct_rows": pa.int64()}
+        return pa.array(found, pa.struct(fields))
+
+    gathered = rows.groupBy("table").agg(F.collect_list("cells").alias("contents"))
+    # Spark would otherwise search twice, the first time only to see whether there are keys.
+    found = search.asNondeterministic()("columns", "contents").alias("found")
+    return (
+        gathered.join(tables.hint("merge"), "table")
+        .select("table", "row_count", found)
+        .selectExpr("table", "explode(found.keys) AS key", "row_count", "found.distinct_rows")
+    )
+
+
+def _search_across_tasks(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The :func:`minimal_keys` of tables of any size."""
     distinct = stage(
         rows.groupBy("table", F.sort_array("cells").alias("cells"))
         .count()
@@ -80,6 +131,31 @@ def extend(candidates: Iterable[frozenset], differences: Iterable[frozenset]) ->
     return candidates
 
 
+def _search(columns: pa.Array, rows: pa.ListArray) -> tuple[list[list[str]], int]:
+    """One small table's keys and its number of distinct rows. Equal values share a code."""
+    cells = rows.flatten()
+    codes = np.full((len(rows), len(columns)), -1)
+    row_nos = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+    column_nos = pc.index_in(cells.field("name"), columns).to_numpy()
+    codes[row_nos, column_nos] = cells.field("value").dictionary_encode().indices.to_numpy()
+    distinct = set(map(tuple, codes.tolist()))
+    candidates, proven = {frozenset([number]) for number in range(len(columns))}, set()
+    while untested := candidates - proven:
+        found = {c: set(islice(_differences(distinct, c), PAIRS_PER_CANDIDATE)) for c in untested}
+        proven.update(candidate for candidate in untested if not found[candidate])
+        candidates = extend(candidates, set().union(*found.values()))
+    names = columns.to_pylist()
+    return sorted(sorted(names[number] for number in key) for key in proven), len(distinct)
+
+
+def _differences(rows: Iterable[tuple], candidate: frozenset) -> Iterator[frozenset]:
+    """The differences of pairs of rows that agree in all columns of ``candidate``."""
+    project, firsts = itemgetter(*candidate), {}
+    for row in rows:
+        if (first := firsts.setdefault(project(row), row)) is not row:
+            yield frozenset(compress(count(), map(ne, first, row)))
+
+
 def _hash(seed: int, cells: str) -> str:
     return f"xxhash64({seed}, {cells})"
 

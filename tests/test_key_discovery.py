@@ -34,3 +34,26 @@ def test_colliding_hashes_cost_passes_but_change_no_key(spark, monkeypatch):
     keys, n_distinct = stored_rows.minimal_keys(rows, "abcdefg")
     assert len(keys) > 5
     assert found_keys(spark.createDataFrame(rows)) == [(k, 25, n_distinct) for k in sorted(keys)]
+
+
+def test_small_tables_send_no_candidates_around(spark, monkeypatch):
+    monkeypatch.delattr(unique_columns, "_refutations")
+    table = spark.range(6).selectExpr("id", "id % 2 AS half", "id % 3 AS third")
+    assert found_keys(table) == [(("half", "third"), 6, 6), (("id",), 6, 6)]
+
+
+def test_large_and_small_tables_are_searched_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(unique_columns, "SMALL_TABLE_BYTES", 1000)
+    values = {"large": [(n % 4, n % 5) for n in range(30)], "small": [(1, 1), (2, 1), (2, 1)]}
+    rows = spark.createDataFrame(
+        [(name, [("b", str(b)), ("a", str(a))]) for name in values for a, b in values[name]],
+        "table string, cells array<struct<name: string, value: string>>",
+    )
+    tables = rows.selectExpr("table", "array('a', 'b', 'void') AS columns").distinct()
+    found = unique_columns.minimal_keys(rows, tables).collect()
+    assert sorted(map(tuple, found)) == [("large", ["a", "b"], 30, 20), ("small", ["a"], 3, 2)]
+
+
+def test_colliding_hashes_change_no_key_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(unique_columns, "SMALL_TABLE_BYTES", 0)
+    test_colliding_hashes_cost_passes_but_change_no_key(spark, monkeypatch)
