@@ -39,4 +39,5 @@ class Lookup:
             return facts.join(F.broadcast(self.entries), self._on, how)
         salted = facts.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
         repeated = self.entries.selectExpr("*", f"explode(sequence(0L, {SALTS - 1}L)) AS _salt")
-        return salted.join(repeated, [*self._on, "_salt"], how).drop("_salt")
+        # Spark sizes the entries by their compressed files, and would broadcast all their copies.
+        return salted.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")

@@ -146,3 +146,14 @@ def test_exactly_equal_keys_pair_first_and_the_rest_crosswise(spark):
         diff_tables(left, right, ["name"]).drop("row_key", "column_name"),
         [("COL_DIFF", "2", "4"), ("COL_DIFF", "3", "4")],
     )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_above_the_limit_is_not_broadcast_by_spark_either(spark, monkeypatch, capsys, how):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    facts = spark.range(1000).selectExpr("id % 20 AS key", "id")
+    lookup = joins.Lookup(spark.range(10).toDF("key"), ["key"])
+    joined = lookup.join(facts, how, spread_by="id")
+    assert len(joined.collect()) == (1000 if how == "left" else 500)
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
