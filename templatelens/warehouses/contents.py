@@ -54,7 +54,8 @@ def row_differences(left_rows: DataFrame, right_rows: DataFrame) -> DataFrame:
     shared = Lookup(_shared_columns(row_layouts(rows)), ["table_name", "column_name"])
     if shared.is_broadcast:
         # Tables of one side only can then be dropped before the shuffle, at no cost.
-        rows = rows.join(F.broadcast(shared.entries), "table_name", "left_semi")
+        names = shared.entries.select("table_name").distinct()
+        rows = rows.join(F.broadcast(names), "table_name", "left_semi")
     return differing_cells(rows, shared)
 
 
