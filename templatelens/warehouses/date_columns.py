@@ -1,4 +1,8 @@
-"""Choose the date columns on which matched tables can be reconciled."""
+"""Choose the date columns on which matched tables can be reconciled.
+
+Catalogs of columns compress so well that Spark would broadcast millions of their rows, so joins
+with them are marked as merge joins.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +48,7 @@ def common_date_columns(left_columns: DataFrame, right_columns: DataFrame) -> Da
     return (
         keyed(left_columns)
         .where(matches("data_type", *LEFT_DATE_TYPES))
-        .join(right_dates.select(*on).distinct(), on, "left_semi")
+        .join(right_dates.select(*on).distinct().hint("merge"), on, "left_semi")
         .selectExpr("*", f"CASE {preferences} ELSE {len(PREFERRED_NAMES) + 1} END AS priority")
         .selectExpr(
             "table_schema",
@@ -63,7 +67,7 @@ def date_column_pairs(left: Warehouse, right: Catalog) -> DataFrame:
     common = keyed(common_date_columns(left.columns, right.columns))
     return (
         _counted_pairs(left, right)
-        .join(common.drop("table_name"), LEFT_TABLE)
+        .join(common.drop("table_name").hint("merge"), LEFT_TABLE)
         .select(*_PAIR_COLUMNS, "column_name", "data_type", "is_best")
     )
 
