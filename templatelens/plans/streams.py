@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.sources.store import Store
 from templatelens.sources.tables import stream_table
-from templatelens.sources.template_files import stream_linked_parts
 from templatelens.streaming import linked_parts, profiles, replication, templates
 from templatelens.streaming.runner import StreamRunner
 
@@ -27,7 +26,7 @@ def stream_linked_files(
 ) -> DataFrame:
     """Import exports in parts while these arrive, assembling a set anew whenever it gains one."""
     runner = StreamRunner(Store(spark, output_dir), interval)
-    return linked_parts.import_arriving_parts(stream_linked_parts(spark, data_dir), runner)
+    return linked_parts.import_arriving_files(data_dir, runner)
 
 
 def stream_latest_templates(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from templatelens.functions.sql import literal, named
 from templatelens.operators.keys import repeated_keys
+from templatelens.sources import mounted
 from templatelens.sources.tables import escape_glob
 
 _FILE_NAME = r"/([0-9]+)/([0-9]+)(?:[-_. ][^/]*)?\.json\z"
@@ -53,6 +54,18 @@ def stream_linked_parts(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(_IS_PART).selectExpr(*_part_identity(), *_contents())
 
 
+def list_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The part files below a mounted folder, as tasks list them."""
+    return mounted.list_files(spark, root).where(_IS_PART)
+
+
+def read_listed_parts(listed: DataFrame) -> DataFrame:
+    """Rows of :func:`list_parts` as rows of :func:`read_linked_parts`."""
+    filled = {name: f"IF(length > 0, {name}, NULL)" for name in ("modificationTime", "content")}
+    files = mounted.with_contents(listed).selectExpr("path", *named(**filled))
+    return files.selectExpr(*_part_identity(), *_contents())
+
+
 def _part_identity() -> list[str]:
     part_no = f"try_cast(regexp_extract(path, {literal(_PART_NAME)}, 3) AS INT) AS part_no"
     return [*_identity(_PART_NAME, "<factory_id>/<template_id>/<part_no>.json"), part_no]

@@ -1,16 +1,42 @@
 """A stream that imports linked exports while their parts are still arriving, in any order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named
 from templatelens.operators.fetching import ORIGIN, fetch, origin
 from templatelens.session import stage, staging
+from templatelens.sources import mounted
+from templatelens.sources.store import KeyedTable, Store
+from templatelens.sources.template_files import list_parts, read_listed_parts, stream_linked_parts
+from templatelens.streaming.arrivals import follow_files
 from templatelens.streaming.runner import StreamRunner, await_all
 from templatelens.templates.archive import SnapshotArchive
 from templatelens.templates.linked_sets import PART, CheckedSets, parse_parts
 
 
+def import_arriving_files(folder: str, runner: StreamRunner) -> DataFrame:
+    """:func:`import_arriving_parts` for a folder; tasks list and read it if it is mounted.
+
+    A store that was begun with Spark's own file stream goes on with it, as only that stream's
+    checkpoint knows which files were read.
+    """
+    spark = runner.store.spark
+    root = mounted.path_of(spark, folder)
+    if not root or runner.has_started("linked_parts"):
+        return import_arriving_parts(stream_linked_parts(spark, folder), runner)
+    write_batch = _batch_writer(runner.store)
+    follow_files(
+        runner,
+        "arrived_files",
+        lambda: list_parts(spark, root).where("length > 0"),
+        lambda listed, batch_id: write_batch(read_listed_parts(listed), batch_id),
+    )
+    return _part_status(runner.store).read()
+
+
 def import_arriving_parts(parts: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep a store's snapshots those of the sound sets among all parts so far; describe the parts.
 
@@ -22,10 +48,18 @@ def import_arriving_parts(parts: DataFrame, runner: StreamRunner) -> DataFrame:
     A part is parsed once and kept in ``received_parts``. A batch fetches and shreds only the sets
     that it touches, and upserts their rows in ``part_status`` and ``unfinished_sets``.
     """
-    store = runner.store
+    await_all(runner.start("linked_parts", parts, _batch_writer(runner.store)))
+    return _part_status(runner.store).read()
+
+
+def _part_status(store: Store) -> KeyedTable:
+    return store.keyed_table("part_status", PART)
+
+
+def _batch_writer(store: Store) -> Callable[[DataFrame, int], None]:
     archive, received = SnapshotArchive(store), store.table("received_parts")
     unfinished = store.keyed_table("unfinished_sets", ["template_id"])
-    status = store.keyed_table("part_status", PART)
+    status = _part_status(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = named(batch_id=f"{batch_id}L", receipt="uuid()")
@@ -39,8 +73,7 @@ def import_arriving_parts(parts: DataFrame, runner: StreamRunner) -> DataFrame:
             references = archive.loads("activity_references").where(F.col("load_id") == load_id)
             status.upsert(sets.describe_parts(references), batch_id)
 
-    await_all(runner.start("linked_parts", parts, write_batch))
-    return status.read()
+    return write_batch
 
 
 def _parts_of_touched_sets(received: DataFrame, batch_id: int) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from templatelens.sources import files
 from templatelens.sources.store import Store
 
 
@@ -27,12 +28,19 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.folder}/checkpoints/{name}")
+            .option("checkpointLocation", self._checkpoint(name))
             .trigger(**trigger)
             .foreachBatch(write_batch)
             .start()
         )
 
+    def has_started(self, name: str) -> bool:
+        """Whether a query of this name has ever run in the store."""
+        return files.exists(self.store.spark, self._checkpoint(name))
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.store.folder}/checkpoints/{name}"
+
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries end. If one fails, the others are stopped."""

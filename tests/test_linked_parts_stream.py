@@ -1,9 +1,15 @@
 """Parts that arrive late complete, extend, spoil or mend their sets, and touch no others."""
 
 import os
+from functools import partial
+
+import pytest
 
 from templatelens.plans.streams import stream_linked_files
 from templatelens.sources.store import Store
+from templatelens.sources.template_files import list_parts
+from templatelens.streaming.arrivals import follow_files
+from templatelens.streaming.runner import StreamRunner
 from templatelens.templates.archive import SnapshotArchive
 from tests.builders import pointer, resource
 from tests.comparing import assert_same_rows
@@ -83,3 +89,30 @@ def test_each_set_follows_its_newest_parts_across_a_restart(spark, tmp_path, sto
     )
     kept = archive.snapshots().where(f"load_id = '{loads[UNTOUCHED]}'")
     assert_same_rows(kept.select("template_id"), [(UNTOUCHED,)])
+
+
+def test_the_checkpoint_does_not_grow_with_the_number_of_parts(spark, tmp_path, store):
+    deliver(tmp_path / "parts", 100, {(number, 0): dataset("alone") for number in range(200)})
+    with stopped_after_writing("received_parts"):
+        stream_linked_files(spark, str(tmp_path / "parts"), store.folder)
+    received = store.table("received_parts").read()
+    assert received.count() == 200
+    assert len(received.inputFiles()) <= spark.sparkContext.defaultParallelism
+    (log,) = tmp_path.glob("output/checkpoints/*/sources/0/0")
+    assert len(log.read_text().splitlines()) < 10
+
+
+def test_a_running_stream_finds_each_later_file_once(spark, tmp_path, store):
+    folder, batches = tmp_path / "parts", []
+
+    def write_batch(listed, batch_id):
+        batches.append([os.path.basename(row.path) for row in listed.collect()])
+        if batch_id:
+            raise RuntimeError("stopped on purpose")
+        deliver(folder, 50, {(1, 1): dataset("second")})
+
+    deliver(folder, 100, {(1, 0): dataset("first")})
+    runner = StreamRunner(store, "1 second")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        follow_files(runner, "arrived", partial(list_parts, spark, str(folder)), write_batch)
+    assert batches == [["day100_0.json"], ["day50_1.json"]]
