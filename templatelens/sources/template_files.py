@@ -39,6 +39,8 @@ def read_linked_parts(spark: SparkSession, folder: str) -> DataFrame:
     writes, ``factory_id=1/template_id=2/part_no=0/``, are understood too. Files without a number,
     such as an export's master and parameter files, are no parts and are left alone.
     """
+    if root := mounted.path_of(spark, folder):
+        return read_listed_parts(list_parts(spark, root))
     files, paths = (listed.where(_IS_PART) for listed in _list_files(spark, folder, "*"))
     return _with_bodies(files, paths, _part_identity())
 

@@ -188,14 +188,15 @@ def _count_per_part(
     parsed: DataFrame, listed: DataFrame, holders: DataFrame, references: DataFrame
 ) -> DataFrame:
     """Label everything that is counted with the name of its count, and add it up in one go."""
-    homes = holders.select("template_id", "key", "part_nos")
+    # Names compress so well that Spark would broadcast those of millions of resources.
+    homes = holders.select("template_id", "key", "part_nos").hint("merge")
     reach = """CASE
         WHEN part_nos IS NULL THEN 'dangling_dependencies'
         WHEN array_contains(part_nos, part_no) THEN 'local_dependencies'
         ELSE 'linked_dependencies' END"""
     needs = listed.selectExpr(*PART, "explode(needs) AS key")
     clashing = listed.join(homes.where("size(part_nos) > 1"), ["template_id", "key"])
-    workflows = listed.where(f"resource_kind = {literal(WORKFLOWS)}")
+    workflows = listed.where(f"resource_kind = {literal(WORKFLOWS)}").hint("merge")
     resolved = references.where("linked_service IS NOT NULL").join(
         workflows.withColumnRenamed("resource_name", "workflow"), ["template_id", "workflow"]
     )

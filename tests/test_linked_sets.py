@@ -117,3 +117,13 @@ def test_a_part_outside_any_set_stops_the_job(spark, tmp_path):
     (tmp_path / "stray_0.json").write_text("{}")
     with pytest.raises(Exception, match="stray_0.json"):
         read_linked_parts(spark, str(tmp_path)).collect()
+
+
+def test_many_small_parts_take_few_tasks_and_no_listing_on_the_driver(spark, tmp_path):
+    sets = {number: {0: part(), 1: ""} for number in range(200)}
+    parts = read_linked_parts(spark, write_sets(tmp_path, sets))
+    expected = [(n, no, body or None, not body) for n in sets for no, body in sets[n].items()]
+    found = parts.selectExpr("template_id", "part_no", "body", "exported_at IS NULL")
+    assert_same_rows(found, expected)
+    assert parts.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert not any(path.endswith(".json") for path in parts.inputFiles())
