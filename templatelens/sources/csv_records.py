@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
-from templatelens.sources.tables import escape_glob
+from templatelens.sources.files import read_lines
 
 # A quote that is never closed swallows the rest of its file. No row could hold that, so a record of
 # more than this is reported as a problem without being gathered.
@@ -112,7 +112,6 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
 def _placed_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     """Every line with its number, its effect on the state, and what is known of its split."""
-    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     read = named(
         file="_metadata.file_path",
         split="_metadata.file_block_start",
@@ -122,7 +121,7 @@ def _placed_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame
     )
     effect = named(fixed="IF(opens = stays, opens, NULL)", flips="int(opens AND NOT stays)")
     # Staging settles the splits and the ids, which a second scan might choose otherwise.
-    staged = stage(reader.text(escape_glob(path)).selectExpr("value", *read))
+    staged = stage(read_lines(spark, path).selectExpr("value", *read))
     lines = staged.selectExpr("*", *effect)
     has_return = r"header.is_crlf AND endswith(value, '\r')"
     placed = named(

@@ -1,6 +1,14 @@
 """Look at folders through Hadoop's file systems, which reach every store that Spark can read."""
 
-from pyspark.sql import SparkSession
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from templatelens.sources.tables import escape_glob
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+_listing = Lock()
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -28,6 +36,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files below a folder. They end at line feeds.
+
+    Spark would start a task for every folder to list, which costs far more than the listing.
+    """
+    enough = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with _listing:
+        usual = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(usual), enough))
+        try:
+            return spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True)
+        finally:
+            spark.conf.set(_LISTING_TASKS, usual)
+
+
 def path_below(spark: SparkSession, folder: str, uri: str) -> str:
     """SQL for the path from ``folder`` to the file that a scan reports by its ``uri``."""
     system, location = locate(spark, folder)

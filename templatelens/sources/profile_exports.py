@@ -12,7 +12,8 @@ from templatelens.functions.text import fold
 from templatelens.functions.times import parse_sql_time, round_to_millis
 from templatelens.operators.joins import Lookup
 from templatelens.session import stage
-from templatelens.sources.tables import escape_glob
+from templatelens.sources import mounted
+from templatelens.sources.files import read_lines
 
 COLUMN_KEY = ("side", "table_catalog", "table_schema", "table_name", "column_name")
 
@@ -24,16 +25,20 @@ _COUNT = r"\A[0-9]{1,18}\z"
 def write_files(lines: DataFrame, folder: str) -> None:
     """Write delivered lines to a new folder as the files that :func:`read_files` expects."""
     file = ("side", "file_id")
-    (
+    ordered = (
         lines.where("side IN ('left', 'right')")
         .selectExpr(*file, "line_no", "coalesce(line_text, '') AS value")
         .repartition(*file)
         .distinct()
         .sortWithinPartitions(*file, "line_no")
         .drop("line_no")
-        .write.partitionBy(*file)
-        .text(folder, lineSep="\n")
     )
+    if not mounted.can_create(lines.sparkSession, folder):
+        ordered.write.partitionBy(*file).text(folder, lineSep="\n")
+        return
+    file_id = "coalesce(string(bigint(file_id)), '__HIVE_DEFAULT_PARTITION__')"
+    path = f"concat('side=', side, '/file_id=', {file_id}, '/part-00000.txt')"
+    mounted.write_lines(ordered.selectExpr(*named(path=path), "value"), folder)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +54,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
     split = ["path", "split_start"]
     lines = stage(
-        spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        read_lines(spark, folder).selectExpr(
             "value",
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
