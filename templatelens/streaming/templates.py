@@ -4,27 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions.sql import named
-from templatelens.session import cached
+from templatelens.session import stage, staging
 from templatelens.sources.tables import spread
 from templatelens.streaming.runner import StreamRunner, await_all
-from templatelens.templates.documents import parse_templates
+from templatelens.templates.documents import parse_templates, with_nodes
 from templatelens.templates.inventory import resource_list
 
 
 def import_resources(submissions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Append the resources of sound templates to ``resources``, and return that table at the end.
 
-    Other templates go to ``quarantined_templates`` with the reason.
+    Other templates go to ``quarantined_templates`` with the reason. A batch is parsed once and
+    staged with a single copy of each text, which tasks then read in splits of bounded size.
     """
     resources = runner.store.table("resources")
     quarantine = runner.store.table("quarantined_templates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_templates(spread(batch, "template_id"))) as parsed:
-            resources.append(resource_list(parsed.where("is_sound")), batch_id)
-            unsound = parsed.where("NOT is_sound").selectExpr(
-                "template_id", "factory_id", "exported_at", "document", "problem AS reason"
-            )
+        identity = ("template_id", "factory_id", "exported_at")
+        kept = named(
+            resource_texts="IF(is_sound, resource_texts, NULL)",
+            document="IF(is_sound, NULL, document)",
+            reason="problem",
+        )
+        parsed = parse_templates(spread(batch, "template_id"))
+        with staging(runner.store.spark):
+            staged = stage(parsed.selectExpr(*identity, "is_sound", *kept))
+            resources.append(resource_list(with_nodes(staged.where("is_sound"))), batch_id)
+            unsound = staged.where("NOT is_sound").select(*identity, "document", "reason")
             quarantine.append(unsound, batch_id)
 
     await_all(runner.start("resources", submissions, write_batch))

@@ -10,7 +10,8 @@ from templatelens.plans import reconciliation, streams
 from templatelens.plans.sql import has_statement
 from templatelens.sources.profile_exports import bad_lines, parse_lines
 from templatelens.sources.tables import read_table
-from tests.builders import stored_row, write_tables
+from templatelens.streaming import templates
+from tests.builders import resource, stored_row, submission, write_tables
 from tests.comparing import assert_same_rows
 from tests.interruptions import stopped_after_writing
 from tests.models import factories
@@ -92,3 +93,20 @@ def test_a_batch_with_a_late_row_reads_only_the_days_it_needs(spark, tmp_path, s
     write_tables(tmp_path, left_rows=rows(1, 5), right_rows=rows(0))
     flagged = streams.stream_unreplicated_rows(spark, folder, store.folder)
     assert_same_rows(flagged.select("row_id"), [(2,), (5,)])
+
+
+def test_resources_are_listed_from_files_that_can_be_split(spark, tmp_path, store, monkeypatch):
+    staged, list_resources = [], templates.resource_list
+
+    def watched(parsed):
+        stored = spark.read.parquet(*parsed.inputFiles())
+        staged.extend(stored.selectExpr("document", "resource_texts.resource_name").collect())
+        return list_resources(parsed)
+
+    monkeypatch.setattr(templates, "resource_list", watched)
+    # The second body is made up, and broken on purpose.
+    rows = [submission(1, resource("datasets", "d")), submission(2, body="{")]
+    folder = write_tables(tmp_path, factory_templates=rows)
+    found = streams.stream_template_import(spark, folder, store.folder)
+    assert_same_rows(found.select("template_id", "resource_name"), [(1, "d")])
+    assert dict(staged) == {None: ["d"], "{": None}
