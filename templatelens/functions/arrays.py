@@ -5,12 +5,15 @@ needs no shuffle.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from templatelens.functions.sql import let, struct
 
-# ``descend`` nests two loops of this length, which covers the 1,000 levels that Spark's JSON
-# parser accepts while idling through only a few dozen steps on a shallow document.
-_LOOP_STEPS = 32
+# This covers the 1,000 levels that Spark's JSON parser accepts.
+_MAX_LEVELS = 1024
+# A fold cannot stop early, and Spark copies all that it holds even at an idle step. ``descend``
+# therefore folds from one of these depths to the next, and skips the rest once the tree has ended.
+_STOPS = (6, 12, 32, 128)
 
 
 def flat_map(items: str, name: str, body: str) -> str:
@@ -31,23 +34,27 @@ def distinct_by(items: str, key: Callable[[str], str]) -> str:
     return first_of_runs(ordered, lambda entry: f"{entry}.key") + ".item"
 
 
-def descend(root: str, name: str, children: str) -> str:
+def descend(root: str, name: str, children: str, max_levels: int = _MAX_LEVELS) -> str:
     """All descendants of ``root`` to any depth, level by level and in order within a level.
 
     ``children`` is the array of children of the item called ``name``, and its elements have the
-    type of ``root``. The root itself is not part of the result. A tree deeper than any document
-    that Spark can parse stops the job instead of being cut short.
+    type of ``root``. The root itself is not part of the result. A tree with more than
+    ``max_levels``, counting the root's, stops the job instead of being cut short. By default that
+    is deeper than any document that Spark can parse.
     """
     frontier = "element_at(_levels, -1)"
     step = f"array_append(_levels, {flat_map(frontier, name, children)})"
 
-    def until_done(start: str, body: str) -> str:
+    def until_done(numbers: str, start: str, body: str) -> str:
         guarded = f"IF(size({frontier}) = 0, _levels, {body})"
-        return f"aggregate(sequence(1, {_LOOP_STEPS}), {start}, (_levels, _step) -> {guarded})"
+        return f"aggregate({numbers}, {start}, (_levels, _steps) -> {guarded})"
 
-    levels = until_done(f"array(array({root}))", until_done("_levels", step))
+    stops = [0, *(stop for stop in _STOPS if stop < max_levels), max_levels]
+    stretches = f"array({', '.join(str(end - start) for start, end in pairwise(stops))})"
+    stretch = until_done("sequence(1, _steps)", "_levels", step)
+    levels = until_done(stretches, f"array(array({root}))", stretch)
     found = "flatten(filter(_levels, (_level, _depth) -> _depth > 0))"
-    too_deep = f"raise_error('a tree has {_LOOP_STEPS**2} levels or more')"
+    too_deep = f"raise_error('a tree has {max_levels} levels or more')"
     return let("_levels", levels, f"IF(size({frontier}) > 0, {too_deep}, {found})")
 
 

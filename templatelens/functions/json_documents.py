@@ -36,11 +36,10 @@ def compact_document(text: str) -> str:
 
     Numbers stay as they were written: they pass the parser as strings that start with the fence.
     """
-    protected = f"IF(_is_fragile, {json.quote_fragile_numbers('_json', '_fence')}, _json)"
+    protected = _protect_numbers("_json")
     wrapped = f"IF({json.is_container('_json')}, concat('[', {protected}, ',', _fence, ']'), NULL)"
-    restored = """regexp_replace(_pair[0], concat('"', _fence, '([^"]++)"'), '$1')"""
     is_only_value = "size(_pair) = 2 AND get(_pair, 1) = _fence"
-    found = f"IF({is_only_value}, IF(_is_fragile, {restored}, _pair[0]), NULL)"
+    found = f"IF({is_only_value}, {_restore_numbers('_pair[0]')}, NULL)"
     found = let("_pair", json.from_json(wrapped, "array<string>", **_STRICT), found)
     found = let("_is_fragile", json.may_have_fragile_numbers("_json"), found)
     return let("_json", trim_document(text), let("_fence", _fence("_json"), found))
@@ -75,23 +74,25 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     a brace. The struct is null where :func:`compact_document` is.
 
     An ordinary document is validated and split in a single parse. One in which anything is out of
-    place, a string could pass for an object or a number could be respelled is read through its
-    root node instead. Both ways spell an object alike.
+    place or a string could pass for an object is read through its root node instead. Both ways
+    spell an object alike, with its numbers as they were written.
     """
     parts = {object_key: "string", list_key: "array<string>"}
     members = ", ".join(f"{identifier(key)}: {kind}" for key, kind in parts.items())
     schema = f"values array<struct<fence: string, {members}>>, _error string"
     fence = f"""concat('{{"fence":', _fence, '}}')"""
-    wrapped = f"""concat('{{"values":[', {fence}, ',', {text}, ',', {fence}, ']}}')"""
+    protected = _protect_numbers(text)
+    wrapped = f"""concat('{{"values":[', {fence}, ',', {protected}, ',', {fence}, ']}}')"""
     signs = [f"contains({text}, {literal(sign)})" for sign in _SIGNS_OF_LOOKALIKES]
-    is_plain = f"NOT ({' OR '.join([*signs, json.may_have_fragile_numbers(text)])})"
+    is_plain = f"NOT ({' OR '.join(signs)})"
     parsed = json.from_json(f"IF({is_plain}, {wrapped}, NULL)", schema, **_STRICT)
     is_whole = f"""_all._error IS NULL AND size(_all.values) = 3
         AND get(_all.values, 0).fence = _fence AND get(_all.values, 2).fence = _fence
         AND get(_all.values, 1) IS NOT NULL"""
+    listed = f"coalesce(_all.values[1].{identifier(list_key)}, array())"
     directly = {
-        object_key: f"_all.values[1].{identifier(object_key)}",
-        list_key: f"coalesce(_all.values[1].{identifier(list_key)}, array())",
+        object_key: _restore_numbers(f"_all.values[1].{identifier(object_key)}"),
+        list_key: f"transform({listed}, _text -> {_restore_numbers('_text')})",
     }
     from_root = {
         object_key: json.node_at(object_key).then(_object_text),
@@ -101,7 +102,19 @@ def split_document(text: str, object_key: str, list_key: str) -> str:
     }
     carefully = f"IF(_root IS NULL, NULL, {json.read('_root', **from_root)})"
     found = f"IF({is_whole}, {struct(**directly)}, {let('_root', parse_document(text), carefully)})"
-    return let("_fence", _fence(text), let("_all", parsed, found))
+    found = let("_is_fragile", json.may_have_fragile_numbers(text), let("_all", parsed, found))
+    return let("_fence", _fence(text), found)
+
+
+def _protect_numbers(text: str) -> str:
+    """In a text that ``_is_fragile``, make such numbers strings that start with the ``_fence``."""
+    return f"IF(_is_fragile, {json.quote_fragile_numbers(text, '_fence')}, {text})"
+
+
+def _restore_numbers(part: str) -> str:
+    """Undo :func:`_protect_numbers` in a parsed part of the text."""
+    restored = f"""regexp_replace({part}, concat('"', _fence, '([^"]++)"'), '$1')"""
+    return f"IF(_is_fragile AND contains({part}, _fence), {restored}, {part})"
 
 
 def _object_text(node: str) -> str:

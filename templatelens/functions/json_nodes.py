@@ -167,6 +167,12 @@ def members(node: str) -> str:
     return let("_map", _parse(node, _NODE_MAP), _as_members("_map"))
 
 
+def may_hold(node: str, *keys: str) -> str:
+    """A quick test that is true if one of the plain words ``keys`` is a key at any depth."""
+    signs = (literal(f'{key}":') for key in keys)
+    return f"({' OR '.join(f'contains({node}, {sign})' for sign in signs)})"
+
+
 def leaves(node: str) -> str:
     """Flatten an object to ``(path, node)`` pairs, with the keys of each path joined by dots.
 
@@ -174,7 +180,8 @@ def leaves(node: str) -> str:
     """
     root = struct(path="CAST(NULL AS STRING)", node=node)
     child = struct(path="concat_ws('.', _parent.path, _member.key)", node="_member.value")
-    found = descend(root, "_parent", f"transform({members('_parent.node')}, _member -> {child})")
+    children = f"transform({members('_parent.node')}, _member -> {child})"
+    found = descend(root, "_parent", f"IF({is_object('_parent.node')}, {children}, array())")
     return f"filter({found}, _found -> {is_object('_found.node')} IS NOT TRUE)"
 
 
@@ -193,7 +200,8 @@ def find_arrays(node: str, key: str) -> str:
         transform({elements("_parent.node")}, _element -> {by_index}))"""
     key_text = literal(f'"{key}":[')
     promising = f"filter({children}, _child -> _child.is_hit OR contains(_child.node, {key_text}))"
-    return f"filter({descend(root, '_parent', promising)}, _found -> _found.is_hit)"
+    below = f"IF(contains(_parent.node, {key_text}), {promising}, array())"
+    return f"filter({descend(root, '_parent', below)}, _found -> _found.is_hit)"
 
 
 @dataclass(frozen=True)

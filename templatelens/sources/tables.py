@@ -1,11 +1,14 @@
 """The input tables: their schemas, and how they are read from a folder of Parquet data."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A stream works off a backlog in batches of this size, so a restart repeats only so much.
 BYTES_PER_BATCH = 64 * 1024**3
+# Splits that take at most this many times as long as equal tasks would are not worth a shuffle.
+_TOLERATED_DELAY = 1.15
 
 _COLUMN_CATALOG = """
     table_catalog string, table_schema string, table_name string, column_name string,
@@ -79,6 +82,24 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(slots, key) if 2 * rows.rdd.getNumPartitions() <= slots else rows
 
 
+def even_out(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Distribute costly rows by ``key`` into equal tasks if their splits would leave cores idle.
+
+    That happens with a few large row groups, or with slightly more splits than cores. An input
+    with many splits for each core evens out by itself and is not shuffled.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    splits = rows.selectExpr("spark_partition_id() AS split").groupBy("split").count()
+    n_splits, largest, total = splits.selectExpr("count(*)", "max(count)", "sum(count)").first()
+    if not n_splits:
+        return rows
+    fair_share = total / slots
+    busiest = min(math.ceil(n_splits / slots) * largest, fair_share + largest)
+    if busiest <= _TOLERATED_DELAY * fair_share:
+        return rows
+    return rows.repartition(slots * math.ceil(fair_share / rows_per_task), key)
+
+
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally instead of as a pattern."""
     return re.sub(r"([\[\]{}*?])", r"\\\1", path)

@@ -1,5 +1,7 @@
 """Shredded tables about the activities of workflows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from templatelens.functions import json_nodes as json
@@ -8,14 +10,7 @@ from templatelens.functions.sql import let, literal, named, struct, unpack
 from templatelens.functions.text import fold, reference_key
 from templatelens.templates import activity_lists as lists
 from templatelens.templates.connections import DATASET_SERVICE
-from templatelens.templates.documents import (
-    DATASETS,
-    WORKFLOWS,
-    gather,
-    index_of,
-    of_kind,
-    resources,
-)
+from templatelens.templates.documents import DATASETS, WORKFLOWS, index_of, of_kind, resources
 
 WORKFLOW_KEY = ("template_id", "workflow")
 
@@ -31,6 +26,15 @@ def with_trees(templates: DataFrame) -> DataFrame:
     return templates.selectExpr("*", unpack(trees))
 
 
+def with_searches(templates: DataFrame) -> DataFrame:
+    """Add ``searches``, the activities ``found`` by key in each ``workflow``, unless staged."""
+    if "searches" in templates.columns:
+        return templates
+    search = struct(workflow="r.resource_name", found=lists.by_key_search("r.resource"))
+    searches = struct(searches=f"transform({of_kind(WORKFLOWS)}, r -> {search})")
+    return templates.selectExpr("*", unpack(searches))
+
+
 def activity_trees(templates: DataFrame) -> DataFrame:
     """One row per workflow with its three-level ``tree`` of activities."""
     return with_trees(templates).selectExpr("template_id", "inline(trees)")
@@ -100,8 +104,9 @@ def all_activities(templates: DataFrame) -> DataFrame:
     """The elements of every ``activities`` array of a workflow, however deep, with their JSON."""
     identity = json.read("a.node", activity=lists.NAME, activity_type=lists.TYPE)
     return (
-        resources(templates, WORKFLOWS)
-        .selectExpr(*_WORKFLOW, f"posexplode({lists.by_key_search('resource')}) AS (position, a)")
+        with_searches(templates)
+        .selectExpr("template_id", "inline(searches)")
+        .selectExpr(*WORKFLOW_KEY, "posexplode(found) AS (position, a)")
         .selectExpr(
             *WORKFLOW_KEY,
             "position + 1 AS activity_no",
@@ -125,18 +130,23 @@ def activity_references(templates: DataFrame) -> DataFrame:
         outputs=json.elements_at("outputs"),
     )
     both = f"concat({_references('own.inputs', 'Input')}, {_references('own.outputs', 'Output')})"
-    references = flat_map(lists.by_key_search("resource"), "a", let("own", own, both))
+    referring = lists.mentioning("search.found", "inputs", "outputs")
+    references = flat_map(referring, "a", let("own", own, both))
     datasets = index_of(DATASETS, linked_service=DATASET_SERVICE.or_empty())
     numbering = f"""row_number() OVER (
         PARTITION BY template_id, workflow, {fold("r.activity")}, r.direction ORDER BY position)"""
-    placed = struct(workflow="resource_name", position="position", r="r")
-    rows = f"transform({references}, (r, position) -> {placed})"
-    return gather(templates, WORKFLOWS, rows, datasets=datasets).selectExpr(
-        *WORKFLOW_KEY,
-        "r.activity",
-        "r.direction",
-        *named(reference_no=numbering),
-        "r.* EXCEPT (activity, direction)",
+    placed = struct(workflow="search.workflow", position="position", r="r")
+    rows = flat_map("searches", "search", f"transform({references}, (r, position) -> {placed})")
+    return (
+        with_searches(templates)
+        .selectExpr("template_id", f"inline({let('datasets', datasets, rows)})")
+        .selectExpr(
+            *WORKFLOW_KEY,
+            "r.activity",
+            "r.direction",
+            *named(reference_no=numbering),
+            "r.* EXCEPT (activity, direction)",
+        )
     )
 
 
@@ -179,17 +189,14 @@ def foreach_loops(templates: DataFrame) -> DataFrame:
         items_type=json.scalar_at("typeProperties.items.type"),
         batch_count=json.int_at("typeProperties.batchCount"),
     )
-    loops = lists.of_type(lists.top_level("resource"), "ForEach")
-    return resources(templates, WORKFLOWS).selectExpr(
-        *_WORKFLOW, f"inline(transform({loops}, a -> {loop}))"
+    return _from_top_level(
+        templates, lambda top: f"transform({lists.of_type(top, 'ForEach')}, a -> {loop})"
     )
 
 
 def copy_attributes(templates: DataFrame) -> DataFrame:
     """Every setting of the top-level copy activities, as a dotted path and a value."""
-    return resources(templates, WORKFLOWS).selectExpr(
-        *_WORKFLOW, f"inline({copy_attributes_of('resource')})"
-    )
+    return _from_top_level(templates, _copy_attributes_among)
 
 
 def copy_attributes_of(workflow: str) -> str:
@@ -198,13 +205,26 @@ def copy_attributes_of(workflow: str) -> str:
     Arrays are kept whole, and an empty one counts as null. Of several values for the same
     activity name and path, the greatest is kept.
     """
+    return _copy_attributes_among(lists.top_level(workflow))
+
+
+def _from_top_level(templates: DataFrame, rows: Callable[[str], str]) -> DataFrame:
+    """The ``rows`` that each workflow's level-1 activities give; staged trees save parsing them."""
+    if "trees" in templates.columns:
+        found = rows("filter(tree, a -> a.tree_level = 1)")
+        return activity_trees(templates).selectExpr(*WORKFLOW_KEY, f"inline({found})")
+    found = rows(lists.top_level("resource"))
+    return resources(templates, WORKFLOWS).selectExpr(*_WORKFLOW, f"inline({found})")
+
+
+def _copy_attributes_among(activities: str) -> str:
     attribute = struct(
         activity="a.activity",
         attribute="leaf.path",
         attribute_value=let("found", json.value("leaf.node"), "nullif(found, '[]')"),
     )
     attributes = flat_map(
-        lists.of_type(lists.top_level(workflow), "Copy"),
+        lists.of_type(activities, "Copy"),
         "a",
         f"transform({json.leaves('a.node')}, leaf -> {attribute})",
     )

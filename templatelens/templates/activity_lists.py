@@ -38,6 +38,11 @@ def of_type(activities: str, *types: str) -> str:
     return f"filter({activities}, a -> {matches('a.activity_type', *types)})"
 
 
+def mentioning(activities: str, *keys: str) -> str:
+    """Drop, without parsing them, activities that surely have none of ``keys`` at any depth."""
+    return f"filter({activities}, a -> {json.may_hold('a.node', *keys)})"
+
+
 def tree(workflow: str) -> str:
     """The activities at levels 1 to 3, each with its place in the tree and its ``node``.
 
@@ -75,7 +80,8 @@ def tree(workflow: str) -> str:
         node="child.node",
     )
     activity = let("own", _control_flow("child.node"), struct(**fields, children=_children()))
-    found = descend(root, "parent", f"transform(parent.children, (child, i) -> {activity})")
+    expanded = f"transform(parent.children, (child, i) -> {activity})"
+    found = descend(root, "parent", expanded, max_levels=TREE_LEVELS + 1)
     counted = struct(**{name: f"a.{name}" for name in fields}, child_count="size(a.children)")
     return f"transform({found}, a -> {counted})"
 

@@ -55,7 +55,8 @@ def sql_queries(templates: DataFrame) -> DataFrame:
     queries = f"""concat(
         filter(array({reader}), q -> q.query_text IS NOT NULL),
         transform(filter({texts}, text -> {json.is_object("text")}), text -> {script}))"""
-    found = flat_map(_in_order("tree"), "a", let("own", settings, queries))
+    candidates = _in_order(lists.mentioning("tree", "sqlReaderQuery", "scripts"))
+    found = flat_map(candidates, "a", let("own", settings, queries))
     return _numbered(templates, found, "query_no")
 
 
@@ -133,7 +134,8 @@ def _numbered(templates: DataFrame, rows: str, number: str) -> DataFrame:
 
 
 def _calls(is_lookup: bool, settings_path: str, name_key: str) -> str:
-    callers = f"filter(tree, a -> ({matches('a.activity_type', 'Lookup')}) = {is_lookup})"
+    candidates = lists.mentioning("tree", name_key)
+    callers = f"filter({candidates}, a -> ({matches('a.activity_type', 'Lookup')}) = {is_lookup})"
     settings = json.read(
         "a.node",
         **_IDENTITY,

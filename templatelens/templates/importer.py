@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from templatelens.functions.sql import named
 from templatelens.session import run_concurrently, stage
 from templatelens.sources.store import Store, Table
+from templatelens.sources.tables import even_out
 from templatelens.sources.template_files import read_template_files
 from templatelens.templates.archive import Selection, SnapshotArchive
 from templatelens.templates.documents import (
@@ -20,6 +21,7 @@ from templatelens.templates.documents import (
 )
 from templatelens.templates.shredded import stage_for_shredding
 
+_TEMPLATES_PER_TASK = 2000
 _SUBMISSION = ("template_id", "factory_id", "description")
 _COUNTED = {
     "resource_count": "resource_texts",
@@ -54,6 +56,7 @@ class TemplateImporter:
             submissions = read_template_files(self._spark, submissions)
         started_at = _now()
         pending = _not_yet_in(submissions, self.quarantine, self._outcomes)
+        pending = even_out(pending, "template_id", _TEMPLATES_PER_TASK)
         counts = {name: f"IF(is_sound, bigint(size({of})), NULL)" for name, of in _COUNTED.items()}
         parsed = stage_for_shredding(parse_templates(pending).selectExpr("*", *named(**counts)))
         valid = parsed.where("is_valid")

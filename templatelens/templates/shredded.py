@@ -83,7 +83,8 @@ TABLES = tuple(ShreddedTable(build, tuple(key.split())) for build, key in _KEYS.
 def stage_for_shredding(templates: DataFrame) -> DataFrame:
     """Stage parsed templates for building all :data:`TABLES`.
 
-    Documents are then parsed once, the activity trees that nine tables share are expanded once,
-    and each table reads only the columns of its own kinds of resource.
+    Documents are then parsed once, whatever several tables take out of a workflow is taken out
+    once, and each table reads only the columns of its own kinds of resource.
     """
-    return stage_by_kind(activities.with_trees(templates))
+    expanded = activities.with_searches(activities.with_trees(templates))
+    return stage_by_kind(workflows.with_outlines(expanded))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from templatelens.functions import json_nodes as json
-from templatelens.functions.sql import named
+from templatelens.functions.sql import named, struct, unpack
 from templatelens.functions.text import folded, name_list
 from templatelens.templates.activities import WORKFLOW_KEY, with_trees
 from templatelens.templates.documents import WORKFLOWS, dependencies, of_kind, read_resources
@@ -15,18 +15,26 @@ _PARAMETER_COUNTS = named(
 )
 
 
+def with_outlines(templates: DataFrame) -> DataFrame:
+    """Add ``outlines``, each ``(workflow, parameters, dependencies)``, unless they are staged."""
+    if "outlines" in templates.columns:
+        return templates
+    outline = json.read("r.resource", workflow="r.resource_name", **_outline())
+    outlines = struct(outlines=f"transform({of_kind(WORKFLOWS)}, r -> {outline})")
+    return templates.selectExpr("*", unpack(outlines))
+
+
 def workflows(templates: DataFrame) -> DataFrame:
     """Every workflow with its numbers of activities, parameters and dependencies."""
-    summary = json.read(
-        "r.resource",
-        workflow="r.resource_name",
+    summary = struct(
+        workflow="o.workflow",
         activity_count="bigint(size(t.tree))",
-        parameters=_parameters(),
-        dependencies=dependencies(),
+        parameters="o.parameters",
+        dependencies="o.dependencies",
     )
-    summaries = f"zip_with({of_kind(WORKFLOWS)}, trees, (r, t) -> {summary})"
+    summaries = f"zip_with(outlines, trees, (o, t) -> {summary})"
     return (
-        with_trees(templates)
+        with_outlines(with_trees(templates))
         .selectExpr("template_id", f"inline({summaries})")
         .selectExpr(
             *WORKFLOW_KEY,
@@ -40,7 +48,7 @@ def workflows(templates: DataFrame) -> DataFrame:
 def workflow_parameters(templates: DataFrame) -> DataFrame:
     """The parameters of workflows with their scalar defaults, and counts per workflow."""
     return (
-        read_resources(templates, WORKFLOWS, "workflow", parameters=_parameters())
+        _from_outlines(templates, "parameters")
         .selectExpr("*", *_PARAMETER_COUNTS)
         .selectExpr(
             *WORKFLOW_KEY, "inline(parameters)", "parameter_count", "valued_parameter_count"
@@ -50,7 +58,7 @@ def workflow_parameters(templates: DataFrame) -> DataFrame:
 
 def workflow_dependencies(templates: DataFrame) -> DataFrame:
     """The dependency edges of workflows, whether or not their targets exist."""
-    return read_resources(templates, WORKFLOWS, "workflow", dependencies=dependencies()).selectExpr(
+    return _from_outlines(templates, "dependencies").selectExpr(
         *WORKFLOW_KEY, "inline(dependencies)"
     )
 
@@ -68,6 +76,17 @@ def dependency_lists(templates: DataFrame) -> DataFrame:
     )
 
 
+def _from_outlines(templates: DataFrame, name: str) -> DataFrame:
+    """One row per workflow with a field of its outline; unless staged, only that one is read."""
+    if "outlines" in templates.columns:
+        return templates.selectExpr("template_id", "inline(outlines)").select(*WORKFLOW_KEY, name)
+    return read_resources(templates, WORKFLOWS, "workflow", **{name: _outline()[name]})
+
+
+def _outline() -> dict[str, json.Field]:
+    return {"parameters": _parameters(), "dependencies": dependencies()}
+
+
 def _parameters() -> json.Field:
     parameter = json.read(
         "member.value",
